@@ -1,20 +1,21 @@
 """Plain SQL definitions of the jobs' default results, for checking them on another engine.
 
 A job's definition is the file ``<job name>.sql`` beside its code, in DuckDB's dialect. It may use
-the common table expressions in that folder's ``shared.sql``.
+the common table expressions in the ``shared.sql`` of that folder and of the folders above it.
 """
 
 from collections.abc import Callable
 from importlib import resources
+from itertools import accumulate
 
 
 def sql_definition(job: Callable) -> str | None:
     """The job's result as one statement over the input tables, or None where SQL cannot state it."""
-    folder = resources.files(job.__module__.rpartition(".")[0])
-    own, shared = folder / f"{job.__name__}.sql", folder / "shared.sql"
+    packages = accumulate(job.__module__.split(".")[:-1], lambda parent, name: f"{parent}.{name}")
+    folders = [resources.files(package) for package in packages]
+    own = folders[-1] / f"{job.__name__}.sql"
     if not own.is_file():
         return None
     statement = own.read_text(encoding="utf-8")
-    if not shared.is_file():
-        return statement
-    return f"WITH {shared.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+    shared = [file.read_text(encoding="utf-8").strip() for folder in folders if (file := folder / "shared.sql").is_file()]
+    return "WITH " + ",\n".join(shared) + f"\nSELECT * FROM (\n{statement})" if shared else statement

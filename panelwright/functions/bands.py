@@ -1,13 +1,13 @@
 """Bands of a scale, such as 3+ contacts or 5-9 minutes. The bands of one scale may overlap."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
-from panelwright.functions.numbers import Value, as_column
 
 
 @dataclass(frozen=True)
@@ -24,11 +24,13 @@ class Band:
         """The label in a form that fits a column name."""
         return f"{self.low}_{'plus' if self.high is None else self.high}"
 
-    def holds(self, value: Value, *, high_included: bool = True) -> Column:
-        value = as_column(value)
-        if self.high is None:
-            return value >= self.low
-        return (value >= self.low) & (value <= self.high if high_included else value < self.high)
+    def sql(self, value: str, *, high_included: bool = True) -> str:
+        """The condition that a SQL expression lies in the band."""
+        upper = "" if self.high is None else f" AND {value} {'<=' if high_included else '<'} {self.high}"
+        return f"({value} >= {self.low}{upper})"
+
+    def holds(self, value: str) -> Column:
+        return F.expr(self.sql(value))
 
 
 def parse_bands(labels: Iterable[str]) -> list[Band]:
@@ -40,3 +42,20 @@ def parse_bands(labels: Iterable[str]) -> list[Band]:
             raise RequestError(f"{label!r} is not a band such as '3+' or '4-7'")
         bands.append(Band(int(match[1]), int(match[2]) if match[2] else None))
     return list(dict.fromkeys(bands))
+
+
+def band_columns(figures: Mapping[str, str], labels: Iterable[str]) -> list[str]:
+    """The wide columns that hold ``figures`` for each band. Their values are names with ``{}`` for the band."""
+    return [template.format(band.slug) for band in parse_bands(labels) for template in figures.values()]
+
+
+def band_rows(figures: Mapping[str, str], labels: Iterable[str], **constants: str) -> Column:
+    """Those wide columns as an array with one struct per band, ready for ``inline``."""
+    rows = [
+        F.struct(
+            *[F.lit(value).alias(name) for name, value in {**constants, "band": band.label}.items()],
+            *[F.col(template.format(band.slug)).alias(name) for name, template in figures.items()],
+        )
+        for band in parse_bands(labels)
+    ]
+    return F.array(*rows)

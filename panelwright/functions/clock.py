@@ -22,7 +22,7 @@ def parse_clock(text: str) -> int:
     return seconds
 
 
-def whole_units(seconds: Value, unit: int) -> Column:
+def whole_units(seconds: Value, unit: int | Column) -> Column:
     """How many complete units of ``unit`` seconds have passed."""
     return F.floor(as_column(seconds) / unit).cast("int")
 

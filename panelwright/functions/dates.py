@@ -61,10 +61,16 @@ class Days:
             if len(ends) != 2 or as_date(ends[0]) > as_date(ends[1]):
                 raise RequestError(f"{ends!r} is not a first and a last date")
 
-    def cover(self, day: Column) -> Column:
-        """Whether a date passes the ranges and weekdays. Only the panel knows its day type."""
-        spans = [day.between(as_date(first), as_date(last)) for first, last in self.ranges]
+    def cover(self, column: str = "research_date", literal: str = "DATE") -> Column:
+        """Whether a date or timestamp passes the ranges and weekdays. Only the panel knows its day type.
+
+        ``literal`` is the column's SQL type, so that the comparison can be pushed into the file scan.
+        """
+        spans = [
+            F.expr(f"{column} >= {literal} '{as_date(first)}' AND {column} < {literal} '{as_date(last)}' + INTERVAL 1 DAY")
+            for first, last in self.ranges
+        ]
         return all_of(
             any_of(*spans) if spans else None,
-            (F.weekday(day) + 1).isin(list(self.weekdays)) if self.weekdays else None,
+            (F.weekday(column) + 1).isin(list(self.weekdays)) if self.weekdays else None,
         )

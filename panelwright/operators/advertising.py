@@ -1,0 +1,99 @@
+"""Online advertising seen two ways: weighted panel contacts, and every firing of an ad tag."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.errors import RequestError, require_known
+from panelwright.functions.dates import CALENDAR_FIELDS, Days, calendar_field
+from panelwright.functions.numbers import margin, percent, ratio, sum_where, thousands
+from panelwright.functions.predicates import Predicate, all_of, among
+from panelwright.operators.filters import checked_where
+from panelwright.operators.joins import attach_totals
+from panelwright.operators.web import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES, Web, catalogued
+
+AREA_TYPES = ("campaign", "network")
+HIT_ATTRIBUTES = ("tag_name", "partner", "area_type", "country", "province", "city", "device", "usetype")
+
+
+@dataclass(frozen=True)
+class MonitoringRequest:
+    """Advertising pressure by levels of the ad tree. Share of voice is taken within the other ``slices``."""
+
+    slices: Sequence[str] = ("usetype", "advertiser", "brand")
+
+    def __post_init__(self) -> None:
+        require_known("slice", self.slices, [*OBJECT_ATTRIBUTES["ad"], *CONTACT_ATTRIBUTES["ad"]])
+
+
+def monitoring_report(web: Web, request: MonitoringRequest) -> DataFrame:
+    """A person's dates are spread out again to count a cell's days on air; their weight counts only once."""
+    cell = list(request.slices)
+    once = F.col("position") == 0
+    sums = (
+        web.panel.present(web.visits("ad", cell, counted=True))
+        .groupBy("resp_id", *cell)
+        .agg(F.sum("contacts").alias("contacts"), F.collect_list("research_date").alias("dates"))
+        .join(web.panel.base(), "resp_id")
+        .select(*cell, "weight", "contacts", F.posexplode("dates").alias("position", "on_air"))
+        .groupBy(*cell, "on_air")
+        .agg(sum_where(once, "weight").alias("reach"), sum_where(once, F.expr("weight * contacts")).alias("ots"))
+        .groupBy(*cell)
+        .agg(F.sum("reach").alias("reach"), F.sum("ots").alias("ots"), F.count("*").alias("days_on_air"))
+    )
+    market = [name for name in cell if name in CONTACT_ATTRIBUTES["ad"]]
+    return attach_totals(sums, web.panel.base().agg(F.sum("weight").alias("population"))).select(
+        *cell,
+        thousands("ots").alias("ots_000"),
+        percent("ots", margin("ots", *market)).alias("sov_per"),
+        thousands("reach").alias("reach_000"),
+        percent("reach", "population").alias("reach_per"),
+        ratio("ots", "reach").alias("frequency"),
+        "days_on_air",
+    )
+
+
+@dataclass(frozen=True)
+class CounterRequest:
+    """Unweighted ad-tag firings, of panelists and everyone else. A period and area types must be named.
+
+    ``geography`` is a condition on country, province and city, and ``ads`` one on the ad tree.
+    """
+
+    days: Days = Days()
+    area_types: Sequence[str] = ()
+    slices: Sequence[str] = ()
+    partners: Sequence[str] = ()
+    tags: Sequence[str] = ()
+    devices: Sequence[str] = ()
+    geography: Predicate = None
+    ads: Predicate = None
+
+    def __post_init__(self) -> None:
+        if not self.days.ranges or not self.area_types:
+            raise RequestError("a counter request needs a period and at least one area type")
+        if self.days.day_types:
+            raise RequestError("day types belong to the panel and cannot select tag firings")
+        require_known("area type", self.area_types, AREA_TYPES)
+        require_known("slice", self.slices, ["research_date", *CALENDAR_FIELDS, *OBJECT_ATTRIBUTES["ad"], *HIT_ATTRIBUTES])
+
+
+def counter_report(contacts: DataFrame, catalog: DataFrame, request: CounterRequest) -> DataFrame:
+    wanted = all_of(
+        "side = 'ad'",
+        request.days.cover("ts", "TIMESTAMP_NTZ"),
+        among("area_type", request.area_types),
+        among("partner", request.partners),
+        among("tag_name", request.tags),
+        among("device", request.devices),
+    )
+    firings = (
+        contacts.where(wanted)
+        .select("contact_id", "object_id", F.col("ts").cast("date").alias("research_date"), *HIT_ATTRIBUTES)
+        .join(catalogued(catalog, "ad"), "object_id", "left")
+        .withColumns({name: calendar_field(name) for name in CALENDAR_FIELDS})
+    )
+    chosen = checked_where(checked_where(firings, request.geography), request.ads)
+    return chosen.groupBy(*request.slices).agg(F.count_distinct("contact_id").alias("hits"))

@@ -1,0 +1,135 @@
+"""The log of what was broadcast: programmes, the breaks in them, and the ad spots in those."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.errors import RequestError, require_known
+from panelwright.functions.clock import clock_number
+from panelwright.functions.dates import CALENDAR_FIELDS, calendar_field
+from panelwright.functions.predicates import Predicate
+from panelwright.operators.filters import checked_where
+from panelwright.operators.intervals import length
+from panelwright.operators.television import CHANNEL_ATTRIBUTES, Television
+
+SLOT_FIELDS = ("research_date", "channel_id", "start_s", "end_s")
+COMMON_ATTRIBUTES = ("airing_id", "channel_id", "start_s", "end_s", "start_hhmmss", "duration_s")
+PRODUCT_ATTRIBUTES = ("advertiser", "brand", "model", "category")
+COSTS = ("cost_min_rub", "cost_min_usd", "cost_grp_rub", "cost_grp_usd")
+OWN_ATTRIBUTES = {
+    "program": ("program_id", "title", "genre"),
+    "break": ("break_content", "distribution", "pricing"),
+    "spot": ("issue_status", "duration_rule", "expected_s"),
+}
+PARENTS = {"program": (), "break": ("program",), "spot": ("break", "program")}
+
+# The length in seconds of the spot that standardised ratings are expressed in.
+STANDARD_SPOT = 20
+
+REAL_SPOTS = "issue_status = 'R'"
+NETWORK_OR_ORBITAL = "distribution IN ('N', 'O')"
+FIVE_MINUTES_OR_MORE = "duration_s >= 300"
+
+
+@dataclass(frozen=True)
+class AiringFilter:
+    """Conditions on each level of the log. An airing must pass its own and those of what it lies in."""
+
+    programs: Predicate = None
+    breaks: Predicate = None
+    spots: Predicate = None
+    products: Predicate = None
+
+    def on(self, kind: str) -> Predicate:
+        return {"program": self.programs, "break": self.breaks, "spot": self.spots}[kind]
+
+
+def airing_attributes(kind: str) -> list[str]:
+    """What airings of a kind can be sliced by, besides dates."""
+    require_known("kind of airing", [kind], PARENTS)
+    inherited = [name for level in (kind, *PARENTS[kind]) for name in OWN_ATTRIBUTES[level]]
+    return [*COMMON_ATTRIBUTES, *CHANNEL_ATTRIBUTES, *inherited, *(PRODUCT_ATTRIBUTES if kind == "spot" else ())]
+
+
+class AiringLog:
+    """The airings on the days and channels of a TV study."""
+
+    def __init__(self, airings: DataFrame, tv: Television) -> None:
+        self.tv = tv
+        days = tv.scope.days
+        on_days = F.col("research_date").isin(tv.panel.dates) if days.day_types else days.cover()
+        self._airings = tv.selected(tv.in_market(airings.where(on_days)))
+
+    def select(self, kind: str, filters: AiringFilter = AiringFilter(), wanted: Collection[str] = ()) -> DataFrame:
+        """Airings of one kind with their own attributes, their ``slot`` and the other columns ``wanted``.
+
+        Those may be attributes of the channel, the date, the products or a parent, or a parent's
+        ``break_slot`` or ``program_slot``. With product attributes, a spot has one row per distinct
+        combination of the wanted ones, and none if it lists no product.
+        """
+        levels = (kind, *PARENTS[kind])
+        unusable = [level for level in PARENTS if level not in levels and filters.on(level) is not None]
+        if unusable or (kind != "spot" and filters.products is not None):
+            raise RequestError(f"a {kind} can only be filtered by itself and by what it lies in")
+
+        airings = checked_where(self._of_kind(kind), filters.on(kind))
+        for parent in PARENTS[kind]:
+            if filters.on(parent) is not None or {*OWN_ATTRIBUTES[parent], f"{parent}_slot"} & set(wanted):
+                airings = self._with_parent(airings, parent, filters.on(parent))
+        product_attributes = [name for name in PRODUCT_ATTRIBUTES if name in wanted]
+        if product_attributes or filters.products is not None:
+            airings = _by_product(airings, product_attributes, filters.products)
+        if {*CHANNEL_ATTRIBUTES, "buying_audience"} & set(wanted):
+            airings = self.tv.described(airings)
+        if "theme" in wanted:
+            airings = airings.withColumn("theme", F.explode_outer(F.array_distinct("themes")))
+        if "day_type" in wanted:
+            day_types = self.tv.panel.periods(["day"], ["research_date", "day_type"]).details
+            airings = airings.join(day_types.select("research_date", "day_type"), "research_date", "left")
+        return airings.withColumns({name: calendar_field(name) for name in CALENDAR_FIELDS if name in wanted})
+
+    def _of_kind(self, kind: str) -> DataFrame:
+        return self._airings.where(F.col("kind") == kind).select(
+            "airing_id",
+            *SLOT_FIELDS,
+            clock_number("start_s").alias("start_hhmmss"),
+            length().alias("duration_s"),
+            F.struct(*SLOT_FIELDS).alias("slot"),
+            *[f"{parent}_airing_id" for parent in PARENTS[kind]],
+            *OWN_ATTRIBUTES[kind],
+            *((*COSTS, "products") if kind == "spot" else ()),
+        )
+
+    def _with_parent(self, airings: DataFrame, parent: str, keep: Predicate) -> DataFrame:
+        """A missing parent gets an empty slot, whose ratings are null, at the airing's own start."""
+        slot, key = f"{parent}_slot", f"{parent}_airing_id"
+        parents = checked_where(self._of_kind(parent), keep)
+        joined = airings.join(
+            parents.selectExpr(f"airing_id AS {key}", f"slot AS {slot}", *OWN_ATTRIBUTES[parent]),
+            key,
+            "left" if keep is None else "inner",
+        )
+        return joined.withColumn(slot, F.coalesce(slot, F.col("slot").withField("end_s", F.col("start_s"))))
+
+
+def _by_product(spots: DataFrame, attributes: list[str], keep: Predicate) -> DataFrame:
+    if keep is None:
+        values = F.transform("products", lambda product: F.struct(*[product[name].alias(name) for name in attributes]))
+        return spots.select("*", F.inline(F.array_distinct(values)))
+    matching = checked_where(spots.select("*", F.inline("products")), keep)
+    return matching.select(*spots.columns, *attributes).distinct()
+
+
+def product_list(attribute: str) -> Column:
+    """The sorted distinct values of one attribute among a spot's products."""
+    values = F.array_compact(F.coalesce(F.col("products")[attribute], F.array()))
+    return F.sort_array(F.array_distinct(values))
+
+
+def standard_factor(standard: int = STANDARD_SPOT, real_length: bool = False) -> Column:
+    """How many standard spots a spot is worth. Rule A counts its catalogue length, B its aired one, C none."""
+    catalogue = F.col("duration_s") if real_length else F.coalesce("expected_s", "duration_s")
+    rule = F.col("duration_rule")
+    return F.when(rule == "A", catalogue).when(rule == "B", F.col("duration_s")).otherwise(0) / standard

@@ -1,0 +1,58 @@
+"""Assigning raw addresses and app codes to media products by the catalogue's collection rules."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.functions.urls import url_host, url_path
+from panelwright.operators.bounds import broadcast_if_small
+
+
+def attribute_contacts(contacts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per contact: its ``host``, the best matching product, and the number of ``candidates``.
+
+    A rule matches on its dates by app code, or by host (subdomains included) and path pattern. The
+    lowest priority wins. A contact is looked up under its app code and each ending of its host, so
+    this is an equi-join, and patterns are tried only against their own site's addresses.
+    """
+    rules = catalog.where("kind = 'product'").select(F.col("object_id").alias("product_id"), F.inline("rules"))
+    # Spark's regular expressions fail on an invalid pattern, so each is compiled once beforehand.
+    valid_pattern = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "path_pattern")
+    keyed_rules = rules.select(
+        "product_id",
+        "priority",
+        "date_from",
+        "date_to",
+        F.col("path_pattern").isNull().alias("any_path"),
+        valid_pattern.alias("pattern"),
+        F.explode(F.array(F.concat(F.lit("app "), "app_code"), F.concat(F.lit("host "), "host"))).alias("rule_key"),
+    )
+
+    most_labels = rules.agg(F.max(F.size(F.split("host", r"\.")))).scalar()
+    endings = F.expr(
+        "transform(sequence(1, least(size(labels), coalesce(most_labels, 1))), "
+        "n -> 'host ' || array_join(slice(labels, -n, n), '.'))"
+    )
+    keyed_contacts = (
+        contacts.withColumns({"host": url_host(F.col("url")), "most_labels": most_labels})
+        .withColumn("labels", F.split("host", r"\."))
+        .select(
+            "contact_id",
+            "host",
+            url_path(F.col("url")).alias("path"),
+            F.col("ts").cast("date").alias("day"),
+            F.explode(F.array_append(endings, F.concat(F.lit("app "), "app_code"))).alias("key"),
+        )
+    )
+    matches = F.expr(
+        "key = rule_key AND day BETWEEN coalesce(date_from, day) AND coalesce(date_to, day) "
+        "AND (startswith(key, 'app ') OR any_path OR regexp_like(path, pattern))"
+    )
+    rank = F.struct(F.col("priority").isNull(), "priority", "product_id")
+    return (
+        keyed_contacts.join(broadcast_if_small(keyed_rules), matches, "left")
+        .groupBy("contact_id", "host")
+        .agg(
+            F.min(F.when(F.col("product_id").isNotNull(), rank)).product_id.alias("object_id"),
+            F.size(F.collect_set("product_id")).cast("bigint").alias("candidates"),
+        )
+    )

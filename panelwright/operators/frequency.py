@@ -1,0 +1,62 @@
+"""Reach by number of contacts: how it builds up airing by airing, and its model correction."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelwright.functions.bands import Band
+from panelwright.functions.distributions import negative_binomial_shape, zero_probability
+from panelwright.functions.numbers import ratio
+from panelwright.operators.joins import join_cells
+from panelwright.operators.ordering import running_totals
+from panelwright.sources.storage import checkpoint
+
+AIRING_ORDER = ["research_date", "start_s", "airing_id"]
+
+
+def build_up(airings: DataFrame, contacts: DataFrame, per: Sequence[str], bands: Sequence[Band]) -> DataFrame:
+    """Number each campaign's airings as ``step``, and add what has accumulated up to each of them.
+
+    ``contacts`` has a row per person and airing, with the person's ``weight``. The result gains
+    ``cum_contacts`` and, per band, ``cum_reach_<band>``: the weight of people whose number of
+    contacts then lies in it. A person adds weight at the contact that takes them into a band and
+    takes it away at the one that takes them out, so the work is linear in the contacts.
+    """
+    nth = F.row_number().over(Window.partitionBy("resp_id", *per).orderBy(*AIRING_ORDER))
+    moves = {"cum_contacts": F.lit(1)} | {
+        f"cum_reach_{band.slug}": F.expr(f"int({band.sql('nth')}) - int(nth > 1 AND {band.sql('nth - 1')})")
+        for band in bands
+    }
+    changes = (
+        contacts.withColumn("nth", nth)
+        .groupBy(*per, "airing_id")
+        .agg(*[F.sum(move * F.col("weight")).alias(name) for name, move in moves.items()])
+    )
+    steps = checkpoint(join_cells(airings, changes, [*per, "airing_id"]))
+    sums = {"step": 1} | {name: name for name in moves}
+    curves = running_totals(steps, AIRING_ORDER, sums, per=per, block="research_date")
+    # Weights that were added and taken away again may leave a rounding residue in an empty band.
+    closed = [f"cum_reach_{band.slug}" for band in bands if band.high is not None]
+    residue = F.col("cum_contacts") * 1e-14
+    return curves.withColumns({name: F.when(F.col(name) > residue, F.col(name)).otherwise(0.0) for name in closed})
+
+
+def with_contact_model(campaigns: DataFrame) -> DataFrame:
+    """Fit each campaign's contact distribution and scale it to the contacts that were really delivered.
+
+    People on the base day missed part of the campaign, so their ``cum_reach`` and ``cum_contacts``
+    (against ``cum_population``) fall short of ``delivered``, the mean contacts under daily weights.
+    The fit keeps the negative binomial's ``shape``, null where the data is no more skewed than a
+    Poisson, and ``model_reach`` is the corrected fraction reached.
+    """
+    mean = ratio("cum_contacts", "cum_population")
+    # Two sums of the same weights in different order must still say that everyone was reached.
+    missed = F.round(1 - ratio("cum_reach", "cum_population"), 12)
+    fitted = campaigns.withColumns({"mean": mean, "missed": missed}).withColumn(
+        "shape", negative_binomial_shape(F.col("mean"), F.col("missed"))
+    )
+    missed_after = F.when(F.col("shape").isNotNull(), zero_probability(F.col("delivered"), F.col("shape"))).otherwise(
+        F.pow("missed", ratio("delivered", "mean"))
+    )
+    return fitted.withColumn("model_reach", F.when(F.col("mean") == 0, 0.0).otherwise(1 - missed_after))

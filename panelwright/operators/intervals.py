@@ -1,0 +1,126 @@
+"""Intervals on the broadcast clock, from ``start_s`` up to but not including ``end_s``."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelwright.errors import RequestError, require_known
+from panelwright.functions.clock import DAY_START, parse_clock, whole_units
+from panelwright.functions.dates import EVERY_WEEKDAY, calendar_field
+
+
+@dataclass(frozen=True)
+class Hours:
+    """A stretch of the TV day on some weekdays. A daypart is a list of these."""
+
+    start: str = "05:00"
+    end: str = "29:00"
+    weekdays: Sequence[int] = EVERY_WEEKDAY
+
+    def __post_init__(self) -> None:
+        require_known("weekday", self.weekdays, EVERY_WEEKDAY)
+        if self.start_s >= self.end_s or not self.weekdays:
+            raise RequestError(f"{self} covers no time")
+
+    @property
+    def start_s(self) -> int:
+        return parse_clock(self.start)
+
+    @property
+    def end_s(self) -> int:
+        return parse_clock(self.end)
+
+    def applies(self) -> Column:
+        """Whether the row's ``research_date`` is one of the weekdays."""
+        if set(self.weekdays) == set(EVERY_WEEKDAY):
+            return F.lit(True)
+        return calendar_field("weekday").isin(list(self.weekdays))
+
+    def seconds_within(self, start: Column, end: Column) -> Column:
+        return F.greatest(F.least(end, F.lit(self.end_s)) - F.greatest(start, F.lit(self.start_s)), F.lit(0))
+
+
+Daypart = Sequence[Hours]
+WHOLE_DAY = (Hours(),)
+PRIME_TIME = (Hours("19:00", "23:00"),)
+
+
+def longest_per_start(intervals: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Drop empty intervals and keep the longest of those that start together.
+
+    This combines map-side and leaves a key at most one row per second of the day, however many
+    copies a faulty meter sent, which makes the windows below safe.
+    """
+    covering = intervals.where(F.col("end_s") > F.col("start_s"))
+    return covering.groupBy(*keys, "start_s").agg(F.max("end_s").alias("end_s"), *aggregates)
+
+
+def without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trim each key's intervals so that every second is covered once."""
+    trimmed = intervals.withColumn("start_s", F.greatest("start_s", _covered_until(keys)))
+    return trimmed.where(F.col("end_s") > F.col("start_s"))
+
+
+def merge_runs(intervals: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Merge each key's touching or overlapping intervals into uninterrupted runs."""
+    opens_run = F.col("start_s") > F.coalesce(_covered_until(keys), F.col("start_s") - 1)
+    so_far = Window.partitionBy(*keys).orderBy("start_s")
+    return (
+        intervals.withColumn("opening", F.when(opens_run, F.col("start_s")))
+        .withColumn("start_s", F.max("opening").over(so_far))
+        .groupBy(*keys, "start_s")
+        .agg(F.max("end_s").alias("end_s"), *aggregates)
+    )
+
+
+def near_dayparts(dayparts: Mapping[str, Daypart]) -> Column:
+    """A filter, simple enough for the file scan, that passes every interval touching the dayparts."""
+    hours = [stretch for daypart in dayparts.values() for stretch in daypart]
+    if not hours:
+        raise RequestError("a daypart needs at least one stretch of hours")
+    earliest, latest = min(stretch.start_s for stretch in hours), max(stretch.end_s for stretch in hours)
+    return (F.col("end_s") > earliest) & (F.col("start_s") < latest)
+
+
+def clip_to_dayparts(intervals: DataFrame, dayparts: Mapping[str, Daypart]) -> DataFrame:
+    """The part of each interval inside each named ``daypart``."""
+    for name, daypart in dayparts.items():
+        for one, other in combinations(daypart, 2):
+            if set(one.weekdays) & set(other.weekdays) and one.start_s < other.end_s and other.start_s < one.end_s:
+                raise RequestError(f"the hours of daypart {name} overlap")
+    parts = [
+        F.struct(
+            F.lit(name).alias("daypart"),
+            F.greatest("start_s", F.lit(hours.start_s)).alias("start_s"),
+            F.when(hours.applies(), F.least("end_s", F.lit(hours.end_s))).alias("end_s"),
+        )
+        for name, daypart in dayparts.items()
+        for hours in daypart
+    ]
+    others = [name for name in intervals.columns if name not in ("start_s", "end_s")]
+    return intervals.select(*others, F.inline(F.array(*parts))).where(F.col("end_s") > F.col("start_s"))
+
+
+def bands_touched(start: Column, end: Column, seconds: int | Column) -> Column:
+    """The starts of the regular bands, counted from 05:00, that a non-empty interval reaches into."""
+    return F.sequence(DAY_START + whole_units(start - DAY_START, seconds) * seconds, end - 1, F.lit(seconds))
+
+
+def cut_into_bands(intervals: DataFrame, seconds: int | Column) -> DataFrame:
+    """Cut intervals at regular boundaries, giving each piece its ``band_start``."""
+    pieces = intervals.withColumn("band_start", F.explode(bands_touched(F.col("start_s"), F.col("end_s"), seconds)))
+    return pieces.withColumns(
+        {"start_s": F.greatest("start_s", "band_start"), "end_s": F.least("end_s", F.col("band_start") + seconds)}
+    )
+
+
+def length() -> Column:
+    return F.col("end_s") - F.col("start_s")
+
+
+def _covered_until(keys: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy("start_s").rowsBetween(Window.unboundedPreceding, -1)
+    return F.max("end_s").over(earlier)

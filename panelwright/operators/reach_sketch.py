@@ -1,0 +1,44 @@
+"""Summaries of a day's visitors that have a fixed size and merge into the reach of any span of days.
+
+Distinct-count sketches cannot weigh people, so these are priority samples (Duffield, Lund and
+Thorup, 2007): a person's priority is their weight divided by a hash of their id, and a summary
+keeps the highest priorities. The same person has the same priority on every day, so the top of a
+union is the top of the merged summaries. People are spread over independent strata, which splits a
+hot resource across tasks. The standard error is below 1 / sqrt(STRATA * KEPT), about 1.6%, and
+smaller audiences are exact.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelwright.operators.ordering import top_n
+
+STRATA = 8
+KEPT = 512
+
+
+def summarise(visitors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``sample`` per key, from one row per key and person with that person's fixed ``weight``."""
+    hashed = visitors.select(*keys, F.xxhash64("resp_id").alias("person"), "weight")
+    return _highest(hashed, keys).groupBy(*keys).agg(F.collect_list(F.struct("person", "weight")).alias("sample"))
+
+
+def estimate_reach(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge each key's summaries into an unbiased estimate of the distinct people's weight, ``reach``."""
+    merged = _highest(summaries.select(*keys, F.inline("sample")).distinct(), keys)
+    threshold = F.max(F.when(F.col("place") > KEPT, F.col("priority"))).over(Window.partitionBy(*keys, "stratum"))
+    return (
+        merged.withColumn("stands_for", F.greatest("weight", threshold))
+        .where(F.col("place") <= KEPT)
+        .groupBy(*keys)
+        .agg(F.sum("stands_for").alias("reach"))
+    )
+
+
+def _highest(people: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sample of each stratum and one more person, whose priority is the sample's threshold."""
+    uniform = (F.shiftrightunsigned("person", 11) + 1) / float(2**53)
+    ranked = people.withColumns({"stratum": F.pmod("person", F.lit(STRATA)), "priority": F.col("weight") / uniform})
+    return top_n(ranked, [F.desc("priority"), "person"], KEPT + 1, [*keys, "stratum"])

@@ -1,0 +1,38 @@
+"""Web sessions: a person's contacts with one resource on one day, until a pause of over half an hour."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SESSION_GAP_MINUTES = 30
+
+
+def gap_slot() -> Column:
+    """The slot of the day, one gap long, that holds ``ts``.
+
+    Contacts in one slot always share a session, so they can be added up before sessions are formed.
+    That leaves a person's day at most 48 rows per resource, however many contacts it had.
+    """
+    return F.expr(f"int((hour(ts) * 60 + minute(ts)) div {SESSION_GAP_MINUTES})").alias("gap_slot")
+
+
+def time_span() -> list[Column]:
+    """Aggregates that turn a group of contacts into a piece of a session."""
+    return [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+
+
+def merge_sessions(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unite each key's pieces that lie within a gap of each other, adding their ``contacts`` and ``seconds``.
+
+    Pieces may overlap, so sessions formed earlier can be merged with contacts that arrive late.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+    active_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_ts") <= active_until + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+    return (
+        pieces.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
+        .withColumn("first_ts", F.max("opening").over(in_order))
+        .groupBy(*keys, "first_ts")
+        .agg(F.max("last_ts").alias("last_ts"), F.sum("contacts").alias("contacts"), F.sum("seconds").alias("seconds"))
+    )

@@ -1,0 +1,197 @@
+"""Metered TV viewing, narrowed to the days, places and market that a report is about."""
+
+import copy
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.functions.dates import Day, Days
+from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among
+from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.filters import checked_where, with_labels
+from panelwright.operators.intervals import (
+    Daypart,
+    clip_to_dayparts,
+    length,
+    longest_per_start,
+    merge_runs,
+    near_dayparts,
+    without_overlaps,
+)
+from panelwright.operators.panel import PERSON_ATTRIBUTES, PERSON_DAY, Panel
+
+# Someone counts as a viewer after this many seconds.
+REACH_SECONDS = 60
+
+CHANNEL_ATTRIBUTES = ("channel", "holding", "theme", "is_thematic", "channel_city")
+CONTEXT_ATTRIBUTES = ("location_code", "platform", "playback")
+
+# Places of viewing; platforms; and playback, which is 0 live, 1 later that day, else days of delay.
+PLACES = {
+    "HOME": "location_code = 1",
+    "COUNTRY_HOUSE": "location_code = 2",
+    "OUT_OF_HOME": "location_code = 4",
+    "ALL": None,
+}
+PLATFORMS = {
+    "TV": "platform = 1",
+    "DESKTOP": "platform = 2",
+    "MOBILE": "platform = 3",
+    "ONLINE": "platform IN (2, 3)",
+    "ALL": None,
+}
+PLAYBACKS = {
+    "LIVE": "playback = 0",
+    "LATER_SAME_DAY": "playback = 1",
+    "SAME_DAY": "playback IN (0, 1)",
+    "DAYS_2_7": "playback BETWEEN 2 AND 7",
+    "DAYS_2_28": "playback BETWEEN 2 AND 28",
+    "CONSOLIDATED": None,
+}
+
+# What "total TV" adds up: all recognised channels, thematic ones, or any use of the set.
+TOTAL_TYPES = {"CHANNELS": "channel_id IS NOT NULL", "THEMATIC": "is_thematic", "TV_SET": None}
+
+
+@dataclass(frozen=True)
+class TvScope:
+    """What a TV report covers. An empty field sets no limit.
+
+    ``channels`` is a condition on ``channel_id`` and the catalogue; it picks the channels shown and
+    leaves total TV alone. ``city`` makes a market of its residents and the channels available there.
+    ``base_date`` replaces the middle date as the base day of cumulative figures.
+    """
+
+    days: Days = Days()
+    channels: Predicate = None
+    locations: Sequence[int] = ()
+    platforms: Sequence[int] = ()
+    playbacks: Sequence[int] = ()
+    city: str | None = None
+    base_date: Day | None = None
+
+
+class Television:
+    def __init__(
+        self, sessions: DataFrame, person_days: DataFrame, catalog: DataFrame, scope: TvScope = TvScope()
+    ) -> None:
+        self.scope = scope
+        self._catalog = catalog
+        residents = F.col("city") == scope.city if scope.city else None
+        self.panel = Panel(person_days, scope.days, residents, scope.base_date)
+        in_scope = all_of(
+            scope.days.cover(),
+            among("location_code", scope.locations),
+            among("platform", scope.platforms),
+            among("playback", scope.playbacks),
+        )
+        self.sessions = self.in_market(sessions.where(in_scope))
+
+    def channels(self) -> DataFrame:
+        """The catalogued channels, by ``channel_id``."""
+        columns = ["holding", "themes", "is_thematic", "city AS channel_city", "buying_audience"]
+        channels = self._catalog.where("kind = 'channel'")
+        return channels.selectExpr("object_id AS channel_id", "object_name AS channel", *columns)
+
+    def described(self, frame: DataFrame) -> DataFrame:
+        """Add the catalogue's attributes, null for an uncatalogued channel."""
+        return frame.join(broadcast_if_small(self.channels()), "channel_id", "left")
+
+    def selected(self, frame: DataFrame) -> DataFrame:
+        """Keep the rows of the scope's channels. Apply it after shares have been taken."""
+        if self.scope.channels is None:
+            return frame
+        return checked_where(self.described(frame), self.scope.channels).select(*frame.columns)
+
+    def in_market(self, frame: DataFrame) -> DataFrame:
+        if not self.scope.city:
+            return frame
+        available = self.channels().where(available_in(F.lit(self.scope.city)))
+        return frame.join(broadcast_if_small(available), "channel_id", "left_semi")
+
+    def residents(self) -> DataFrame:
+        """The panel rows of people who live in a city that has a channel of its own."""
+        cities = self.channels().select(F.col("channel_city").alias("city"))
+        return self.panel.rows.join(broadcast_if_small(cities), "city", "left_semi")
+
+    def among(self, people: DataFrame) -> "Television":
+        """The same study of only the ``resp_id`` values in ``people``, such as a saved audience."""
+        return self._with(self.sessions, self.panel.rows.join(people, "resp_id", "left_semi"))
+
+    def of_sessions(self, sessions: DataFrame) -> "Television":
+        return self._with(sessions, self.panel.rows)
+
+    def as_households(self) -> "Television":
+        """Let households stand in for people: one views when any member does.
+
+        It has the greatest household weight among its members that day, and the attributes of the eldest.
+        """
+        members = self.panel.rows.select(*PERSON_DAY, "household_id")
+        sessions = self.sessions.join(members, PERSON_DAY).withColumn("resp_id", F.col("household_id"))
+        households = self.panel.rows.groupBy("household_id", "research_date").agg(
+            F.max("household_weight").alias("weight"),
+            *[F.max_by(name, F.struct("age", "resp_id")).alias(name) for name in ("day_type", *PERSON_ATTRIBUTES)],
+        )
+        return self._with(sessions, households.withColumnRenamed("household_id", "resp_id"))
+
+    def _with(self, sessions: DataFrame, panel_rows: DataFrame) -> "Television":
+        other = copy.copy(self)
+        other.sessions, other.panel = sessions, self.panel.with_rows(panel_rows)
+        return other
+
+    def spans(
+        self,
+        *,
+        dayparts: Mapping[str, Daypart] | None = None,
+        contexts: Mapping[str, NamedPredicates] | None = None,
+        by: Sequence[str] = (),
+        unrecognised: bool = False,
+        as_runs: bool = False,
+    ) -> DataFrame:
+        """Viewing as intervals that cover no second twice for one person, day and channel.
+
+        ``contexts`` names sets of sessions, such as places, and ``by`` lists context attributes; a
+        second counts once within each. ``unrecognised`` keeps the set being on without a channel.
+        ``as_runs`` also joins intervals that touch. The result is partitioned by person and day, so
+        the panel joins to it, and days are added up, without another shuffle.
+        """
+        contexts = contexts or {}
+        keys = [*PERSON_DAY, "channel_id"]
+        wanted = all_of(None if unrecognised else "channel_id IS NOT NULL", near_dayparts(dayparts) if dayparts else None)
+        spans = longest_per_start(self.sessions.where(wanted), [*keys, *(CONTEXT_ATTRIBUTES if contexts else by)])
+        spans = spans.repartition(*PERSON_DAY)
+        for column, sets in contexts.items():
+            spans = with_labels(spans, column, sets)
+        keys += [*by, *contexts]
+        spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
+        return clip_to_dayparts(spans, dayparts) if dayparts else spans
+
+
+def daily_seconds(spans: DataFrame, *keys: str) -> DataFrame:
+    """One row per person, day and ``keys`` with the ``seconds`` viewed."""
+    return spans.groupBy(*PERSON_DAY, *keys).agg(F.sum(length()).alias("seconds"))
+
+
+def is_viewer() -> Column:
+    return F.col("seconds") >= REACH_SECONDS
+
+
+def available_in(city: Column) -> Column:
+    """Whether a catalogued channel is national or broadcasts in ``city``."""
+    return F.col("channel").isNotNull() & (F.col("channel_city").isNull() | (F.col("channel_city") == city))
+
+
+def in_buying_audience() -> Column:
+    """Whether a person fits the channel's ``buying_audience``, whose null fields set no limit."""
+    return F.expr(
+        "buying_audience IS NOT NULL AND sex = coalesce(buying_audience.sex, sex) "
+        "AND age BETWEEN coalesce(buying_audience.age_from, age) AND coalesce(buying_audience.age_to, age)"
+    )
+
+
+def for_buying_audiences(sex_and_age_cells: DataFrame, channels: DataFrame) -> DataFrame:
+    """Pair sums per sex and age with each channel whose buying audience includes them."""
+    buyers = channels.select("channel_id", "buying_audience", F.explode(F.lit([1, 2])).alias("sex"))
+    return sex_and_age_cells.join(buyers, "sex").where(in_buying_audience())

@@ -1,0 +1,231 @@
+"""TV figures for stretches of the clock: ratings, shares, reach, time spent and affinity."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.errors import RequestError, require_known
+from panelwright.functions.bands import parse_bands
+from panelwright.functions.clock import DAY_END, DAY_START, clock_number
+from panelwright.functions.predicates import NamedPredicates, Predicate, all_of
+from panelwright.operators.audience import (
+    POPULATION_MEASURES,
+    AudienceSums,
+    Breakdown,
+    Statistics,
+    beside_total,
+    names_in,
+    with_total_cell,
+)
+from panelwright.operators.intervals import WHOLE_DAY, Daypart, Hours, cut_into_bands, length
+from panelwright.operators.panel import PERSON_DAY
+from panelwright.operators.television import (
+    CHANNEL_ATTRIBUTES,
+    CONTEXT_ATTRIBUTES,
+    REACH_SECONDS,
+    TOTAL_TYPES,
+    Television,
+)
+
+# ``airtime`` is the cell's seconds over all its days, and ``capacity`` those times the audience's weight.
+TIMEBAND_STATISTICS = {
+    "universe_000": "day_population / day_periods / 1000",
+    "sample_avg": "day_panel / day_periods",
+    "base_day_universe_000": "whole_population / 1000",
+    "base_day_sample": "whole_panel",
+    "sample_n": "whole_viewers",
+    "rtg_000": "day_viewed / airtime / 1000",
+    "rtg_per": "try_divide(100 * day_viewed, capacity)",
+    "share_per": "try_divide(100 * day_viewed, total_day_viewed)",
+    "taud": "day_viewed / 60",
+    "atv": "try_divide(day_viewed / 60, day_population)",
+    "atv_reach": "try_divide(day_viewed / 60, day_reach)",
+    "reach_000": "whole_reach / 1000",
+    "reach_per": "try_divide(100 * whole_reach, whole_population)",
+    "av_reach_000": "day_reach / day_periods / 1000",
+    "av_reach_per": "try_divide(100 * day_reach, day_population)",
+    "av_weekly_reach_000": "try_divide(week_reach / 1000, week_periods)",
+    "av_weekly_reach_per": "try_divide(100 * week_reach, week_population)",
+    "av_monthly_reach_000": "try_divide(month_reach / 1000, month_periods)",
+    "av_monthly_reach_per": "try_divide(100 * month_reach, month_population)",
+    "affinity": "try_divide(100 * day_viewed * base_capacity, day_base_viewed * capacity)",
+    "sat_per": "try_divide(100 * day_viewed, day_base_viewed)",
+    "affinity_reach": "try_divide(100 * whole_reach * whole_base_population, whole_base_reach * whole_population)",
+    "sat_reach_per": "try_divide(100 * whole_reach, whole_base_reach)",
+    "mean_age": "try_divide(day_age_viewed, day_viewed)",
+    "ttv_rtg_000": "total_day_viewed / airtime / 1000",
+    "ttv_rtg_per": "try_divide(100 * total_day_viewed, capacity)",
+    "ttv_reach_000": "total_whole_reach / 1000",
+    "ttv_reach_per": "try_divide(100 * total_whole_reach, whole_population)",
+    "ttv_av_reach_000": "total_day_reach / day_periods / 1000",
+    "ttv_av_reach_per": "try_divide(100 * total_day_reach, day_population)",
+    "ttv_atv": "try_divide(total_day_viewed / 60, day_population)",
+    "ttv_atv_reach": "try_divide(total_day_viewed / 60, total_day_reach)",
+}
+
+# What multiplies the seconds of some hours: their number of days, or the audience's weight on those days.
+_LENGTH_FACTORS: Mapping[str, Callable[[Hours], str]] = {
+    "airtime": lambda hours: f"bigint({_weekdays(hours, ' + ', 'day_days_on_')})",
+    "capacity": lambda hours: f"day_population_on_{_weekdays(hours)}",
+    "base_capacity": lambda hours: f"day_base_population_on_{_weekdays(hours)}",
+}
+
+
+@dataclass(frozen=True)
+class ReachCondition:
+    """Who counts as reached: those whose viewing time lies in ``band``, such as ``5-9`` or ``10+``.
+
+    The ``unit`` is whole ``minutes``, or whole ``percent`` of the cell's time on the days they viewed.
+    With ``consecutive``, only their longest stretch without switching counts.
+    """
+
+    band: str = "1+"
+    unit: str = "minutes"
+    consecutive: bool = False
+
+    def __post_init__(self) -> None:
+        parse_bands([self.band])
+        require_known("unit", [self.unit], ("minutes", "percent"))
+
+    def met(self) -> Column:
+        """Reads ``seconds`` or ``longest`` and, for percentages, ``available`` seconds."""
+        viewed = "longest" if self.consecutive else "seconds"
+        amount = f"{viewed} div 60" if self.unit == "minutes" else f"100 * {viewed} div available"
+        return parse_bands([self.band])[0].holds(amount)
+
+
+@dataclass(frozen=True)
+class TimebandRequest:
+    """A report on stretches of the clock, with a row for every cell that has viewing.
+
+    ``slices`` are attributes of channels, sessions, people or dates. ``audiences``, ``dayparts`` and
+    ``contexts`` (such as ``{"place": PLACES}``) add named slices that may overlap, and
+    ``band_minutes`` adds ``time_band``. ``time_band`` alone limits the hours without slicing by them.
+    ``total_row`` shows total TV as a row without a channel. Each time slice has its own base day
+    unless ``one_base_date`` is set.
+    """
+
+    statistics: Sequence[str]
+    slices: Sequence[str] = ("channel_id",)
+    base: Predicate = None
+    target: Predicate = None
+    audiences: NamedPredicates = field(default_factory=dict)
+    time_band: Daypart = WHOLE_DAY
+    dayparts: Mapping[str, Daypart] = field(default_factory=dict)
+    band_minutes: int | None = None
+    contexts: Mapping[str, NamedPredicates] = field(default_factory=dict)
+    reach_condition: ReachCondition | None = None
+    total_type: str = "CHANNELS"
+    total_row: bool = False
+    households: bool = False
+    one_base_date: bool = False
+
+    def __post_init__(self) -> None:
+        require_known("total type", [self.total_type], TOTAL_TYPES)
+        if self.band_minutes is not None and self.band_minutes < 1:
+            raise RequestError("band_minutes must be at least 1")
+        if self.dayparts and tuple(self.time_band) != WHOLE_DAY:
+            raise RequestError("give either a time band or named dayparts")
+
+    @property
+    def hours(self) -> Mapping[str, Daypart]:
+        return self.dayparts or {"": self.time_band}
+
+
+def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
+    statistics = Statistics.choose(request.statistics, TIMEBAND_STATISTICS)
+    cut = Breakdown.of_slices(
+        request.slices,
+        ["channel_id", *CHANNEL_ATTRIBUTES, *CONTEXT_ATTRIBUTES],
+        groups={"audience": request.audiences} if request.audiences else {},
+        base=request.base,
+        target=request.target,
+    )
+    channel_slices = [name for name in cut.media if name not in CONTEXT_ATTRIBUTES]
+    named = [*(["daypart"] if request.dayparts else []), *request.contexts]
+    bands = ["band_start"] if request.band_minutes else []
+    cut = replace(cut, media=[*cut.media, *named, *bands, "is_total"])
+    if request.households:
+        tv = tv.as_households()
+
+    with_total = request.total_row or any(name.startswith("total_") for name in statistics.inputs)
+    available = _cell_seconds(request, lambda hours: f"int(weekday(research_date) + 1 IN ({_weekdays(hours, ', ')}))")
+    activity = (
+        _viewing_cells(tv, request, channel_slices, with_total)
+        .groupBy(*PERSON_DAY, *cut.media)
+        .agg(F.sum(length()).alias("seconds"), F.max(length()).alias("longest"))
+        .withColumn("available", available)
+    )
+    sums = _sums(tv, request, cut, activity, statistics.inputs)
+    sums = beside_total(sums, [key for key in cut.keys if key not in (*channel_slices, "is_total")], statistics.inputs)
+    return (sums if request.total_row else sums.where(~F.col("is_total"))).select(
+        *named,
+        *cut.groups,
+        *[clock_number(name).alias("time_band") for name in bands],
+        *request.slices,
+        *statistics.columns(),
+    )
+
+
+def _viewing_cells(tv: Television, request: TimebandRequest, channel_slices: list[str], with_total: bool) -> DataFrame:
+    """Viewing spans, once for every report cell that they count in."""
+    spans = tv.spans(
+        dayparts=request.hours,
+        contexts=request.contexts,
+        by=[name for name in request.slices if name in CONTEXT_ATTRIBUTES],
+        unrecognised=with_total and request.total_type == "TV_SET",
+        as_runs=bool(request.reach_condition and request.reach_condition.consecutive),
+    )
+    if request.band_minutes:
+        spans = cut_into_bands(spans, request.band_minutes * 60)
+    if tv.scope.channels is not None or request.total_type == "THEMATIC" or set(channel_slices) - {"channel_id"}:
+        spans = tv.described(spans).withColumn("theme", F.array_distinct("themes"))
+    selected = all_of("channel_id IS NOT NULL", tv.scope.channels)
+    cells = with_total_cell(spans, channel_slices, selected, TOTAL_TYPES[request.total_type] if with_total else "false")
+    return cells.withColumn("theme", F.explode_outer("theme")) if "theme" in channel_slices else cells
+
+
+def _sums(tv: Television, request: TimebandRequest, cut: Breakdown, activity: DataFrame, needed: set[str]) -> DataFrame:
+    """The audience's sums, and the lengths of cells whose hours may differ from weekday to weekday."""
+    reached = "reached" if request.reach_condition else f"seconds >= {REACH_SECONDS}"
+    measures = {
+        "viewed": "target_weight * seconds",
+        "base_viewed": "weight * seconds",
+        "age_viewed": "target_weight * seconds * age",
+        "reach": f"if({reached}, target_weight, 0)",
+        "base_reach": f"if({reached}, weight, 0)",
+        "viewers": f"int({reached} AND target_weight > 0)",
+    }
+    all_hours = [hours for daypart in request.hours.values() for hours in daypart]
+    population = dict(POPULATION_MEASURES)
+    for hours, name in product(all_hours, ("population", "base_population")):
+        on_weekdays = f"weekday(base_date) + 1 IN ({_weekdays(hours, ', ')})"
+        population[f"{name}_on_{_weekdays(hours)}"] = f"if({on_weekdays}, {POPULATION_MEASURES[name]}, 0)"
+    factors = {name: factor for name, factor in _LENGTH_FACTORS.items() if name in needed}
+    needed = needed | names_in(factor(hours) for factor, hours in product(factors.values(), all_hours))
+
+    amounts = {"seconds": F.sum("seconds"), "longest": F.max("longest"), "available": F.sum("available")}
+    sums = AudienceSums(tv.panel, cut, amounts, measures, needed, population, request.one_base_date)
+    cells = sums.of(activity, request.reach_condition and {"reached": request.reach_condition.met()})
+    return cells.withColumns({name: _cell_seconds(request, factor) for name, factor in factors.items()})
+
+
+def _weekdays(hours: Hours, separator: str = "", prefix: str = "") -> str:
+    return separator.join(f"{prefix}{weekday}" for weekday in sorted(set(hours.weekdays)))
+
+
+def _cell_seconds(request: TimebandRequest, factor: Callable[[Hours], str]) -> Column:
+    """Add up, over the hours of a row's daypart, their seconds inside its time band times a SQL ``factor``."""
+    start, end = F.lit(DAY_START), F.lit(DAY_END)
+    if request.band_minutes:
+        start, end = F.col("band_start"), F.col("band_start") + request.band_minutes * 60
+    totals = {
+        name: sum(hours.seconds_within(start, end) * F.expr(factor(hours)) for hours in daypart)
+        for name, daypart in request.hours.items()
+    }
+    if not request.dayparts:
+        return totals[""]
+    return F.coalesce(*[F.when(F.col("daypart") == name, total) for name, total in totals.items()])

@@ -1,0 +1,85 @@
+"""How far the audiences of two sets of channels and hours are the same people."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.functions.clock import DAY_SECONDS, clock_number
+from panelwright.functions.numbers import percent, ratio, thousands
+from panelwright.functions.predicates import Predicate, condition
+from panelwright.operators.audience import person_periods
+from panelwright.operators.filters import checked_where
+from panelwright.operators.intervals import WHOLE_DAY, Daypart, cut_into_bands
+from panelwright.operators.joins import join_cells, matrix_frame
+from panelwright.operators.overlap import shared_sums
+from panelwright.operators.television import Television, daily_seconds, is_viewer
+from panelwright.sources.storage import checkpoint
+
+
+@dataclass(frozen=True)
+class Axis:
+    """One side of a duplication report. Without ``by_channel`` its channels count as one."""
+
+    time_band: Daypart = WHOLE_DAY
+    channels: Predicate = None
+    by_channel: bool = True
+    band_minutes: int | None = None
+
+
+@dataclass(frozen=True)
+class TvOverlapRequest:
+    a: Axis = Axis()
+    b: Axis = Axis()
+    base: Predicate = None
+
+
+def tv_overlap_report(tv: Television, request: TvOverlapRequest) -> DataFrame:
+    """One row per watched cell of A and of B: their common viewers, and those as a percentage of A's.
+
+    ``cum_`` figures count people over the whole period, ``av_`` figures on one and the same day.
+    """
+    axes = {"a": request.a, "b": request.b}
+
+    def per_side(values: dict[str, Column]) -> Column:
+        return F.when(F.col("daypart") == "a", values["a"]).otherwise(values["b"])
+
+    spans = tv.selected(tv.spans(dayparts={side: axis.time_band for side, axis in axes.items()}))
+    if any(axis.channels is not None for axis in axes.values()):
+        wanted = per_side({side: condition(axis.channels) for side, axis in axes.items()})
+        spans = checked_where(tv.described(spans), wanted)
+    band = per_side({side: F.lit((axis.band_minutes or 0) * 60 or DAY_SECONDS) for side, axis in axes.items()})
+    channel = per_side({side: F.when(F.lit(axis.by_channel), F.col("channel_id")) for side, axis in axes.items()})
+    cell = ["daypart", "channel_id", "band_start"]
+    activity = daily_seconds(cut_into_bands(spans, band).withColumn("channel_id", channel), *cell)
+
+    periods = tv.panel.periods(["day", "whole"])
+    people = checked_where(person_periods(activity, tv.panel, periods, cell, {"seconds": F.sum("seconds")}), request.base)
+    weights = {grain: F.when(is_viewer() & (F.col("grain") == grain), F.col("weight")).otherwise(0.0) for grain in ("day", "whole")}
+    rows = checkpoint(people.withColumns(weights).select("resp_id", "period_id", *cell, *weights))
+
+    def labels(side: str) -> dict[str, Column]:
+        time_band = {f"time_band_{side}": clock_number("band_start")} if axes[side].band_minutes else {}
+        return {f"channel_{side}": F.col("channel_id"), **time_band}
+
+    def on(side: str) -> Column:
+        return F.when(F.col("daypart") == side, F.struct(*[value.alias(name) for name, value in labels(side).items()]))
+
+    def axis_cells(side: str, *sums: Column) -> DataFrame:
+        own = rows.where(F.col("daypart") == side).withColumns(labels(side))
+        return own.groupBy(*labels(side)).agg(*sums) if sums else own.select(*labels(side)).distinct()
+
+    keys = [*labels("a"), *labels("b")]
+    shared = shared_sums(rows.where("day + whole > 0"), ["resp_id", "period_id"], on("a"), on("b"), list(weights))
+    frame = matrix_frame(axis_cells("a", F.sum("day").alias("a_day"), F.sum("whole").alias("a_whole")), axis_cells("b"))
+    return (
+        join_cells(frame, shared, keys)
+        .fillna(0.0, list(weights))
+        .select(
+            *keys,
+            thousands("whole").alias("cum_dupl_000"),
+            percent("whole", "a_whole").alias("cum_dupl_per"),
+            ratio(thousands("day"), len(tv.panel.dates)).alias("av_dupl_000"),
+            percent("day", "a_day").alias("av_dupl_per"),
+        )
+    )

@@ -1,0 +1,88 @@
+"""Groups of panelists formed by their viewing: viewers, non-viewers and tiers from light to heavy."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.errors import RequestError, require_known
+from panelwright.functions.predicates import Predicate
+from panelwright.operators.airing_log import AiringFilter, AiringLog
+from panelwright.operators.exposure import exposures
+from panelwright.operators.filters import checked_where
+from panelwright.operators.intervals import WHOLE_DAY, Daypart, length
+from panelwright.operators.ordering import running_totals
+from panelwright.operators.timebands import ReachCondition
+
+SELECTIONS = ("viewers", "non_viewers", "tiers_by_count", "tiers_by_duration")
+
+
+@dataclass(frozen=True)
+class ViewerRequest:
+    """Select people of the ``base`` by what they saw of the scope's channels in ``time_band``.
+
+    With an ``airing_kind``, only their viewing of the airings that pass ``filters`` counts. Viewers
+    are those who meet the ``condition``; tiers split them into ``tiers`` groups, 1 being the lightest.
+    """
+
+    selection: str = "viewers"
+    base: Predicate = None
+    time_band: Daypart = WHOLE_DAY
+    airing_kind: str | None = None
+    filters: AiringFilter = AiringFilter()
+    condition: ReachCondition = ReachCondition()
+    tiers: int = 3
+
+    def __post_init__(self) -> None:
+        require_known("selection", [self.selection], SELECTIONS)
+        if self.condition.unit != "minutes":
+            raise RequestError("viewers are selected by minutes")
+
+
+def select_viewers(log: AiringLog, request: ViewerRequest) -> DataFrame:
+    """One row per selected person, with their ``viewed_s`` and ``tier``."""
+    tv = log.tv
+    panel = tv.panel.with_rows(checked_where(tv.panel.rows, request.base))
+    spans = tv.spans(dayparts={"": request.time_band}, as_runs=request.condition.consecutive)
+    viewing = panel.present(tv.selected(spans))
+    if request.airing_kind:
+        viewing = exposures(viewing, log.select(request.airing_kind, request.filters))
+    else:
+        viewing = viewing.withColumns({"seconds": length(), "longest": length()})
+    totals = viewing.groupBy("resp_id").agg(F.sum("seconds").alias("seconds"), F.max("longest").alias("longest"))
+
+    if request.selection == "non_viewers":
+        everyone = panel.rows.select("resp_id").distinct().join(totals, "resp_id", "left").fillna(0)
+        people = everyone.where(~request.condition.met())
+    else:
+        people = totals.where(request.condition.met())
+    if request.selection == "tiers_by_count":
+        people = tiers_by_count(people, request.tiers)
+    elif request.selection == "tiers_by_duration":
+        people = tiers_by_duration(people, request.tiers)
+    else:
+        people = people.withColumn("tier", F.lit(1))
+    return people.select("resp_id", F.col("seconds").alias("viewed_s"), "tier")
+
+
+def tiers_by_count(viewers: DataFrame, tiers: int, per: Sequence[str] = ()) -> DataFrame:
+    """Cut viewers, ordered by ``seconds``, into tiers of equal head count. Lower tiers take any extra person."""
+    _require_tiers(tiers)
+    ranked = running_totals(viewers, ["seconds", "resp_id"], {"rank": 1}, per=per)
+    size, extra = f"(rank_total div {tiers})", f"(rank_total % {tiers})"
+    tier = f"if(rank <= {extra} * ({size} + 1), (rank - 1) div ({size} + 1), (rank - 1 - {extra}) div {size})"
+    return ranked.withColumn("tier", F.expr(f"int({tier}) + 1")).drop("rank", "rank_total")
+
+
+def tiers_by_duration(viewers: DataFrame, tiers: int, per: Sequence[str] = ()) -> DataFrame:
+    """Cut viewers, ordered by ``seconds``, into tiers that each account for an equal part of all viewing."""
+    _require_tiers(tiers)
+    summed = running_totals(viewers, ["seconds", "resp_id"], {"running_s": "seconds"}, per=per)
+    tier = F.expr(f"int(({tiers} * running_s - 1) div running_s_total) + 1")
+    return summed.withColumn("tier", tier).drop("running_s_total")
+
+
+def _require_tiers(tiers: int) -> None:
+    if tiers < 1:
+        raise RequestError("there must be at least one tier")

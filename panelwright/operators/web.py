@@ -1,0 +1,122 @@
+"""Panelists' contacts with sites, apps and online ads, narrowed to what a report is about."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.errors import require_known
+from panelwright.functions.dates import Day, Days
+from panelwright.functions.predicates import Predicate, all_of, among, holds
+from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.filters import checked_where
+from panelwright.operators.panel import PERSON_DAY, Panel
+
+# Internet use is measured from this age.
+MIN_AGE = 12
+
+# The levels of the media tree and of the ad tree, and what is known about a contact itself.
+OBJECT_ATTRIBUTES = {
+    "media": ("holding", "resource_name", "object_id", "object_name", "theme"),
+    "ad": ("agency", "advertiser", "brand", "campaign", "ad_network", "object_id", "object_name"),
+}
+CONTACT_ATTRIBUTES = {
+    "media": ("usetype", "day_hour"),
+    "ad": ("usetype", "day_hour", "tag_name", "partner", "area_type", "device"),
+}
+# Use types are 1 desktop web, 2 mobile web and 3 mobile app.
+USE_SETS = {"DESKTOP": "usetype = 1", "MOBILE": "usetype IN (2, 3)", "ALL": None}
+
+
+@dataclass(frozen=True)
+class WebScope:
+    """What a web or ad report covers. An empty field sets no limit.
+
+    ``geography`` and ``demographics`` narrow the panel, and with it the universe. ``media`` and
+    ``ads`` are conditions on any level of their tree; they pick the objects shown and leave the
+    audience of the whole internet alone.
+    """
+
+    days: Days = Days()
+    hours: Sequence[int] = ()
+    use_types: Sequence[int] = ()
+    geography: Predicate = None
+    demographics: Predicate = None
+    media: Predicate = None
+    ads: Predicate = None
+    base_date: Day | None = None
+
+
+def catalogued(catalog: DataFrame, side: str) -> DataFrame:
+    """The products (for the media side) or ads as a lookup by ``object_id``."""
+    require_known("side", [side], OBJECT_ATTRIBUTES)
+    columns = ["themes" if name == "theme" else name for name in OBJECT_ATTRIBUTES[side]]
+    return broadcast_if_small(catalog.where(F.col("kind") == ("product" if side == "media" else "ad")).select(*columns))
+
+
+def distinct_themes() -> Column:
+    return F.array_distinct(F.array_compact("themes"))
+
+
+def contact_seconds() -> Column:
+    """A missing or negative duration counts as none."""
+    return F.greatest("duration_s", F.lit(0))
+
+
+class Web:
+    def __init__(
+        self, contacts: DataFrame, person_days: DataFrame, catalog: DataFrame, scope: WebScope = WebScope()
+    ) -> None:
+        self.scope, self.catalog = scope, catalog
+        people = all_of(f"age >= {MIN_AGE}", scope.geography, scope.demographics)
+        self.panel = Panel(person_days, scope.days, people, scope.base_date)
+        self._contacts = contacts.withColumns(
+            {"research_date": F.col("ts").cast("date"), "day_hour": F.hour("ts"), "seconds": contact_seconds()}
+        ).where(
+            all_of(
+                "resp_id IS NOT NULL",
+                scope.days.cover("ts", "TIMESTAMP_NTZ"),
+                among("day_hour", scope.hours),
+                among("usetype", scope.use_types),
+            )
+        )
+
+    def contacts(self, side: str, *, counted: bool = False, keep: Predicate = None) -> DataFrame:
+        """One side's contacts with their object's attributes, and whether scope and ``keep`` have it ``selected``.
+
+        Rows that were delivered twice are dropped only if contacts will be ``counted``; reach does
+        not depend on it, and it costs a shuffle.
+        """
+        objects = catalogued(self.catalog, side)
+        rows = self._contacts.where(F.col("side") == side)
+        rows = rows.select("contact_id", *PERSON_DAY, "ts", "seconds", "object_id", *CONTACT_ATTRIBUTES[side])
+        if counted:
+            rows = rows.dropDuplicates(["contact_id"])
+        described = rows.join(objects, "object_id", "left")
+        selection = all_of("object_name IS NOT NULL", self.scope.media if side == "media" else self.scope.ads, keep)
+        checked_where(described, selection)
+        return described.withColumn("selected", holds(selection))
+
+    def visits(self, side: str, by: Sequence[str], *, counted: bool = False, keep: Predicate = None) -> DataFrame:
+        """The selected contacts as one row per person, day and ``by``."""
+        return daily_visits(self.contacts(side, counted=counted, keep=keep).where("selected"), by)
+
+
+def daily_visits(contacts: DataFrame, by: Sequence[str | Column], *aggregates: Column) -> DataFrame:
+    """Add up ``contacts`` and ``seconds`` per person, day and ``by``. A robot's flood shrinks before the shuffle."""
+    return contacts.groupBy(*PERSON_DAY, *by).agg(
+        F.count("*").alias("contacts"), F.sum("seconds").alias("seconds"), F.lit(1).alias("days"), *aggregates
+    )
+
+
+def regrouped(visits: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add finer visits up to one row per person, day and ``by``."""
+    return visits.groupBy(*PERSON_DAY, *by).agg(
+        F.sum("contacts").alias("contacts"), F.sum("seconds").alias("seconds"), F.lit(1).alias("days"), *aggregates
+    )
+
+
+def visit_amounts() -> dict[str, Column]:
+    """How daily visits add up over a period."""
+    return {name: F.sum(name) for name in ("contacts", "seconds", "days")}

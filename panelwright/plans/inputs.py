@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwright.operators.airing_log import AiringLog
 from panelwright.operators.search import SearchLog
 from panelwright.operators.survey import Survey
+from panelwright.operators.television import Television, TvScope
+from panelwright.operators.web import Web, WebScope
 from panelwright.sources.tables import read_table
 
 
@@ -15,5 +18,17 @@ def open_search(spark: SparkSession, data_dir: str) -> SearchLog:
     return SearchLog(*_read(spark, data_dir, "search_activity", "search_dict", "search_socdem"))
 
 
+def open_television(spark: SparkSession, data_dir: str, scope: TvScope) -> Television:
+    return Television(*_read(spark, data_dir, "tv_viewing", "panel_day", "media_catalog"), scope)
+
+
+def open_airings(spark: SparkSession, data_dir: str, scope: TvScope) -> AiringLog:
+    return AiringLog(read_table(spark, data_dir, "tv_airing"), open_television(spark, data_dir, scope))
+
+
+def open_web(spark: SparkSession, data_dir: str, scope: WebScope) -> Web:
+    return Web(*_read(spark, data_dir, "web_contact", "panel_day", "media_catalog"), scope)
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

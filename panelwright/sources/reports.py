@@ -27,12 +27,15 @@ class Report:
     when_empty: str | None = None
 
 
-def write_conditions(folder: StoragePath, conditions: Mapping[str, object]) -> None:
+def conditions_text(conditions: Mapping[str, object]) -> str:
     def plain(value: object) -> object:
         return vars(value) if dataclasses.is_dataclass(value) else str(value)
 
-    text = json.dumps(conditions, default=plain, ensure_ascii=False, indent=2)
-    (folder / "conditions.json").write_text(text + "\n")
+    return json.dumps(conditions, default=plain, ensure_ascii=False, indent=2) + "\n"
+
+
+def write_conditions(folder: StoragePath, conditions: Mapping[str, object]) -> None:
+    (folder / "conditions.json").write_text(conditions_text(conditions))
 
 
 def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, object]) -> DataFrame:

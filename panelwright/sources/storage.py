@@ -26,6 +26,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.location.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -75,11 +79,14 @@ class OwnFolder(StoragePath):
     def inside(cls, parent: StoragePath, prefix: str) -> "OwnFolder":
         return cls(parent.spark, str(parent / f"{prefix}{uuid.uuid4().hex}"))
 
-    def subfolders(self) -> dict[str, "OwnFolder"]:
-        return {name: OwnFolder(self.spark, str(self / name)) for name in self.names()}
+    def holds(self, other: StoragePath) -> bool:
+        return f"{other}/".startswith(f"{self}/") and ".." not in str(other).removeprefix(str(self)).split("/")
 
-    def remove(self) -> None:
-        system, path = self._resolve()
+    def remove(self, content: StoragePath) -> None:
+        """Remove this folder or something inside it."""
+        if not self.holds(content):
+            raise ValueError(f"{content} was not made by this run")
+        system, path = content._resolve()
         system.delete(path, True)
 
 
