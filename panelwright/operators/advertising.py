@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ class MonitoringRequest:
 
     slices: Sequence[str] = ("usetype", "advertiser", "brand")
 
+    statistics: ClassVar = ("ots_000", "sov_per", "reach_000", "reach_per", "frequency", "days_on_air")
+
     def __post_init__(self) -> None:
         require_known("slice", self.slices, [*OBJECT_ATTRIBUTES["ad"], *CONTACT_ATTRIBUTES["ad"]])
 
@@ -71,6 +74,8 @@ class CounterRequest:
     geography: Predicate = None
     ads: Predicate = None
 
+    statistics: ClassVar = ("hits",)
+
     def __post_init__(self) -> None:
         if not self.days.ranges or not self.area_types:
             raise RequestError("a counter request needs a period and at least one area type")

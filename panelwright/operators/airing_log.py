@@ -60,7 +60,7 @@ class AiringLog:
         self.tv = tv
         days = tv.scope.days
         on_days = F.col("research_date").isin(tv.panel.dates) if days.day_types else days.cover()
-        self._airings = tv.selected(tv.in_market(airings.where(on_days)))
+        self.airings = tv.selected(tv.in_market(airings.where(on_days)))
 
     def select(self, kind: str, filters: AiringFilter = AiringFilter(), wanted: Collection[str] = ()) -> DataFrame:
         """Airings of one kind with their own attributes, their ``slot`` and the other columns ``wanted``.
@@ -91,7 +91,7 @@ class AiringLog:
         return airings.withColumns({name: calendar_field(name) for name in CALENDAR_FIELDS if name in wanted})
 
     def _of_kind(self, kind: str) -> DataFrame:
-        return self._airings.where(F.col("kind") == kind).select(
+        return self.airings.where(F.col("kind") == kind).select(
             "airing_id",
             *SLOT_FIELDS,
             clock_number("start_s").alias("start_hhmmss"),

@@ -1,6 +1,6 @@
 """TV figures for programmes, breaks and spots: one row per airing, or per group of airings."""
 
-from collections import defaultdict
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
@@ -110,6 +110,23 @@ class AiringRequest:
             raise RequestError("standard_length must be at least 1")
         if set(self.slices) & set(CONTEXT_ATTRIBUTES):
             raise RequestError("slice airings by place, platform or playback through named contexts")
+        self.breakdown()
+        self.statistics_by_slot()
+
+    def breakdown(self) -> Breakdown:
+        media = airing_attributes(self.kind)
+        return Breakdown.of_slices(self.slices, media, {"audience": self.audiences}, self.base, self.target)
+
+    def statistics_by_slot(self) -> dict[str, Statistics]:
+        """The chosen statistics, grouped by the interval that they are measured over."""
+        prefixes = {"slot": ""} | {f"{parent}_slot": f"{parent}_" for parent in PARENTS[self.kind]}
+        offered = {
+            slot: {prefix + name: formula for name, formula in self.available().items()}
+            for slot, prefix in prefixes.items()
+        }
+        Statistics.choose(self.statistics, ChainMap(*reversed(offered.values())))
+        chosen = {slot: [name for name in self.statistics if name in formulas] for slot, formulas in offered.items()}
+        return {slot: Statistics.choose(names, offered[slot]) for slot, names in chosen.items() if names}
 
     def available(self) -> dict[str, str]:
         """The statistics on offer over the airing's own time. In groups they are SQL aggregates."""
@@ -143,17 +160,9 @@ def _group_statistics(single: Mapping[str, str]) -> dict[str, str]:
 
 
 def airing_report(log: AiringLog, request: AiringRequest) -> DataFrame:
-    own = request.available()
-    offered = {name: ("slot", formula) for name, formula in own.items()}
-    for parent in PARENTS[request.kind]:
-        offered |= {f"{parent}_{name}": (f"{parent}_slot", formula) for name, formula in own.items()}
-    by_slot = defaultdict(dict)
-    for name, (slot, formula) in Statistics.choose(request.statistics, offered).formulas.items():
-        by_slot[slot][name] = formula
-
-    parts = [_Measurement(log, request, slot, Statistics(formulas)) for slot, formulas in by_slot.items()]
+    parts = [_Measurement(log, request, slot, chosen) for slot, chosen in request.statistics_by_slot().items()]
     keys = parts[0].keys
-    joined = reduce(lambda left, right: join_cells(left, right, keys) if keys else attach_totals(left, right), [part.report() for part in parts])
+    joined = reduce(lambda left, right: attach_totals(left, right, keys), [part.report() for part in parts])
     return joined.select(*keys, *request.statistics)
 
 
@@ -162,13 +171,7 @@ class _Measurement:
 
     def __init__(self, log: AiringLog, request: AiringRequest, slot: str, statistics: Statistics) -> None:
         self.tv, self.request, self.statistics = log.tv, request, statistics
-        self.cut = Breakdown.of_slices(
-            request.slices,
-            airing_attributes(request.kind),
-            groups={"audience": request.audiences} if request.audiences else {},
-            base=request.base,
-            target=request.target,
-        )
+        self.cut = request.breakdown()
         self.attributes = [*self.cut.time, *self.cut.media]
         self.splits = [*request.contexts, *self.cut.segments]
         identity = [] if request.grouped else ["airing_id"]

@@ -70,14 +70,22 @@ class Breakdown:
     target: Predicate = None
 
     @classmethod
-    def of_slices(cls, slices: Sequence[str], media_attributes: Iterable[str], **audience: object) -> "Breakdown":
-        """Sort slices into their kinds, rejecting unknown ones."""
+    def of_slices(
+        cls,
+        slices: Sequence[str],
+        media_attributes: Iterable[str],
+        groups: Mapping[str, NamedPredicates] | None = None,
+        base: Predicate = None,
+        target: Predicate = None,
+    ) -> "Breakdown":
+        """Sort slices into their kinds, rejecting unknown ones. Columns without any named group are left out."""
         require_known("slice", slices, [*media_attributes, *PERSON_ATTRIBUTES, *TIME_ATTRIBUTES])
         if len(set(slices)) < len(slices):
             raise RequestError(f"a slice is named twice in {', '.join(slices)}")
         people = [name for name in slices if name in PERSON_ATTRIBUTES]
         time = [name for name in slices if name in TIME_ATTRIBUTES]
-        return cls([name for name in slices if name not in (*people, *time)], people, time, **audience)
+        media = [name for name in slices if name not in (*people, *time)]
+        return cls(media, people, time, {column: named for column, named in (groups or {}).items() if named}, base, target)
 
     @property
     def segments(self) -> list[str]:

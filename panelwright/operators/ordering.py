@@ -13,9 +13,8 @@ from panelwright.sources.storage import checkpoint
 _DIRECTIONS = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
 
 
-def sort_report(report: DataFrame, order: Mapping[str, str | Sequence[object]]) -> DataFrame:
-    """Sort by columns, each ``asc``, ``desc`` or in the order of a list of its values. Nulls go last."""
-    require_known("sort column", order, report.columns)
+def sort_keys(order: Mapping[str, str | Sequence[object]]) -> list[Column]:
+    """Keys for columns that are each ``asc``, ``desc`` or in the order of a list of values. Nulls go last."""
     keys = []
     for column, direction in order.items():
         if isinstance(direction, str):
@@ -24,7 +23,12 @@ def sort_report(report: DataFrame, order: Mapping[str, str | Sequence[object]])
         else:
             position = F.array_position(F.lit(list(direction)), F.col(column))
             keys.append(F.nullifzero(position).asc_nulls_last())
-    return report.orderBy(*keys) if keys else report
+    return keys
+
+
+def sort_report(report: DataFrame, order: Mapping[str, str | Sequence[object]]) -> DataFrame:
+    require_known("sort column", order, report.columns)
+    return report.orderBy(*sort_keys(order)) if order else report
 
 
 def top_n(frame: DataFrame, order: Sequence[Column | str], size: int, per: Sequence[str] = ()) -> DataFrame:

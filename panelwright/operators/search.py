@@ -40,7 +40,7 @@ class SearchScope:
 class SearchLog:
     activity: DataFrame
     dictionary: DataFrame
-    socdem: DataFrame
+    socdem: DataFrame | None = None
 
     def brands(self) -> DataFrame:
         named = self.dictionary.where("kind = 'brand' AND brand IS NOT NULL")

@@ -124,6 +124,8 @@ class TimebandRequest:
     one_base_date: bool = False
 
     def __post_init__(self) -> None:
+        Statistics.choose(self.statistics, TIMEBAND_STATISTICS)
+        self.breakdown()
         require_known("total type", [self.total_type], TOTAL_TYPES)
         if self.band_minutes is not None and self.band_minutes < 1:
             raise RequestError("band_minutes must be at least 1")
@@ -134,16 +136,14 @@ class TimebandRequest:
     def hours(self) -> Mapping[str, Daypart]:
         return self.dayparts or {"": self.time_band}
 
+    def breakdown(self) -> Breakdown:
+        media = ["channel_id", *CHANNEL_ATTRIBUTES, *CONTEXT_ATTRIBUTES]
+        return Breakdown.of_slices(self.slices, media, {"audience": self.audiences}, self.base, self.target)
+
 
 def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
     statistics = Statistics.choose(request.statistics, TIMEBAND_STATISTICS)
-    cut = Breakdown.of_slices(
-        request.slices,
-        ["channel_id", *CHANNEL_ATTRIBUTES, *CONTEXT_ATTRIBUTES],
-        groups={"audience": request.audiences} if request.audiences else {},
-        base=request.base,
-        target=request.target,
-    )
+    cut = request.breakdown()
     channel_slices = [name for name in cut.media if name not in CONTEXT_ATTRIBUTES]
     named = [*(["daypart"] if request.dayparts else []), *request.contexts]
     bands = ["band_start"] if request.band_minutes else []

@@ -1,6 +1,7 @@
 """How far the audiences of two sets of channels and hours are the same people."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ class TvOverlapRequest:
     b: Axis = Axis()
     base: Predicate = None
 
+    statistics: ClassVar = ("cum_dupl_000", "cum_dupl_per", "av_dupl_000", "av_dupl_per")
+
 
 def tv_overlap_report(tv: Television, request: TvOverlapRequest) -> DataFrame:
     """One row per watched cell of A and of B: their common viewers, and those as a percentage of A's.

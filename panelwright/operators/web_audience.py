@@ -127,6 +127,13 @@ class WebRequest:
         require_known("scale", self.scales, SCALES)
         if any(name.startswith("exclusive_use") for name in self.statistics) and "usetype" not in self.slices:
             raise RequestError("exclusive use needs the slice usetype")
+        Statistics.choose(self.statistics, self.available())
+        self.breakdown()
+
+    def breakdown(self) -> Breakdown:
+        media = [*OBJECT_ATTRIBUTES[self.side], *CONTACT_ATTRIBUTES[self.side]]
+        groups = {"audience": self.audiences, "geography": self.geographies}
+        return Breakdown.of_slices(self.slices, media, groups, target=self.target)
 
     def bands(self) -> list[tuple[str, Band]]:
         return [(scale, band) for scale, labels in self.scales.items() for band in parse_bands(labels)]
@@ -147,13 +154,7 @@ class WebRequest:
 def web_report(web: Web, request: WebRequest) -> DataFrame:
     statistics = Statistics.choose(request.statistics, request.available())
     needed = statistics.inputs
-    groups = {"audience": request.audiences, "geography": request.geographies}
-    cut = Breakdown.of_slices(
-        request.slices,
-        [*OBJECT_ATTRIBUTES[request.side], *CONTACT_ATTRIBUTES[request.side]],
-        groups={column: named for column, named in groups.items() if named},
-        target=request.target,
-    )
+    cut = request.breakdown()
     named = [column for column, sets in (("use_set", request.use_sets), ("object_group", request.object_groups)) if sets]
     cut = replace(cut, media=[*cut.media, *named, "is_total"])
     objects = [name for name in cut.media if name in (*OBJECT_ATTRIBUTES[request.side], "object_group")]

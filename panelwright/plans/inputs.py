@@ -7,6 +7,7 @@ from panelwright.operators.search import SearchLog
 from panelwright.operators.survey import Survey
 from panelwright.operators.television import Television, TvScope
 from panelwright.operators.web import Web, WebScope
+from panelwright.sources.archives import read_delivery_folder
 from panelwright.sources.tables import read_table
 
 
@@ -30,5 +31,10 @@ def open_web(spark: SparkSession, data_dir: str, scope: WebScope) -> Web:
     return Web(*_read(spark, data_dir, "web_contact", "panel_day", "media_catalog"), scope)
 
 
+def open_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The archives in the ``delivery_file`` table or, if one is named, those lying in a folder."""
+    return read_delivery_folder(spark, folder) if folder else read_table(spark, data_dir, "delivery_file")
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

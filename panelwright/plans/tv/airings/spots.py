@@ -60,6 +60,16 @@ def tv_spot_report(
     return log.select("spot").select("airing_id", *lists).join(spots, "airing_id")
 
 
+@published
+def tv_spot_products(
+    spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), filters: AiringFilter = REAL
+) -> DataFrame:
+    """List each product of each spot with what a buyer pays for: its break's rating in the buying audience."""
+    statistics = ["break_sales_rtg_per", "break_stand_sales_rtg_per", "break_sales_affinity"]
+    request = AiringRequest("spot", statistics, ["channel_id", *PRODUCT_ATTRIBUTES], filters=filters)
+    return airing_report(open_airings(spark, data_dir, scope), request)
+
+
 @published
 def tv_spot_target_ratings(
     spark: SparkSession,

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwright.functions.bands import parse_bands
 from panelwright.functions.predicates import NamedPredicates
@@ -14,8 +13,7 @@ from panelwright.operators.web_audience import WebRequest, web_report
 from panelwright.operators.web_overlap import (
     MediaAndAdsRequest,
     WebOverlapRequest,
-    combined_reach,
-    exclusive_reach,
+    media_and_ads_report,
     web_overlap_report,
 )
 from panelwright.plans.inputs import open_web
@@ -23,7 +21,7 @@ from panelwright.sources.reports import published
 
 SITES_AND_WEB_ADS = MediaAndAdsRequest(media="usetype IN (1, 2, 3)", ads="usetype IN (1, 2)")
 VIDEO_AND_NETWORK_ADS = MediaAndAdsRequest(
-    media="array_contains(themes, 'video')", ads="area_type = 'network' AND usetype IN (1, 2)"
+    media="array_contains(themes, 'video')", ads="area_type = 'network' AND usetype IN (1, 2)", exclusive=True
 )
 
 
@@ -52,7 +50,7 @@ def ad_network_duplication(spark: SparkSession, data_dir: str, *, scope: WebScop
         ["sample_n", "reach_000", "reach_per", "a_per", "b_per"], level="ad_network", side="ad", slices=["campaign"]
     )
     pairs = web_overlap_report(open_web(spark, data_dir, scope), request)
-    once = pairs.where(F.col("campaign").isNotNull() & (F.col("a") < F.col("b")))
+    once = pairs.where("campaign IS NOT NULL AND a < b AND sample_n > 0")
     return once.withColumnsRenamed({"a": "network_a", "b": "network_b"})
 
 
@@ -61,7 +59,7 @@ def ad_media_combined_reach(
     spark: SparkSession, data_dir: str, *, scope: WebScope = WebScope(), sides: MediaAndAdsRequest = SITES_AND_WEB_ADS
 ) -> DataFrame:
     """Give the joint audience of each resource with each ad network, each side on its own use types."""
-    return combined_reach(open_web(spark, data_dir, scope), sides)
+    return media_and_ads_report(open_web(spark, data_dir, scope), sides)
 
 
 @published
@@ -73,7 +71,7 @@ def ad_media_exclusive_reach(
     sides: MediaAndAdsRequest = VIDEO_AND_NETWORK_ADS,
 ) -> DataFrame:
     """Find the people reached by a site but none of the selected ads, and by a network but none of the sites."""
-    return exclusive_reach(open_web(spark, data_dir, scope), sides)
+    return media_and_ads_report(open_web(spark, data_dir, scope), sides)
 
 
 @published

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelwright.errors import DataError
 from panelwright.operators.bounds import collect_bounded
 from panelwright.sources.storage import OwnFolder, StoragePath
 
@@ -24,58 +25,77 @@ MAX_FOLDERS = 1_000_000
 
 
 class PartTable:
-    """``key`` are the non-null columns that name a part. ``notes`` declares more columns for its index."""
+    """``key`` lists the non-null columns that name a part; without any, the whole table is one part.
+
+    ``partition`` is a column to split folders by, and ``notes`` declares more columns for the index.
+    """
 
     def __init__(
-        self, root: StoragePath, schema: str, key: Sequence[str], partition: str | None = None, notes: str = ""
+        self, root: StoragePath, schema: str, key: Sequence[str] = (), partition: str | None = None, notes: str = ""
     ) -> None:
         self.root, self.key, self.partition = root, list(key), partition
         self.schema = StructType.fromDDL(schema)
-        key_columns = [f"{name} {self.schema[name].dataType.simpleString()}" for name in key]
-        self._index_schema = StructType.fromDDL(", ".join(filter(None, [*key_columns, notes, "load string"])))
+        self._layout = {"schema": schema, "key": self.key, "partition": partition, "notes": notes}
+        extras = StructType.fromDDL(f"{notes}, load string" if notes else "load string")
+        self._index_schema = StructType([*(self.schema[name] for name in key), *extras])
         self._own_folders: list[OwnFolder] = []
 
+    @classmethod
+    def open(cls, root: StoragePath) -> "PartTable":
+        """A stored table, with the layout that it was last written in."""
+        commit = _last_commit(root)
+        if not commit:
+            raise DataError(f"{root} holds no table")
+        return cls(root, **commit["layout"])
+
+    @staticmethod
+    def exists_in(root: StoragePath) -> bool:
+        return bool(_last_commit(root))
+
     def parts(self) -> DataFrame:
         """The index: one row per current part, with its notes and the ``load`` that holds it."""
-        return self._index(self._last_commit())
+        return self._index(_last_commit(self.root))
 
     def read(self) -> DataFrame:
-        commit = self._last_commit()
+        commit = _last_commit(self.root)
         if not commit:
             return self._empty(self.schema)
-        current = self._all_loads().join(self._index(commit), [*self.key, "load"], "left_semi")
-        return current.select(*self.schema.names)
+        if not self.key:
+            return self._parquet(self.schema, self.root / "rows" / commit["load"])
+        all_loads = self._parquet(StructType([*self.schema, self._index_schema["load"]]), self.root / "rows")
+        return all_loads.join(self._index(commit), [*self.key, "load"], "left_semi").select(*self.schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it is when the batch is replayed after a stop."""
-        return self._last_commit().get("batch_id", -1) >= batch_id
+        return _last_commit(self.root).get("batch_id", -1) >= batch_id
 
     def replace(self, rows: DataFrame, parts: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
         """Replace the parts found in ``rows``, or those listed with their notes in ``parts``, even by nothing.
 
         Returns the new rows as stored.
         """
-        commit = self._last_commit()
+        commit = _last_commit(self.root)
         load = self._new_folder("rows", "load=")
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in self.schema])
         if self.partition:
             typed.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(str(load))
         else:
             typed.write.parquet(str(load))
-        stored = self.root.spark.read.schema(self.schema).parquet(str(load))
-        if parts is None:
-            parts = stored.select(*self.key).distinct()
-        index = parts.withColumn("load", F.lit(load.name.removeprefix("load="))).to(self._index_schema)
-        if commit:
-            index = index.unionByName(self._index(commit).join(parts, self.key, "left_anti"))
-        self._commit(commit, index, batch_id)
+        stored = self._parquet(self.schema, load)
+
+        changes = {"load": load.name} | ({} if batch_id is None else {"batch_id": batch_id})
+        if self.key:
+            parts = stored.select(*self.key).distinct() if parts is None else parts
+            index = parts.withColumn("load", F.lit(load.name.removeprefix("load="))).to(self._index_schema)
+            changes["index"] = self._write_index(index.union(self._index(commit).join(parts, self.key, "left_anti")))
+        self._commit(commit, changes)
         return stored
 
     def delete(self, parts: Column) -> None:
         """Drop the parts that meet a condition on the index. :meth:`vacuum` frees their storage."""
-        commit = self._last_commit()
+        commit = _last_commit(self.root)
         if commit:
-            self._commit(commit, self._index(commit).where(~parts), None)
+            self._commit(commit, {"index": self._write_index(self._index(commit).where(~parts))})
 
     def vacuum(self) -> list[str]:
         """Remove the folders that this object wrote and that hold no current part.
@@ -83,58 +103,60 @@ class PartTable:
         Unused folders of earlier runs are never removed. They are logged and returned, for the
         storage's own retention rules to take away.
         """
-        unused = list(self._unused_folders())
         left_behind = []
-        for folder in unused:
+        for folder in list(self._unused_folders()):
             owner = next((own for own in self._own_folders if own.holds(folder)), None)
             if owner:
                 owner.remove(folder)
             else:
                 left_behind.append(str(folder))
+        self._own_folders = [folder for folder in self._own_folders if folder.exists()]
         if left_behind:
             log.warning("these folders of earlier runs are no longer used: %s", ", ".join(left_behind))
         return left_behind
 
     def _unused_folders(self) -> Iterator[StoragePath]:
-        commit = self._last_commit()
-        yield from (self.root / "index" / name for name in (self.root / "index").names() if name != commit.get("index"))
+        commit, indexes, loads = _last_commit(self.root), self.root / "index", self.root / "rows"
+        yield from (indexes / name for name in indexes.names() if name != commit.get("index"))
 
         folder_per_part = [self.partition] == self.key
-        part = F.col(self.partition).cast("string") if folder_per_part else F.lit("")
-        in_use = set(map(tuple, collect_bounded(self._index(commit).select("load", part).distinct(), MAX_FOLDERS, "folders")))
-        loads_in_use = {load for load, _ in in_use}
-        for name in (self.root / "rows").names():
-            folder, load = self.root / "rows" / name, name.removeprefix("load=")
-            if load not in loads_in_use:
-                yield folder
+        in_use = {commit.get("load")}
+        if self.key:
+            paths = ["'load=' || load", *([f"'load=' || load || '/{self.partition}=' || {self.partition}"] * folder_per_part)]
+            used = self._index(commit).selectExpr(f"explode(array({', '.join(paths)}))").distinct()
+            in_use = {path for (path,) in collect_bounded(used, MAX_FOLDERS, "folders")}
+        for load in loads.names():
+            if load not in in_use:
+                yield loads / load
             elif folder_per_part:
-                values = {name: unquote(name.partition("=")[2]) for name in folder.names() if "=" in name}
-                yield from (folder / name for name, value in values.items() if (load, value) not in in_use)
+                parts = [name for name in (loads / load).names() if "=" in name]
+                yield from (loads / load / name for name in parts if f"{load}/{unquote(name)}" not in in_use)
 
     def _new_folder(self, parent: str, prefix: str = "") -> OwnFolder:
         self._own_folders.append(OwnFolder.inside(self.root / parent, prefix))
         return self._own_folders[-1]
 
-    def _all_loads(self) -> DataFrame:
-        with_load = StructType([*self.schema, self._index_schema["load"]])
-        return self.root.spark.read.schema(with_load).parquet(str(self.root / "rows"))
-
-    def _last_commit(self) -> dict:
-        names = [name for name in (self.root / "commits").names() if name.endswith(".json")]
-        return json.loads((self.root / "commits" / names[-1]).read_text()) if names else {}
-
     def _index(self, commit: dict) -> DataFrame:
-        if not commit:
+        if "index" not in commit:
             return self._empty(self._index_schema)
-        return self.root.spark.read.schema(self._index_schema).parquet(str(self.root / "index" / commit["index"]))
+        return self._parquet(self._index_schema, self.root / "index" / commit["index"])
 
-    def _commit(self, previous: dict, index: DataFrame, batch_id: int | None) -> None:
+    def _write_index(self, index: DataFrame) -> str:
         folder = self._new_folder("index")
         index.write.parquet(str(folder))
-        commit = {**previous, "number": previous.get("number", 0) + 1, "index": folder.name}
-        if batch_id is not None:
-            commit["batch_id"] = batch_id
+        return folder.name
+
+    def _commit(self, previous: dict, changes: dict) -> None:
+        commit = {**previous, **changes, "number": previous.get("number", 0) + 1, "layout": self._layout}
         (self.root / "commits" / f"{commit['number']:012d}.json").write_text(json.dumps(commit))
 
+    def _parquet(self, schema: StructType, folder: StoragePath) -> DataFrame:
+        return self.root.spark.read.schema(schema).parquet(str(folder))
+
     def _empty(self, schema: StructType) -> DataFrame:
-        return self.root.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+        return self.root.spark.range(1).limit(0).select().to(schema)
+
+
+def _last_commit(root: StoragePath) -> dict:
+    names = [name for name in (root / "commits").names() if name.endswith(".json")]
+    return json.loads((root / "commits" / names[-1]).read_text()) if names else {}

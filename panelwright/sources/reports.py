@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
+from panelwright.registry import job
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.storage import StoragePath, has_small_files, job_folder
 
@@ -25,6 +26,7 @@ class Report:
     table: DataFrame
     layout: Layout | None = None
     when_empty: str | None = None
+    text_format: TextFormat = TextFormat()
 
 
 def conditions_text(conditions: Mapping[str, object]) -> str:
@@ -38,6 +40,11 @@ def write_conditions(folder: StoragePath, conditions: Mapping[str, object]) -> N
     (folder / "conditions.json").write_text(conditions_text(conditions))
 
 
+def for_layout(stored: DataFrame) -> DataFrame:
+    """A stored result that is known to be small is laid out without shuffles, and gives one file per sheet."""
+    return stored.coalesce(1) if has_small_files(stored) else stored
+
+
 def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, object]) -> DataFrame:
     """Write ``table/`` (Parquet), ``sheets/<name>/`` (CSV) and, last, ``conditions.json``.
 
@@ -49,10 +56,8 @@ def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, o
     if report.when_empty and stored.isEmpty():
         log.warning(report.when_empty)
     if report.layout:
-        # A small result is laid out without shuffles and gives one file per sheet.
-        sheets = report.layout(stored.coalesce(1) if has_small_files(stored) else stored)
-        for name, sheet in sheets.items():
-            TextFormat().write(sheet, str(folder / "sheets" / name))
+        for name, sheet in report.layout(for_layout(stored)).items():
+            report.text_format.write(sheet, str(folder / "sheets" / name))
     write_conditions(folder, conditions)
     log.info("report written to %s", folder)
     return stored
@@ -72,7 +77,7 @@ def published(build: Callable[..., DataFrame | Report]) -> Callable[..., DataFra
         return built if isinstance(built, Report) else Report(built)
 
     @functools.wraps(build)
-    def job(spark: SparkSession, data_dir: str, *, output: str | None = None, **options: object) -> DataFrame:
+    def run(spark: SparkSession, data_dir: str, *, output: str | None = None, **options: object) -> DataFrame:
         arguments = signature.bind(spark, data_dir, **options)
         arguments.apply_defaults()
         conditions = {name: value for name, value in arguments.arguments.items() if value is not spark}
@@ -81,9 +86,9 @@ def published(build: Callable[..., DataFrame | Report]) -> Callable[..., DataFra
             raise RequestError(f"{folder} already holds a report, and reports are never overwritten")
         return write_report(report_of(spark, data_dir, **options), folder, {"job": build.__name__, **conditions})
 
-    output_option = inspect.Parameter("output", inspect.Parameter.KEYWORD_ONLY, default=None)
-    job.__signature__ = signature.replace(
+    output_option = inspect.Parameter("output", inspect.Parameter.KEYWORD_ONLY, default=None, annotation=str | None)
+    run.__signature__ = signature.replace(
         parameters=[*signature.parameters.values(), output_option], return_annotation=DataFrame
     )
-    job.plan = lambda *args, **kwargs: report_of(*args, **kwargs).table
-    return job
+    run.plan = lambda *args, **kwargs: report_of(*args, **kwargs).table
+    return job(run)

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
@@ -66,6 +69,13 @@ class StoragePath:
             system.delete(draft, False)
             raise FileExistsError(self.location)
 
+    def move_to(self, other: "StoragePath") -> None:
+        system, path = self._resolve()
+        _, destination = other._resolve()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(path, destination):
+            raise OSError(f"cannot move {self} to {other}")
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -122,3 +132,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, so that it survives lost executors and can be reread."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def staged(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, so that its true size is known when it is joined."""
+    location = str(job_folder(frame.sparkSession, None, "staged"))
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def side_by_side(spark: SparkSession, work: Callable, tables: Collection) -> list:
+    """Do the same work for a few independent tables at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), table) for table in tables]
+        return [future.result() for future in started]

@@ -1,0 +1,108 @@
+"""Feeding a stream, and folding its batches into a stored table exactly once."""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.errors import RequestError
+from panelwright.operators.bounds import collect_bounded
+from panelwright.operators.panel import MAX_DATES
+from panelwright.sources.part_table import PartTable
+from panelwright.sources.schemas import TABLE_SCHEMAS
+from panelwright.sources.storage import OwnFolder, StoragePath, checkpoint
+from panelwright.sources.tables import read_table
+
+REPLAY_BATCHES = 3
+BATCHES_PER_VACUUM = 20
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A table as a stream: the column that says when a row arrived, and the other columns that are read."""
+
+    table: str
+    arrival: str
+    columns: Sequence[str]
+
+    def run(
+        self,
+        folder: StoragePath,
+        transform: Callable[[DataFrame], DataFrame],
+        handle: BatchHandler,
+        *,
+        data_dir: str,
+        source: str | None,
+        batches: int,
+    ) -> None:
+        """Process what is new in ``source``, or else the table in ``data_dir`` in several batches."""
+        inbox = folder / "inbox"
+        stream = folder.spark.readStream.schema(TABLE_SCHEMAS[self.table]).parquet(source or str(inbox / "*"))
+        writer = transform(stream.select(self.arrival, *self.columns)).writeStream.foreachBatch(handle)
+        writer = writer.option("checkpointLocation", str(folder / "checkpoint"))
+        if source:
+            writer.trigger(availableNow=True).start().awaitTermination()
+            return
+
+        backlog = self._backlog(folder, data_dir, batches)
+        query = writer.start()
+        try:
+            for name in sorted(backlog.names(), key=lambda name: (len(name), name)):
+                if name.startswith("batch="):
+                    (backlog / name).move_to(inbox / name.replace("=", "-"))
+                    query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _backlog(self, folder: StoragePath, data_dir: str, batches: int) -> StoragePath:
+        """Copy the table, once per target, into folders that each hold an equal span of arrival times."""
+        if batches < 1:
+            raise RequestError("a replay needs at least one batch")
+        marker = folder / "backlog.json"
+        if not marker.exists():
+            history = read_table(folder.spark, data_dir, self.table).select(self.arrival, *self.columns)
+            moment = F.unix_seconds(F.col(self.arrival).cast("timestamp"))
+            span = history.agg(F.struct(F.min(moment).alias("first"), F.max(moment).alias("last"))).scalar()
+            batch = F.width_bucket(moment, F.col("span.first"), F.col("span.last") + 1, F.lit(batches))
+            copy = OwnFolder.inside(folder, "backlog-")
+            history.withColumn("span", span).withColumn("batch", batch).drop("span").write.partitionBy("batch").parquet(str(copy))
+            marker.write_text(json.dumps({"folder": copy.name}))
+        return folder / json.loads(marker.read_text())["folder"]
+
+
+def days_in(frame: DataFrame, column: str) -> list[date]:
+    """The dates that a batch touches. As literals they keep scans of stored tables to those days."""
+    return [day for (day,) in collect_bounded(frame.select(column).distinct(), MAX_DATES, "dates in one batch")]
+
+
+def fold_into(
+    table: PartTable, reduce: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, DataFrame, list[date]], DataFrame]
+) -> BatchHandler:
+    """A handler that rewrites only the days a batch touches, in a table whose parts are days.
+
+    ``reduce`` shrinks the batch, and ``merge`` combines it with those days' stored rows. The table
+    records each batch with the rows, so one that is replayed after a stop is not added twice.
+    """
+    (day,) = table.key
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch has to be computed, because that is what advances the stream's state.
+        news = checkpoint(reduce(batch))
+        days = [] if table.has_batch(batch_id) else days_in(news, day)
+        if days:
+            parts = table.root.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias(day))
+            table.replace(merge(table.read().where(F.col(day).isin(days)), news, days), parts, batch_id)
+        tidy(table, batch_id)
+
+    return handle
+
+
+def tidy(table: PartTable, batch_id: int) -> None:
+    if (batch_id + 1) % BATCHES_PER_VACUUM == 0:
+        table.vacuum()
