@@ -47,6 +47,11 @@ def margin(value: Value, *keys: str) -> Column:
     return F.sum(as_column(value)).over(Window.partitionBy(*keys))
 
 
+def value_at(cell: Column, value: Value, *keys: str) -> Column:
+    """The value of the one report cell, such as a total, that meets ``cell`` among those sharing ``keys``."""
+    return F.max(F.when(cell, as_column(value))).over(Window.partitionBy(*keys))
+
+
 def weighted_mean(value: Value, weight: Value) -> Column:
     """Aggregate: the weighted mean of the non-null values."""
     value, weight = as_column(value), as_column(weight)

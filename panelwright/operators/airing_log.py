@@ -96,7 +96,7 @@ class AiringLog:
             *SLOT_FIELDS,
             clock_number("start_s").alias("start_hhmmss"),
             length().alias("duration_s"),
-            F.struct(*SLOT_FIELDS).alias("slot"),
+            F.struct("airing_id", *SLOT_FIELDS).alias("slot"),
             *[f"{parent}_airing_id" for parent in PARENTS[kind]],
             *OWN_ATTRIBUTES[kind],
             *((*COSTS, "products") if kind == "spot" else ()),

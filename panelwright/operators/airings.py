@@ -1,162 +1,36 @@
 """TV figures for programmes, breaks and spots: one row per airing, or per group of airings."""
 
-from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelwright.errors import RequestError, require_known
 from panelwright.functions.bands import Band, parse_bands
 from panelwright.functions.distributions import band_probability
 from panelwright.functions.numbers import sum_where
-from panelwright.functions.predicates import NamedPredicates, Predicate
-from panelwright.operators.airing_log import (
-    PARENTS,
-    STANDARD_SPOT,
-    AiringFilter,
-    AiringLog,
-    airing_attributes,
-    standard_factor,
-)
-from panelwright.operators.audience import Breakdown, Statistics, names_in
-from panelwright.operators.exposure import contacts, weighted_viewing
+from panelwright.functions.predicates import NamedPredicates, all_of
+from panelwright.operators.airing_log import AiringLog, standard_factor
+from panelwright.operators.airing_request import AiringRequest
+from panelwright.operators.audience import Statistics, names_in
+from panelwright.operators.exposure import contacts, exposures, overlaps
 from panelwright.operators.filters import for_each
 from panelwright.operators.frequency import AIRING_ORDER, build_up, with_contact_model
 from panelwright.operators.joins import attach_totals, join_cells
 from panelwright.operators.panel import middle_date
-from panelwright.operators.television import CONTEXT_ATTRIBUTES, for_buying_audiences, in_buying_audience
-
-# Each airing's own figures, from that day's panel. ``sales`` is the channel's buying audience.
-AIRING_STATISTICS = {
-    "rtg_000": "try_divide(viewed / 1000, slot_s)",
-    "rtg_per": "try_divide(100 * viewed, slot_s * population)",
-    "base_rtg_per": "try_divide(100 * base_viewed, slot_s * base_population)",
-    "ttv_rtg_000": "try_divide(total_viewed / 1000, slot_s)",
-    "ttv_rtg_per": "try_divide(100 * total_viewed, slot_s * population)",
-    "share_per": "try_divide(100 * viewed, total_viewed)",
-    "sales_rtg_000": "try_divide(sales_viewed / 1000, slot_s)",
-    "sales_rtg_per": "try_divide(100 * sales_viewed, slot_s * sales_population)",
-    "reach_000": "reached / 1000",
-    "reach_per": "try_divide(100 * reached, population)",
-    "sample_n": "viewers",
-    "taud": "viewed / 60",
-    "atv": "try_divide(viewed / 60, population)",
-    "atv_reach": "try_divide(viewed / 60, reached)",
-    "fidelity": "try_divide(100 * viewed, reached * slot_s)",
-    "affinity": "try_divide(100 * viewed * base_population, base_viewed * population)",
-    "sales_affinity": "try_divide(100 * viewed * sales_population, sales_viewed * population)",
-    "sat_per": "try_divide(100 * viewed, base_viewed)",
-    "universe_000": "population / 1000",
-    "panel_n": "panelists",
-    "duration": "duration_s",
-}
-SPOT_STATISTICS = {
-    "stand_rtg_per": f"factor * {AIRING_STATISTICS['rtg_per']}",
-    "stand_sales_rtg_per": f"factor * {AIRING_STATISTICS['sales_rtg_per']}",
-    **{f"cost_{rate}_{currency}": f"cost_{rate}_{currency}" for rate in ("min", "grp") for currency in ("rub", "usd")},
-    **{
-        f"cost_{currency}": f"CASE pricing WHEN 'MIN' THEN cost_min_{currency} WHEN 'GRP' THEN cost_grp_{currency} END"
-        for currency in ("rub", "usd")
-    },
+from panelwright.operators.sweep import with_total_viewing
+from panelwright.operators.television import for_buying_audiences, in_buying_audience
+
+# Each airing's sums over those who saw some of it.
+_SEEN_SUMS = {
+    "viewed": "sum(target_weight * seconds)",
+    "base_viewed": "sum(weight * seconds)",
+    "sales_viewed": "sum(sales_weight * seconds)",
+    "reached": "sum(if(is_contact, target_weight, 0))",
+    "viewers": "count_if(is_contact AND target_weight > 0)",
 }
-# Figures of the base day's people: over a whole group, or up to and including each airing.
-CUMULATIVE_STATISTICS = {
-    "cum_reach_000": "cum_reach / 1000",
-    "cum_reach_per": "try_divide(100 * cum_reach, cum_population)",
-    "frequency": "try_divide(cum_contacts, cum_reach)",
-}
-# These are rates over time, so a group's average weights each airing by its length.
-_RATES = ("share_per", *[name for name in AIRING_STATISTICS if "rtg" in name])
-_NOT_SUMMED = ("share_per", "fidelity", "affinity", "sales_affinity", "sat_per", "universe_000", "panel_n")
-
-
-@dataclass(frozen=True)
-class AiringRequest:
-    """A report on airings of one ``kind``, whether or not anyone watched them.
-
-    There is a row per airing, with ``slices`` as extra columns, unless it is ``grouped`` by them.
-    Groups offer each statistic with ``_sum`` or ``_avg``. A statistic prefixed with ``break_`` or
-    ``program_`` is measured over the airing's parent. ``audiences`` and ``contexts`` add named slices.
-
-    Cumulative figures of a group rest on the middle date of the ``period``, of the group's time
-    ``slice`` or of its ``airings`` (``base_day``), and ``nbd_`` ones are corrected for panel turnover.
-    For single airings they build up in order of broadcast, separately for each ``campaign`` slice.
-    Each of ``bands`` offers a reach of its own, such as ``reach_3_plus_000``.
-    """
-
-    kind: str
-    statistics: Sequence[str]
-    slices: Sequence[str] = ()
-    grouped: bool = False
-    filters: AiringFilter = AiringFilter()
-    base: Predicate = None
-    target: Predicate = None
-    audiences: NamedPredicates = field(default_factory=dict)
-    contexts: Mapping[str, NamedPredicates] = field(default_factory=dict)
-    bands: Sequence[str] = ()
-    base_day: str = "period"
-    campaign: Sequence[str] = ()
-    standard_length: int = STANDARD_SPOT
-    real_length: bool = False
-
-    def __post_init__(self) -> None:
-        require_known("kind of airing", [self.kind], PARENTS)
-        require_known("base day", [self.base_day], ("period", "slice", "airings"))
-        require_known("campaign slice", self.campaign, self.slices)
-        if self.standard_length < 1:
-            raise RequestError("standard_length must be at least 1")
-        if set(self.slices) & set(CONTEXT_ATTRIBUTES):
-            raise RequestError("slice airings by place, platform or playback through named contexts")
-        self.breakdown()
-        self.statistics_by_slot()
-
-    def breakdown(self) -> Breakdown:
-        media = airing_attributes(self.kind)
-        return Breakdown.of_slices(self.slices, media, {"audience": self.audiences}, self.base, self.target)
-
-    def statistics_by_slot(self) -> dict[str, Statistics]:
-        """The chosen statistics, grouped by the interval that they are measured over."""
-        prefixes = {"slot": ""} | {f"{parent}_slot": f"{parent}_" for parent in PARENTS[self.kind]}
-        offered = {
-            slot: {prefix + name: formula for name, formula in self.available().items()}
-            for slot, prefix in prefixes.items()
-        }
-        Statistics.choose(self.statistics, ChainMap(*reversed(offered.values())))
-        chosen = {slot: [name for name in self.statistics if name in formulas] for slot, formulas in offered.items()}
-        return {slot: Statistics.choose(names, offered[slot]) for slot, names in chosen.items() if names}
-
-    def available(self) -> dict[str, str]:
-        """The statistics on offer over the airing's own time. In groups they are SQL aggregates."""
-        single = AIRING_STATISTICS | (SPOT_STATISTICS if self.kind == "spot" else {})
-        cumulative = dict(CUMULATIVE_STATISTICS)
-        for band in parse_bands(self.bands):
-            cumulative[f"reach_{band.slug}_000"] = f"cum_reach_{band.slug} / 1000"
-            cumulative[f"reach_{band.slug}_per"] = f"try_divide(100 * cum_reach_{band.slug}, cum_population)"
-        if not self.grouped:
-            return single | cumulative | {"step": "cum_step"}
-
-        cumulative |= {"base_date": "cum_base_date", "sample_n": "cum_viewers"}
-        cumulative |= {"nbd_grp": "100 * cum_delivered", "nbd_shape": "cum_shape"}
-        for slug in ("", *[f"_{band.slug}" for band in parse_bands(self.bands)]):
-            cumulative[f"nbd_reach{slug}_000"] = f"cum_model_reach{slug} * cum_population / 1000"
-            cumulative[f"nbd_reach{slug}_per"] = f"100 * cum_model_reach{slug}"
-            cumulative[f"frequency{slug}"] = f"try_divide(cum_contacts{slug}, cum_reach{slug})"
-        return _group_statistics(single) | cumulative
-
-
-def _group_statistics(single: Mapping[str, str]) -> dict[str, str]:
-    sums = {f"{name}_sum": f"sum({formula})" for name, formula in single.items() if name not in _NOT_SUMMED}
-    means = {f"{name}_avg": f"avg({formula})" for name, formula in single.items()}
-    for name in _RATES:
-        rate = single[name]
-        means[f"{name}_avg"] = f"try_divide(sum({rate} * duration_s), sum(if({rate} IS NULL, NULL, duration_s)))"
-    means["affinity_avg"] = (
-        "try_divide(100 * sum(try_divide(viewed, population)), sum(try_divide(base_viewed, base_population)))"
-    )
-    return {"quantity": "count(*)", **sums, **means}
+# A group's mean contacts per person, with every contact at its own day's weight.
+_DELIVERED = "coalesce(sum(try_divide(reached, population)), 0)"
 
 
 def airing_report(log: AiringLog, request: AiringRequest) -> DataFrame:
@@ -170,12 +44,13 @@ class _Measurement:
     """The part of a request that is measured over one slot: the airing's own, its break's or its programme's."""
 
     def __init__(self, log: AiringLog, request: AiringRequest, slot: str, statistics: Statistics) -> None:
-        self.tv, self.request, self.statistics = log.tv, request, statistics
+        self.tv, self.panel, self.request, self.statistics = log.tv, log.tv.panel, request, statistics
         self.cut = request.breakdown()
         self.attributes = [*self.cut.time, *self.cut.media]
-        self.splits = [*request.contexts, *self.cut.segments]
+        self.contexts = list(request.contexts)
+        self.splits = [*self.contexts, *self.cut.segments]
         identity = [] if request.grouped else ["airing_id"]
-        self.keys = list(dict.fromkeys([*identity, *request.slices, *request.contexts, *self.cut.groups]))
+        self.keys = list(dict.fromkeys([*identity, *request.slices, *self.contexts, *self.cut.groups]))
 
         needed = statistics.inputs
         airings = log.select(request.kind, request.filters, {*self.attributes, *needed, slot})
@@ -185,92 +60,111 @@ class _Measurement:
         kept = {"slot", *AIRING_ORDER, *self.attributes, *needed}
         self.airings = airings.select(*[name for name in airings.columns if name in kept])
 
-    @cached_property
-    def spans(self) -> DataFrame:
-        return self.tv.spans(contexts=self.request.contexts)
-
     def report(self) -> DataFrame:
-        formulas = self.statistics.formulas
-        cumulative = {name for name, formula in formulas.items() if "cum_" in formula}
-        daily = Statistics({name: formula for name, formula in formulas.items() if name not in cumulative})
+        cumulative = {name: formula for name, formula in self.statistics.formulas.items() if "cum_" in formula}
+        daily = {name: formula for name, formula in self.statistics.formulas.items() if name not in cumulative}
         if not self.request.grouped:
-            cells = self._daily_sums(daily.inputs)
-            return (self._curves(cells) if cumulative else cells).select(*self.keys, *self.statistics.columns())
+            cells = self._daily_sums(names_in(daily.values()))
+            return (self._with_curves(cells) if cumulative else cells).select(*self.keys, *self.statistics.columns())
 
-        groups = self._daily_sums(daily.inputs).groupBy(*self.keys).agg(F.count("*"), *daily.columns())
+        modelled = any("nbd_" in name for name in cumulative)
+        aggregates = Statistics(daily | ({"delivered": _DELIVERED} if modelled else {}))
+        groups = self._daily_sums(aggregates.inputs).groupBy(*self.keys).agg(F.count("*"), *aggregates.columns())
         if cumulative:
-            groups = self._with_cumulative_sums(groups, names_in(formulas[name] for name in cumulative))
-        return groups.select(*self.keys, *daily.formulas, *[F.expr(formulas[name]).alias(name) for name in cumulative])
+            groups = self._with_cumulative_sums(groups)
+        if modelled:
+            groups = self._with_model(groups)
+        return groups.select(*self.keys, *daily, *Statistics(cumulative).columns())
+
+    @cached_property
+    def _extent(self) -> Row:
+        """The dates, channels and hours that the slots lie in."""
+        return self.airings.selectExpr(
+            "collect_set(slot.research_date) AS dates",
+            "collect_set(slot.channel_id) AS channels",
+            "min(slot.start_s) AS start_s",
+            "max(slot.end_s) AS end_s",
+        ).first()
+
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """Viewing outside the slots' extent is left in the files."""
+        extent = self._extent
+        nearby = all_of(
+            F.col("research_date").isin(extent.dates),
+            None if "total_viewed" in self.statistics.inputs else F.col("channel_id").isin(extent.channels),
+            (F.col("end_s") > extent.start_s) & (F.col("start_s") < extent.end_s),
+        )
+        return self.tv.of_sessions(self.tv.sessions.where(nearby)).spans(contexts=self.request.contexts)
 
     def _daily_sums(self, needed: set[str]) -> DataFrame:
         """Every airing in every context and audience, with the sums that its own figures need."""
-        cells = reduce(lambda rows, named: for_each(rows, *named), self.request.contexts.items(), self.airings)
-        if needed & {"sales_viewed", "sales_population"}:
-            cells = self._with_sales(cells)
-        cells = reduce(lambda rows, named: for_each(rows, *named), self.cut.groups.items(), cells)
+        viewing = self.panel.attach(self._spans)
+        sums = {name: aggregate for name, aggregate in _SEEN_SUMS.items() if name in needed}
+        cells = _in_every_group(self.airings, self.request.contexts)
+        if "sales_viewed" in needed:
+            viewing = self.tv.described(viewing).withColumn("sales_weight", F.when(in_buying_audience(), F.col("weight")))
+            cells = self._with_sales_population(cells)
+            if self.cut.segments or self.cut.base is not None:
+                # A channel's buying audience stays whole, whichever people the report is about.
+                cells = self._with_seen(cells, viewing, {"sales_viewed": sums.pop("sales_viewed")}, self.contexts)
+
+        cells, viewing = _in_every_group(cells, self.cut.groups), self.cut.segment(viewing)
         if self.cut.people or needed & {"population", "base_population", "panelists"}:
-            dated = cells.withColumn("slot_date", F.col("slot.research_date"))
-            how = "inner" if self.cut.people else "left"
-            cells = dated.join(self._daily_population(), ["slot_date", *self.cut.groups], how)
-            cells = cells.fillna(0, ["population", "base_population", "panelists"])
-
-        viewing = self.cut.segment(self.tv.panel.attach(self.spans))
-        weights = {"viewed": F.col("target_weight")} | ({"base_viewed": F.col("weight")} if "base_viewed" in needed else {})
-        if needed & {"viewed", "base_viewed", "total_viewed"}:
-            cells = weighted_viewing(viewing, cells, weights, self.splits, total="total_viewed" in needed)
-        if needed & {"reached", "viewers"}:
-            slots = self.airings.select("airing_id", "slot").distinct()
-            reached = (
-                contacts(viewing.where("target_weight > 0"), slots, [*self.splits, "target_weight"])
-                .groupBy("airing_id", *self.splits)
-                .agg(F.sum("target_weight").alias("reached"), F.count("*").alias("viewers"))
-            )
-            cells = join_cells(cells, reached, ["airing_id", *self.splits]).fillna(0, ["reached", "viewers"])
-        return cells
+            cells = self._with_daily_population(cells)
+        if "total_viewed" in needed:
+            cells = with_total_viewing(cells, viewing, "target_weight", self.splits, len(self._extent.dates))
+        return self._with_seen(cells, viewing, sums, self.splits) if sums else cells
+
+    def _with_seen(self, cells: DataFrame, viewing: DataFrame, sums: Mapping[str, str], splits: list[str]) -> DataFrame:
+        """A break is measured once, however many spots share it, and people are told apart only for reach."""
+        uses = names_in(sums.values())
+        weights = sorted(name for name in uses if name.endswith("weight"))
+        slots = self.airings.select("slot.airing_id", "slot").distinct()
+        seen = (
+            (exposures if "is_contact" in uses else overlaps)(viewing, slots, [*splits, *weights])
+            .groupBy(F.col("airing_id").alias("slot_id"), *splits)
+            .agg(*Statistics(sums).columns())
+        )
+        joined = join_cells(cells.withColumn("slot_id", F.col("slot.airing_id")), seen, ["slot_id", *splits])
+        return joined.fillna(0, list(sums))
 
-    def _daily_population(self) -> DataFrame:
-        return (
-            self.cut.segment(self.tv.panel.rows)
+    def _with_daily_population(self, cells: DataFrame) -> DataFrame:
+        sums = {"population": "sum(target_weight)", "base_population": "sum(weight)", "panelists": "count_if(target_weight > 0)"}
+        population = (
+            self.cut.segment(self.panel.rows)
             .groupBy(F.col("research_date").alias("slot_date"), *self.cut.segments)
-            .agg(
-                F.sum("target_weight").alias("population"),
-                F.sum("weight").alias("base_population"),
-                F.count_if(F.col("target_weight") > 0).alias("panelists"),
-            )
+            .agg(*Statistics(sums).columns())
         )
+        dated = cells.withColumn("slot_date", F.col("slot.research_date"))
+        joined = dated.join(population, ["slot_date", *self.cut.groups], "inner" if self.cut.people else "left")
+        return joined.fillna(0, list(sums))
 
-    def _with_sales(self, cells: DataFrame) -> DataFrame:
-        """A channel's buying audience is the same whatever audience the report is about."""
-        channels, panel = self.tv.channels(), self.tv.panel
-        buyers = self.tv.described(panel.attach(self.spans)).where(in_buying_audience())
-        by_sex_and_age = panel.rows.groupBy("research_date", "sex", "age").agg(F.sum("weight").alias("weight"))
+    def _with_sales_population(self, cells: DataFrame) -> DataFrame:
+        by_sex_and_age = self.panel.rows.groupBy("research_date", "sex", "age").agg(F.sum("weight").alias("weight"))
         population = (
-            for_buying_audiences(by_sex_and_age, channels)
+            for_buying_audiences(by_sex_and_age, self.tv.channels())
             .groupBy(F.struct("research_date", "channel_id").alias("channel_day"))
             .agg(F.sum("weight").alias("sales_population"))
         )
-        return (
-            weighted_viewing(buyers, cells, {"sales_viewed": F.col("weight")}, list(self.request.contexts))
-            .withColumn("channel_day", F.struct("slot.research_date", "slot.channel_id"))
-            .join(population, "channel_day", "left")
-            .drop("channel_day")
-        )
+        keyed = cells.withColumn("channel_day", F.struct("slot.research_date", "slot.channel_id"))
+        return keyed.join(population, "channel_day", "left").drop("channel_day")
 
     def _with_base_date(self, frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        panel, time = self.tv.panel, [name for name in self.cut.time if name in group]
         if self.request.base_day == "period" or self.tv.scope.base_date:
-            return frame.withColumn("cum_base_date", F.lit(panel.base_date).cast("date"))
+            return frame.withColumn("cum_base_date", F.lit(self.panel.base_date).cast("date"))
         if self.request.base_day == "slice":
-            bases = panel.periods(["whole"], time).details.selectExpr(*time, "base_date AS cum_base_date")
+            time = [name for name in self.cut.time if name in group]
+            bases = self.panel.periods(["whole"], time).details.selectExpr(*time, "base_date AS cum_base_date")
             return attach_totals(frame, bases, time)
         bases = self.airings.groupBy(*group).agg(middle_date(F.collect_set("research_date")).alias("cum_base_date"))
         return attach_totals(frame, bases, group)
 
     @cached_property
     def _base_people(self) -> DataFrame:
-        rows = self.tv.panel.rows
+        rows = self.panel.rows
         if self.request.base_day == "period":
-            rows = rows.where(F.col("research_date") == self.tv.panel.base_date)
+            rows = rows.where(F.col("research_date") == self.panel.base_date)
         in_target = self.cut.segment(rows).where("target_weight > 0")
         return in_target.selectExpr("resp_id", "research_date AS cum_base_date", "weight", *self.cut.segments)
 
@@ -279,52 +173,44 @@ class _Measurement:
         population = self._base_people.groupBy(*keys).agg(F.sum("weight").alias("cum_population"))
         return join_cells(self._with_base_date(cells, group), population, keys)
 
-    def _curves(self, cells: DataFrame) -> DataFrame:
+    def _with_curves(self, cells: DataFrame) -> DataFrame:
         group = [name for name in self.request.campaign if name in self.attributes]
         carried = list(dict.fromkeys([*AIRING_ORDER, *group]))
         slots = self.airings.select(*carried, "slot").distinct()
-        met = contacts(self.tv.panel.present(self.spans), slots, list(self.request.contexts), carried)
+        met = contacts(self.panel.present(self._spans), slots, self.contexts, carried)
         weighted = self._with_base_date(met, group).join(self._base_people, ["resp_id", "cum_base_date"])
         bands = parse_bands(["1+", *self.request.bands])
         curves = build_up(cells.select(*carried, *self.splits).distinct(), weighted, [*group, *self.splits], bands)
         curves = curves.withColumns({"cum_step": F.col("step"), "cum_reach": F.col(f"cum_reach_{Band(1).slug}")})
         return self._with_base_population(join_cells(cells, curves, [*carried, *self.splits]), group)
 
-    def _with_cumulative_sums(self, groups: DataFrame, needed: set[str]) -> DataFrame:
-        contexts, bands = list(self.request.contexts), parse_bands(self.request.bands)
+    def _with_cumulative_sums(self, groups: DataFrame) -> DataFrame:
         counts = (
-            contacts(self.tv.panel.present(self.spans), self.airings, contexts, self.attributes)
-            .groupBy("resp_id", *contexts, *self.attributes)
+            contacts(self.panel.present(self._spans), self.airings, self.contexts, self.attributes)
+            .groupBy("resp_id", *self.contexts, *self.attributes)
             .count()
         )
+        bands = {f"_{band.slug}": band.holds("count") for band in parse_bands(self.request.bands)}
         sums = {"cum_viewers": F.count("*")}
-        for slug, inside in {"": F.lit(True), **{f"_{band.slug}": band.holds("count") for band in bands}}.items():
-            sums[f"cum_reach{slug}"] = sum_where(inside, "weight")
-            sums[f"cum_contacts{slug}"] = sum_where(inside, F.col("weight") * F.col("count"))
+        for suffix, inside in {"": F.lit(True), **bands}.items():
+            sums[f"cum_reach{suffix}"] = sum_where(inside, "weight")
+            sums[f"cum_contacts{suffix}"] = sum_where(inside, F.expr("weight * count"))
         reached = (
             self._with_base_date(counts, self.attributes)
             .join(self._base_people, ["resp_id", "cum_base_date"])
             .groupBy(*self.keys)
             .agg(*[value.alias(name) for name, value in sums.items()])
         )
-        groups = attach_totals(groups, reached, self.keys).fillna(0, list(sums))
-        groups = self._with_base_population(groups, self.attributes)
-        if not any(name.startswith(("cum_model", "cum_shape", "cum_delivered")) for name in needed):
-            return groups
+        return self._with_base_population(attach_totals(groups, reached, self.keys).fillna(0, list(sums)), self.attributes)
 
-        fitted = with_contact_model(attach_totals(groups, self._delivered(), self.keys).fillna(0, ["delivered"]))
+    def _with_model(self, groups: DataFrame) -> DataFrame:
         mean, shape = F.col("delivered"), F.col("shape")
-        return fitted.withColumns(
-            {f"cum_model_reach_{band.slug}": band_probability(band, mean, shape) for band in bands}
-        ).withColumnsRenamed({name: f"cum_{name}" for name in ("delivered", "shape", "model_reach")})
+        bands = {f"cum_model_reach_{band.slug}": band_probability(band, mean, shape) for band in parse_bands(self.request.bands)}
+        fitted = with_contact_model(groups).withColumns(bands)
+        return fitted.withColumnsRenamed({name: f"cum_{name}" for name in ("delivered", "shape", "model_reach")})
 
-    def _delivered(self) -> DataFrame:
-        """Each group's mean contacts per person, with every contact at its own day's weight."""
-        viewing = self.cut.segment(self.tv.panel.attach(self.spans))
-        daily = (
-            contacts(viewing, self.airings, [*self.splits, "target_weight"], self.attributes)
-            .groupBy("slot_date", *self.keys)
-            .agg(F.sum("target_weight").alias("reached"))
-        )
-        shares = join_cells(daily, self._daily_population(), ["slot_date", *self.cut.segments])
-        return shares.groupBy(*self.keys).agg(F.expr("sum(try_divide(reached, population)) AS delivered"))
+
+def _in_every_group(rows: DataFrame, named: Mapping[str, NamedPredicates]) -> DataFrame:
+    for column, groups in named.items():
+        rows = for_each(rows, column, groups)
+    return rows

@@ -10,12 +10,12 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, TIME_ATTRIBUTES, calendar_field
-from panelwright.functions.numbers import or_zero
+from panelwright.functions.numbers import or_zero, value_at
 from panelwright.functions.predicates import NamedPredicates, Predicate, condition
 from panelwright.operators.filters import checked_where, with_labels
 from panelwright.operators.joins import attach_totals, join_cells
@@ -115,9 +115,12 @@ def person_periods(
     """One row per person, period and media cell, with the weight and attributes of the period's base day.
 
     People who were not in the panel on that day are dropped, or with ``keep_absent`` have nulls there.
+    ``activity`` has at most a row per date and cell for each person, so one shuffle by person is safe
+    and serves every grain.
     """
     return (
         panel.present(activity)
+        .repartition("resp_id")
         .join(periods.dates, "research_date")
         .groupBy("resp_id", "period_id", *media)
         .agg(*[amount.alias(name) for name, amount in amounts.items()])
@@ -241,10 +244,9 @@ def with_total_cell(
 
 def beside_total(sums: DataFrame, keys: Sequence[str], needed: Iterable[str]) -> DataFrame:
     """Copy each needed ``total_<sum>`` from the total cell to the cells that share its ``keys``."""
-    cells = Window.partitionBy(*keys)
     return sums.withColumns(
         {
-            name: or_zero(F.max(F.when(F.col("is_total"), F.col(name.removeprefix("total_")))).over(cells))
+            name: or_zero(value_at(F.col("is_total"), name.removeprefix("total_"), *keys))
             for name in sorted(needed)
             if name.startswith("total_")
         }

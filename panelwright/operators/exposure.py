@@ -1,114 +1,72 @@
-"""What was viewed during airings.
+"""Who saw how much of which airing: the interval join between viewing and the airing log.
 
-Each airing has a ``slot``: the date, channel and interval that it is measured over. Ratings need
-only the audience's size over time, which a sweep over the clock gives without ever pairing a
-session with an airing. Reach needs to know who saw what, which takes an interval join.
+Each airing has a ``slot``, the date, channel and interval that it is measured over. Both sides are
+spread over buckets of the clock and joined on date, channel and bucket. That is an equi-join, it
+splits a busy channel by date and time, and a session meets only the airings around it. A pair is
+kept only in the bucket where its overlap begins, so none has to be removed afterwards.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.numbers import or_zero, sum_where
 from panelwright.operators.intervals import bands_touched
-from panelwright.operators.panel import PERSON_DAY
 from panelwright.operators.television import REACH_SECONDS
 
-# About one session long, so that neither side of the interval join is repeated much.
+# About one session long, so that neither side is repeated much.
 BUCKET_SECONDS = 1800
 
-_ENDS = (("start_s", 1), ("end_s", -1))
 
+def overlaps(viewing: DataFrame, airings: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """The ``seconds`` that each span of viewing has in common with each airing.
 
-def audience_levels(viewing: DataFrame, weight: Column, keys: Sequence[str]) -> DataFrame:
-    """The intervals in which the audience of each key stays the same, with its weight as ``level``."""
-    clock = Window.partitionBy(*keys).orderBy("second")
-    steps = _steps(viewing, {"level": weight}, keys).select(
-        *keys,
-        F.col("second").alias("start_s"),
-        F.lead("second").over(clock).alias("end_s"),
-        _level("level", clock.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
-    )
-    return steps.where(F.col("level") > 0)
-
-
-def weighted_viewing(
-    viewing: DataFrame, airings: DataFrame, weights: Mapping[str, Column], by: Sequence[str] = (), total: bool = False
-) -> DataFrame:
-    """Give distinct ``airings`` the seconds viewed on their channel during their slot, under each weight.
-
-    With ``total``, ``total_<name>`` is the same over all channels. ``by`` are columns of both frames
-    that split the viewing. The audience's weight is integrated along the clock and read off where a
-    slot starts and ends. A day has only so many seconds, so no window grows with the panel.
-    """
-    keys = ["research_date", "channel_id", *by]
-    ends = F.array(*[F.struct(F.col(f"slot.{end}").alias("second"), F.lit(sign).alias("sign")) for end, sign in _ENDS])
-    readings = airings.select(F.struct("*").alias("airing"), "slot.research_date", "slot.channel_id", *by, F.inline(ends))
-    points = _steps(viewing, weights, keys).unionByName(readings, allowMissingColumns=True)
-    if total:
-        points = points.withColumn("channel_id", F.explode(F.array("channel_id", F.lit(None))))
-
-    clock = Window.partitionBy(*keys).orderBy("second")
-    before = clock.rowsBetween(Window.unboundedPreceding, -1)
-    elapsed = or_zero(F.col("second") - F.lag("second").over(clock))
-    integrals = (
-        points.withColumns({name: _level(name, before) * elapsed for name in weights})
-        .withColumns({name: F.sum(name).over(clock) * -F.col("sign") for name in weights})
-        .where(F.col("sign").isNotNull())
-    )
-    if total:
-        own = F.col("channel_id").isNotNull()
-        sums = {name: sum_where(own, name) for name in weights} | {f"total_{name}": sum_where(~own, name) for name in weights}
-    else:
-        sums = {name: F.sum(name) for name in weights}
-    measured = integrals.groupBy("airing", *([] if total else keys)).agg(*[value.alias(name) for name, value in sums.items()])
-    return measured.select("airing.*", *sums)
-
-
-def exposures(viewing: DataFrame, airings: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """The ``seconds`` that each person saw of each airing, and whether that ``is_contact``.
-
-    A contact is a minute of an airing, or all of a shorter one. ``by`` are the columns to keep from
-    the viewing and ``carry`` those from the airings. Both sides are spread over buckets of the
-    clock, so a busy channel is split by date and time, and a pair is kept only in the bucket where
-    its overlap begins.
+    ``by`` are the columns to keep from the viewing and ``carry`` those from the airings.
     """
-    sessions = viewing.select(
-        *PERSON_DAY,
+    spans = viewing.select(
+        "resp_id",
         *by,
+        F.col("research_date").alias("slot_date"),
         F.col("channel_id").alias("slot_channel"),
         F.col("start_s").alias("seen_from"),
         F.col("end_s").alias("seen_to"),
         F.explode(bands_touched(F.col("start_s"), F.col("end_s"), BUCKET_SECONDS)).alias("bucket"),
-    ).withColumnRenamed("research_date", "slot_date")
+    )
     start, end = F.col("slot.start_s"), F.col("slot.end_s")
-    carried = list(dict.fromkeys(["airing_id", *carry]))
     slots = airings.where(end > start).select(
-        *carried,
+        *_with_id(carry),
         F.col("slot.research_date").alias("slot_date"),
         F.col("slot.channel_id").alias("slot_channel"),
         start.alias("slot_from"),
         end.alias("slot_to"),
         F.explode(bands_touched(start, end, BUCKET_SECONDS)).alias("bucket"),
     )
-    first, last = F.greatest("seen_from", "slot_from"), F.least("seen_to", "slot_to")
-    needed = F.least(F.col("slot_to") - F.col("slot_from"), F.lit(REACH_SECONDS))
     return (
-        sessions.join(slots, ["slot_date", "slot_channel", "bucket"])
-        .where((first < last) & (first >= F.col("bucket")))
-        .groupBy("resp_id", "slot_date", *by, *carried)
+        spans.join(slots, ["slot_date", "slot_channel", "bucket"])
+        .withColumn("seconds", F.expr("least(seen_to, slot_to) - greatest(seen_from, slot_from)"))
+        .where("seconds > 0 AND greatest(seen_from, slot_from) >= bucket")
+    )
+
+
+def exposures(viewing: DataFrame, airings: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Per person and airing, the ``seconds`` seen, the ``longest`` piece, and whether that ``is_contact``.
+
+    A contact is a minute of an airing, or all of a shorter one.
+    """
+    return (
+        overlaps(viewing, airings, by, carry)
+        .groupBy("resp_id", "slot_date", *by, *_with_id(carry))
         .agg(
-            F.sum(last - first).alias("seconds"),
-            F.max(last - first).alias("longest"),
-            (F.sum(last - first) >= F.max(needed)).alias("is_contact"),
+            F.sum("seconds").alias("seconds"),
+            F.max("seconds").alias("longest"),
+            F.expr(f"sum(seconds) >= max(least(slot_to - slot_from, {REACH_SECONDS})) AS is_contact"),
         )
     )
 
 
 def contacts(viewing: DataFrame, airings: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """One row per person and airing that they had a contact with."""
-    return exposures(viewing, airings, by, carry).where("is_contact").drop("seconds", "longest", "is_contact")
+    return exposures(viewing, airings, by, carry).where("is_contact").select("resp_id", *by, *_with_id(carry))
 
 
 def sessions_during(sessions: DataFrame, airings: DataFrame) -> DataFrame:
@@ -120,21 +78,5 @@ def sessions_during(sessions: DataFrame, airings: DataFrame) -> DataFrame:
     return sessions.join(airings.select("slot"), overlap, "left_semi")
 
 
-def _steps(viewing: DataFrame, weights: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
-    """Per second, the net weight and the net head count that tune in."""
-    ends = F.array(*[F.struct(F.col(end).alias("second"), F.lit(sign).alias("sign")) for end, sign in _ENDS])
-    weighted = viewing.select(*keys, "start_s", "end_s", *[or_zero(weight).alias(name) for name, weight in weights.items()])
-    return (
-        weighted.where(sum(map(F.col, weights)) > 0)
-        .select(*keys, *weights, F.inline(ends))
-        .groupBy(*keys, "second")
-        .agg(
-            *[F.expr(f"sum(sign * {name}) AS {name}_step") for name in weights],
-            *[F.expr(f"sum(if({name} > 0, sign, 0)) AS {name}_heads") for name in weights],
-        )
-    )
-
-
-def _level(name: str, steps: WindowSpec) -> Column:
-    """The exact head count keeps rounding errors from leaving an audience behind when nobody is watching."""
-    return F.when(F.sum(f"{name}_heads").over(steps) > 0, F.sum(f"{name}_step").over(steps)).otherwise(0.0)
+def _with_id(carry: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(["airing_id", *carry]))

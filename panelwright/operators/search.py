@@ -19,6 +19,7 @@ DEMOGRAPHICS = ("sex", "age_group", "income", "region")
 # Demographic figures need this many panelists a month, on average over this many months.
 GATE_SAMPLE = 20
 GATE_MONTHS = 3
+GATE_LOOK_BACK = GATE_MONTHS - 1
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,21 @@ class SearchLog:
         named = self.named(scope.in_months(self.activity, look_back))
         return named.where(all_of(among("category", scope.categories)))
 
-    def profiled_searches(self, scope: SearchScope) -> DataFrame:
-        """Each panelist's monthly ``volume`` per brand, with that month's demographics.
+    def demographic_cells(self, searches: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+        """The panelists (``sample_n``) and ``volume`` per month, ``keys`` and that month's ``attributes``.
 
-        Includes the months before the scope that the sample gate looks back on.
+        A panelist is in one demographic cell a month, so the cells' head counts add up to a key's sample.
         """
-        per_subject = volume_by(self.searches(scope, GATE_MONTHS - 1), "category", "brand", "subject_id")
-        return per_subject.join(self.socdem, SUBJECT_MONTH)
+        return (
+            volume_by(searches, *keys, "subject_id")
+            .join(self.socdem, SUBJECT_MONTH)
+            .groupBy("search_month", *keys, *attributes)
+            .agg(F.count("*").alias("sample_n"), F.sum("volume").alias("volume"))
+        )
 
     def require_history(self, scope: SearchScope) -> None:
         """Fail if there are too few months for any brand to pass the sample gate."""
-        months = scope.in_months(self.activity, GATE_MONTHS - 1).select("search_month").distinct()
+        months = scope.in_months(self.activity, GATE_LOOK_BACK).select("search_month").distinct()
         found = len(months.take(GATE_MONTHS))
         if found < GATE_MONTHS:
             raise DataError(f"demographic reports need {GATE_MONTHS} months of searches, found {found}")
@@ -115,9 +120,9 @@ def with_sample_gate(cells: DataFrame, series: Sequence[str], minimum: float = G
     numbered = cells.withColumn(
         "month_no", F.dense_rank().over(Window.partitionBy(*series).orderBy("search_month"))
     )
-    recent = Window.partitionBy(*series).orderBy("month_no").rangeBetween(1 - GATE_MONTHS, 0)
+    recent = Window.partitionBy(*series).orderBy("month_no").rangeBetween(-GATE_LOOK_BACK, 0)
     mean_sample = F.when(F.col("month_no") >= GATE_MONTHS, F.sum("sample_n").over(recent) / GATE_MONTHS)
-    consecutive = F.min("search_month").over(recent) == F.add_months("search_month", 1 - GATE_MONTHS)
+    consecutive = F.min("search_month").over(recent) == F.add_months("search_month", -GATE_LOOK_BACK)
     passes = holds(mean_sample >= minimum)
     return numbered.withColumns(
         {"mean_sample": mean_sample, "passes": passes, "passes_calendar": passes & consecutive}

@@ -11,18 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.numbers import affinity_index, percent, round_half_up
+from panelwright.functions.numbers import affinity_index, or_zero, percent, round_half_up, value_at
 from panelwright.functions.predicates import Predicate, all_of, among
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import with_labels
-from panelwright.sources.storage import checkpoint
 
 # A target maps each question to a condition on ``option_name``. Every question must have a match.
 Target = Mapping[str, Predicate]
 Nets = Mapping[str, Sequence[str]]
 
 EVERYONE = "ALL"
+TARGET = "TARGET"
 TOTAL = "TOTAL"
+COLUMN_MEASURES = ("sample_n", "universe", "col_per")
 RESPONDENT = ["project_id", "resp_id"]
 
 
@@ -54,13 +55,12 @@ class Survey:
             "category_id": "category_id",
             "wave_begin": "dt_begin",
         }
-        categories = self.entries("category", category_id="entry_id", project_category="sys_name")
-        chosen = self._entries(kinds, columns).where(all_of(among("project_id", ids)))
-        return chosen.join(categories, "category_id", "left")
+        return self._entries(kinds, columns).where(all_of(among("project_id", ids)))
 
     def waves(self, ids: Sequence[int] = ()) -> DataFrame:
         """The projects that belong to a category, and so can be pooled or compared with each other."""
-        return self.projects(ids=ids).where(F.col("project_category").isNotNull())
+        categories = self.names("category").withColumnRenamed("category", "project_category")
+        return self.projects(ids=ids).join(categories, "category_id")
 
     def brand_categories(self) -> DataFrame:
         links = self._entries(["brand_category"], {"brand_id": "parent_id", "category_id": "category_id"})
@@ -89,7 +89,7 @@ class Survey:
 
     def members(self, projects: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
         """One row per project, weighted respondent and ``audience``, judged within each project."""
-        return checkpoint(self._qualify(self.weights, projects, "project_id", targets))
+        return self._qualify(self.weights, projects, "project_id", targets)
 
     def pooled_members(self, waves: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
         """Like :meth:`members`, but an answer in any wave of a category qualifies in all of them."""
@@ -104,7 +104,30 @@ class Survey:
             .agg(F.collect_list(F.struct("project_id", "weight")).alias("wave_weights"))
         )
         qualified = self._qualify(people, waves, "project_category", targets)
-        return checkpoint(qualified.select("*", F.inline("wave_weights")).drop("wave_weights"))
+        return qualified.select("*", F.inline("wave_weights")).drop("wave_weights")
+
+    def tally(
+        self, answers: DataFrame, members: DataFrame, items: Sequence[str], per: Sequence[str] = ("project_id",)
+    ) -> DataFrame:
+        """Per audience and item, its distinct respondents (``sample_n``) and their summed ``weight``.
+
+        Each audience as a whole is one more item, the question ``TOTAL`` with ``is_total`` set, and
+        its size is repeated on every row as ``base_n`` and ``base_weight``.
+        """
+        given = answers.select(*RESPONDENT, *items).distinct().withColumn("is_total", F.lit(False))
+        everyone = self.weights.select(*RESPONDENT, F.lit(TOTAL).alias("question"), F.lit(True).alias("is_total"))
+        cells = (
+            given.unionByName(everyone, allowMissingColumns=True)
+            .join(members, RESPONDENT)
+            .groupBy(*per, "audience", "is_total", *items)
+            .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("weight"))
+        )
+        return cells.withColumns(
+            {
+                "base_n": value_at(F.col("is_total"), "sample_n", *per, "audience"),
+                "base_weight": value_at(F.col("is_total"), "weight", *per, "audience"),
+            }
+        )
 
     def _entries(self, kinds: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         of_kind = self.dictionary.where(F.col("kind").isin(list(kinds)))
@@ -140,13 +163,13 @@ class Survey:
         self, people: DataFrame, projects: DataFrame, pool: str, targets: Mapping[str, Target]
     ) -> DataFrame:
         """Relational division: answers shrink to one flag per clause before anything is shuffled."""
-        tests, needs = {"answered": F.lit(True)}, {}
-        for audience, target in targets.items():
-            needs[audience] = ["answered"]
-            for question, options in target.items():
-                flag = f"clause_{len(tests)}"
-                tests[flag] = all_of(F.col("question") == question, "option_name IS NOT NULL", options)
-                needs[audience].append(flag)
+        clauses = {
+            (question, str(options)): all_of(F.col("question") == question, "option_name IS NOT NULL", options)
+            for target in targets.values()
+            for question, options in target.items()
+        }
+        flags = {clause: f"clause_{position}" for position, clause in enumerate(clauses)}
+        tests = {"answered": F.lit(True)} | {flags[clause]: test for clause, test in clauses.items()}
 
         sources = self._sources(projects, pool)
         traits = (
@@ -161,7 +184,10 @@ class Survey:
             .groupBy(*people.columns)
             .agg(*[F.bool_or(flag).alias(flag) for flag in tests])
         )
-        groups = {audience: all_of(*flags) for audience, flags in needs.items()}
+        groups = {
+            audience: all_of(*[flags[question, str(options)] for question, options in target.items()])
+            for audience, target in targets.items()
+        }
         return with_labels(flagged, "audience", groups).drop(*tests)
 
 
@@ -170,51 +196,34 @@ def with_nets(answers: DataFrame, column: str, nets: Nets, into: str = "net") ->
     return with_labels(answers, into, {name: F.col(column).isin(list(codes)) for name, codes in nets.items()})
 
 
-def base_sizes(members: DataFrame, per: Sequence[str] = ("project_id",)) -> DataFrame:
-    """Each audience's respondents (``base_n``) and summed weight (``base_weight``)."""
-    return members.groupBy(*per, "audience").agg(
-        F.count("*").alias("base_n"), F.sum("weight").alias("base_weight")
+def with_column_figures(cells: DataFrame, waves: Column | int = 1) -> DataFrame:
+    """Add a tally's published ``universe`` and ``col_per``. Pooled waves are averaged."""
+    return cells.withColumns(
+        {
+            "universe": round_half_up(F.col("weight") / waves, 1),
+            "col_per": round_half_up(percent("weight", "base_weight"), 1),
+        }
     )
 
 
-def tally(
-    answers: DataFrame, members: DataFrame, items: Sequence[str], per: Sequence[str] = ("project_id",)
-) -> DataFrame:
-    """Per audience and item, its distinct respondents (``sample_n``) and their summed ``weight``."""
-    return (
-        answers.select(*RESPONDENT, *items)
-        .distinct()
-        .join(members, RESPONDENT)
-        .groupBy(*per, *items, "audience")
-        .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("weight"))
+def with_banner_figures(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Also add ``row_per`` and ``affinity``, which compare with the same item among everyone."""
+    weight, base_weight = (value_at(F.col("audience") == EVERYONE, name, *keys) for name in ("weight", "base_weight"))
+    return with_column_figures(cells).withColumns(
+        {
+            "row_per": round_half_up(percent("weight", weight), 1),
+            "affinity": round_half_up(affinity_index("weight", "base_weight", weight, base_weight)),
+        }
     )
 
 
-def total_rows(bases: DataFrame) -> DataFrame:
-    """The whole audience as an item of its own, in the shape of a tally joined to its base."""
-    return bases.withColumns(
-        {"question": F.lit(TOTAL), "sample_n": F.col("base_n"), "weight": F.col("base_weight")}
+def describe_bases(totals: DataFrame, per: str = "project_id", waves: Column | int = 1) -> DataFrame:
+    """The sizes of whole audiences as published: sample, universe and percentage of everyone."""
+    weight = or_zero("weight")
+    return totals.select(
+        per,
+        "audience",
+        or_zero("sample_n").alias("sample_n"),
+        round_half_up(weight / waves, 1).alias("universe"),
+        round_half_up(percent(weight, value_at(F.col("audience") == EVERYONE, weight, per)), 1).alias("target_per"),
     )
-
-
-def column_figures(waves: Column | int = 1) -> list[Column]:
-    """The published ``sample_n``, ``universe`` and ``col_per``. Pooled waves are averaged."""
-    return [
-        F.col("sample_n"),
-        round_half_up(F.col("weight") / waves, 1).alias("universe"),
-        round_half_up(percent("weight", "base_weight"), 1).alias("col_per"),
-    ]
-
-
-def banner_figures(keys: Sequence[str]) -> list[Column]:
-    """:func:`column_figures` with ``row_per`` and ``affinity`` against the same item among everyone."""
-
-    def among_everyone(name: str) -> Column:
-        return F.max(F.when(F.col("audience") == EVERYONE, F.col(name))).over(Window.partitionBy(*keys))
-
-    weight, base_weight = among_everyone("weight"), among_everyone("base_weight")
-    return [
-        *column_figures(),
-        round_half_up(percent("weight", weight), 1).alias("row_per"),
-        round_half_up(affinity_index("weight", "base_weight", weight, base_weight)).alias("affinity"),
-    ]

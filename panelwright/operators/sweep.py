@@ -1,0 +1,92 @@
+"""Viewing summed along the clock, for figures that would otherwise cut every session into many pieces.
+
+A session is two events: its weight tunes in and tunes out. Events are moved forward to the next
+moment that matters, remembering the viewing they account for until then, and added up there. So
+the windows see a row per minute or so, however large the panel. Beside the weights runs an exact
+head count, which keeps rounding errors from leaving an audience behind when nobody is watching.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from panelwright.functions.clock import DAY_SECONDS, DAY_START, whole_units
+from panelwright.functions.numbers import or_zero
+from panelwright.operators.bounds import broadcast_if_small
+
+
+def viewing_per_band(viewing: DataFrame, weight: str, keys: Sequence[str], seconds: int) -> DataFrame:
+    """The weighted seconds ``viewed`` in every regular band (``band_start``) of each key's day that has any."""
+    band_end = DAY_START + (whole_units(F.col("second") - DAY_START, seconds) + 1) * seconds
+    clock = Window.partitionBy(*keys).orderBy("moment")
+    before, so_far = (clock.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    watched = or_zero(F.sum("heads").over(before)) * seconds + F.col("head_seconds") > 0
+    steps = _steps(_events(viewing, weight, keys), keys, band_end).select(
+        *keys,
+        (F.col("moment") - seconds).alias("own_band"),
+        (F.lead("moment").over(clock) - 2 * seconds).alias("last_quiet_band"),
+        F.when(watched, _level(before) * seconds + F.col("viewed")).alias("own_viewed"),
+        _level(so_far).alias("level"),
+    )
+    last_band = F.when(F.col("level") > 0, F.col("last_quiet_band")).otherwise(F.col("own_band"))
+    viewed = F.when(F.col("band_start") == F.col("own_band"), F.col("own_viewed")).otherwise(F.col("level") * seconds)
+    bands = steps.withColumn("band_start", F.explode(F.sequence("own_band", last_band, F.lit(seconds))))
+    return bands.select(*keys, "band_start", viewed.alias("viewed")).dropna(subset="viewed")
+
+
+def with_total_viewing(airings: DataFrame, viewing: DataFrame, weight: str, by: Sequence[str], days: int) -> DataFrame:
+    """Give distinct airings ``total_viewed``: the weighted seconds of all channels during their ``slot``.
+
+    ``by`` are columns of both frames that split the viewing, and ``days`` is how many dates the slots are on.
+    """
+    keys = ["research_date", *by]
+    readings = airings.selectExpr(
+        "struct(*) AS airing", "slot.research_date", *by, "stack(2, slot.start_s, -1, slot.end_s, 1) AS (moment, sign)"
+    )
+    # One bit for each second of a minute at which some slot starts or ends.
+    marks = readings.groupBy("research_date", F.expr("moment div 60 AS minute")).agg(
+        F.expr("bit_or(shiftleft(1L, moment % 60)) AS marks")
+    )
+    events = (
+        _events(viewing, weight, keys)
+        .withColumn("minute", F.expr("second div 60"))
+        .join(broadcast_if_small(marks, days * (DAY_SECONDS // 60 + 1)), ["research_date", "minute"], "left")
+        .withColumn("ahead", F.expr("shiftright(coalesce(marks, 0) | shiftleft(1L, 60), second % 60)"))
+    )
+    next_mark_or_minute = F.expr("second + bit_count((ahead & -ahead) - 1)")
+
+    clock = Window.partitionBy(*keys).orderBy("moment")
+    elapsed = or_zero(F.col("moment") - F.lag("moment").over(clock))
+    return (
+        _steps(events, keys, next_mark_or_minute)
+        .unionByName(readings, allowMissingColumns=True)
+        .withColumn("viewed", _level(clock.rowsBetween(Window.unboundedPreceding, -1)) * elapsed + or_zero("viewed"))
+        .withColumn("viewed_so_far", F.sum("viewed").over(clock))
+        .dropna(subset="sign")
+        .groupBy(*keys, "airing")
+        .agg(F.expr("sum(sign * viewed_so_far) AS total_viewed"))
+        .select("airing.*", "total_viewed")
+    )
+
+
+def _events(viewing: DataFrame, weight: str, keys: Sequence[str]) -> DataFrame:
+    counted = viewing.where(F.col(weight) > 0).withColumn("sign", F.explode(F.lit([1, -1])))
+    return counted.selectExpr(*keys, "sign", "if(sign > 0, start_s, end_s) AS second", f"sign * {weight} AS change")
+
+
+def _steps(events: DataFrame, keys: Sequence[str], moment: Column) -> DataFrame:
+    return (
+        events.withColumn("moment", moment)
+        .groupBy(*keys, "moment")
+        .agg(
+            F.expr("sum(change) AS change"),
+            F.expr("sum(change * (moment - second)) AS viewed"),
+            F.expr("sum(sign) AS heads"),
+            F.expr("sum(sign * (moment - second)) AS head_seconds"),
+        )
+    )
+
+
+def _level(steps: WindowSpec) -> Column:
+    return F.when(F.sum("heads").over(steps) > 0, F.sum("change").over(steps)).otherwise(0.0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.dates import Day, months_with_look_back
 from panelwright.functions.numbers import thousands
 from panelwright.operators.reshape import stack_labelled
-from panelwright.operators.search import GATE_MONTHS, SearchLog, SearchScope, brand_shares
+from panelwright.operators.search import GATE_LOOK_BACK, SearchLog, SearchScope, brand_shares
 from panelwright.plans.inputs import open_deliveries
 from panelwright.registry import job
 from panelwright.sources.archives import DELIVERY_NOTES, newer_than_stored
@@ -28,7 +28,7 @@ def search_archive_load(
     deliveries: str | None = None,
     target: str | None = None,
     months: Sequence[Day] = (),
-    look_back: int = GATE_MONTHS - 1,
+    look_back: int = GATE_LOOK_BACK,
 ) -> DataFrame:
     """Load search and demographic extracts into monthly tables in ``target``, and summarise what is stored.
 

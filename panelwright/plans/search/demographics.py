@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
@@ -10,7 +10,9 @@ from panelwright.functions.numbers import margin, percent, round_half_up, sum_wh
 from panelwright.operators.reshape import each_attribute, headings_of, pivot_report
 from panelwright.operators.search import (
     DEMOGRAPHICS,
+    GATE_LOOK_BACK,
     GATE_SAMPLE,
+    SUBJECT_MONTH,
     SearchLog,
     SearchScope,
     require_searched,
@@ -122,20 +124,17 @@ def search_brand_group_profile(
     search.require_history(scope)
     require_searched(search.searches(scope), scope)
     month = ["search_month", "category"]
-    cells = (
-        scope.of_brands(search.profiled_searches(scope))
-        .groupBy(*month, attribute)
-        .agg(
-            F.count_distinct("subject_id").alias("sample_n"),
-            F.sum("volume").alias("volume"),
-            F.collect_set("brand").alias("brands"),
-        )
-    )
-    brands = F.sort_array(F.array_distinct(F.flatten(F.collect_list("brands").over(Window.partitionBy(*month)))))
+    searches = scope.of_brands(search.searches(scope, GATE_LOOK_BACK))
+    brands = F.sort_array(F.collect_list("brand"))
     names = F.when(F.size(brands) <= MAX_NAMED_BRANDS, F.array_join(brands, ", "))
-    labelled = cells.withColumn(
-        "brand_group", F.coalesce(F.lit(label), names, F.lit(f"more than {MAX_NAMED_BRANDS} brands"))
+    labels = (
+        searches.join(search.socdem, SUBJECT_MONTH, "left_semi")
+        .select(*month, "brand")
+        .distinct()
+        .groupBy(*month)
+        .agg(F.coalesce(F.lit(label), names, F.lit(f"more than {MAX_NAMED_BRANDS} brands")).alias("brand_group"))
     )
+    labelled = search.demographic_cells(searches, ["category"], [attribute]).join(labels, month)
     gated = scope.in_months(with_sample_gate(labelled, ["category", "brand_group"], min_sample))
     part = f"{attribute.removesuffix('_group')}_per"
     profile = gated.where(F.col("passes") & F.col(attribute).isNotNull()).select(
@@ -155,14 +154,7 @@ def search_brand_group_profile(
 
 
 def _gated_cells(search: SearchLog, scope: SearchScope, attributes: Sequence[str], min_sample: float) -> DataFrame:
-    """Every brand's panelists and volume per month and demographic cell, with the gate's verdict.
-
-    A panelist is in one cell a month, so the cells' head counts add up to the brand's sample.
-    """
+    """Every brand's panelists and volume per month and demographic cell, with the gate's verdict."""
     require_searched(search.searches(scope), scope)
-    cells = (
-        search.profiled_searches(scope)
-        .groupBy(*_BRAND_MONTH, *attributes)
-        .agg(F.count("*").alias("sample_n"), F.sum("volume").alias("volume"))
-    )
+    cells = search.demographic_cells(search.searches(scope, GATE_LOOK_BACK), ["category", "brand"], attributes)
     return scope.in_months(with_sample_gate(cells, ["category", "brand"], min_sample))

@@ -6,30 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
-from panelwright.operators.reshape import MIN_SAMPLE, mark_suppressed, mask_small_cells, stack
+from panelwright.operators.reshape import MIN_SAMPLE, mark_suppressed, mask_small_cells
 from panelwright.operators.survey import (
+    COLUMN_MEASURES,
     EVERYONE,
-    TOTAL,
+    TARGET,
     Nets,
+    Survey,
     Target,
-    base_sizes,
-    column_figures,
+    describe_bases,
     sex_and_age,
-    tally,
-    total_rows,
+    with_column_figures,
     with_nets,
 )
 from panelwright.plans.inputs import open_survey
-from panelwright.plans.survey.profiles import WOMEN_25_50, describe_bases
+from panelwright.plans.survey.profiles import WOMEN_25_50
 from panelwright.sources.reports import Report, published
 
 MEN_25_44 = sex_and_age("MALE", 25, 44)
 ANY_BRAND = "ANY_BRAND"
 ITEM_LEVELS = ("option_name", "brand", "category")
 
-_POOL = ["project_category", "waves"]
-_MEASURES = ("sample_n", "universe", "col_per")
-
 
 @published
 def survey_pooled_usage(
@@ -44,18 +41,18 @@ def survey_pooled_usage(
     """Report a target's usage and attitudes over all waves of each category, with a total row."""
     survey = open_survey(spark, data_dir)
     waves = survey.waves(project_ids)
-    members = survey.pooled_members(waves, {EVERYONE: {}, "TARGET": target})
-    in_target = members.where(F.col("audience") == "TARGET")
-    figures = _pool(survey.answers_to(questions, waves), in_target, ["question", "option_name"], total=True)
-    table = mask_small_cells(figures, _MEASURES, min_sample, exempt=F.col("question") == TOTAL)
+    items = ["question", "option_name"]
+    cells = _pool(survey, waves, survey.answers_to(questions, waves), {EVERYONE: {}, TARGET: target}, items)
+    in_target, columns = F.col("audience") == TARGET, ["category", *items, *COLUMN_MEASURES]
+
+    def layout(stored: DataFrame) -> dict[str, DataFrame]:
+        usage = mark_suppressed(stored.where(in_target), COLUMN_MEASURES).orderBy("category", "is_total", *items)
+        return {"usage": usage.select(*columns), "base": describe_bases(stored.where("is_total"), "category", F.col("waves"))}
+
     return Report(
-        table.withColumnRenamed("project_category", "category"),
-        lambda stored: {
-            "usage": mark_suppressed(stored, _MEASURES)
-            .orderBy("category", F.col("question") == TOTAL, "question", "option_name")
-            .drop("suppressed"),
-            "base": describe_bases(base_sizes(members, _POOL), *_POOL),
-        },
+        mask_small_cells(cells.withColumnRenamed("project_category", "category"), COLUMN_MEASURES, min_sample, exempt="is_total"),
+        layout,
+        lambda stored: stored.where(in_target).select(*columns, "suppressed"),
     )
 
 
@@ -76,8 +73,8 @@ def survey_pooled_brand_reach(
         .where(F.col("brand").isNotNull())
         .withColumn("brand", F.explode(F.array("brand", F.lit(ANY_BRAND))))
     )
-    figures = _pool(answers, survey.pooled_members(waves, {"TARGET": target}), ["question", "brand"])
-    return figures.withColumnsRenamed({"project_category": "category", "col_per": "reach_per"})
+    cells = _pool(survey, waves, answers, {TARGET: target}, ["question", "brand"]).where("NOT is_total")
+    return cells.selectExpr("project_category AS category", "question", "brand", "sample_n", "universe", "col_per AS reach_per")
 
 
 @published
@@ -103,12 +100,13 @@ def survey_pooled_distribution(
     answers = survey.answers_with_background(questions, waves)
     for level, level_nets in (nets or {}).items():
         answers = with_nets(answers, level, level_nets, into=level)
-    members = survey.pooled_members(waves, {"TARGET": target or {}})
-    return _pool(answers, members, ["question", *split_by], total=True)
+    items = ["question", *split_by]
+    cells = _pool(survey, waves, answers, {TARGET: target or {}}, items)
+    return cells.select("project_category", *items, *COLUMN_MEASURES)
 
 
-def _pool(answers: DataFrame, members: DataFrame, items: Sequence[str], *, total: bool = False) -> DataFrame:
-    bases = base_sizes(members, _POOL)
-    cells = tally(answers, members, items, _POOL).join(bases, [*_POOL, "audience"])
-    rows = stack([cells, total_rows(bases)]) if total else cells
-    return rows.select("project_category", *items, *column_figures(F.col("waves")))
+def _pool(
+    survey: Survey, waves: DataFrame, answers: DataFrame, targets: Mapping[str, Target], items: Sequence[str]
+) -> DataFrame:
+    cells = survey.tally(answers, survey.pooled_members(waves, targets), items, per=["project_category", "waves"])
+    return with_column_figures(cells, F.col("waves"))

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.numbers import affinity_index, or_zero, percent, ratio, round_half_up
+from panelwright.functions.numbers import affinity_index, percent, round_half_up
+from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import for_each
 from panelwright.operators.reshape import (
     MIN_SAMPLE,
@@ -13,25 +14,25 @@ from panelwright.operators.reshape import (
     mark_suppressed,
     mask_small_cells,
     pivot_report,
-    stack,
 )
 from panelwright.operators.survey import (
+    COLUMN_MEASURES,
     EVERYONE,
     RESPONDENT,
+    TARGET,
     TOTAL,
     Nets,
     Survey,
     Target,
-    banner_figures,
-    base_sizes,
-    column_figures,
+    describe_bases,
     sex_and_age,
-    tally,
-    total_rows,
+    with_banner_figures,
+    with_column_figures,
     with_nets,
 )
 from panelwright.plans.inputs import open_survey
 from panelwright.sources.reports import Report, published
+from panelwright.sources.storage import checkpoint
 
 WOMEN_25_50 = sex_and_age("FEMALE", 25, 50)
 SIZED_TARGETS = {
@@ -53,7 +54,7 @@ FUNNEL_STAGES = ("TOP_OF_MIND", "AWARE", "AD_RECALL", "CONSIDER", "BOUGHT")
 DEMOGRAPHICS = ("SEX", "EDUCATION", "OCCUPATION", "INCOME", "FAMILY_SIZE", "CHILDREN", "TOWN_SIZE")
 FREQUENCY_NETS = {"WEEKLY_PLUS": ("DAILY", "WEEKLY"), "MONTHLY_PLUS": ("DAILY", "WEEKLY", "MONTHLY")}
 
-BANNER_MEASURES = ("sample_n", "universe", "col_per", "row_per", "affinity")
+BANNER_MEASURES = (*COLUMN_MEASURES, "row_per", "affinity")
 
 
 @published
@@ -68,7 +69,11 @@ def survey_target_base(
     survey = open_survey(spark, data_dir)
     projects = survey.projects(("project", "profile"), project_ids)
     audiences = {EVERYONE: {}, **targets}
-    sizes = base_sizes(survey.members(projects, audiences))
+    sizes = (
+        survey.members(projects, audiences)
+        .groupBy("project_id", "audience")
+        .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("weight"))
+    )
     grid = for_each(projects.select("project_id"), "audience", audiences)
     return describe_bases(grid.join(sizes, ["project_id", "audience"], "left"))
 
@@ -91,7 +96,7 @@ def survey_profile_crosstab(
     survey = open_survey(spark, data_dir)
     projects = survey.projects(("project", "profile") if project_ids else ("profile",), project_ids)
     answers = survey.answers_to([*questions, banner], projects).where(~F.col("is_boost"))
-    members = survey.members(projects, {"TARGET" if target else EVERYONE: target or {}})
+    members = checkpoint(survey.members(projects, {TARGET: target or {}}))
 
     row_option = F.when(F.col("question").isin(list(questions)), F.struct("question", "option_name"))
     ticked = answers.groupBy(*RESPONDENT).agg(
@@ -120,12 +125,13 @@ def survey_profile_crosstab(
         round_half_up(percent("weight", row), 1).alias("row_per"),
         round_half_up(affinity_index("weight", column, row, whole)).alias("affinity"),
     )
+    base = members.groupBy("project_id").agg(
+        round_half_up(F.sum("weight"), 1).alias("universe"), F.count("*").alias("sample_n")
+    )
     return Report(
-        crosstab,
-        lambda stored: {
-            "crosstab": _in_dictionary_order(stored, survey, banner),
-            "base": describe_bases(base_sizes(members)).drop("target_per"),
-        },
+        _with_dictionary_order(crosstab, survey, banner),
+        lambda stored: {"crosstab": _crosstab_sheet(stored), "base": base},
+        lambda stored: stored.select(*crosstab.columns),
     )
 
 
@@ -145,8 +151,7 @@ def survey_target_report(
     """
     survey = open_survey(spark, data_dir)
     profiles = survey.projects(("profile",), project_ids)
-    members = survey.members(profiles, {EVERYONE: {}, "TARGET": target})
-    in_target = members.where(F.col("audience") == "TARGET")
+    members = survey.members(profiles, {EVERYONE: {}, TARGET: target})
 
     per_category = F.col("question").isin(list(category_questions))
     answers = (
@@ -155,11 +160,10 @@ def survey_target_report(
         .withColumn("category", F.when(per_category, F.col("category")))
     )
     items = ["question", "category", "option_name"]
-    bases = base_sizes(in_target)
-    cells = tally(answers, in_target, items).join(bases, ["project_id", "audience"])
     return Report(
-        stack([cells, total_rows(bases)]).select("project_id", *items, *column_figures()),
-        lambda stored: {"base": describe_bases(base_sizes(members))},
+        with_column_figures(survey.tally(answers, members, items)),
+        lambda stored: {"base": describe_bases(stored.where("is_total"))},
+        lambda stored: stored.where(F.col("audience") == TARGET).select("project_id", *items, *COLUMN_MEASURES),
     )
 
 
@@ -198,19 +202,6 @@ def survey_brand_funnel(
     return _banner(survey, projects, answers, ["question", "brand", "option_name"], targets, min_sample)
 
 
-def describe_bases(bases: DataFrame, per: str = "project_id", waves: int | str = 1) -> DataFrame:
-    """Base sizes as published: sample, universe and each audience's percentage of everyone."""
-    weight = or_zero("base_weight")
-    everyone = F.max(F.when(F.col("audience") == EVERYONE, weight)).over(Window.partitionBy(per))
-    return bases.select(
-        per,
-        "audience",
-        or_zero("base_n").alias("sample_n"),
-        round_half_up(ratio(weight, waves), 1).alias("universe"),
-        round_half_up(percent(weight, everyone), 1).alias("target_per"),
-    )
-
-
 def _banner(
     survey: Survey,
     projects: DataFrame,
@@ -221,45 +212,40 @@ def _banner(
 ) -> Report:
     """Items against everyone and all targets in one pass, and a sheet with the audiences as columns."""
     audiences = {EVERYONE: {}, **targets}
-    members = survey.members(projects, audiences)
-    bases = base_sizes(members)
-    keys = ["project_id", *items]
-    cells = tally(answers, members, items).join(bases, ["project_id", "audience"])
-    table = cells.select(*keys, "audience", *banner_figures(keys))
-    if min_sample is not None:
-        table = mask_small_cells(table, BANNER_MEASURES, min_sample)
+    cells = survey.tally(answers, survey.members(projects, audiences), items)
+    table = with_banner_figures(cells, ["project_id", "is_total", *items])
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:
-        totals = total_rows(bases).select(
-            "project_id", "question", "audience", F.lit(False).alias("suppressed"), *banner_figures(keys[:1])
-        )
-        rows = mark_suppressed(stack([stored, totals]), BANNER_MEASURES)
-        ordered = rows.withColumn("is_total", F.col("question") == TOTAL)
-        wide = pivot_report(
-            ordered, ["project_id", "is_total", *items], "audience", BANNER_MEASURES, headings=list(audiences)
-        )
+        marked, rows = mark_suppressed(stored, BANNER_MEASURES), ["project_id", "is_total", *items]
+        wide = pivot_report(marked, rows, "audience", BANNER_MEASURES, headings=list(audiences))
         return {"banner": wide.drop("is_total")}
 
-    return Report(table, layout)
+    columns = ["project_id", *items, "audience", *BANNER_MEASURES, *([] if min_sample is None else ["suppressed"])]
+    return Report(
+        mask_small_cells(table, BANNER_MEASURES, min_sample or 0, exempt="is_total"),
+        layout,
+        lambda stored: stored.where("NOT is_total").select(*columns),
+    )
 
 
-def _in_dictionary_order(crosstab: DataFrame, survey: Survey, banner: str) -> DataFrame:
-    """The crosstab with banner options as columns. Both axes follow the questionnaire, totals first."""
-    options = (
+def _with_dictionary_order(crosstab: DataFrame, survey: Survey, banner: str) -> DataFrame:
+    """Add where each row and banner option stands in the questionnaire."""
+    options = broadcast_if_small(
         survey.entries("option", property_id="parent_id", option_name="sys_name", sort_order="sort_order")
         .join(survey.names("property"), "property_id")
         .groupBy("question", "option_name")
-        .agg(F.min("sort_order").alias("sort_order"))
-    )
-    banner_options = options.where(F.col("question") == banner).selectExpr("option_name AS banner", "sort_order")
-    headings = headings_of(
-        crosstab.join(banner_options, "banner", "left"), "banner", [F.col("banner") != TOTAL, "sort_order"]
+        .agg(F.min("sort_order").alias("row_order"))
     )
-    rows = crosstab.join(options, ["question", "option_name"], "left")
+    banners = options.where(F.col("question") == banner).selectExpr("option_name AS banner", "row_order AS banner_order")
+    return crosstab.join(options, ["question", "option_name"], "left").join(banners, "banner", "left")
+
+
+def _crosstab_sheet(crosstab: DataFrame) -> DataFrame:
+    """Banner options as columns. Both axes follow the questionnaire, with their totals first."""
     return pivot_report(
-        rows.withColumn("is_option", F.col("option_name") != TOTAL),
-        ["project_id", "question", "is_option", "sort_order", "option_name"],
+        crosstab.withColumn("is_option", F.col("option_name") != TOTAL),
+        ["project_id", "question", "is_option", "row_order", "option_name"],
         "banner",
-        ["universe", "col_per", "row_per", "affinity"],
-        headings=headings,
-    ).drop("is_option", "sort_order")
+        BANNER_MEASURES[1:],
+        headings=headings_of(crosstab, "banner", [F.col("banner") != TOTAL, "banner_order"]),
+    ).drop("is_option", "row_order")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.distributions import two_sided_confidence
-from panelwright.functions.numbers import ratio, round_half_up
+from panelwright.functions.numbers import or_zero, ratio, round_half_up, value_at
+from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.reshape import (
     MIN_SAMPLE,
     SUPPRESSED_MARK,
@@ -14,18 +15,9 @@ from panelwright.operators.reshape import (
     mask_small_cells,
     pivot_report,
 )
-from panelwright.operators.survey import (
-    TOTAL,
-    Survey,
-    Target,
-    base_sizes,
-    column_figures,
-    tally,
-    total_rows,
-)
+from panelwright.operators.survey import COLUMN_MEASURES, TARGET, Survey, Target, with_column_figures
 from panelwright.plans.inputs import open_survey
 from panelwright.sources.reports import Report, published
-from panelwright.sources.storage import checkpoint
 
 WOMEN = {"SEX": "option_name = 'FEMALE'"}
 
@@ -34,7 +26,6 @@ MIN_TEST_SAMPLE = 50
 MIN_EXPECTED = 5
 
 _ITEM = ["question", "brand", "option_name"]
-_MEASURES = ("sample_n", "universe", "col_per")
 
 
 @published
@@ -49,11 +40,11 @@ def survey_brand_trend(
 ) -> Report:
     """Track brand measures from wave to wave. An item that a wave lacks stays visible as a gap."""
     grid = _wave_grid(open_survey(spark, data_dir), project_ids, questions, target or {})
-    trend = _published_trend(grid, min_sample)
-    columns = ["project_id", *_ITEM, "category", "wave_begin", *_MEASURES, "suppressed"]
+    columns = ["project_id", *_ITEM, "category", "wave_begin", *COLUMN_MEASURES, "suppressed"]
     return Report(
-        trend.where(~F.col("is_total")).select(*columns),
-        lambda stored: {"trend": _waves_as_columns(mark_suppressed(trend, _MEASURES), _MEASURES)},
+        _published_trend(grid, min_sample),
+        lambda stored: {"trend": _waves_as_columns(stored, COLUMN_MEASURES)},
+        lambda stored: stored.where("NOT is_total").select(*columns),
     )
 
 
@@ -73,7 +64,7 @@ def survey_trend_significance(
     why there is none: too few respondents now, none before, or a base too small for the test.
     """
     grid = _wave_grid(open_survey(spark, data_dir), project_ids, questions, target)
-    tested = compare_with_previous_wave(grid, ["project_category", *_ITEM], min_sample)
+    tested = compare_with_previous_wave(grid, ["category", *_ITEM], min_sample)
     has_result = F.col("status").isNotNull() & ~F.col("is_total")
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:
@@ -82,11 +73,14 @@ def survey_trend_significance(
             .when(F.col("status") == "not_applicable", "N/A")
             .otherwise(F.col("significance").cast("string"))
         )
-        trend = mark_suppressed(_published_trend(tested, min_sample), _MEASURES)
-        marked = trend.withColumn("significance", F.when(has_result, text))
-        return {"trend": _waves_as_columns(marked, [*_MEASURES, "significance"])}
+        marked = stored.withColumn("significance", F.when(has_result, text))
+        return {"trend": _waves_as_columns(marked, [*COLUMN_MEASURES, "significance"])}
 
-    return Report(tested.where(has_result).select("project_id", *_ITEM, "status", "significance"), layout)
+    return Report(
+        _published_trend(tested, min_sample),
+        layout,
+        lambda stored: stored.where(has_result).select("project_id", *_ITEM, "status", "significance"),
+    )
 
 
 def compare_with_previous_wave(grid: DataFrame, series: Sequence[str], min_sample: int) -> DataFrame:
@@ -122,33 +116,27 @@ def compare_with_previous_wave(grid: DataFrame, series: Sequence[str], min_sampl
 
 def _wave_grid(survey: Survey, project_ids: Sequence[int], questions: Sequence[str], target: Target) -> DataFrame:
     """Every wave with every item that its category ever had, and its total row; gaps hold zeros."""
-    waves = survey.waves(project_ids).select("project_id", "profile_id", "project_category", "wave_begin")
-    members = survey.members(waves, {"TARGET": target})
+    waves = survey.waves(project_ids)
     answers = survey.answers_to(questions, waves).where(F.col("brand").isNotNull())
-    bases = base_sizes(members)
-    cells = tally(answers, members, _ITEM).unionByName(total_rows(bases), allowMissingColumns=True)
+    cells = survey.tally(answers, survey.members(waves, {TARGET: target}), _ITEM)
 
+    calendar = broadcast_if_small(waves.selectExpr("project_id", "project_category AS category", "wave_begin"))
     by_wave = F.map_from_entries(F.collect_list(F.struct("project_id", F.struct("sample_n", "weight"))))
-    series = cells.join(waves, "project_id").groupBy("project_category", *_ITEM).agg(by_wave.alias("by_wave"))
-    grid = (
-        series.join(waves, "project_category")
-        .withColumn("cell", F.try_element_at("by_wave", "project_id"))
-        .join(bases, "project_id", "left")
-        .select("project_category", "project_id", "wave_begin", *_ITEM, "cell.*", "base_n", "base_weight")
-        .fillna(0, ["sample_n", "weight", "base_n", "base_weight"])
-    )
-    return checkpoint(grid.withColumn("is_total", (F.col("question") == TOTAL) & F.col("brand").isNull()))
+    series = cells.join(calendar, "project_id").groupBy("category", "is_total", *_ITEM).agg(by_wave.alias("by_wave"))
+    cell = F.try_element_at("by_wave", "project_id")
+    base = value_at(F.col("is_total"), cell, "category", "project_id")
+    sizes = {"sample_n": cell.sample_n, "weight": cell.weight, "base_n": base.sample_n, "base_weight": base.weight}
+    grid = series.join(calendar, "category").withColumns({name: or_zero(size) for name, size in sizes.items()})
+    return grid.drop("by_wave")
 
 
 def _published_trend(grid: DataFrame, min_sample: int) -> DataFrame:
-    others = [name for name in grid.columns if name != "sample_n"]
-    figures = grid.select(*others, *column_figures()).withColumnRenamed("project_category", "category")
-    return mask_small_cells(figures, _MEASURES, max(min_sample, 1), exempt="is_total")
+    return mask_small_cells(with_column_figures(grid), COLUMN_MEASURES, max(min_sample, 1), exempt="is_total")
 
 
 def _waves_as_columns(trend: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Columns are headed by the wave's first day, and numbered if a category has two waves that day."""
     number = F.dense_rank().over(Window.partitionBy("category", "wave_begin").orderBy("project_id"))
     day = F.coalesce(F.col("wave_begin").cast("string"), F.lit("undated"))
-    headed = trend.withColumn("wave", F.concat_ws(" #", day, F.nullif(number, F.lit(1))))
+    headed = mark_suppressed(trend, COLUMN_MEASURES).withColumn("wave", F.concat_ws(" #", day, F.nullif(number, F.lit(1))))
     return pivot_report(headed, ["category", "is_total", *_ITEM], "wave", measures).drop("is_total")

@@ -12,7 +12,8 @@ from panelwright.functions.dates import Day
 from panelwright.functions.numbers import or_zero, percent, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of
 from panelwright.operators.airing_log import AiringFilter, AiringLog
-from panelwright.operators.airings import AiringRequest, airing_report
+from panelwright.operators.airing_request import AiringRequest
+from panelwright.operators.airings import airing_report
 from panelwright.operators.exposure import contacts, sessions_during
 from panelwright.operators.filters import checked_where, for_each
 from panelwright.operators.panel import ADULTS, WOMEN, aged

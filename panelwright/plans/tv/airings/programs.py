@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import margin, or_zero, percent, round_half_up, weighted_mean
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.airing_log import FIVE_MINUTES_OR_MORE, AiringFilter
-from panelwright.operators.airings import AiringRequest, airing_report
-from panelwright.operators.exposure import weighted_viewing
+from panelwright.operators.airing_request import AiringRequest
+from panelwright.operators.airings import airing_report
+from panelwright.operators.exposure import overlaps
 from panelwright.operators.filters import checked_where
 from panelwright.operators.ordering import best_of_each, sort_report, top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
@@ -109,17 +110,15 @@ def tv_top_programs_per_channel(
     in_markets = people.withColumn("market", F.explode(markets)).dropna(subset="market")
 
     population = in_markets.groupBy("research_date", "market").agg(F.sum("weight").alias("population"))
-    airings = (
-        log.select("program", AiringFilter(programs), ["channel"])
-        .join(population, "research_date")
-        .where((F.col("market") == NATIONAL) | available_in(F.col("market")))
-        .select("market", "channel_id", "airing_id", "program_id", "title", "slot", "duration_s", "population")
-    )
-    viewing = tv.panel.with_rows(in_markets).attach(tv.spans())
+    airings = log.select("program", AiringFilter(programs), ["channel"])
     watched = (
-        weighted_viewing(viewing, airings, {"viewed": F.col("weight")}, by=["market"])
+        overlaps(tv.panel.with_rows(in_markets).attach(tv.spans()), airings, ["market", "weight"])
+        .groupBy("market", "airing_id")
+        .agg(F.expr("sum(weight * seconds) AS viewed"))
+        .join(airings, "airing_id")
+        .where((F.col("market") == NATIONAL) | available_in(F.col("market")))
+        .join(population, ["research_date", "market"])
         .withColumn("rtg_per", percent("viewed", F.col("duration_s") * F.col("population")))
-        .where(F.col("rtg_per") > 0)
     )
     chart = ["market", "channel_id"]
     ranked = top_n(best_of_each(watched, _best_first(), [*chart, "program_id"]), _best_first(), places, chart)

@@ -16,8 +16,9 @@ from panelwright.operators.airing_log import (
     product_list,
     standard_factor,
 )
-from panelwright.operators.airings import AiringRequest, airing_report
-from panelwright.operators.exposure import weighted_viewing
+from panelwright.operators.airing_request import AiringRequest
+from panelwright.operators.airings import airing_report
+from panelwright.operators.exposure import overlaps
 from panelwright.operators.ordering import top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
 from panelwright.operators.television import PLACES, PLAYBACKS, TvScope
@@ -83,7 +84,7 @@ def tv_spot_target_ratings(
 ) -> DataFrame:
     """Rate each spot for several targets over its own time, its break and its programme.
 
-    Targets are columns and the three intervals rows of a single sweep, so viewing is read once for all.
+    Targets are columns and the three intervals rows of a single join, so viewing is read once for all.
     """
     log = open_airings(spark, data_dir, scope)
     columns = {f"target_{position}": name for position, name in enumerate(targets)}
@@ -96,12 +97,18 @@ def tv_spot_target_ratings(
     )
     weights = {column: F.when(condition(audience), F.col("weight")) for column, audience in audiences.items()}
     population = log.tv.panel.daily_population({f"{column}_size": audience for column, audience in audiences.items()})
-    measured = weighted_viewing(log.tv.panel.attach(log.tv.spans()), slots, weights).join(
-        population, F.col("slot.research_date") == F.col("research_date"), "left"
+    viewing = log.tv.panel.attach(log.tv.spans()).withColumns(weights)
+    seen = (
+        overlaps(viewing, slots.select("slot.airing_id", "slot").distinct(), list(weights))
+        .groupBy(F.col("airing_id").alias("slot_id"))
+        .agg(*[F.sum(F.col(column) * F.col("seconds")).alias(column) for column in weights])
+    )
+    measured = slots.join(seen, F.expr("slot.airing_id = slot_id"), "left").join(
+        population, F.expr("slot.research_date = research_date"), "left"
     )
 
     def rating(audience: str, basis: str = "slot") -> Column:
-        rate = percent(audience, F.expr(f"(slot.end_s - slot.start_s) * {audience}_size"))
+        rate = percent(or_zero(audience), F.expr(f"(slot.end_s - slot.start_s) * {audience}_size"))
         return F.max(F.when(F.col("basis") == basis, rate))
 
     rows = [

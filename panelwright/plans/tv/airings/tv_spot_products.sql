@@ -12,7 +12,7 @@ sold AS (
 )
 SELECT s.airing_id, s.channel_id, advertiser, brand, model, category, sales AS break_sales_rtg_per,
        sales * factor AS break_stand_sales_rtg_per, 100 * b.rating / nullif(sales, 0) AS break_sales_affinity
-FROM (SELECT DISTINCT airing_id, channel_id, break_airing_id, factor, unnest(products, recursive := true)
-      FROM spot WHERE issue_status = 'R') s
+FROM (SELECT DISTINCT airing_id, channel_id, break_airing_id, factor, p.advertiser, p.brand, p.model, p.category
+      FROM (SELECT *, unnest(products) AS p FROM spot WHERE issue_status = 'R')) s
 LEFT JOIN sold USING (break_airing_id)
 LEFT JOIN rated b ON b.airing_id = s.break_airing_id AND b.audience = 'ALL'

@@ -1,10 +1,10 @@
 """Form audiences from the first days' viewing, save them, and follow them through the later days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
-from panelwright.functions.numbers import margin, percent, sum_where
+from panelwright.functions.numbers import margin, percent, sum_where, value_at
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
 from panelwright.operators.intervals import PRIME_TIME, Daypart, Hours
@@ -51,7 +51,7 @@ def tv_viewer_cohort_followup(
     # A row without a channel carries each person's weight over all the later days.
     presence = tv.panel.rows.where(is_later).groupBy("resp_id").agg(F.sum("weight").alias("later"))
     cells = _per_audience(saved, stack([habits, presence]), "cohort")
-    everyone = F.max(F.when(F.col("channel_id").isNull(), F.col("later"))).over(Window.partitionBy("audience"))
+    everyone = value_at(F.col("channel_id").isNull(), "later", "audience")
     report = cells.select("seed_channel_id", "cohort", "channel_id", "members", percent("later", everyone).alias("av_reach_per"))
     return Report(report.where(F.col("channel_id").isNotNull()), lambda stored: {"audiences": store.listing()})
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
 from panelwright.operators.airing_log import AiringLog
-from panelwright.operators.airings import AiringRequest, airing_report
+from panelwright.operators.airing_request import AiringRequest
+from panelwright.operators.airings import airing_report
 from panelwright.operators.finishing import Finish
 from panelwright.operators.intervals import PRIME_TIME
 from panelwright.operators.panel import ADULTS, WOMEN, aged

@@ -10,11 +10,11 @@ from panelwright.functions.clock import DAY_SECONDS, clock_number, whole_units
 from panelwright.functions.dates import calendar_field
 from panelwright.functions.numbers import margin, percent, ratio, sum_where, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate
-from panelwright.operators.exposure import audience_levels
 from panelwright.operators.filters import checked_where
-from panelwright.operators.intervals import PRIME_TIME, WHOLE_DAY, Daypart, Hours, cut_into_bands, length
+from panelwright.operators.intervals import PRIME_TIME, WHOLE_DAY, Daypart, Hours
 from panelwright.operators.panel import aged
 from panelwright.operators.reshape import unpivot_report
+from panelwright.operators.sweep import viewing_per_band
 from panelwright.operators.television import PLACES, TvScope, daily_seconds, is_viewer
 from panelwright.operators.timebands import TimebandRequest, timeband_report
 from panelwright.plans.inputs import open_television
@@ -58,20 +58,16 @@ def tv_hourly_curve(
 def tv_minute_ratings(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), audience: Predicate = None, minutes: int = 1
 ) -> DataFrame:
-    """Give every channel's audience for each minute, or band of ``minutes``, of every day.
-
-    Sessions first collapse into each channel's audience over time, so none is cut into minutes itself.
-    """
+    """Give every channel's audience for each minute, or band of ``minutes``, of every day."""
     seconds = minutes * 60
     if minutes < 1 or DAY_SECONDS % seconds:
         raise RequestError("the day must divide evenly into bands of that many minutes")
     tv = open_television(spark, data_dir, scope)
     channel_day = ["research_date", "channel_id"]
-    levels = audience_levels(checked_where(tv.panel.attach(tv.spans()), audience), F.col("weight"), channel_day)
+    viewing = checked_where(tv.panel.attach(tv.spans()), audience)
     ratings = (
-        cut_into_bands(levels, seconds)
-        .groupBy(*channel_day, "band_start")
-        .agg((F.sum(F.col("level") * length()) / seconds).alias("watching"))
+        viewing_per_band(viewing, "weight", channel_day, seconds)
+        .withColumn("watching", F.col("viewed") / seconds)
         .withColumn("share_per", percent("watching", margin("watching", "research_date", "band_start")))
         .join(tv.panel.daily_population({"population": audience}), "research_date")
         .select(

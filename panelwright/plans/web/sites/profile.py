@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.bands import band_columns, band_rows
-from panelwright.functions.numbers import margin, percent
+from panelwright.functions.numbers import margin, percent, value_at
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.panel import PERSON_ATTRIBUTES, PROFILE_ATTRIBUTES, WOMEN, aged
 from panelwright.operators.reshape import each_attribute
@@ -44,7 +44,7 @@ def web_demo_profile(
     require_known("attribute", attributes, PERSON_ATTRIBUTES)
     request = WebRequest(["sample_n", "reach_000"], ["resource_name", *attributes], total_row=True)
     group = ["attribute", "attribute_value"]
-    online = F.max(F.when(F.col("resource_name").isNull(), F.col("reach_000"))).over(Window.partitionBy(*group))
+    online = value_at(F.col("resource_name").isNull(), "reach_000", *group)
     return (
         each_attribute(web_report(open_web(spark, data_dir, scope), request), attributes)
         .groupBy("resource_name", *group)

@@ -5,7 +5,7 @@ every archive's members, Spark decides from that list which ones count, and the
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,23 +70,24 @@ def list_members(deliveries: DataFrame, archive_format: str | None = None, count
 
 
 def read_members(
-    deliveries: DataFrame, members: DataFrame, label: str, columns: Mapping[str, str], count: int
+    deliveries: DataFrame, members: DataFrame, labels: Sequence[str], columns: Mapping[str, str], count: int
 ) -> DataFrame:
-    """The records of listed ``members`` as text, each with its member's ``label`` column.
+    """The records of listed ``members`` as text, each with its member's ``labels``.
 
     ``columns`` maps result columns to names in the header. ``count`` is the number of members:
     a short list is broadcast, so the archives stay where they are read.
     """
-    names = [label, *columns]
+    names = [*labels, *columns]
     headers = list(columns.values())
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for batch in batches:
             for payload, wanted in zip(batch["payload"], batch["wanted"]):
-                labels = dict(wanted.as_py())
-                for position, block in records(payload.as_py(), labels, headers):
-                    pending.append(pa.record_batch([pa.repeat(labels[position], len(block)), *block.columns], names))
+                values = dict(wanted.as_py())
+                for position, block in records(payload.as_py(), values, headers):
+                    constants = [pa.repeat(value, len(block)) for value in values[position]]
+                    pending.append(pa.record_batch([*constants, *block.columns], names))
                     size += block.nbytes
                     if size >= BLOCK_BYTES:
                         yield pa.concat_batches(pending)
@@ -94,9 +95,8 @@ def read_members(
         if pending:
             yield pa.concat_batches(pending)
 
-    wanted = members.groupBy("file_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("position", F.col(label).cast("string")))).alias("wanted")
-    )
+    member = F.struct("position", F.array(*[F.col(label).cast("string") for label in labels]))
+    wanted = members.groupBy("file_id").agg(F.map_from_entries(F.collect_list(member)).alias("wanted"))
     archives = _spread(deliveries).join(broadcast_if_small(wanted, count), "file_id").select("payload", "wanted")
     return archives.mapInArrow(read_batches, ", ".join(f"`{name}` string" for name in names))
 

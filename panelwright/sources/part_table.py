@@ -38,6 +38,8 @@ class PartTable:
         self._layout = {"schema": schema, "key": self.key, "partition": partition, "notes": notes}
         extras = StructType.fromDDL(f"{notes}, load string" if notes else "load string")
         self._index_schema = StructType([*(self.schema[name] for name in key), *extras])
+        # If the index knows each part's folder, reads skip and vacuums remove single folders of a load.
+        self._address = [name for name in ("load", partition) if name in self._index_schema.names]
         self._own_folders: list[OwnFolder] = []
 
     @classmethod
@@ -63,7 +65,7 @@ class PartTable:
         if not self.key:
             return self._parquet(self.schema, self.root / "rows" / commit["load"])
         all_loads = self._parquet(StructType([*self.schema, self._index_schema["load"]]), self.root / "rows")
-        return all_loads.join(self._index(commit), [*self.key, "load"], "left_semi").select(*self.schema.names)
+        return all_loads.join(self._index(commit), sorted({*self.key, *self._address}), "left_semi").select(*self.schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it is when the batch is replayed after a stop."""
@@ -85,7 +87,7 @@ class PartTable:
 
         changes = {"load": load.name} | ({} if batch_id is None else {"batch_id": batch_id})
         if self.key:
-            parts = stored.select(*self.key).distinct() if parts is None else parts
+            parts = stored.select(*{*self.key, *self._address[1:]}).distinct() if parts is None else parts
             index = parts.withColumn("load", F.lit(load.name.removeprefix("load="))).to(self._index_schema)
             changes["index"] = self._write_index(index.union(self._index(commit).join(parts, self.key, "left_anti")))
         self._commit(commit, changes)
@@ -119,16 +121,15 @@ class PartTable:
         commit, indexes, loads = _last_commit(self.root), self.root / "index", self.root / "rows"
         yield from (indexes / name for name in indexes.names() if name != commit.get("index"))
 
-        folder_per_part = [self.partition] == self.key
-        in_use = {commit.get("load")}
+        in_use = set() if self.key else {commit.get("load")}
         if self.key:
-            paths = ["'load=' || load", *([f"'load=' || load || '/{self.partition}=' || {self.partition}"] * folder_per_part)]
-            used = self._index(commit).selectExpr(f"explode(array({', '.join(paths)}))").distinct()
-            in_use = {path for (path,) in collect_bounded(used, MAX_FOLDERS, "folders")}
+            for address in collect_bounded(self._index(commit).select(*self._address).distinct(), MAX_FOLDERS, "folders"):
+                names = [f"{name}={value}" for name, value in address.asDict().items()]
+                in_use |= {names[0], "/".join(names)}
         for load in loads.names():
             if load not in in_use:
                 yield loads / load
-            elif folder_per_part:
+            elif self.partition in self._address:
                 parts = [name for name in (loads / load).names() if "=" in name]
                 yield from (loads / load / name for name in parts if f"{load}/{unquote(name)}" not in in_use)
 

@@ -21,10 +21,14 @@ Layout = Callable[[DataFrame], Mapping[str, DataFrame]]
 
 @dataclasses.dataclass(frozen=True)
 class Report:
-    """A result in long form, a layout that turns it into named sheets, and a warning for an empty result."""
+    """A ``table`` in long form, and a ``layout`` that turns it into named sheets.
+
+    If the table also has rows or columns that only the sheets need, ``result`` picks what the job returns.
+    """
 
     table: DataFrame
     layout: Layout | None = None
+    result: Callable[[DataFrame], DataFrame] = lambda table: table
     when_empty: str | None = None
     text_format: TextFormat = TextFormat()
 
@@ -48,7 +52,7 @@ def for_layout(stored: DataFrame) -> DataFrame:
 def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, object]) -> DataFrame:
     """Write ``table/`` (Parquet), ``sheets/<name>/`` (CSV) and, last, ``conditions.json``.
 
-    Returns the stored table, so neither the sheets nor the caller compute the result again.
+    The sheets and the returned result are read from the stored table, so nothing is computed twice.
     """
     location = str(folder / "table")
     report.table.write.parquet(location)
@@ -60,7 +64,7 @@ def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, o
             report.text_format.write(sheet, str(folder / "sheets" / name))
     write_conditions(folder, conditions)
     log.info("report written to %s", folder)
-    return stored
+    return report.result(stored)
 
 
 def published(build: Callable[..., DataFrame | Report]) -> Callable[..., DataFrame]:
@@ -76,6 +80,10 @@ def published(build: Callable[..., DataFrame | Report]) -> Callable[..., DataFra
         built = build(*args, **kwargs)
         return built if isinstance(built, Report) else Report(built)
 
+    def plan(*args: object, **kwargs: object) -> DataFrame:
+        report = report_of(*args, **kwargs)
+        return report.result(report.table)
+
     @functools.wraps(build)
     def run(spark: SparkSession, data_dir: str, *, output: str | None = None, **options: object) -> DataFrame:
         arguments = signature.bind(spark, data_dir, **options)
@@ -90,5 +98,5 @@ def published(build: Callable[..., DataFrame | Report]) -> Callable[..., DataFra
     run.__signature__ = signature.replace(
         parameters=[*signature.parameters.values(), output_option], return_annotation=DataFrame
     )
-    run.plan = lambda *args, **kwargs: report_of(*args, **kwargs).table
+    run.plan = plan
     return job(run)

@@ -93,5 +93,5 @@ class SearchArchives:
     def read(self, kind: str, count: int, members: DataFrame | None = None) -> DataFrame:
         """The typed rows of ``count`` members of one kind, by default all, each with its ``extract``."""
         columns = {column: header for column, header, _ in SEARCH_FILES[kind]}
-        text = read_members(self._deliveries, members or self.members(kind), "extract", columns, count)
+        text = read_members(self._deliveries, members or self.members(kind), ["extract"], columns, count)
         return text.withColumns({column: F.col(column).cast(data_type) for column, _, data_type in SEARCH_FILES[kind]})

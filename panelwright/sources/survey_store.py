@@ -37,6 +37,10 @@ FOLDER_TABLES = {
 }
 PROJECT_MEMBER = rf"^(?:\./)?({'|'.join(FOLDER_TABLES)})/project_id=(-?[0-9]+)\.csv\.gz$"
 
+# A project with this many rows gets a folder of its own. Smaller ones share one, to avoid tiny files.
+OWN_FOLDER_ROWS = 100_000
+SHARED_SHARD = "small"
+
 
 def project_members(deliveries: DataFrame) -> DataFrame:
     """Every delivered project file with its ``table_name``, ``project_id`` and number of ``records``."""
@@ -54,7 +58,7 @@ class SurveyStore:
     def __init__(self, folder: StoragePath) -> None:
         self._spark = folder.spark
         self.tables = {
-            name: PartTable(folder / name, schema, ["project_id"], "project_id", DELIVERY_NOTES)
+            name: PartTable(folder / name, f"{schema}, shard string", ["project_id"], "shard", f"{DELIVERY_NOTES}, shard string")
             for name, schema in SURVEY_TABLES.items()
         }
 
@@ -65,9 +69,20 @@ class SurveyStore:
         the stored one is skipped, so their order, repeats and reruns do not matter.
         """
         usable = project_members(deliveries).where(all_of("records > 0", among("project_id", project_ids)))
-        newest = checkpoint(best_of_each(usable, newest_first(), ["table_name", "project_id"]))
+        shard = F.when(F.col("records") >= OWN_FOLDER_ROWS, F.col("project_id").cast("string")).otherwise(SHARED_SHARD)
+        newest = checkpoint(best_of_each(usable, newest_first(), ["table_name", "project_id"]).withColumn("shard", shard))
         side_by_side(self._spark, lambda name: self._load_table(name, deliveries, newest), self.tables)
 
+    def fill(self, survey: Survey) -> None:
+        """Create the tables that do not exist yet from existing answers and weights, a folder per project."""
+        sources = {
+            "answer": survey.answers.where("NOT is_boost"),
+            "boost_answer": survey.answers.where("is_boost"),
+            "weight": survey.weights,
+        }
+        missing = [name for name, table in self.tables.items() if not PartTable.exists_in(table.root)]
+        side_by_side(self._spark, lambda name: self.tables[name].replace(sources[name].withColumn("shard", F.col("project_id"))), missing)
+
     def purge(self, project_ids: Sequence[int], tables: Sequence[str] = ()) -> list[str]:
         """Delete projects from the named tables, or from all. Returns the folders left for retention rules."""
         require_known("table", tables, self.tables)
@@ -75,8 +90,13 @@ class SurveyStore:
             return []
 
         def purge_table(name: str) -> list[str]:
-            self.tables[name].delete(F.col("project_id").isin(list(project_ids)))
-            return self.tables[name].vacuum()
+            table = self.tables[name]
+            table.delete(F.col("project_id").isin(list(project_ids)))
+            # Shared folders may hold the projects' rows too, so the other small projects move out of them.
+            shared = F.col("shard") == SHARED_SHARD
+            if not table.parts().where(shared).isEmpty():
+                table.replace(table.read().where(shared), table.parts().where(shared))
+            return table.vacuum()
 
         left_behind = side_by_side(self._spark, purge_table, set(tables or self.tables))
         return sorted(folder for folders in left_behind for folder in folders)
@@ -100,7 +120,8 @@ class SurveyStore:
         members, delivered = fresh.agg(F.count("*"), F.sum("records")).first()
         if not members:
             return
-        columns = {column: column for column in table.schema.names if column != "project_id"}
-        stored = table.replace(read_members(deliveries, fresh, "project_id", columns, members), fresh).count()
+        labels = ["project_id", "shard"]
+        columns = {column: column for column in table.schema.names if column not in labels}
+        stored = table.replace(read_members(deliveries, fresh, labels, columns, members), fresh).count()
         if stored != delivered:
             log.warning("table %s: %d rows were delivered but %d were stored", name, delivered, stored)

@@ -8,7 +8,7 @@ import sys
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -42,7 +42,7 @@ def describe(payload: bytes | None, counted: re.Pattern | None) -> dict:
     return {"format": _format(payload), "members": members}
 
 
-def records(payload: bytes, positions: Sequence[int], columns: Sequence[str]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def records(payload: bytes, positions: Container[int], columns: Sequence[str]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The text fields of some members, block by block. Headers ignore case; a missing column is null."""
     for position, (name, content) in enumerate(_members(payload)):
         if position in positions:
