@@ -197,6 +197,7 @@ class AudienceSums:
     def _days_and_whole(self, activity: DataFrame) -> DataFrame:
         """Daily sums ride along with each person's totals, which saves shuffling the person-days again."""
         daily, whole = self._wanted("day", self.measures), self._wanted("whole", self.measures)
+        base_people = self.cut.segment(self.panel.base())
         in_base = F.when(condition(self.cut.base), F.col("weight")).otherwise(0.0)
         days = replace(self.cut, base=None).segment(self.panel.attach(activity).withColumn("weight", in_base))
         people = days.groupBy("resp_id", *self.cut.media).agg(
@@ -205,7 +206,7 @@ class AudienceSums:
             *[F.expr(f"sum({measure}) AS {name}") for name, measure in daily.items()],
         )
         return (
-            people.join(self.cut.segment(self.panel.base()), "resp_id", "left")
+            people.join(base_people, "resp_id", "left")
             .where((F.col("top_weight") > 0) | F.col("weight").isNotNull())
             .groupBy(*self.cut.media)
             .agg(

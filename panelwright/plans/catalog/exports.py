@@ -11,7 +11,7 @@ from panelwright.operators.television import TvScope
 from panelwright.plans.inputs import open_airings
 from panelwright.registry import job
 from panelwright.sources.delimited import ROWS_PER_FILE, TextFormat
-from panelwright.sources.reports import write_conditions
+from panelwright.sources.reports import conditions_table, write_conditions
 from panelwright.sources.storage import job_folder
 from panelwright.sources.tables import read_table
 
@@ -65,9 +65,6 @@ def tv_schedule_export(
     )
     folder = job_folder(spark, output, "tv_schedule_export")
     text_format.write(rows, str(folder / "schedule"))
-
-    conditions = {"data_dir": data_dir, **vars(scope.days), **vars(scope), **vars(text_format)}
-    pairs = [F.lit(text) for name, value in conditions.items() if name != "days" for text in (name, str(value or "all"))]
-    side_table = spark.range(1, numPartitions=1).select(F.explode(F.create_map(*pairs)).alias("condition", "value"))
-    text_format.write(side_table, str(folder / "conditions"))
+    conditions = {"data_dir": data_dir, **vars(scope), **vars(text_format)}
+    text_format.write(conditions_table(spark, conditions), str(folder / "conditions"))
     return text_format.read(spark, str(folder / "schedule"), rows.schema)

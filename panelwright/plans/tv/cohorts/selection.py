@@ -12,6 +12,7 @@ from panelwright.operators.television import Television, TvScope, is_viewer
 from panelwright.operators.timebands import ReachCondition
 from panelwright.operators.viewers import ViewerRequest, select_viewers, tiers_by_duration
 from panelwright.plans.inputs import open_airings, open_television
+from panelwright.registry import job
 from panelwright.sources.audiences import SavedAudiences
 from panelwright.sources.reports import published
 from panelwright.sources.storage import StoragePath, checkpoint
@@ -74,6 +75,7 @@ def tv_viewer_tier_limits(
     )
 
 
+@job
 def saved_audiences(spark: SparkSession, store: str, *, delete: Sequence[str] = ()) -> DataFrame:
     """List the audiences saved in ``store`` with their sizes, after deleting those named in ``delete``."""
     audiences = SavedAudiences(StoragePath(spark, store))

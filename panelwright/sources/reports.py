@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
@@ -33,15 +34,22 @@ class Report:
     text_format: TextFormat = TextFormat()
 
 
-def conditions_text(conditions: Mapping[str, object]) -> str:
+def conditions_text(conditions: object, indent: int | None = 2) -> str:
+    """Options as JSON, in the form that the command line takes them in."""
+
     def plain(value: object) -> object:
         return vars(value) if dataclasses.is_dataclass(value) else str(value)
 
-    return json.dumps(conditions, default=plain, ensure_ascii=False, indent=2) + "\n"
+    return json.dumps(conditions, default=plain, ensure_ascii=False, indent=indent)
+
+
+def conditions_table(spark: SparkSession, conditions: Mapping[str, object]) -> DataFrame:
+    values = [conditions_text(value, indent=None) for value in conditions.values()]
+    return spark.createDataFrame(pa.table({"condition": list(conditions), "value": values})).coalesce(1)
 
 
 def write_conditions(folder: StoragePath, conditions: Mapping[str, object]) -> None:
-    (folder / "conditions.json").write_text(conditions_text(conditions))
+    (folder / "conditions.json").write_text(conditions_text(conditions) + "\n")
 
 
 def for_layout(stored: DataFrame) -> DataFrame:

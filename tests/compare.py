@@ -27,17 +27,19 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Returns the number of rows compared."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(statement)
         assert sorted(expected.columns) == sorted(result.columns)
         rows = expected.select(", ".join(f'"{name}"' for name in result.columns)).fetchall()
-    assert_same_rows(result.collect(), rows)
+    assert_same_rows(zip(*(column.to_pylist() for column in result.toArrow())), rows)
+    return len(rows)
 
 
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that noise in a measure cannot reorder rows with different keys."""
-    exact = [(value is None, value) for value in row if not _is_number(value) and value is not None]
+    exact = [value for value in row if not _is_number(value) and value is not None]
     numbers = [(value is None, _coarse(value)) for value in row if _is_number(value) or value is None]
     return repr(exact), numbers
 
