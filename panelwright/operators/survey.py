@@ -88,7 +88,7 @@ class Survey:
         return self._visible(self.weights.select(*RESPONDENT), sources, "project_id", answers)
 
     def members(self, projects: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
-        """One row per project, weighted respondent and ``audience``, judged within each project."""
+        """One row per project, weighted respondent and ``audience``, decided within each project."""
         return self._qualify(self.weights, projects, "project_id", targets)
 
     def pooled_members(self, waves: DataFrame, targets: Mapping[str, Target]) -> DataFrame:

@@ -121,7 +121,6 @@ def search_brand_group_profile(
     """
     require_known("attribute", [attribute], DEMOGRAPHICS)
     search = open_search(spark, data_dir)
-    search.require_history(scope)
     require_searched(search.searches(scope), scope)
     month = ["search_month", "category"]
     searches = scope.of_brands(search.searches(scope, GATE_LOOK_BACK))

@@ -32,7 +32,7 @@ def tv_viewer_cohort_followup(
 ) -> Report:
     """Save each channel's early viewers and non-viewers, then report their later daily reach of every channel.
 
-    Candidates are judged on the first date. Audiences are saved as ``<channel id>/VIEWERS`` and
+    Candidates are chosen on the first date. Audiences are saved as ``<channel id>/VIEWERS`` and
     ``<channel id>/NON_VIEWERS``; the scope's channels are the seeds.
     """
     tv = open_television(spark, data_dir, scope)
