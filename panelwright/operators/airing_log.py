@@ -106,7 +106,8 @@ class AiringLog:
         """A missing parent gets an empty slot, whose ratings are null, at the airing's own start."""
         slot, key = f"{parent}_slot", f"{parent}_airing_id"
         parents = checked_where(self._of_kind(parent), keep)
-        joined = airings.join(
+        # An airing's own id matches no parent either, and unlike null it does not crowd into one task.
+        joined = airings.withColumn(key, F.coalesce(key, "airing_id")).join(
             parents.selectExpr(f"airing_id AS {key}", f"slot AS {slot}", *OWN_ATTRIBUTES[parent]),
             key,
             "left" if keep is None else "inner",

@@ -150,8 +150,20 @@ class _Measurement:
         keyed = cells.withColumn("channel_day", F.struct("slot.research_date", "slot.channel_id"))
         return keyed.join(population, "channel_day", "left").drop("channel_day")
 
+    @property
+    def _has_one_base_date(self) -> bool:
+        return self.request.base_day == "period" or bool(self.tv.scope.base_date)
+
+    @cached_property
+    def _base_people(self) -> DataFrame:
+        """The target's people on the base day or, if that differs by cell, on each ``cum_base_date``."""
+        rows = self.panel.base() if self._has_one_base_date else self.panel.rows
+        dated = [] if self._has_one_base_date else ["research_date AS cum_base_date"]
+        in_target = self.cut.segment(rows).where("target_weight > 0")
+        return in_target.selectExpr("resp_id", "weight", *dated, *self.cut.segments)
+
     def _with_base_date(self, frame: DataFrame, group: Sequence[str]) -> DataFrame:
-        if self.request.base_day == "period" or self.tv.scope.base_date:
+        if self._has_one_base_date:
             return frame.withColumn("cum_base_date", F.lit(self.panel.base_date).cast("date"))
         if self.request.base_day == "slice":
             time = [name for name in self.cut.time if name in group]
@@ -160,25 +172,21 @@ class _Measurement:
         bases = self.airings.groupBy(*group).agg(middle_date(F.collect_set("research_date")).alias("cum_base_date"))
         return attach_totals(frame, bases, group)
 
-    @cached_property
-    def _base_people(self) -> DataFrame:
-        rows = self.panel.rows
-        if self.request.base_day == "period":
-            rows = rows.where(F.col("research_date") == self.panel.base_date)
-        in_target = self.cut.segment(rows).where("target_weight > 0")
-        return in_target.selectExpr("resp_id", "research_date AS cum_base_date", "weight", *self.cut.segments)
+    def _with_base_weight(self, people: DataFrame, group: Sequence[str]) -> DataFrame:
+        keys = ["resp_id", *([] if self._has_one_base_date else ["cum_base_date"])]
+        return self._with_base_date(people, group).join(self._base_people, keys)
 
     def _with_base_population(self, cells: DataFrame, group: Sequence[str]) -> DataFrame:
-        keys = ["cum_base_date", *self.cut.segments]
+        keys = [name for name in self._base_people.columns if name not in ("resp_id", "weight")]
         population = self._base_people.groupBy(*keys).agg(F.sum("weight").alias("cum_population"))
-        return join_cells(self._with_base_date(cells, group), population, keys)
+        return attach_totals(self._with_base_date(cells, group), population, keys)
 
     def _with_curves(self, cells: DataFrame) -> DataFrame:
         group = [name for name in self.request.campaign if name in self.attributes]
         carried = list(dict.fromkeys([*AIRING_ORDER, *group]))
         slots = self.airings.select(*carried, "slot").distinct()
         met = contacts(self.panel.present(self._spans), slots, self.contexts, carried)
-        weighted = self._with_base_date(met, group).join(self._base_people, ["resp_id", "cum_base_date"])
+        weighted = self._with_base_weight(met, group)
         bands = parse_bands(["1+", *self.request.bands])
         curves = build_up(cells.select(*carried, *self.splits).distinct(), weighted, [*group, *self.splits], bands)
         curves = curves.withColumns({"cum_step": F.col("step"), "cum_reach": F.col(f"cum_reach_{Band(1).slug}")})
@@ -196,8 +204,7 @@ class _Measurement:
             sums[f"cum_reach{suffix}"] = sum_where(inside, "weight")
             sums[f"cum_contacts{suffix}"] = sum_where(inside, F.expr("weight * count"))
         reached = (
-            self._with_base_date(counts, self.attributes)
-            .join(self._base_people, ["resp_id", "cum_base_date"])
+            self._with_base_weight(counts, self.attributes)
             .groupBy(*self.keys)
             .agg(*[value.alias(name) for name, value in sums.items()])
         )

@@ -1,4 +1,4 @@
-"""The only places where data is broadcast or collected, each behind a check of its size."""
+"""Broadcasting lookups and collecting metadata, each behind a check of its size."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F

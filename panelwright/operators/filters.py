@@ -3,12 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
 from panelwright.functions.predicates import NamedPredicates, Predicate, condition
 
+MAX_LABEL_BITS = 63
+
 
 def checked_where(frame: DataFrame, predicate: Predicate) -> DataFrame:
     """``where`` that rejects a malformed filter or an unknown attribute before any data is read."""
@@ -27,18 +29,33 @@ def with_labels(frame: DataFrame, column: str, groups: NamedPredicates) -> DataF
 
     Overlapping audiences, places or bands then come out of one aggregation instead of one job each.
     """
+    labels = [F.when(condition(predicate), F.lit(name)) for name, predicate in groups.items()]
+    return _with_groups(frame, column, groups, F.explode(F.array(*labels))).where(F.col(column).isNotNull())
+
+
+def with_label_bits(frame: DataFrame, column: str, groups: NamedPredicates) -> DataFrame:
+    """Note a row's groups as the bits of one number, so that it can be shuffled before it is repeated."""
+    if len(groups) > MAX_LABEL_BITS:
+        raise RequestError(f"name at most {MAX_LABEL_BITS} groups for {column} at a time")
+    bits = [F.when(condition(predicate), 1 << bit).otherwise(0) for bit, predicate in enumerate(groups.values())]
+    return _with_groups(frame, column, groups, sum(bits, F.lit(0).cast("bigint")))
+
+
+def labels_from_bits(frame: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    return with_labels(frame, column, {name: f"getbit(`{column}`, {bit}) = 1" for bit, name in enumerate(names)})
+
+
+def for_each(frame: DataFrame, column: str, labels: Iterable[object]) -> DataFrame:
+    """Repeat each row once per label, so that a report also shows its empty cells."""
+    return frame.withColumn(column, F.explode(F.lit(list(labels))))
+
+
+def _with_groups(frame: DataFrame, column: str, groups: NamedPredicates, value: Column) -> DataFrame:
     if not groups:
         raise RequestError(f"name at least one group for {column}")
-    labels = [F.when(condition(predicate), F.lit(name)) for name, predicate in groups.items()]
     try:
-        labelled = frame.withColumn(column, F.explode(F.array(*labels)))
+        return frame.withColumn(column, value)
     except AnalysisException as error:
         raise RequestError(
             f"cannot form the {column} groups {dict(groups)}; available attributes: {', '.join(frame.columns)}"
         ) from error
-    return labelled.where(F.col(column).isNotNull())
-
-
-def for_each(frame: DataFrame, column: str, labels: Iterable[object]) -> DataFrame:
-    """Repeat each row once per label, so that a report also shows its empty cells."""
-    return frame.withColumn(column, F.explode(F.lit(list(labels))))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.errors import RequestError
 from panelwright.functions.dates import Day, Days
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among
 from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.filters import checked_where, with_labels
+from panelwright.operators.filters import checked_where, labels_from_bits, with_label_bits
 from panelwright.operators.intervals import (
     Daypart,
     clip_to_dayparts,
@@ -129,7 +130,7 @@ class Television:
         It has the greatest household weight among its members that day, and the attributes of the eldest.
         """
         members = self.panel.rows.select(*PERSON_DAY, "household_id")
-        sessions = self.sessions.join(members, PERSON_DAY).withColumn("resp_id", F.col("household_id"))
+        sessions = thinned(self.sessions).join(members, PERSON_DAY).withColumn("resp_id", F.col("household_id"))
         households = self.panel.rows.groupBy("household_id", "research_date").agg(
             F.max("household_weight").alias("weight"),
             *[F.max_by(name, F.struct("age", "resp_id")).alias(name) for name in ("day_type", *PERSON_ATTRIBUTES)],
@@ -158,17 +159,27 @@ class Television:
         the panel joins to it, and days are added up, without another shuffle.
         """
         contexts = contexts or {}
-        keys = [*PERSON_DAY, "channel_id"]
-        wanted = all_of(None if unrecognised else "channel_id IS NOT NULL", near_dayparts(dayparts) if dayparts else None)
-        spans = longest_per_start(self.sessions.where(wanted), [*keys, *(CONTEXT_ATTRIBUTES if contexts else by)])
-        spans = spans.repartition(*PERSON_DAY)
+        if taken := set(contexts) & set(self.sessions.columns):
+            raise RequestError(f"sets of sessions need a name of their own, not {', '.join(taken)}")
+        keys = [*PERSON_DAY, "channel_id", *by, *contexts]
+        wanted = all_of(
+            None if unrecognised else "channel_id IS NOT NULL", near_dayparts(dayparts) if dayparts else None
+        )
+        spans = self.sessions.where(wanted)
+        for column, sets in contexts.items():
+            spans = with_label_bits(spans, column, sets)
+        spans = longest_per_start(spans, keys).repartition(*PERSON_DAY)
         for column, sets in contexts.items():
-            spans = with_labels(spans, column, sets)
-        keys += [*by, *contexts]
+            spans = labels_from_bits(spans, column, sets)
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
         return clip_to_dayparts(spans, dayparts) if dayparts else spans
 
 
+def thinned(sessions: DataFrame) -> DataFrame:
+    """Sessions that cover the same viewing but are safe to join by person and day, whatever a meter repeated."""
+    return longest_per_start(sessions, [*PERSON_DAY, "channel_id", *CONTEXT_ATTRIBUTES])
+
+
 def daily_seconds(spans: DataFrame, *keys: str) -> DataFrame:
     """One row per person, day and ``keys`` with the ``seconds`` viewed."""
     return spans.groupBy(*PERSON_DAY, *keys).agg(F.sum(length()).alias("seconds"))

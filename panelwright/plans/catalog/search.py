@@ -14,7 +14,7 @@ from panelwright.operators.reshape import stack_labelled
 from panelwright.operators.television import CONTEXT_ATTRIBUTES
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable
 from panelwright.sources.storage import StoragePath
 from panelwright.sources.tables import read_table
 
@@ -33,7 +33,7 @@ SAMPLE_SEARCHES = (
 )
 
 
-@published
+@publishable
 def media_catalog_search(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +56,7 @@ def media_catalog_search(
     return found.withColumn("page_no", F.ceil(F.col("place") / page_size).cast("int"))
 
 
-@published
+@publishable
 def survey_metadata_search(
     spark: SparkSession, data_dir: str, *, searches: Sequence[EntrySearch] = SAMPLE_SEARCHES
 ) -> DataFrame:
@@ -64,7 +64,7 @@ def survey_metadata_search(
     return find_entries(read_table(spark, data_dir, "survey_dict"), searches)
 
 
-@published
+@publishable
 def attribute_value_catalog(
     spark: SparkSession, data_dir: str, *, attributes: Sequence[str] = (), texts: Sequence[str] = ()
 ) -> DataFrame:
@@ -92,7 +92,7 @@ def attribute_value_catalog(
     )
 
 
-@published
+@publishable
 def media_rule_search(spark: SparkSession, data_dir: str, *, texts: Sequence[str] = ()) -> DataFrame:
     """List the collection rules of products whose names, themes, host or app code contain one of the texts."""
     tree = ["holding", "resource_name", "object_id", "object_name"]

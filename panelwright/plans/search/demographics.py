@@ -16,10 +16,11 @@ from panelwright.operators.search import (
     SearchLog,
     SearchScope,
     require_searched,
+    volume_by,
     with_sample_gate,
 )
 from panelwright.plans.inputs import open_search
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, publishable, published
 
 SEXES = ("female", "male")
 # A larger group of brands gets a fixed label in place of their names.
@@ -28,7 +29,7 @@ MAX_NAMED_BRANDS = 5
 _BRAND_MONTH = ["search_month", "category", "brand"]
 
 
-@published
+@publishable
 def search_sample_gate(
     spark: SparkSession, data_dir: str, *, scope: SearchScope = SearchScope(), min_sample: float = GATE_SAMPLE
 ) -> DataFrame:
@@ -127,7 +128,8 @@ def search_brand_group_profile(
     brands = F.sort_array(F.collect_list("brand"))
     names = F.when(F.size(brands) <= MAX_NAMED_BRANDS, F.array_join(brands, ", "))
     labels = (
-        searches.join(search.socdem, SUBJECT_MONTH, "left_semi")
+        volume_by(searches, "category", "brand", "subject_id")
+        .join(search.socdem, SUBJECT_MONTH)
         .select(*month, "brand")
         .distinct()
         .groupBy(*month)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import sum_where
 from panelwright.operators.search import GATE_MONTHS, SUBJECT_MONTH
 from panelwright.plans.inputs import open_search
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable
 
 
-@published
+@publishable
 def search_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's rows that reports would drop, and list the brands and categories without data."""
     search = open_search(spark, data_dir)

@@ -10,7 +10,7 @@ from panelwright.functions.numbers import margin, percent, round_half_up, thousa
 from panelwright.operators.reshape import pivot_report
 from panelwright.operators.search import SearchScope, brand_shares, require_searched, unsearched, volume_by
 from panelwright.plans.inputs import open_search
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, publishable, published
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def search_brand_share(spark: SparkSession, data_dir: str, *, scope: SearchScope
     return scope.of_brands(brand_shares(searches)).drop("volume")
 
 
-@published
+@publishable
 def search_master_brand_trend(
     spark: SparkSession, data_dir: str, *, scope: SearchScope = SearchScope()
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from panelwright.operators.survey import (
 )
 from panelwright.plans.inputs import open_survey
 from panelwright.plans.survey.profiles import WOMEN_25_50
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, publishable, published
 
 MEN_25_44 = sex_and_age("MALE", 25, 44)
 ANY_BRAND = "ANY_BRAND"
@@ -56,7 +56,7 @@ def survey_pooled_usage(
     )
 
 
-@published
+@publishable
 def survey_pooled_brand_reach(
     spark: SparkSession,
     data_dir: str,
@@ -77,7 +77,7 @@ def survey_pooled_brand_reach(
     return cells.selectExpr("project_category AS category", "question", "brand", "sample_n", "universe", "col_per AS reach_per")
 
 
-@published
+@publishable
 def survey_pooled_distribution(
     spark: SparkSession,
     data_dir: str,

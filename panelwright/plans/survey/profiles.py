@@ -31,7 +31,7 @@ from panelwright.operators.survey import (
     with_nets,
 )
 from panelwright.plans.inputs import open_survey
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, publishable, published
 from panelwright.sources.storage import checkpoint
 
 WOMEN_25_50 = sex_and_age("FEMALE", 25, 50)
@@ -57,7 +57,7 @@ FREQUENCY_NETS = {"WEEKLY_PLUS": ("DAILY", "WEEKLY"), "MONTHLY_PLUS": ("DAILY",
 BANNER_MEASURES = (*COLUMN_MEASURES, "row_per", "affinity")
 
 
-@published
+@publishable
 def survey_target_base(
     spark: SparkSession,
     data_dir: str,

@@ -12,13 +12,13 @@ from panelwright.operators.filters import checked_where
 from panelwright.operators.survey import RESPONDENT, Target
 from panelwright.plans.inputs import open_survey
 from panelwright.plans.survey.trends import WOMEN
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable
 
 # A typed score is a whole number that fits an int; spaces around it do not matter.
 SCORE_PATTERN = r"\A *[+-]?[0-9]{1,9} *\z"
 
 
-@published
+@publishable
 def survey_response_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +57,7 @@ def survey_response_matrix(
     )
 
 
-@published
+@publishable
 def survey_observed_combinations(spark: SparkSession, data_dir: str, *, keep: Predicate = None) -> DataFrame:
     """List the category, brand and question combinations that were answered, to choose report items from.
 
@@ -82,7 +82,7 @@ def survey_observed_combinations(spark: SparkSession, data_dir: str, *, keep: Pr
     return checked_where(named.select(*combinations.columns, "category", "brand", "question"), keep)
 
 
-@published
+@publishable
 def survey_project_questions(spark: SparkSession, data_dir: str, *, project_ids: Sequence[int] = ()) -> DataFrame:
     """List the questions that were answered in each project and profile, in the main part or a boost."""
     survey = open_survey(spark, data_dir)

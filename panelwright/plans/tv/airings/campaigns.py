@@ -18,11 +18,11 @@ from panelwright.operators.exposure import contacts, sessions_during
 from panelwright.operators.filters import checked_where, for_each
 from panelwright.operators.panel import ADULTS, WOMEN, aged
 from panelwright.operators.reshape import stack, unpivot_report
-from panelwright.operators.television import PLATFORMS, PLAYBACKS, Television, TvScope
+from panelwright.operators.television import PLATFORMS, PLAYBACKS, Television, TvScope, thinned
 from panelwright.plans.inputs import open_airings
 from panelwright.plans.tv.airings.spots import REAL
 from panelwright.sources.progress import run_steps
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable, published
 from panelwright.sources.storage import checkpoint, job_folder
 
 CONTACT_BANDS = ("1+", "3+", "5+", "1-3", "4-7", "8-20")
@@ -86,7 +86,7 @@ def tv_campaign_frequency(
     return campaigns.select("advertiser", "audience", F.inline(band_rows(figures, bands)))
 
 
-@published
+@publishable
 def tv_frequency_curve(
     spark: SparkSession,
     data_dir: str,
@@ -105,7 +105,7 @@ def tv_frequency_curve(
     return curves.dropna(subset="advertiser").select("advertiser", "airing_id", *statistics)
 
 
-@published
+@publishable
 def tv_nbd_reach(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), filters: AiringFilter = REAL, audience: Predicate = None
 ) -> DataFrame:
@@ -115,7 +115,7 @@ def tv_nbd_reach(
     return campaigns.where(F.col("cum_reach_per") > 0).withColumnsRenamed(names)
 
 
-@published
+@publishable
 def tv_nbd_frequency_model(
     spark: SparkSession,
     data_dir: str,
@@ -161,7 +161,8 @@ def tv_platform_playback_reach(
 
     @cache
     def relevant_viewing() -> Television:
-        return log.tv.of_sessions(checkpoint(log.tv.panel.present(sessions_during(log.tv.sessions, airings))))
+        sessions = thinned(sessions_during(log.tv.sessions, airings))
+        return log.tv.of_sessions(checkpoint(log.tv.panel.present(sessions)))
 
     def measure(names: list[str]) -> DataFrame:
         sets = {name: all_of(platforms[scenarios[name][0]], playbacks[scenarios[name][1]]) for name in names}

@@ -23,7 +23,7 @@ from panelwright.operators.ordering import top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
 from panelwright.operators.television import PLACES, PLAYBACKS, TvScope
 from panelwright.plans.inputs import open_airings
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable, published
 
 REAL = AiringFilter(spots=REAL_SPOTS)
 SPOT_TARGETS = {
@@ -61,7 +61,7 @@ def tv_spot_report(
     return log.select("spot").select("airing_id", *lists).join(spots, "airing_id")
 
 
-@published
+@publishable
 def tv_spot_products(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), filters: AiringFilter = REAL
 ) -> DataFrame:

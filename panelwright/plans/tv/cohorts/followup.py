@@ -33,7 +33,8 @@ def tv_viewer_cohort_followup(
     """Save each channel's early viewers and non-viewers, then report their later daily reach of every channel.
 
     Candidates are chosen on the first date. Audiences are saved as ``<channel id>/VIEWERS`` and
-    ``<channel id>/NON_VIEWERS``; the scope's channels are the seeds.
+    ``<channel id>/NON_VIEWERS``; the scope's channels are the seeds. They are listed beside the
+    report, and deleted again unless an ``audience_store`` is named to keep them in.
     """
     tv = open_television(spark, data_dir, scope)
     is_later = _after_first_days(tv.panel, seed_days)
@@ -53,7 +54,11 @@ def tv_viewer_cohort_followup(
     cells = _per_audience(saved, stack([habits, presence]), "cohort")
     everyone = value_at(F.col("channel_id").isNull(), "later", "audience")
     report = cells.select("seed_channel_id", "cohort", "channel_id", "members", percent("later", everyone).alias("av_reach_per"))
-    return Report(report.where(F.col("channel_id").isNotNull()), lambda stored: {"audiences": store.listing()})
+    return Report(
+        report.dropna(subset="channel_id"),
+        lambda stored: {"audiences": store.listing()},
+        afterwards=lambda: None if audience_store else store.delete(store.names()),
+    )
 
 
 @published

@@ -14,7 +14,7 @@ from panelwright.operators.viewers import ViewerRequest, select_viewers, tiers_b
 from panelwright.plans.inputs import open_airings, open_television
 from panelwright.registry import job
 from panelwright.sources.audiences import SavedAudiences
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable
 from panelwright.sources.storage import StoragePath, checkpoint
 
 # Spark's quantile summary misses a rank by at most one part in this many.
@@ -29,7 +29,7 @@ STEADY_NEWS_VIEWERS = ViewerRequest(
 )
 
 
-@published
+@publishable
 def tv_viewer_selection(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +51,7 @@ def tv_viewer_selection(
     return people
 
 
-@published
+@publishable
 def tv_viewer_tiers_by_duration(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), tiers: int = 5
 ) -> DataFrame:
@@ -60,7 +60,7 @@ def tv_viewer_tiers_by_duration(
     return tiered.select("resp_id", F.col("seconds").alias("viewed_s"), "running_s", "tier")
 
 
-@published
+@publishable
 def tv_viewer_tier_limits(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), percentiles: Sequence[int] = (20, 40, 60, 80)
 ) -> DataFrame:

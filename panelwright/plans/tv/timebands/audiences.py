@@ -20,7 +20,7 @@ from panelwright.operators.television import TvScope, daily_seconds, is_viewer
 from panelwright.operators.timebands import ReachCondition, TimebandRequest, timeband_report
 from panelwright.operators.tv_overlap import Axis, TvOverlapRequest, tv_overlap_report
 from panelwright.plans.inputs import open_television
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, publishable, published
 from panelwright.sources.tables import read_table
 
 SIZED_AUDIENCES = {
@@ -177,7 +177,7 @@ def tv_duplication(
     return Report(overlap, matrix)
 
 
-@published
+@publishable
 def tv_viewing_runs(spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope()) -> DataFrame:
     """Merge raw meter sessions into uninterrupted runs of one channel, counting the distinct sessions in each."""
     tv = open_television(spark, data_dir, scope)

@@ -18,7 +18,7 @@ from panelwright.operators.sweep import viewing_per_band
 from panelwright.operators.television import PLACES, TvScope, daily_seconds, is_viewer
 from panelwright.operators.timebands import TimebandRequest, timeband_report
 from panelwright.plans.inputs import open_television
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable, published
 
 DAYPARTS = {
     "WHOLE_DAY": WHOLE_DAY,
@@ -54,7 +54,7 @@ def tv_hourly_curve(
     return curve.withColumn("time_band", whole_units("time_band", 10000)).withColumnRenamed("time_band", "tv_hour")
 
 
-@published
+@publishable
 def tv_minute_ratings(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), audience: Predicate = None, minutes: int = 1
 ) -> DataFrame:

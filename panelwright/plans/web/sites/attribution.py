@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.dates import Days
 from panelwright.operators.attribution import attribute_contacts
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable
 from panelwright.sources.tables import read_table
 
 
-@published
+@publishable
 def web_rule_attribution(spark: SparkSession, data_dir: str, *, days: Days = Days()) -> DataFrame:
     """Assign raw addresses and app codes to media products by the collection rules valid on their day."""
     contacts = read_table(spark, data_dir, "web_contact").where(days.cover("ts", "TIMESTAMP_NTZ"))

@@ -14,7 +14,7 @@ from panelwright.operators.reshape import each_attribute
 from panelwright.operators.web import USE_SETS, WebScope
 from panelwright.operators.web_audience import WebRequest, web_report
 from panelwright.plans.inputs import open_web
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable, published
 
 CITIES = "city IS NOT NULL"
 GEOGRAPHIES = {"COUNTRY": None, "CITIES": CITIES}
@@ -85,7 +85,7 @@ def web_target_geo_audience(
     return web_report(open_web(spark, data_dir, scope), request)
 
 
-@published
+@publishable
 def web_engagement(spark: SparkSession, data_dir: str, *, scope: WebScope = WebScope()) -> DataFrame:
     """Measure each resource's time spent, its part of all time online, active days and mean age."""
     return web_report(open_web(spark, data_dir, scope), WebRequest(ENGAGEMENT_FIGURES))

@@ -17,7 +17,7 @@ from panelwright.operators.web_audience import WebRequest, reach_figures, web_re
 from panelwright.plans.inputs import open_web
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.part_table import PartTable
-from panelwright.sources.reports import published
+from panelwright.sources.reports import publishable, published
 from panelwright.sources.storage import checkpoint, job_folder
 
 AUDIENCE_FIGURES = ("reach_000", "reach_per", "sample_n", "ots_000", "frequency", "grp", "adr_000", "adr_per")
@@ -104,7 +104,7 @@ def web_theme_reach(
     return reach_figures(web, cells, cell, ["reach_000", "reach_per", "adr_000"])
 
 
-@published
+@publishable
 def web_reach_estimate(
     spark: SparkSession, data_dir: str, *, scope: WebScope = WebScope(), summary_store: str | None = None
 ) -> DataFrame:

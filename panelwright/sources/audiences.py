@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
+from panelwright.operators.bounds import collect_bounded
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import StoragePath
 
+MAX_AUDIENCES = 1_000_000
+
 
 class SavedAudiences:
     def __init__(self, folder: StoragePath) -> None:
@@ -27,6 +30,9 @@ class SavedAudiences:
     def listing(self) -> DataFrame:
         return self._table.read().groupBy("audience").agg(F.count("*").alias("members"))
 
+    def names(self) -> list[str]:
+        return sorted(row.audience for row in collect_bounded(self._table.parts(), MAX_AUDIENCES, "saved audiences"))
+
     def delete(self, names: Sequence[str]) -> None:
         if names:
             self._table.delete(F.col("audience").isin(list(names)))

@@ -25,6 +25,7 @@ class Report:
     """A ``table`` in long form, and a ``layout`` that turns it into named sheets.
 
     If the table also has rows or columns that only the sheets need, ``result`` picks what the job returns.
+    ``when_empty`` is a warning for a table without rows, and ``afterwards`` runs once all is written.
     """
 
     table: DataFrame
@@ -32,6 +33,10 @@ class Report:
     result: Callable[[DataFrame], DataFrame] = lambda table: table
     when_empty: str | None = None
     text_format: TextFormat = TextFormat()
+    afterwards: Callable[[], None] = lambda: None
+
+
+Builder = Callable[..., DataFrame | Report]
 
 
 def conditions_text(conditions: object, indent: int | None = 2) -> str:
@@ -72,35 +77,45 @@ def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, o
             report.text_format.write(sheet, str(folder / "sheets" / name))
     write_conditions(folder, conditions)
     log.info("report written to %s", folder)
+    report.afterwards()
     return report.result(stored)
 
 
-def published(build: Callable[..., DataFrame | Report]) -> Callable[..., DataFrame]:
+def published(build: Builder) -> Callable[..., DataFrame]:
     """Turn a function that builds a report into a job that also writes it.
 
     The job takes one more keyword, ``output``: a folder that holds no report yet, by default a new
     one under ``spark.checkpoint.dir``. The arguments are recorded as the report's conditions.
     ``job.plan(...)`` gives the same result as a lazy DataFrame without writing a report.
     """
+    return _report_job(build, always_write=True)
+
+
+def publishable(build: Builder) -> Callable[..., DataFrame]:
+    """Like :func:`published`, for results that mostly feed further work: only an ``output`` gets them written."""
+    return _report_job(build, always_write=False)
+
+
+def _report_job(build: Builder, always_write: bool) -> Callable[..., DataFrame]:
     signature = inspect.signature(build)
 
-    def report_of(*args: object, **kwargs: object) -> Report:
-        built = build(*args, **kwargs)
+    def report_of(spark: SparkSession, data_dir: str, options: Mapping[str, object]) -> Report:
+        built = build(spark, data_dir, **options)
         return built if isinstance(built, Report) else Report(built)
 
-    def plan(*args: object, **kwargs: object) -> DataFrame:
-        report = report_of(*args, **kwargs)
+    def plan(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+        report = report_of(spark, data_dir, options)
         return report.result(report.table)
 
     @functools.wraps(build)
     def run(spark: SparkSession, data_dir: str, *, output: str | None = None, **options: object) -> DataFrame:
-        arguments = signature.bind(spark, data_dir, **options)
-        arguments.apply_defaults()
-        conditions = {name: value for name, value in arguments.arguments.items() if value is not spark}
+        if output is None and not always_write:
+            return plan(spark, data_dir, **options)
         folder = job_folder(spark, output, build.__name__)
-        if output is not None and (folder / "table").exists():
+        if (folder / "table").exists():
             raise RequestError(f"{folder} already holds a report, and reports are never overwritten")
-        return write_report(report_of(spark, data_dir, **options), folder, {"job": build.__name__, **conditions})
+        conditions = {"job": build.__name__, "data_dir": data_dir, **(build.__kwdefaults__ or {}), **options}
+        return write_report(report_of(spark, data_dir, options), folder, conditions)
 
     output_option = inspect.Parameter("output", inspect.Parameter.KEYWORD_ONLY, default=None, annotation=str | None)
     run.__signature__ = signature.replace(
