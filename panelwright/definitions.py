@@ -17,5 +17,6 @@ def sql_definition(job: Callable) -> str | None:
     if not own.is_file():
         return None
     statement = own.read_text(encoding="utf-8")
-    shared = [file.read_text(encoding="utf-8").strip() for folder in folders if (file := folder / "shared.sql").is_file()]
-    return "WITH " + ",\n".join(shared) + f"\nSELECT * FROM (\n{statement})" if shared else statement
+    shared = [folder / "shared.sql" for folder in folders]
+    expressions = ",\n".join(file.read_text(encoding="utf-8").strip() for file in shared if file.is_file())
+    return f"WITH {expressions}\nSELECT * FROM (\n{statement})" if expressions else statement

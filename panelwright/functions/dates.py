@@ -66,10 +66,8 @@ class Days:
 
         ``literal`` is the column's SQL type, so that the comparison can be pushed into the file scan.
         """
-        spans = [
-            F.expr(f"{column} >= {literal} '{as_date(first)}' AND {column} < {literal} '{as_date(last)}' + INTERVAL 1 DAY")
-            for first, last in self.ranges
-        ]
+        bounds = [[f"{literal} '{as_date(day)}'" for day in ends] for ends in self.ranges]
+        spans = [f"{column} >= {first} AND {column} < {last} + INTERVAL 1 DAY" for first, last in bounds]
         return all_of(
             any_of(*spans) if spans else None,
             (F.weekday(column) + 1).isin(list(self.weekdays)) if self.weekdays else None,

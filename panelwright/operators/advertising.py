@@ -17,6 +17,7 @@ from panelwright.operators.web import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES, Web
 
 AREA_TYPES = ("campaign", "network")
 HIT_ATTRIBUTES = ("tag_name", "partner", "area_type", "country", "province", "city", "device", "usetype")
+COUNTER_SLICES = ("research_date", *CALENDAR_FIELDS, *OBJECT_ATTRIBUTES["ad"], *HIT_ATTRIBUTES)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class CounterRequest:
         if self.days.day_types:
             raise RequestError("day types belong to the panel and cannot select tag firings")
         require_known("area type", self.area_types, AREA_TYPES)
-        require_known("slice", self.slices, ["research_date", *CALENDAR_FIELDS, *OBJECT_ATTRIBUTES["ad"], *HIT_ATTRIBUTES])
+        require_known("slice", self.slices, COUNTER_SLICES)
 
 
 def counter_report(contacts: DataFrame, catalog: DataFrame, request: CounterRequest) -> DataFrame:

@@ -34,6 +34,7 @@ _DELIVERED = "coalesce(sum(try_divide(reached, population)), 0)"
 
 
 def airing_report(log: AiringLog, request: AiringRequest) -> DataFrame:
+    """The request's keys and statistics. Only the sums that its formulas mention are computed."""
     parts = [_Measurement(log, request, slot, chosen) for slot, chosen in request.statistics_by_slot().items()]
     keys = parts[0].keys
     joined = reduce(lambda left, right: attach_totals(left, right, keys), [part.report() for part in parts])
@@ -68,8 +69,8 @@ class _Measurement:
             return (self._with_curves(cells) if cumulative else cells).select(*self.keys, *self.statistics.columns())
 
         modelled = any("nbd_" in name for name in cumulative)
-        aggregates = Statistics(daily | ({"delivered": _DELIVERED} if modelled else {}))
-        groups = self._daily_sums(aggregates.inputs).groupBy(*self.keys).agg(F.count("*"), *aggregates.columns())
+        aggregates = Statistics({"quantity": "count(*)"} | daily | ({"delivered": _DELIVERED} if modelled else {}))
+        groups = self._daily_sums(aggregates.inputs).groupBy(*self.keys).agg(*aggregates.columns())
         if cumulative:
             groups = self._with_cumulative_sums(groups)
         if modelled:
@@ -103,7 +104,8 @@ class _Measurement:
         sums = {name: aggregate for name, aggregate in _SEEN_SUMS.items() if name in needed}
         cells = _in_every_group(self.airings, self.request.contexts)
         if "sales_viewed" in needed:
-            viewing = self.tv.described(viewing).withColumn("sales_weight", F.when(in_buying_audience(), F.col("weight")))
+            sales_weight = F.when(in_buying_audience(), F.col("weight"))
+            viewing = self.tv.described(viewing).withColumn("sales_weight", sales_weight)
             cells = self._with_sales_population(cells)
             if self.cut.segments or self.cut.base is not None:
                 # A channel's buying audience stays whole, whichever people the report is about.
@@ -130,7 +132,11 @@ class _Measurement:
         return joined.fillna(0, list(sums))
 
     def _with_daily_population(self, cells: DataFrame) -> DataFrame:
-        sums = {"population": "sum(target_weight)", "base_population": "sum(weight)", "panelists": "count_if(target_weight > 0)"}
+        sums = {
+            "population": "sum(target_weight)",
+            "base_population": "sum(weight)",
+            "panelists": "count_if(target_weight > 0)",
+        }
         population = (
             self.cut.segment(self.panel.rows)
             .groupBy(F.col("research_date").alias("slot_date"), *self.cut.segments)
@@ -182,6 +188,7 @@ class _Measurement:
         return attach_totals(self._with_base_date(cells, group), population, keys)
 
     def _with_curves(self, cells: DataFrame) -> DataFrame:
+        """Add what each airing's campaign has accumulated up to and including it."""
         group = [name for name in self.request.campaign if name in self.attributes]
         carried = list(dict.fromkeys([*AIRING_ORDER, *group]))
         slots = self.airings.select(*carried, "slot").distinct()
@@ -193,6 +200,7 @@ class _Measurement:
         return self._with_base_population(join_cells(cells, curves, [*carried, *self.splits]), group)
 
     def _with_cumulative_sums(self, groups: DataFrame) -> DataFrame:
+        """Add each group's reach and contacts at base-day weights, in all and per band of contacts."""
         counts = (
             contacts(self.panel.present(self._spans), self.airings, self.contexts, self.attributes)
             .groupBy("resp_id", *self.contexts, *self.attributes)
@@ -208,11 +216,15 @@ class _Measurement:
             .groupBy(*self.keys)
             .agg(*[value.alias(name) for name, value in sums.items()])
         )
-        return self._with_base_population(attach_totals(groups, reached, self.keys).fillna(0, list(sums)), self.attributes)
+        with_reach = attach_totals(groups, reached, self.keys).fillna(0, list(sums))
+        return self._with_base_population(with_reach, self.attributes)
 
     def _with_model(self, groups: DataFrame) -> DataFrame:
         mean, shape = F.col("delivered"), F.col("shape")
-        bands = {f"cum_model_reach_{band.slug}": band_probability(band, mean, shape) for band in parse_bands(self.request.bands)}
+        bands = {
+            f"cum_model_reach_{band.slug}": band_probability(band, mean, shape)
+            for band in parse_bands(self.request.bands)
+        }
         fitted = with_contact_model(groups).withColumns(bands)
         return fitted.withColumnsRenamed({name: f"cum_{name}" for name in ("delivered", "shape", "model_reach")})
 

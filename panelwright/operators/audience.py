@@ -51,6 +51,10 @@ class Statistics:
     def inputs(self) -> set[str]:
         return names_in(self.formulas.values())
 
+    @property
+    def use_totals(self) -> bool:
+        return any(name.startswith("total_") for name in self.inputs)
+
     def columns(self) -> list[Column]:
         return [F.expr(formula).alias(name) for name, formula in self.formulas.items()]
 
@@ -85,7 +89,8 @@ class Breakdown:
         people = [name for name in slices if name in PERSON_ATTRIBUTES]
         time = [name for name in slices if name in TIME_ATTRIBUTES]
         media = [name for name in slices if name not in (*people, *time)]
-        return cls(media, people, time, {column: named for column, named in (groups or {}).items() if named}, base, target)
+        in_use = {column: named for column, named in (groups or {}).items() if named}
+        return cls(media, people, time, in_use, base, target)
 
     @property
     def segments(self) -> list[str]:
@@ -95,6 +100,10 @@ class Breakdown:
     def keys(self) -> list[str]:
         return [*self.segments, *self.time, *self.media]
 
+    def keys_apart_from(self, objects: Sequence[str]) -> list[str]:
+        """The keys that a cell has in common with its total."""
+        return [key for key in self.keys if key not in (*objects, "is_total")]
+
     def segment(self, people: DataFrame) -> DataFrame:
         """Keep rows of the base, once per named group, with a ``target_weight`` that is 0 outside the target."""
         checked_where(people, self.target)
@@ -164,6 +173,23 @@ class AudienceSums:
             sums = join_cells(cells, sums, self.cut.keys).fillna(0, list(self.needed & set(sums.columns)))
         return self.with_population(sums)
 
+    def with_population(self, sums: DataFrame) -> DataFrame:
+        """Add the needed denominators: sums over the panel, and the calendar's numbers of periods and days."""
+        counts = {name: name for name in ("periods", *[f"days_on_{weekday}" for weekday in EVERY_WEEKDAY])}
+        grains = self._grains({**self.population_measures, **counts})
+        if not grains:
+            return sums
+        keys = [*self.cut.segments, *self.cut.time]
+        population = (
+            self.cut.segment(self.panel.people_of(self._periods(grains)))
+            .groupBy(*keys)
+            .agg(
+                *self._aggregates(grains, self.population_measures),
+                *self._aggregates(grains, counts, "max(if({}, {}, NULL))"),
+            )
+        )
+        return attach_totals(sums, population, keys)
+
     def _wanted(self, grain: str, measures: Mapping[str, str]) -> dict[str, str]:
         named = {f"{grain}_{name}": measure for name, measure in measures.items()}
         return {name: measure for name, measure in named.items() if {name, f"total_{name}"} & self.needed}
@@ -192,7 +218,8 @@ class AudienceSums:
 
     def _add_up(self, rows: DataFrame, grains: Sequence[str], per_person: Mapping[str, Column] | None) -> DataFrame:
         people = self.cut.segment(rows.withColumns(dict(per_person or {})))
-        return people.groupBy(*self.cut.keys).agg(F.count("*"), *self._aggregates(grains, self.measures))
+        sums = self._aggregates(grains, self.measures)
+        return people.groupBy(*self.cut.keys).agg(*sums) if sums else people.select(*self.cut.keys).distinct()
 
     def _days_and_whole(self, activity: DataFrame) -> DataFrame:
         """Daily sums ride along with each person's totals, which saves shuffling the person-days again."""
@@ -215,22 +242,6 @@ class AudienceSums:
             )
         )
 
-    def with_population(self, sums: DataFrame) -> DataFrame:
-        counts = {name: name for name in ("periods", *[f"days_on_{weekday}" for weekday in EVERY_WEEKDAY])}
-        grains = self._grains({**self.population_measures, **counts})
-        if not grains:
-            return sums
-        keys = [*self.cut.segments, *self.cut.time]
-        population = (
-            self.cut.segment(self.panel.people_of(self._periods(grains)))
-            .groupBy(*keys)
-            .agg(
-                *self._aggregates(grains, self.population_measures),
-                *self._aggregates(grains, counts, "max(if({}, {}, NULL))"),
-            )
-        )
-        return attach_totals(sums, population, keys)
-
 
 def with_total_cell(
     activity: DataFrame, objects: Sequence[str], selected: Predicate, in_total: Predicate

@@ -34,7 +34,8 @@ class Finish:
             raise RequestError("unique and top rows need an order")
 
     def apply(self, report: DataFrame, statistics: Sequence[str]) -> DataFrame:
-        require_known("column", [*self.order, *self.unique, *self.top_per, *filter(None, [self.columns])], report.columns)
+        named = [*self.order, *self.unique, *self.top_per, *([self.columns] if self.columns else [])]
+        require_known("column", named, report.columns)
         cell = [name for name in report.columns if name not in statistics]
         ranking = [*sort_keys(self.order), *cell]
         if self.min_sample is not None:

@@ -39,9 +39,6 @@ class Hours:
             return F.lit(True)
         return calendar_field("weekday").isin(list(self.weekdays))
 
-    def seconds_within(self, start: Column, end: Column) -> Column:
-        return F.greatest(F.least(end, F.lit(self.end_s)) - F.greatest(start, F.lit(self.start_s)), F.lit(0))
-
 
 Daypart = Sequence[Hours]
 WHOLE_DAY = (Hours(),)
@@ -101,7 +98,8 @@ def clip_to_dayparts(intervals: DataFrame, dayparts: Mapping[str, Daypart]) -> D
         for hours in daypart
     ]
     others = [name for name in intervals.columns if name not in ("start_s", "end_s")]
-    return intervals.select(*others, F.inline(F.array(*parts))).where(F.col("end_s") > F.col("start_s"))
+    clipped = intervals.withColumn("part", F.explode(F.array(*parts)) if len(parts) > 1 else parts[0])
+    return clipped.select(*others, "part.*").where(F.col("end_s") > F.col("start_s"))
 
 
 def bands_touched(start: Column, end: Column, seconds: int | Column) -> Column:

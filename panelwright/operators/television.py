@@ -137,11 +137,6 @@ class Television:
         )
         return self._with(sessions, households.withColumnRenamed("household_id", "resp_id"))
 
-    def _with(self, sessions: DataFrame, panel_rows: DataFrame) -> "Television":
-        other = copy.copy(self)
-        other.sessions, other.panel = sessions, self.panel.with_rows(panel_rows)
-        return other
-
     def spans(
         self,
         *,
@@ -174,6 +169,11 @@ class Television:
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
         return clip_to_dayparts(spans, dayparts) if dayparts else spans
 
+    def _with(self, sessions: DataFrame, panel_rows: DataFrame) -> "Television":
+        other = copy.copy(self)
+        other.sessions, other.panel = sessions, self.panel.with_rows(panel_rows)
+        return other
+
 
 def thinned(sessions: DataFrame) -> DataFrame:
     """Sessions that cover the same viewing but are safe to join by person and day, whatever a meter repeated."""

@@ -1,0 +1,61 @@
+"""The clock axis of a TV report, and how long its cells are."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from panelwright.functions.dates import EVERY_WEEKDAY
+from panelwright.operators.audience import POPULATION_MEASURES
+from panelwright.operators.intervals import Daypart, Hours
+
+# Hours may differ by weekday, so the panel's weight is also summed for each weekday on its own.
+WEEKDAY_POPULATION_MEASURES = {
+    f"{name}_on_{weekday}": f"if(weekday(base_date) + 1 = {weekday}, {POPULATION_MEASURES[name]}, 0)"
+    for name in ("population", "base_population")
+    for weekday in EVERY_WEEKDAY
+}
+
+# A cell's seconds on each weekday are multiplied by one of these sums to give a rating's denominator:
+# ``airtime`` by the number of such days, ``capacity`` by the audience's weight on them.
+_LENGTH_FACTORS = {
+    "airtime": "day_days_on_{}",
+    "capacity": "day_population_on_{}",
+    "base_capacity": "day_base_population_on_{}",
+}
+
+
+@dataclass(frozen=True)
+class TimeGrid:
+    """Dayparts, told apart by ``daypart`` if there are several, and optionally regular bands (``band_start``)."""
+
+    dayparts: Mapping[str, Daypart]
+    band_seconds: int | None = None
+
+    def seconds_that_day(self) -> Column:
+        """The length of a row's cell on its ``research_date``."""
+        return self._seconds_times(lambda weekday: f"int(weekday(research_date) + 1 = {weekday})")
+
+    def lengths(self, needed: set[str]) -> dict[str, Column]:
+        return {name: self._seconds_times(factor.format) for name, factor in _LENGTH_FACTORS.items() if name in needed}
+
+    @staticmethod
+    def sums_behind_lengths(needed: set[str]) -> set[str]:
+        factors = [factor for name, factor in _LENGTH_FACTORS.items() if name in needed]
+        return {factor.format(weekday) for factor in factors for weekday in EVERY_WEEKDAY}
+
+    def _seconds_times(self, factor: Callable[[int], str]) -> Column:
+        def product(hours: Hours) -> str:
+            return f"bigint({self._seconds(hours)}) * ({' + '.join(map(factor, sorted(set(hours.weekdays))))})"
+
+        totals = {name: F.expr(" + ".join(map(product, daypart))) for name, daypart in self.dayparts.items()}
+        if len(totals) == 1:
+            return next(iter(totals.values()))
+        return F.coalesce(*[F.when(F.col("daypart") == name, total) for name, total in totals.items()])
+
+    def _seconds(self, hours: Hours) -> str:
+        if not self.band_seconds:
+            return str(hours.end_s - hours.start_s)
+        end = f"least(band_start + {self.band_seconds}, {hours.end_s})"
+        return f"greatest({end} - greatest(band_start, {hours.start_s}), 0)"

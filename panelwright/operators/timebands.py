@@ -1,15 +1,14 @@
 """TV figures for stretches of the clock: ratings, shares, reach, time spent and affinity."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.bands import parse_bands
-from panelwright.functions.clock import DAY_END, DAY_START, clock_number
+from panelwright.functions.clock import clock_number
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of
 from panelwright.operators.audience import (
     POPULATION_MEASURES,
@@ -17,10 +16,9 @@ from panelwright.operators.audience import (
     Breakdown,
     Statistics,
     beside_total,
-    names_in,
     with_total_cell,
 )
-from panelwright.operators.intervals import WHOLE_DAY, Daypart, Hours, cut_into_bands, length
+from panelwright.operators.intervals import WHOLE_DAY, Daypart, cut_into_bands, length
 from panelwright.operators.panel import PERSON_DAY
 from panelwright.operators.television import (
     CHANNEL_ATTRIBUTES,
@@ -29,6 +27,7 @@ from panelwright.operators.television import (
     TOTAL_TYPES,
     Television,
 )
+from panelwright.operators.time_grid import WEEKDAY_POPULATION_MEASURES, TimeGrid
 
 # ``airtime`` is the cell's seconds over all its days, and ``capacity`` those times the audience's weight.
 TIMEBAND_STATISTICS = {
@@ -66,13 +65,6 @@ TIMEBAND_STATISTICS = {
     "ttv_atv_reach": "try_divide(total_day_viewed / 60, total_day_reach)",
 }
 
-# What multiplies the seconds of some hours: their number of days, or the audience's weight on those days.
-_LENGTH_FACTORS: Mapping[str, Callable[[Hours], str]] = {
-    "airtime": lambda hours: f"bigint({_weekdays(hours, ' + ', 'day_days_on_')})",
-    "capacity": lambda hours: f"day_population_on_{_weekdays(hours)}",
-    "base_capacity": lambda hours: f"day_base_population_on_{_weekdays(hours)}",
-}
-
 
 @dataclass(frozen=True)
 class ReachCondition:
@@ -132,9 +124,8 @@ class TimebandRequest:
         if self.dayparts and tuple(self.time_band) != WHOLE_DAY:
             raise RequestError("give either a time band or named dayparts")
 
-    @property
-    def hours(self) -> Mapping[str, Daypart]:
-        return self.dayparts or {"": self.time_band}
+    def grid(self) -> TimeGrid:
+        return TimeGrid(self.dayparts or {"": self.time_band}, self.band_minutes and 60 * self.band_minutes)
 
     def breakdown(self) -> Breakdown:
         media = ["channel_id", *CHANNEL_ATTRIBUTES, *CONTEXT_ATTRIBUTES]
@@ -142,8 +133,9 @@ class TimebandRequest:
 
 
 def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
+    """The request's keys and statistics, from a single pass over the viewing."""
     statistics = Statistics.choose(request.statistics, TIMEBAND_STATISTICS)
-    cut = request.breakdown()
+    needed, grid, cut = statistics.inputs, request.grid(), request.breakdown()
     channel_slices = [name for name in cut.media if name not in CONTEXT_ATTRIBUTES]
     named = [*(["daypart"] if request.dayparts else []), *request.contexts]
     bands = ["band_start"] if request.band_minutes else []
@@ -151,81 +143,58 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
     if request.households:
         tv = tv.as_households()
 
-    with_total = request.total_row or any(name.startswith("total_") for name in statistics.inputs)
-    available = _cell_seconds(request, lambda hours: f"int(weekday(research_date) + 1 IN ({_weekdays(hours, ', ')}))")
     activity = (
-        _viewing_cells(tv, request, channel_slices, with_total)
+        _viewing_cells(tv, request, channel_slices, request.total_row or statistics.use_totals)
         .groupBy(*PERSON_DAY, *cut.media)
         .agg(F.sum(length()).alias("seconds"), F.max(length()).alias("longest"))
-        .withColumn("available", available)
-    )
-    sums = _sums(tv, request, cut, activity, statistics.inputs)
-    sums = beside_total(sums, [key for key in cut.keys if key not in (*channel_slices, "is_total")], statistics.inputs)
-    return (sums if request.total_row else sums.where(~F.col("is_total"))).select(
-        *named,
-        *cut.groups,
-        *[clock_number(name).alias("time_band") for name in bands],
-        *request.slices,
-        *statistics.columns(),
     )
+    amounts, per_person = {"seconds": F.sum("seconds")}, {}
+    if request.reach_condition:
+        activity = activity.withColumn("available", grid.seconds_that_day())
+        amounts |= {"longest": F.max("longest"), "available": F.sum("available")}
+        per_person["reached"] = request.reach_condition.met()
+    sums = AudienceSums(
+        tv.panel,
+        cut,
+        amounts,
+        viewing_measures("reached") if per_person else viewing_measures(),
+        needed | grid.sums_behind_lengths(needed),
+        POPULATION_MEASURES | WEEKDAY_POPULATION_MEASURES,
+        request.one_base_date,
+    ).of(activity, per_person)
+
+    cells = beside_total(sums.withColumns(grid.lengths(needed)), cut.keys_apart_from(channel_slices), needed)
+    shown = cells if request.total_row else cells.where("NOT is_total")
+    time_band = [clock_number(name).alias("time_band") for name in bands]
+    return shown.select(*named, *cut.groups, *time_band, *request.slices, *statistics.columns())
+
+
+def viewing_measures(reached: str = f"seconds >= {REACH_SECONDS}") -> dict[str, str]:
+    """What one person's day, week, month or whole period adds to each sum."""
+    return {
+        "viewed": "target_weight * seconds",
+        "base_viewed": "weight * seconds",
+        "age_viewed": "target_weight * seconds * age",
+        "reach": f"if({reached}, target_weight, 0)",
+        "base_reach": f"if({reached}, weight, 0)",
+        "viewers": f"int({reached} AND target_weight > 0)",
+    }
 
 
 def _viewing_cells(tv: Television, request: TimebandRequest, channel_slices: list[str], with_total: bool) -> DataFrame:
     """Viewing spans, once for every report cell that they count in."""
+    grid = request.grid()
     spans = tv.spans(
-        dayparts=request.hours,
+        dayparts=grid.dayparts,
         contexts=request.contexts,
         by=[name for name in request.slices if name in CONTEXT_ATTRIBUTES],
         unrecognised=with_total and request.total_type == "TV_SET",
         as_runs=bool(request.reach_condition and request.reach_condition.consecutive),
     )
-    if request.band_minutes:
-        spans = cut_into_bands(spans, request.band_minutes * 60)
+    if grid.band_seconds:
+        spans = cut_into_bands(spans, grid.band_seconds)
     if tv.scope.channels is not None or request.total_type == "THEMATIC" or set(channel_slices) - {"channel_id"}:
         spans = tv.described(spans).withColumn("theme", F.array_distinct("themes"))
     selected = all_of("channel_id IS NOT NULL", tv.scope.channels)
     cells = with_total_cell(spans, channel_slices, selected, TOTAL_TYPES[request.total_type] if with_total else "false")
     return cells.withColumn("theme", F.explode_outer("theme")) if "theme" in channel_slices else cells
-
-
-def _sums(tv: Television, request: TimebandRequest, cut: Breakdown, activity: DataFrame, needed: set[str]) -> DataFrame:
-    """The audience's sums, and the lengths of cells whose hours may differ from weekday to weekday."""
-    reached = "reached" if request.reach_condition else f"seconds >= {REACH_SECONDS}"
-    measures = {
-        "viewed": "target_weight * seconds",
-        "base_viewed": "weight * seconds",
-        "age_viewed": "target_weight * seconds * age",
-        "reach": f"if({reached}, target_weight, 0)",
-        "base_reach": f"if({reached}, weight, 0)",
-        "viewers": f"int({reached} AND target_weight > 0)",
-    }
-    all_hours = [hours for daypart in request.hours.values() for hours in daypart]
-    population = dict(POPULATION_MEASURES)
-    for hours, name in product(all_hours, ("population", "base_population")):
-        on_weekdays = f"weekday(base_date) + 1 IN ({_weekdays(hours, ', ')})"
-        population[f"{name}_on_{_weekdays(hours)}"] = f"if({on_weekdays}, {POPULATION_MEASURES[name]}, 0)"
-    factors = {name: factor for name, factor in _LENGTH_FACTORS.items() if name in needed}
-    needed = needed | names_in(factor(hours) for factor, hours in product(factors.values(), all_hours))
-
-    amounts = {"seconds": F.sum("seconds"), "longest": F.max("longest"), "available": F.sum("available")}
-    sums = AudienceSums(tv.panel, cut, amounts, measures, needed, population, request.one_base_date)
-    cells = sums.of(activity, request.reach_condition and {"reached": request.reach_condition.met()})
-    return cells.withColumns({name: _cell_seconds(request, factor) for name, factor in factors.items()})
-
-
-def _weekdays(hours: Hours, separator: str = "", prefix: str = "") -> str:
-    return separator.join(f"{prefix}{weekday}" for weekday in sorted(set(hours.weekdays)))
-
-
-def _cell_seconds(request: TimebandRequest, factor: Callable[[Hours], str]) -> Column:
-    """Add up, over the hours of a row's daypart, their seconds inside its time band times a SQL ``factor``."""
-    start, end = F.lit(DAY_START), F.lit(DAY_END)
-    if request.band_minutes:
-        start, end = F.col("band_start"), F.col("band_start") + request.band_minutes * 60
-    totals = {
-        name: sum(hours.seconds_within(start, end) * F.expr(factor(hours)) for hours in daypart)
-        for name, daypart in request.hours.items()
-    }
-    if not request.dayparts:
-        return totals[""]
-    return F.coalesce(*[F.when(F.col("daypart") == name, total) for name, total in totals.items()])

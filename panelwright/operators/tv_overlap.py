@@ -1,5 +1,6 @@
 """How far the audiences of two sets of channels and hours are the same people."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -17,6 +18,8 @@ from panelwright.operators.overlap import shared_sums
 from panelwright.operators.television import Television, daily_seconds, is_viewer
 from panelwright.sources.storage import checkpoint
 
+_GRAINS = ["day", "whole"]
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -27,6 +30,10 @@ class Axis:
     by_channel: bool = True
     band_minutes: int | None = None
 
+    def labels(self, side: str) -> dict[str, Column]:
+        time_band = {f"time_band_{side}": clock_number("band_start")} if self.band_minutes else {}
+        return {f"channel_{side}": F.col("channel_id"), **time_band}
+
 
 @dataclass(frozen=True)
 class TvOverlapRequest:
@@ -42,47 +49,46 @@ def tv_overlap_report(tv: Television, request: TvOverlapRequest) -> DataFrame:
 
     ``cum_`` figures count people over the whole period, ``av_`` figures on one and the same day.
     """
-    axes = {"a": request.a, "b": request.b}
-
-    def per_side(values: dict[str, Column]) -> Column:
-        return F.when(F.col("daypart") == "a", values["a"]).otherwise(values["b"])
+    a, b = request.a.labels("a"), request.b.labels("b")
+    rows = checkpoint(_viewers(tv, request)).withColumns(a | b)
+    on_a = F.col("daypart") == "a"
+    own_reach = rows.where(on_a).groupBy(*a).agg(*[F.sum(grain).alias(f"a_{grain}") for grain in _GRAINS])
+    cells = matrix_frame(own_reach, rows.where(~on_a).select(*b).distinct())
+    shared = shared_sums(
+        rows.where("day + whole > 0"),
+        ["resp_id", "period_id"],
+        F.when(on_a, F.struct(*a)),
+        F.when(~on_a, F.struct(*b)),
+        _GRAINS,
+    )
+    matrix = join_cells(cells, shared, [*a, *b]).fillna(0.0, _GRAINS)
+    return matrix.select(
+        *a,
+        *b,
+        thousands("whole").alias("cum_dupl_000"),
+        percent("whole", "a_whole").alias("cum_dupl_per"),
+        ratio(thousands("day"), len(tv.panel.dates)).alias("av_dupl_000"),
+        percent("day", "a_day").alias("av_dupl_per"),
+    )
 
-    spans = tv.selected(tv.spans(dayparts={side: axis.time_band for side, axis in axes.items()}))
-    if any(axis.channels is not None for axis in axes.values()):
-        wanted = per_side({side: condition(axis.channels) for side, axis in axes.items()})
-        spans = checked_where(tv.described(spans), wanted)
-    band = per_side({side: F.lit((axis.band_minutes or 0) * 60 or DAY_SECONDS) for side, axis in axes.items()})
-    channel = per_side({side: F.when(F.lit(axis.by_channel), F.col("channel_id")) for side, axis in axes.items()})
-    cell = ["daypart", "channel_id", "band_start"]
-    activity = daily_seconds(cut_into_bands(spans, band).withColumn("channel_id", channel), *cell)
 
-    periods = tv.panel.periods(["day", "whole"])
-    people = checked_where(person_periods(activity, tv.panel, periods, cell, {"seconds": F.sum("seconds")}), request.base)
-    weights = {grain: F.when(is_viewer() & (F.col("grain") == grain), F.col("weight")).otherwise(0.0) for grain in ("day", "whole")}
-    rows = checkpoint(people.withColumns(weights).select("resp_id", "period_id", *cell, *weights))
+def _viewers(tv: Television, request: TvOverlapRequest) -> DataFrame:
+    """Per person, period and cell of either side, their weight in that grain if they viewed long enough."""
 
-    def labels(side: str) -> dict[str, Column]:
-        time_band = {f"time_band_{side}": clock_number("band_start")} if axes[side].band_minutes else {}
-        return {f"channel_{side}": F.col("channel_id"), **time_band}
+    def per_side(value: Callable[[Axis], object]) -> Column:
+        return F.when(F.col("daypart") == "a", value(request.a)).otherwise(value(request.b))
 
-    def on(side: str) -> Column:
-        return F.when(F.col("daypart") == side, F.struct(*[value.alias(name) for name, value in labels(side).items()]))
-
-    def axis_cells(side: str, *sums: Column) -> DataFrame:
-        own = rows.where(F.col("daypart") == side).withColumns(labels(side))
-        return own.groupBy(*labels(side)).agg(*sums) if sums else own.select(*labels(side)).distinct()
-
-    keys = [*labels("a"), *labels("b")]
-    shared = shared_sums(rows.where("day + whole > 0"), ["resp_id", "period_id"], on("a"), on("b"), list(weights))
-    frame = matrix_frame(axis_cells("a", F.sum("day").alias("a_day"), F.sum("whole").alias("a_whole")), axis_cells("b"))
-    return (
-        join_cells(frame, shared, keys)
-        .fillna(0.0, list(weights))
-        .select(
-            *keys,
-            thousands("whole").alias("cum_dupl_000"),
-            percent("whole", "a_whole").alias("cum_dupl_per"),
-            ratio(thousands("day"), len(tv.panel.dates)).alias("av_dupl_000"),
-            percent("day", "a_day").alias("av_dupl_per"),
-        )
-    )
+    spans = tv.selected(tv.spans(dayparts={"a": request.a.time_band, "b": request.b.time_band}))
+    if request.a.channels is not None or request.b.channels is not None:
+        spans = checked_where(tv.described(spans), per_side(lambda axis: condition(axis.channels)))
+    pieces = cut_into_bands(spans, per_side(lambda axis: 60 * axis.band_minutes if axis.band_minutes else DAY_SECONDS))
+    channel = F.when(per_side(lambda axis: axis.by_channel), F.col("channel_id"))
+    cell = ["daypart", "channel_id", "band_start"]
+    activity = daily_seconds(pieces.withColumn("channel_id", channel), *cell)
+
+    people = person_periods(activity, tv.panel, tv.panel.periods(_GRAINS), cell, {"seconds": F.sum("seconds")})
+    weights = [
+        F.when(is_viewer() & (F.col("grain") == grain), F.col("weight")).otherwise(0.0).alias(grain)
+        for grain in _GRAINS
+    ]
+    return checked_where(people, request.base).select("resp_id", "period_id", *cell, *weights)

@@ -1,184 +1,25 @@
 """Audience figures of sites, apps and online ads: reach, contacts, time, affinity and scales."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelwright.errors import RequestError, require_known
-from panelwright.functions.bands import Band, parse_bands
 from panelwright.functions.dates import EVERY_WEEKDAY
 from panelwright.functions.numbers import margin
-from panelwright.functions.predicates import NamedPredicates, Predicate, condition
-from panelwright.operators.audience import (
-    AudienceSums,
-    Breakdown,
-    Statistics,
-    beside_total,
-    names_in,
-    with_total_cell,
-)
+from panelwright.functions.predicates import condition
+from panelwright.operators.audience import AudienceSums, Breakdown, Statistics, beside_total, names_in, with_total_cell
 from panelwright.operators.filters import checked_where, with_labels
 from panelwright.operators.panel import GRAINS, PERSON_DAY
 from panelwright.operators.sessions import gap_slot, merge_sessions, time_span
-from panelwright.operators.web import (
-    CONTACT_ATTRIBUTES,
-    OBJECT_ATTRIBUTES,
-    Web,
-    daily_visits,
-    distinct_themes,
-    regrouped,
-    visit_amounts,
-)
-
-# What one person's day, week, month or whole period adds to each sum.
-WEB_MEASURES = {
-    "reach": "target_weight",
-    "base_reach": "weight",
-    "visitors": "int(target_weight > 0)",
-    "ots": "target_weight * contacts",
-    "minutes": "target_weight * seconds / 60",
-    "days": "target_weight * days",
-    "age": "target_weight * age",
-    "exclusive_reach": "if(only_object, target_weight, 0)",
-    "exclusive_ots": "if(only_object, target_weight * contacts, 0)",
-    "exclusive_use_reach": "if(only_use, target_weight, 0)",
-    "exclusive_use_ots": "if(only_use, target_weight * contacts, 0)",
-}
-
-# ``total_`` sums cover the whole internet and ``group_`` sums all the objects in the report.
-WEB_STATISTICS = {
-    "universe_000": "whole_population / 1000",
-    "panel_n": "whole_panel",
-    "sample_n": "whole_visitors",
-    "reach_000": "whole_reach / 1000",
-    "reach_per": "try_divide(100 * whole_reach, whole_population)",
-    "internet_reach_per": "try_divide(100 * whole_reach, total_whole_reach)",
-    "ots_000": "whole_ots / 1000",
-    "frequency": "try_divide(whole_ots, whole_reach)",
-    "grp": "try_divide(100 * whole_ots, whole_population)",
-    "sov_per": "try_divide(100 * whole_ots, group_whole_ots)",
-    "days_reached": "try_divide(whole_days, whole_reach)",
-    "weekly_days_reached": "try_divide(week_days, week_reach)",
-    "mean_age": "try_divide(whole_age, whole_reach)",
-    "affinity": "try_divide(100 * whole_reach * whole_base_population, whole_base_reach * whole_population)",
-    "affinity_adr": "try_divide(100 * day_reach * day_base_population, day_base_reach * day_population)",
-    "affinity_internet": "try_divide(100 * whole_reach * total_whole_base_reach, whole_base_reach * total_whole_reach)",
-    "affinity_adr_internet": "try_divide(100 * day_reach * total_day_base_reach, day_base_reach * total_day_reach)",
-    "exclusive_reach_000": "whole_exclusive_reach / 1000",
-    "exclusive_ots_000": "whole_exclusive_ots / 1000",
-    "exclusive_use_reach_000": "whole_exclusive_use_reach / 1000",
-    "exclusive_use_ots_000": "whole_exclusive_use_ots / 1000",
-    # Reach, OTS and frequency of the average day, week and month: adr, ado, adf, awr and so on.
-    **{
-        name: formula
-        for grain in ("day", "week", "month")
-        for name, formula in {
-            f"a{grain[0]}r_000": f"{grain}_reach / {grain}_periods / 1000",
-            f"a{grain[0]}r_per": f"try_divide(100 * {grain}_reach, {grain}_population)",
-            f"a{grain[0]}o_000": f"{grain}_ots / {grain}_periods / 1000",
-            f"a{grain[0]}f": f"try_divide({grain}_ots, {grain}_reach)",
-        }.items()
-    },
-    # Time spent and attention, over the period and per day.
-    **{
-        name: formula
-        for prefix, grain in (("", "whole"), ("daily_", "day"))
-        for name, formula in {
-            f"{prefix}minutes_per_person": f"try_divide({grain}_minutes, {grain}_population)",
-            f"{prefix}minutes_per_user": f"try_divide({grain}_minutes, {grain}_reach)",
-            f"{prefix}attention_per": f"try_divide(100 * {grain}_minutes, total_{grain}_minutes)",
-            f"{prefix}group_attention_per": f"try_divide(100 * {grain}_minutes, group_{grain}_minutes)",
-        }.items()
-    },
-}
-
-# Visitors can be banded by contacts, active days, minutes on the mean day, or seconds of a session.
-SCALES = ("contacts", "days", "minutes", "session")
-
-
-@dataclass(frozen=True)
-class WebRequest:
-    """A report on the ``media`` or ``ad`` side, with a row for every cell that has contacts.
-
-    ``slices`` are attributes of objects, contacts, people or dates; products without a resource are
-    left out of a report by resource. ``audiences``, ``geographies``, ``use_sets`` and
-    ``object_groups`` add named slices that may overlap. Affinities compare ``target`` with the
-    scope's panel. ``seed`` keeps only the users of some products. ``scales`` offers statistics per
-    band, such as ``contacts_3_plus_reach_000`` for ``{"contacts": ["3+"]}``. ``total_row`` shows the
-    whole internet as a row without an object.
-    """
-
-    statistics: Sequence[str]
-    slices: Sequence[str] = ("resource_name",)
-    side: str = "media"
-    target: Predicate = None
-    audiences: NamedPredicates = field(default_factory=dict)
-    geographies: NamedPredicates = field(default_factory=dict)
-    use_sets: NamedPredicates = field(default_factory=dict)
-    object_groups: NamedPredicates = field(default_factory=dict)
-    scales: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    seed: Predicate = None
-    total_row: bool = False
-
-    def __post_init__(self) -> None:
-        require_known("side", [self.side], OBJECT_ATTRIBUTES)
-        require_known("scale", self.scales, SCALES)
-        if any(name.startswith("exclusive_use") for name in self.statistics) and "usetype" not in self.slices:
-            raise RequestError("exclusive use needs the slice usetype")
-        Statistics.choose(self.statistics, self.available())
-        self.breakdown()
-
-    def breakdown(self) -> Breakdown:
-        media = [*OBJECT_ATTRIBUTES[self.side], *CONTACT_ATTRIBUTES[self.side]]
-        groups = {"audience": self.audiences, "geography": self.geographies}
-        return Breakdown.of_slices(self.slices, media, groups, target=self.target)
-
-    def bands(self) -> list[tuple[str, Band]]:
-        return [(scale, band) for scale, labels in self.scales.items() for band in parse_bands(labels)]
-
-    def available(self) -> dict[str, str]:
-        statistics = dict(WEB_STATISTICS)
-        for scale, band in self.bands():
-            name = f"{scale}_{band.slug}"
-            statistics[f"{name}_sample_n"] = f"whole_{name}_visitors"
-            statistics[f"{name}_reach_000"] = f"whole_{name}_reach / 1000"
-            statistics[f"{name}_reach_per"] = f"try_divide(100 * whole_{name}_reach, whole_population)"
-            if scale == "session":
-                statistics[f"{name}_adr_000"] = f"day_{name}_reach / day_periods / 1000"
-                statistics[f"{name}_sessions"] = f"day_{name}_sessions"
-        return statistics
+from panelwright.operators.web import OBJECT_ATTRIBUTES, Web, daily_visits, distinct_themes, regrouped, visit_amounts
+from panelwright.operators.web_request import WEB_MEASURES, WEB_STATISTICS, WebRequest
 
 
 def web_report(web: Web, request: WebRequest) -> DataFrame:
-    statistics = Statistics.choose(request.statistics, request.available())
-    needed = statistics.inputs
-    cut = request.breakdown()
-    named = [column for column, sets in (("use_set", request.use_sets), ("object_group", request.object_groups)) if sets]
-    cut = replace(cut, media=[*cut.media, *named, "is_total"])
-    objects = [name for name in cut.media if name in (*OBJECT_ATTRIBUTES[request.side], "object_group")]
-
-    measures = {
-        name: measure
-        for name, measure in (WEB_MEASURES | _scale_measures(web, request, cut)).items()
-        if any({f"{grain}_{name}", f"total_{grain}_{name}"} & needed for grain in GRAINS)
-    }
-    uses = names_in(measures.values())
-    sessions = {f"sessions_{band.slug}": band for _, band in request.bands() if f"sessions_{band.slug}" in uses}
-    with_total = request.total_row or any(name.startswith("total_") for name in needed)
-    counted = bool(sessions or uses & {"contacts", "seconds"})
-    activity = _activity(web, request, cut.media, objects, with_total, counted, sessions)
-
-    amounts = visit_amounts() | {name: F.sum(name) for name in sessions}
-    flags = {name: flag for name, flag in _exclusivity(cut.media, objects).items() if name in uses}
-    sums = AudienceSums(web.panel, cut, amounts, measures, needed).of(activity, flags)
-    others = [key for key in cut.keys if key not in (*objects, "is_total")]
-    sums = beside_total(sums, others, needed).withColumns(
-        {name: margin(name.removeprefix("group_"), *others, "is_total") for name in needed if name.startswith("group_")}
-    )
-    shown = sums if request.total_row else sums.where(~F.col("is_total"))
-    return shown.select(*cut.groups, *named, *request.slices, *statistics.columns())
+    """The request's keys and statistics. Only the sums that its formulas mention are computed."""
+    return _Measurement(web, request).report()
 
 
 def reach_figures(web: Web, activity: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -188,74 +29,105 @@ def reach_figures(web: Web, activity: DataFrame, by: Sequence[str], names: Seque
     return sums.of(activity).select(*by, *statistics.columns())
 
 
-def _activity(
-    web: Web,
-    request: WebRequest,
-    cell: Sequence[str],
-    objects: Sequence[str],
-    with_total: bool,
-    counted: bool,
-    sessions: Mapping[str, Band],
-) -> DataFrame:
-    """One row per person, day and report cell. Contacts shrink before they are repeated for several cells."""
-    keep = "resource_name IS NOT NULL" if "resource_name" in cell else None
-    contacts = web.contacts(request.side, counted=counted, keep=keep)
-    lists = {}
-    if "theme" in cell:
-        lists["theme"] = distinct_themes()
-    if request.object_groups:
-        names = [F.when(condition(members), name) for name, members in request.object_groups.items()]
-        lists["object_group"] = F.array_compact(F.array(*names))
-    detail = [name for name in cell if name not in ("use_set", "is_total")]
-
-    if not (with_total or lists or request.use_sets or sessions):
-        return _of_seed(web, request, daily_visits(contacts.where("selected"), detail)).withColumn("is_total", F.lit(False))
-
-    detail = [*dict.fromkeys([*detail, "selected", *(["usetype"] if request.use_sets else [])])]
-    visits = daily_visits(contacts.withColumns(lists), [*detail, *([gap_slot()] if sessions else [])], *time_span())
-    cells = with_total_cell(
-        _of_seed(web, request, visits).repartition(*PERSON_DAY), objects, "selected", None if with_total else "false"
-    )
-    for name in lists:
-        cells = cells.withColumn(name, F.explode_outer(name)).where(F.col("is_total") | F.col(name).isNotNull())
-    if request.use_sets:
-        cells = with_labels(cells, "use_set", request.use_sets)
-    if sessions:
-        cells = merge_sessions(cells, [*PERSON_DAY, *cell])
-    return regrouped(cells, cell, *[F.count_if(band.holds("seconds")).alias(name) for name, band in sessions.items()])
-
-
-def _of_seed(web: Web, request: WebRequest, visits: DataFrame) -> DataFrame:
-    if request.seed is None:
-        return visits
-    seed_days = checked_where(web.contacts("media"), request.seed).select(*PERSON_DAY).distinct()
-    return visits.join(web.panel.present(seed_days).select("resp_id").distinct(), "resp_id", "left_semi")
-
-
-def _scale_measures(web: Web, request: WebRequest, cut: Breakdown) -> dict[str, str]:
-    measures = {}
-    for scale, band in request.bands():
-        name = f"{scale}_{band.slug}"
-        if scale == "session":
-            inside = f"sessions_{band.slug} > 0"
-            measures[f"{name}_sessions"] = f"if(target_weight > 0, sessions_{band.slug}, 0)"
-        elif scale == "minutes":
-            dates = " + ".join(f"days_on_{weekday}" for weekday in EVERY_WEEKDAY) if cut.time else len(web.panel.dates)
-            inside = band.sql(f"try_divide(seconds, 60 * ({dates}))", high_included=False)
-        else:
-            inside = band.sql(scale)
-        measures[f"{name}_reach"] = f"if({inside}, target_weight, 0)"
-        measures[f"{name}_visitors"] = f"int({inside} AND target_weight > 0)"
-    return measures
-
-
-def _exclusivity(cell: Sequence[str], objects: Sequence[str]) -> dict[str, Column]:
-    """Whether a person used no other object of the report, and whether they used this one in no other way."""
-
-    def person_across(varying: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy("resp_id", "period_id", *[name for name in cell if name not in varying])
-
-    return {
-        "only_object": F.count("*").over(person_across(objects)) == 1,
-        "only_use": F.col("usetype").isNotNull() & (F.count("usetype").over(person_across(["usetype"])) == 1),
-    }
+class _Measurement:
+    def __init__(self, web: Web, request: WebRequest) -> None:
+        self.web, self.request = web, request
+        self.statistics = Statistics.choose(request.statistics, request.available())
+        self.needed = self.statistics.inputs
+        self.with_total = request.total_row or self.statistics.use_totals
+
+        sets = {"use_set": request.use_sets, "object_group": request.object_groups}
+        self.named = [column for column, groups in sets.items() if groups]
+        cut = request.breakdown()
+        self.cut = replace(cut, media=[*cut.media, *self.named, "is_total"])
+        self.objects = [name for name in self.cut.media if name in (*OBJECT_ATTRIBUTES[request.side], "object_group")]
+
+        self.measures = {
+            name: measure
+            for name, measure in (WEB_MEASURES | self._scale_measures()).items()
+            if any({f"{grain}_{name}", f"total_{grain}_{name}"} & self.needed for grain in GRAINS)
+        }
+        self.uses = names_in(self.measures.values())
+        bands = {f"sessions_{band.slug}": band for _, band in request.bands()}
+        self.session_bands = {name: band for name, band in bands.items() if name in self.uses}
+
+    def report(self) -> DataFrame:
+        amounts = visit_amounts() | {name: F.sum(name) for name in self.session_bands}
+        flags = {name: flag for name, flag in self._exclusivity().items() if name in self.uses}
+        sums = AudienceSums(self.web.panel, self.cut, amounts, self.measures, self.needed).of(self._activity(), flags)
+
+        others = self.cut.keys_apart_from(self.objects)
+        group_sums = sorted(name for name in self.needed if name.startswith("group_"))
+        cells = beside_total(sums, others, self.needed).withColumns(
+            {name: margin(name.removeprefix("group_"), *others, "is_total") for name in group_sums}
+        )
+        shown = cells if self.request.total_row else cells.where("NOT is_total")
+        return shown.select(*self.cut.groups, *self.named, *self.request.slices, *self.statistics.columns())
+
+    def _activity(self) -> DataFrame:
+        """One row per person, day and report cell. Contacts shrink before they are repeated for several cells."""
+        cell, use_sets, lists = self.cut.media, self.request.use_sets, self._object_lists()
+        counted = bool(self.session_bands or self.uses & {"contacts", "seconds"})
+        keep = "resource_name IS NOT NULL" if "resource_name" in cell else None
+        contacts = self.web.contacts(self.request.side, counted=counted, keep=keep)
+        for members in self.request.object_groups.values():
+            checked_where(contacts, members)
+
+        detail = [name for name in cell if name not in ("use_set", "is_total")]
+        if not (self.with_total or lists or use_sets or self.session_bands):
+            return self._of_seed(daily_visits(contacts.where("selected"), detail)).withColumn("is_total", F.lit(False))
+
+        detail = list(dict.fromkeys([*detail, "selected", *(["usetype"] if use_sets else [])]))
+        slots = [gap_slot()] if self.session_bands else []
+        visits = self._of_seed(daily_visits(contacts.withColumns(lists), [*detail, *slots], *time_span()))
+        cells = with_total_cell(visits.repartition(*PERSON_DAY), self.objects, "selected", F.lit(self.with_total))
+        for name in lists:
+            cells = cells.withColumn(name, F.explode_outer(name)).where(f"is_total OR {name} IS NOT NULL")
+        if use_sets:
+            cells = with_labels(cells, "use_set", use_sets)
+        if self.session_bands:
+            cells = merge_sessions(cells, [*PERSON_DAY, *cell])
+        sessions = [F.count_if(band.holds("seconds")).alias(name) for name, band in self.session_bands.items()]
+        return regrouped(cells, cell, *sessions)
+
+    def _object_lists(self) -> dict[str, Column]:
+        """The slices in which one object can have several values."""
+        lists = {"theme": distinct_themes()} if "theme" in self.cut.media else {}
+        if self.request.object_groups:
+            names = [F.when(condition(members), name) for name, members in self.request.object_groups.items()]
+            lists["object_group"] = F.array_compact(F.array(*names))
+        return lists
+
+    def _of_seed(self, visits: DataFrame) -> DataFrame:
+        if self.request.seed is None:
+            return visits
+        seed_days = checked_where(self.web.contacts("media"), self.request.seed).select(*PERSON_DAY).distinct()
+        return visits.join(self.web.panel.present(seed_days).select("resp_id").distinct(), "resp_id", "left_semi")
+
+    def _scale_measures(self) -> dict[str, str]:
+        measures = {}
+        for scale, band in self.request.bands():
+            name = f"{scale}_{band.slug}"
+            if scale == "session":
+                inside = f"sessions_{band.slug} > 0"
+                measures[f"{name}_sessions"] = f"if(target_weight > 0, sessions_{band.slug}, 0)"
+            elif scale == "minutes":
+                own_dates = " + ".join(f"days_on_{weekday}" for weekday in EVERY_WEEKDAY)
+                dates = own_dates if self.cut.time else len(self.web.panel.dates)
+                inside = band.sql(f"try_divide(seconds, 60 * ({dates}))", high_included=False)
+            else:
+                inside = band.sql(scale)
+            measures[f"{name}_reach"] = f"if({inside}, target_weight, 0)"
+            measures[f"{name}_visitors"] = f"int({inside} AND target_weight > 0)"
+        return measures
+
+    def _exclusivity(self) -> dict[str, Column]:
+        """Whether a person used no other object of the report, and whether they used this one in no other way."""
+
+        def person_across(varying: Sequence[str]) -> WindowSpec:
+            return Window.partitionBy("resp_id", "period_id", *[name for name in self.cut.media if name not in varying])
+
+        return {
+            "only_object": F.count("*").over(person_across(self.objects)) == 1,
+            "only_use": F.col("usetype").isNotNull() & (F.count("usetype").over(person_across(["usetype"])) == 1),
+        }

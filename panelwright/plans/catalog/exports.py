@@ -48,14 +48,14 @@ def tv_schedule_export(
     """Export the airing log with day-first dates and times on the TV clock, and a table of its conditions."""
     log = open_airings(spark, data_dir, scope)
     titles = log.airings.selectExpr("airing_id AS title_source", "title AS program_title")
-    is_program = F.col("kind") == "program"
+    title = F.expr("CASE WHEN kind = 'program' THEN title WHEN program_airing_id IS NOT NULL THEN program_title END")
     # Airings without a programme look themselves up, which keeps them from piling up under one null key.
     airings = log.airings.withColumn("title_source", F.coalesce("program_airing_id", "airing_id"))
     rows = log.tv.described(airings.join(titles, "title_source", "left")).select(
         "airing_id",
         "channel",
         "kind",
-        F.when(is_program, F.col("title")).when(F.col("program_airing_id").isNotNull(), F.col("program_title")).alias("title"),
+        title.alias("title"),
         F.date_format("research_date", "dd.MM.yyyy").alias("date_text"),
         clock_text("start_s").alias("start_text"),
         clock_text("end_s").alias("end_text"),

@@ -72,7 +72,7 @@ def attribute_value_catalog(
 
     ``row_count`` is the number of stored rows with that value, or for product attributes of listed products.
     """
-    require_known("attribute", attributes, dict.fromkeys(name for names in FILTER_ATTRIBUTES.values() for name in names))
+    require_known("attribute", attributes, sorted(set().union(*FILTER_ATTRIBUTES.values())))
     values = {}
     for table, offered in FILTER_ATTRIBUTES.items():
         lists = {
@@ -81,14 +81,14 @@ def attribute_value_catalog(
             if name in attributes or not attributes
         }
         if lists:
-            combinations = read_table(spark, data_dir, table).groupBy(*[value.alias(name) for name, value in lists.items()])
-            values[table] = combinations.count().unpivot("count", list(lists), "attribute", "values")
+            rows = read_table(spark, data_dir, table).withColumns(lists)
+            values[table] = rows.unpivot([], list(lists), "attribute", "values")
     return (
         stack_labelled("dataset", values)
         .withColumn("attribute_value", F.explode("values"))
         .where(contains_any(F.col("attribute_value"), texts))
         .groupBy("dataset", "attribute", "attribute_value")
-        .agg(F.sum("count").alias("row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 

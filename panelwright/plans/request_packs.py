@@ -53,10 +53,5 @@ def run_pack(
 
     steps = {name: {**inputs, "request": request} for name, request in requests.items()}
     results = {name: result.drop("step") for name, result in zip(requests, run_steps(progress, steps, run))}
-    return Report(
-        stack_labelled("request", results),
-        lambda stored: {
-            name: request.finish.sheet(for_layout(results[name]), request.statistics) for name, request in requests.items()
-        },
-        text_format=text_format,
-    )
+    sheets = {name: each.finish.sheet(for_layout(results[name]), each.statistics) for name, each in requests.items()}
+    return Report(stack_labelled("request", results), lambda stored: sheets, text_format=text_format)

@@ -47,10 +47,14 @@ def survey_pooled_usage(
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:
         usage = mark_suppressed(stored.where(in_target), COLUMN_MEASURES).orderBy("category", "is_total", *items)
-        return {"usage": usage.select(*columns), "base": describe_bases(stored.where("is_total"), "category", F.col("waves"))}
+        return {
+            "usage": usage.select(*columns),
+            "base": describe_bases(stored.where("is_total"), "category", F.col("waves")),
+        }
 
+    masked = mask_small_cells(cells, COLUMN_MEASURES, min_sample, exempt="is_total")
     return Report(
-        mask_small_cells(cells.withColumnRenamed("project_category", "category"), COLUMN_MEASURES, min_sample, exempt="is_total"),
+        masked.withColumnRenamed("project_category", "category"),
         layout,
         lambda stored: stored.where(in_target).select(*columns, "suppressed"),
     )
@@ -74,7 +78,9 @@ def survey_pooled_brand_reach(
         .withColumn("brand", F.explode(F.array("brand", F.lit(ANY_BRAND))))
     )
     cells = _pool(survey, waves, answers, {TARGET: target}, ["question", "brand"]).where("NOT is_total")
-    return cells.selectExpr("project_category AS category", "question", "brand", "sample_n", "universe", "col_per AS reach_per")
+    return cells.selectExpr(
+        "project_category AS category", "question", "brand", "sample_n", "universe", "col_per AS reach_per"
+    )
 
 
 @publishable

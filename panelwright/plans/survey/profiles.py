@@ -236,7 +236,9 @@ def _with_dictionary_order(crosstab: DataFrame, survey: Survey, banner: str) ->
         .groupBy("question", "option_name")
         .agg(F.min("sort_order").alias("row_order"))
     )
-    banners = options.where(F.col("question") == banner).selectExpr("option_name AS banner", "row_order AS banner_order")
+    banners = options.where(F.col("question") == banner).selectExpr(
+        "option_name AS banner", "row_order AS banner_order"
+    )
     return crosstab.join(options, ["question", "option_name"], "left").join(banners, "banner", "left")
 
 

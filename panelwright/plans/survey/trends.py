@@ -138,5 +138,6 @@ def _waves_as_columns(trend: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Columns are headed by the wave's first day, and numbered if a category has two waves that day."""
     number = F.dense_rank().over(Window.partitionBy("category", "wave_begin").orderBy("project_id"))
     day = F.coalesce(F.col("wave_begin").cast("string"), F.lit("undated"))
-    headed = mark_suppressed(trend, COLUMN_MEASURES).withColumn("wave", F.concat_ws(" #", day, F.nullif(number, F.lit(1))))
+    wave = F.concat_ws(" #", day, F.nullif(number, F.lit(1)))
+    headed = mark_suppressed(trend, COLUMN_MEASURES).withColumn("wave", wave)
     return pivot_report(headed, ["category", "is_total", *_ITEM], "wave", measures).drop("is_total")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.bands import band_columns, band_rows
 from panelwright.functions.dates import Day
+from panelwright.functions.labels import map_of
 from panelwright.functions.numbers import or_zero, percent, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of
 from panelwright.operators.airing_log import AiringFilter, AiringLog
@@ -107,11 +108,16 @@ def tv_frequency_curve(
 
 @publishable
 def tv_nbd_reach(
-    spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), filters: AiringFilter = REAL, audience: Predicate = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: TvScope = TvScope(),
+    filters: AiringFilter = REAL,
+    audience: Predicate = None,
 ) -> DataFrame:
     """Correct each advertiser's cumulative reach for panel turnover with a negative binomial model."""
-    names = {"cum_reach_per": "raw_reach_per", "nbd_grp": "grp", "nbd_shape": "shape_k", "nbd_reach_per": "nbd_reach_per"}
-    campaigns = _campaigns(open_airings(spark, data_dir, scope), filters, list(names), base=audience)
+    names = {"cum_reach_per": "raw_reach_per", "nbd_grp": "grp", "nbd_shape": "shape_k"}
+    campaigns = _campaigns(open_airings(spark, data_dir, scope), filters, [*names, "nbd_reach_per"], base=audience)
     return campaigns.where(F.col("cum_reach_per") > 0).withColumnsRenamed(names)
 
 
@@ -157,7 +163,8 @@ def tv_platform_playback_reach(
     log = open_airings(spark, data_dir, scope)
     airings = log.select("program", AiringFilter(programs))
     base = checked_where(log.tv.panel.base(), audience)
-    scenarios = {f"{platform}/{playback}": (platform, playback) for platform in platforms for playback in playbacks}
+    scenarios = {f"{platform}/{playback}": [platform, playback] for platform in platforms for playback in playbacks}
+    filters = {name: [platforms[platform], playbacks[playback]] for name, (platform, playback) in scenarios.items()}
 
     @cache
     def relevant_viewing() -> Television:
@@ -165,19 +172,16 @@ def tv_platform_playback_reach(
         return log.tv.of_sessions(checkpoint(log.tv.panel.present(sessions)))
 
     def measure(names: list[str]) -> DataFrame:
-        sets = {name: all_of(platforms[scenarios[name][0]], playbacks[scenarios[name][1]]) for name in names}
-        reached = contacts(relevant_viewing().spans(contexts={"step": sets}), airings, by=["step"])
-        reach = reached.select("resp_id", "step").distinct().join(base, "resp_id").groupBy("step").agg(F.sum("weight").alias("reach"))
+        spans = relevant_viewing().spans(contexts={"step": {name: all_of(*filters[name]) for name in names}})
+        reached = contacts(spans, airings, by=["step"]).select("resp_id", "step").distinct()
+        reach = reached.join(base, "resp_id").groupBy("step").agg(F.sum("weight").alias("reach"))
         population = for_each(base.agg(F.sum("weight").alias("population")), "step", names)
         return population.join(reach, "step", "left")
 
-    common = {"data": data_dir, "scope": scope, "programs": programs, "audience": audience}
-    steps = {
-        name: {**common, "sessions": [platforms[platform], playbacks[playback]]}
-        for name, (platform, playback) in scenarios.items()
-    }
+    common = {"data_dir": data_dir, "scope": scope, "programs": programs, "audience": audience}
+    steps = {name: {**common, "sessions": filters[name]} for name in scenarios}
     results = stack(run_steps(job_folder(spark, progress, "scenarios"), steps, measure, scenarios_per_pass))
-    labels = F.create_map(*[F.lit(part) for name, pair in scenarios.items() for part in (name, list(pair))])[F.col("step")]
+    labels = map_of(scenarios)[F.col("step")]
     figures = results.select(
         labels[0].alias("platform_set"),
         labels[1].alias("playback_set"),

@@ -87,7 +87,10 @@ def tv_top_programs(
     )
     watched = checkpoint(airing_report(open_airings(spark, data_dir, scope), request).where(F.col("rtg_per") > 0))
     unique = best_of_each(watched, _best_first(), ["channel_id", "program_id"])
-    charts = {"AIRINGS": top_n(watched, _best_first(), airing_places), "UNIQUE": top_n(unique, _best_first(), unique_places)}
+    charts = {
+        "AIRINGS": top_n(watched, _best_first(), airing_places),
+        "UNIQUE": top_n(unique, _best_first(), unique_places),
+    }
     return stack_labelled("chart", charts).select("chart", "place", *watched.columns)
 
 
@@ -177,7 +180,9 @@ def tv_genre_supply_demand(
     spark: SparkSession, data_dir: str, *, scope: TvScope = TvScope(), audience: Predicate = None
 ) -> DataFrame:
     """Compare each genre's part of viewing with its part of airtime, per channel and (without one) overall."""
-    request = AiringRequest("program", ["atv_sum", "duration_sum"], ["channel_id", "genre"], grouped=True, base=audience)
+    request = AiringRequest(
+        "program", ["atv_sum", "duration_sum"], ["channel_id", "genre"], grouped=True, base=audience
+    )
     per_channel = airing_report(open_airings(spark, data_dir, scope), request)
     return (
         per_channel.groupingSets([["channel_id", "genre"], ["genre"]], "channel_id", "genre")

@@ -140,8 +140,10 @@ def tv_spot_playback_ratings(
     )
     ratings = (
         airing_report(log, request)
-        .groupBy(F.col("airing_id").alias("break_airing_id"))
-        .agg(*[F.max(F.when(F.col("delay") == name, F.col("rtg_per"))).alias(f"{name.lower()}_per") for name in playbacks])
+        .groupBy("airing_id")
+        .pivot("delay", list(playbacks))
+        .agg(F.first("rtg_per"))
+        .toDF("break_airing_id", *[f"{name.lower()}_per" for name in playbacks])
     )
     spots = log.select("spot").select("airing_id", "break_airing_id")
     return spots.join(ratings, "break_airing_id").drop("break_airing_id")

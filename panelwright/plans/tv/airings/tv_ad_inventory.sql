@@ -1,5 +1,6 @@
 WITH buyer AS (
-    SELECT c.channel_id, resp_id, research_date, weight / sum(weight) OVER (PARTITION BY channel_id, research_date) AS part
+    SELECT c.channel_id, resp_id, research_date,
+           weight / sum(weight) OVER (PARTITION BY channel_id, research_date) AS part
     FROM channel c
     JOIN panel_day p ON p.sex = coalesce(c.buying_audience.sex, p.sex)
         AND p.age BETWEEN coalesce(c.buying_audience.age_from, 0) AND coalesce(c.buying_audience.age_to, 999)
@@ -7,7 +8,8 @@ WITH buyer AS (
 sold AS (
     SELECT airing_id AS break_airing_id, sum(points) FILTER (set_name = 'ALL') AS anywhere,
            sum(points) FILTER (set_name = 'OUT_OF_HOME') AS away
-    FROM (SELECT airing_id, set_name, 100 * part * (least(a.end_s, v.end_s) - greatest(a.start_s, v.start_s)) / length AS points
+    FROM (SELECT airing_id, set_name,
+        100 * part * (least(a.end_s, v.end_s) - greatest(a.start_s, v.start_s)) / length AS points
           FROM airing a JOIN set_viewing v USING (research_date, channel_id)
           JOIN buyer USING (channel_id, resp_id, research_date)
           WHERE kind = 'break' AND a.start_s < v.end_s AND v.start_s < a.end_s)

@@ -10,7 +10,8 @@ standing AS (
     WINDOW own AS (PARTITION BY advertiser, resp_id ORDER BY step)
 )
 SELECT c.advertiser, airing_id, step, sum(if(n >= 1, weight, 0)) / 1000 AS reach_1_plus_000,
-       sum(if(n >= 3, weight, 0)) / 1000 AS reach_3_plus_000, sum(if(n BETWEEN 4 AND 7, weight, 0)) / 1000 AS reach_4_7_000,
+       sum(if(n >= 3, weight, 0)) / 1000 AS reach_3_plus_000,
+       sum(if(n BETWEEN 4 AND 7, weight, 0)) / 1000 AS reach_4_7_000,
        sum(n * weight) / sum(weight) AS frequency
 FROM numbered c LEFT JOIN standing s ON s.advertiser = c.advertiser AND step >= since AND step < until
 GROUP BY ALL

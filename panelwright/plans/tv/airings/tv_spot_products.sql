@@ -1,5 +1,6 @@
 WITH buyer AS (
-    SELECT c.channel_id, resp_id, research_date, weight / sum(weight) OVER (PARTITION BY channel_id, research_date) AS part
+    SELECT c.channel_id, resp_id, research_date,
+           weight / sum(weight) OVER (PARTITION BY channel_id, research_date) AS part
     FROM channel c
     JOIN panel_day p ON p.sex = coalesce(c.buying_audience.sex, p.sex)
         AND p.age BETWEEN coalesce(c.buying_audience.age_from, 0) AND coalesce(c.buying_audience.age_to, 999)

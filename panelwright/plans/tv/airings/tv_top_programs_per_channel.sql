@@ -4,7 +4,8 @@ WITH resident AS (
     WHERE market = 'NATIONAL' OR market IN (SELECT city FROM channel)
 ),
 candidate AS (
-    SELECT market, channel_id, airing_id, program_id, title, 100 * sum(weight * own) / max(length * population) AS rtg_per
+    SELECT market, channel_id, airing_id, program_id, title,
+           100 * sum(weight * own) / max(length * population) AS rtg_per
     FROM seen JOIN resident USING (resp_id, research_date) JOIN airing a USING (airing_id)
     LEFT JOIN channel c USING (channel_id)
     WHERE a.kind = 'program' AND length >= 300 AND own > 0
@@ -13,7 +14,9 @@ candidate AS (
 ),
 best AS (
     SELECT * FROM candidate
-    QUALIFY row_number() OVER (PARTITION BY market, channel_id, program_id ORDER BY round(rtg_per, 9) DESC, airing_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY market, channel_id, program_id ORDER BY round(rtg_per, 9) DESC,
+        airing_id) = 1
 )
-SELECT *, (row_number() OVER (PARTITION BY market, channel_id ORDER BY round(rtg_per, 9) DESC, airing_id))::INTEGER AS place
+SELECT *, (row_number() OVER (PARTITION BY market, channel_id ORDER BY round(rtg_per, 9) DESC, airing_id))::INTEGER
+    AS place
 FROM best QUALIFY place <= 10

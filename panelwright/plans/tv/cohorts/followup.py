@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
+from panelwright.functions.labels import joined_label, label_part
 from panelwright.functions.numbers import margin, percent, sum_where, value_at
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
@@ -41,19 +42,22 @@ def tv_viewer_cohort_followup(
     habits = _habits(tv, tv.panel, time_band, is_later, F.when(is_viewer(), F.col("weight")))
 
     first_day = tv.panel.rows.where(F.col("research_date").isin(tv.panel.dates[:1]))
-    watched = tv.selected(habits).where(is_viewer()).groupBy("resp_id").agg(F.collect_set("channel_id").alias("watched"))
+    viewers = tv.selected(habits).where(is_viewer())
+    watched = viewers.groupBy("resp_id").agg(F.collect_set("channel_id").alias("watched"))
     people = checked_where(first_day, candidates).select("resp_id").join(watched, "resp_id", "left")
     seeds = people.select(F.explode("watched").alias("seed")).agg(F.collect_set("seed")).scalar()
     cohort = F.when(F.array_contains("watched", F.col("seed")), "VIEWERS").otherwise("NON_VIEWERS")
     cohorts = people.withColumn("seeds", seeds).withColumn("seed", F.explode("seeds"))
     store = SavedAudiences(job_folder(spark, audience_store, "audiences"))
-    saved = store.save(cohorts.withColumn("audience", F.concat_ws("/", "seed", cohort)))
+    saved = store.save(cohorts.withColumn("audience", joined_label("seed", cohort)))
 
     # A row without a channel carries each person's weight over all the later days.
     presence = tv.panel.rows.where(is_later).groupBy("resp_id").agg(F.sum("weight").alias("later"))
     cells = _per_audience(saved, stack([habits, presence]), "cohort")
     everyone = value_at(F.col("channel_id").isNull(), "later", "audience")
-    report = cells.select("seed_channel_id", "cohort", "channel_id", "members", percent("later", everyone).alias("av_reach_per"))
+    report = cells.select(
+        "seed_channel_id", "cohort", "channel_id", "members", percent("later", everyone).alias("av_reach_per")
+    )
     return Report(
         report.dropna(subset="channel_id"),
         lambda stored: {"audiences": store.listing()},
@@ -84,7 +88,7 @@ def tv_viewer_tier_shares(
     viewers = tv.selected(habits).where(is_viewer()).select("channel_id", "resp_id", "seconds")
     tiered = tiers_by_count(viewers, tiers, per=["channel_id"])
     store = SavedAudiences(job_folder(spark, audience_store, "audiences"))
-    saved = store.save(tiered.withColumn("audience", F.concat_ws("/", "channel_id", "tier")))
+    saved = store.save(tiered.withColumn("audience", joined_label("channel_id", "tier")))
     return _per_audience(saved, habits, "tier").select(
         "seed_channel_id",
         F.col("tier").cast("int"),
@@ -119,7 +123,6 @@ def _per_audience(saved: DataFrame, habits: DataFrame, label: str) -> DataFrame:
         F.when(F.col("audience").isNotNull(), F.struct("audience")),
         ["later"],
     )
-    name = F.split("audience", "/")
     return sums.join(saved.groupBy("audience").agg(F.count("*").alias("members")), "audience").withColumns(
-        {"seed_channel_id": name[0].cast("bigint"), label: name[1]}
+        {"seed_channel_id": label_part("audience", 0).cast("bigint"), label: label_part("audience", 1)}
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.functions.labels import joined_label
 from panelwright.operators.airing_log import AiringFilter
 from panelwright.operators.intervals import length
 from panelwright.operators.panel import ADULTS
@@ -46,7 +47,7 @@ def tv_viewer_selection(
     people = select_viewers(open_airings(spark, data_dir, scope), request)
     if audience_store:
         people = checkpoint(people)
-        named = people.withColumn("audience", F.concat_ws("/", F.lit(save_as), "tier"))
+        named = people.withColumn("audience", joined_label(F.lit(save_as), "tier"))
         SavedAudiences(StoragePath(spark, audience_store)).save(named)
     return people
 

@@ -3,7 +3,9 @@ WITH prime AS (
     FROM viewing JOIN panel_date USING (research_date)
     WHERE start_s < 23 * 3600 AND end_s > 19 * 3600 GROUP BY ALL
 ),
-candidate AS (SELECT resp_id FROM panel_day JOIN panel_date USING (research_date) WHERE n = 1 AND age BETWEEN 14 AND 44),
+candidate AS (
+    SELECT resp_id FROM panel_day JOIN panel_date USING (research_date) WHERE n = 1 AND age BETWEEN 14 AND 44
+),
 viewer AS (
     SELECT resp_id, channel_id AS seed_channel_id, 'VIEWERS' AS label
     FROM prime JOIN candidate USING (resp_id) WHERE n <= 7 GROUP BY ALL HAVING sum(seconds) >= 60

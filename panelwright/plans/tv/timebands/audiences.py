@@ -14,7 +14,16 @@ from panelwright.operators.audience import person_periods
 from panelwright.operators.filters import checked_where, with_labels
 from panelwright.operators.intervals import PRIME_TIME, Hours, length, longest_per_start, merge_runs
 from panelwright.operators.joins import join_cells
-from panelwright.operators.panel import BY_SEX, MEN, PERSON_ATTRIBUTES, PERSON_DAY, PROFILE_ATTRIBUTES, WOMEN, Panel, aged
+from panelwright.operators.panel import (
+    BY_SEX,
+    MEN,
+    PERSON_ATTRIBUTES,
+    PERSON_DAY,
+    PROFILE_ATTRIBUTES,
+    WOMEN,
+    Panel,
+    aged,
+)
 from panelwright.operators.reshape import MIN_SAMPLE, each_attribute, mask_small_cells, pivot_report, unpivot_report
 from panelwright.operators.television import TvScope, daily_seconds, is_viewer
 from panelwright.operators.timebands import ReachCondition, TimebandRequest, timeband_report
@@ -144,7 +153,8 @@ def tv_conditional_reach(
         .groupBy(*PERSON_DAY, "channel_id")
         .agg(*[time.alias(name) for name, time in times.items()])
     )
-    viewing = unpivot_report(checked_where(tv.panel.attach(person_days), audience), list(times), "viewing_type", "seconds")
+    in_audience = checked_where(tv.panel.attach(person_days), audience)
+    viewing = unpivot_report(in_audience, list(times), "viewing_type", "seconds")
     measured = viewing.withColumns({"longest": F.col("seconds"), "available": F.lit(DAY_SECONDS)})
     cell = ["research_date", "channel_id", "viewing_type", "band"]
     return (
@@ -152,7 +162,9 @@ def tv_conditional_reach(
         .groupBy(*cell)
         .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("reach"))
         .join(tv.panel.daily_population({"population": audience}), "research_date")
-        .select(*cell, "sample_n", thousands("reach").alias("reach_000"), percent("reach", "population").alias("reach_per"))
+        .select(
+            *cell, "sample_n", thousands("reach").alias("reach_000"), percent("reach", "population").alias("reach_per")
+        )
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.clock import DAY_SECONDS
+from panelwright.functions.labels import map_of
 from panelwright.functions.numbers import margin, or_zero, percent, ratio, sum_where, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate, condition
 from panelwright.operators.audience import AudienceSums, Breakdown, person_periods
@@ -15,7 +16,6 @@ from panelwright.operators.filters import checked_where, for_each, with_labels
 from panelwright.operators.intervals import WHOLE_DAY, Daypart, length
 from panelwright.operators.panel import ADULTS, BY_SEX, GRAINS, WOMEN, aged
 from panelwright.operators.television import (
-    REACH_SECONDS,
     TOTAL_TYPES,
     TvScope,
     available_in,
@@ -23,7 +23,7 @@ from panelwright.operators.television import (
     for_buying_audiences,
     is_viewer,
 )
-from panelwright.operators.timebands import TimebandRequest, timeband_report
+from panelwright.operators.timebands import TimebandRequest, timeband_report, viewing_measures
 from panelwright.plans.inputs import open_television
 from panelwright.sources.reports import published
 
@@ -85,7 +85,7 @@ def tv_total_figures(
         tv.panel,
         Breakdown(media=["total_type"], groups={"audience": audiences}),
         amounts={"seconds": F.sum("seconds")},
-        measures={"viewed": "weight * seconds", "reach": f"if(seconds >= {REACH_SECONDS}, weight, 0)"},
+        measures=viewing_measures(),
         needed={"day_viewed", "day_reach", "whole_reach", "day_population", "whole_population"},
     )
     every_cell = for_each(for_each(spark.range(1, numPartitions=1), "total_type", TOTAL_TYPES), "audience", audiences)
@@ -121,16 +121,16 @@ def tv_channel_group_reach(
     names = {"channel": F.array("channel"), "holding": F.array("holding"), "theme": F.array_distinct("themes")}
     if bundles:
         names["bundle"] = F.array(*[F.when(condition(members), name) for name, members in bundles.items()])
-    by_type = F.create_map(*[part for group_type, values in names.items() for part in (F.lit(group_type), values)])
     members = (
-        channels.select("channel_id", F.explode(by_type).alias("group_type", "names"))
+        channels.select("channel_id", F.explode(map_of(names)).alias("group_type", "names"))
         .select("channel_id", "group_type", F.explode("names").alias("group_name"))
         .dropna()
     )
     activity = daily_seconds(tv.spans().join(broadcast_if_small(members), "channel_id"), *group)
     periods = tv.panel.periods(grains)
     people = person_periods(activity, tv.panel, periods, group, {"seconds": F.sum("seconds")})
-    reach = checked_where(people, audience).where(is_viewer()).groupBy(*group, "grain").agg(F.sum("weight").alias("reach"))
+    viewers = checked_where(people, audience).where(is_viewer())
+    reach = viewers.groupBy(*group, "grain").agg(F.sum("weight").alias("reach"))
     population = (
         checked_where(tv.panel.people_of(periods), audience)
         .groupBy("grain", "periods")

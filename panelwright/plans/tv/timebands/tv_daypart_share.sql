@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT research_date, unnest(['WHOLE_DAY', 'PRIME', 'MIXED']) AS daypart,
-           3600 * unnest([5, 19, if(isodow(research_date) >= 6, 10, 19)]) AS opens, 3600 * unnest([29, 23, 23]) AS closes
+           3600 * unnest([5, 19, if(isodow(research_date) >= 6, 10, 19)]) AS opens,
+           3600 * unnest([29, 23, 23]) AS closes
     FROM panel_date
 ),
 sums AS (

@@ -5,9 +5,11 @@ WITH daily AS (
     FROM viewing GROUP BY ALL
 ),
 unit AS (
-    SELECT resp_id, research_date::VARCHAR AS period, channel_id, a, b, weight AS day_weight, 0 AS base_weight FROM daily
+    SELECT resp_id, research_date::VARCHAR AS period, channel_id, a, b, weight AS day_weight, 0 AS base_weight
+    FROM daily
     UNION ALL
-    SELECT resp_id, 'whole', channel_id, sum(a), sum(b), 0, base.weight FROM daily JOIN base USING (resp_id) GROUP BY ALL
+    SELECT resp_id, 'whole', channel_id, sum(a), sum(b), 0, base.weight FROM daily JOIN base USING (resp_id)
+    GROUP BY ALL
 ),
 side_a AS (
     SELECT channel_id AS channel_a, sum(if(a >= 60, day_weight, 0)) AS a_day, sum(if(a >= 60, base_weight, 0)) AS a_base

@@ -1,5 +1,9 @@
-WITH on_site AS (SELECT resource_name, resp_id, w, count(*) AS n FROM site WHERE w > 0 AND usetype IN (1, 2, 3) GROUP BY ALL),
-on_ad AS (SELECT ad_network, resp_id, w, count(*) AS n FROM ad WHERE ad_network IS NOT NULL AND usetype IN (1, 2) GROUP BY ALL),
+WITH on_site AS (
+    SELECT resource_name, resp_id, w, count(*) AS n FROM site WHERE w > 0 AND usetype IN (1, 2, 3) GROUP BY ALL
+),
+on_ad AS (
+    SELECT ad_network, resp_id, w, count(*) AS n FROM ad WHERE ad_network IS NOT NULL AND usetype IN (1, 2) GROUP BY ALL
+),
 either AS (
     SELECT resource_name, ad_network, resp_id, w, n FROM on_site JOIN (SELECT DISTINCT ad_network FROM on_ad) ON true
     UNION ALL

@@ -9,13 +9,14 @@ from panelwright.functions.predicates import NamedPredicates
 from panelwright.operators.advertising import MonitoringRequest, monitoring_report
 from panelwright.operators.panel import BY_SEX
 from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import WebRequest, web_report
+from panelwright.operators.web_audience import web_report
 from panelwright.operators.web_overlap import (
     MediaAndAdsRequest,
     WebOverlapRequest,
     media_and_ads_report,
     web_overlap_report,
 )
+from panelwright.operators.web_request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.sources.reports import published
 

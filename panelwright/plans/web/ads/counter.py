@@ -17,7 +17,9 @@ ALL_HITS_BY_MONTH = CounterRequest(
 
 
 @published
-def counter_hits_report(spark: SparkSession, data_dir: str, *, request: CounterRequest = ALL_HITS_BY_MONTH) -> DataFrame:
+def counter_hits_report(
+    spark: SparkSession, data_dir: str, *, request: CounterRequest = ALL_HITS_BY_MONTH
+) -> DataFrame:
     """Count ad-tag firings without weights. Repeated rows count once, and late ones on their own date."""
     tables = [read_table(spark, data_dir, name) for name in ("web_contact", "media_catalog")]
     hits = counter_report(*tables, request)

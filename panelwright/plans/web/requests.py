@@ -9,8 +9,14 @@ from panelwright.errors import RequestError
 from panelwright.operators.advertising import CounterRequest, MonitoringRequest, counter_report, monitoring_report
 from panelwright.operators.finishing import Finish
 from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import WebRequest, web_report
-from panelwright.operators.web_overlap import MediaAndAdsRequest, WebOverlapRequest, media_and_ads_report, web_overlap_report
+from panelwright.operators.web_audience import web_report
+from panelwright.operators.web_overlap import (
+    MediaAndAdsRequest,
+    WebOverlapRequest,
+    media_and_ads_report,
+    web_overlap_report,
+)
+from panelwright.operators.web_request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.delimited import TextFormat

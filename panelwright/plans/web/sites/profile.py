@@ -12,7 +12,8 @@ from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.panel import PERSON_ATTRIBUTES, PROFILE_ATTRIBUTES, WOMEN, aged
 from panelwright.operators.reshape import each_attribute
 from panelwright.operators.web import USE_SETS, WebScope
-from panelwright.operators.web_audience import WebRequest, web_report
+from panelwright.operators.web_audience import web_report
+from panelwright.operators.web_request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.sources.reports import publishable, published
 

@@ -13,7 +13,8 @@ from panelwright.operators.panel import GRAINS, PERSON_DAY
 from panelwright.operators.reach_sketch import estimate_reach, summarise
 from panelwright.operators.reshape import each_level
 from panelwright.operators.web import Web, WebScope, catalogued, distinct_themes, regrouped, visit_amounts
-from panelwright.operators.web_audience import WebRequest, reach_figures, web_report
+from panelwright.operators.web_audience import reach_figures, web_report
+from panelwright.operators.web_request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.part_table import PartTable
@@ -121,7 +122,8 @@ def web_reach_estimate(
     store = PartTable(job_folder(spark, summary_store, "reach-summaries"), SUMMARY_SCHEMA, ["research_date"])
     store.replace(summarise(visitors, day).join(contacts, day))
     periods = F.array(F.date_format("research_date", "yyyy-MM"), F.lit("ALL"))
-    return reach_from_summaries(store.read().withColumn("period_label", F.explode(periods)), ["resource_name", "period_label"])
+    summaries = store.read().withColumn("period_label", F.explode(periods))
+    return reach_from_summaries(summaries, ["resource_name", "period_label"])
 
 
 def reach_from_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

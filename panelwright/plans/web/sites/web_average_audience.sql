@@ -1,4 +1,5 @@
-SELECT grain, resource_name, sum(weight) / max(periods) / 1000 AS av_reach_000, 100 * sum(weight) / max(u) AS av_reach_per,
+SELECT grain, resource_name, sum(weight) / max(periods) / 1000 AS av_reach_000,
+       100 * sum(weight) / max(u) AS av_reach_per,
        sum(weight * n) / max(periods) / 1000 AS av_ots_000, weighted_avg(n, weight) AS av_frequency,
        weighted_avg(active, weight) AS av_days
 FROM (SELECT grain, period_start, resource_name, resp_id, count(*) AS n, count(DISTINCT research_date) AS active

@@ -9,6 +9,7 @@ SELECT resource_name, sum(w * spent) / max(population) AS minutes_per_person,
        100 * sum(w * spent) / (SELECT nullif(sum(w * seconds), 0) / 60 FROM media) AS attention_per,
        100 * sum(w * spent) / (SELECT nullif(sum(w * seconds), 0) / 60 FROM site) AS group_attention_per,
        sum(w * active) / nullif(sum(w), 0) AS days_reached, sum(w * age) / nullif(sum(w), 0) AS mean_age,
-       sum(own_spent) / max(person_days) AS daily_minutes_per_person, sum(own_spent) / sum(own) AS daily_minutes_per_user
+       sum(own_spent) / max(person_days) AS daily_minutes_per_person,
+       sum(own_spent) / sum(own) AS daily_minutes_per_user
 FROM person LEFT JOIN base USING (resp_id) JOIN size ON true
 GROUP BY resource_name

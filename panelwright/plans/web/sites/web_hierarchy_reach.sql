@@ -5,6 +5,7 @@ WITH visit AS (
     FROM media WHERE kind = 'product'
     GROUP BY resp_id, w, research_date, own, ROLLUP (holding, resource_name, object_id)
 )
-SELECT tree_level, holding, resource_name, object_id, sum(w) / 1000 AS reach_000, sum(own) / max(dates) / 1000 AS adr_000
+SELECT tree_level, holding, resource_name, object_id, sum(w) / 1000 AS reach_000,
+       sum(own) / max(dates) / 1000 AS adr_000
 FROM (SELECT * EXCLUDE (own), sum(own) AS own FROM visit GROUP BY ALL) JOIN size ON true
 GROUP BY ALL

@@ -14,7 +14,8 @@ mean AS (
     GROUP BY ALL
 ),
 whole AS (
-    SELECT a.holding AS holding_a, b.holding AS holding_b, count(*) FILTER (a.w > 0) AS sample_n, sum(a.w) / 1000 AS reach_000,
+    SELECT a.holding AS holding_a, b.holding AS holding_b, count(*) FILTER (a.w > 0) AS sample_n,
+           sum(a.w) / 1000 AS reach_000,
            sum(a.w * a.n) / 1000 AS ots_000, sum(a.w * a.active) / nullif(sum(a.w), 0) AS days_reached
     FROM visitor a JOIN visitor b USING (resp_id) GROUP BY ALL
 )

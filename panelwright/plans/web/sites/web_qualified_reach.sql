@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
                   OVER (PARTITION BY resp_id, research_date, resource_name ORDER BY ts) AS session_no
-    FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY resp_id, research_date, resource_name ORDER BY ts) AS pause FROM site)
+    FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY resp_id, research_date, resource_name ORDER BY ts) AS pause
+        FROM site)
 ),
 session AS (
     SELECT resource_name, resp_id, w, research_date, own,
@@ -12,6 +13,7 @@ person AS (
     SELECT resource_name, band, resp_id, w, sum(own) AS own, sum(n) AS n
     FROM (SELECT *, count(*) AS n FROM session GROUP BY ALL) GROUP BY ALL
 )
-SELECT resource_name, band, sum(n)::BIGINT AS sessions, sum(w) / 1000 AS reach_000, sum(own) / max(dates) / 1000 AS adr_000
+SELECT resource_name, band, sum(n)::BIGINT AS sessions, sum(w) / 1000 AS reach_000,
+       sum(own) / max(dates) / 1000 AS adr_000
 FROM person JOIN size ON true
 GROUP BY ALL

@@ -62,11 +62,12 @@ def list_members(deliveries: DataFrame, archive_format: str | None = None, count
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             files = zip(batch.drop_columns("payload").to_pylist(), batch["payload"])
-            yield pa.RecordBatch.from_pylist([file | describe(payload.as_py(), pattern) for file, payload in files], schema)
+            described = [file | describe(payload.as_py(), pattern) for file, payload in files]
+            yield pa.RecordBatch.from_pylist(described, schema)
 
     listing = _spread(deliveries).mapInArrow(list_batches, _LISTING_SCHEMA)
     members = listing.select("*", F.inline_outer("members")).drop("members")
-    return members.where((F.col("format") == archive_format) & F.col("member").isNotNull()) if archive_format else members
+    return members.where(F.col("format") == archive_format).dropna(subset="member") if archive_format else members
 
 
 def read_members(

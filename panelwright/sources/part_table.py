@@ -65,7 +65,8 @@ class PartTable:
         if not self.key:
             return self._parquet(self.schema, self.root / "rows" / commit["load"])
         all_loads = self._parquet(StructType([*self.schema, self._index_schema["load"]]), self.root / "rows")
-        return all_loads.join(self._index(commit), sorted({*self.key, *self._address}), "left_semi").select(*self.schema.names)
+        current = all_loads.join(self._index(commit), sorted({*self.key, *self._address}), "left_semi")
+        return current.select(*self.schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it is when the batch is replayed after a stop."""
@@ -123,7 +124,8 @@ class PartTable:
 
         in_use = set() if self.key else {commit.get("load")}
         if self.key:
-            for address in collect_bounded(self._index(commit).select(*self._address).distinct(), MAX_FOLDERS, "folders"):
+            addresses = self._index(commit).select(*self._address).distinct()
+            for address in collect_bounded(addresses, MAX_FOLDERS, "folders"):
                 names = [f"{name}={value}" for name, value in address.asDict().items()]
                 in_use |= {names[0], "/".join(names)}
         for load in loads.names():

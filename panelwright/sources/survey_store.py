@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
+from panelwright.functions.labels import map_of
 from panelwright.functions.predicates import all_of, among
 from panelwright.operators.ordering import best_of_each
 from panelwright.operators.reshape import stack_labelled
@@ -44,10 +45,9 @@ SHARED_SHARD = "small"
 
 def project_members(deliveries: DataFrame) -> DataFrame:
     """Every delivered project file with its ``table_name``, ``project_id`` and number of ``records``."""
-    tables = F.create_map(*[F.lit(part) for pair in FOLDER_TABLES.items() for part in pair])
     routed = list_members(deliveries, "tar.gz", PROJECT_MEMBER).withColumns(
         {
-            "table_name": F.try_element_at(tables, F.regexp_extract("member", PROJECT_MEMBER, 1)),
+            "table_name": F.try_element_at(map_of(FOLDER_TABLES), F.regexp_extract("member", PROJECT_MEMBER, 1)),
             "project_id": F.regexp_extract("member", PROJECT_MEMBER, 2).try_cast("bigint"),
         }
     )
@@ -57,8 +57,9 @@ def project_members(deliveries: DataFrame) -> DataFrame:
 class SurveyStore:
     def __init__(self, folder: StoragePath) -> None:
         self._spark = folder.spark
+        notes = f"{DELIVERY_NOTES}, shard string"
         self.tables = {
-            name: PartTable(folder / name, f"{schema}, shard string", ["project_id"], "shard", f"{DELIVERY_NOTES}, shard string")
+            name: PartTable(folder / name, f"{schema}, shard string", ["project_id"], "shard", notes)
             for name, schema in SURVEY_TABLES.items()
         }
 
@@ -70,7 +71,8 @@ class SurveyStore:
         """
         usable = project_members(deliveries).where(all_of("records > 0", among("project_id", project_ids)))
         shard = F.when(F.col("records") >= OWN_FOLDER_ROWS, F.col("project_id").cast("string")).otherwise(SHARED_SHARD)
-        newest = checkpoint(best_of_each(usable, newest_first(), ["table_name", "project_id"]).withColumn("shard", shard))
+        newest = best_of_each(usable, newest_first(), ["table_name", "project_id"])
+        newest = checkpoint(newest.withColumn("shard", shard))
         side_by_side(self._spark, lambda name: self._load_table(name, deliveries, newest), self.tables)
 
     def fill(self, survey: Survey) -> None:
@@ -81,7 +83,8 @@ class SurveyStore:
             "weight": survey.weights,
         }
         missing = [name for name, table in self.tables.items() if not PartTable.exists_in(table.root)]
-        side_by_side(self._spark, lambda name: self.tables[name].replace(sources[name].withColumn("shard", F.col("project_id"))), missing)
+        rows = {name: sources[name].withColumn("shard", F.col("project_id")) for name in missing}
+        side_by_side(self._spark, lambda name: self.tables[name].replace(rows[name]), missing)
 
     def purge(self, project_ids: Sequence[int], tables: Sequence[str] = ()) -> list[str]:
         """Delete projects from the named tables, or from all. Returns the folders left for retention rules."""
@@ -111,8 +114,8 @@ class SurveyStore:
 
     def survey(self, dictionary: DataFrame) -> Survey:
         """The stored tables as the input of survey reports."""
-        answers = stack_labelled("is_boost", {False: self.tables["answer"].read(), True: self.tables["boost_answer"].read()})
-        return Survey(answers, self.tables["weight"].read(), dictionary)
+        main, boosts, weights = (self.tables[name].read() for name in ("answer", "boost_answer", "weight"))
+        return Survey(stack_labelled("is_boost", {False: main, True: boosts}), weights.drop("shard"), dictionary)
 
     def _load_table(self, name: str, deliveries: DataFrame, newest: DataFrame) -> None:
         table = self.tables[name]

@@ -76,7 +76,9 @@ def _measure(name: str, content: BinaryIO, payload: bytes) -> tuple[list[str] |
         return None, 0
 
 
-def _parse(name: str, content: BinaryIO, encoding: str, columns: list[str]) -> tuple[list[str], Iterator[pa.RecordBatch]]:
+def _parse(
+    name: str, content: BinaryIO, encoding: str, columns: list[str]
+) -> tuple[list[str], Iterator[pa.RecordBatch]]:
     stream = gzip.open(content) if name.lower().endswith(".gz") else io.BufferedReader(content)
     header = next(csv.reader([stream.readline().decode(encoding).removeprefix("﻿")]), [])
     if not header or not stream.peek(1):

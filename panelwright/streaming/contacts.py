@@ -117,12 +117,15 @@ def web_sessions_stream(
         timely = contacts.where(F.col("received_at") <= F.timestamp_add("DAY", F.lit(max_delay_days), "ts"))
         return _once(_resource_contacts(spark, data_dir, timely), forget_after).withColumn("seconds", contact_seconds())
 
+    def as_pieces(views: DataFrame) -> DataFrame:
+        return daily_visits(views, ["resource_name", gap_slot()], *time_span())
+
     def extend_sessions(stored: DataFrame, pieces: DataFrame, days: list[date]) -> DataFrame:
         known = stack([stored.withColumnRenamed("duration_s", "seconds"), pieces])
         return merge_sessions(known, table.schema.names[:3]).withColumnRenamed("seconds", "duration_s")
 
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "resp_id", "object_id", "duration_s"])
-    handle = fold_into(table, lambda views: daily_visits(views, ["resource_name", gap_slot()], *time_span()), extend_sessions)
+    handle = fold_into(table, as_pieces, extend_sessions)
     feed.run(folder, new_views, handle, data_dir=data_dir, source=source, batches=batches)
     return table.read().drop("research_date")
 

@@ -16,7 +16,8 @@ from panelwright.sources.tables import read_table
 from panelwright.streaming.runner import REPLAY_BATCHES, Feed, days_in, tidy
 
 JOURNAL_SCHEMA = (
-    "batch_id bigint, resp_id bigint, research_date date, channel_id bigint, is_overnight boolean, start_s int, end_s int"
+    "batch_id bigint, resp_id bigint, research_date date, channel_id bigint, is_overnight boolean, "
+    "start_s int, end_s int"
 )
 RATINGS_SCHEMA = "research_date date, channel_id bigint, rtg_000 double, overnight_rtg_000 double, reach_000 double"
 

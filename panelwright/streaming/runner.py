@@ -19,6 +19,8 @@ from panelwright.sources.tables import read_table
 REPLAY_BATCHES = 3
 BATCHES_PER_VACUUM = 20
 
+Transform = Callable[[DataFrame], DataFrame]
+Merge = Callable[[DataFrame, DataFrame, list[date]], DataFrame]
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -33,7 +35,7 @@ class Feed:
     def run(
         self,
         folder: StoragePath,
-        transform: Callable[[DataFrame], DataFrame],
+        transform: Transform,
         handle: BatchHandler,
         *,
         data_dir: str,
@@ -71,7 +73,8 @@ class Feed:
             span = history.agg(F.struct(F.min(moment).alias("first"), F.max(moment).alias("last"))).scalar()
             batch = F.width_bucket(moment, F.col("span.first"), F.col("span.last") + 1, F.lit(batches))
             copy = OwnFolder.inside(folder, "backlog-")
-            history.withColumn("span", span).withColumn("batch", batch).drop("span").write.partitionBy("batch").parquet(str(copy))
+            numbered = history.withColumn("span", span).withColumn("batch", batch).drop("span")
+            numbered.write.partitionBy("batch").parquet(str(copy))
             marker.write_text(json.dumps({"folder": copy.name}))
         return folder / json.loads(marker.read_text())["folder"]
 
@@ -81,9 +84,7 @@ def days_in(frame: DataFrame, column: str) -> list[date]:
     return [day for (day,) in collect_bounded(frame.select(column).distinct(), MAX_DATES, "dates in one batch")]
 
 
-def fold_into(
-    table: PartTable, reduce: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, DataFrame, list[date]], DataFrame]
-) -> BatchHandler:
+def fold_into(table: PartTable, reduce: Transform, merge: Merge) -> BatchHandler:
     """A handler that rewrites only the days a batch touches, in a table whose parts are days.
 
     ``reduce`` shrinks the batch, and ``merge`` combines it with those days' stored rows. The table

@@ -76,13 +76,17 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def person(resp_id: int, weight: float, day: date = DAY, **attributes: object) -> dict:
-    defaults = {"day_type": "W", "household_id": resp_id, "household_weight": weight, "sex": 1, "age": 30, "region": "N"}
+    defaults = {
+        "day_type": "W", "household_id": resp_id, "household_weight": weight, "sex": 1, "age": 30, "region": "N"
+    }
     return {"resp_id": resp_id, "research_date": day, "weight": weight, **defaults, **attributes}
 
 
 def session(resp_id: int, channel_id: int | None, start: str, end: str | None, day: date = DAY, **more: object) -> dict:
     times = {"research_date": day, "start_s": parse_clock(start), "end_s": end and parse_clock(end), "received_on": day}
-    return {"resp_id": resp_id, "channel_id": channel_id, "location_code": 1, "platform": 1, "playback": 0, **times, **more}
+    return {
+        "resp_id": resp_id, "channel_id": channel_id, "location_code": 1, "platform": 1, "playback": 0, **times, **more
+    }
 
 
 def airing(airing_id: int, kind: str, channel_id: int, start: str, end: str, day: date = DAY, **more: object) -> dict:
@@ -94,7 +98,9 @@ def catalog_entry(object_id: int, kind: str, name: str, **more: object) -> dict:
     return {"object_id": object_id, "kind": kind, "object_name": name, **more}
 
 
-def contact(contact_id: int, resp_id: int | None, object_id: int | None, time: str, day: date = DAY, **more: object) -> dict:
+def contact(
+    contact_id: int, resp_id: int | None, object_id: int | None, time: str, day: date = DAY, **more: object
+) -> dict:
     ts = datetime.fromisoformat(f"{day} {time}")
     who = {"contact_id": contact_id, "resp_id": resp_id, "object_id": object_id}
     return {**who, "ts": ts, "received_at": ts, "side": "media", "usetype": 1, **more}

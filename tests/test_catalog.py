@@ -31,8 +31,12 @@ AWKWARD_NAMES = [
 def test_the_ad_catalogue_survives_a_round_trip(spark, tmp_path, separator, encoding):
     ads = [catalog_entry(2**62 + at, "ad", name, agency=name, brand="") for at, name in enumerate(AWKWARD_NAMES)]
     data = write_tables(tmp_path, media_catalog=[*ads, catalog_entry(1, "channel", "TV")])
-    result = ad_catalog_export(spark, data, separator=separator, encoding=encoding, rows_per_file=5, output=str(tmp_path / "out"))
-    assert sorted(map(tuple, result.collect())) == [(str(ad["object_id"]), ad["agency"], None, None, ad["agency"]) for ad in ads]
+    result = ad_catalog_export(
+        spark, data, separator=separator, encoding=encoding, rows_per_file=5, output=str(tmp_path / "out")
+    )
+    assert sorted(map(tuple, result.collect())) == [
+        (str(ad["object_id"]), ad["agency"], None, None, ad["agency"]) for ad in ads
+    ]
 
     names = []
     for file in sorted((tmp_path / "out" / "ads").glob("*.csv")):
@@ -47,9 +51,14 @@ def test_the_schedule_survives_a_round_trip_with_its_conditions(spark, tmp_path)
     log = [airing(at, "program", 1, "25:30", "29:00", title=title) for at, title in enumerate(AWKWARD_NAMES)]
     log.append(airing(99, "spot", 1, "05:00", "05:00:30", program_airing_id=0))
     scope = TvScope(Days([(DAY, DAY)]))
-    result = by_key(tv_schedule_export(spark, write_tables(tmp_path, tv_airing=log), scope=scope, output=str(tmp_path / "out")), "airing_id")
+    result = by_key(
+        tv_schedule_export(spark, write_tables(tmp_path, tv_airing=log), scope=scope, output=str(tmp_path / "out")),
+        "airing_id",
+    )
     assert [row.title for _, row in sorted(result.items())] == [*AWKWARD_NAMES, AWKWARD_NAMES[0]]
-    assert tuple(map(str, result[0]))[4:] == ("04.03.2024", "25:30:00", "29:00:00", "253000", "2024-03-05 01:30:00", "1")
+    assert tuple(map(str, result[0]))[4:] == (
+        "04.03.2024", "25:30:00", "29:00:00", "253000", "2024-03-05 01:30:00", "1"
+    )
     (conditions,) = (tmp_path / "out" / "conditions").glob("*.csv")
     assert "2024-03-04" in conditions.read_text()
 
@@ -57,8 +66,13 @@ def test_the_schedule_survives_a_round_trip_with_its_conditions(spark, tmp_path)
 @pytest.fixture(scope="module")
 def catalog(spark, tmp_path_factory):
     names = ["b ЁЖ", "a ёж", "C Ёж", "100% off", "1000 off"]
-    products = [catalog_entry(at, "product", name, holding="Ёж", rules=[{"host": f"s{at}.example"}]) for at, name in enumerate(names)]
-    questions = [{"entry_id": at, "kind": "property", "sys_name": name} for at, name in enumerate(["TV_FREQ", "tv_freq"])]
+    products = [
+        catalog_entry(at, "product", name, holding="Ёж", rules=[{"host": f"s{at}.example"}])
+        for at, name in enumerate(names)
+    ]
+    questions = [
+        {"entry_id": at, "kind": "property", "sys_name": name} for at, name in enumerate(["TV_FREQ", "tv_freq"])
+    ]
     return write_tables(tmp_path_factory.mktemp("catalog"), media_catalog=products, survey_dict=questions)
 
 

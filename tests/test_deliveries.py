@@ -26,7 +26,11 @@ ACTIVITY_HEADER = "Category1ID,Category2ID,Category3ID,SubjectID,BrandID,Resourc
 
 
 def activity(month, *subjects):
-    return {f"activity_{month}_1.csv": ACTIVITY_HEADER + "".join(f"1,2,3,{who},7,marketplace,500,{month}\r\n" for who in subjects)}
+    return {
+        f"activity_{month}_1.csv": ACTIVITY_HEADER + "".join(
+            f"1,2,3,{who},7,marketplace,500,{month}\r\n" for who in subjects
+        )
+    }
 
 
 def newest_extracts(data_dir):
@@ -39,7 +43,11 @@ def newest_extracts(data_dir):
 
 
 def projects_on_disk(folder):
-    return {value for file in folder.glob("*/rows/**/*.parquet") for value in pq.ParquetFile(file).read()["project_id"].to_pylist()}
+    return {
+        value
+        for file in folder.glob("*/rows/**/*.parquet")
+        for value in pq.ParquetFile(file).read()["project_id"].to_pylist()
+    }
 
 
 def test_load_equals_applying_deliveries_one_by_one(spark, rough_dir):
@@ -130,7 +138,13 @@ def test_inventory_counts_every_file(spark, rough_dir):
         for month, members in (months or {None: 0}).items():
             cells[dataset, month].append((members, None if file["members"] is None else file["delivered_at"].date()))
     expected = [
-        (*key, len(files), sum(not day for _, day in files), sum(n for n, _ in files), max(filter(None, (day for _, day in files)), default=None))
+        (
+            *key,
+            len(files),
+            sum(not day for _, day in files),
+            sum(n for n, _ in files),
+            max(filter(None, (day for _, day in files)), default=None),
+        )
         for key, files in cells.items()
     ]
     assert_same_rows(delivery_inventory(spark, rough_dir).collect(), expected)
@@ -140,8 +154,19 @@ def test_damaged_and_empty_deliveries_change_nothing(spark, tmp_path):
     # The broken downloads and the error text are made up for the test.
     newer, member = tarball(answers(1, "lost")), "data/answer/project_id=1.csv.gz"
     good = tarball(answers(1, '" a, ""b""\r\nc "', "NULL", '""', "ё😀") | {"data/other/project_id=1.csv.gz": "x\n1\n"})
-    payloads = [good, newer[:-4], newer[:60], None, b"", b'{"error": 500}', tarball({member: ANSWER_HEADER + "\n"}), tarball({member: newer[:30]})]
-    data = write_tables(tmp_path, delivery_file=[delivery(at, "project-1.tar.gz", payload) for at, payload in enumerate(payloads)])
+    payloads = [
+        good,
+        newer[:-4],
+        newer[:60],
+        None,
+        b"",
+        b'{"error": 500}',
+        tarball({member: ANSWER_HEADER + "\n"}),
+        tarball({member: newer[:30]}),
+    ]
+    data = write_tables(
+        tmp_path, delivery_file=[delivery(at, "project-1.tar.gz", payload) for at, payload in enumerate(payloads)]
+    )
     survey_delivery_load(spark, data, target=str(tmp_path / "store"))
     stored = stored_table(spark, str(tmp_path / "store" / "answer")).orderBy("resp_id").collect()
     assert [row.answer for row in stored] == [' a, "b"\r\nc ', "NULL", None, "ё😀"]
@@ -155,7 +180,9 @@ def test_a_member_larger_than_a_block_is_read_whole(spark, tmp_path):
 
 def test_reloading_replaces_only_newer_projects_and_adds_nothing_twice(spark, tmp_path):
     def load(name, files, **options):
-        result = survey_delivery_load(spark, write_tables(tmp_path / name, delivery_file=files), target=str(tmp_path / "store"), **options)
+        result = survey_delivery_load(
+            spark, write_tables(tmp_path / name, delivery_file=files), target=str(tmp_path / "store"), **options
+        )
         return {row.project_id: row.row_count for row in result.collect()}
 
     first = [delivery(1, "project-1.tar.gz", tarball(answers(1, "a", "b") | answers(2, "c")), day=2)]
@@ -211,7 +238,9 @@ def test_an_empty_dictionary_keeps_what_an_earlier_run_stored(spark, tmp_path, c
 
 def test_search_load_looks_back_and_lets_an_empty_copy_replace_an_extract(spark, tmp_path):
     def load(name, files, **options):
-        result = search_archive_load(spark, write_tables(tmp_path / name, delivery_file=files), target=str(tmp_path / "store"), **options)
+        result = search_archive_load(
+            spark, write_tables(tmp_path / name, delivery_file=files), target=str(tmp_path / "store"), **options
+        )
         return {row.search_month.month: row.row_count for row in result.collect()}
 
     files = [delivery(month, "activity.zip", zipped(activity(f"2025-0{month}-01", 1, 1))) for month in (1, 2, 3, 4)]
@@ -222,6 +251,8 @@ def test_search_load_looks_back_and_lets_an_empty_copy_replace_an_extract(spark,
 
 def test_missing_kinds_of_archive_are_named(spark, tmp_path):
     # The second archive's content is made up to be unreadable.
-    files = [delivery(1, "activity.zip", zipped(activity("2025-01-01", 1))), delivery(2, "cat_dict-1.zip", b"PK broken")]
+    files = [
+        delivery(1, "activity.zip", zipped(activity("2025-01-01", 1))), delivery(2, "cat_dict-1.zip", b"PK broken")
+    ]
     with pytest.raises(DataError, match="delivered: brand_dict, cat_dict$"):
         search_archive_brand_share(spark, write_tables(tmp_path, delivery_file=files))

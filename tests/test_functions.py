@@ -21,7 +21,9 @@ def evaluate(spark):
 def test_the_small_hours_belong_to_the_previous_tv_day(evaluate):
     moment = F.expr("TIMESTAMP_NTZ '2024-01-02 01:30:00'")
     day, seconds = clock.broadcast_date(moment), clock.broadcast_seconds(moment)
-    assert evaluate(day, seconds, clock.clock_number(seconds), clock.clock_text(seconds), clock.wall_clock(day, seconds)) == (
+    assert evaluate(
+        day, seconds, clock.clock_number(seconds), clock.clock_text(seconds), clock.wall_clock(day, seconds)
+    ) == (
         date(2024, 1, 1),
         91800,
         253000,
@@ -42,7 +44,9 @@ def test_times_off_the_clock_are_rejected(text):
 
 
 def test_ties_round_up_despite_summation_noise(evaluate):
-    assert evaluate(round_half_up(0.25, 1), round_half_up(12.349999999999998, 1), round_half_up(2.5)) == (0.3, 12.4, 3.0)
+    assert evaluate(
+        round_half_up(0.25, 1), round_half_up(12.349999999999998, 1), round_half_up(2.5)
+    ) == (0.3, 12.4, 3.0)
 
 
 def test_zero_denominators_give_null(evaluate):

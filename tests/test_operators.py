@@ -43,7 +43,9 @@ def sessions(spark):
 def slots(spark):
     chance = random.Random(2)
     starts = [DAY_START + chance.choice([1, 30, 60]) * chance.randrange(300) for _ in range(120)]
-    rows = [(number, DAY, number % 2, start, start + chance.choice([0, 7, 60, 4000])) for number, start in enumerate(starts)]
+    rows = [
+        (number, DAY, number % 2, start, start + chance.choice([0, 7, 60, 4000])) for number, start in enumerate(starts)
+    ]
     rows.append((len(rows), DAY, 1, DAY_END - 60, DAY_END))
     frame = spark.createDataFrame(rows, "airing_id long, research_date date, channel_id long, start_s int, end_s int")
     return frame.select("airing_id", F.struct("*").alias("slot")), rows
@@ -86,7 +88,9 @@ def test_exposures_count_each_overlap_once_across_buckets(sessions, slots):
         if watched == channel_id and start <= second < end
     )
     result = exposures(without_overlaps(frame, KEYS), airings).select("resp_id", "airing_id", "seconds", "is_contact")
-    assert_same_rows(result.collect(), [(who, what, seconds, seconds >= need) for (who, what, need), seconds in seen.items()])
+    assert_same_rows(
+        result.collect(), [(who, what, seconds, seconds >= need) for (who, what, need), seconds in seen.items()]
+    )
 
 
 def test_shared_sums_equal_a_self_join(spark):
@@ -104,7 +108,9 @@ def test_shared_sums_equal_a_self_join(spark):
                 expected[*a[1:3], *b[1:3]] += a[5] or 0.0
     frame = spark.createDataFrame(rows, "unit int, name string, number long, on_a boolean, on_b boolean, amount double")
     a, b = (F.expr(f"if(on_{side}, struct(name AS name_{side}, number AS number_{side}), NULL)") for side in "ab")
-    assert_same_rows(shared_sums(frame, ["unit"], a, b, ["amount"]).collect(), [(*pair, n) for pair, n in expected.items()])
+    assert_same_rows(
+        shared_sums(frame, ["unit"], a, b, ["amount"]).collect(), [(*pair, n) for pair, n in expected.items()]
+    )
 
 
 @pytest.mark.parametrize("block", [None, "value"])
@@ -135,8 +141,12 @@ def test_tiers_by_count_equal_ntile(spark):
 
 
 def test_merged_summaries_estimate_audiences_far_larger_than_themselves(spark):
-    visits = spark.range(600_000).selectExpr("id % 20 AS site", "id % 7 AS day", "pmod(xxhash64(id), 400 + id % 20 * 3000) AS n")
-    visitors = visits.selectExpr("site", "day", "site * 1000000 + n AS resp_id", "if(n % 50 = 0, 900D, 100 + n % 3) AS weight")
+    visits = spark.range(600_000).selectExpr(
+        "id % 20 AS site", "id % 7 AS day", "pmod(xxhash64(id), 400 + id % 20 * 3000) AS n"
+    )
+    visitors = visits.selectExpr(
+        "site", "day", "site * 1000000 + n AS resp_id", "if(n % 50 = 0, 900D, 100 + n % 3) AS weight"
+    )
     summaries = reach_sketch.summarise(visitors.distinct(), ["site", "day"]).cache()
     assert summaries.agg(F.max(F.size("sample"))).first()[0] <= reach_sketch.STRATA * (reach_sketch.KEPT + 1)
 
@@ -159,7 +169,9 @@ def test_pivot_copes_with_awkward_headings(spark):
 
 def test_sorting_by_a_given_order_puts_other_values_last(spark):
     report = spark.createDataFrame([("a", 1), ("b", None), ("b", 2), ("c", 3)], "name string, value int")
-    assert [row.value for row in sort_report(report, {"name": ["b", "a"], "value": "DESC"}).collect()] == [2, None, 1, 3]
+    assert [
+        row.value for row in sort_report(report, {"name": ["b", "a"], "value": "DESC"}).collect()
+    ] == [2, None, 1, 3]
 
 
 def test_a_bounded_collect_fails_instead_of_cutting(spark):

@@ -30,7 +30,14 @@ def data(spark, tmp_path_factory):
             *[{"kind": "brand", "brand_id": brand_id, "brand": name} for brand_id, name in enumerate(PANELISTS)],
         ],
         search_activity=[
-            {"subject_id": who, "search_month": month, "brand_id": brand_id, "resource_type": resources[who % 5], "weight": 100, **CATEGORY}
+            {
+                "subject_id": who,
+                "search_month": month,
+                "brand_id": brand_id,
+                "resource_type": resources[who % 5],
+                "weight": 100,
+                **CATEGORY,
+            }
             for brand_id, counts in enumerate(PANELISTS.values())
             for month, count in zip(months, counts)
             for who in range(count)
@@ -50,7 +57,9 @@ def test_asking_for_fewer_brands_changes_no_share(spark, data):
 
 def test_the_gate_by_observed_months_and_by_calendar(spark, data):
     passed = search_sample_gate(spark, data).where("passes").collect()
-    assert {(row.brand, row.search_month.month, row.passes_calendar) for row in passed} == {("Rising", 3, True), ("Gappy", 4, False)}
+    assert {(row.brand, row.search_month.month, row.passes_calendar) for row in passed} == {
+        ("Rising", 3, True), ("Gappy", 4, False)
+    }
 
 
 def test_a_requested_month_reads_the_two_before_it(spark, data):
@@ -60,7 +69,9 @@ def test_a_requested_month_reads_the_two_before_it(spark, data):
 
 def test_shares_in_a_group_count_brands_that_are_not_shown(spark, data, tmp_path):
     search_demo_share(spark, data, attributes=["region", "sex"], scope=MARCH, output=str(tmp_path))
-    assert [(row["brand"], row["St. Olaf"], row["Юг"]) for row in read_sheet(tmp_path, "region")] == [("Rising", "54.55", "100.0")]
+    assert [(row["brand"], row["St. Olaf"], row["Юг"]) for row in read_sheet(tmp_path, "region")] == [
+        ("Rising", "54.55", "100.0")
+    ]
     assert read_sheet(tmp_path, "sex") == []
 
 
@@ -74,8 +85,12 @@ def test_a_fixed_label_keeps_a_brand_groups_series_whole(spark, data, caplog):
 
 def test_ecommerce_can_be_kept_apart(spark, data, tmp_path):
     scope = SearchScope(months=["2024-03-01"], categories=["Tea", "Coffee"])
-    mix = by_key(search_category_report(spark, data, scope=scope, merge_ecommerce=False, output=str(tmp_path)), "resource_group")
-    assert {name: row.resource_per for name, row in mix.items()} == {"search_engine": 20.0, "marketplace": 40.0, "other_ecom": 40.0}
+    mix = by_key(
+        search_category_report(spark, data, scope=scope, merge_ecommerce=False, output=str(tmp_path)), "resource_group"
+    )
+    assert {name: row.resource_per for name, row in mix.items()} == {
+        "search_engine": 20.0, "marketplace": 40.0, "other_ecom": 40.0
+    }
     assert [row["category_qcnt_000"] for row in read_sheet(tmp_path, "volume")] == ["4.0"]
 
 

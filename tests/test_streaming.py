@@ -49,10 +49,15 @@ def feed(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("forget_after", [None, "1 day"])
 def test_hits_count_once_however_late(feed, forget_after):
     def hit(contact_id, day=DAY):
-        return contact(contact_id, None, None, "10:00:00", day, side="ad", received_at=datetime(2024, 3, 4, 10 + contact_id))
+        return contact(
+            contact_id, None, None, "10:00:00", day, side="ad", received_at=datetime(2024, 3, 4, 10 + contact_id)
+        )
 
     def counts(rows, crash=False):
-        return [(row[0], row[-1]) for row in feed(counter_hits_stream, "web_contact", rows, crash, forget_after=forget_after)]
+        return [
+            (row[0], row[-1])
+            for row in feed(counter_hits_stream, "web_contact", rows, crash, forget_after=forget_after)
+        ]
 
     assert counts([hit(1), hit(1)]) == [(DAY, 1)]
     assert counts([hit(1), hit(2), hit(3, LONG_AGO)], crash=True) == [(LONG_AGO, 1), (DAY, 2)]
@@ -81,18 +86,24 @@ def test_a_late_session_adds_only_its_new_seconds(feed):
     untouched = (DAY, 8, 1.0, 1.0, 864.0)
     assert_same_rows(feed(tv_consolidated_ratings_upsert, "tv_viewing", first), [(DAY, 7, 0.5, 0.5, 0.0), untouched])
     late = [session(1, 7, "19:00:40", "19:01:40", received_on=DAY + timedelta(days=20))]
-    assert_same_rows(feed(tv_consolidated_ratings_upsert, "tv_viewing", late, crash=True), [(DAY, 7, 1.0, 0.5, 864.0), untouched])
+    assert_same_rows(
+        feed(tv_consolidated_ratings_upsert, "tv_viewing", late, crash=True), [(DAY, 7, 1.0, 0.5, 864.0), untouched]
+    )
 
 
 def test_an_older_delivery_that_arrives_later_changes_nothing(feed):
     newest = delivery(2, "project-1.tar.gz", tarball(answers(1, "a")), day=2)
     older = delivery(3, "project-1.tar.gz", tarball(answers(1, "b", "c") | answers(2, "d", "e")), day=1)
     assert feed(survey_delivery_stream, "delivery_file", [newest]) == [("answer", 1, 2, 1)]
-    assert feed(survey_delivery_stream, "delivery_file", [older], crash=True) == [("answer", 1, 2, 1), ("answer", 2, 3, 2)]
+    assert feed(survey_delivery_stream, "delivery_file", [older], crash=True) == [
+        ("answer", 1, 2, 1), ("answer", 2, 3, 2)
+    ]
 
 
 def test_replaying_the_deliveries_ends_with_the_newest_and_a_rerun_adds_nothing(spark, rough_dir, tmp_path):
-    newest = {(table, project): (file_id, len(rows)) for file_id, table, project, rows in project_files(rough_dir) if rows}
+    newest = {
+        (table, project): (file_id, len(rows)) for file_id, table, project, rows in project_files(rough_dir) if rows
+    }
     for _ in range(2):
         result = survey_delivery_stream(spark, rough_dir, target=str(tmp_path), batches=3)
         assert_same_rows(result.collect(), [(*key, *value) for key, value in newest.items()])

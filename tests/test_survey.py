@@ -26,7 +26,10 @@ def entry(entry_id, kind, sys_name, **more):
 
 
 def answer(project_id, resp_id, question, option, **more):
-    ids = {"property_id": QUESTION_IDS[question], "property_option_id": QUESTION_IDS[question] + OPTIONS[question].index(option) + 1}
+    ids = {
+        "property_id": QUESTION_IDS[question],
+        "property_option_id": QUESTION_IDS[question] + OPTIONS[question].index(option) + 1,
+    }
     return {"project_id": project_id, "resp_id": resp_id, "is_boost": False, **ids, **more}
 
 
@@ -61,7 +64,15 @@ def data(spark, tmp_path_factory):
         answer(FIRST, 2, "RECOMMEND", "SCORE", brand_id=ACME, answer="6"),
         answer(FIRST, 3, "RECOMMEND", "SCORE", brand_id=ACME, answer="12345678901"),
     ]
-    weights = [(PROFILE, 1, 30), (PROFILE, 2, 10), (FIRST, 1, 100), (FIRST, 2, 100), (FIRST, 3, 300), (FIRST, 4, 500), (SECOND, 1, 120)]
+    weights = [
+        (PROFILE, 1, 30),
+        (PROFILE, 2, 10),
+        (FIRST, 1, 100),
+        (FIRST, 2, 100),
+        (FIRST, 3, 300),
+        (FIRST, 4, 500),
+        (SECOND, 1, 120),
+    ]
     return write_tables(
         tmp_path_factory.mktemp("survey"),
         survey_dict=dictionary,
@@ -93,14 +104,20 @@ def test_pooled_waves_add_samples_and_average_universes(spark, data, tmp_path):
     result = survey_pooled_usage(spark, data, target=WOMEN, questions=["AWARE"], min_sample=2, output=str(tmp_path))
     assert tuple(by_key(result, "option_name")["P"])[3:] == (2, 110.0, 42.3, False)
     assert [row["universe"] for row in read_sheet(tmp_path, "usage")] == ["110.0", "~", "260.0"]
-    assert {row["audience"]: row["universe"] for row in read_sheet(tmp_path, "base")} == {"ALL": "310.0", "TARGET": "260.0"}
+    assert {row["audience"]: row["universe"] for row in read_sheet(tmp_path, "base")} == {
+        "ALL": "310.0", "TARGET": "260.0"
+    }
 
 
 def test_crosstab_sheet_follows_the_questionnaire(spark, data, tmp_path):
     survey_profile_crosstab(spark, data, questions=["SEX"], output=str(tmp_path))
     rows = read_sheet(tmp_path, "crosstab")
-    assert [name for name in rows[0] if name.endswith("universe")] == ["TOTAL universe", "OFTEN universe", "NEVER universe"]
-    assert [(row["option_name"], row["OFTEN affinity"]) for row in rows] == [("TOTAL", "100.0"), ("MALE", "400.0"), ("FEMALE", "")]
+    assert [name for name in rows[0] if name.endswith("universe")] == [
+        "TOTAL universe", "OFTEN universe", "NEVER universe"
+    ]
+    assert [(row["option_name"], row["OFTEN affinity"]) for row in rows] == [
+        ("TOTAL", "100.0"), ("MALE", "400.0"), ("FEMALE", "")
+    ]
     assert read_sheet(tmp_path, "base") == [{"project_id": str(PROFILE), "universe": "40.0", "sample_n": "2"}]
 
 
@@ -108,7 +125,9 @@ def test_a_report_records_its_conditions_and_is_never_overwritten(spark, data, t
     men = {"SEX": "option_name = 'MALE'"}
     survey_target_report(spark, data, target=men, questions=["TV_FREQ"], output=str(tmp_path))
     assert json.loads((tmp_path / "conditions.json").read_text())["target"] == men
-    assert {row["audience"]: row["target_per"] for row in read_sheet(tmp_path, "base")} == {"ALL": "100.0", "TARGET": "25.0"}
+    assert {row["audience"]: row["target_per"] for row in read_sheet(tmp_path, "base")} == {
+        "ALL": "100.0", "TARGET": "25.0"
+    }
     with pytest.raises(RequestError, match="never overwritten"):
         survey_target_report(spark, data, output=str(tmp_path))
 
@@ -122,7 +141,9 @@ def test_banner_sheet_marks_small_cells_and_ends_with_the_total(spark, data, tmp
 
 def test_trend_keeps_gaps_visible(spark, data, tmp_path):
     survey_brand_trend(spark, data, min_sample=1, output=str(tmp_path))
-    rows = [(row["brand"], row["2024-01-01 col_per"], row["2024-02-01 col_per"]) for row in read_sheet(tmp_path, "trend")]
+    rows = [
+        (row["brand"], row["2024-01-01 col_per"], row["2024-02-01 col_per"]) for row in read_sheet(tmp_path, "trend")
+    ]
     assert rows == [("ACME", "20.0", "100.0"), ("ACME", "20.0", "~"), ("BOLT", "20.0", "~"), ("", "100.0", "100.0")]
 
 
@@ -135,7 +156,7 @@ def test_significance_of_a_change(spark):
     earlier = {"moved": (60, 300.0, 200), "small base": (15, 300.0, 49), "new": (0, 0.0, 200), "rare": (5, 25.0, 200)}
     rows = [(item, None, 1, *sizes, 1000.0) for item, sizes in earlier.items()]
     rows += [(item, date(2024, 2, 1), 0, 80, 400.0, 200, 1000.0) for item in earlier]
-    schema = "item string, wave_begin date, project_id long, sample_n long, weight double, base_n long, base_weight double"
+    schema = "item string, wave_begin date, project_id int, sample_n int, weight double, base_n int, base_weight double"
     tested = compare_with_previous_wave(spark.createDataFrame(rows, schema), ["item"], 5).dropna(subset="status")
     assert {row.item: (row.status, row.significance) for row in tested.collect()} == {
         "moved": ("tested", 96.4),

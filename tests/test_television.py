@@ -86,7 +86,9 @@ def test_a_target_is_compared_with_its_base(timebands):
 
 def test_selecting_channels_leaves_total_tv_alone(timebands):
     report = timebands(["share_per"], ["holding", "theme"], replace(FIRST_DAY, channels="channel = 'Y'"))
-    assert {key: row.share_per for key, row in report.items()} == approx({("H", "film"): 1200 / 17, ("H", "kids"): 1200 / 17})
+    assert {key: row.share_per for key, row in report.items()} == approx(
+        {("H", "film"): 1200 / 17, ("H", "kids"): 1200 / 17}
+    )
 
 
 @pytest.mark.parametrize("total_type, minutes", [("THEMATIC", 12), ("TV_SET", 22)])
@@ -97,7 +99,11 @@ def test_bases_of_total_tv(timebands, total_type, minutes):
 
 @pytest.mark.parametrize(
     "condition, reach",
-    [(ReachCondition("15+"), 0.2), (ReachCondition("15+", consecutive=True), 0.1), (ReachCondition("30-40", "percent"), 0.1)],
+    [
+        (ReachCondition("15+"), 0.2),
+        (ReachCondition("15+", consecutive=True), 0.1),
+        (ReachCondition("30-40", "percent"), 0.1),
+    ],
 )
 def test_reach_conditions(timebands, condition, reach):
     assert tuple(timebands(["reach_000", "av_reach_000"], reach_condition=condition)[X])[1:] == approx((reach, reach))
@@ -105,7 +111,9 @@ def test_reach_conditions(timebands, condition, reach):
 
 def test_people_split_the_universe_and_media_do_not(timebands):
     report = timebands(["universe_000", "reach_000"], ["sex", "location_code"])
-    assert {key: tuple(row)[2:] for key, row in report.items()} == {(2, 1): (0.4, 0.4), (1, 1): (0.6, 0.1), (1, 4): (0.6, 0.1)}
+    assert {key: tuple(row)[2:] for key, row in report.items()} == {
+        (2, 1): (0.4, 0.4), (1, 1): (0.6, 0.1), (1, 4): (0.6, 0.1)
+    }
 
 
 def test_bands_that_stick_out_of_the_hours_are_rated_on_their_inside(timebands):
@@ -131,7 +139,9 @@ def test_a_city_has_its_residents_and_its_channels(timebands):
 
 
 def test_duplication_is_a_percentage_of_side_a(spark, data):
-    request = TvOverlapRequest(Axis(EVENING), Axis(EVENING, channels="channel = 'Y'", by_channel=False, band_minutes=30))
+    request = TvOverlapRequest(
+        Axis(EVENING), Axis(EVENING, channels="channel = 'Y'", by_channel=False, band_minutes=30)
+    )
     report = by_key(tv_overlap_report(open_television(spark, data, FIRST_DAY), request), "channel_a", "time_band_b")
     assert {key: row.cum_dupl_per for key, row in report.items()} == {
         (X, 190000): 50.0,
@@ -142,11 +152,15 @@ def test_duplication_is_a_percentage_of_side_a(spark, data):
 
 
 @pytest.mark.parametrize(
-    "selection, expected", [("viewers", {1: 1, 2: 1}), ("non_viewers", {3: 1, 4: 1}), ("tiers_by_duration", {1: 3, 2: 2})]
+    "selection, expected", [
+        ("viewers", {1: 1, 2: 1}), ("non_viewers", {3: 1, 4: 1}), ("tiers_by_duration", {1: 3, 2: 2})
+    ]
 )
 def test_selecting_viewers(spark, data, selection, expected):
     log = open_airings(spark, data, replace(FIRST_DAY, channels=f"channel_id = {X}"))
-    assert {row.resp_id: row.tier for row in select_viewers(log, ViewerRequest(selection, time_band=EVENING)).collect()} == expected
+    assert {
+        row.resp_id: row.tier for row in select_viewers(log, ViewerRequest(selection, time_band=EVENING)).collect()
+    } == expected
 
 
 def test_every_figure_of_a_spot(airings):
@@ -156,7 +170,14 @@ def test_every_figure_of_a_spot(airings):
         **{"taud": 50, "atv": 0.125, "atv_reach": 0.5, "fidelity": 100, "affinity": 125, "sales_affinity": 150},
         **{"sat_per": 50, "universe_000": 0.4, "panel_n": 2, "duration": 30},
         **{"stand_rtg_per": 50, "stand_sales_rtg_per": 200 / 6},
-        **{"cost_min_rub": 90, "cost_min_usd": 1, "cost_grp_rub": 180, "cost_grp_usd": 2, "cost_rub": 180, "cost_usd": 2},
+        **{
+            "cost_min_rub": 90,
+            "cost_min_usd": 1,
+            "cost_grp_rub": 180,
+            "cost_grp_usd": 2,
+            "cost_rub": 180,
+            "cost_usd": 2,
+        },
         **{"cum_reach_000": 0.1, "cum_reach_per": 25, "frequency": 1, "step": 1},
     }
     request = AiringRequest("spot", list(expected), target=WOMEN)
@@ -174,7 +195,14 @@ def test_a_spot_over_its_break_and_its_programme(airings):
 def test_every_figure_of_a_group_can_be_asked_for_at_once(airings):
     request = AiringRequest("spot", ["quantity"], ["advertiser", "sex", "weekday"], grouped=True, bands=["2+", "1-1"])
     report = airings(replace(request, statistics=list(request.available()), base_day="slice"))
-    expected = {"quantity": 2, "rtg_per_sum": 50, "rtg_per_avg": 25, "reach_000_sum": 0.2, "frequency": 2, "reach_2_plus_000": 0.1}
+    expected = {
+        "quantity": 2,
+        "rtg_per_sum": 50,
+        "rtg_per_avg": 25,
+        "reach_000_sum": 0.2,
+        "frequency": 2,
+        "reach_2_plus_000": 0.1,
+    }
     assert picked(report["Acme", 2, 1], expected) == approx(expected)
     assert (report["Acme", 1, 1].reach_1_1_per, report["Acme", 1, 1].nbd_reach_per) == approx((100 / 6, 100 / 6))
     assert report["Acme", 1, 1].cost_rub_sum == Decimal(180)
@@ -228,7 +256,9 @@ def test_invalid_requests_are_rejected_when_they_are_made(make):
         make()
 
 
-@pytest.mark.parametrize("options", [{"base": "height > 1"}, {"target": "height > 1"}, {"scope": TvScope(channels="height > 1")}])
+@pytest.mark.parametrize(
+    "options", [{"base": "height > 1"}, {"target": "height > 1"}, {"scope": TvScope(channels="height > 1")}]
+)
 def test_unknown_attributes_are_rejected(timebands, options):
     with pytest.raises(RequestError, match="height"):
         timebands(["rtg_per", "reach_per"], **options)

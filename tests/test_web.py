@@ -14,8 +14,9 @@ from panelwright.functions.dates import Days
 from panelwright.operators.advertising import CounterRequest
 from panelwright.operators.panel import WOMEN
 from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import WEB_STATISTICS, WebRequest, web_report
+from panelwright.operators.web_audience import web_report
 from panelwright.operators.web_overlap import WebOverlapRequest, web_overlap_report
+from panelwright.operators.web_request import WEB_STATISTICS, WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.plans.web.ads.campaigns import ad_campaign_report
 from panelwright.plans.web.ads.counter import counter_hits_report
@@ -50,7 +51,9 @@ def data(spark, tmp_path_factory):
     ]
     return write_tables(
         tmp_path_factory.mktemp("web"),
-        panel_day=[person(who, weight, day, sex=sex, age=age) for who, weight, sex, age in people for day in (DAY, NEXT_DAY)],
+        panel_day=[
+            person(who, weight, day, sex=sex, age=age) for who, weight, sex, age in people for day in (DAY, NEXT_DAY)
+        ],
         web_contact=contacts,
         media_catalog=[
             catalog_entry(NEWS, "product", "News site", resource_name="News", holding="H"),
@@ -102,7 +105,9 @@ def test_affinity_against_the_population_and_against_internet_users(report):
 
 
 def test_a_media_filter_leaves_the_whole_internet_alone(report):
-    assert report(["reach_000"], scope=WebScope(media="holding = 'H'"), total_row=True) == {"News": (0.2,), None: (0.5,)}
+    assert report(["reach_000"], scope=WebScope(media="holding = 'H'"), total_row=True) == {
+        "News": (0.2,), None: (0.5,)
+    }
 
 
 def test_scope_narrows_days_hours_use_types_and_people(report):
@@ -129,7 +134,9 @@ def test_minute_bands_exclude_their_upper_end_and_use_the_slices_own_days(report
 
 
 def test_overlap_between_differently_filtered_sides(spark, data):
-    request = WebOverlapRequest(["reach_per", "a_per", "internet_per"], slices=["sex"], side_a="usetype = 1", side_b="usetype > 1")
+    request = WebOverlapRequest(
+        ["reach_per", "a_per", "internet_per"], slices=["sex"], side_a="usetype = 1", side_b="usetype > 1"
+    )
     pairs = web_overlap_report(open_web(spark, data, WebScope()), request)
     assert sorted(map(tuple, pairs.collect())) == [
         (1, "News", "Video", approx(100 / 6), 100.0, 100.0),
@@ -140,21 +147,29 @@ def test_overlap_between_differently_filtered_sides(spark, data):
 def test_site_groups_from_a_file(spark, data, tmp_path):
     (tmp_path / "groups.csv").write_text("group,site\nOurs,News\nOurs,Video\nOurs,Video\n", encoding="utf-8")
     result = by_key(web_theme_reach(spark, data, groups_file=str(tmp_path / "groups.csv")), "theme", "resource_name")
-    assert {key: row.reach_000 for key, row in result.items()} == {("Ours", "News"): 0.2, ("Ours", "Video"): 0.1, ("Ours", None): 0.2}
+    assert {key: row.reach_000 for key, row in result.items()} == {
+        ("Ours", "News"): 0.2, ("Ours", "Video"): 0.1, ("Ours", None): 0.2
+    }
 
 
 def test_campaign_report_on_part_of_the_ad_tree(spark, data):
     def frequency(scope):
-        return ad_campaign_report(spark, data, scope=scope, levels=["campaign"], audiences={"ALL": None}).first().frequency
+        return ad_campaign_report(
+            spark, data, scope=scope, levels=["campaign"], audiences={"ALL": None}
+        ).first().frequency
 
     assert (frequency(WebScope()), frequency(WebScope(ads=f"object_id = {BANNER}"))) == (2.0, 1.0)
 
 
 def test_counter_filters(spark, data):
     request = CounterRequest(
-        Days([(DAY, DAY)]), ["campaign"], ["research_date"], partners=["a"], geography="country = 'KZ'", ads="agency = 'One'"
+        Days([(DAY, DAY)]), ["campaign"], [
+            "research_date"
+        ], partners=["a"], geography="country = 'KZ'", ads="agency = 'One'"
     )
-    assert [row.asDict() for row in counter_hits_report(spark, data, request=request).collect()] == [{"hit_date": DAY, "hits": 2}]
+    assert [row.asDict() for row in counter_hits_report(spark, data, request=request).collect()] == [
+        {"hit_date": DAY, "hits": 2}
+    ]
 
 
 @pytest.mark.parametrize(
