@@ -75,7 +75,7 @@ class AiringRequest:
     grouped: bool = False
     filters: AiringFilter = AiringFilter()
     base: Predicate = None
-    target: Predicate = None
+    target: Predicate | NamedPredicates = None
     audiences: NamedPredicates = field(default_factory=dict)
     contexts: Mapping[str, NamedPredicates] = field(default_factory=dict)
     bands: Sequence[str] = ()

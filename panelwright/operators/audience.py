@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, TIME_ATTRIBUTES, calendar_field
 from panelwright.functions.numbers import or_zero, value_at
-from panelwright.functions.predicates import NamedPredicates, Predicate, condition
+from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, any_of, condition
 from panelwright.operators.filters import checked_where, with_labels
 from panelwright.operators.joins import attach_totals, join_cells
 from panelwright.operators.panel import GRAINS, PERSON_ATTRIBUTES, Panel, Periods
@@ -80,9 +80,12 @@ class Breakdown:
         media_attributes: Iterable[str],
         groups: Mapping[str, NamedPredicates] | None = None,
         base: Predicate = None,
-        target: Predicate = None,
+        target: Predicate | NamedPredicates = None,
     ) -> "Breakdown":
-        """Sort slices into their kinds, rejecting unknown ones. Columns without any named group are left out."""
+        """Sort slices into their kinds, rejecting unknown ones. Columns without any named group are left out.
+
+        Several named targets become the slice ``target``, in which each is compared with the whole base.
+        """
         require_known("slice", slices, [*media_attributes, *PERSON_ATTRIBUTES, *TIME_ATTRIBUTES])
         if len(set(slices)) < len(slices):
             raise RequestError(f"a slice is named twice in {', '.join(slices)}")
@@ -90,6 +93,9 @@ class Breakdown:
         time = [name for name in slices if name in TIME_ATTRIBUTES]
         media = [name for name in slices if name not in (*people, *time)]
         in_use = {column: named for column, named in (groups or {}).items() if named}
+        if isinstance(target, Mapping):
+            in_use["target"] = dict.fromkeys(target)
+            target = any_of(*[all_of(F.col("target") == name, members) for name, members in target.items()])
         return cls(media, people, time, in_use, base, target)
 
     @property
@@ -106,10 +112,10 @@ class Breakdown:
 
     def segment(self, people: DataFrame) -> DataFrame:
         """Keep rows of the base, once per named group, with a ``target_weight`` that is 0 outside the target."""
-        checked_where(people, self.target)
         rows = checked_where(people, self.base)
         for column, groups in self.groups.items():
             rows = with_labels(rows, column, groups)
+        checked_where(rows, self.target)
         return rows.withColumn("target_weight", F.when(condition(self.target), F.col("weight")).otherwise(0.0))
 
 

@@ -59,4 +59,4 @@ def with_contact_model(campaigns: DataFrame) -> DataFrame:
     missed_after = F.when(F.col("shape").isNotNull(), zero_probability(F.col("delivered"), F.col("shape"))).otherwise(
         F.pow("missed", ratio("delivered", "mean"))
     )
-    return fitted.withColumn("model_reach", F.when(F.col("mean") == 0, 0.0).otherwise(1 - missed_after))
+    return fitted.withColumn("model_reach", 1 - F.when(F.col("mean") > 0, missed_after).otherwise(F.col("missed")))

@@ -6,11 +6,12 @@ answers given in the project itself.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwright.errors import require_known
 from panelwright.functions.numbers import affinity_index, or_zero, percent, round_half_up, value_at
 from panelwright.functions.predicates import Predicate, all_of, among
 from panelwright.operators.bounds import broadcast_if_small
@@ -26,11 +27,37 @@ TOTAL = "TOTAL"
 COLUMN_MEASURES = ("sample_n", "universe", "col_per")
 RESPONDENT = ["project_id", "resp_id"]
 
+# What an answer can be reported by: the codes of its option, brand and category, or their wording.
+ITEM_LEVELS = ("category", "brand", "option_name", "question_text", "category_text", "brand_text", "option_text")
+
 
 def sex_and_age(sex: str, youngest: int, oldest: int) -> Target:
     return {"SEX": f"option_name = '{sex}'", "AGE": f"option_name BETWEEN 'A{youngest}' AND 'A{oldest}'"}
 
 
+@dataclass(frozen=True)
+class Item:
+    """A question and the levels that it is ``split_by``; without the option, people who gave any count.
+
+    ``nets`` keeps only some codes of a level and merges them, as in ``{"brand": {"OURS": ["A", "B"]}}``.
+    """
+
+    question: str
+    split_by: Sequence[str] = ("option_name",)
+    nets: Mapping[str, Nets] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        require_known("level", [*self.split_by, *self.nets], ITEM_LEVELS)
+
+    def labels(self, level: str) -> Column:
+        """The values under which an answer is reported at one level; none if it is in no net."""
+        values = F.array(level)
+        if level in self.nets:
+            names = [F.when(F.col(level).isin(list(codes)), name) for name, codes in self.nets[level].items()]
+            values = F.array_compact(F.array(*names))
+        return values if level in self.split_by else F.array_repeat(F.lit(None).cast("string"), F.size(values))
+
+
 @dataclass(frozen=True)
 class Survey:
     answers: DataFrame
@@ -42,9 +69,9 @@ class Survey:
         return broadcast_if_small(self._entries([kind], columns))
 
     def names(self, kind: str) -> DataFrame:
-        """The codes of questions, brands or categories under the id column that answers use."""
+        """The codes and wording of questions, brands or categories under the id column that answers use."""
         name = "question" if kind == "property" else kind
-        return self.entries(kind, **{f"{kind}_id": "entry_id", name: "sys_name"})
+        return self.entries(kind, **{f"{kind}_id": "entry_id", name: "sys_name", f"{name}_text": "entry_text"})
 
     def projects(self, kinds: Sequence[str] = ("project",), ids: Sequence[int] = ()) -> DataFrame:
         """Projects or profiles with their parent profile, category and first day."""
@@ -82,11 +109,20 @@ class Survey:
         )
 
     def answers_with_background(self, questions: Sequence[str] | Column, projects: DataFrame) -> DataFrame:
-        """Like :meth:`answers_to`, but a weighted respondent's profile answers count as the project's."""
+        """Like :meth:`answers_to`, but a weighted respondent's profile answers count as the project's.
+
+        ``source_id`` says in which of the two an answer was given.
+        """
         sources = self._sources(projects, "project_id")
         answers = self.answers_to(questions, sources.select(F.col("source_id").alias("project_id")))
         return self._visible(self.weights.select(*RESPONDENT), sources, "project_id", answers)
 
+    def with_profile_members(self, members: DataFrame, waves: DataFrame) -> DataFrame:
+        """Add the members once more under each of their waves' profiles, with the weight they have there."""
+        profiles = broadcast_if_small(waves.select("project_id", "profile_id"))
+        moved = members.join(profiles, "project_id").drop("project_id", "weight").distinct()
+        return members.unionByName(moved.withColumnRenamed("profile_id", "project_id").join(self.weights, RESPONDENT))
+
     def members(self, projects: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
         """One row per project, weighted respondent and ``audience``, decided within each project."""
         return self._qualify(self.weights, projects, "project_id", targets)
@@ -135,7 +171,7 @@ class Survey:
 
     def _options(self) -> DataFrame:
         return self.entries(
-            "option", property_option_id="entry_id", option_name="sys_name", option_order="sort_order"
+            "option", property_option_id="entry_id", option_name="sys_name", option_text="entry_text"
         )
 
     def _answers_in(self, projects: DataFrame) -> DataFrame:
@@ -191,9 +227,18 @@ class Survey:
         return with_labels(flagged, "audience", groups).drop(*tests)
 
 
-def with_nets(answers: DataFrame, column: str, nets: Nets, into: str = "net") -> DataFrame:
-    """Label answers with every net that lists their option, brand or category in ``column``."""
-    return with_labels(answers, into, {name: F.col(column).isin(list(codes)) for name, codes in nets.items()})
+def as_items(answers: DataFrame, items: Sequence[Item]) -> DataFrame:
+    """Repeat each answer for every item and net that it counts in, with their labels in the levels' columns."""
+    rows = with_labels(answers, "item", {at: F.col("question") == item.question for at, item in enumerate(items)})
+    for level in {level: None for item in items for level in (*item.split_by, *item.nets)}:
+        labels = [F.when(F.col("item") == at, item.labels(level)) for at, item in enumerate(items)]
+        rows = rows.withColumn(level, F.explode(F.coalesce(*labels)))
+    return rows
+
+
+def with_option_nets(answers: DataFrame, nets: Nets) -> DataFrame:
+    """Repeat each answer for every ``net`` that lists its option, whatever the question."""
+    return with_labels(answers, "net", {name: F.col("option_name").isin(list(codes)) for name, codes in nets.items()})
 
 
 def with_column_figures(cells: DataFrame, waves: Column | int = 1) -> DataFrame:

@@ -18,6 +18,7 @@ from panelwright.operators.audience import (
     beside_total,
     with_total_cell,
 )
+from panelwright.operators.frequency import with_contact_model
 from panelwright.operators.intervals import WHOLE_DAY, Daypart, cut_into_bands, length
 from panelwright.operators.panel import PERSON_DAY
 from panelwright.operators.television import (
@@ -26,6 +27,7 @@ from panelwright.operators.television import (
     REACH_SECONDS,
     TOTAL_TYPES,
     Television,
+    is_viewer,
 )
 from panelwright.operators.time_grid import WEEKDAY_POPULATION_MEASURES, TimeGrid
 
@@ -44,6 +46,8 @@ TIMEBAND_STATISTICS = {
     "atv_reach": "try_divide(day_viewed / 60, day_reach)",
     "reach_000": "whole_reach / 1000",
     "reach_per": "try_divide(100 * whole_reach, whole_population)",
+    "nbd_reach_000": "model_reach * whole_population / 1000",
+    "nbd_reach_per": "100 * model_reach",
     "av_reach_000": "day_reach / day_periods / 1000",
     "av_reach_per": "try_divide(100 * day_reach, day_population)",
     "av_weekly_reach_000": "try_divide(week_reach / 1000, week_periods)",
@@ -65,6 +69,16 @@ TIMEBAND_STATISTICS = {
     "ttv_atv_reach": "try_divide(total_day_viewed / 60, total_day_reach)",
 }
 
+# The model behind ``nbd_`` reach counts a day with a minute of viewing as one contact.
+_MODEL_INPUTS = Statistics(
+    {
+        "cum_reach": "whole_reach",
+        "cum_contacts": "whole_days",
+        "cum_population": "whole_population",
+        "delivered": "try_divide(day_reach * day_periods, day_population)",
+    }
+)
+
 
 @dataclass(frozen=True)
 class ReachCondition:
@@ -93,6 +107,7 @@ class ReachCondition:
 class TimebandRequest:
     """A report on stretches of the clock, with a row for every cell that has viewing.
 
+    Figures are those of the ``target``, or of each of several named ones, within the ``base``.
     ``slices`` are attributes of channels, sessions, people or dates. ``audiences``, ``dayparts`` and
     ``contexts`` (such as ``{"place": PLACES}``) add named slices that may overlap, and
     ``band_minutes`` adds ``time_band``. ``time_band`` alone limits the hours without slicing by them.
@@ -103,7 +118,7 @@ class TimebandRequest:
     statistics: Sequence[str]
     slices: Sequence[str] = ("channel_id",)
     base: Predicate = None
-    target: Predicate = None
+    target: Predicate | NamedPredicates = None
     audiences: NamedPredicates = field(default_factory=dict)
     time_band: Daypart = WHOLE_DAY
     dayparts: Mapping[str, Daypart] = field(default_factory=dict)
@@ -123,6 +138,8 @@ class TimebandRequest:
             raise RequestError("band_minutes must be at least 1")
         if self.dayparts and tuple(self.time_band) != WHOLE_DAY:
             raise RequestError("give either a time band or named dayparts")
+        if self.reach_condition and any(name.startswith("nbd_") for name in self.statistics):
+            raise RequestError("modelled reach cannot be combined with a reach condition")
 
     def grid(self) -> TimeGrid:
         return TimeGrid(self.dayparts or {"": self.time_band}, self.band_minutes and 60 * self.band_minutes)
@@ -136,6 +153,8 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
     """The request's keys and statistics, from a single pass over the viewing."""
     statistics = Statistics.choose(request.statistics, TIMEBAND_STATISTICS)
     needed, grid, cut = statistics.inputs, request.grid(), request.breakdown()
+    if "model_reach" in needed:
+        needed |= _MODEL_INPUTS.inputs
     channel_slices = [name for name in cut.media if name not in CONTEXT_ATTRIBUTES]
     named = [*(["daypart"] if request.dayparts else []), *request.contexts]
     bands = ["band_start"] if request.band_minutes else []
@@ -147,8 +166,9 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
         _viewing_cells(tv, request, channel_slices, request.total_row or statistics.use_totals)
         .groupBy(*PERSON_DAY, *cut.media)
         .agg(F.sum(length()).alias("seconds"), F.max(length()).alias("longest"))
+        .withColumn("days", is_viewer().cast("int"))
     )
-    amounts, per_person = {"seconds": F.sum("seconds")}, {}
+    amounts, per_person = {"seconds": F.sum("seconds"), "days": F.sum("days")}, {}
     if request.reach_condition:
         activity = activity.withColumn("available", grid.seconds_that_day())
         amounts |= {"longest": F.max("longest"), "available": F.sum("available")}
@@ -162,6 +182,8 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
         POPULATION_MEASURES | WEEKDAY_POPULATION_MEASURES,
         request.one_base_date,
     ).of(activity, per_person)
+    if "model_reach" in needed:
+        sums = with_contact_model(sums.select("*", *_MODEL_INPUTS.columns()))
 
     cells = beside_total(sums.withColumns(grid.lengths(needed)), cut.keys_apart_from(channel_slices), needed)
     shown = cells if request.total_row else cells.where("NOT is_total")
@@ -175,6 +197,7 @@ def viewing_measures(reached: str = f"seconds >= {REACH_SECONDS}") -> dict[str,
         "viewed": "target_weight * seconds",
         "base_viewed": "weight * seconds",
         "age_viewed": "target_weight * seconds * age",
+        "days": "target_weight * days",
         "reach": f"if({reached}, target_weight, 0)",
         "base_reach": f"if({reached}, weight, 0)",
         "viewers": f"int({reached} AND target_weight > 0)",

@@ -90,7 +90,7 @@ class WebRequest:
     statistics: Sequence[str]
     slices: Sequence[str] = ("resource_name",)
     side: str = "media"
-    target: Predicate = None
+    target: Predicate | NamedPredicates = None
     audiences: NamedPredicates = field(default_factory=dict)
     geographies: NamedPredicates = field(default_factory=dict)
     use_sets: NamedPredicates = field(default_factory=dict)

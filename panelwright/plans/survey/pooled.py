@@ -1,23 +1,25 @@
 """Reports that pool a category's waves to gain sample. Samples add up; universes are averaged."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.errors import require_known
+from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.reshape import MIN_SAMPLE, mark_suppressed, mask_small_cells
 from panelwright.operators.survey import (
     COLUMN_MEASURES,
     EVERYONE,
+    ITEM_LEVELS,
     TARGET,
-    Nets,
+    Item,
     Survey,
     Target,
+    as_items,
     describe_bases,
     sex_and_age,
     with_column_figures,
-    with_nets,
 )
 from panelwright.plans.inputs import open_survey
 from panelwright.plans.survey.profiles import WOMEN_25_50
@@ -25,7 +27,12 @@ from panelwright.sources.reports import Report, publishable, published
 
 MEN_25_44 = sex_and_age("MALE", 25, 44)
 ANY_BRAND = "ANY_BRAND"
-ITEM_LEVELS = ("option_name", "brand", "category")
+BACKGROUND_AND_USAGE = (
+    Item("SEX"),
+    Item("INCOME", nets={"option_name": {"MIDDLE_OR_HIGH": ("MIDDLE", "HIGH"), "HIGH": ("HIGH",)}}),
+    Item("TOUCH_VENUE", ("category",), {"option_name": {"WEEKLY_PLUS": ("DAILY", "WEEKLY")}}),
+    Item("USE_FREQ"),
+)
 
 
 @published
@@ -42,7 +49,8 @@ def survey_pooled_usage(
     survey = open_survey(spark, data_dir)
     waves = survey.waves(project_ids)
     items = ["question", "option_name"]
-    cells = _pool(survey, waves, survey.answers_to(questions, waves), {EVERYONE: {}, TARGET: target}, items)
+    members = survey.pooled_members(waves, {EVERYONE: {}, TARGET: target})
+    cells = _pool(survey, survey.answers_to(questions, waves), members, items)
     in_target, columns = F.col("audience") == TARGET, ["category", *items, *COLUMN_MEASURES]
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:
@@ -77,7 +85,8 @@ def survey_pooled_brand_reach(
         .where(F.col("brand").isNotNull())
         .withColumn("brand", F.explode(F.array("brand", F.lit(ANY_BRAND))))
     )
-    cells = _pool(survey, waves, answers, {TARGET: target}, ["question", "brand"]).where("NOT is_total")
+    members = survey.pooled_members(waves, {TARGET: target})
+    cells = _pool(survey, answers, members, ["question", "brand"]).where("NOT is_total")
     return cells.selectExpr(
         "project_category AS category", "question", "brand", "sample_n", "universe", "col_per AS reach_per"
     )
@@ -90,29 +99,26 @@ def survey_pooled_distribution(
     *,
     project_ids: Sequence[int] = (),
     target: Target | None = None,
-    questions: Sequence[str] = ("SEX", "INCOME", "TOUCH_VENUE", "USE_FREQ"),
-    split_by: Sequence[str] = ("category", "option_name"),
-    nets: Mapping[str, Nets] | None = None,
+    items: Sequence[Item] = BACKGROUND_AND_USAGE,
+    profile_weights: bool = False,
 ) -> DataFrame:
-    """Tabulate any questions over a category's waves, taking background answers from the profiles.
+    """Tabulate any questions and nets over a category's waves, taking background answers from the profiles.
 
-    ``split_by`` picks from option, brand and category; leaving the option out counts people who gave
-    any. ``nets`` merges codes of those levels, as in ``{"brand": {"OURS": ["A", "B"]}}``, and keeps
-    only the codes listed. Everyone counts at their weight in the wave, so no percentage passes 100.
+    Everyone counts at their weight in the wave, so no percentage passes 100. With
+    ``profile_weights``, a profile answer counts once and at the profile's own weight instead.
     """
-    require_known("level", [*split_by, *(nets or {})], ITEM_LEVELS)
     survey = open_survey(spark, data_dir)
     waves = survey.waves(project_ids)
-    answers = survey.answers_with_background(questions, waves)
-    for level, level_nets in (nets or {}).items():
-        answers = with_nets(answers, level, level_nets, into=level)
-    items = ["question", *split_by]
-    cells = _pool(survey, waves, answers, {TARGET: target or {}}, items)
-    return cells.select("project_category", *items, *COLUMN_MEASURES)
+    answers = as_items(survey.answers_with_background([item.question for item in items], waves), items)
+    members = survey.pooled_members(waves, {TARGET: target or {}})
+    if profile_weights:
+        answers = answers.withColumn("project_id", F.col("source_id"))
+        members = survey.with_profile_members(members, waves)
+        survey = replace(survey, weights=survey.weights.join(broadcast_if_small(waves), "project_id", "left_semi"))
+    levels = ["question", *[level for level in ITEM_LEVELS if any(level in item.split_by for item in items)]]
+    return _pool(survey, answers, members, levels).select("project_category", *levels, *COLUMN_MEASURES)
 
 
-def _pool(
-    survey: Survey, waves: DataFrame, answers: DataFrame, targets: Mapping[str, Target], items: Sequence[str]
-) -> DataFrame:
-    cells = survey.tally(answers, survey.pooled_members(waves, targets), items, per=["project_category", "waves"])
+def _pool(survey: Survey, answers: DataFrame, members: DataFrame, items: Sequence[str]) -> DataFrame:
+    cells = survey.tally(answers, members, items, per=["project_category", "waves"])
     return with_column_figures(cells, F.col("waves"))

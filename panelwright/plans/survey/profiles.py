@@ -28,7 +28,7 @@ from panelwright.operators.survey import (
     sex_and_age,
     with_banner_figures,
     with_column_figures,
-    with_nets,
+    with_option_nets,
 )
 from panelwright.plans.inputs import open_survey
 from panelwright.sources.reports import Report, publishable, published
@@ -182,7 +182,7 @@ def survey_touchpoint_banner(
     profiles = survey.projects(("profile",), project_ids)
     answers = survey.answers_to(F.col("question").startswith(question_prefix), profiles)
     items = ["question", "brand", "category", "net"]
-    return _banner(survey, profiles, with_nets(answers, "option_name", nets), items, targets)
+    return _banner(survey, profiles, with_option_nets(answers, nets), items, targets)
 
 
 @published

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from panelwright.errors import RequestError
+from panelwright.operators.survey import Item
 from panelwright.plans.survey.pooled import survey_pooled_distribution, survey_pooled_usage
 from panelwright.plans.survey.profiles import (
     survey_brand_funnel,
@@ -22,7 +23,7 @@ WOMEN = {"SEX": "option_name = 'FEMALE'"}
 
 
 def entry(entry_id, kind, sys_name, **more):
-    return {"entry_id": entry_id, "kind": kind, "sys_name": sys_name, **more}
+    return {"entry_id": entry_id, "kind": kind, "sys_name": sys_name, "entry_text": sys_name.title(), **more}
 
 
 def answer(project_id, resp_id, question, option, **more):
@@ -93,13 +94,19 @@ def test_a_target_takes_profile_answers_and_only_the_projects_own_boosts(spark,
 
 def test_a_person_counts_once_in_a_net(spark, data):
     nets = {"option_name": {"P OR Q": ["P", "Q"], "P": ["P"]}, "brand": {"BOTH": ["ACME", "BOLT"]}}
-    result = survey_pooled_distribution(
-        spark, data, project_ids=[FIRST], questions=["AWARE"], split_by=["brand", "option_name"], nets=nets
-    )
+    item = Item("AWARE", ["brand", "option_name"], nets)
+    result = survey_pooled_distribution(spark, data, project_ids=[FIRST], items=[item])
     cells = {key: (row.sample_n, row.universe) for key, row in by_key(result, "brand", "option_name").items()}
     assert cells == {("BOTH", "P OR Q"): (2, 200.0), ("BOTH", "P"): (1, 100.0), (None, None): (3, 500.0)}
 
 
+@pytest.mark.parametrize("profile_weights, women", [(False, (3, 260.0)), (True, (2, 165.0))])
+def test_background_answers_at_the_waves_or_the_profiles_weight(spark, data, profile_weights, women):
+    items = [Item("SEX", ["option_text"])]
+    cells = by_key(survey_pooled_distribution(spark, data, items=items, profile_weights=profile_weights), "option_text")
+    assert [(cells[text].sample_n, cells[text].universe) for text in ("Female", None)] == [women, (4, 310.0)]
+
+
 def test_pooled_waves_add_samples_and_average_universes(spark, data, tmp_path):
     result = survey_pooled_usage(spark, data, target=WOMEN, questions=["AWARE"], min_sample=2, output=str(tmp_path))
     assert tuple(by_key(result, "option_name")["P"])[3:] == (2, 110.0, 42.3, False)

@@ -65,8 +65,8 @@ def test_every_time_band_statistic(timebands):
         "taud": 5000,
         "atv": 5,
         "atv_reach": 25,
-        **{f"{period}reach_000": 0.2 for period in ("", "av_", "av_weekly_", "av_monthly_")},
-        **{f"{period}reach_per": 20 for period in ("", "av_", "av_weekly_", "av_monthly_")},
+        **{f"{period}reach_000": 0.2 for period in ("", "nbd_", "av_", "av_weekly_", "av_monthly_")},
+        **{f"{period}reach_per": 20 for period in ("", "nbd_", "av_", "av_weekly_", "av_monthly_")},
         **dict.fromkeys(["affinity", "sat_per", "affinity_reach", "sat_reach_per"], 100),
         "mean_age": (3000 * 20 + 2000 * 45) / 5000,
         "ttv_rtg_000": 17_000 / 60 / 1000,
@@ -84,6 +84,19 @@ def test_a_target_is_compared_with_its_base(timebands):
     assert picked(timebands(list(expected), target=WOMEN)[X], expected) == approx(expected)
 
 
+def test_several_targets_are_each_compared_with_the_whole_base(timebands, airings):
+    targets = {"women": WOMEN, "older": "age > 40"}
+    channels = timebands(["affinity"], target=targets)
+    spots = airings(AiringRequest("spot", ["sat_per"], target=targets))
+    assert [channels[name, X].affinity for name in targets] == approx([150, 400])
+    assert [spots[31, name].sat_per for name in targets] == approx([100, 0])
+
+
+def test_modelled_reach_makes_up_for_a_viewer_who_left_the_panel(timebands):
+    row = timebands(["reach_per", "nbd_reach_per"], scope=TvScope())[X]
+    assert (row.reach_per, row.nbd_reach_per) == approx((15, 100 * (1 - 0.85 ** (0.2 / 0.15))))
+
+
 def test_selecting_channels_leaves_total_tv_alone(timebands):
     report = timebands(["share_per"], ["holding", "theme"], replace(FIRST_DAY, channels="channel = 'Y'"))
     assert {key: row.share_per for key, row in report.items()} == approx(
