@@ -37,7 +37,7 @@ def monitoring_report(web: Web, request: MonitoringRequest) -> DataFrame:
     cell = list(request.slices)
     once = F.col("position") == 0
     sums = (
-        web.panel.present(web.visits("ad", cell, counted=True))
+        web.panel.present_by_person(web.visits("ad", cell, counted=True))
         .groupBy("resp_id", *cell)
         .agg(F.sum("contacts").alias("contacts"), F.collect_list("research_date").alias("dates"))
         .join(web.panel.base(), "resp_id")

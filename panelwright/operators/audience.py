@@ -19,7 +19,7 @@ from panelwright.functions.numbers import or_zero, value_at
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, any_of, condition
 from panelwright.operators.filters import checked_where, with_labels
 from panelwright.operators.joins import attach_totals, join_cells
-from panelwright.operators.panel import GRAINS, PERSON_ATTRIBUTES, Panel, Periods
+from panelwright.operators.panel import GRAINS, PERSON_ATTRIBUTES, PERSON_DAY, Panel, Periods
 
 # What one panel row adds to the denominators.
 POPULATION_MEASURES = {
@@ -130,12 +130,10 @@ def person_periods(
     """One row per person, period and media cell, with the weight and attributes of the period's base day.
 
     People who were not in the panel on that day are dropped, or with ``keep_absent`` have nulls there.
-    ``activity`` has at most a row per date and cell for each person, so one shuffle by person is safe
-    and serves every grain.
+    One shuffle of the daily ``activity`` serves every grain.
     """
     return (
-        panel.present(activity)
-        .repartition("resp_id")
+        panel.present_by_person(activity)
         .join(periods.dates, "research_date")
         .groupBy("resp_id", "period_id", *media)
         .agg(*[amount.alias(name) for name, amount in amounts.items()])
@@ -149,7 +147,7 @@ class AudienceSums:
 
     ``activity`` has one row per person, date and media cell. ``amounts`` are its columns, each with
     the aggregate that carries it from days to a period. ``measures`` are SQL expressions for what
-    one person's period adds to a sum.
+    one person's period adds to a sum. They may use ``per_person`` columns, such as windows over that period.
     """
 
     panel: Panel
@@ -159,22 +157,25 @@ class AudienceSums:
     needed: set[str]
     population_measures: Mapping[str, str] = field(default_factory=lambda: POPULATION_MEASURES)
     one_base_date: bool = False
+    per_person: Mapping[str, Column] = field(default_factory=dict)
 
-    def of(
-        self, activity: DataFrame, per_person: Mapping[str, Column] | None = None, cells: DataFrame | None = None
-    ) -> DataFrame:
-        """One row of sums for every cell with activity, or else for each of ``cells``.
-
-        ``per_person`` adds columns, such as windows over a person's period, before weights are added.
-        """
+    @property
+    def partitioning(self) -> list[str]:
+        """The columns on which activity first meets the panel. Activity partitioned by them saves a shuffle."""
+        grains = self._grains(self.measures)
+        is_plain = not (self.cut.segments or self.cut.time or self.per_person)
+        return PERSON_DAY if grains in ([], ["day"]) or (grains == ["day", "whole"] and is_plain) else ["resp_id"]
+
+    def of(self, activity: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+        """One row of sums for every cell with activity, or else for each of ``cells``."""
         grains = self._grains(self.measures) or ["day"]
-        if grains == ["day"]:
-            sums = self._add_up(self._days(activity), grains, per_person)
-        elif grains == ["day", "whole"] and not (self.cut.segments or self.cut.time or per_person):
+        if self.partitioning != PERSON_DAY:
+            rows = person_periods(activity, self.panel, self._periods(grains), self.cut.media, self.amounts)
+            sums = self._add_up(rows, grains)
+        elif "whole" in grains:
             sums = self._days_and_whole(activity)
         else:
-            rows = person_periods(activity, self.panel, self._periods(grains), self.cut.media, self.amounts)
-            sums = self._add_up(rows, grains, per_person)
+            sums = self._add_up(self._days(activity), grains)
         if cells is not None:
             sums = join_cells(cells, sums, self.cut.keys).fillna(0, list(self.needed & set(sums.columns)))
         return self.with_population(sums)
@@ -222,8 +223,8 @@ class AudienceSums:
             {"grain": F.lit("day"), "period_id": F.col("research_date"), **time}
         )
 
-    def _add_up(self, rows: DataFrame, grains: Sequence[str], per_person: Mapping[str, Column] | None) -> DataFrame:
-        people = self.cut.segment(rows.withColumns(dict(per_person or {})))
+    def _add_up(self, rows: DataFrame, grains: Sequence[str]) -> DataFrame:
+        people = self.cut.segment(rows.withColumns(dict(self.per_person)))
         sums = self._aggregates(grains, self.measures)
         return people.groupBy(*self.cut.keys).agg(*sums) if sums else people.select(*self.cut.keys).distinct()
 

@@ -19,6 +19,11 @@ def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(lookup) if is_small else lookup
 
 
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark a table that grows with the panel. It compresses so well that Spark would take it for a small one."""
+    return facts.hint("merge")
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch metadata such as dates or column headings. More than ``limit`` rows is an error, not a cut."""
     rows = frame.take(limit + 1)

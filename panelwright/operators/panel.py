@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, Day, Days, as_date, calendar_field
 from panelwright.functions.numbers import sum_where
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among, condition
-from panelwright.operators.bounds import broadcast_if_small, collect_bounded
+from panelwright.operators.bounds import broadcast_if_small, collect_bounded, never_broadcast
 from panelwright.operators.filters import checked_where
 
 PERSON_DAY = ["resp_id", "research_date"]
@@ -92,11 +92,30 @@ class Panel:
 
     def attach(self, activity: DataFrame) -> DataFrame:
         """Give activity its day's weight and attributes. Activity of someone not in the panel is dropped."""
-        return activity.join(self.rows, PERSON_DAY)
+        return activity.join(never_broadcast(self.rows), PERSON_DAY)
 
     def present(self, activity: DataFrame) -> DataFrame:
         """Keep the activity of people who were in the panel that day, adding no columns."""
-        return activity.join(self.rows, PERSON_DAY, "left_semi")
+        return activity.join(never_broadcast(self.rows), PERSON_DAY, "left_semi")
+
+    def present_by_person(self, daily_activity: DataFrame) -> DataFrame:
+        """Like :meth:`present`, but the result is partitioned by person, ready to be added up over days.
+
+        Each person's days in the panel are packed into bits, so the join needs neither the date as a
+        key nor the whole panel. The activity must be aggregated by day, which bounds a person's rows.
+        """
+        first, last = (self.dates[0], self.dates[-1]) if self.dates else (date.min, date.min)
+        day = f"datediff(research_date, DATE '{first}')"
+        words = [
+            f"bit_or(if({day} div 64 = {word}, shiftleft(1L, {day}), 0))"
+            for word in range((last - first).days // 64 + 1)
+        ]
+        attendance = self.rows.groupBy("resp_id").agg(F.array(*map(F.expr, words)).alias("attendance"))
+        return (
+            daily_activity.join(never_broadcast(attendance), "resp_id")
+            .where(f"{day} >= 0 AND getbit(get(attendance, int({day} div 64)), pmod({day}, 64)) = 1")
+            .drop("attendance")
+        )
 
     def daily_population(self, audiences: NamedPredicates) -> DataFrame:
         """Per date, one column with the weight of each audience."""

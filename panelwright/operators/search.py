@@ -10,7 +10,7 @@ from panelwright.errors import DataError
 from panelwright.functions.dates import Day, months_with_look_back
 from panelwright.functions.numbers import margin, or_zero, percent, round_half_up
 from panelwright.functions.predicates import all_of, among, holds
-from panelwright.operators.bounds import broadcast_if_small, collect_bounded
+from panelwright.operators.bounds import broadcast_if_small, collect_bounded, never_broadcast
 
 CATEGORY_IDS = ["category1_id", "category2_id", "category3_id"]
 SUBJECT_MONTH = ["subject_id", "search_month"]
@@ -60,6 +60,10 @@ class SearchLog:
         named = self.named(scope.in_months(self.activity, look_back))
         return named.where(all_of(among("category", scope.categories)))
 
+    def with_demographics(self, panelists: DataFrame, how: str = "inner") -> DataFrame:
+        """Join that month's demographics to rows already aggregated by panelist, marking matches ``profiled``."""
+        return panelists.join(never_broadcast(self.socdem.withColumn("profiled", F.lit(True))), SUBJECT_MONTH, how)
+
     def demographic_cells(self, searches: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
         """The panelists (``sample_n``) and ``volume`` per month, ``keys`` and that month's ``attributes``.
 
@@ -67,7 +71,7 @@ class SearchLog:
         """
         return (
             volume_by(searches, *keys, "subject_id")
-            .join(self.socdem, SUBJECT_MONTH)
+            .transform(self.with_demographics)
             .groupBy("search_month", *keys, *attributes)
             .agg(F.count("*").alias("sample_n"), F.sum("volume").alias("volume"))
         )

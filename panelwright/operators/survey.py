@@ -118,10 +118,11 @@ class Survey:
         return self._visible(self.weights.select(*RESPONDENT), sources, "project_id", answers)
 
     def with_profile_members(self, members: DataFrame, waves: DataFrame) -> DataFrame:
-        """Add the members once more under each of their waves' profiles, with the weight they have there."""
+        """Add the members once more under each of their waves' profiles, at its weight and outside the base."""
         profiles = broadcast_if_small(waves.select("project_id", "profile_id"))
         moved = members.join(profiles, "project_id").drop("project_id", "weight").distinct()
-        return members.unionByName(moved.withColumnRenamed("profile_id", "project_id").join(self.weights, RESPONDENT))
+        weighted = moved.withColumnRenamed("profile_id", "project_id").join(self.weights, RESPONDENT)
+        return members.unionByName(weighted.withColumn("in_base", F.lit(False)))
 
     def members(self, projects: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
         """One row per project, weighted respondent and ``audience``, decided within each project."""
@@ -142,29 +143,6 @@ class Survey:
         qualified = self._qualify(people, waves, "project_category", targets)
         return qualified.select("*", F.inline("wave_weights")).drop("wave_weights")
 
-    def tally(
-        self, answers: DataFrame, members: DataFrame, items: Sequence[str], per: Sequence[str] = ("project_id",)
-    ) -> DataFrame:
-        """Per audience and item, its distinct respondents (``sample_n``) and their summed ``weight``.
-
-        Each audience as a whole is one more item, the question ``TOTAL`` with ``is_total`` set, and
-        its size is repeated on every row as ``base_n`` and ``base_weight``.
-        """
-        given = answers.select(*RESPONDENT, *items).distinct().withColumn("is_total", F.lit(False))
-        everyone = self.weights.select(*RESPONDENT, F.lit(TOTAL).alias("question"), F.lit(True).alias("is_total"))
-        cells = (
-            given.unionByName(everyone, allowMissingColumns=True)
-            .join(members, RESPONDENT)
-            .groupBy(*per, "audience", "is_total", *items)
-            .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("weight"))
-        )
-        return cells.withColumns(
-            {
-                "base_n": value_at(F.col("is_total"), "sample_n", *per, "audience"),
-                "base_weight": value_at(F.col("is_total"), "weight", *per, "audience"),
-            }
-        )
-
     def _entries(self, kinds: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         of_kind = self.dictionary.where(F.col("kind").isin(list(kinds)))
         return of_kind.selectExpr(*[f"{source} AS {name}" for name, source in columns.items()])
@@ -224,7 +202,7 @@ class Survey:
             audience: all_of(*[flags[question, str(options)] for question, options in target.items()])
             for audience, target in targets.items()
         }
-        return with_labels(flagged, "audience", groups).drop(*tests)
+        return with_labels(flagged, "audience", groups).drop(*tests).withColumn("in_base", F.lit(True))
 
 
 def as_items(answers: DataFrame, items: Sequence[Item]) -> DataFrame:
@@ -241,6 +219,29 @@ def with_option_nets(answers: DataFrame, nets: Nets) -> DataFrame:
     return with_labels(answers, "net", {name: F.col("option_name").isin(list(codes)) for name, codes in nets.items()})
 
 
+def tally(
+    answers: DataFrame, members: DataFrame, items: Sequence[str], per: Sequence[str] = ("project_id",)
+) -> DataFrame:
+    """Per audience and item, its distinct respondents (``sample_n``) and their summed ``weight``.
+
+    Each audience's base is one more item, the question ``TOTAL`` with ``is_total`` set, and its size
+    is repeated on every row as ``base_n`` and ``base_weight``. A respondent is shuffled as one row
+    with their set of items, which cannot outgrow the questionnaire.
+    """
+    given = answers.groupBy(*RESPONDENT).agg(F.collect_set(F.struct(*items)).alias("given"))
+    cells = (
+        members.join(given, RESPONDENT, "left")
+        .selectExpr(*per, "audience", "weight", "in_base", "inline(concat(coalesce(given, array()), array(NULL)))")
+        .where("in_base OR question IS NOT NULL")
+        .groupBy(*per, "audience", *items)
+        .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("weight"))
+        .withColumn("is_total", F.col("question").isNull())
+        .fillna(TOTAL, ["question"])
+    )
+    sizes = {"base_n": "sample_n", "base_weight": "weight"}
+    return cells.withColumns({name: value_at(F.col("is_total"), of, *per, "audience") for name, of in sizes.items()})
+
+
 def with_column_figures(cells: DataFrame, waves: Column | int = 1) -> DataFrame:
     """Add a tally's published ``universe`` and ``col_per``. Pooled waves are averaged."""
     return cells.withColumns(

@@ -129,8 +129,7 @@ class Television:
 
         It has the greatest household weight among its members that day, and the attributes of the eldest.
         """
-        members = self.panel.rows.select(*PERSON_DAY, "household_id")
-        sessions = thinned(self.sessions).join(members, PERSON_DAY).withColumn("resp_id", F.col("household_id"))
+        sessions = self.panel.attach(thinned(self.sessions)).withColumn("resp_id", F.col("household_id"))
         households = self.panel.rows.groupBy("household_id", "research_date").agg(
             F.max("household_weight").alias("weight"),
             *[F.max_by(name, F.struct("age", "resp_id")).alias(name) for name in ("day_type", *PERSON_ATTRIBUTES)],

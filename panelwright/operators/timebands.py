@@ -181,7 +181,8 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
         needed | grid.sums_behind_lengths(needed),
         POPULATION_MEASURES | WEEKDAY_POPULATION_MEASURES,
         request.one_base_date,
-    ).of(activity, per_person)
+        per_person,
+    ).of(activity)
     if "model_reach" in needed:
         sums = with_contact_model(sums.select("*", *_MODEL_INPUTS.columns()))
 

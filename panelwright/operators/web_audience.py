@@ -54,7 +54,8 @@ class _Measurement:
     def report(self) -> DataFrame:
         amounts = visit_amounts() | {name: F.sum(name) for name in self.session_bands}
         flags = {name: flag for name, flag in self._exclusivity().items() if name in self.uses}
-        sums = AudienceSums(self.web.panel, self.cut, amounts, self.measures, self.needed).of(self._activity(), flags)
+        adder = AudienceSums(self.web.panel, self.cut, amounts, self.measures, self.needed, per_person=flags)
+        sums = adder.of(self._activity(adder.partitioning))
 
         others = self.cut.keys_apart_from(self.objects)
         group_sums = sorted(name for name in self.needed if name.startswith("group_"))
@@ -64,7 +65,7 @@ class _Measurement:
         shown = cells if self.request.total_row else cells.where("NOT is_total")
         return shown.select(*self.cut.groups, *self.named, *self.request.slices, *self.statistics.columns())
 
-    def _activity(self) -> DataFrame:
+    def _activity(self, partitioning: Sequence[str]) -> DataFrame:
         """One row per person, day and report cell. Contacts shrink before they are repeated for several cells."""
         cell, use_sets, lists = self.cut.media, self.request.use_sets, self._object_lists()
         counted = bool(self.session_bands or self.uses & {"contacts", "seconds"})
@@ -79,8 +80,8 @@ class _Measurement:
 
         detail = list(dict.fromkeys([*detail, "selected", *(["usetype"] if use_sets else [])]))
         slots = [gap_slot()] if self.session_bands else []
-        visits = self._of_seed(daily_visits(contacts.withColumns(lists), [*detail, *slots], *time_span()))
-        cells = with_total_cell(visits.repartition(*PERSON_DAY), self.objects, "selected", F.lit(self.with_total))
+        visits = daily_visits(contacts.withColumns(lists), [*detail, *slots], *time_span()).repartition(*partitioning)
+        cells = with_total_cell(self._of_seed(visits), self.objects, "selected", F.lit(self.with_total))
         for name in lists:
             cells = cells.withColumn(name, F.explode_outer(name)).where(f"is_total OR {name} IS NOT NULL")
         if use_sets:
@@ -102,7 +103,8 @@ class _Measurement:
         if self.request.seed is None:
             return visits
         seed_days = checked_where(self.web.contacts("media"), self.request.seed).select(*PERSON_DAY).distinct()
-        return visits.join(self.web.panel.present(seed_days).select("resp_id").distinct(), "resp_id", "left_semi")
+        seed = self.web.panel.present_by_person(seed_days).select("resp_id").distinct()
+        return visits.join(seed, "resp_id", "left_semi")
 
     def _scale_measures(self) -> dict[str, str]:
         measures = {}

@@ -12,7 +12,6 @@ from panelwright.operators.search import (
     DEMOGRAPHICS,
     GATE_LOOK_BACK,
     GATE_SAMPLE,
-    SUBJECT_MONTH,
     SearchLog,
     SearchScope,
     require_searched,
@@ -129,7 +128,7 @@ def search_brand_group_profile(
     names = F.when(F.size(brands) <= MAX_NAMED_BRANDS, F.array_join(brands, ", "))
     labels = (
         volume_by(searches, "category", "brand", "subject_id")
-        .join(search.socdem, SUBJECT_MONTH)
+        .transform(search.with_demographics)
         .select(*month, "brand")
         .distinct()
         .groupBy(*month)

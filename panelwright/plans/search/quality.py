@@ -17,7 +17,7 @@ def search_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
         search.named(search.activity, "left")
         .groupBy(*SUBJECT_MONTH, "brand", "category")
         .count()
-        .join(search.socdem.select(*SUBJECT_MONTH, F.lit(True).alias("profiled")), SUBJECT_MONTH, "left")
+        .transform(search.with_demographics, "left")
     )
     usable = F.col("brand").isNotNull() & F.col("category").isNotNull()
     months = rows.groupBy("search_month").agg(

@@ -1,12 +1,10 @@
 """Reports that pool a category's waves to gain sample. Samples add up; universes are averaged."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.reshape import MIN_SAMPLE, mark_suppressed, mask_small_cells
 from panelwright.operators.survey import (
     COLUMN_MEASURES,
@@ -14,11 +12,11 @@ from panelwright.operators.survey import (
     ITEM_LEVELS,
     TARGET,
     Item,
-    Survey,
     Target,
     as_items,
     describe_bases,
     sex_and_age,
+    tally,
     with_column_figures,
 )
 from panelwright.plans.inputs import open_survey
@@ -50,7 +48,7 @@ def survey_pooled_usage(
     waves = survey.waves(project_ids)
     items = ["question", "option_name"]
     members = survey.pooled_members(waves, {EVERYONE: {}, TARGET: target})
-    cells = _pool(survey, survey.answers_to(questions, waves), members, items)
+    cells = _pool(survey.answers_to(questions, waves), members, items)
     in_target, columns = F.col("audience") == TARGET, ["category", *items, *COLUMN_MEASURES]
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:
@@ -86,7 +84,7 @@ def survey_pooled_brand_reach(
         .withColumn("brand", F.explode(F.array("brand", F.lit(ANY_BRAND))))
     )
     members = survey.pooled_members(waves, {TARGET: target})
-    cells = _pool(survey, answers, members, ["question", "brand"]).where("NOT is_total")
+    cells = _pool(answers, members, ["question", "brand"]).where("NOT is_total")
     return cells.selectExpr(
         "project_category AS category", "question", "brand", "sample_n", "universe", "col_per AS reach_per"
     )
@@ -114,11 +112,10 @@ def survey_pooled_distribution(
     if profile_weights:
         answers = answers.withColumn("project_id", F.col("source_id"))
         members = survey.with_profile_members(members, waves)
-        survey = replace(survey, weights=survey.weights.join(broadcast_if_small(waves), "project_id", "left_semi"))
     levels = ["question", *[level for level in ITEM_LEVELS if any(level in item.split_by for item in items)]]
-    return _pool(survey, answers, members, levels).select("project_category", *levels, *COLUMN_MEASURES)
+    return _pool(answers, members, levels).select("project_category", *levels, *COLUMN_MEASURES)
 
 
-def _pool(survey: Survey, answers: DataFrame, members: DataFrame, items: Sequence[str]) -> DataFrame:
-    cells = survey.tally(answers, members, items, per=["project_category", "waves"])
+def _pool(answers: DataFrame, members: DataFrame, items: Sequence[str]) -> DataFrame:
+    cells = tally(answers, members, items, per=["project_category", "waves"])
     return with_column_figures(cells, F.col("waves"))

@@ -26,6 +26,7 @@ from panelwright.operators.survey import (
     Target,
     describe_bases,
     sex_and_age,
+    tally,
     with_banner_figures,
     with_column_figures,
     with_option_nets,
@@ -161,7 +162,7 @@ def survey_target_report(
     )
     items = ["question", "category", "option_name"]
     return Report(
-        with_column_figures(survey.tally(answers, members, items)),
+        with_column_figures(tally(answers, members, items)),
         lambda stored: {"base": describe_bases(stored.where("is_total"))},
         lambda stored: stored.where(F.col("audience") == TARGET).select("project_id", *items, *COLUMN_MEASURES),
     )
@@ -212,7 +213,7 @@ def _banner(
 ) -> Report:
     """Items against everyone and all targets in one pass, and a sheet with the audiences as columns."""
     audiences = {EVERYONE: {}, **targets}
-    cells = survey.tally(answers, survey.members(projects, audiences), items)
+    cells = tally(answers, survey.members(projects, audiences), items)
     table = with_banner_figures(cells, ["project_id", "is_total", *items])
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from panelwright.operators.reshape import (
     mask_small_cells,
     pivot_report,
 )
-from panelwright.operators.survey import COLUMN_MEASURES, TARGET, Survey, Target, with_column_figures
+from panelwright.operators.survey import COLUMN_MEASURES, TARGET, Survey, Target, tally, with_column_figures
 from panelwright.plans.inputs import open_survey
 from panelwright.sources.reports import Report, published
 
@@ -118,7 +118,7 @@ def _wave_grid(survey: Survey, project_ids: Sequence[int], questions: Sequence[s
     """Every wave with every item that its category ever had, and its total row; gaps hold zeros."""
     waves = survey.waves(project_ids)
     answers = survey.answers_to(questions, waves).where(F.col("brand").isNotNull())
-    cells = survey.tally(answers, survey.members(waves, {TARGET: target}), _ITEM)
+    cells = tally(answers, survey.members(waves, {TARGET: target}), _ITEM)
 
     calendar = broadcast_if_small(waves.selectExpr("project_id", "project_category AS category", "wave_begin"))
     by_wave = F.map_from_entries(F.collect_list(F.struct("project_id", F.struct("sample_n", "weight"))))

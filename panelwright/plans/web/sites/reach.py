@@ -116,8 +116,8 @@ def web_reach_estimate(
     """
     web = open_web(spark, data_dir, scope)
     day = ["research_date", "resource_name"]
-    visits = web.panel.present(web.visits("media", ["resource_name"], counted=True, keep="resource_name IS NOT NULL"))
-    visitors = checkpoint(visits.join(web.panel.base(), "resp_id").select(*day, "resp_id", "weight", "contacts"))
+    visits = web.panel.present_by_person(_resource_visits(web)).join(web.panel.base(), "resp_id")
+    visitors = checkpoint(visits.select(*day, "resp_id", "weight", "contacts"))
     contacts = visitors.groupBy(*day).agg(F.expr("sum(weight * contacts) AS ots"))
     store = PartTable(job_folder(spark, summary_store, "reach-summaries"), SUMMARY_SCHEMA, ["research_date"])
     store.replace(summarise(visitors, day).join(contacts, day))
@@ -133,6 +133,10 @@ def reach_from_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame
     return estimates.select(*keys, "ots_000", thousands("reach").alias("reach_000"))
 
 
+def _resource_visits(web: Web) -> DataFrame:
+    return web.visits("media", ["resource_name"], counted=True, keep="resource_name IS NOT NULL")
+
+
 def _product_visits(web: Web) -> DataFrame:
     """Daily visits per product, kept together by person and day so that regrouping them needs no shuffle."""
     visits = web.visits("media", ["object_id"]).repartition(*PERSON_DAY)
@@ -142,10 +146,9 @@ def _product_visits(web: Web) -> DataFrame:
 def _period_sums(web: Web, grains: Sequence[str], keys: Sequence[str]) -> DataFrame:
     require_known("grain", grains, GRAINS)
     periods = web.panel.periods(grains)
-    visits = web.visits("media", ["resource_name"], counted=True, keep="resource_name IS NOT NULL")
     population = web.panel.people_of(periods).groupBy(*keys).agg(F.sum("weight").alias("population"))
     return (
-        person_periods(visits, web.panel, periods, ["resource_name"], visit_amounts())
+        person_periods(_resource_visits(web), web.panel, periods, ["resource_name"], visit_amounts())
         .groupBy(*keys, "resource_name")
         .agg(
             F.sum("weight").alias("reach"),

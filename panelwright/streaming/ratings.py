@@ -7,7 +7,7 @@ from panelwright.functions.clock import DAY_SECONDS
 from panelwright.functions.numbers import sum_where, thousands
 from panelwright.operators.filters import with_labels
 from panelwright.operators.intervals import longest_per_start, without_overlaps
-from panelwright.operators.panel import PERSON_DAY
+from panelwright.operators.panel import PERSON_DAY, Panel
 from panelwright.operators.television import daily_seconds, is_viewer
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
@@ -66,8 +66,8 @@ def daily_ratings(sessions: DataFrame, person_days: DataFrame) -> DataFrame:
     both = with_labels(sessions.repartition(*PERSON_DAY), "overnight_only", {False: None, True: "is_overnight"})
     overnight, viewed = F.col("overnight_only"), F.col("weight") * F.col("seconds")
     return (
-        daily_seconds(without_overlaps(both, keys), *keys[2:])
-        .join(person_days, PERSON_DAY)
+        Panel(person_days)
+        .attach(daily_seconds(without_overlaps(both, keys), *keys[2:]))
         .groupBy(*_CHANNEL_DAY)
         .agg(
             thousands(sum_where(~overnight, viewed) / DAY_SECONDS).alias("rtg_000"),
