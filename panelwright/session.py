@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow but costly to process, so even small shuffles are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets rows that are partitioned by person join on person and period without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Streams remember every contact they have seen, which belongs on disk and not on the heap.

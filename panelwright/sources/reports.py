@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.errors import RequestError
 from panelwright.registry import job
 from panelwright.sources.delimited import TextFormat
-from panelwright.sources.storage import StoragePath, has_small_files, job_folder
+from panelwright.sources.storage import StoragePath, has_small_files, job_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,8 @@ def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, o
     if report.when_empty and stored.isEmpty():
         log.warning(report.when_empty)
     if report.layout:
-        for name, sheet in report.layout(for_layout(stored)).items():
-            report.text_format.write(sheet, str(folder / "sheets" / name))
+        sheets = {str(folder / "sheets" / name): sheet for name, sheet in report.layout(for_layout(stored)).items()}
+        side_by_side(folder.spark, lambda path: report.text_format.write(sheets[path], path), sheets)
     write_conditions(folder, conditions)
     log.info("report written to %s", folder)
     report.afterwards()
