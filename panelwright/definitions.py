@@ -1,22 +1,30 @@
 """Plain SQL definitions of the jobs' default results, for checking them on another engine.
 
 A job's definition is the file ``<job name>.sql`` beside its code, in DuckDB's dialect. It may use
-the common table expressions in the ``shared.sql`` of that folder and of the folders above it.
+the common table expressions in the ``shared_*.sql`` files of that folder and of those above it.
+Definitions are written to be obviously right, not to scale. They add 1e-10 before rounding so that
+exact ties go up.
 """
 
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 from itertools import accumulate
 
 
 def sql_definition(job: Callable) -> str | None:
     """The job's result as one statement over the input tables, or None where SQL cannot state it."""
+    own = _folders(job)[-1] / f"{job.__name__}.sql"
+    return with_shared_tables(job, own.read_text(encoding="utf-8")) if own.is_file() else None
+
+
+def with_shared_tables(job: Callable, statement: str) -> str:
+    """Put the table expressions that the job's definition may use in front of a statement."""
+    shared = [file for folder in _folders(job) for file in folder.iterdir() if file.name.startswith("shared_")]
+    expressions = ",\n".join(file.read_text(encoding="utf-8").strip() for file in shared)
+    return f"WITH {expressions}\nSELECT * FROM (\n{statement})" if shared else statement
+
+
+def _folders(job: Callable) -> list[Traversable]:
     packages = accumulate(job.__module__.split(".")[:-1], lambda parent, name: f"{parent}.{name}")
-    folders = [resources.files(package) for package in packages]
-    own = folders[-1] / f"{job.__name__}.sql"
-    if not own.is_file():
-        return None
-    statement = own.read_text(encoding="utf-8")
-    shared = [folder / "shared.sql" for folder in folders]
-    expressions = ",\n".join(file.read_text(encoding="utf-8").strip() for file in shared if file.is_file())
-    return f"WITH {expressions}\nSELECT * FROM (\n{statement})" if expressions else statement
+    return [resources.files(package) for package in packages]

@@ -62,6 +62,7 @@ class Panel:
         self._everyone = person_days.where(
             all_of(days.cover(), among("day_type", days.day_types))
         )
+        self._days = days
         self._fixed_base_date = base_date and as_date(base_date)
         self.rows = checked_where(self._everyone, people)
 
@@ -86,6 +87,10 @@ class Panel:
     def base_date(self) -> date | None:
         return self._fixed_base_date or _middle(self.calendar)
 
+    def on_selected_days(self) -> Column:
+        """A filter for other tables with a ``research_date``. They do not know day types, but the calendar does."""
+        return F.col("research_date").isin(self.dates) if self._days.day_types else self._days.cover()
+
     def base(self) -> DataFrame:
         """The people of the base day, with that day's weights and attributes."""
         return self.rows.where(F.col("research_date") == self.base_date).drop("research_date", "day_type")

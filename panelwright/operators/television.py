@@ -83,7 +83,7 @@ class Television:
         residents = F.col("city") == scope.city if scope.city else None
         self.panel = Panel(person_days, scope.days, residents, scope.base_date)
         in_scope = all_of(
-            scope.days.cover(),
+            self.panel.on_selected_days(),
             among("location_code", scope.locations),
             among("platform", scope.platforms),
             among("playback", scope.playbacks),

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.dates import Day, months_with_look_back
 from panelwright.functions.numbers import thousands
-from panelwright.operators.reshape import stack_labelled
 from panelwright.operators.search import GATE_LOOK_BACK, SearchLog, SearchScope, brand_shares
 from panelwright.plans.inputs import open_deliveries
 from panelwright.registry import job
-from panelwright.sources.archives import DELIVERY_NOTES, newer_than_stored
-from panelwright.sources.part_table import PartTable
 from panelwright.sources.reports import published
-from panelwright.sources.search_archives import DICTIONARIES, SearchArchives, extract_schema
-from panelwright.sources.storage import StoragePath, job_folder, side_by_side, staged
-
-TABLE_KINDS = {"activity": "activity", "socdem": "socdem_dict"}
+from panelwright.sources.search_archives import DICTIONARIES, SearchArchives
+from panelwright.sources.search_store import SearchStore
+from panelwright.sources.storage import job_folder, staged
 
 
 @job
@@ -29,23 +25,21 @@ def search_archive_load(
     target: str | None = None,
     months: Sequence[Day] = (),
     look_back: int = GATE_LOOK_BACK,
+    with_dictionary: bool = False,
 ) -> DataFrame:
     """Load search and demographic extracts into monthly tables in ``target``, and summarise what is stored.
 
     Each extract is stored once, from its newest delivery. With ``months``, only those are loaded,
-    along with the earlier ones that demographic reports look back on.
+    along with the earlier ones that demographic reports look back on. ``with_dictionary`` also
+    stores the newest dictionaries, after which the search reports can run on ``target`` itself.
     """
     archives = SearchArchives(open_deliveries(spark, data_dir, deliveries), months_with_look_back(months, look_back))
-    tables = search_tables(job_folder(spark, target, "search-tables"))
-
-    def load(name: str) -> None:
-        fresh = newer_than_stored(archives.members(TABLE_KINDS[name]), tables[name])
-        if count := fresh.count():
-            tables[name].replace(archives.read(TABLE_KINDS[name], count, fresh), fresh)
-
-    side_by_side(spark, load, tables)
-    rows = stack_labelled("table_name", {name: table.read() for name, table in tables.items()})
-    return rows.groupBy("table_name", "search_month").agg(
+    store = SearchStore(job_folder(spark, target, "search-tables"))
+    store.load(archives)
+    if with_dictionary:
+        store.load_dictionary(archives)
+    months_stored = store.rows().groupBy("table_name", "search_month")
+    return months_stored.agg(
         F.count_distinct("extract").alias("extracts"),
         F.count("*").alias("row_count"),
         F.count_distinct("subject_id").alias("subjects"),
@@ -60,16 +54,7 @@ def search_archive_brand_share(
     """Go from raw archives and their newest dictionaries to each brand's monthly share of its category."""
     archives = SearchArchives(open_deliveries(spark, data_dir, deliveries), months_with_look_back(scope.months, 0))
     counts = archives.count_members(required=["activity", *DICTIONARIES])
-    brands, categories = (archives.read(kind, counts[kind]) for kind in DICTIONARIES)
-    dictionary = staged(stack_labelled("kind", {"brand": brands, "category": categories}))
-    searches = SearchLog(archives.read("activity", counts["activity"]), dictionary).searches(scope)
+    searches = SearchLog(archives.read("activity", counts["activity"]), staged(archives.dictionary())).searches(scope)
     return scope.of_brands(brand_shares(searches)).select(
         "search_month", "category", "brand", thousands("volume").alias("qcnt_000"), "share_per"
     )
-
-
-def search_tables(folder: StoragePath) -> dict[str, PartTable]:
-    return {
-        name: PartTable(folder / name, extract_schema(kind), ["extract"], "search_month", DELIVERY_NOTES)
-        for name, kind in TABLE_KINDS.items()
-    }

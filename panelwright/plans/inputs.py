@@ -8,14 +8,26 @@ from panelwright.operators.survey import Survey
 from panelwright.operators.television import Television, TvScope
 from panelwright.operators.web import Web, WebScope
 from panelwright.sources.archives import read_delivery_folder
+from panelwright.sources.part_table import PartTable
+from panelwright.sources.search_store import SearchStore
+from panelwright.sources.storage import StoragePath
+from panelwright.sources.survey_store import SurveyStore
 from panelwright.sources.tables import read_table
 
 
 def open_survey(spark: SparkSession, data_dir: str) -> Survey:
+    """The survey tables or, in a folder without them, what the survey load has stored there."""
+    folder = StoragePath(spark, str(data_dir))
+    if PartTable.exists_in(folder / "answer") and not (folder / "survey_answer.parquet").exists():
+        return SurveyStore(folder).survey(read_table(spark, data_dir, "survey_dict"))
     return Survey(*_read(spark, data_dir, "survey_answer", "survey_weight", "survey_dict"))
 
 
 def open_search(spark: SparkSession, data_dir: str) -> SearchLog:
+    """The search tables or, in a folder without them, what the search load has stored there."""
+    folder = StoragePath(spark, str(data_dir))
+    if PartTable.exists_in(folder / "activity") and not (folder / "search_activity.parquet").exists():
+        return SearchStore(folder).search_log()
     return SearchLog(*_read(spark, data_dir, "search_activity", "search_dict", "search_socdem"))
 
 

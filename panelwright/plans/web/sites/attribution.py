@@ -1,16 +1,21 @@
 """Finding the product for contacts that the meter could not assign."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.functions.dates import Days
+from panelwright.functions.dates import Day, Days
 from panelwright.operators.attribution import attribute_contacts
 from panelwright.sources.reports import publishable
 from panelwright.sources.tables import read_table
 
 
 @publishable
-def web_rule_attribution(spark: SparkSession, data_dir: str, *, days: Days = Days()) -> DataFrame:
-    """Assign raw addresses and app codes to media products by the collection rules valid on their day."""
-    contacts = read_table(spark, data_dir, "web_contact").where(days.cover("ts", "TIMESTAMP_NTZ"))
+def web_rule_attribution(spark: SparkSession, data_dir: str, *, dates: Sequence[Sequence[Day]] = ()) -> DataFrame:
+    """Assign raw addresses and app codes to media products by the collection rules valid on their day.
+
+    ``dates`` limits the work to some ranges, each a first and a last date.
+    """
+    contacts = read_table(spark, data_dir, "web_contact").where(Days(dates).cover("ts", "TIMESTAMP_NTZ"))
     unassigned = contacts.where("side = 'media' AND object_id IS NULL")
     return attribute_contacts(unassigned, read_table(spark, data_dir, "media_catalog"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
 from panelwright.operators.ordering import best_of_each
+from panelwright.operators.reshape import stack_labelled
 from panelwright.sources.archives import list_members, newest_first, read_members
 from panelwright.sources.storage import checkpoint
 
@@ -40,6 +41,9 @@ SEARCH_FILES = {
         ("category1_id", "Category1ID", "bigint"),
         ("category2_id", "Category2ID", "bigint"),
         ("category3_id", "Category3ID", "bigint"),
+        ("category1", "Category1", "string"),
+        ("category2", "Category2", "string"),
+        ("category3", "Category3", "string"),
         ("dashboard_category", "DashboardCategory", "string"),
     ),
 }
@@ -66,10 +70,10 @@ class SearchArchives:
             .withColumn("kind", kind)
             .where(F.col("kind") != "")
         )
+        is_snapshot = F.col("kind").isin(list(DICTIONARIES))
         if months:
             month = F.regexp_extract("extract", r"\d{4}-\d{2}-\d{2}", 0)
-            members = members.where(month.isin(["", *map(str, months)]))
-        is_snapshot = F.col("kind").isin(list(DICTIONARIES))
+            members = members.where(month.isin(["", *map(str, months)]) | is_snapshot)
         ranked = members.where(~is_snapshot | F.col("file_name").startswith(F.concat("kind", F.lit("-")))).withColumns(
             {
                 "slot": F.when(is_snapshot, F.col("kind")).otherwise(F.col("extract")),
@@ -93,5 +97,11 @@ class SearchArchives:
     def read(self, kind: str, count: int, members: DataFrame | None = None) -> DataFrame:
         """The typed rows of ``count`` members of one kind, by default all, each with its ``extract``."""
         columns = {column: header for column, header, _ in SEARCH_FILES[kind]}
-        text = read_members(self._deliveries, members or self.members(kind), ["extract"], columns, count)
+        chosen = self.members(kind) if members is None else members
+        text = read_members(self._deliveries, chosen, ["extract"], columns, count)
         return text.withColumns({column: F.col(column).cast(data_type) for column, _, data_type in SEARCH_FILES[kind]})
+
+    def dictionary(self) -> DataFrame:
+        """The newest brand and category dictionaries, in the shape of the ``search_dict`` table."""
+        brands, categories = (self.read(kind, count=1).drop("extract") for kind in DICTIONARIES)
+        return stack_labelled("kind", {"brand": brands, "category": categories})

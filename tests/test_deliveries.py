@@ -1,8 +1,13 @@
+import csv
+import io
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from panelwright.errors import DataError
 from panelwright.plans.catalog.search import stored_table
@@ -15,12 +20,14 @@ from panelwright.plans.deliveries.survey import (
     survey_project_purge,
 )
 from panelwright.plans.inputs import open_deliveries
-from panelwright.sources import survey_store
+from panelwright.plans.search.volume import search_brand_share
+from panelwright.plans.survey.profiles import survey_target_base
+from panelwright.sources import survey_store, unpack
 from panelwright.sources.storage import StoragePath
 from panelwright.sources.survey_store import SurveyStore
 from tests.archives import ANSWER_HEADER, answers, delivery, project_files, tarball, unpacked, zipped
 from tests.compare import assert_same_rows
-from tests.tables import by_key, write_tables
+from tests.tables import by_key, write_rows, write_tables
 
 ACTIVITY_HEADER = "Category1ID,Category2ID,Category3ID,SubjectID,BrandID,ResourceType,Weight,Month\r\n"
 
@@ -249,6 +256,29 @@ def test_search_load_looks_back_and_lets_an_empty_copy_replace_an_extract(spark,
     assert load("later", files) == {1: 2, 2: 2, 4: 2}
 
 
+def test_reports_run_on_what_the_loads_have_stored(spark, sample_dir, tmp_path):
+    search_archive_load(spark, sample_dir, target=str(tmp_path), with_dictionary=True)
+    direct = search_archive_brand_share.plan(spark, sample_dir).drop("qcnt_000")
+    assert_same_rows(search_brand_share.plan(spark, str(tmp_path)).collect(), direct.collect())
+
+    weights = {"data/weight/project_id=5.csv.gz": "project_id,resp_id,weight\n5,0,1.5\n5,1,2\n5,2,4\n"}
+    files = [delivery(1, "project-5.tar.gz", tarball(answers(5, "a", "b") | weights))]
+    survey_delivery_load(spark, write_tables(tmp_path / "in", delivery_file=files), target=str(tmp_path))
+    write_rows(tmp_path / "survey_dict.parquet", "survey_dict", [{"entry_id": 5, "kind": "project", "sys_name": "P"}])
+    assert tuple(survey_target_base(spark, str(tmp_path), targets={}).first()) == (5, "ALL", 2, 3.5, 100.0)
+
+
+@given(st.lists(st.tuples(st.text(), st.text()), max_size=5))
+@settings(deadline=None, database=None)
+def test_any_text_survives_unpacking(rows):
+    text = io.StringIO()
+    csv.writer(text).writerows([("First", "second"), *rows])
+    payload = tarball({"table.csv.gz": text.getvalue()})
+    assert unpack.describe(payload, re.compile("table"))["members"][0]["records"] == len(rows)
+    read = [row for _, block in unpack.records(payload, [0], ["second", "first"]) for row in block.to_pylist()]
+    assert read == [{"first": first or None, "second": second or None} for first, second in rows]
+
+
 def test_missing_kinds_of_archive_are_named(spark, tmp_path):
     # The second archive's content is made up to be unreadable.
     files = [

@@ -5,7 +5,7 @@ import math
 import pytest
 from pytest import approx
 
-from panelwright.definitions import sql_definition
+from panelwright.definitions import with_shared_tables
 from panelwright.plans.tv.airings.campaigns import tv_campaign_frequency, tv_nbd_frequency_model, tv_nbd_reach
 from panelwright.plans.tv.cohorts.selection import tv_viewer_tier_limits
 from panelwright.plans.web.sites.reach import web_audience, web_reach_estimate
@@ -18,9 +18,8 @@ BANDS = {"1+": (1, None), "3+": (3, None), "5+": (5, None), "1-3": (1, 3), "4-7"
 
 def exact(neighbour, statement, data_dir):
     """Run SQL that may use the shared table expressions of a neighbouring job's definition."""
-    shared = sql_definition(neighbour).partition("\nSELECT * FROM (\n")[0]
     with duckdb_over(data_dir) as connection:
-        return connection.sql(f"{shared} {statement}").fetchall()
+        return connection.sql(with_shared_tables(neighbour, statement)).fetchall()
 
 
 def solve_shape(mean, zeros):
