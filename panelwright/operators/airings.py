@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.bands import Band, parse_bands
 from panelwright.functions.distributions import band_probability
 from panelwright.functions.numbers import sum_where
-from panelwright.functions.predicates import NamedPredicates, all_of
+from panelwright.functions.predicates import NamedPredicates
 from panelwright.operators.airing_log import AiringLog, standard_factor
 from panelwright.operators.airing_request import AiringRequest
 from panelwright.operators.audience import Statistics, names_in
-from panelwright.operators.exposure import contacts, exposures, overlaps
+from panelwright.operators.exposure import Extent, contacts, exposures, overlaps
 from panelwright.operators.filters import for_each
 from panelwright.operators.frequency import AIRING_ORDER, build_up, with_contact_model
 from panelwright.operators.joins import attach_totals, join_cells
@@ -60,6 +60,8 @@ class _Measurement:
             airings = airings.withColumn("factor", standard_factor(request.standard_length, request.real_length))
         kept = {"slot", *AIRING_ORDER, *self.attributes, *needed}
         self.airings = airings.select(*[name for name in airings.columns if name in kept])
+        self.extent = Extent.of(self.airings)
+        self.spans = self.extent.narrow(self.tv, "total_viewed" in needed).spans(contexts=request.contexts)
 
     def report(self) -> DataFrame:
         cumulative = {name: formula for name, formula in self.statistics.formulas.items() if "cum_" in formula}
@@ -77,30 +79,9 @@ class _Measurement:
             groups = self._with_model(groups)
         return groups.select(*self.keys, *daily, *Statistics(cumulative).columns())
 
-    @cached_property
-    def _extent(self) -> Row:
-        """The dates, channels and hours that the slots lie in."""
-        return self.airings.selectExpr(
-            "collect_set(slot.research_date) AS dates",
-            "collect_set(slot.channel_id) AS channels",
-            "min(slot.start_s) AS start_s",
-            "max(slot.end_s) AS end_s",
-        ).first()
-
-    @cached_property
-    def _spans(self) -> DataFrame:
-        """Viewing outside the slots' extent is left in the files."""
-        extent = self._extent
-        nearby = all_of(
-            F.col("research_date").isin(extent.dates),
-            None if "total_viewed" in self.statistics.inputs else F.col("channel_id").isin(extent.channels),
-            (F.col("end_s") > extent.start_s) & (F.col("start_s") < extent.end_s),
-        )
-        return self.tv.of_sessions(self.tv.sessions.where(nearby)).spans(contexts=self.request.contexts)
-
     def _daily_sums(self, needed: set[str]) -> DataFrame:
         """Every airing in every context and audience, with the sums that its own figures need."""
-        viewing = self.panel.attach(self._spans)
+        viewing = self.panel.attach(self.spans)
         sums = {name: aggregate for name, aggregate in _SEEN_SUMS.items() if name in needed}
         cells = _in_every_group(self.airings, self.request.contexts)
         if "sales_viewed" in needed:
@@ -115,7 +96,7 @@ class _Measurement:
         if self.cut.people or needed & {"population", "base_population", "panelists"}:
             cells = self._with_daily_population(cells)
         if "total_viewed" in needed:
-            cells = with_total_viewing(cells, viewing, "target_weight", self.splits, len(self._extent.dates))
+            cells = with_total_viewing(cells, viewing, "target_weight", self.splits, len(self.extent.dates))
         return self._with_seen(cells, viewing, sums, self.splits) if sums else cells
 
     def _with_seen(self, cells: DataFrame, viewing: DataFrame, sums: Mapping[str, str], splits: list[str]) -> DataFrame:
@@ -192,7 +173,7 @@ class _Measurement:
         group = [name for name in self.request.campaign if name in self.attributes]
         carried = list(dict.fromkeys([*AIRING_ORDER, *group]))
         slots = self.airings.select(*carried, "slot").distinct()
-        met = contacts(self.panel.present(self._spans), slots, self.contexts, carried)
+        met = contacts(self.panel.present(self.spans), slots, self.contexts, carried)
         weighted = self._with_base_weight(met, group)
         bands = parse_bands(["1+", *self.request.bands])
         curves = build_up(cells.select(*carried, *self.splits).distinct(), weighted, [*group, *self.splits], bands)
@@ -202,7 +183,7 @@ class _Measurement:
     def _with_cumulative_sums(self, groups: DataFrame) -> DataFrame:
         """Add each group's reach and contacts at base-day weights, in all and per band of contacts."""
         counts = (
-            contacts(self.panel.present(self._spans), self.airings, self.contexts, self.attributes)
+            contacts(self.panel.present(self.spans), self.airings, self.contexts, self.attributes)
             .groupBy("resp_id", *self.contexts, *self.attributes)
             .count()
         )

@@ -7,17 +7,44 @@ kept only in the bucket where its overlap begins, so none has to be removed afte
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.predicates import all_of
 from panelwright.operators.intervals import bands_touched
-from panelwright.operators.television import REACH_SECONDS
+from panelwright.operators.television import REACH_SECONDS, Television
 
 # About one session long, so that neither side is repeated much.
 BUCKET_SECONDS = 1800
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The dates, channels and hours that some airings' slots lie in."""
+
+    dates: list[date]
+    channels: list[int]
+    start_s: int | None
+    end_s: int | None
+
+    @classmethod
+    def of(cls, airings: DataFrame) -> "Extent":
+        bounds = ("collect_set(research_date)", "collect_set(channel_id)", "min(start_s)", "max(end_s)")
+        return cls(*airings.select("slot.*").selectExpr(*bounds).first())
+
+    def narrow(self, tv: Television, all_channels: bool = False) -> Television:
+        """Leave the viewing outside the extent in its files."""
+        inside = all_of(
+            F.col("research_date").isin(self.dates),
+            None if all_channels else F.col("channel_id").isin(self.channels),
+            (F.col("end_s") > self.start_s) & (F.col("start_s") < self.end_s),
+        )
+        return tv.of_sessions(tv.sessions.where(inside))
+
+
 def overlaps(viewing: DataFrame, airings: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The ``seconds`` that each span of viewing has in common with each airing.
 

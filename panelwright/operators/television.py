@@ -124,6 +124,10 @@ class Television:
     def of_sessions(self, sessions: DataFrame) -> "Television":
         return self._with(sessions, self.panel.rows)
 
+    def only_selected(self) -> "Television":
+        """Drop the other channels' viewing before it is shuffled, for reports that need no total TV."""
+        return self.of_sessions(self.selected(self.sessions))
+
     def as_households(self) -> "Television":
         """Let households stand in for people: one views when any member does.
 

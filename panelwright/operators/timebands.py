@@ -208,7 +208,7 @@ def viewing_measures(reached: str = f"seconds >= {REACH_SECONDS}") -> dict[str,
 def _viewing_cells(tv: Television, request: TimebandRequest, channel_slices: list[str], with_total: bool) -> DataFrame:
     """Viewing spans, once for every report cell that they count in."""
     grid = request.grid()
-    spans = tv.spans(
+    spans = (tv if with_total else tv.only_selected()).spans(
         dayparts=grid.dayparts,
         contexts=request.contexts,
         by=[name for name in request.slices if name in CONTEXT_ATTRIBUTES],

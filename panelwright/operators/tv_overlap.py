@@ -78,7 +78,7 @@ def _viewers(tv: Television, request: TvOverlapRequest) -> DataFrame:
     def per_side(value: Callable[[Axis], object]) -> Column:
         return F.when(F.col("daypart") == "a", value(request.a)).otherwise(value(request.b))
 
-    spans = tv.selected(tv.spans(dayparts={"a": request.a.time_band, "b": request.b.time_band}))
+    spans = tv.only_selected().spans(dayparts={"a": request.a.time_band, "b": request.b.time_band})
     if request.a.channels is not None or request.b.channels is not None:
         spans = checked_where(tv.described(spans), per_side(lambda axis: condition(axis.channels)))
     pieces = cut_into_bands(spans, per_side(lambda axis: 60 * axis.band_minutes if axis.band_minutes else DAY_SECONDS))

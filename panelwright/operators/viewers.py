@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.airing_log import AiringFilter, AiringLog
-from panelwright.operators.exposure import exposures
+from panelwright.operators.exposure import Extent, exposures
 from panelwright.operators.filters import checked_where
 from panelwright.operators.intervals import WHOLE_DAY, Daypart, length
 from panelwright.operators.ordering import running_totals
@@ -42,12 +42,13 @@ class ViewerRequest:
 
 def select_viewers(log: AiringLog, request: ViewerRequest) -> DataFrame:
     """One row per selected person, with their ``viewed_s`` and ``tier``."""
-    tv = log.tv
+    airings = log.select(request.airing_kind, request.filters) if request.airing_kind else None
+    tv = log.tv.only_selected() if airings is None else Extent.of(airings).narrow(log.tv)
     panel = tv.panel.with_rows(checked_where(tv.panel.rows, request.base))
     spans = tv.spans(dayparts={"": request.time_band}, as_runs=request.condition.consecutive)
-    viewing = panel.present(tv.selected(spans))
-    if request.airing_kind:
-        viewing = exposures(viewing, log.select(request.airing_kind, request.filters))
+    viewing = panel.present(spans)
+    if airings is not None:
+        viewing = exposures(viewing, airings)
     else:
         viewing = viewing.withColumns({"seconds": length(), "longest": length()})
     totals = viewing.groupBy("resp_id").agg(F.sum("seconds").alias("seconds"), F.max("longest").alias("longest"))

@@ -82,25 +82,27 @@ class Web:
             )
         )
 
-    def contacts(self, side: str, *, counted: bool = False, keep: Predicate = None) -> DataFrame:
-        """One side's contacts with their object's attributes, and whether scope and ``keep`` have it ``selected``.
+    def contacts(self, side: str, *, counted: bool = False, keep: Predicate = None, others: bool = False) -> DataFrame:
+        """One side's contacts that the scope and ``keep`` have ``selected``, with their object's attributes.
 
-        Rows that were delivered twice are dropped only if contacts will be ``counted``; reach does
-        not depend on it, and it costs a shuffle.
+        ``others`` also returns the rest, for the whole internet's audience. Rows that were delivered
+        twice are dropped only if contacts will be ``counted``; reach does not need that shuffle.
         """
         objects = catalogued(self.catalog, side)
-        rows = self._contacts.where(F.col("side") == side)
-        rows = rows.select("contact_id", *PERSON_DAY, "ts", "seconds", "object_id", *CONTACT_ATTRIBUTES[side])
-        if counted:
-            rows = rows.dropDuplicates(["contact_id"])
-        described = rows.join(objects, "object_id", "left")
+        columns = ["contact_id", *PERSON_DAY, "ts", "seconds", "object_id", *CONTACT_ATTRIBUTES[side]]
+        rows = self._contacts.where(F.col("side") == side).select(*columns).join(objects, "object_id", "left")
         selection = all_of("object_name IS NOT NULL", self.scope.media if side == "media" else self.scope.ads, keep)
-        checked_where(described, selection)
-        return described.withColumn("selected", holds(selection))
-
-    def visits(self, side: str, by: Sequence[str], *, counted: bool = False, keep: Predicate = None) -> DataFrame:
+        chosen = checked_where(rows, selection)
+        rows = (rows if others else chosen).withColumn("selected", holds(selection))
+        if not counted:
+            return rows
+        return rows.select(*columns, "selected").dropDuplicates(["contact_id"]).join(objects, "object_id", "left")
+
+    def visits(
+        self, side: str, by: Sequence[str | Column], *, counted: bool = False, keep: Predicate = None
+    ) -> DataFrame:
         """The selected contacts as one row per person, day and ``by``."""
-        return daily_visits(self.contacts(side, counted=counted, keep=keep).where("selected"), by)
+        return daily_visits(self.contacts(side, counted=counted, keep=keep), by)
 
 
 def daily_visits(contacts: DataFrame, by: Sequence[str | Column], *aggregates: Column) -> DataFrame:

@@ -70,13 +70,13 @@ class _Measurement:
         cell, use_sets, lists = self.cut.media, self.request.use_sets, self._object_lists()
         counted = bool(self.session_bands or self.uses & {"contacts", "seconds"})
         keep = "resource_name IS NOT NULL" if "resource_name" in cell else None
-        contacts = self.web.contacts(self.request.side, counted=counted, keep=keep)
+        contacts = self.web.contacts(self.request.side, counted=counted, keep=keep, others=self.with_total)
         for members in self.request.object_groups.values():
             checked_where(contacts, members)
 
         detail = [name for name in cell if name not in ("use_set", "is_total")]
         if not (self.with_total or lists or use_sets or self.session_bands):
-            return self._of_seed(daily_visits(contacts.where("selected"), detail)).withColumn("is_total", F.lit(False))
+            return self._of_seed(daily_visits(contacts, detail)).withColumn("is_total", F.lit(False))
 
         detail = list(dict.fromkeys([*detail, "selected", *(["usetype"] if use_sets else [])]))
         slots = [gap_slot()] if self.session_bands else []
@@ -102,7 +102,8 @@ class _Measurement:
     def _of_seed(self, visits: DataFrame) -> DataFrame:
         if self.request.seed is None:
             return visits
-        seed_days = checked_where(self.web.contacts("media"), self.request.seed).select(*PERSON_DAY).distinct()
+        seed_contacts = checked_where(self.web.contacts("media", others=True), self.request.seed)
+        seed_days = seed_contacts.select(*PERSON_DAY).distinct()
         seed = self.web.panel.present_by_person(seed_days).select("resp_id").distinct()
         return visits.join(seed, "resp_id", "left_semi")
 

@@ -8,7 +8,7 @@ from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.airing_log import FIVE_MINUTES_OR_MORE, AiringFilter
 from panelwright.operators.airing_request import AiringRequest
 from panelwright.operators.airings import airing_report
-from panelwright.operators.exposure import overlaps
+from panelwright.operators.exposure import Extent, overlaps
 from panelwright.operators.filters import checked_where
 from panelwright.operators.ordering import best_of_each, sort_report, top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
@@ -114,8 +114,9 @@ def tv_top_programs_per_channel(
 
     population = in_markets.groupBy("research_date", "market").agg(F.sum("weight").alias("population"))
     airings = log.select("program", AiringFilter(programs), ["channel"])
+    viewing = tv.panel.with_rows(in_markets).attach(Extent.of(airings).narrow(tv).spans())
     watched = (
-        overlaps(tv.panel.with_rows(in_markets).attach(tv.spans()), airings, ["market", "weight"])
+        overlaps(viewing, airings, ["market", "weight"])
         .groupBy("market", "airing_id")
         .agg(F.expr("sum(weight * seconds) AS viewed"))
         .join(airings, "airing_id")

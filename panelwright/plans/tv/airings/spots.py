@@ -18,7 +18,7 @@ from panelwright.operators.airing_log import (
 )
 from panelwright.operators.airing_request import AiringRequest
 from panelwright.operators.airings import airing_report
-from panelwright.operators.exposure import overlaps
+from panelwright.operators.exposure import Extent, overlaps
 from panelwright.operators.ordering import top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
 from panelwright.operators.television import PLACES, PLAYBACKS, TvScope
@@ -97,7 +97,7 @@ def tv_spot_target_ratings(
     )
     weights = {column: F.when(condition(audience), F.col("weight")) for column, audience in audiences.items()}
     population = log.tv.panel.daily_population({f"{column}_size": audience for column, audience in audiences.items()})
-    viewing = log.tv.panel.attach(log.tv.spans()).withColumns(weights)
+    viewing = log.tv.panel.attach(Extent.of(slots).narrow(log.tv).spans()).withColumns(weights)
     seen = (
         overlaps(viewing, slots.select("slot.airing_id", "slot").distinct(), list(weights))
         .groupBy(F.col("airing_id").alias("slot_id"))

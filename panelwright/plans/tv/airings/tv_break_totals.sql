@@ -1,7 +1,7 @@
 WITH cumulative AS (
     SELECT channel_id, distribution, audience, sum(member_weight) AS reach
-    FROM (SELECT DISTINCT channel_id, distribution, resp_id FROM contact JOIN airing USING (airing_id)
-        WHERE kind = 'break')
+    FROM (SELECT DISTINCT channel_id, distribution, resp_id
+          FROM contact JOIN airing USING (airing_id) WHERE kind = 'break')
     JOIN base_member USING (resp_id) GROUP BY ALL
 )
 SELECT r.channel_id, r.distribution, r.audience, count(*) AS quantity, sum(coalesce(rating, 0)) AS rtg_per_sum,

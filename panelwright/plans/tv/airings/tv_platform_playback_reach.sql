@@ -2,8 +2,8 @@ WITH scenario AS (
     SELECT *
     FROM (VALUES ('TV', 1, 1), ('DESKTOP', 2, 2), ('MOBILE', 3, 3), ('ONLINE', 2, 3), ('ALL', 0, 99))
         p (platform_set, first_platform, last_platform)
-    JOIN (VALUES ('SAME_DAY', 0, 1), ('DAYS_2_7', 2, 7), ('CONSOLIDATED', 0, 99)) d (playback_set, soonest,
-        latest) ON true
+    JOIN (VALUES ('SAME_DAY', 0, 1), ('DAYS_2_7', 2, 7), ('CONSOLIDATED', 0, 99))
+        d (playback_set, soonest, latest) ON true
 ),
 second_seen AS (
     SELECT resp_id, airing_id, length, platform, playback,

@@ -14,9 +14,10 @@ candidate AS (
 ),
 best AS (
     SELECT * FROM candidate
-    QUALIFY row_number() OVER (PARTITION BY market, channel_id, program_id ORDER BY round(rtg_per, 9) DESC,
-        airing_id) = 1
+    WINDOW airings AS (PARTITION BY market, channel_id, program_id ORDER BY round(rtg_per, 9) DESC, airing_id)
+    QUALIFY row_number() OVER airings = 1
 )
-SELECT *, (row_number() OVER (PARTITION BY market, channel_id ORDER BY round(rtg_per, 9) DESC, airing_id))::INTEGER
-    AS place
-FROM best QUALIFY place <= 10
+SELECT *, (row_number() OVER chart)::INTEGER AS place
+FROM best
+WINDOW chart AS (PARTITION BY market, channel_id ORDER BY round(rtg_per, 9) DESC, airing_id)
+QUALIFY place <= 10

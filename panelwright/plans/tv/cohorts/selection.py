@@ -85,5 +85,5 @@ def saved_audiences(spark: SparkSession, store: str, *, delete: Sequence[str] =
 
 
 def _viewers(tv: Television, *per: str) -> DataFrame:
-    viewing = tv.panel.present(tv.selected(tv.spans()))
+    viewing = tv.panel.present(tv.only_selected().spans())
     return viewing.groupBy("resp_id", *per).agg(F.sum(length()).alias("seconds")).where(is_viewer())

@@ -149,7 +149,8 @@ def tv_conditional_reach(
     tv = open_television(spark, data_dir, scope)
     times = {"NONCONSECUTIVE": F.sum(length()), "CONSECUTIVE": F.max(length())}
     person_days = (
-        tv.selected(tv.spans(as_runs=True))
+        tv.only_selected()
+        .spans(as_runs=True)
         .groupBy(*PERSON_DAY, "channel_id")
         .agg(*[time.alias(name) for name, time in times.items()])
     )

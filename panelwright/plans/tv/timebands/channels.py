@@ -126,7 +126,7 @@ def tv_channel_group_reach(
         .select("channel_id", "group_type", F.explode("names").alias("group_name"))
         .dropna()
     )
-    activity = daily_seconds(tv.spans().join(broadcast_if_small(members), "channel_id"), *group)
+    activity = daily_seconds(tv.only_selected().spans().join(broadcast_if_small(members), "channel_id"), *group)
     periods = tv.panel.periods(grains)
     people = person_periods(activity, tv.panel, periods, group, {"seconds": F.sum("seconds")})
     viewers = checked_where(people, audience).where(is_viewer())

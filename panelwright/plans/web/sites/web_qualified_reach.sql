@@ -2,7 +2,7 @@ WITH numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
                   OVER (PARTITION BY resp_id, research_date, resource_name ORDER BY ts) AS session_no
     FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY resp_id, research_date, resource_name ORDER BY ts) AS pause
-        FROM site)
+          FROM site)
 ),
 session AS (
     SELECT resource_name, resp_id, w, research_date, own,

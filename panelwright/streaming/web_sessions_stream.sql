@@ -7,7 +7,7 @@ numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
                   OVER (PARTITION BY resp_id, resource_name, ts::DATE ORDER BY ts) AS session_no
     FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY resp_id, resource_name, ts::DATE ORDER BY ts) AS pause
-        FROM page_view)
+          FROM page_view)
 )
 SELECT resp_id, resource_name, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS contacts,
        sum(seconds)::BIGINT AS duration_s
