@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,3 +35,19 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return roughened_copy(Path(sample_dir), tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="module")
+def for_selected_jobs(request: pytest.FixtureRequest) -> Callable[[Callable], dict[str, Future]]:
+    """Does some work for each job ``name`` that the module's selected tests take.
+
+    Small Spark jobs mostly wait for each other's stages, so several at once are much faster. A test
+    gets its own job's result, or its error, from the future.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+
+    def run(work: Callable) -> dict[str, Future]:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(work, name) for name in (test.callspec.params["name"] for test in tests)}
+
+    return run

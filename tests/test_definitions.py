@@ -9,7 +9,16 @@ from tests.compare import assert_matches_sql
 DEFINED_JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, rough_dir, for_selected_jobs):
+    def compare(name):
+        job = DEFINED_JOBS[name]
+        return assert_matches_sql(job(spark, rough_dir), sql_definition(job), rough_dir)
+
+    return for_selected_jobs(compare)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_agrees_with_its_sql(spark, rough_dir, name):
-    job = DEFINED_JOBS[name]
-    assert assert_matches_sql(job(spark, rough_dir), sql_definition(job), rough_dir) > 0
+def test_job_agrees_with_its_sql(comparisons, name):
+    compared_rows = comparisons[name].result()
+    assert compared_rows > 0

@@ -15,22 +15,32 @@ JOBS = all_jobs()
 MARCH = Days([("2024-03-01", "2024-03-31")])
 
 
-@pytest.fixture
-def plan_of(spark, sample_dir, capsys):
-    """The plan that Spark would choose if no table were small enough to broadcast by itself."""
+@pytest.fixture(scope="module")
+def planned(spark, sample_dir):
+    """Builds the plan that Spark would choose if no table were small enough to broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield lambda name, **options: JOBS[name].plan(spark, sample_dir, **options)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="module")
+def default_plans(planned, for_selected_jobs):
+    return for_selected_jobs(planned)
 
+
+@pytest.fixture
+def plan_of(planned, capsys):
     def explain(name, **options):
-        JOBS[name].plan(spark, sample_dir, **options).explain("formatted")
+        planned(name, **options).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if hasattr(job, "plan")])
-def test_no_job_needs_a_nested_loop_or_row_by_row_python(plan_of, name):
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
+def test_no_job_needs_a_nested_loop_or_row_by_row_python(default_plans, capsys, name):
+    default_plans[name].result().explain()
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 def test_filters_and_column_choices_reach_the_scans(plan_of):
