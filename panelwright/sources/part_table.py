@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwright.errors import DataError
-from panelwright.operators.bounds import collect_bounded
+from panelwright.operators.bounds import broadcast_if_small, collect_bounded
 from panelwright.sources.storage import OwnFolder, StoragePath
 
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS = 1_000_000
+# With more loads than this, a read first looks up which of them are still in use.
+FEW_LOADS = 4
 
 
 class PartTable:
@@ -64,8 +66,15 @@ class PartTable:
             return self._empty(self.schema)
         if not self.key:
             return self._parquet(self.schema, self.root / "rows" / commit["load"])
-        all_loads = self._parquet(StructType([*self.schema, self._index_schema["load"]]), self.root / "rows")
-        current = all_loads.join(self._index(commit), sorted({*self.key, *self._address}), "left_semi")
+        root = self.root / "rows"
+        loads = root.names()
+        if len(loads) > FEW_LOADS:
+            loads = sorted(self._folders_in_use(commit).intersection(loads))
+        if not loads:
+            return self._empty(self.schema)
+        reader = root.spark.read.schema(StructType([*self.schema, self._index_schema["load"]]))
+        rows = reader.option("basePath", str(root)).parquet(*[str(root / load) for load in loads])
+        current = rows.join(broadcast_if_small(self._index(commit)), sorted({*self.key, *self._address}), "left_semi")
         return current.select(*self.schema.names)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -104,7 +113,7 @@ class PartTable:
         """Remove the folders that this object wrote and that hold no current part.
 
         Unused folders of earlier runs are never removed. They are logged and returned, for the
-        storage's own retention rules to take away.
+        storage's own retention rules to take away. A read that began before the last load may fail.
         """
         left_behind = []
         for folder in list(self._unused_folders()):
@@ -118,16 +127,18 @@ class PartTable:
             log.warning("these folders of earlier runs are no longer used: %s", ", ".join(left_behind))
         return left_behind
 
+    def _folders_in_use(self, commit: dict) -> set[str]:
+        """The loads, and where the index knows them their partitions, that hold a current part."""
+        if not self.key:
+            return {commit["load"]} if commit else set()
+        addresses = collect_bounded(self._index(commit).select(*self._address).distinct(), MAX_FOLDERS, "folders")
+        paths = [[f"{name}={value}" for name, value in address.asDict().items()] for address in addresses]
+        return {folder for path in paths for folder in (path[0], "/".join(path))}
+
     def _unused_folders(self) -> Iterator[StoragePath]:
         commit, indexes, loads = _last_commit(self.root), self.root / "index", self.root / "rows"
         yield from (indexes / name for name in indexes.names() if name != commit.get("index"))
-
-        in_use = set() if self.key else {commit.get("load")}
-        if self.key:
-            addresses = self._index(commit).select(*self._address).distinct()
-            for address in collect_bounded(addresses, MAX_FOLDERS, "folders"):
-                names = [f"{name}={value}" for name, value in address.asDict().items()]
-                in_use |= {names[0], "/".join(names)}
+        in_use = self._folders_in_use(commit)
         for load in loads.names():
             if load not in in_use:
                 yield loads / load

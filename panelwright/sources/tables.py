@@ -1,12 +1,18 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, side by side."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.errors import require_known
+from panelwright.errors import DataError, require_known
 from panelwright.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Folders may be partitioned by any of its columns."""
     require_known("table", [name], TABLE_SCHEMAS)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise DataError(f"{data_dir} has no table {name}.parquet") from error

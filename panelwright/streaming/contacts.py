@@ -1,7 +1,8 @@
 """Continuous counts, reach and sessions from web contacts.
 
-Spark's state remembers what has been seen, so that a repeated row is dropped whichever batch it
-comes in. There is no watermark on event time, because a late row must still count on its own date.
+For hits and sessions, Spark's state remembers contact ids, so that a repeated row is dropped
+whichever batch it comes in. There is no watermark on event time, because a late row must still
+count on its own date.
 """
 
 from datetime import date
@@ -11,16 +12,17 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import percent, thousands
 from panelwright.operators.panel import Panel
-from panelwright.operators.reshape import stack
 from panelwright.operators.sessions import gap_slot, merge_sessions, time_span
 from panelwright.operators.web import MIN_AGE, catalogued, contact_seconds, daily_visits
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import job_folder
 from panelwright.sources.tables import read_table
-from panelwright.streaming.runner import REPLAY_BATCHES, Feed, fold_into
+from panelwright.streaming.feed import REPLAY_BATCHES, Feed
+from panelwright.streaming.folding import merge_into, remeasure_into
 
 HITS_SCHEMA = "hit_date date, tag_name string, partner string, device string, hits bigint"
+VISITORS_SCHEMA = "batch_id bigint, research_date date, resource_name string, resp_id bigint"
 REACH_SCHEMA = "research_date date, resource_name string, sample_n bigint, reach_000 double, reach_per double"
 SESSIONS_SCHEMA = (
     "research_date date, resp_id bigint, resource_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
@@ -49,10 +51,10 @@ def counter_hits_stream(
     def new_hits(contacts: DataFrame) -> DataFrame:
         return _once(contacts.where("side = 'ad'"), forget_after).withColumn("hit_date", F.col("ts").cast("date"))
 
-    handle = fold_into(
+    handle = merge_into(
         table,
         reduce=lambda hits: hits.groupBy(*cell).agg(F.count("*").alias("hits")),
-        merge=lambda stored, news, days: stack([stored, news]).groupBy(*cell).agg(F.sum("hits").alias("hits")),
+        merge=lambda counts: counts.groupBy(*cell).agg(F.sum("hits").alias("hits")),
     )
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "tag_name", "partner", "device"])
     feed.run(folder, new_hits, handle, data_dir=data_dir, source=source, batches=batches)
@@ -68,29 +70,29 @@ def web_daily_reach_stream(
     target: str | None = None,
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Keep each resource's daily weighted reach current. Only a day's first visit by a person adds to it."""
+    """Keep each resource's daily weighted reach current. A visitor seen in several batches counts once."""
     folder = job_folder(spark, target, "daily-reach")
-    table = PartTable(folder / "reach", REACH_SCHEMA, ["research_date"])
-    cell, figures = table.schema.names[:2], table.schema.names[2:]
+    cell = ["research_date", "resource_name"]
+    table = PartTable(folder / "reach", REACH_SCHEMA, cell)
+    journal = PartTable(folder / "journal", VISITORS_SCHEMA, ["batch_id"])
 
-    def new_visitors(contacts: DataFrame) -> DataFrame:
-        return _resource_contacts(spark, data_dir, contacts).select(*cell, "resp_id").dropDuplicates()
+    def visits(contacts: DataFrame) -> DataFrame:
+        return _resource_contacts(spark, data_dir, contacts).select(*cell, "resp_id")
 
-    def add_visitors(stored: DataFrame, visitors: DataFrame, days: list[date]) -> DataFrame:
+    def measure(visitors: DataFrame, days: list[date]) -> DataFrame:
         person_days = read_table(spark, data_dir, "panel_day").where(F.col("research_date").isin(days))
         panel = Panel(person_days, people=f"age >= {MIN_AGE}")
-        gains = (
-            panel.attach(visitors)
+        return (
+            panel.attach(visitors.drop("batch_id").distinct())
             .groupBy(*cell)
             .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("reach"))
             .join(panel.daily_population({"population": None}), "research_date")
             .withColumns({"reach_000": thousands("reach"), "reach_per": percent("reach", "population")})
         )
-        return stack([stored, gains]).groupBy(*cell).agg(*[F.sum(name).alias(name) for name in figures])
 
+    handle = remeasure_into(table, journal, lambda batch: batch.distinct(), measure)
     feed = Feed("web_contact", "received_at", ["ts", "side", "resp_id", "object_id"])
-    handle = fold_into(table, lambda visitors: visitors, add_visitors)
-    feed.run(folder, new_visitors, handle, data_dir=data_dir, source=source, batches=batches)
+    feed.run(folder, visits, handle, data_dir=data_dir, source=source, batches=batches)
     return table.read()
 
 
@@ -118,14 +120,15 @@ def web_sessions_stream(
         return _once(_resource_contacts(spark, data_dir, timely), forget_after).withColumn("seconds", contact_seconds())
 
     def as_pieces(views: DataFrame) -> DataFrame:
-        return daily_visits(views, ["resource_name", gap_slot()], *time_span())
+        pieces = daily_visits(views, ["resource_name", gap_slot()], *time_span())
+        return pieces.withColumnRenamed("seconds", "duration_s")
 
-    def extend_sessions(stored: DataFrame, pieces: DataFrame, days: list[date]) -> DataFrame:
-        known = stack([stored.withColumnRenamed("duration_s", "seconds"), pieces])
-        return merge_sessions(known, table.schema.names[:3]).withColumnRenamed("seconds", "duration_s")
+    def extend_sessions(pieces: DataFrame) -> DataFrame:
+        sessions = merge_sessions(pieces.withColumnRenamed("duration_s", "seconds"), table.schema.names[:3])
+        return sessions.withColumnRenamed("seconds", "duration_s")
 
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "resp_id", "object_id", "duration_s"])
-    handle = fold_into(table, as_pieces, extend_sessions)
+    handle = merge_into(table, as_pieces, extend_sessions)
     feed.run(folder, new_views, handle, data_dir=data_dir, source=source, batches=batches)
     return table.read().drop("research_date")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from panelwright.registry import job
 from panelwright.sources.storage import job_folder
 from panelwright.sources.survey_store import SurveyStore
-from panelwright.streaming.runner import Feed, tidy
+from panelwright.streaming.feed import Feed
+from panelwright.streaming.folding import tidy
 
 
 @job

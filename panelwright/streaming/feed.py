@@ -1,27 +1,18 @@
-"""Feeding a stream, and folding its batches into a stored table exactly once."""
+"""Running a stream over new files, or over a stored table in order of arrival."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
-from panelwright.operators.bounds import collect_bounded
-from panelwright.operators.panel import MAX_DATES
-from panelwright.sources.part_table import PartTable
 from panelwright.sources.schemas import TABLE_SCHEMAS
-from panelwright.sources.storage import OwnFolder, StoragePath, checkpoint
+from panelwright.sources.storage import OwnFolder, StoragePath
 from panelwright.sources.tables import read_table
+from panelwright.streaming.folding import BatchHandler, Transform
 
 REPLAY_BATCHES = 3
-BATCHES_PER_VACUUM = 20
-
-Transform = Callable[[DataFrame], DataFrame]
-Merge = Callable[[DataFrame, DataFrame, list[date]], DataFrame]
-BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -77,33 +68,3 @@ class Feed:
             numbered.write.partitionBy("batch").parquet(str(copy))
             marker.write_text(json.dumps({"folder": copy.name}))
         return folder / json.loads(marker.read_text())["folder"]
-
-
-def days_in(frame: DataFrame, column: str) -> list[date]:
-    """The dates that a batch touches. As literals they keep scans of stored tables to those days."""
-    return [day for (day,) in collect_bounded(frame.select(column).distinct(), MAX_DATES, "dates in one batch")]
-
-
-def fold_into(table: PartTable, reduce: Transform, merge: Merge) -> BatchHandler:
-    """A handler that rewrites only the days a batch touches, in a table whose parts are days.
-
-    ``reduce`` shrinks the batch, and ``merge`` combines it with those days' stored rows. The table
-    records each batch with the rows, so one that is replayed after a stop is not added twice.
-    """
-    (day,) = table.key
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch has to be computed, because that is what advances the stream's state.
-        news = checkpoint(reduce(batch))
-        days = [] if table.has_batch(batch_id) else days_in(news, day)
-        if days:
-            parts = table.root.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias(day))
-            table.replace(merge(table.read().where(F.col(day).isin(days)), news, days), parts, batch_id)
-        tidy(table, batch_id)
-
-    return handle
-
-
-def tidy(table: PartTable, batch_id: int) -> None:
-    if (batch_id + 1) % BATCHES_PER_VACUUM == 0:
-        table.vacuum()

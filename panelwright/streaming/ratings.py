@@ -1,5 +1,7 @@
 """Daily TV ratings that keep being revised as delayed viewing comes in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import job_folder
 from panelwright.sources.tables import read_table
-from panelwright.streaming.runner import REPLAY_BATCHES, Feed, days_in, tidy
+from panelwright.streaming.feed import REPLAY_BATCHES, Feed
+from panelwright.streaming.folding import remeasure_into
 
 JOURNAL_SCHEMA = (
     "batch_id bigint, resp_id bigint, research_date date, channel_id bigint, is_overnight boolean, "
@@ -35,9 +38,7 @@ def tv_consolidated_ratings_upsert(
 ) -> DataFrame:
     """Keep daily channel ratings current, beside the overnight rating that was known the next day.
 
-    A late session may overlap an earlier one, so ratings cannot simply be added to. Each batch goes
-    into a journal, and the days and channels it touches are measured again from there. Doing that
-    twice changes nothing, which makes a replay after a stop harmless.
+    A late session may overlap an earlier one, so the days and channels that a batch touches are measured again.
     """
     folder = job_folder(spark, target, "consolidated-ratings")
     journal = PartTable(folder / "journal", JOURNAL_SCHEMA, ["batch_id"])
@@ -47,17 +48,16 @@ def tv_consolidated_ratings_upsert(
         is_overnight = F.datediff("received_on", "research_date") <= 1
         return stream.dropna(subset="channel_id").withColumn("is_overnight", is_overnight)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        sessions = longest_per_start(batch, [*PERSON_DAY, "channel_id", "is_overnight"])
-        this_batch = spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
-        news = journal.replace(sessions.withColumn("batch_id", F.lit(batch_id)), this_batch)
-        on_days = F.col("research_date").isin(days_in(news, "research_date"))
-        affected = journal.read().where(on_days).join(news.select(*_CHANNEL_DAY).distinct(), _CHANNEL_DAY, "left_semi")
-        ratings.replace(daily_ratings(affected, read_table(spark, data_dir, "panel_day").where(on_days)))
-        tidy(ratings, batch_id)
+    def thin(sessions: DataFrame) -> DataFrame:
+        return longest_per_start(sessions, [*PERSON_DAY, "channel_id", "is_overnight"])
+
+    def measure(sessions: DataFrame, days: list[date]) -> DataFrame:
+        person_days = read_table(spark, data_dir, "panel_day").where(F.col("research_date").isin(days))
+        return daily_ratings(sessions, person_days)
 
+    handle = remeasure_into(ratings, journal, thin, measure)
     feed = Feed("tv_viewing", "received_on", [*PERSON_DAY, "channel_id", "start_s", "end_s"])
-    feed.run(folder, sessions_of, upsert, data_dir=data_dir, source=source, batches=batches)
+    feed.run(folder, sessions_of, handle, data_dir=data_dir, source=source, batches=batches)
     return ratings.read()
 
 

@@ -38,6 +38,15 @@ def test_a_load_that_fails_or_stops_before_its_commit_changes_nothing(spark, roo
     assert (len((root / "rows").names()), len((root / "index").names())) == (2, 1)
 
 
+def test_superseded_loads_are_not_read(spark, root):
+    table = PartTable(root, "part int, value string", ["part"], partition="part")
+    table.replace(rows(spark, (1, "a"), (2, "b")))
+    for value in "cdef":
+        table.replace(rows(spark, (2, value)))
+    assert contents(table) == [(1, "a"), (2, "f")]
+    assert len({file.split("load=")[1][:32] for file in table.read().inputFiles() if "load=" in file}) == 2
+
+
 def test_vacuum_removes_nothing_that_another_run_wrote(spark, root):
     PartTable(root, "part int, value string", ["part"]).replace(rows(spark, (1, "a")))
     table = PartTable.open(root)

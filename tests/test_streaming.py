@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelwright.sources.part_table import PartTable
-from panelwright.streaming import runner
+from panelwright.streaming import folding
 from panelwright.streaming.contacts import counter_hits_stream, web_daily_reach_stream, web_sessions_stream
 from panelwright.streaming.deliveries import survey_delivery_stream
 from panelwright.streaming.ratings import tv_consolidated_ratings_upsert
@@ -20,7 +20,7 @@ LONG_AGO = DAY - timedelta(days=400)
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
     """Returns a function that delivers one more file, runs the job until it has caught up, and gives its table."""
-    monkeypatch.setattr(runner, "BATCHES_PER_VACUUM", 2)
+    monkeypatch.setattr(folding, "BATCHES_PER_VACUUM", 2)
     data = write_tables(
         tmp_path / "tables",
         panel_day=[person(1, 864_000), person(2, 136_000), person(3, 5, age=11)],
