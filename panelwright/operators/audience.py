@@ -17,7 +17,7 @@ from panelwright.errors import RequestError, require_known
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, TIME_ATTRIBUTES, calendar_field
 from panelwright.functions.numbers import or_zero, value_at
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, any_of, condition
-from panelwright.operators.filters import checked_where, with_labels
+from panelwright.operators.filters import checked_where, require_valid, with_labels
 from panelwright.operators.joins import attach_totals, join_cells
 from panelwright.operators.panel import GRAINS, PERSON_ATTRIBUTES, PERSON_DAY, Panel, Periods
 
@@ -115,7 +115,7 @@ class Breakdown:
         rows = checked_where(people, self.base)
         for column, groups in self.groups.items():
             rows = with_labels(rows, column, groups)
-        checked_where(rows, self.target)
+        require_valid(rows, self.target)
         return rows.withColumn("target_weight", F.when(condition(self.target), F.col("weight")).otherwise(0.0))
 
 

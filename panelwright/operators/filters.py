@@ -24,6 +24,11 @@ def checked_where(frame: DataFrame, predicate: Predicate) -> DataFrame:
         ) from error
 
 
+def require_valid(frame: DataFrame, predicate: Predicate) -> None:
+    """The check of :func:`checked_where`, for a condition that will be used in another way."""
+    checked_where(frame, predicate)
+
+
 def with_labels(frame: DataFrame, column: str, groups: NamedPredicates) -> DataFrame:
     """Repeat each row once for every named group it belongs to, with the name in ``column``.
 

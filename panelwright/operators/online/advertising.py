@@ -13,7 +13,7 @@ from panelwright.functions.numbers import margin, percent, ratio, sum_where, tho
 from panelwright.functions.predicates import Predicate, all_of, among
 from panelwright.operators.filters import checked_where
 from panelwright.operators.joins import attach_totals
-from panelwright.operators.web import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES, Web, catalogued
+from panelwright.operators.online.contacts import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES, Web, catalogued
 
 AREA_TYPES = ("campaign", "network")
 HIT_ATTRIBUTES = ("tag_name", "partner", "area_type", "country", "province", "city", "device", "usetype")

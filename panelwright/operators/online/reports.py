@@ -10,11 +10,18 @@ from panelwright.functions.dates import EVERY_WEEKDAY
 from panelwright.functions.numbers import margin
 from panelwright.functions.predicates import condition
 from panelwright.operators.audience import AudienceSums, Breakdown, Statistics, beside_total, names_in, with_total_cell
-from panelwright.operators.filters import checked_where, with_labels
+from panelwright.operators.filters import checked_where, require_valid, with_labels
+from panelwright.operators.online.contacts import (
+    OBJECT_ATTRIBUTES,
+    Web,
+    daily_visits,
+    distinct_themes,
+    regrouped,
+    visit_amounts,
+)
+from panelwright.operators.online.request import WEB_MEASURES, WEB_STATISTICS, WebRequest
+from panelwright.operators.online.sessions import gap_slot, merge_sessions, time_span
 from panelwright.operators.panel import GRAINS, PERSON_DAY
-from panelwright.operators.sessions import gap_slot, merge_sessions, time_span
-from panelwright.operators.web import OBJECT_ATTRIBUTES, Web, daily_visits, distinct_themes, regrouped, visit_amounts
-from panelwright.operators.web_request import WEB_MEASURES, WEB_STATISTICS, WebRequest
 
 
 def web_report(web: Web, request: WebRequest) -> DataFrame:
@@ -72,7 +79,7 @@ class _Measurement:
         keep = "resource_name IS NOT NULL" if "resource_name" in cell else None
         contacts = self.web.contacts(self.request.side, counted=counted, keep=keep, others=self.with_total)
         for members in self.request.object_groups.values():
-            checked_where(contacts, members)
+            require_valid(contacts, members)
 
         detail = [name for name in cell if name not in ("use_set", "is_total")]
         if not (self.with_total or lists or use_sets or self.session_bands):

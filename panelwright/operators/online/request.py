@@ -7,7 +7,7 @@ from panelwright.errors import RequestError, require_known
 from panelwright.functions.bands import Band, parse_bands
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.audience import Breakdown, Statistics
-from panelwright.operators.web import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES
+from panelwright.operators.online.contacts import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES
 
 # What one person's day, week, month or whole period adds to each sum.
 WEB_MEASURES = {

@@ -15,7 +15,7 @@ from panelwright.errors import require_known
 from panelwright.functions.numbers import affinity_index, or_zero, percent, round_half_up, value_at
 from panelwright.functions.predicates import Predicate, all_of, among
 from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.filters import with_labels
+from panelwright.operators.filters import require_valid, with_labels
 
 # A target maps each question to a condition on ``option_name``. Every question must have a match.
 Target = Mapping[str, Predicate]
@@ -32,7 +32,7 @@ ITEM_LEVELS = ("category", "brand", "option_name", "question_text", "category_te
 
 
 def sex_and_age(sex: str, youngest: int, oldest: int) -> Target:
-    return {"SEX": f"option_name = '{sex}'", "AGE": f"option_name BETWEEN 'A{youngest}' AND 'A{oldest}'"}
+    return {"SEX": f"option_name = '{sex}'", "AGE": f"option_name BETWEEN 'A{youngest:02}' AND 'A{oldest:02}'"}
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,6 @@ class Survey:
         """Projects or profiles with their parent profile, category and first day."""
         columns = {
             "project_id": "entry_id",
-            "project": "sys_name",
             "profile_id": "if(kind = 'project', parent_id, NULL)",
             "category_id": "category_id",
             "wave_begin": "dt_begin",
@@ -148,9 +147,7 @@ class Survey:
         return of_kind.selectExpr(*[f"{source} AS {name}" for name, source in columns.items()])
 
     def _options(self) -> DataFrame:
-        return self.entries(
-            "option", property_option_id="entry_id", option_name="sys_name", option_text="entry_text"
-        )
+        return self.entries("option", property_option_id="entry_id", option_name="sys_name", option_text="entry_text")
 
     def _answers_in(self, projects: DataFrame) -> DataFrame:
         return self.answers.join(broadcast_if_small(projects.select("project_id")), "project_id", "left_semi")
@@ -173,9 +170,7 @@ class Survey:
             .where(F.col("is_own") | ~F.col("is_boost"))
         )
 
-    def _qualify(
-        self, people: DataFrame, projects: DataFrame, pool: str, targets: Mapping[str, Target]
-    ) -> DataFrame:
+    def _qualify(self, people: DataFrame, projects: DataFrame, pool: str, targets: Mapping[str, Target]) -> DataFrame:
         """Relational division: answers shrink to one flag per clause before anything is shuffled."""
         clauses = {
             (question, str(options)): all_of(F.col("question") == question, "option_name IS NOT NULL", options)
@@ -186,13 +181,14 @@ class Survey:
         tests = {"answered": F.lit(True)} | {flags[clause]: test for clause, test in clauses.items()}
 
         sources = self._sources(projects, pool)
-        traits = (
+        answers = (
             self._answers_in(sources.select(F.col("source_id").alias("project_id")))
             .join(self.names("property"), "property_id", "left")
             .join(self._options(), "property_option_id", "left")
-            .groupBy(*RESPONDENT, "is_boost")
-            .agg(*[F.bool_or(test).alias(flag) for flag, test in tests.items()])
         )
+        require_valid(answers, all_of(*tests.values()))
+        per_source = answers.groupBy(*RESPONDENT, "is_boost")
+        traits = per_source.agg(*[F.bool_or(test).alias(flag) for flag, test in tests.items()])
         flagged = (
             self._visible(people, sources, pool, traits)
             .groupBy(*people.columns)

@@ -11,8 +11,8 @@ from panelwright.functions.clock import clock_number
 from panelwright.functions.dates import CALENDAR_FIELDS, calendar_field
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
-from panelwright.operators.intervals import length
-from panelwright.operators.television import CHANNEL_ATTRIBUTES, Television
+from panelwright.operators.tv.intervals import length
+from panelwright.operators.tv.viewing import CHANNEL_ATTRIBUTES, Television
 
 SLOT_FIELDS = ("research_date", "channel_id", "start_s", "end_s")
 COMMON_ATTRIBUTES = ("airing_id", "channel_id", "start_s", "end_s", "start_hhmmss", "duration_s")

@@ -7,9 +7,9 @@ from dataclasses import dataclass, field
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.bands import parse_bands
 from panelwright.functions.predicates import NamedPredicates, Predicate
-from panelwright.operators.airing_log import PARENTS, STANDARD_SPOT, AiringFilter, airing_attributes
 from panelwright.operators.audience import Breakdown, Statistics
-from panelwright.operators.television import CONTEXT_ATTRIBUTES
+from panelwright.operators.tv.airing_log import PARENTS, STANDARD_SPOT, AiringFilter, airing_attributes
+from panelwright.operators.tv.viewing import CONTEXT_ATTRIBUTES
 
 # Each airing's own figures, from that day's panel. ``sales`` is the channel's buying audience.
 AIRING_STATISTICS = {

@@ -12,10 +12,10 @@ from panelwright.functions.numbers import percent, ratio, thousands
 from panelwright.functions.predicates import Predicate, condition
 from panelwright.operators.audience import person_periods
 from panelwright.operators.filters import checked_where
-from panelwright.operators.intervals import WHOLE_DAY, Daypart, cut_into_bands
 from panelwright.operators.joins import join_cells, matrix_frame
 from panelwright.operators.overlap import shared_sums
-from panelwright.operators.television import Television, daily_seconds, is_viewer
+from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, cut_into_bands
+from panelwright.operators.tv.viewing import Television, daily_seconds, is_viewer
 from panelwright.sources.storage import checkpoint
 
 _GRAINS = ["day", "whole"]

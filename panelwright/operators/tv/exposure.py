@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import all_of
-from panelwright.operators.intervals import bands_touched
-from panelwright.operators.television import REACH_SECONDS, Television
+from panelwright.operators.tv.intervals import bands_touched
+from panelwright.operators.tv.viewing import REACH_SECONDS, Television
 
 # About one session long, so that neither side is repeated much.
 BUCKET_SECONDS = 1800

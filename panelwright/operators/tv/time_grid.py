@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.dates import EVERY_WEEKDAY
 from panelwright.operators.audience import POPULATION_MEASURES
-from panelwright.operators.intervals import Daypart, Hours
+from panelwright.operators.tv.intervals import Daypart, Hours
 
 # Hours may differ by weekday, so the panel's weight is also summed for each weekday on its own.
 WEEKDAY_POPULATION_MEASURES = {

@@ -18,10 +18,11 @@ from panelwright.operators.audience import (
     beside_total,
     with_total_cell,
 )
-from panelwright.operators.frequency import with_contact_model
-from panelwright.operators.intervals import WHOLE_DAY, Daypart, cut_into_bands, length
 from panelwright.operators.panel import PERSON_DAY
-from panelwright.operators.television import (
+from panelwright.operators.tv.frequency import with_contact_model
+from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, cut_into_bands, length
+from panelwright.operators.tv.time_grid import WEEKDAY_POPULATION_MEASURES, TimeGrid
+from panelwright.operators.tv.viewing import (
     CHANNEL_ATTRIBUTES,
     CONTEXT_ATTRIBUTES,
     REACH_SECONDS,
@@ -29,7 +30,6 @@ from panelwright.operators.television import (
     Television,
     is_viewer,
 )
-from panelwright.operators.time_grid import WEEKDAY_POPULATION_MEASURES, TimeGrid
 
 # ``airtime`` is the cell's seconds over all its days, and ``capacity`` those times the audience's weight.
 TIMEBAND_STATISTICS = {

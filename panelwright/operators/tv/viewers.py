@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.predicates import Predicate
-from panelwright.operators.airing_log import AiringFilter, AiringLog
-from panelwright.operators.exposure import Extent, exposures
 from panelwright.operators.filters import checked_where
-from panelwright.operators.intervals import WHOLE_DAY, Daypart, length
 from panelwright.operators.ordering import running_totals
-from panelwright.operators.timebands import ReachCondition
+from panelwright.operators.tv.airing_log import AiringFilter, AiringLog
+from panelwright.operators.tv.exposure import Extent, exposures
+from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, length
+from panelwright.operators.tv.timebands import ReachCondition
 
 SELECTIONS = ("viewers", "non_viewers", "tiers_by_count", "tiers_by_duration")
 

@@ -12,7 +12,8 @@ from panelwright.functions.dates import Day, Days
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import checked_where, labels_from_bits, with_label_bits
-from panelwright.operators.intervals import (
+from panelwright.operators.panel import PERSON_ATTRIBUTES, PERSON_DAY, Panel
+from panelwright.operators.tv.intervals import (
     Daypart,
     clip_to_dayparts,
     length,
@@ -21,7 +22,6 @@ from panelwright.operators.intervals import (
     near_dayparts,
     without_overlaps,
 )
-from panelwright.operators.panel import PERSON_ATTRIBUTES, PERSON_DAY, Panel
 
 # Someone counts as a viewer after this many seconds.
 REACH_SECONDS = 60

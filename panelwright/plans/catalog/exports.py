@@ -7,7 +7,7 @@ from panelwright.functions.clock import clock_number, clock_text, wall_clock
 from panelwright.functions.dates import calendar_field
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
-from panelwright.operators.television import TvScope
+from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.inputs import open_airings
 from panelwright.registry import job
 from panelwright.sources.delimited import ROWS_PER_FILE, TextFormat

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.predicates import all_of, among
-from panelwright.operators.airing_log import OWN_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from panelwright.operators.lookup import EntrySearch, contains_any, find_entries, find_names, page_of
 from panelwright.operators.panel import PERSON_ATTRIBUTES
 from panelwright.operators.reshape import stack_labelled
-from panelwright.operators.television import CONTEXT_ATTRIBUTES
+from panelwright.operators.tv.airing_log import OWN_ATTRIBUTES, PRODUCT_ATTRIBUTES
+from panelwright.operators.tv.viewing import CONTEXT_ATTRIBUTES
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.reports import publishable

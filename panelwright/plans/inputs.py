@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.operators.airing_log import AiringLog
+from panelwright.operators.online.contacts import Web, WebScope
 from panelwright.operators.search import SearchLog
 from panelwright.operators.survey import Survey
-from panelwright.operators.television import Television, TvScope
-from panelwright.operators.web import Web, WebScope
+from panelwright.operators.tv.airing_log import AiringLog
+from panelwright.operators.tv.viewing import Television, TvScope
 from panelwright.sources.archives import read_delivery_folder
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.search_store import SearchStore

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import affinity_index, percent, round_half_up
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import for_each
-from panelwright.operators.reshape import (
-    MIN_SAMPLE,
-    headings_of,
-    mark_suppressed,
-    mask_small_cells,
-    pivot_report,
-)
+from panelwright.operators.reshape import MIN_SAMPLE, headings_of, mark_suppressed, mask_small_cells, pivot_report
 from panelwright.operators.survey import (
     COLUMN_MEASURES,
     EVERYONE,

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.distributions import two_sided_confidence
 from panelwright.functions.numbers import or_zero, ratio, round_half_up, value_at
 from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.reshape import (
-    MIN_SAMPLE,
-    SUPPRESSED_MARK,
-    mark_suppressed,
-    mask_small_cells,
-    pivot_report,
-)
+from panelwright.operators.reshape import MIN_SAMPLE, SUPPRESSED_MARK, mark_suppressed, mask_small_cells, pivot_report
 from panelwright.operators.survey import COLUMN_MEASURES, TARGET, Survey, Target, tally, with_column_figures
 from panelwright.plans.inputs import open_survey
 from panelwright.sources.reports import Report, published

@@ -12,14 +12,14 @@ from panelwright.functions.dates import Day
 from panelwright.functions.labels import map_of
 from panelwright.functions.numbers import or_zero, percent, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of
-from panelwright.operators.airing_log import AiringFilter, AiringLog
-from panelwright.operators.airing_request import AiringRequest
-from panelwright.operators.airings import airing_report
-from panelwright.operators.exposure import contacts, sessions_during
 from panelwright.operators.filters import checked_where, for_each
 from panelwright.operators.panel import ADULTS, WOMEN, aged
 from panelwright.operators.reshape import stack, unpivot_report
-from panelwright.operators.television import PLATFORMS, PLAYBACKS, Television, TvScope, thinned
+from panelwright.operators.tv.airing_log import AiringFilter, AiringLog
+from panelwright.operators.tv.airing_request import AiringRequest
+from panelwright.operators.tv.airings import airing_report
+from panelwright.operators.tv.exposure import contacts, sessions_during
+from panelwright.operators.tv.viewing import PLATFORMS, PLAYBACKS, Television, TvScope, thinned
 from panelwright.plans.inputs import open_airings
 from panelwright.plans.tv.airings.spots import REAL
 from panelwright.sources.progress import run_steps

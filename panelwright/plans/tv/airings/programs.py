@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import margin, or_zero, percent, round_half_up, weighted_mean
 from panelwright.functions.predicates import NamedPredicates, Predicate
-from panelwright.operators.airing_log import FIVE_MINUTES_OR_MORE, AiringFilter
-from panelwright.operators.airing_request import AiringRequest
-from panelwright.operators.airings import airing_report
-from panelwright.operators.exposure import Extent, overlaps
 from panelwright.operators.filters import checked_where
 from panelwright.operators.ordering import best_of_each, sort_report, top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
 from panelwright.operators.reshape import each_level, stack_labelled
-from panelwright.operators.television import TvScope, available_in
+from panelwright.operators.tv.airing_log import FIVE_MINUTES_OR_MORE, AiringFilter
+from panelwright.operators.tv.airing_request import AiringRequest
+from panelwright.operators.tv.airings import airing_report
+from panelwright.operators.tv.exposure import Extent, overlaps
+from panelwright.operators.tv.viewing import TvScope, available_in
 from panelwright.plans.inputs import open_airings
 from panelwright.sources.reports import Report, published
 from panelwright.sources.storage import checkpoint

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import or_zero, percent, sum_where
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among, condition
-from panelwright.operators.airing_log import (
+from panelwright.operators.ordering import top_n
+from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
+from panelwright.operators.tv.airing_log import (
     NETWORK_OR_ORBITAL,
     PRODUCT_ATTRIBUTES,
     REAL_SPOTS,
@@ -16,12 +18,10 @@ from panelwright.operators.airing_log import (
     product_list,
     standard_factor,
 )
-from panelwright.operators.airing_request import AiringRequest
-from panelwright.operators.airings import airing_report
-from panelwright.operators.exposure import Extent, overlaps
-from panelwright.operators.ordering import top_n
-from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
-from panelwright.operators.television import PLACES, PLAYBACKS, TvScope
+from panelwright.operators.tv.airing_request import AiringRequest
+from panelwright.operators.tv.airings import airing_report
+from panelwright.operators.tv.exposure import Extent, overlaps
+from panelwright.operators.tv.viewing import PLACES, PLAYBACKS, TvScope
 from panelwright.plans.inputs import open_airings
 from panelwright.sources.reports import publishable, published
 

@@ -8,12 +8,12 @@ from panelwright.functions.labels import joined_label, label_part
 from panelwright.functions.numbers import margin, percent, sum_where, value_at
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
-from panelwright.operators.intervals import PRIME_TIME, Daypart, Hours
 from panelwright.operators.overlap import shared_sums
 from panelwright.operators.panel import ADULTS, Panel, aged
 from panelwright.operators.reshape import stack
-from panelwright.operators.television import Television, TvScope, daily_seconds, is_viewer
-from panelwright.operators.viewers import tiers_by_count
+from panelwright.operators.tv.intervals import PRIME_TIME, Daypart, Hours
+from panelwright.operators.tv.viewers import tiers_by_count
+from panelwright.operators.tv.viewing import Television, TvScope, daily_seconds, is_viewer
 from panelwright.plans.inputs import open_television
 from panelwright.sources.audiences import SavedAudiences
 from panelwright.sources.reports import Report, published

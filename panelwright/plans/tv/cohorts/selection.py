@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.labels import joined_label
-from panelwright.operators.airing_log import AiringFilter
-from panelwright.operators.intervals import length
 from panelwright.operators.panel import ADULTS
-from panelwright.operators.television import Television, TvScope, is_viewer
-from panelwright.operators.timebands import ReachCondition
-from panelwright.operators.viewers import ViewerRequest, select_viewers, tiers_by_duration
+from panelwright.operators.tv.airing_log import AiringFilter
+from panelwright.operators.tv.intervals import length
+from panelwright.operators.tv.timebands import ReachCondition
+from panelwright.operators.tv.viewers import ViewerRequest, select_viewers, tiers_by_duration
+from panelwright.operators.tv.viewing import Television, TvScope, is_viewer
 from panelwright.plans.inputs import open_airings, open_television
 from panelwright.registry import job
 from panelwright.sources.audiences import SavedAudiences

@@ -6,15 +6,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
-from panelwright.operators.airing_log import AiringLog
-from panelwright.operators.airing_request import AiringRequest
-from panelwright.operators.airings import airing_report
 from panelwright.operators.finishing import Finish
-from panelwright.operators.intervals import PRIME_TIME
 from panelwright.operators.panel import ADULTS, WOMEN, aged
-from panelwright.operators.television import TvScope
-from panelwright.operators.timebands import TimebandRequest, timeband_report
-from panelwright.operators.tv_overlap import TvOverlapRequest, tv_overlap_report
+from panelwright.operators.tv.airing_log import AiringLog
+from panelwright.operators.tv.airing_request import AiringRequest
+from panelwright.operators.tv.airings import airing_report
+from panelwright.operators.tv.duplication import TvOverlapRequest, tv_overlap_report
+from panelwright.operators.tv.intervals import PRIME_TIME
+from panelwright.operators.tv.timebands import TimebandRequest, timeband_report
+from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.inputs import open_television
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.audiences import SavedAudiences

@@ -12,7 +12,6 @@ from panelwright.functions.numbers import affinity_index, margin, percent, sum_w
 from panelwright.functions.predicates import NamedPredicates, Predicate, condition
 from panelwright.operators.audience import person_periods
 from panelwright.operators.filters import checked_where, with_labels
-from panelwright.operators.intervals import PRIME_TIME, Hours, length, longest_per_start, merge_runs
 from panelwright.operators.joins import join_cells
 from panelwright.operators.panel import (
     BY_SEX,
@@ -25,9 +24,10 @@ from panelwright.operators.panel import (
     aged,
 )
 from panelwright.operators.reshape import MIN_SAMPLE, each_attribute, mask_small_cells, pivot_report, unpivot_report
-from panelwright.operators.television import TvScope, daily_seconds, is_viewer
-from panelwright.operators.timebands import ReachCondition, TimebandRequest, timeband_report
-from panelwright.operators.tv_overlap import Axis, TvOverlapRequest, tv_overlap_report
+from panelwright.operators.tv.duplication import Axis, TvOverlapRequest, tv_overlap_report
+from panelwright.operators.tv.intervals import PRIME_TIME, Hours, length, longest_per_start, merge_runs
+from panelwright.operators.tv.timebands import ReachCondition, TimebandRequest, timeband_report
+from panelwright.operators.tv.viewing import TvScope, daily_seconds, is_viewer
 from panelwright.plans.inputs import open_television
 from panelwright.sources.reports import Report, publishable, published
 from panelwright.sources.tables import read_table

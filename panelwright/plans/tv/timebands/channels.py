@@ -13,9 +13,10 @@ from panelwright.functions.predicates import NamedPredicates, Predicate, conditi
 from panelwright.operators.audience import AudienceSums, Breakdown, person_periods
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import checked_where, for_each, with_labels
-from panelwright.operators.intervals import WHOLE_DAY, Daypart, length
 from panelwright.operators.panel import ADULTS, BY_SEX, GRAINS, WOMEN, aged
-from panelwright.operators.television import (
+from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, length
+from panelwright.operators.tv.timebands import TimebandRequest, timeband_report, viewing_measures
+from panelwright.operators.tv.viewing import (
     TOTAL_TYPES,
     TvScope,
     available_in,
@@ -23,7 +24,6 @@ from panelwright.operators.television import (
     for_buying_audiences,
     is_viewer,
 )
-from panelwright.operators.timebands import TimebandRequest, timeband_report, viewing_measures
 from panelwright.plans.inputs import open_television
 from panelwright.sources.reports import published
 

@@ -11,12 +11,12 @@ from panelwright.functions.dates import calendar_field
 from panelwright.functions.numbers import margin, percent, ratio, sum_where, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.filters import checked_where
-from panelwright.operators.intervals import PRIME_TIME, WHOLE_DAY, Daypart, Hours
 from panelwright.operators.panel import aged
 from panelwright.operators.reshape import unpivot_report
-from panelwright.operators.sweep import viewing_per_band
-from panelwright.operators.television import PLACES, TvScope, daily_seconds, is_viewer
-from panelwright.operators.timebands import TimebandRequest, timeband_report
+from panelwright.operators.tv.intervals import PRIME_TIME, WHOLE_DAY, Daypart, Hours
+from panelwright.operators.tv.sweep import viewing_per_band
+from panelwright.operators.tv.timebands import TimebandRequest, timeband_report
+from panelwright.operators.tv.viewing import PLACES, TvScope, daily_seconds, is_viewer
 from panelwright.plans.inputs import open_television
 from panelwright.sources.reports import publishable, published
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.bands import parse_bands
 from panelwright.functions.predicates import NamedPredicates
-from panelwright.operators.advertising import MonitoringRequest, monitoring_report
-from panelwright.operators.panel import BY_SEX
-from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import web_report
-from panelwright.operators.web_overlap import (
+from panelwright.operators.online.advertising import MonitoringRequest, monitoring_report
+from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.online.duplication import (
     MediaAndAdsRequest,
     WebOverlapRequest,
     media_and_ads_report,
     web_overlap_report,
 )
-from panelwright.operators.web_request import WebRequest
+from panelwright.operators.online.reports import web_report
+from panelwright.operators.online.request import WebRequest
+from panelwright.operators.panel import BY_SEX
 from panelwright.plans.inputs import open_web
 from panelwright.sources.reports import published
 

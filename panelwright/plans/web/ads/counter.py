@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.dates import Days
-from panelwright.operators.advertising import AREA_TYPES, CounterRequest, counter_report
+from panelwright.operators.online.advertising import AREA_TYPES, CounterRequest, counter_report
 from panelwright.sources.reports import published
 from panelwright.sources.tables import read_table
 

@@ -6,17 +6,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
-from panelwright.operators.advertising import CounterRequest, MonitoringRequest, counter_report, monitoring_report
 from panelwright.operators.finishing import Finish
-from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import web_report
-from panelwright.operators.web_overlap import (
+from panelwright.operators.online.advertising import (
+    CounterRequest,
+    MonitoringRequest,
+    counter_report,
+    monitoring_report,
+)
+from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.online.duplication import (
     MediaAndAdsRequest,
     WebOverlapRequest,
     media_and_ads_report,
     web_overlap_report,
 )
-from panelwright.operators.web_request import WebRequest
+from panelwright.operators.online.reports import web_report
+from panelwright.operators.online.request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.delimited import TextFormat

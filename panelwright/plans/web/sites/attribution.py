@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.dates import Day, Days
-from panelwright.operators.attribution import attribute_contacts
+from panelwright.operators.online.attribution import attribute_contacts
 from panelwright.sources.reports import publishable
 from panelwright.sources.tables import read_table
 

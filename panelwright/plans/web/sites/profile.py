@@ -9,11 +9,11 @@ from panelwright.errors import require_known
 from panelwright.functions.bands import band_columns, band_rows
 from panelwright.functions.numbers import margin, percent, value_at
 from panelwright.functions.predicates import NamedPredicates, Predicate
+from panelwright.operators.online.contacts import USE_SETS, WebScope
+from panelwright.operators.online.reports import web_report
+from panelwright.operators.online.request import WebRequest
 from panelwright.operators.panel import PERSON_ATTRIBUTES, PROFILE_ATTRIBUTES, WOMEN, aged
 from panelwright.operators.reshape import each_attribute
-from panelwright.operators.web import USE_SETS, WebScope
-from panelwright.operators.web_audience import web_report
-from panelwright.operators.web_request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.sources.reports import publishable, published
 

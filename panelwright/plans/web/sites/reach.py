@@ -9,12 +9,12 @@ from panelwright.errors import require_known
 from panelwright.functions.numbers import percent, ratio, thousands
 from panelwright.operators.audience import person_periods
 from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.online.contacts import Web, WebScope, catalogued, distinct_themes, regrouped, visit_amounts
+from panelwright.operators.online.reach_sketch import estimate_reach, summarise
+from panelwright.operators.online.reports import reach_figures, web_report
+from panelwright.operators.online.request import WebRequest
 from panelwright.operators.panel import GRAINS, PERSON_DAY
-from panelwright.operators.reach_sketch import estimate_reach, summarise
 from panelwright.operators.reshape import each_level
-from panelwright.operators.web import Web, WebScope, catalogued, distinct_themes, regrouped, visit_amounts
-from panelwright.operators.web_audience import reach_figures, web_report
-from panelwright.operators.web_request import WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.part_table import PartTable

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import percent, thousands
+from panelwright.operators.online.contacts import MIN_AGE, catalogued, contact_seconds, daily_visits
+from panelwright.operators.online.sessions import gap_slot, merge_sessions, time_span
 from panelwright.operators.panel import Panel
-from panelwright.operators.sessions import gap_slot, merge_sessions, time_span
-from panelwright.operators.web import MIN_AGE, catalogued, contact_seconds, daily_visits
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import job_folder

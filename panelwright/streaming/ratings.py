@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from panelwright.functions.clock import DAY_SECONDS
 from panelwright.functions.numbers import sum_where, thousands
 from panelwright.operators.filters import with_labels
-from panelwright.operators.intervals import longest_per_start, without_overlaps
 from panelwright.operators.panel import PERSON_DAY, Panel
-from panelwright.operators.television import daily_seconds, is_viewer
+from panelwright.operators.tv.intervals import longest_per_start, without_overlaps
+from panelwright.operators.tv.viewing import daily_seconds, is_viewer
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import job_folder

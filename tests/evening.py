@@ -10,8 +10,8 @@ from decimal import Decimal
 from pathlib import Path
 
 from panelwright.functions.dates import Days
-from panelwright.operators.intervals import Hours
-from panelwright.operators.television import TvScope
+from panelwright.operators.tv.intervals import Hours
+from panelwright.operators.tv.viewing import TvScope
 from tests.tables import DAY, airing, catalog_entry, person, session, write_tables
 
 X, Y = 101, 102

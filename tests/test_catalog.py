@@ -4,7 +4,7 @@ import pytest
 
 from panelwright.functions.dates import Days
 from panelwright.operators.lookup import EntrySearch
-from panelwright.operators.television import TvScope
+from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.catalog.exports import ad_catalog_export, tv_schedule_export
 from panelwright.plans.catalog.search import media_catalog_search, media_rule_search, survey_metadata_search
 from tests.tables import DAY, airing, by_key, catalog_entry, write_tables

@@ -12,14 +12,14 @@ from panelwright.errors import DataError, RequestError
 from panelwright.functions.clock import DAY_END, DAY_START
 from panelwright.operators import reach_sketch
 from panelwright.operators.bounds import collect_bounded
-from panelwright.operators.exposure import exposures
 from panelwright.operators.filters import checked_where, with_labels
-from panelwright.operators.intervals import longest_per_start, merge_runs, without_overlaps
 from panelwright.operators.ordering import running_totals, sort_report
 from panelwright.operators.overlap import shared_sums
 from panelwright.operators.reshape import pivot_report
-from panelwright.operators.sweep import viewing_per_band, with_total_viewing
-from panelwright.operators.viewers import tiers_by_count
+from panelwright.operators.tv.exposure import exposures
+from panelwright.operators.tv.intervals import longest_per_start, merge_runs, without_overlaps
+from panelwright.operators.tv.sweep import viewing_per_band, with_total_viewing
+from panelwright.operators.tv.viewers import tiers_by_count
 from tests.compare import assert_same_rows
 from tests.tables import DAY, by_key
 

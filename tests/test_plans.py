@@ -5,8 +5,8 @@ import re
 import pytest
 
 from panelwright.functions.dates import Days
-from panelwright.operators.television import TvScope, thinned
-from panelwright.operators.web import WebScope
+from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.tv.viewing import TvScope, thinned
 from panelwright.registry import all_jobs
 from panelwright.sources import storage
 from tests.compare import assert_same_rows

@@ -2,14 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from panelwright.operators.airing_request import AiringRequest
-from panelwright.operators.airings import airing_report
-from panelwright.operators.television import TvScope
-from panelwright.operators.timebands import ReachCondition, TimebandRequest, timeband_report
-from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import web_report
-from panelwright.operators.web_overlap import WebOverlapRequest, web_overlap_report
-from panelwright.operators.web_request import WebRequest
+from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.online.duplication import WebOverlapRequest, web_overlap_report
+from panelwright.operators.online.reports import web_report
+from panelwright.operators.online.request import WebRequest
+from panelwright.operators.tv.airing_request import AiringRequest
+from panelwright.operators.tv.airings import airing_report
+from panelwright.operators.tv.timebands import ReachCondition, TimebandRequest, timeband_report
+from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.inputs import open_airings, open_television, open_web
 from tests.compare import assert_same_rows
 from tests.tables import by_key

@@ -4,8 +4,8 @@ import pytest
 
 from panelwright.definitions import sql_definition
 from panelwright.functions.dates import Days
-from panelwright.operators.television import TvScope
-from panelwright.operators.web import WebScope
+from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.tv.viewing import TvScope
 from panelwright.registry import all_jobs
 from panelwright.sources.schemas import TABLE_SCHEMAS
 from tests.compare import assert_matches_sql, duckdb_over

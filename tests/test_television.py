@@ -9,15 +9,15 @@ from pytest import approx
 
 from panelwright.errors import RequestError
 from panelwright.functions.dates import Days
-from panelwright.operators.airing_log import AiringFilter
-from panelwright.operators.airing_request import AiringRequest
-from panelwright.operators.airings import airing_report
-from panelwright.operators.intervals import Hours
 from panelwright.operators.panel import WOMEN
-from panelwright.operators.television import PLACES, TvScope
-from panelwright.operators.timebands import TIMEBAND_STATISTICS, ReachCondition, TimebandRequest, timeband_report
-from panelwright.operators.tv_overlap import Axis, TvOverlapRequest, tv_overlap_report
-from panelwright.operators.viewers import ViewerRequest, select_viewers
+from panelwright.operators.tv.airing_log import AiringFilter
+from panelwright.operators.tv.airing_request import AiringRequest
+from panelwright.operators.tv.airings import airing_report
+from panelwright.operators.tv.duplication import Axis, TvOverlapRequest, tv_overlap_report
+from panelwright.operators.tv.intervals import Hours
+from panelwright.operators.tv.timebands import TIMEBAND_STATISTICS, ReachCondition, TimebandRequest, timeband_report
+from panelwright.operators.tv.viewers import ViewerRequest, select_viewers
+from panelwright.operators.tv.viewing import PLACES, TvScope
 from panelwright.plans.inputs import open_airings, open_television
 from panelwright.plans.tv.airings.spots import tv_spot_report
 from tests.evening import EVENING, FIRST_DAY, X, Y, write_evening

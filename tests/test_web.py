@@ -11,12 +11,12 @@ from pytest import approx
 
 from panelwright.errors import RequestError
 from panelwright.functions.dates import Days
-from panelwright.operators.advertising import CounterRequest
+from panelwright.operators.online.advertising import CounterRequest
+from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.online.duplication import WebOverlapRequest, web_overlap_report
+from panelwright.operators.online.reports import web_report
+from panelwright.operators.online.request import WEB_STATISTICS, WebRequest
 from panelwright.operators.panel import WOMEN
-from panelwright.operators.web import WebScope
-from panelwright.operators.web_audience import web_report
-from panelwright.operators.web_overlap import WebOverlapRequest, web_overlap_report
-from panelwright.operators.web_request import WEB_STATISTICS, WebRequest
 from panelwright.plans.inputs import open_web
 from panelwright.plans.web.ads.campaigns import ad_campaign_report
 from panelwright.plans.web.ads.counter import counter_hits_report
