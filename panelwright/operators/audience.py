@@ -261,6 +261,11 @@ def with_total_cell(
     return both.withColumns({name: F.when(~F.col("is_total"), F.col(name)) for name in objects})
 
 
+def shown_cells(report: DataFrame, total_row: bool) -> DataFrame:
+    """Keep the totals, marked ``is_total`` because an object's own keys may be null too, or leave them out."""
+    return report if total_row else report.where("NOT is_total").drop("is_total")
+
+
 def beside_total(sums: DataFrame, keys: Sequence[str], needed: Iterable[str]) -> DataFrame:
     """Copy each needed ``total_<sum>`` from the total cell to the cells that share its ``keys``."""
     return sums.withColumns(

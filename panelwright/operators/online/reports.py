@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from panelwright.functions.dates import EVERY_WEEKDAY
 from panelwright.functions.numbers import margin
 from panelwright.functions.predicates import condition
-from panelwright.operators.audience import AudienceSums, Breakdown, Statistics, beside_total, names_in, with_total_cell
+from panelwright.operators.audience import (
+    AudienceSums,
+    Breakdown,
+    Statistics,
+    beside_total,
+    names_in,
+    shown_cells,
+    with_total_cell,
+)
 from panelwright.operators.filters import checked_where, require_valid, with_labels
 from panelwright.operators.online.contacts import (
     OBJECT_ATTRIBUTES,
@@ -69,8 +77,8 @@ class _Measurement:
         cells = beside_total(sums, others, self.needed).withColumns(
             {name: margin(name.removeprefix("group_"), *others, "is_total") for name in group_sums}
         )
-        shown = cells if self.request.total_row else cells.where("NOT is_total")
-        return shown.select(*self.cut.groups, *self.named, *self.request.slices, *self.statistics.columns())
+        keys = [*self.cut.groups, *self.named, *self.request.slices, "is_total"]
+        return shown_cells(cells.select(*keys, *self.statistics.columns()), self.request.total_row)
 
     def _activity(self, partitioning: Sequence[str]) -> DataFrame:
         """One row per person, day and report cell. Contacts shrink before they are repeated for several cells."""

@@ -83,8 +83,8 @@ class WebRequest:
     left out of a report by resource. ``audiences``, ``geographies``, ``use_sets`` and
     ``object_groups`` add named slices that may overlap. Affinities compare ``target`` with the
     scope's panel. ``seed`` keeps only the users of some products. ``scales`` offers statistics per
-    band, such as ``contacts_3_plus_reach_000`` for ``{"contacts": ["3+"]}``. ``total_row`` shows the
-    whole internet as a row without an object.
+    band, such as ``contacts_3_plus_reach_000`` for ``{"contacts": ["3+"]}``. ``total_row`` adds the
+    whole internet as rows marked ``is_total``.
     """
 
     statistics: Sequence[str]

@@ -16,6 +16,7 @@ from panelwright.operators.audience import (
     Breakdown,
     Statistics,
     beside_total,
+    shown_cells,
     with_total_cell,
 )
 from panelwright.operators.panel import PERSON_DAY
@@ -111,7 +112,7 @@ class TimebandRequest:
     ``slices`` are attributes of channels, sessions, people or dates. ``audiences``, ``dayparts`` and
     ``contexts`` (such as ``{"place": PLACES}``) add named slices that may overlap, and
     ``band_minutes`` adds ``time_band``. ``time_band`` alone limits the hours without slicing by them.
-    ``total_row`` shows total TV as a row without a channel. Each time slice has its own base day
+    ``total_row`` adds total TV as rows marked ``is_total``. Each time slice has its own base day
     unless ``one_base_date`` is set.
     """
 
@@ -187,9 +188,9 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
         sums = with_contact_model(sums.select("*", *_MODEL_INPUTS.columns()))
 
     cells = beside_total(sums.withColumns(grid.lengths(needed)), cut.keys_apart_from(channel_slices), needed)
-    shown = cells if request.total_row else cells.where("NOT is_total")
     time_band = [clock_number(name).alias("time_band") for name in bands]
-    return shown.select(*named, *cut.groups, *time_band, *request.slices, *statistics.columns())
+    report = cells.select(*named, *cut.groups, *time_band, *request.slices, "is_total", *statistics.columns())
+    return shown_cells(report, request.total_row)
 
 
 def viewing_measures(reached: str = f"seconds >= {REACH_SECONDS}") -> dict[str, str]:

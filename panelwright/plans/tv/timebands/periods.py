@@ -50,7 +50,7 @@ def tv_hourly_curve(
     """Trace rating, share and daily reach through hours 5 to 28, per channel and (without one) for total TV."""
     statistics = ["rtg_per", "share_per", "av_reach_per"]
     request = TimebandRequest(statistics, audiences=audiences, band_minutes=60, total_row=True)
-    curve = timeband_report(open_television(spark, data_dir, scope), request)
+    curve = timeband_report(open_television(spark, data_dir, scope), request).drop("is_total")
     return curve.withColumn("time_band", whole_units("time_band", 10000)).withColumnRenamed("time_band", "tv_hour")
 
 

@@ -33,14 +33,14 @@ def web_audience(
     spark: SparkSession, data_dir: str, *, scope: WebScope = WebScope(), statistics: Sequence[str] = AUDIENCE_FIGURES
 ) -> DataFrame:
     """Give the audience of every resource and, in a row without one, of the whole internet."""
-    return web_report(open_web(spark, data_dir, scope), WebRequest(statistics, total_row=True))
+    return web_report(open_web(spark, data_dir, scope), WebRequest(statistics, total_row=True)).drop("is_total")
 
 
 @published
 def web_hourly_reach(spark: SparkSession, data_dir: str, *, scope: WebScope = WebScope()) -> DataFrame:
     """Show reach by the hour in which contacts began, per resource and (without one) for the whole internet."""
     request = WebRequest(["reach_000", "adr_000", "adr_per"], ["day_hour", "resource_name"], total_row=True)
-    return web_report(open_web(spark, data_dir, scope), request)
+    return web_report(open_web(spark, data_dir, scope), request).drop("is_total")
 
 
 @published

@@ -105,9 +105,8 @@ def test_affinity_against_the_population_and_against_internet_users(report):
 
 
 def test_a_media_filter_leaves_the_whole_internet_alone(report):
-    assert report(["reach_000"], scope=WebScope(media="holding = 'H'"), total_row=True) == {
-        "News": (0.2,), None: (0.5,)
-    }
+    holdings = report(["reach_000"], ["holding"], WebScope(media="holding IS NULL"), total_row=True)
+    assert holdings == {(None, False): (0.1,), (None, True): (0.5,)}
 
 
 def test_scope_narrows_days_hours_use_types_and_people(report):
