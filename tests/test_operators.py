@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import DataError, RequestError
 from panelwright.functions.clock import DAY_END, DAY_START
-from panelwright.operators import reach_sketch
 from panelwright.operators.bounds import collect_bounded
 from panelwright.operators.filters import checked_where, with_labels
+from panelwright.operators.online import reach_sketch
 from panelwright.operators.ordering import running_totals, sort_report
 from panelwright.operators.overlap import shared_sums
 from panelwright.operators.reshape import pivot_report
