@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from panelwright import errors
+
 # Tasks receive this package's code with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
