@@ -18,10 +18,10 @@ Keep = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def fresh_name(frame: DataFrame) -> str:
+def fresh_name(frame: DataFrame, stem: str = "_work") -> str:
     """A column name that ``frame`` does not use."""
     taken = {name.lower() for name in frame.columns}
-    return next(name for number in count() if (name := f"_work{number}") not in taken)
+    return next(name for number in count() if (name := f"{stem}{number}") not in taken)
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
@@ -43,9 +43,9 @@ def with_lookup(
     ``columns`` turns the row found, as a struct, into the columns to add; by default they are the
     lookup's other columns. Keys are computed before the join, so that a text is not shuffled for its hash.
     """
-    key = fresh_name(frame)
+    key = fresh_name(frame, "_key")
     keyed = frame.withColumn(key, F.struct(*[value.alias(name) for name, value in keys.items()]))
-    found = fresh_name(keyed)
+    found = fresh_name(frame, "_found")
     same = [F.col(key)[name].eqNullSafe(F.col(found)[name]) for name in keys]
     joined = keyed.join(lookup.select(F.struct("*").alias(found)), same, how)
     others = {name: F.col(found)[name] for name in lookup.columns if name not in keys}
