@@ -44,7 +44,7 @@ def for_selected_jobs(request: pytest.FixtureRequest) -> Callable[[Callable], di
     Small Spark jobs mostly wait for each other's stages, so several at once are much faster. A test
     gets its own job's result, or its error, from the future.
     """
-    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
 
     def run(work: Callable) -> dict[str, Future]:
         with ThreadPoolExecutor(max_workers=4) as pool:
