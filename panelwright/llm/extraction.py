@@ -30,7 +30,9 @@ TEXT_TAGS = HEADINGS | frozenset(
 )
 # What a score keeps over one step of the tree, and how much more text counts that is marked as the article.
 DECAY = 0.4
-ARTICLE_FACTOR = 4.0
+ARTICLE_FACTOR = 8.0
+# A cell with more text than this is part of a layout and not of a table of data.
+DATA_CELL_CHARS = 200
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
@@ -64,7 +66,7 @@ def _content_blocks(blocks: list[Block], paths: list[TagPath], threshold: float,
     furniture = _furniture(paths, by_path)
     scores = {path: score for path, own in by_path.items() if (score := _fused_score(own, max_link_share))}
     scores = {path: score for path, score in scores.items() if path not in furniture}
-    smoothed = _smoothed(scores, paths)
+    smoothed = _smoothed(scores, _regions(paths, by_path))
     cut = threshold * max(smoothed.values(), default=0.0)
 
     # A headline often has a box of its own, so it may be further away if content comes next.
@@ -111,28 +113,49 @@ def _furniture(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> set
     return furniture
 
 
-def _smoothed(scores: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPath, float]:
-    """Pool the scores of each region of the page, and let them fade from region to region.
+def _regions(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> dict[TagPath, TagPath]:
+    """Each path's region: a container with the text structure in it, or an ``article`` with all that it holds."""
+    root = paths[0]
+    table_of, layout_tables = {root: None}, set()
+    for path in paths[1:]:
+        table_of[path] = path if path.tag == "table" else table_of[path.parent]
+        is_long = path.tag == "td" and sum(len(block.text) for block in by_path.get(path, ())) > DATA_CELL_CHARS
+        if is_long or path.parent.tag == "td":
+            layout_tables.add(table_of[path.parent])
 
-    A region is a container with the text structure in it; an ``article`` is one with all that it holds.
-    """
-    region = {paths[0]: paths[0]}
+    region = {root: root}
     for path in paths[1:]:
         outer = region[path.parent]
-        is_layout_cell = path.tag == "td" and bool(path.names) and outer is paths[0]
-        continues = path.tag != "article" if outer.tag == "article" else path.tag in TEXT_TAGS and not is_layout_cell
+        if outer.tag == "article":
+            continues = path.tag != "article"
+        elif path.tag == "td":
+            continues = table_of[path] not in layout_tables
+        else:
+            continues = path.tag in TEXT_TAGS or (path.tag == "section" and not path.names and outer is not root)
         region[path] = outer if continues else path
+    return region
 
-    titled = {region[path] for path in scores if path.tag == "h1"}
-    regions = [path for path in paths if region[path] is path]
-    factors, pooled = {None: 1.0}, dict.fromkeys(regions, 0.0)
-    for own in regions:
-        marks = (own.tag in ("article", "main") or "main" in own.names) + (own in titled)
-        factors[own] = max(factors[region.get(own.parent)], ARTICLE_FACTOR**marks)
+
+def _smoothed(scores: dict[TagPath, float], region: dict[TagPath, TagPath]) -> dict[TagPath, float]:
+    """Pool the scores of each region, favour those marked as the article, and let them fade from region to region."""
+    pooled = dict.fromkeys(region.values(), 0.0)
     for path, score in scores.items():
-        pooled[region[path]] += score * factors[region[path]]
-    for own in reversed(regions[1:]):
-        pooled[region[own.parent]] = max(pooled[region[own.parent]], DECAY * pooled[own])
-    for own in regions[1:]:
+        pooled[region[path]] += score
+    root, *inner = pooled
+
+    # A headline marks its region only if that has text to speak of, unlike a masthead with a slogan.
+    enough = max(pooled.values()) / 3
+    titled = {region[path] for path in scores if path.tag == "h1"}
+    marked = titled & {region[path] for path, score in scores.items() if path.tag not in HEADINGS and score > enough}
+    factors = {root: 1.0}
+    for own in inner:
+        marks = (own.tag in ("article", "main") or "main" in own.names) + (own in marked)
+        factors[own] = max(factors[region[own.parent]], ARTICLE_FACTOR**marks)
+        pooled[own] *= factors[own]
+
+    for own in reversed(inner):
+        outer = region[own.parent]
+        pooled[outer] = max(pooled[outer], pooled[own] * (1.0 if outer in titled and outer is not root else DECAY))
+    for own in inner:
         pooled[own] = max(pooled[own], DECAY * pooled[region[own.parent]])
     return {path: pooled[region[path]] for path in scores}

@@ -85,7 +85,9 @@ class _BlockReader(HTMLParser):
                     self.leave()
             labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             step = (tag, tuple(part.lower() for part in _NAME_PART.findall(labels)), self.path)
-            self.path = self.paths.setdefault(step, TagPath(*step))
+            # Where a table lays out the page, only their places tell the cells apart.
+            place = len(self.paths) if tag == "td" else None
+            self.path = self.paths.setdefault((*step, place), TagPath(*step))
             self.open_tags[tag] += 1
             self.unread = self.unread or (self.path if is_unread else None)
 
