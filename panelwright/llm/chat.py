@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
 from panelwright.llm.frames import stored, workspace
+from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.joins import join_cells
 from panelwright.operators.ordering import running_totals
 
 TURNS_PER_PART = 1024
 
-_ORDER = ["part", "turn", "digest"]
 _PREFIX = ["position", "hash_a", "hash_b"]
 
 
@@ -52,23 +53,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     equal conversations, the one with the smallest id stays.
 
     A row without ``conv_id`` belongs to no conversation and is left out. A null role is ``unknown`` and
-    a null text is empty. Turns without a number come just before turn 0. Repeated rows count once, and
+    a null text is empty. Turns without a number come first. Repeated rows count once, and
     different turns with one number are all kept, in the order of their digests.
     """
-    with workspace(turns.sparkSession) as keep:
-        digests = keep(_normalised(turns, TURNS_PER_PART).select("conv_id", *_ORDER).distinct())
-        numbered = keep(running_totals(digests, _ORDER, {"position": F.lit(1)}, per=["conv_id"], block="part"))
-        # A sum of position-dependent terms rolls like a polynomial hash, and can be added up block by block.
-        terms = {name: F.xxhash64(F.lit(name), "position", "digest").cast("decimal(28)") for name in _PREFIX[1:]}
-        rolled = running_totals(numbered, _ORDER, terms, per=["conv_id"], block="part")
-        prefixes = keep(rolled.select("conv_id", *_PREFIX, F.expr("position = position_total AS is_whole")))
-        return stored(
-            prefixes.where("is_whole")
-            .groupBy(*_PREFIX)
-            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-            .join(prefixes.where("NOT is_whole").select(*_PREFIX).distinct(), _PREFIX, "left_anti")
-            .select("conv_id", F.col("position").alias("n_turns"), "n_copies")
-        )
+    return _maximal(_numbered(turns, TURNS_PER_PART))
 
 
 def format_conversations(
@@ -77,16 +65,19 @@ def format_conversations(
     """Render the :func:`maximal_conversations`, adding ``part``, ``text`` and ``trained_spans``.
 
     ``trained_spans`` are the half-open ranges of characters to compute the loss on: the trained roles'
-    texts with their closing marks. A row holds ``turns_per_part`` turn numbers; an endless conversation
+    texts with their closing marks. A row holds ``turns_per_part`` turns; an endless conversation
     goes on in further rows, whose texts join in the order of ``part``. An empty table gives an empty one.
     """
     if turns_per_part < 1:
         raise RequestError("turns_per_part must be positive")
+    numbered = _numbered(turns, turns_per_part)
+    overflow = numbered.where("part > 0").select("conv_id", "turn", "digest", "part")
+    own_parts = F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / turns_per_part))
     parts = (
-        _normalised(turns, turns_per_part)
-        .groupBy("conv_id", "part")
+        join_cells(_normalised(turns), broadcast_if_small(overflow, overflow.count()), ["conv_id", "turn", "digest"])
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
-        .join(maximal_conversations(turns), "conv_id")
+        .join(_maximal(numbered).withColumn("part", F.explode(own_parts)), ["conv_id", "part"])
     )
 
     def piece(turn: Column) -> Column:
@@ -103,11 +94,10 @@ def format_conversations(
     )
 
 
-def _normalised(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _normalised(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.zeroifnull("turn") / turns_per_part).alias("part"),
         "turn",
         F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256).substr(1, 32).alias("digest"),
         role.alias("role"),
@@ -115,6 +105,28 @@ def _normalised(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The digests of the distinct turns, with their ``position`` in the conversation and its ``part``."""
+    digests = _normalised(turns).select("conv_id", "turn", "digest").distinct()
+    numbered = running_totals(digests, ["turn", "digest"], {"position": 1}, per=["conv_id"])
+    return stored(numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)))
+
+
+def _maximal(numbered: DataFrame) -> DataFrame:
+    # A sum of position-dependent terms rolls like a polynomial hash, and can be added up part by part.
+    terms = {name: F.xxhash64(F.lit(name), "position", "digest").cast("decimal(28)") for name in _PREFIX[1:]}
+    rolled = running_totals(numbered, ["part", "position"], terms, per=["conv_id"], block="part")
+    with workspace(numbered.sparkSession) as keep:
+        prefixes = keep(rolled.select("conv_id", *_PREFIX, F.expr("position = position_total AS is_whole")))
+        return stored(
+            prefixes.where("is_whole")
+            .groupBy(*_PREFIX)
+            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+            .join(prefixes.where("NOT is_whole").select(*_PREFIX).distinct(), _PREFIX, "left_anti")
+            .select("conv_id", F.col("position").alias("n_turns"), "n_copies")
+        )
+
+
 def _trained_spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state.offset + F.length(piece.heading)

@@ -47,12 +47,19 @@ def test_rendering_marks_the_replies_and_gives_odd_turns_a_place(spark):
         "<|im_start|>user\nhi 😀<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
         "<|im_start|>user\n< |im_end|><|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
     )
-    assert [chats[2].text[start:end] for start, end in chats[2].trained_spans] == ["hello<|im_end|>\n", "no<|im_end|>\n"]
+    replies = [chats[2].text[start:end] for start, end in chats[2].trained_spans]
+    assert replies == ["hello<|im_end|>\n", "no<|im_end|>\n"]
     assert chats[3].text.startswith("<|im_start|>unknown\n<|im_end|>\n") and chats[3].text.count("x") == 2_000_000
     assert "tie one" in chats[4].text and "tie two" in chats[4].text and chats[4].trained_spans == []
 
 
 def test_an_endless_conversation_goes_on_in_further_rows(spark):
-    turns = frame(spark, "conversations", turns_of(1, "abcde"))
+    turns = frame(spark, "conversations", turns_of(1, "abcde", step=10**12))
     parts = format_conversations(turns, ChatTemplate("", ": ", "; "), turns_per_part=2).orderBy("part").collect()
     assert [row.text for row in parts] == ["user: a; assistant: b; ", "user: c; assistant: d; ", "user: e; "]
+
+
+def test_a_flood_of_turns_without_numbers_is_split_too(spark):
+    turns = frame(spark, "conversations", [(1, None, "user", str(at)) for at in range(250)])
+    parts = format_conversations(turns, turns_per_part=100).orderBy("part").collect()
+    assert [(row.n_turns, row.text.count("user")) for row in parts] == [(250, 100), (250, 100), (250, 50)]
