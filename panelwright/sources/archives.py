@@ -1,6 +1,6 @@
 """Delivered zip and tar.gz archives as DataFrames.
 
-Loading takes two passes, so that superseded files are never parsed or shuffled. The first lists
+Loading takes two passes, so that superseded files are never stored. The first lists
 every archive's members, Spark decides from that list which ones count, and the second reads those.
 """
 
@@ -75,8 +75,7 @@ def read_members(
 ) -> DataFrame:
     """The records of listed ``members`` as text, each with its member's ``labels``.
 
-    ``columns`` maps result columns to names in the header. ``count`` is the number of members:
-    a short list is broadcast, so the archives stay where they are read.
+    ``columns`` maps result columns to names in the header. ``count`` is the number of members.
     """
     names = [*labels, *columns]
     headers = list(columns.values())
@@ -103,6 +102,6 @@ def read_members(
 
 
 def _spread(deliveries: DataFrame) -> DataFrame:
-    """Archives are small but slow to unpack, so an input of only a few splits is dealt out to all cores."""
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    return deliveries.repartition(cores, "file_id") if deliveries.rdd.getNumPartitions() < cores else deliveries
+    """Archives are small but slow to unpack, so they are dealt out to every core, or to a task per split if more."""
+    tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, deliveries.rdd.getNumPartitions())
+    return deliveries.repartition(tasks, "file_id")

@@ -3,12 +3,15 @@
 import csv
 import gzip
 import io
+import lzma
 import re
 import sys
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,20 +25,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENCODINGS = {"zip": "cp1251", "tar.gz": "utf-8"}
 BLOCK_BYTES = 16 * 1024 * 1024
 
-_DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, tarfile.TarError, zipfile.BadZipFile, csv.Error)
+_DAMAGE = (OSError, EOFError, zlib.error, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile)
+
+Opener = Callable[[], BinaryIO]
 
 
 def describe(payload: bytes | None, counted: re.Pattern | None) -> dict:
     """An archive's format and members, or neither if it cannot be unpacked to its end.
 
     Members whose name matches ``counted`` also get their header and number of records, 0 if damaged.
+    A member that unpacks but is no valid CSV is an error, because skipping it would lose rows unnoticed.
     """
     members = []
     try:
         for position, (name, content) in enumerate(_members(payload or b"")):
             header, records = _measure(name, content, payload) if counted and counted.search(name) else (None, 0)
-            while content.read(BLOCK_BYTES):
-                pass
+            _drain(content())
             members.append({"position": position, "member": name, "header": header, "records": records})
     except _DAMAGE:
         return {"format": None, "members": []}
@@ -46,7 +51,7 @@ def records(payload: bytes, positions: Container[int], columns: Sequence[str]) -
     """The text fields of some members, block by block. Headers ignore case; a missing column is null."""
     for position, (name, content) in enumerate(_members(payload)):
         if position in positions:
-            _, blocks = _parse(name, content, ENCODINGS[_format(payload)], [column.lower() for column in columns])
+            blocks = _blocks(name, content, ENCODINGS[_format(payload)], [column.lower() for column in columns])
             yield from ((position, block) for block in blocks)
 
 
@@ -54,40 +59,78 @@ def _format(payload: bytes) -> str:
     return "zip" if payload.startswith(b"PK") else "tar.gz"
 
 
-def _members(payload: bytes) -> Iterator[tuple[str, BinaryIO]]:
+def _members(payload: bytes) -> Iterator[tuple[str, Opener]]:
     if _format(payload) == "zip":
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            yield from ((entry.filename, archive.open(entry)) for entry in archive.infolist() if not entry.is_dir())
+        with _zip_damage():
+            archive = zipfile.ZipFile(io.BytesIO(payload))
+        files = [entry for entry in archive.infolist() if not entry.is_dir()]
+        yield from ((entry.filename, _zip_damage()(partial(archive.open, entry))) for entry in files)
         return
     with gzip.open(io.BytesIO(payload)) as stream, tarfile.open(fileobj=stream, mode="r|", errors="replace") as archive:
         for entry in archive:
             if entry.isfile():
-                yield entry.name, io.BytesIO(archive.extractfile(entry).read())
-        # The checksum that reveals a cut-off download comes after the last member.
-        while stream.read(BLOCK_BYTES):
-            pass
+                yield entry.name, partial(io.BytesIO, archive.extractfile(entry).read())
+        _drain(stream)
+
+
+@contextmanager
+def _zip_damage() -> Iterator[None]:
+    """A garbled zip header shows up as an unknown version or method, a password, a bad name or a bad offset."""
+    try:
+        yield
+    except (RuntimeError, ValueError, OverflowError) as error:
+        raise zipfile.BadZipFile(str(error)) from error
+
+
+def _drain(stream: BinaryIO) -> None:
+    """The checksum that reveals damage comes at the very end."""
+    while stream.read(BLOCK_BYTES):
+        pass
 
 
-def _measure(name: str, content: BinaryIO, payload: bytes) -> tuple[list[str] | None, int]:
+def _measure(name: str, content: Opener, payload: bytes) -> tuple[list[str] | None, int]:
+    encoding = ENCODINGS[_format(payload)]
     try:
-        header, blocks = _parse(name, content, ENCODINGS[_format(payload)], [])
-        return header, sum(block.num_rows for block in blocks)
+        count = sum(block.num_rows for block in _blocks(name, content, encoding, []))
+        return _header(_text(name, content), encoding), count
     except _DAMAGE:
         return None, 0
 
 
-def _parse(
-    name: str, content: BinaryIO, encoding: str, columns: list[str]
-) -> tuple[list[str], Iterator[pa.RecordBatch]]:
-    stream = gzip.open(content) if name.lower().endswith(".gz") else io.BufferedReader(content)
-    header = next(csv.reader([stream.readline().decode(encoding).removeprefix("﻿")]), [])
-    if not header or not stream.peek(1):
-        return header, iter(())
-    names = [column.lower() for column in header]
+def _text(name: str, content: Opener) -> BinaryIO:
+    return gzip.open(content()) if name.lower().endswith(".gz") else io.BufferedReader(content())
+
+
+def _header(stream: BinaryIO, encoding: str) -> list[str]:
+    return next(csv.reader([stream.readline().decode(encoding).removeprefix("\ufeff")]), [])
+
+
+def _blocks(name: str, content: Opener, encoding: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """A record must fit a block, so a longer one makes the reader start again with larger blocks."""
+    block_bytes, delivered = BLOCK_BYTES, 0
+    while True:
+        try:
+            position = 0
+            for block in _parse(_text(name, content), encoding, columns, block_bytes):
+                yield block.slice(min(max(delivered - position, 0), len(block)))
+                position += len(block)
+                delivered = max(delivered, position)
+            return
+        except (pa.ArrowInvalid, UnicodeError, csv.Error) as error:
+            if "straddl" not in str(error):
+                _drain(_text(name, content))
+                raise ValueError(f"{name} is not well-formed CSV: {error}") from error
+            block_bytes *= 2
+
+
+def _parse(stream: BinaryIO, encoding: str, columns: list[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    names = [column.lower() for column in _header(stream, encoding)]
+    if not names or not stream.peek(1):
+        return iter(())
     wanted = columns or names[:1]
-    return header, pyarrow.csv.open_csv(
+    return pyarrow.csv.open_csv(
         stream,
-        pyarrow.csv.ReadOptions(column_names=names, encoding=encoding, block_size=BLOCK_BYTES, use_threads=False),
+        pyarrow.csv.ReadOptions(column_names=names, encoding=encoding, block_size=block_bytes, use_threads=False),
         pyarrow.csv.ParseOptions(newlines_in_values=True),
         pyarrow.csv.ConvertOptions(
             column_types=dict.fromkeys(wanted, pa.string()),
