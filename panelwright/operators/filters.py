@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import RequestError
 from panelwright.functions.predicates import NamedPredicates, Predicate, condition
 
-MAX_LABEL_BITS = 63
+WORD_BITS = 63
 
 
 def checked_where(frame: DataFrame, predicate: Predicate) -> DataFrame:
@@ -39,15 +39,15 @@ def with_labels(frame: DataFrame, column: str, groups: NamedPredicates) -> DataF
 
 
 def with_label_bits(frame: DataFrame, column: str, groups: NamedPredicates) -> DataFrame:
-    """Note a row's groups as the bits of one number, so that it can be shuffled before it is repeated."""
-    if len(groups) > MAX_LABEL_BITS:
-        raise RequestError(f"name at most {MAX_LABEL_BITS} groups for {column} at a time")
-    bits = [F.when(condition(predicate), 1 << bit).otherwise(0) for bit, predicate in enumerate(groups.values())]
-    return _with_groups(frame, column, groups, sum(bits, F.lit(0).cast("bigint")))
+    """Note a row's groups as the bits of an array of numbers, so that it can be shuffled before it is repeated."""
+    bits = [F.when(condition(group), 1 << at % WORD_BITS).otherwise(0) for at, group in enumerate(groups.values())]
+    words = [sum(bits[first : first + WORD_BITS], F.lit(0).cast("bigint")) for first in range(0, len(bits), WORD_BITS)]
+    return _with_groups(frame, column, groups, F.array(*words))
 
 
 def labels_from_bits(frame: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
-    return with_labels(frame, column, {name: f"getbit(`{column}`, {bit}) = 1" for bit, name in enumerate(names)})
+    tests = {name: f"getbit(`{column}`[{at // WORD_BITS}], {at % WORD_BITS}) = 1" for at, name in enumerate(names)}
+    return with_labels(frame, column, tests)
 
 
 def for_each(frame: DataFrame, column: str, labels: Iterable[object]) -> DataFrame:

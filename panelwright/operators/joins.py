@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.operators.bounds import broadcast_if_small
+from panelwright.sources.storage import staged
+
 
 def join_cells(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys``, matching null with null, and keep the left side's copy of them."""
@@ -26,5 +29,4 @@ def matrix_frame(rows: DataFrame, headings: DataFrame) -> DataFrame:
 
     Both are already aggregated to one row per object, and the result is the size of the report itself.
     """
-    heading_list = headings.agg(F.collect_list(F.struct(*headings.columns))).scalar()
-    return rows.withColumn("_headings", heading_list).select(*rows.columns, F.inline("_headings"))
+    return rows.crossJoin(broadcast_if_small(staged(headings)))

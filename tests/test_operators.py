@@ -1,17 +1,20 @@
 """The general operators against brute force, on random rows with ties, copies and a hot key."""
 
+import operator
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelwright.errors import DataError, RequestError
 from panelwright.functions.clock import DAY_END, DAY_START
+from panelwright.operators import overlap
 from panelwright.operators.bounds import collect_bounded
-from panelwright.operators.filters import checked_where, with_labels
+from panelwright.operators.filters import checked_where, labels_from_bits, with_label_bits, with_labels
 from panelwright.operators.online import reach_sketch
 from panelwright.operators.ordering import running_totals, sort_report
 from panelwright.operators.overlap import shared_sums
@@ -93,7 +96,10 @@ def test_exposures_count_each_overlap_once_across_buckets(sessions, slots):
     )
 
 
-def test_shared_sums_equal_a_self_join(spark):
+@pytest.mark.parametrize("tile_objects, chunk_pairs", [(1024, 1 << 20), (2, 5)])
+def test_shared_sums_equal_a_self_join(spark, monkeypatch, tile_objects, chunk_pairs):
+    monkeypatch.setattr(overlap, "TILE_OBJECTS", tile_objects)
+    monkeypatch.setattr(overlap, "CHUNK_PAIRS", chunk_pairs)
     chance = random.Random(3)
     objects = [(name, number) for name in ("x", "Я", None) for number in (1, 2**62 + 1, None)]
     rows = [
@@ -113,6 +119,31 @@ def test_shared_sums_equal_a_self_join(spark):
     )
 
 
+def test_a_robot_on_thousands_of_objects_is_spread_over_tasks_and_chunks(spark, monkeypatch):
+    class Concatenation(AccumulatorParam):
+        zero, addInPlace = staticmethod(lambda _: []), staticmethod(operator.add)
+
+    chunks, multiply = spark.sparkContext.accumulator([], Concatenation()), overlap._multiply_batches
+
+    def watched(batches):
+        for chunk in multiply(batches):
+            chunks.add([(TaskContext.get().partitionId(), len(chunk))])
+            yield chunk
+
+    monkeypatch.setattr(overlap, "_multiply_batches", watched)
+    robot = spark.range(2500).selectExpr("1 AS unit", "id AS a", "id AS b", "1 AS amount")
+    assert shared_sums(robot, ["unit"], F.struct("a"), F.struct("b"), ["amount"]).count() == 2500**2
+    assert len({task for task, _ in chunks.value}) > 3
+    assert max(pairs for _, pairs in chunks.value) < overlap.CHUNK_PAIRS + 2500
+
+
+def test_any_number_of_groups_survives_packing_into_bits(spark):
+    groups = {f"from {lowest}": f"id >= {lowest}" for lowest in range(130)}
+    labelled = labels_from_bits(with_label_bits(spark.range(0, 130, 43), "group", groups), "group", groups)
+    expected = {(at, f"from {lowest}") for at in (0, 43, 86, 129) for lowest in range(at + 1)}
+    assert set(map(tuple, labelled.collect())) == expected
+
+
 @pytest.mark.parametrize("block", [None, "value"])
 def test_running_totals_with_a_hot_group_and_a_null_one(spark, block):
     rows = [([None, "hot", "hot", "cold"][number % 4], number * 7 % 5, number) for number in range(300)]
