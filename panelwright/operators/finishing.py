@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
 from panelwright.operators.ordering import best_of_each, sort_keys, sort_report, top_n
-from panelwright.operators.reshape import mark_suppressed, mask_small_cells, pivot_report
+from panelwright.operators.reshape import mark_suppressed, mask_small_cells, wide_sheets
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,29 @@ class Finish:
             report = best_of_each(report, ranking, self.unique)
         return report if self.top is None else top_n(report, ranking, self.top, self.top_per)
 
-    def sheet(self, report: DataFrame, statistics: Sequence[str]) -> DataFrame:
-        report = sort_report(report, self.order)
-        if self.min_sample is not None:
-            report = mark_suppressed(report, _maskable(statistics)).drop("suppressed")
+    def sheets(self, name: str, report: DataFrame, statistics: Sequence[str]) -> dict[str, DataFrame]:
+        """In a wide sheet, a row stands where its first cell would stand in the long one."""
         if not self.columns:
-            return report
-        rows = [name for name in report.columns if name not in (*statistics, self.columns, "place")]
-        return pivot_report(report, rows, self.columns, statistics)
+            return {name: self._marked(sort_report(report, self.order), statistics)}
+        rows = [column for column in report.columns if column not in (*statistics, self.columns, "place", "suppressed")]
+        own_cells = Window.partitionBy(*rows).orderBy(*sort_keys(self.order))
+        ranked = {f"_first_{column}": column for column in self.order if column != self.columns}
+        firsts = report.withColumns({alias: F.first(column).over(own_cells) for alias, column in ranked.items()})
+        across = {self.columns: self.order.get(self.columns, "asc")}
+        headings = sort_report(report.select(self.columns).distinct(), across)
+        return wide_sheets(
+            name,
+            self._marked(firsts, statistics),
+            [*rows, *ranked],
+            self.columns,
+            statistics,
+            headings=[heading for (heading,) in headings.collect()],
+            order=sort_keys({alias: self.order[column] for alias, column in ranked.items()}),
+            hidden=list(ranked),
+        )
+
+    def _marked(self, report: DataFrame, statistics: Sequence[str]) -> DataFrame:
+        return report if self.min_sample is None else mark_suppressed(report, _maskable(statistics)).drop("suppressed")
 
 
 def _maskable(statistics: Sequence[str]) -> list[str]:

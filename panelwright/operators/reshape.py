@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import Predicate, holds
-from panelwright.operators.bounds import collect_bounded
 
 MIN_SAMPLE = 5
 SUPPRESSED_MARK = "~"
 # The number of columns that a worksheet holds.
-MAX_HEADINGS = 16_384
+SHEET_COLUMNS = 16_384
 
 
 def mask_small_cells(
@@ -69,8 +68,7 @@ def unpivot_report(report: DataFrame, measures: Sequence[str], name: str, value:
 
 def headings_of(report: DataFrame, heading: Column | str, order: Sequence[Column | str] = ()) -> list[object]:
     """The distinct values of ``heading``, sorted by ``order`` and then by themselves."""
-    values = report.select(*order, heading).distinct()
-    rows = collect_bounded(values, MAX_HEADINGS, "column headings")
+    rows = report.select(*order, heading).distinct().collect()
     rows.sort(key=lambda row: [(value is None, value) for value in row])
     return list(dict.fromkeys(row[-1] for row in rows))
 
@@ -83,18 +81,39 @@ def pivot_report(
     *,
     headings: Sequence[object] | None = None,
     fill: object = None,
+    order: Sequence[Column] = (),
+    hidden: Sequence[str] = (),
 ) -> DataFrame:
-    """Lay a long report out wide, with a column ``<heading> <measure>`` per pair, sorted by ``rows``.
+    """Lay a long report out wide, with a column ``<heading> <measure>`` per pair, sorted by ``order`` and ``rows``.
 
-    With a single measure, columns are named by the heading alone. Gaps hold ``fill``.
+    With a single measure, columns are named by the heading alone. Gaps hold ``fill``. The ``hidden`` ones
+    of ``rows`` only serve the sorting.
     """
     if headings is None:
         headings = headings_of(report, heading)
     if not headings:
-        return report.select(*rows).distinct().orderBy(*rows)
+        return report.select(*rows).distinct().orderBy(*order, *rows).drop(*hidden)
     wide = report.groupBy(*rows).pivot(heading, list(headings)).agg(*[F.first(name) for name in measures])
     names = [f"{value} {name}" if len(measures) > 1 else str(value) for value in headings for name in measures]
     numbered = wide.toDF(*rows, *[f"_{position}" for position in range(len(names))])
     if fill is not None:
         numbered = numbered.fillna(fill, numbered.columns[len(rows) :])
-    return numbered.orderBy(*rows).toDF(*rows, *names)
+    return numbered.orderBy(*order, *rows).drop(*hidden).toDF(*[name for name in rows if name not in hidden], *names)
+
+
+def wide_sheets(
+    name: str,
+    report: DataFrame,
+    rows: Sequence[str],
+    heading: str,
+    measures: Sequence[str],
+    *,
+    headings: Sequence[object] | None = None,
+    **layout: object,
+) -> dict[str, DataFrame]:
+    """A :func:`pivot_report` as the sheet ``name``. Headings that do not fit go on in ``<name>.2`` and so forth."""
+    headings = headings_of(report, heading) if headings is None else headings
+    per_sheet = max((SHEET_COLUMNS - len(rows)) // len(measures), 1)
+    pages = [headings[first : first + per_sheet] for first in range(0, max(len(headings), 1), per_sheet)]
+    names = [name, *(f"{name}.{number}" for number in range(2, len(pages) + 1))]
+    return dict(zip(names, [pivot_report(report, rows, heading, measures, headings=page, **layout) for page in pages]))

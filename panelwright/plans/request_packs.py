@@ -1,5 +1,6 @@
 """Running a pack of named requests so that it can be stopped and taken up again."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 
@@ -11,7 +12,7 @@ from panelwright.operators.finishing import Finish
 from panelwright.operators.reshape import stack_labelled
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.progress import run_steps
-from panelwright.sources.reports import Report, for_layout
+from panelwright.sources.reports import Report
 from panelwright.sources.storage import StoragePath
 
 # Marks the fields of a request that each stand for a kind of report.
@@ -53,5 +54,5 @@ def run_pack(
 
     steps = {name: {**inputs, "request": request} for name, request in requests.items()}
     results = {name: result.drop("step") for name, result in zip(requests, run_steps(progress, steps, run))}
-    sheets = {name: each.finish.sheet(for_layout(results[name]), each.statistics) for name, each in requests.items()}
+    sheets = ChainMap(*[each.finish.sheets(name, results[name], each.statistics) for name, each in requests.items()])
     return Report(stack_labelled("request", results), lambda stored: sheets, text_format=text_format)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.numbers import margin, percent, round_half_up, sum_where, thousands
-from panelwright.operators.reshape import each_attribute, headings_of, pivot_report
+from panelwright.operators.reshape import each_attribute, headings_of, wide_sheets
 from panelwright.operators.search import (
     DEMOGRAPHICS,
     GATE_LOOK_BACK,
@@ -92,16 +92,15 @@ def search_demo_share(
         .where(F.col("passes") & F.col("attribute_value").isNotNull())
         .drop("passes", "volume")
     )
-    return Report(
-        scope.of_brands(shares),
-        lambda stored: {
-            name: pivot_report(
-                stored.where(F.col("attribute") == name), _BRAND_MONTH, "attribute_value", ["share_per"], fill=0.0
-            )
-            for name in attributes
-        },
-        when_empty="no brand has enough sample for demographic shares",
-    )
+
+    def layout(stored: DataFrame) -> dict[str, DataFrame]:
+        sheets = {}
+        for name in attributes:
+            own = stored.where(F.col("attribute") == name)
+            sheets |= wide_sheets(name, own, _BRAND_MONTH, "attribute_value", ["share_per"], fill=0.0)
+        return sheets
+
+    return Report(scope.of_brands(shares), layout, when_empty="no brand has enough sample for demographic shares")
 
 
 @published
@@ -146,9 +145,7 @@ def search_brand_group_profile(
     )
     return Report(
         profile,
-        lambda stored: {
-            "profile": pivot_report(stored, [*month, "brand_group"], attribute, ["qcnt_000", part], fill=0.0)
-        },
+        lambda stored: wide_sheets("profile", stored, [*month, "brand_group"], attribute, ["qcnt_000", part], fill=0.0),
         when_empty="no brand group has enough sample for a demographic profile",
     )
 

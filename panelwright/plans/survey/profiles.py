@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import affinity_index, percent, round_half_up
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import for_each
-from panelwright.operators.reshape import MIN_SAMPLE, headings_of, mark_suppressed, mask_small_cells, pivot_report
+from panelwright.operators.reshape import MIN_SAMPLE, headings_of, mark_suppressed, mask_small_cells, wide_sheets
 from panelwright.operators.survey import (
     COLUMN_MEASURES,
     EVERYONE,
@@ -125,7 +125,7 @@ def survey_profile_crosstab(
     )
     return Report(
         _with_dictionary_order(crosstab, survey, banner),
-        lambda stored: {"crosstab": _crosstab_sheet(stored), "base": base},
+        lambda stored: {**_crosstab_sheets(stored), "base": base},
         lambda stored: stored.select(*crosstab.columns),
     )
 
@@ -212,8 +212,9 @@ def _banner(
 
     def layout(stored: DataFrame) -> dict[str, DataFrame]:
         marked, rows = mark_suppressed(stored, BANNER_MEASURES), ["project_id", "is_total", *items]
-        wide = pivot_report(marked, rows, "audience", BANNER_MEASURES, headings=list(audiences))
-        return {"banner": wide.drop("is_total")}
+        return wide_sheets(
+            "banner", marked, rows, "audience", BANNER_MEASURES, headings=list(audiences), hidden=["is_total"]
+        )
 
     columns = ["project_id", *items, "audience", *BANNER_MEASURES, *([] if min_sample is None else ["suppressed"])]
     return Report(
@@ -237,12 +238,14 @@ def _with_dictionary_order(crosstab: DataFrame, survey: Survey, banner: str) ->
     return crosstab.join(options, ["question", "option_name"], "left").join(banners, "banner", "left")
 
 
-def _crosstab_sheet(crosstab: DataFrame) -> DataFrame:
+def _crosstab_sheets(crosstab: DataFrame) -> dict[str, DataFrame]:
     """Banner options as columns. Both axes follow the questionnaire, with their totals first."""
-    return pivot_report(
+    return wide_sheets(
+        "crosstab",
         crosstab.withColumn("is_option", F.col("option_name") != TOTAL),
         ["project_id", "question", "is_option", "row_order", "option_name"],
         "banner",
         BANNER_MEASURES[1:],
         headings=headings_of(crosstab, "banner", [F.col("banner") != TOTAL, "banner_order"]),
-    ).drop("is_option", "row_order")
+        hidden=["is_option", "row_order"],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.distributions import two_sided_confidence
 from panelwright.functions.numbers import or_zero, ratio, round_half_up, value_at
 from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.reshape import MIN_SAMPLE, SUPPRESSED_MARK, mark_suppressed, mask_small_cells, pivot_report
+from panelwright.operators.reshape import MIN_SAMPLE, SUPPRESSED_MARK, mark_suppressed, mask_small_cells, wide_sheets
 from panelwright.operators.survey import COLUMN_MEASURES, TARGET, Survey, Target, tally, with_column_figures
 from panelwright.plans.inputs import open_survey
 from panelwright.sources.reports import Report, published
@@ -37,7 +37,7 @@ def survey_brand_trend(
     columns = ["project_id", *_ITEM, "category", "wave_begin", *COLUMN_MEASURES, "suppressed"]
     return Report(
         _published_trend(grid, min_sample),
-        lambda stored: {"trend": _waves_as_columns(stored, COLUMN_MEASURES)},
+        lambda stored: _waves_as_columns("trend", stored, COLUMN_MEASURES),
         lambda stored: stored.where("NOT is_total").select(*columns),
     )
 
@@ -68,7 +68,7 @@ def survey_trend_significance(
             .otherwise(F.col("significance").cast("string"))
         )
         marked = stored.withColumn("significance", F.when(has_result, text))
-        return {"trend": _waves_as_columns(marked, [*COLUMN_MEASURES, "significance"])}
+        return _waves_as_columns("trend", marked, [*COLUMN_MEASURES, "significance"])
 
     return Report(
         _published_trend(tested, min_sample),
@@ -128,10 +128,10 @@ def _published_trend(grid: DataFrame, min_sample: int) -> DataFrame:
     return mask_small_cells(with_column_figures(grid), COLUMN_MEASURES, max(min_sample, 1), exempt="is_total")
 
 
-def _waves_as_columns(trend: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _waves_as_columns(name: str, trend: DataFrame, measures: Sequence[str]) -> dict[str, DataFrame]:
     """Columns are headed by the wave's first day, and numbered if a category has two waves that day."""
     number = F.dense_rank().over(Window.partitionBy("category", "wave_begin").orderBy("project_id"))
     day = F.coalesce(F.col("wave_begin").cast("string"), F.lit("undated"))
     wave = F.concat_ws(" #", day, F.nullif(number, F.lit(1)))
     headed = mark_suppressed(trend, COLUMN_MEASURES).withColumn("wave", wave)
-    return pivot_report(headed, ["category", "is_total", *_ITEM], "wave", measures).drop("is_total")
+    return wide_sheets(name, headed, ["category", "is_total", *_ITEM], "wave", measures, hidden=["is_total"])

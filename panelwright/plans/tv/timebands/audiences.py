@@ -23,7 +23,7 @@ from panelwright.operators.panel import (
     Panel,
     aged,
 )
-from panelwright.operators.reshape import MIN_SAMPLE, each_attribute, mask_small_cells, pivot_report, unpivot_report
+from panelwright.operators.reshape import MIN_SAMPLE, each_attribute, mask_small_cells, unpivot_report, wide_sheets
 from panelwright.operators.tv.duplication import Axis, TvOverlapRequest, tv_overlap_report
 from panelwright.operators.tv.intervals import PRIME_TIME, Hours, length, longest_per_start, merge_runs
 from panelwright.operators.tv.timebands import ReachCondition, TimebandRequest, timeband_report
@@ -185,7 +185,7 @@ def tv_duplication(
     def matrix(stored: DataFrame) -> dict[str, DataFrame]:
         rows, headings = ([name for name in stored.columns if name.endswith(side)] for side in ("_a", "_b"))
         measures = [name for name in stored.columns if name not in (*rows, *headings)]
-        return {"matrix": pivot_report(stored.withColumn("b", F.concat_ws(" ", *headings)), rows, "b", measures)}
+        return wide_sheets("matrix", stored.withColumn("b", F.concat_ws(" ", *headings)), rows, "b", measures)
 
     return Report(overlap, matrix)
 

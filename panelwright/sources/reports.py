@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.errors import RequestError
 from panelwright.registry import job
 from panelwright.sources.delimited import TextFormat
-from panelwright.sources.storage import StoragePath, has_small_files, job_folder, side_by_side
+from panelwright.sources.storage import StoragePath, job_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +57,6 @@ def write_conditions(folder: StoragePath, conditions: Mapping[str, object]) -> N
     (folder / "conditions.json").write_text(conditions_text(conditions) + "\n")
 
 
-def for_layout(stored: DataFrame) -> DataFrame:
-    """A stored result that is known to be small is laid out without shuffles, and gives one file per sheet."""
-    return stored.coalesce(1) if has_small_files(stored) else stored
-
-
 def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, object]) -> DataFrame:
     """Write ``table/`` (Parquet), ``sheets/<name>/`` (CSV) and, last, ``conditions.json``.
 
@@ -73,7 +68,7 @@ def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, o
     if report.when_empty and stored.isEmpty():
         log.warning(report.when_empty)
     if report.layout:
-        sheets = {str(folder / "sheets" / name): sheet for name, sheet in report.layout(for_layout(stored)).items()}
+        sheets = {str(folder / "sheets" / name): sheet for name, sheet in report.layout(stored).items()}
         side_by_side(folder.spark, lambda path: report.text_format.write(sheets[path], path), sheets)
     write_conditions(folder, conditions)
     log.info("report written to %s", folder)
