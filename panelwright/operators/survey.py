@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from panelwright.errors import require_known
 from panelwright.functions.numbers import affinity_index, or_zero, percent, round_half_up, value_at
 from panelwright.functions.predicates import Predicate, all_of, among
-from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.bounds import broadcast_if_small, collect_bounded
 from panelwright.operators.filters import require_valid, with_labels
+from panelwright.operators.reshape import stack
 
 # A target maps each question to a condition on ``option_name``. Every question must have a match.
 Target = Mapping[str, Predicate]
@@ -26,6 +27,7 @@ TARGET = "TARGET"
 TOTAL = "TOTAL"
 COLUMN_MEASURES = ("sample_n", "universe", "col_per")
 RESPONDENT = ["project_id", "resp_id"]
+MAX_ENTRIES = 1_000_000
 
 # What an answer can be reported by: the codes of its option, brand and category, or their wording.
 ITEM_LEVELS = ("category", "brand", "option_name", "question_text", "category_text", "brand_text", "option_text")
@@ -99,9 +101,8 @@ class Survey:
         """
         wanted = questions if isinstance(questions, Column) else F.col("question").isin(list(questions))
         return (
-            self._answers_in(projects)
+            self._answers_in(projects, wanted)
             .join(self.names("property"), "property_id")
-            .where(wanted)
             .join(self._options(), "property_option_id")
             .join(self.names("brand"), "brand_id", "left")
             .join(self.names("category"), "category_id", "left")
@@ -142,6 +143,12 @@ class Survey:
         qualified = self._qualify(people, waves, "project_category", targets)
         return qualified.select("*", F.inline("wave_weights")).drop("wave_weights")
 
+    def members_anywhere(self, projects: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+        """Like :meth:`members`, but an answer in any project at all qualifies."""
+        people = self.weights.join(broadcast_if_small(projects.select("project_id")), "project_id", "left_semi")
+        traits, audiences = self._traits(self.projects(), targets, ["resp_id"])
+        return _as_members(people.join(traits, "resp_id"), audiences, people.columns)
+
     def _entries(self, kinds: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         of_kind = self.dictionary.where(F.col("kind").isin(list(kinds)))
         return of_kind.selectExpr(*[f"{source} AS {name}" for name, source in columns.items()])
@@ -149,8 +156,16 @@ class Survey:
     def _options(self) -> DataFrame:
         return self.entries("option", property_option_id="entry_id", option_name="sys_name", option_text="entry_text")
 
-    def _answers_in(self, projects: DataFrame) -> DataFrame:
-        return self.answers.join(broadcast_if_small(projects.select("project_id")), "project_id", "left_semi")
+    def _answers_in(self, projects: DataFrame, questions: Column | None) -> DataFrame:
+        """The ids are looked up first, because as literals they let the scan skip folders and row groups."""
+        lists = [projects.select("project_id")]
+        if questions is not None:
+            names = self._entries(["property"], {"property_id": "entry_id", "question": "sys_name"})
+            lists.append(names.where(questions).select("property_id"))
+        ids = stack(lists)
+        rows = collect_bounded(ids, MAX_ENTRIES, "projects and questions")
+        wanted = [F.col(name).isin(sorted({row[name] for row in rows} - {None})) for name in ids.columns]
+        return self.answers.where(all_of(*wanted))
 
     @staticmethod
     def _sources(projects: DataFrame, pool: str) -> DataFrame:
@@ -171,7 +186,19 @@ class Survey:
         )
 
     def _qualify(self, people: DataFrame, projects: DataFrame, pool: str, targets: Mapping[str, Target]) -> DataFrame:
-        """Relational division: answers shrink to one flag per clause before anything is shuffled."""
+        sources, keys = self._sources(projects, pool), [*RESPONDENT, "is_boost"]
+        traits, audiences = self._traits(sources.select(F.col("source_id").alias("project_id")), targets, keys)
+        flagged = (
+            self._visible(people, sources, pool, traits)
+            .groupBy(*people.columns)
+            .agg(*[F.bool_or(flag).alias(flag) for flag in traits.columns[len(keys) :]])
+        )
+        return _as_members(flagged, audiences, people.columns)
+
+    def _traits(
+        self, projects: DataFrame, targets: Mapping[str, Target], keys: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """Relational division: answers shrink to one flag per clause, and an audience is a condition on the flags."""
         clauses = {
             (question, str(options)): all_of(F.col("question") == question, "option_name IS NOT NULL", options)
             for target in targets.values()
@@ -179,26 +206,24 @@ class Survey:
         }
         flags = {clause: f"clause_{position}" for position, clause in enumerate(clauses)}
         tests = {"answered": F.lit(True)} | {flags[clause]: test for clause, test in clauses.items()}
+        audiences = {
+            audience: all_of(*[flags[question, str(options)] for question, options in target.items()])
+            for audience, target in targets.items()
+        }
 
-        sources = self._sources(projects, pool)
+        # A target without clauses is everyone who answered anything, so it needs all questions.
+        asked = F.col("question").isin([question for question, _ in clauses]) if all(targets.values()) else None
         answers = (
-            self._answers_in(sources.select(F.col("source_id").alias("project_id")))
+            self._answers_in(projects, asked)
             .join(self.names("property"), "property_id", "left")
             .join(self._options(), "property_option_id", "left")
         )
         require_valid(answers, all_of(*tests.values()))
-        per_source = answers.groupBy(*RESPONDENT, "is_boost")
-        traits = per_source.agg(*[F.bool_or(test).alias(flag) for flag, test in tests.items()])
-        flagged = (
-            self._visible(people, sources, pool, traits)
-            .groupBy(*people.columns)
-            .agg(*[F.bool_or(flag).alias(flag) for flag in tests])
-        )
-        groups = {
-            audience: all_of(*[flags[question, str(options)] for question, options in target.items()])
-            for audience, target in targets.items()
-        }
-        return with_labels(flagged, "audience", groups).drop(*tests).withColumn("in_base", F.lit(True))
+        return answers.groupBy(*keys).agg(*[F.bool_or(test).alias(flag) for flag, test in tests.items()]), audiences
+
+
+def _as_members(flagged: DataFrame, audiences: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:
+    return with_labels(flagged, "audience", audiences).select(*columns, "audience", F.lit(True).alias("in_base"))
 
 
 def as_items(answers: DataFrame, items: Sequence[Item]) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from panelwright.errors import RequestError
 from panelwright.operators.survey import Item
-from panelwright.plans.survey.pooled import survey_pooled_distribution, survey_pooled_usage
+from panelwright.plans.survey.pooled import survey_pooled_brand_reach, survey_pooled_distribution, survey_pooled_usage
 from panelwright.plans.survey.profiles import (
     survey_brand_funnel,
     survey_profile_crosstab,
@@ -92,6 +92,13 @@ def test_a_target_takes_profile_answers_and_only_the_projects_own_boosts(spark,
     }
 
 
+def test_pooled_brand_reach_averages_the_waves_and_counts_several_options_once(spark, data):
+    """The women weigh 400 and 120 in the two waves. Respondent 1 (100, then 120) knows Acme in both."""
+    assert sorted(map(tuple, survey_pooled_brand_reach(spark, data, target=WOMEN).collect())) == [
+        ("TEA", "AWARE", brand, 2, 110.0, 42.3) for brand in ("ACME", "ANY_BRAND")
+    ]
+
+
 def test_a_person_counts_once_in_a_net(spark, data):
     nets = {"option_name": {"P OR Q": ["P", "Q"], "P": ["P"]}, "brand": {"BOTH": ["ACME", "BOLT"]}}
     item = Item("AWARE", ["brand", "option_name"], nets)
