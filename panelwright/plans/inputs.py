@@ -1,5 +1,7 @@
 """Opens the tables of each kind of study."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.operators.online.contacts import Web, WebScope
@@ -11,16 +13,31 @@ from panelwright.sources.archives import read_delivery_folder
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.search_store import SearchStore
 from panelwright.sources.storage import StoragePath
+from panelwright.sources.survey_dictionaries import DictionaryStore
 from panelwright.sources.survey_store import SurveyStore
-from panelwright.sources.tables import read_table
+from panelwright.sources.tables import OnFirstUse, read_table
+
+TV_TABLES = ("tv_viewing", "panel_day", "media_catalog", "tv_airing")
+WEB_TABLES = ("web_contact", "panel_day", "media_catalog")
 
 
 def open_survey(spark: SparkSession, data_dir: str) -> Survey:
-    """The survey tables or, in a folder without them, what the survey load has stored there."""
+    """The survey tables or, in a folder without them, what the survey loads have stored there.
+
+    A ``survey_dict`` table beside stored answers goes before stored dictionaries, because only it knows the waves.
+    """
     folder = StoragePath(spark, str(data_dir))
-    if PartTable.exists_in(folder / "answer") and not (folder / "survey_answer.parquet").exists():
-        return SurveyStore(folder).survey(read_table(spark, data_dir, "survey_dict"))
-    return Survey(*_read(spark, data_dir, "survey_answer", "survey_weight", "survey_dict"))
+    if not PartTable.exists_in(folder / "answer") or (folder / "survey_answer.parquet").exists():
+        return Survey(*_read(spark, data_dir, "survey_answer", "survey_weight", "survey_dict"))
+    if PartTable.exists_in(folder / "property") and not (folder / "survey_dict.parquet").exists():
+        return open_stored_survey(folder)
+    return SurveyStore(folder).survey(*_read(spark, data_dir, "survey_dict"))
+
+
+def open_stored_survey(folder: StoragePath) -> Survey:
+    """The answers, weights and dictionaries that were loaded into a folder, and nothing else."""
+    store = SurveyStore(folder)
+    return store.survey(DictionaryStore(folder).entries(store.deliveries().select("project_id").distinct()))
 
 
 def open_search(spark: SparkSession, data_dir: str) -> SearchLog:
@@ -40,7 +57,7 @@ def open_airings(spark: SparkSession, data_dir: str, scope: TvScope) -> AiringLo
 
 
 def open_web(spark: SparkSession, data_dir: str, scope: WebScope) -> Web:
-    return Web(*_read(spark, data_dir, "web_contact", "panel_day", "media_catalog"), scope)
+    return Web(*_read(spark, data_dir, *WEB_TABLES), scope)
 
 
 def open_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -49,4 +66,4 @@ def open_deliveries(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return [OnFirstUse(partial(read_table, spark, data_dir, name)) for name in names]

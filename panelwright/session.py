@@ -15,12 +15,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets rows that are partitioned by person join on person and period without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Streams remember every contact they have seen, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Stored tables have a folder per project or day, and a task for listing each one would be mostly overhead.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

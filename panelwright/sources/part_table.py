@@ -11,19 +11,18 @@ import logging
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwright.errors import DataError
+from panelwright.functions.predicates import Predicate, condition
 from panelwright.operators.bounds import broadcast_if_small, collect_bounded
 from panelwright.sources.storage import OwnFolder, StoragePath
 
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS = 1_000_000
-# With more loads than this, a read first looks up which of them are still in use.
-FEW_LOADS = 4
 
 
 class PartTable:
@@ -60,31 +59,31 @@ class PartTable:
         """The index: one row per current part, with its notes and the ``load`` that holds it."""
         return self._index(_last_commit(self.root))
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Predicate = None) -> DataFrame:
+        """The current rows, or those of the ``parts`` that meet a condition on the key. Only their loads are listed."""
         commit = _last_commit(self.root)
         if not commit:
             return self._empty(self.schema)
         if not self.key:
             return self._parquet(self.schema, self.root / "rows" / commit["load"])
-        root = self.root / "rows"
-        loads = root.names()
-        if len(loads) > FEW_LOADS:
-            loads = sorted(self._folders_in_use(commit).intersection(loads))
-        if not loads:
-            return self._empty(self.schema)
-        reader = root.spark.read.schema(StructType([*self.schema, self._index_schema["load"]]))
-        rows = reader.option("basePath", str(root)).parquet(*[str(root / load) for load in loads])
-        current = rows.join(broadcast_if_small(self._index(commit)), sorted({*self.key, *self._address}), "left_semi")
+        index = self._index(commit).where(condition(parts))
+        loads = [f"load={load}" for (load,) in collect_bounded(index.select("load").distinct(), MAX_FOLDERS, "loads")]
+        rows = self._rows_of(loads).where(condition(parts))
+        current = rows.join(broadcast_if_small(index), sorted({*self.key, *self._address}), "left_semi")
         return current.select(*self.schema.names)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, as it is when the batch is replayed after a stop."""
-        return _last_commit(self.root).get("batch_id", -1) >= batch_id
+    @property
+    def facts(self) -> dict:
+        """What the last commit records: its ``number``, its folders, and whatever loads have noted."""
+        return _last_commit(self.root)
 
-    def replace(self, rows: DataFrame, parts: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, parts: DataFrame | None = None, *, dropping: Predicate = "false", **facts: object
+    ) -> DataFrame:
         """Replace the parts found in ``rows``, or those listed with their notes in ``parts``, even by nothing.
 
-        Returns the new rows as stored.
+        The same commit drops the older parts that meet ``dropping``, and records ``facts``. Returns the
+        new rows as stored.
         """
         commit = _last_commit(self.root)
         load = self._new_folder("rows", "load=")
@@ -95,19 +94,26 @@ class PartTable:
             typed.write.parquet(str(load))
         stored = self._parquet(self.schema, load)
 
-        changes = {"load": load.name} | ({} if batch_id is None else {"batch_id": batch_id})
+        changes = {"load": load.name, **facts}
         if self.key:
             parts = stored.select(*{*self.key, *self._address[1:]}).distinct() if parts is None else parts
             index = parts.withColumn("load", F.lit(load.name.removeprefix("load="))).to(self._index_schema)
-            changes["index"] = self._write_index(index.union(self._index(commit).join(parts, self.key, "left_anti")))
+            others = self._index(commit).where(~condition(dropping)).join(parts, self.key, "left_anti")
+            changes["index"] = self._write_index(index.union(others))
         self._commit(commit, changes)
         return stored
 
-    def delete(self, parts: Column) -> None:
-        """Drop the parts that meet a condition on the index. :meth:`vacuum` frees their storage."""
+    def delete(self, parts: DataFrame) -> None:
+        """Drop the parts whose keys are listed. :meth:`vacuum` frees their storage."""
         commit = _last_commit(self.root)
         if commit:
-            self._commit(commit, {"index": self._write_index(self._index(commit).where(~parts))})
+            self._commit(commit, {"index": self._write_index(self._index(commit).join(parts, self.key, "left_anti"))})
+
+    def folders_holding(self, parts: DataFrame) -> list[str]:
+        """Every folder on disk with rows of the listed parts, whether or not they are current."""
+        rows = self._rows_of((self.root / "rows").names()).select(*{*self.key, *self._address}).distinct()
+        addresses = rows.join(parts, self.key, "left_semi").select(*self._address).distinct()
+        return sorted(str(self.root / "rows" / "/".join(path)) for path in _paths(addresses))
 
     def vacuum(self) -> list[str]:
         """Remove the folders that this object wrote and that hold no current part.
@@ -131,8 +137,7 @@ class PartTable:
         """The loads, and where the index knows them their partitions, that hold a current part."""
         if not self.key:
             return {commit["load"]} if commit else set()
-        addresses = collect_bounded(self._index(commit).select(*self._address).distinct(), MAX_FOLDERS, "folders")
-        paths = [[f"{name}={value}" for name, value in address.asDict().items()] for address in addresses]
+        paths = _paths(self._index(commit).select(*self._address).distinct())
         return {folder for path in paths for folder in (path[0], "/".join(path))}
 
     def _unused_folders(self) -> Iterator[StoragePath]:
@@ -146,6 +151,13 @@ class PartTable:
                 parts = [name for name in (loads / load).names() if "=" in name]
                 yield from (loads / load / name for name in parts if f"{load}/{unquote(name)}" not in in_use)
 
+    def _rows_of(self, loads: Sequence[str]) -> DataFrame:
+        root, schema = self.root / "rows", StructType([*self.schema, self._index_schema["load"]])
+        if not loads:
+            return self._empty(schema)
+        reader = root.spark.read.schema(schema).option("basePath", str(root))
+        return reader.parquet(*[str(root / load) for load in loads])
+
     def _new_folder(self, parent: str, prefix: str = "") -> OwnFolder:
         self._own_folders.append(OwnFolder.inside(self.root / parent, prefix))
         return self._own_folders[-1]
@@ -171,6 +183,11 @@ class PartTable:
         return self.root.spark.range(1).limit(0).select().to(schema)
 
 
+def _paths(addresses: DataFrame) -> list[list[str]]:
+    rows = collect_bounded(addresses, MAX_FOLDERS, "folders")
+    return [[f"{name}={value}" for name, value in row.asDict().items()] for row in rows]
+
+
 def _last_commit(root: StoragePath) -> dict:
     names = [name for name in (root / "commits").names() if name.endswith(".json")]
     return json.loads((root / "commits" / names[-1]).read_text()) if names else {}

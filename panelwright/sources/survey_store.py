@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.errors import require_known
+from panelwright.errors import DataError, require_known
 from panelwright.functions.labels import map_of
 from panelwright.functions.predicates import all_of, among
 from panelwright.operators.ordering import best_of_each
 from panelwright.operators.reshape import stack_labelled
-from panelwright.operators.survey import Survey
+from panelwright.operators.survey import RESPONDENT, Survey
 from panelwright.sources.archives import (
     DELIVERY_NOTES,
     DELIVERY_ORDER,
@@ -38,10 +38,6 @@ FOLDER_TABLES = {
 }
 PROJECT_MEMBER = rf"^(?:\./)?({'|'.join(FOLDER_TABLES)})/project_id=(-?[0-9]+)\.csv\.gz$"
 
-# A project with this many rows gets a folder of its own. Smaller ones share one, to avoid tiny files.
-OWN_FOLDER_ROWS = 100_000
-SHARED_SHARD = "small"
-
 
 def project_members(deliveries: DataFrame) -> DataFrame:
     """Every delivered project file with its ``table_name``, ``project_id`` and number of ``records``."""
@@ -55,11 +51,12 @@ def project_members(deliveries: DataFrame) -> DataFrame:
 
 
 class SurveyStore:
+    """Every project has a folder of its own in each table, so that reports skip and purges touch no other."""
+
     def __init__(self, folder: StoragePath) -> None:
         self._spark = folder.spark
-        notes = f"{DELIVERY_NOTES}, shard string"
         self.tables = {
-            name: PartTable(folder / name, f"{schema}, shard string", ["project_id"], "shard", notes)
+            name: PartTable(folder / name, schema, ["project_id"], "project_id", DELIVERY_NOTES)
             for name, schema in SURVEY_TABLES.items()
         }
 
@@ -70,39 +67,42 @@ class SurveyStore:
         the stored one is skipped, so their order, repeats and reruns do not matter.
         """
         usable = project_members(deliveries).where(all_of("records > 0", among("project_id", project_ids)))
-        shard = F.when(F.col("records") >= OWN_FOLDER_ROWS, F.col("project_id").cast("string")).otherwise(SHARED_SHARD)
-        newest = best_of_each(usable, newest_first(), ["table_name", "project_id"])
-        newest = checkpoint(newest.withColumn("shard", shard))
+        newest = checkpoint(best_of_each(usable, newest_first(), ["table_name", "project_id"]))
         side_by_side(self._spark, lambda name: self._load_table(name, deliveries, newest), self.tables)
 
+    def exists(self) -> bool:
+        return any(PartTable.exists_in(table.root) for table in self.tables.values())
+
     def fill(self, survey: Survey) -> None:
-        """Create the tables that do not exist yet from existing answers and weights, a folder per project."""
-        sources = {
+        """Store existing answers and weights."""
+        rows = {
             "answer": survey.answers.where("NOT is_boost"),
             "boost_answer": survey.answers.where("is_boost"),
             "weight": survey.weights,
         }
-        missing = [name for name, table in self.tables.items() if not PartTable.exists_in(table.root)]
-        rows = {name: sources[name].withColumn("shard", F.col("project_id")) for name in missing}
-        side_by_side(self._spark, lambda name: self.tables[name].replace(rows[name]), missing)
+        side_by_side(self._spark, lambda name: self.tables[name].replace(rows[name]), self.tables)
 
-    def purge(self, project_ids: Sequence[int], tables: Sequence[str] = ()) -> list[str]:
-        """Delete projects from the named tables, or from all. Returns the folders left for retention rules."""
+    def purge(self, projects: DataFrame, tables: Sequence[str] = ()) -> None:
+        """Delete each listed ``project_id`` from the named tables, or from all, and from storage.
+
+        A run removes only folders that it wrote itself. If earlier runs' folders still hold the projects'
+        rows, those are gone from the tables, but the purge fails and names the folders.
+        """
         require_known("table", tables, self.tables)
-        if not project_ids:
-            return []
+        if projects.isEmpty():
+            return
 
         def purge_table(name: str) -> list[str]:
             table = self.tables[name]
-            table.delete(F.col("project_id").isin(list(project_ids)))
-            # Shared folders may hold the projects' rows too, so the other small projects move out of them.
-            shared = F.col("shard") == SHARED_SHARD
-            if not table.parts().where(shared).isEmpty():
-                table.replace(table.read().where(shared), table.parts().where(shared))
-            return table.vacuum()
+            table.delete(projects)
+            return table.folders_holding(projects) if table.vacuum() else []
 
-        left_behind = side_by_side(self._spark, purge_table, set(tables or self.tables))
-        return sorted(folder for folders in left_behind for folder in folders)
+        left = side_by_side(self._spark, purge_table, set(tables or self.tables))
+        if folders := sorted(folder for own in left for folder in own):
+            raise DataError(
+                "the projects are no longer in the tables, but their rows are still on disk in folders of earlier "
+                f"runs; remove these to finish the purge: {', '.join(folders)}"
+            )
 
     def rows(self) -> DataFrame:
         """All three tables under each other, told apart by ``table_name``."""
@@ -113,18 +113,18 @@ class SurveyStore:
         return stack_labelled("table_name", {name: table.parts().drop("load") for name, table in self.tables.items()})
 
     def survey(self, dictionary: DataFrame) -> Survey:
-        """The stored tables as the input of survey reports."""
+        """The stored tables as the input of survey reports. Of a respondent's repeated weights the greatest counts."""
         main, boosts, weights = (self.tables[name].read() for name in ("answer", "boost_answer", "weight"))
-        return Survey(stack_labelled("is_boost", {False: main, True: boosts}), weights.drop("shard"), dictionary)
+        weights = weights.groupBy(*RESPONDENT).agg(F.max("weight").alias("weight")).dropna()
+        return Survey(stack_labelled("is_boost", {False: main, True: boosts}), weights, dictionary)
 
     def _load_table(self, name: str, deliveries: DataFrame, newest: DataFrame) -> None:
         table = self.tables[name]
         fresh = newer_than_stored(newest.where(F.col("table_name") == name), table)
-        members, delivered = fresh.agg(F.count("*"), F.sum("records")).first()
-        if not members:
+        if not (members := fresh.count()):
             return
-        labels = ["project_id", "shard"]
-        columns = {column: column for column in table.schema.names if column not in labels}
-        stored = table.replace(read_members(deliveries, fresh, labels, columns, members), fresh).count()
-        if stored != delivered:
-            log.warning("table %s: %d rows were delivered but %d were stored", name, delivered, stored)
+        columns = {column: column for column in table.schema.names if column != "project_id"}
+        stored = table.replace(read_members(deliveries, fresh, ["project_id"], columns, members), fresh)
+        counts = fresh.join(stored.groupBy("project_id").count(), "project_id", "left").fillna(0, "count")
+        for row in counts.where("count != records").select("project_id", "records", "count").toLocalIterator():
+            log.warning("table %s, project %d: %d rows were delivered but %d were stored", name, *row)

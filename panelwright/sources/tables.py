@@ -1,10 +1,15 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, side by side."""
 
+from collections.abc import Callable, Iterable
+from functools import cached_property
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.errors import DataError, require_known
 from panelwright.sources.schemas import TABLE_SCHEMAS
+from panelwright.sources.storage import StoragePath
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +21,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise DataError(f"{data_dir} has no table {name}.parquet") from error
+
+
+class OnFirstUse:
+    """Stands in for a DataFrame until it is used, so that a job needs only the tables that it really reads."""
+
+    def __init__(self, open_table: Callable[[], DataFrame]) -> None:
+        self._open_table = open_table
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        return self._open_table()
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._table, name)
+
+
+def tables_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int | None:
+    """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
+    paths = [path for name in names if StoragePath(spark, path := f"{data_dir}/{name}.parquet").exists()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -1,8 +1,7 @@
 """Continuous counts, reach and sessions from web contacts.
 
-For hits and sessions, Spark's state remembers contact ids, so that a repeated row is dropped
-whichever batch it comes in. There is no watermark on event time, because a late row must still
-count on its own date.
+A repeated row is dropped whichever batch it comes in. There is no watermark, because a late row must
+still count on its own date.
 """
 
 from datetime import date
@@ -13,20 +12,23 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import percent, thousands
 from panelwright.operators.online.contacts import MIN_AGE, catalogued, contact_seconds, daily_visits
 from panelwright.operators.online.sessions import gap_slot, merge_sessions, time_span
-from panelwright.operators.panel import Panel
+from panelwright.operators.panel import PERSON_DAY, Panel
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import job_folder
 from panelwright.sources.tables import read_table
 from panelwright.streaming.feed import REPLAY_BATCHES, Feed
-from panelwright.streaming.folding import merge_into, remeasure_into
+from panelwright.streaming.folding import Journal, merge_into, remeasure_into
 
+# A late view rewrites the sessions of only one of a day's buckets of people.
+PERSON_BUCKETS = 256
+
+SEEN_COLUMNS = "contact_id bigint"
 HITS_SCHEMA = "hit_date date, tag_name string, partner string, device string, hits bigint"
-VISITORS_SCHEMA = "batch_id bigint, research_date date, resource_name string, resp_id bigint"
 REACH_SCHEMA = "research_date date, resource_name string, sample_n bigint, reach_000 double, reach_per double"
 SESSIONS_SCHEMA = (
     "research_date date, resp_id bigint, resource_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
-    "contacts bigint, duration_s bigint"
+    "contacts bigint, duration_s bigint, bucket int"
 )
 
 
@@ -38,26 +40,24 @@ def counter_hits_stream(
     source: str | None = None,
     target: str | None = None,
     batches: int = REPLAY_BATCHES,
-    forget_after: str | None = None,
 ) -> DataFrame:
-    """Keep daily counts of ad-tag firings current, despite repeated and late rows.
-
-    ``forget_after``, such as ``"3 days"``, bounds the state if files never lag their ``received_at`` by more.
-    """
+    """Keep daily counts of ad-tag firings current, despite repeated and late rows."""
     folder = job_folder(spark, target, "counter-hits")
     table = PartTable(folder / "hits", HITS_SCHEMA, ["hit_date"])
     cell = table.schema.names[:-1]
 
-    def new_hits(contacts: DataFrame) -> DataFrame:
-        return _once(contacts.where("side = 'ad'"), forget_after).withColumn("hit_date", F.col("ts").cast("date"))
+    def hits_in(contacts: DataFrame) -> DataFrame:
+        dates = dict.fromkeys(["research_date", "hit_date"], F.col("ts").cast("date"))
+        return contacts.where("side = 'ad'").withColumns(dates).select("contact_id", "research_date", *cell)
 
     handle = merge_into(
         table,
+        Journal(folder / "seen", SEEN_COLUMNS),
         reduce=lambda hits: hits.groupBy(*cell).agg(F.count("*").alias("hits")),
         merge=lambda counts: counts.groupBy(*cell).agg(F.sum("hits").alias("hits")),
     )
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "tag_name", "partner", "device"])
-    feed.run(folder, new_hits, handle, data_dir=data_dir, source=source, batches=batches)
+    feed.run(folder, hits_in, handle, data_dir=data_dir, source=source, batches=batches)
     return table.read()
 
 
@@ -74,7 +74,7 @@ def web_daily_reach_stream(
     folder = job_folder(spark, target, "daily-reach")
     cell = ["research_date", "resource_name"]
     table = PartTable(folder / "reach", REACH_SCHEMA, cell)
-    journal = PartTable(folder / "journal", VISITORS_SCHEMA, ["batch_id"])
+    journal = Journal(folder / "journal", "resource_name string, resp_id bigint")
 
     def visits(contacts: DataFrame) -> DataFrame:
         return _resource_contacts(spark, data_dir, contacts).select(*cell, "resp_id")
@@ -83,7 +83,7 @@ def web_daily_reach_stream(
         person_days = read_table(spark, data_dir, "panel_day").where(F.col("research_date").isin(days))
         panel = Panel(person_days, people=f"age >= {MIN_AGE}")
         return (
-            panel.attach(visitors.drop("batch_id").distinct())
+            panel.attach(visitors.distinct())
             .groupBy(*cell)
             .agg(F.count("*").alias("sample_n"), F.sum("weight").alias("reach"))
             .join(panel.daily_population({"population": None}), "research_date")
@@ -105,7 +105,6 @@ def web_sessions_stream(
     target: str | None = None,
     batches: int = REPLAY_BATCHES,
     max_delay_days: int = 10,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Assemble page views into sessions per person and resource. A late view can extend a session or unite two.
 
@@ -113,35 +112,30 @@ def web_sessions_stream(
     Views received more than ``max_delay_days`` after they happened are not used.
     """
     folder = job_folder(spark, target, "web-sessions")
-    table = PartTable(folder / "sessions", SESSIONS_SCHEMA, ["research_date"])
+    table = PartTable(folder / "sessions", SESSIONS_SCHEMA, ["research_date", "bucket"], "research_date")
+    visit = ["bucket", "resource_name"]
 
-    def new_views(contacts: DataFrame) -> DataFrame:
+    def views_in(contacts: DataFrame) -> DataFrame:
         timely = contacts.where(F.col("received_at") <= F.timestamp_add("DAY", F.lit(max_delay_days), "ts"))
-        return _once(_resource_contacts(spark, data_dir, timely), forget_after).withColumn("seconds", contact_seconds())
+        bucket = F.pmod(F.hash("resp_id"), F.lit(PERSON_BUCKETS))
+        views = _resource_contacts(spark, data_dir, timely).withColumn("bucket", bucket)
+        return views.select("contact_id", *PERSON_DAY, *visit, "ts", contact_seconds().alias("seconds"))
 
     def as_pieces(views: DataFrame) -> DataFrame:
-        pieces = daily_visits(views, ["resource_name", gap_slot()], *time_span())
+        pieces = daily_visits(views, [*visit, gap_slot()], *time_span())
         return pieces.withColumnRenamed("seconds", "duration_s")
 
     def extend_sessions(pieces: DataFrame) -> DataFrame:
-        sessions = merge_sessions(pieces.withColumnRenamed("duration_s", "seconds"), table.schema.names[:3])
+        sessions = merge_sessions(pieces.withColumnRenamed("duration_s", "seconds"), [*PERSON_DAY, *visit])
         return sessions.withColumnRenamed("seconds", "duration_s")
 
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "resp_id", "object_id", "duration_s"])
-    handle = merge_into(table, as_pieces, extend_sessions)
-    feed.run(folder, new_views, handle, data_dir=data_dir, source=source, batches=batches)
-    return table.read().drop("research_date")
+    handle = merge_into(table, Journal(folder / "seen", SEEN_COLUMNS), as_pieces, extend_sessions)
+    feed.run(folder, views_in, handle, data_dir=data_dir, source=source, batches=batches)
+    return table.read().drop("research_date", "bucket")
 
 
 def _resource_contacts(spark: SparkSession, data_dir: str, contacts: DataFrame) -> DataFrame:
     products = catalogued(read_table(spark, data_dir, "media_catalog"), "media").select("object_id", "resource_name")
     views = contacts.where("side = 'media' AND resp_id IS NOT NULL").join(products.dropna(), "object_id")
     return views.withColumn("research_date", F.col("ts").cast("date"))
-
-
-def _once(contacts: DataFrame, forget_after: str | None) -> DataFrame:
-    """Copies of a contact share their time of arrival, so a watermark on that time loses no late event."""
-    if forget_after is None:
-        return contacts.dropDuplicates(["contact_id"])
-    timed = contacts.withColumn("arrived", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("arrived", forget_after).dropDuplicates(["contact_id", "arrived"])

@@ -13,6 +13,8 @@ from panelwright.sources.tables import read_table
 from panelwright.streaming.folding import BatchHandler, Transform
 
 REPLAY_BATCHES = 3
+# A backlog of files is worked off in batches of about this size.
+BATCH_BYTES = 16 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class Feed:
     ) -> None:
         """Process what is new in ``source``, or else the table in ``data_dir`` in several batches."""
         inbox = folder / "inbox"
-        stream = folder.spark.readStream.schema(TABLE_SCHEMAS[self.table]).parquet(source or str(inbox / "*"))
+        reader = folder.spark.readStream.schema(TABLE_SCHEMAS[self.table]).option("maxBytesPerTrigger", BATCH_BYTES)
+        stream = reader.parquet(source or str(inbox / "*"))
         writer = transform(stream.select(self.arrival, *self.columns)).writeStream.foreachBatch(handle)
         writer = writer.option("checkpointLocation", str(folder / "checkpoint"))
         if source:

@@ -1,16 +1,20 @@
-"""Two ways to get a stream's batches into a stored table exactly once. Both touch only the affected days."""
+"""Two ways to get a stream's batches into a stored table exactly once.
+
+Neither keeps state in Spark. What a batch needs to know of earlier ones lies in a journal with a folder
+per date, and a batch lists and reads only the dates that it touches, in the journal and in the table.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.bounds import broadcast_if_small, collect_bounded
-from panelwright.operators.filters import for_each
 from panelwright.operators.panel import MAX_DATES
 from panelwright.sources.part_table import PartTable
-from panelwright.sources.storage import checkpoint
+from panelwright.sources.storage import StoragePath, checkpoint, side_by_side
 
 BATCHES_PER_VACUUM = 20
 
@@ -18,46 +22,68 @@ Transform = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def merge_into(table: PartTable, reduce: Transform, merge: Transform) -> BatchHandler:
-    """For batches that hold only rows never seen before, in a table whose parts are days.
+@dataclass(frozen=True)
+class Journal:
+    """Rows with the ``columns`` declared, by ``research_date``. A replayed batch may leave its rows twice."""
+
+    folder: StoragePath
+    columns: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        entries = rows.withColumn("batch_id", F.lit(batch_id)).to(self._read([]).schema)
+        entries.hint("rebalance", "research_date").write.parquet(str(self.folder), "append", "research_date")
+
+    def before(self, batch_id: int, days: list[date]) -> DataFrame:
+        """What earlier batches left for some days. Those were complete before this one began."""
+        folders = [self.folder / f"research_date={day}" for day in days]
+        entries = self._read([str(folder) for folder in folders if folder.exists()])
+        return entries.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.columns}, batch_id bigint, research_date date")
+        return (reader.option("basePath", str(self.folder)) if folders else reader).parquet(*folders)
 
-    ``reduce`` shrinks the batch, and ``merge`` combines it with those days' stored rows. The table
-    records each batch with the rows, so one that is replayed after a stop is not added twice.
+
+def merge_into(table: PartTable, seen: Journal, reduce: Transform, merge: Transform) -> BatchHandler:
+    """For figures that can be added to, once the contacts that are in ``seen`` have been dropped.
+
+    Copies of a contact share its date, so only that date's ids are compared. ``reduce`` shrinks the new
+    contacts, and ``merge`` combines them with the stored rows of their parts. The table records each
+    batch with the rows, so one that is replayed after a stop is not added twice.
     """
-    (day,) = table.key
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch has to be computed, because that is what advances the stream's state.
-        news = checkpoint(reduce(batch).select(*table.schema.names))
-        days = [] if table.has_batch(batch_id) else _days_in(news, day)
+        if table.facts.get("batch_id", -1) >= batch_id:
+            return
+        contacts = checkpoint(batch.dropDuplicates(["contact_id"]))
+        parts, days = _touched(contacts, table)
         if days:
-            merged = merge(table.read().where(F.col(day).isin(days)).unionByName(news))
-            table.replace(merged, _parts(table.root.spark, day, days), batch_id)
+            seen.append(contacts, batch_id)
+            news = reduce(contacts.join(seen.before(batch_id, days), "contact_id", "left_anti"))
+            stored = table.read(F.col(table.key[0]).isin(days)).join(parts, table.key, "left_semi")
+            table.replace(merge(stored.unionByName(news.select(*stored.columns))), batch_id=batch_id)
         tidy(table, batch_id)
 
     return handle
 
 
 def remeasure_into(
-    table: PartTable, journal: PartTable, reduce: Transform, measure: Callable[[DataFrame, list[date]], DataFrame]
+    table: PartTable, journal: Journal, reduce: Transform, measure: Callable[[DataFrame, list[date]], DataFrame]
 ) -> BatchHandler:
     """For figures that cannot be added to, because new rows may overlap old ones.
 
-    The reduced batch goes into a ``journal`` whose parts are batches, and ``measure`` recomputes the
-    parts that it touches from there. The stream keeps no state, and doing a batch twice changes nothing.
+    ``measure`` recomputes the parts that the reduced batch touches, from it and the ``journal``. It must
+    not be changed by repeated rows, so that doing a batch twice changes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entry = reduce(batch).withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("research_date")
-        news = journal.replace(entry, _parts(journal.root.spark, "batch_id", [batch_id]))
-        parts = news.select(*table.key).distinct()
-        parts_per_day = dict(collect_bounded(parts.groupBy("research_date").count(), MAX_DATES, "dates in one batch"))
-        if days := sorted(parts_per_day):
-            history = journal.read().where(F.col("research_date").isin(days))
-            affected = history.join(broadcast_if_small(parts, sum(parts_per_day.values())), table.key, "left_semi")
-            table.replace(measure(affected, days))
+        news = checkpoint(reduce(batch))
+        parts, days = _touched(news, table)
+        if days:
+            history = journal.before(batch_id, days).join(parts, table.key, "left_semi").unionByName(news)
+            writes = [lambda: journal.append(news, batch_id), lambda: table.replace(measure(history, days))]
+            side_by_side(table.root.spark, lambda write: write(), writes)
         tidy(table, batch_id)
-        tidy(journal, batch_id)
 
     return handle
 
@@ -67,10 +93,8 @@ def tidy(table: PartTable, batch_id: int) -> None:
         table.vacuum()
 
 
-def _days_in(frame: DataFrame, column: str) -> list[date]:
-    """The dates that a batch touches. As literals they keep scans of stored tables to those days."""
-    return [day for (day,) in collect_bounded(frame.select(column).distinct(), MAX_DATES, "dates in one batch")]
-
-
-def _parts(spark: SparkSession, column: str, values: list) -> DataFrame:
-    return for_each(spark.range(1, numPartitions=1), column, values).select(column)
+def _touched(rows: DataFrame, table: PartTable) -> tuple[DataFrame, list[date]]:
+    """The table's parts that a batch has rows for, and their dates, which are the first column of the key."""
+    parts = rows.select(*table.key).distinct()
+    per_day = dict(collect_bounded(parts.groupBy(table.key[0]).count(), MAX_DATES, "dates in one batch"))
+    return broadcast_if_small(parts, sum(per_day.values())), sorted(per_day)

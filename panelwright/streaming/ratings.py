@@ -16,12 +16,9 @@ from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import job_folder
 from panelwright.sources.tables import read_table
 from panelwright.streaming.feed import REPLAY_BATCHES, Feed
-from panelwright.streaming.folding import remeasure_into
+from panelwright.streaming.folding import Journal, remeasure_into
 
-JOURNAL_SCHEMA = (
-    "batch_id bigint, resp_id bigint, research_date date, channel_id bigint, is_overnight boolean, "
-    "start_s int, end_s int"
-)
+JOURNAL_COLUMNS = "resp_id bigint, channel_id bigint, is_overnight boolean, start_s int, end_s int"
 RATINGS_SCHEMA = "research_date date, channel_id bigint, rtg_000 double, overnight_rtg_000 double, reach_000 double"
 
 _CHANNEL_DAY = ["research_date", "channel_id"]
@@ -41,7 +38,7 @@ def tv_consolidated_ratings_upsert(
     A late session may overlap an earlier one, so the days and channels that a batch touches are measured again.
     """
     folder = job_folder(spark, target, "consolidated-ratings")
-    journal = PartTable(folder / "journal", JOURNAL_SCHEMA, ["batch_id"])
+    journal = Journal(folder / "journal", JOURNAL_COLUMNS)
     ratings = PartTable(folder / "ratings", RATINGS_SCHEMA, _CHANNEL_DAY)
 
     def sessions_of(stream: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 import csv
 import io
 import re
+import shutil
 from collections import Counter, defaultdict
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +14,7 @@ from panelwright.plans.catalog.search import stored_table
 from panelwright.plans.deliveries.inventory import DATASETS, delivery_inventory
 from panelwright.plans.deliveries.search import search_archive_brand_share, search_archive_load
 from panelwright.plans.deliveries.survey import (
+    survey_archive_report,
     survey_delivery_load,
     survey_dictionary_refresh,
     survey_load_reconcile,
@@ -27,7 +28,7 @@ from panelwright.sources.storage import StoragePath
 from panelwright.sources.survey_store import SurveyStore
 from tests.archives import ANSWER_HEADER, answers, delivery, project_files, tarball, unpacked, zipped
 from tests.compare import assert_same_rows
-from tests.tables import by_key, write_rows, write_tables
+from tests.tables import by_key, read_sheet, write_rows, write_tables
 
 ACTIVITY_HEADER = "Category1ID,Category2ID,Category3ID,SubjectID,BrandID,ResourceType,Weight,Month\r\n"
 
@@ -49,14 +50,6 @@ def newest_extracts(data_dir):
     }
 
 
-def projects_on_disk(folder):
-    return {
-        value
-        for file in folder.glob("*/rows/**/*.parquet")
-        for value in pq.ParquetFile(file).read()["project_id"].to_pylist()
-    }
-
-
 def test_load_equals_applying_deliveries_one_by_one(spark, rough_dir):
     stored = {(table, project): records for _, table, project, records in project_files(rough_dir) if records}
     expected = [
@@ -185,6 +178,28 @@ def test_a_member_larger_than_a_block_is_read_whole(spark, tmp_path):
     assert tuple(survey_delivery_load(spark, data).first())[2:5] == (100, 100, 20_000_000)
 
 
+def test_a_record_larger_than_a_block_is_read_whole(spark, tmp_path):
+    texts = ["short"] * 1_000_000 + ["x" * 40 * 2**20, "last"]
+    data = write_tables(tmp_path, delivery_file=[delivery(1, "project-1.tar.gz", tarball(answers(1, *texts)))])
+    assert tuple(survey_delivery_load(spark, data).first())[2:5] == (len(texts), len(texts), sum(map(len, texts)))
+
+
+def test_a_member_that_unpacks_but_is_no_csv_is_an_error_and_not_an_empty_file():
+    payload = tarball({"table.csv.gz": "first,second\n1,2\n3\n"})
+    with pytest.raises(ValueError, match="table.csv.gz is not well-formed CSV"):
+        unpack.describe(payload, re.compile("table"))
+
+
+@given(st.data(), st.sampled_from([tarball, zipped]))
+@settings(deadline=None, database=None, max_examples=500)
+def test_a_garbled_archive_is_skipped_or_read_whole(data, pack):
+    name = "table.csv.gz" if pack is tarball else "table.csv"
+    payload = pack({name: "first,second\n" + "".join(f"{at},{at * at}\n" for at in range(30))})
+    start = data.draw(st.integers(0, len(payload)))
+    garbled = payload[:start] + data.draw(st.binary(max_size=2)) + payload[start + data.draw(st.integers(0, 3)) :]
+    assert all(member["records"] in (0, 30) for member in unpack.describe(garbled, re.compile(f"^{name}$"))["members"])
+
+
 def test_reloading_replaces_only_newer_projects_and_adds_nothing_twice(spark, tmp_path):
     def load(name, files, **options):
         result = survey_delivery_load(
@@ -205,19 +220,19 @@ def test_archives_can_come_from_a_folder(spark, tmp_path):
     assert tuple(survey_delivery_load(spark, "unused", deliveries=str(tmp_path / "in")).first())[:3] == ("answer", 5, 2)
 
 
-def test_purged_rows_leave_the_disk_from_own_and_shared_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(survey_store, "OWN_FOLDER_ROWS", 2)
+def test_purged_rows_leave_the_disk_and_no_other_project_is_rewritten(spark, tmp_path):
     members = answers(1, "a") | answers(2, "b") | answers(3, "c", "d") | answers(4, "e", "f")
     data = write_tables(tmp_path, delivery_file=[delivery(1, "project-1.tar.gz", tarball(members))])
     store = SurveyStore(StoragePath(spark, str(tmp_path / "store")))
     store.load(open_deliveries(spark, data))
+    others = set((tmp_path / "store").glob("answer/rows/*/project_id=[24]/*.parquet"))
     for _ in range(2):
-        assert store.purge([1, 3, 99]) == []
-        assert projects_on_disk(tmp_path / "store") == {2, 4}
+        store.purge(spark.createDataFrame([(1,), (3,), (99,)], "project_id long"))
+        assert set((tmp_path / "store").glob("*/rows/**/*.parquet")) == others
     assert sorted(row.answer for row in store.survey(None).answers.where("NOT is_boost").collect()) == ["b", "e", "f"]
 
 
-def test_a_later_purge_hides_rows_but_leaves_an_earlier_runs_folders(spark, tmp_path, caplog):
+def test_a_purge_does_not_succeed_while_an_earlier_runs_folders_hold_the_rows(spark, tmp_path):
     weights = [{"project_id": project_id, "resp_id": 1, "weight": 1.0} for project_id in (1, 2)]
     data = write_tables(tmp_path, survey_weight=weights, survey_answer=[{"project_id": 1, "is_boost": True}])
 
@@ -226,9 +241,85 @@ def test_a_later_purge_hides_rows_but_leaves_an_earlier_runs_folders(spark, tmp_
         return {key: row.after_count for key, row in by_key(counts, "table_name", "project_id").items()}
 
     assert purge(project_ids=[]) == {("weight", 1): 1, ("weight", 2): 1, ("boost_answer", 1): 1}
-    assert purge(project_ids=[1], tables=["weight"]) == {("weight", 1): 0, ("weight", 2): 1, ("boost_answer", 1): 1}
-    (left_behind,) = (tmp_path / "store" / "weight").glob("rows/*/shard=1")
-    assert str(left_behind) in caplog.text
+    (left_behind,) = (tmp_path / "store" / "weight").glob("rows/*/project_id=1")
+    for _ in range(2):
+        with pytest.raises(DataError, match=f"finish the purge: {re.escape(str(left_behind))}$"):
+            purge(project_ids=[1], tables=["weight"])
+    shutil.rmtree(left_behind)
+    assert purge(project_ids=[1], tables=["weight"]) == {("weight", 2): 1, ("boost_answer", 1): 1}
+
+
+def test_a_purge_adds_no_row_to_an_existing_store(spark, tmp_path):
+    files = [delivery(1, "project-1.tar.gz", tarball(answers(1, "a", "b")))]
+    data = write_tables(tmp_path, delivery_file=files, survey_weight=[{"project_id": 5, "resp_id": 1, "weight": 1.0}])
+    survey_delivery_load(spark, data, target=str(tmp_path / "store"))
+    counts = survey_project_purge(spark, data, target=str(tmp_path / "store"), project_ids=[9])
+    assert [tuple(row) for row in counts.collect()] == [("answer", 1, 2, 2)]
+
+
+def test_rows_lost_in_one_project_are_reported_even_if_the_totals_agree(spark, tmp_path, monkeypatch, caplog):
+    read = survey_store.read_members
+    monkeypatch.setattr(survey_store, "read_members", lambda *given: read(*given).replace("2", "1", "project_id"))
+    files = [delivery(1, "project-1.tar.gz", tarball(answers(1, "a") | answers(2, "b") | answers(3, "c")))]
+    survey_delivery_load(spark, write_tables(tmp_path, delivery_file=files))
+    assert sorted(caplog.messages) == [
+        "table answer, project 1: 1 rows were delivered but 2 were stored",
+        "table answer, project 2: 1 rows were delivered but 0 were stored",
+    ]
+
+
+def test_an_older_dictionary_changes_nothing(spark, tmp_path):
+    def refresh(file_id, day, text):
+        files = [delivery(file_id, "dictionary.tar.gz", tarball({"dictionary/brand.csv.gz": text}), day)]
+        data = write_tables(tmp_path / str(file_id), delivery_file=files)
+        return tuple(survey_dictionary_refresh(spark, data, target=str(tmp_path / "store")).first())[1:]
+
+    assert refresh(1, 5, "brand_id\n1\n2\n") == (1, 0, 1, 2, ["brand_id"])
+    assert refresh(2, 4, "brand_id,sys_name\n3,OLD\n") == (0, 1, 1, 2, ["brand_id"])
+    assert refresh(3, 6, "brand_id\n") == (0, 1, 1, 2, ["brand_id"])
+    assert refresh(4, 5, "sys_name\nNEW\n") == (1, 0, 4, 1, ["sys_name"])
+
+
+def test_the_archive_report_equals_tallying_the_unpacked_files(spark, rough_dir, tmp_path):
+    newest = {name: rows for file in unpacked(rough_dir) for name, rows in (file["members"] or {}).items() if rows}
+    stored = {(table, project): rows for _, table, project, rows in project_files(rough_dir) if rows}
+
+    def codes(table, code):
+        rows = newest[f"dictionary/{table}.csv.gz"]
+        return dict(sorted((row[f"{table}_id"], row[code]) for row in rows if row[code]))
+
+    questions, options = codes("property", "property_sys_name"), codes("property_option", "property_option_sys_name")
+    brands = codes("brand", "sys_name") | {None: None}
+    weights, given, audiences = defaultdict(dict), defaultdict(set), defaultdict(set)
+    for (table, project), rows in stored.items():
+        for row in rows:
+            who = row["resp_id"]
+            if table == "weight":
+                weights[project][who] = max(float(row["weight"]), weights[project].get(who, 0))
+                continue
+            item = questions.get(row["property_id"]), options.get(row["property_option_id"])
+            for audience in ["ALL", *["WOMEN"] * (item == ("SEX", "FEMALE"))]:
+                audiences[audience].add(who)
+            if all(item) and row["brand_id"] in brands:
+                given[project, *item, brands[row["brand_id"]]].add(who)
+
+    def weight_of(people, project):
+        return sum(weights[project].get(who, 0) for who in people)
+
+    def rounded(value):
+        return int(10 * value + 0.5 + 1e-9) / 10
+
+    expected = [
+        (project, audience, *item, len(people), rounded(weight), rounded(100 * weight / weight_of(members, project)))
+        for (project, *item), givers in given.items()
+        for audience, members in audiences.items()
+        if (weight := weight_of(people := givers & members & set(weights[project]), project))
+    ]
+    report = survey_archive_report(spark, rough_dir, target=str(tmp_path / "store"), output=str(tmp_path))
+    assert_same_rows(report.collect(), expected)
+    assert sum(row["universe"] == "~" for row in read_sheet(tmp_path, "answers")) == sum(row[5] < 5 for row in expected)
+    bases = survey_target_base.plan(spark, str(tmp_path / "store"), targets={})
+    assert bases.count() == len({project for _, project in stored})
 
 
 def test_an_empty_dictionary_keeps_what_an_earlier_run_stored(spark, tmp_path, caplog):

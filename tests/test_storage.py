@@ -2,7 +2,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
 from panelwright.sources.part_table import PartTable
@@ -45,12 +44,13 @@ def test_superseded_loads_are_not_read(spark, root):
         table.replace(rows(spark, (2, value)))
     assert contents(table) == [(1, "a"), (2, "f")]
     assert len({file.split("load=")[1][:32] for file in table.read().inputFiles() if "load=" in file}) == 2
+    assert len({file.split("load=")[1][:32] for file in table.read("part = 2").inputFiles() if "load=" in file}) == 1
 
 
 def test_vacuum_removes_nothing_that_another_run_wrote(spark, root):
     PartTable(root, "part int, value string", ["part"]).replace(rows(spark, (1, "a")))
     table = PartTable.open(root)
-    table.delete(F.col("part") == 1)
+    table.delete(rows(spark, (1, "a")).select("part"))
     left_behind = table.vacuum()
     assert contents(table) == []
     assert len(left_behind) == 2 and all(StoragePath(spark, folder).exists() for folder in left_behind)

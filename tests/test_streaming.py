@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -33,7 +34,7 @@ def feed(spark, tmp_path, monkeypatch):
         with monkeypatch.context() as patch:
             if crash:
                 store = PartTable.replace
-                patch.setattr(PartTable, "replace", lambda *arguments: store(*arguments).no_such_column)
+                patch.setattr(PartTable, "replace", lambda *given, **facts: store(*given, **facts).no_such_column)
             result = job(spark, data, source=str(tmp_path / "source"), target=str(tmp_path / "target"), **options)
         return sorted(map(tuple, result.collect()))
 
@@ -46,22 +47,48 @@ def feed(spark, tmp_path, monkeypatch):
     return run_with_a_crash
 
 
-@pytest.mark.parametrize("forget_after", [None, "1 day"])
-def test_hits_count_once_however_late(feed, forget_after):
-    def hit(contact_id, day=DAY):
-        return contact(
-            contact_id, None, None, "10:00:00", day, side="ad", received_at=datetime(2024, 3, 4, 10 + contact_id)
-        )
+def hit(contact_id, day=DAY):
+    return contact(contact_id, None, None, "10:00:00", day, side="ad")
 
+
+def test_hits_count_once_however_late_and_without_state(feed, tmp_path):
     def counts(rows, crash=False):
-        return [
-            (row[0], row[-1])
-            for row in feed(counter_hits_stream, "web_contact", rows, crash, forget_after=forget_after)
-        ]
+        return [(row[0], row[-1]) for row in feed(counter_hits_stream, "web_contact", rows, crash)]
 
     assert counts([hit(1), hit(1)]) == [(DAY, 1)]
     assert counts([hit(1), hit(2), hit(3, LONG_AGO)], crash=True) == [(LONG_AGO, 1), (DAY, 2)]
     assert counts([hit(2), hit(3, LONG_AGO)]) == [(LONG_AGO, 1), (DAY, 2)]
+    assert not (tmp_path / "target" / "checkpoint" / "state").exists()
+
+
+def test_a_stop_between_noting_ids_and_counting_them_loses_no_hit(feed, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PartTable, "replace", lambda *_, **__: 1 / 0)
+        feed(counter_hits_stream, "web_contact", [hit(1), hit(2)])
+    assert feed(counter_hits_stream, "web_contact", [hit(2), hit(3)])[0][-1] == 3
+
+
+def test_a_batch_reads_only_the_dates_that_it_touches(feed, tmp_path):
+    feed(counter_hits_stream, "web_contact", [hit(1), hit(2, LONG_AGO)])
+    (other_day,) = (tmp_path / "target" / "seen").glob(f"research_date={LONG_AGO}")
+    # Deliberately unreadable content, made up for the test.
+    (other_day / "broken.parquet").write_bytes(b"not Parquet")
+    assert [row[-1] for row in feed(counter_hits_stream, "web_contact", [hit(1), hit(3)])] == [1, 2]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(feed, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelwright.streaming.feed.BATCH_BYTES", 1)
+    write_rows(tmp_path / "source" / "first.parquet", "web_contact", [hit(1)])
+    assert feed(counter_hits_stream, "web_contact", [hit(1), hit(2)])[0][-1] == 2
+    assert len(list((tmp_path / "target" / "checkpoint" / "commits").glob("[0-9]*"))) == 2
+
+
+def test_a_late_view_rewrites_only_its_own_bucket_of_people(feed, tmp_path):
+    feed(web_sessions_stream, "web_contact", [contact(who, who, 1, "10:00:00") for who in range(100)])
+    before = set((tmp_path / "target" / "sessions" / "rows").glob("*/*/*.parquet"))
+    assert len(feed(web_sessions_stream, "web_contact", [contact(100, 7, 1, "10:10:00")])) == 100
+    written = set((tmp_path / "target" / "sessions" / "rows").glob("*/*/*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 3
 
 
 def test_a_visitor_seen_in_several_batches_counts_once(feed):
