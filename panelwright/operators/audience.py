@@ -17,9 +17,13 @@ from panelwright.errors import RequestError, require_known
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, TIME_ATTRIBUTES, calendar_field
 from panelwright.functions.numbers import or_zero, value_at
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, any_of, condition
+from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import checked_where, require_valid, with_labels
 from panelwright.operators.joins import attach_totals, join_cells
 from panelwright.operators.panel import GRAINS, PERSON_ATTRIBUTES, PERSON_DAY, Panel, Periods
+from panelwright.sources.storage import staged
+
+MARKET = "market"
 
 # What one panel row adds to the denominators.
 POPULATION_MEASURES = {
@@ -64,6 +68,7 @@ class Breakdown:
     """How a report is cut. People, their named groups and time split the population; media do not.
 
     ``base`` is the wider audience that affinities compare with, ``target`` the one reported on.
+    ``outcomes`` are keys that are known only once a person's period has been added up.
     """
 
     media: Sequence[str] = ()
@@ -72,6 +77,7 @@ class Breakdown:
     groups: Mapping[str, NamedPredicates] = field(default_factory=dict)
     base: Predicate = None
     target: Predicate = None
+    outcomes: Sequence[str] = ()
 
     @classmethod
     def of_slices(
@@ -89,7 +95,7 @@ class Breakdown:
         require_known("slice", slices, [*media_attributes, *PERSON_ATTRIBUTES, *TIME_ATTRIBUTES])
         if len(set(slices)) < len(slices):
             raise RequestError(f"a slice is named twice in {', '.join(slices)}")
-        people = [name for name in slices if name in PERSON_ATTRIBUTES]
+        people = [name for name in slices if name in (*PERSON_ATTRIBUTES, MARKET)]
         time = [name for name in slices if name in TIME_ATTRIBUTES]
         media = [name for name in slices if name not in (*people, *time)]
         in_use = {column: named for column, named in (groups or {}).items() if named}
@@ -104,7 +110,20 @@ class Breakdown:
 
     @property
     def keys(self) -> list[str]:
-        return [*self.segments, *self.time, *self.media]
+        return [*self.segments, *self.time, *self.media, *self.outcomes]
+
+    @property
+    def markets(self) -> list[str]:
+        """The market, if it is a slice. It splits the population, but activity comes already labelled with it."""
+        return [name for name in self.people if name == MARKET]
+
+    @property
+    def attributes_read(self) -> set[str]:
+        """Words that include every column which :meth:`segment` looks at."""
+        predicates = [self.base, self.target, *(group for named in self.groups.values() for group in named.values())]
+        return {"weight", *self.people, *names_in(str(predicate).lower() for predicate in predicates)} | (
+            {"city"} if self.markets else set()
+        )
 
     def keys_apart_from(self, objects: Sequence[str]) -> list[str]:
         """The keys that a cell has in common with its total."""
@@ -113,6 +132,8 @@ class Breakdown:
     def segment(self, people: DataFrame) -> DataFrame:
         """Keep rows of the base, once per named group, with a ``target_weight`` that is 0 outside the target."""
         rows = checked_where(people, self.base)
+        if self.markets:
+            rows = rows.where(f"{MARKET} = city") if MARKET in rows.columns else rows.withColumn(MARKET, F.col("city"))
         for column, groups in self.groups.items():
             rows = with_labels(rows, column, groups)
         require_valid(rows, self.target)
@@ -147,7 +168,8 @@ class AudienceSums:
 
     ``activity`` has one row per person, date and media cell. ``amounts`` are its columns, each with
     the aggregate that carries it from days to a period. ``measures`` are SQL expressions for what
-    one person's period adds to a sum. They may use ``per_person`` columns, such as windows over that period.
+    one person's period adds to a sum. They may use ``per_person`` columns, such as windows over that period,
+    and daily ones ``day_target``, the weight of the whole target on that day.
     """
 
     panel: Panel
@@ -170,7 +192,8 @@ class AudienceSums:
         """One row of sums for every cell with activity, or else for each of ``cells``."""
         grains = self._grains(self.measures) or ["day"]
         if self.partitioning != PERSON_DAY:
-            rows = person_periods(activity, self.panel, self._periods(grains), self.cut.media, self.amounts)
+            cell = [*self.cut.media, *self.cut.markets]
+            rows = person_periods(activity, self.panel, self._periods(grains), cell, self.amounts)
             sums = self._add_up(rows, grains)
         elif "whole" in grains:
             sums = self._days_and_whole(activity)
@@ -220,11 +243,21 @@ class AudienceSums:
         """A day is its own base day, so there is nothing to regroup."""
         time = {name: calendar_field(name) for name in self.cut.time if name in CALENDAR_FIELDS}
         return self.panel.attach(activity).withColumns(
-            {"grain": F.lit("day"), "period_id": F.col("research_date"), **time}
+            {"grain": F.lit("day"), "period_id": F.col("research_date"), "base_date": F.col("research_date"), **time}
         )
 
+    def _with_day_target(self, people: DataFrame, day: str) -> DataFrame:
+        if "day_target" not in names_in(self._wanted("day", self.measures).values()):
+            return people
+        keys = [day, *self.cut.segments]
+        rows = self.cut.segment(self.panel.rows).withColumn(day, F.col("research_date"))
+        totals = staged(rows.groupBy(*keys).agg(F.sum("target_weight").alias("day_target")))
+        return join_cells(people, broadcast_if_small(totals), keys)
+
     def _add_up(self, rows: DataFrame, grains: Sequence[str]) -> DataFrame:
-        people = self.cut.segment(rows.withColumns(dict(self.per_person)))
+        for name, column in self.per_person.items():
+            rows = rows.withColumn(name, column)
+        people = self._with_day_target(self.cut.segment(rows), "base_date")
         sums = self._aggregates(grains, self.measures)
         return people.groupBy(*self.cut.keys).agg(*sums) if sums else people.select(*self.cut.keys).distinct()
 
@@ -234,7 +267,7 @@ class AudienceSums:
         base_people = self.cut.segment(self.panel.base())
         in_base = F.when(condition(self.cut.base), F.col("weight")).otherwise(0.0)
         days = replace(self.cut, base=None).segment(self.panel.attach(activity).withColumn("weight", in_base))
-        people = days.groupBy("resp_id", *self.cut.media).agg(
+        people = self._with_day_target(days, "research_date").groupBy("resp_id", *self.cut.media).agg(
             F.max("weight").alias("top_weight"),
             *[amount.alias(name) for name, amount in self.amounts.items()],
             *[F.expr(f"sum({measure}) AS {name}") for name, measure in daily.items()],

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from panelwright.errors import RequestError
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, Day, Days, as_date, calendar_field
 from panelwright.functions.numbers import sum_where
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among, condition
@@ -54,28 +55,45 @@ class Periods:
 
 
 class Panel:
-    """The person-days of the selected ``days``. ``people`` narrows the rows but never the calendar."""
+    """The person-days of the selected ``days``. ``people`` narrows the rows but never the calendar.
+
+    An explicit ``base_date`` may lie outside those days, but must be a panel date.
+    """
 
     def __init__(
         self, person_days: DataFrame, days: Days = Days(), people: Predicate = None, base_date: Day | None = None
     ) -> None:
-        self._everyone = person_days.where(
-            all_of(days.cover(), among("day_type", days.day_types))
-        )
-        self._days = days
+        self._everyone, self._days = person_days, days
+        self._is_selected = all_of(days.cover(), among("day_type", days.day_types))
         self._fixed_base_date = base_date and as_date(base_date)
-        self.rows = checked_where(self._everyone, people)
+        self._weighted = self._reporting = checked_where(person_days, people)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._weighted.where(self._is_selected)
+
+    def changed(self, change: Callable[[DataFrame], DataFrame], *, same_attendance: bool = False) -> "Panel":
+        """The same calendar and base day over other rows, such as households or a saved audience.
 
-    def with_rows(self, rows: DataFrame) -> "Panel":
-        """The same calendar and base day over other rows, such as households or a saved audience."""
+        With ``same_attendance``, a person's activity still counts on the days whose rows the change drops.
+        """
         other = copy.copy(self)
-        other.rows = rows
+        other._weighted = change(self._weighted)
+        other._reporting = self._reporting if same_attendance else change(self._reporting)
         return other
 
+    def reporting(self) -> "Panel":
+        """The panel of every day on which a person's activity counts, whatever ``same_attendance`` changes dropped."""
+        return self.changed(lambda _: self._reporting)
+
+    def where(self, people: Predicate) -> "Panel":
+        return self.changed(lambda rows: checked_where(rows, people))
+
     @cached_property
     def calendar(self) -> list[Row]:
         """The panel dates with their attributes. As literals they let scans skip other days' files."""
-        dates = self._everyone.groupBy("research_date", "day_type").agg(*map(calendar_field, CALENDAR_FIELDS))
+        selected = self._everyone.where(self._is_selected)
+        dates = selected.groupBy("research_date", "day_type").agg(*map(calendar_field, CALENDAR_FIELDS))
         rows = sorted(collect_bounded(dates, MAX_DATES, "panel dates"))
         return list({row.research_date: row for row in rows}.values())
 
@@ -83,17 +101,22 @@ class Panel:
     def dates(self) -> list[date]:
         return [row.research_date for row in self.calendar]
 
-    @property
+    @cached_property
     def base_date(self) -> date | None:
-        return self._fixed_base_date or _middle(self.calendar)
+        if not self._fixed_base_date:
+            return _middle(self.calendar)
+        if self._everyone.where(F.col("research_date") == self._fixed_base_date).isEmpty():
+            raise RequestError(f"the base day {self._fixed_base_date} is not a panel date")
+        return self._fixed_base_date
 
-    def on_selected_days(self) -> Column:
-        """A filter for other tables with a ``research_date``. They do not know day types, but the calendar does."""
-        return F.col("research_date").isin(self.dates) if self._days.day_types else self._days.cover()
+    def ever(self, attribute: str) -> DataFrame:
+        """Each person with every value that an attribute has on a selected day or the base day."""
+        days = self._is_selected | (F.col("research_date") == self._fixed_base_date)
+        return self._weighted.where(days).select("resp_id", attribute).distinct()
 
     def base(self) -> DataFrame:
         """The people of the base day, with that day's weights and attributes."""
-        return self.rows.where(F.col("research_date") == self.base_date).drop("research_date", "day_type")
+        return self._weighted.where(F.col("research_date") == self.base_date).drop("research_date", "day_type")
 
     def attach(self, activity: DataFrame) -> DataFrame:
         """Give activity its day's weight and attributes. Activity of someone not in the panel is dropped."""
@@ -101,7 +124,7 @@ class Panel:
 
     def present(self, activity: DataFrame) -> DataFrame:
         """Keep the activity of people who were in the panel that day, adding no columns."""
-        return activity.join(never_broadcast(self.rows), PERSON_DAY, "left_semi")
+        return activity.join(never_broadcast(self.reporting().rows), PERSON_DAY, "left_semi")
 
     def present_by_person(self, daily_activity: DataFrame) -> DataFrame:
         """Like :meth:`present`, but the result is partitioned by person, ready to be added up over days.
@@ -115,7 +138,7 @@ class Panel:
             f"bit_or(if({day} div 64 = {word}, shiftleft(1L, {day}), 0))"
             for word in range((last - first).days // 64 + 1)
         ]
-        attendance = self.rows.groupBy("resp_id").agg(F.array(*map(F.expr, words)).alias("attendance"))
+        attendance = self.reporting().rows.groupBy("resp_id").agg(F.array(*map(F.expr, words)).alias("attendance"))
         return (
             daily_activity.join(never_broadcast(attendance), "resp_id")
             .where(f"{day} >= 0 AND getbit(get(attendance, int({day} div 64)), pmod({day}, 64)) = 1")
@@ -133,7 +156,7 @@ class Panel:
 
         With ``one_base_date``, or a base day fixed by the caller, all ``whole`` periods share the panel's.
         """
-        shared_base = self.base_date if one_base_date else self._fixed_base_date
+        shared_base = self.base_date if one_base_date or self._fixed_base_date else None
         dates, details = [], []
         for labels, days in _grouped(self.calendar, lambda day: tuple(day[name] for name in within)).items():
             weekdays = [sum(day.weekday == weekday for day in days) for weekday in EVERY_WEEKDAY]
@@ -157,10 +180,9 @@ class Panel:
 
     def people_of(self, periods: Periods) -> DataFrame:
         """Each period's people: the rows of its base day, with the period's details."""
-        rows = self.rows.withColumnRenamed("research_date", "base_date").drop("day_type")
-        if not periods.base_dates.issuperset(self.dates):
-            rows = rows.where(F.col("base_date").isin(sorted(periods.base_dates)))
-        return rows.join(periods.details, "base_date")
+        every_day = periods.base_dates == set(self.dates)
+        rows = self.rows if every_day else self._weighted.where(F.col("research_date").isin(sorted(periods.base_dates)))
+        return rows.withColumnRenamed("research_date", "base_date").drop("day_type").join(periods.details, "base_date")
 
     def _lookup(self, rows: list[tuple], columns: list[str]) -> DataFrame:
         table = pa.table({column.split()[0]: [row[at] for row in rows] for at, column in enumerate(columns)})

@@ -58,7 +58,7 @@ class AiringLog:
 
     def __init__(self, airings: DataFrame, tv: Television) -> None:
         self.tv = tv
-        self.airings = tv.selected(tv.in_market(airings.where(tv.panel.on_selected_days())))
+        self.airings = tv.selected(tv.in_market(airings.where(tv.on_selected_days())))
 
     def select(self, kind: str, filters: AiringFilter = AiringFilter(), wanted: Collection[str] = ()) -> DataFrame:
         """Airings of one kind with their own attributes, their ``slot`` and the other columns ``wanted``.

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import NamedPredicates
-from panelwright.operators.audience import Statistics, names_in
+from panelwright.operators.audience import Breakdown, Statistics, names_in
 from panelwright.operators.filters import for_each
 from panelwright.operators.joins import join_cells
 from panelwright.operators.tv.airing_study import AiringStudy
 from panelwright.operators.tv.exposure import exposures, overlaps
 from panelwright.operators.tv.sweep import with_total_viewing
-from panelwright.operators.tv.viewing import for_buying_audiences, in_buying_audience
+from panelwright.operators.tv.viewing import for_buying_audiences
 
 # Sums over those who saw some of an airing, and over everyone in the panel that day.
 _SEEN_SUMS = {
@@ -29,24 +29,29 @@ _PANEL_SUMS = {
 }
 
 
+def needs_exposure(needed: set[str]) -> bool:
+    return not needed.isdisjoint(_SEEN_SUMS)
+
+
 def airing_sums(study: AiringStudy, needed: set[str]) -> DataFrame:
     """Every airing in every context and audience, watched or not, with the ``needed`` sums."""
-    viewing = study.panel.attach(study.spans)
     sums = {name: aggregate for name, aggregate in _SEEN_SUMS.items() if name in needed}
     cells = _in_every_group(study.airings, study.request.contexts)
+    if study.cut.markets:
+        cells = cells.join(study.tv.market_channels, "channel_id")
     if "sales_viewed" in needed:
-        viewing = study.tv.described(viewing).withColumn("sales_weight", F.when(in_buying_audience(), F.col("weight")))
         cells = _with_sales_population(study, cells)
         if study.cut.segments or study.cut.base is not None:
             # A channel's buying audience stays whole, whichever people the report is about.
-            cells = _with_seen(study, cells, viewing, {"sales_viewed": sums.pop("sales_viewed")}, study.contexts)
+            cells = _with_seen(study, cells, Breakdown(), {"sales_viewed": sums.pop("sales_viewed")}, study.contexts)
 
-    cells, viewing = _in_every_group(cells, study.cut.groups), study.cut.segment(viewing)
+    cells = _in_every_group(cells, study.cut.groups)
     if study.cut.people or needed & set(_PANEL_SUMS):
         cells = _with_population(study, cells)
     if "total_viewed" in needed:
+        viewing = study.cut.segment(study.viewing())
         cells = with_total_viewing(cells, viewing, "target_weight", study.splits, len(study.extent.dates))
-    return _with_seen(study, cells, viewing, sums, study.splits) if sums else cells
+    return _with_seen(study, cells, study.cut, sums, study.splits) if sums else cells
 
 
 def _in_every_group(rows: DataFrame, named: Mapping[str, NamedPredicates]) -> DataFrame:
@@ -56,18 +61,17 @@ def _in_every_group(rows: DataFrame, named: Mapping[str, NamedPredicates]) -> Da
 
 
 def _with_seen(
-    study: AiringStudy, cells: DataFrame, viewing: DataFrame, sums: Mapping[str, str], splits: list[str]
+    study: AiringStudy, cells: DataFrame, cut: Breakdown, sums: Mapping[str, str], splits: list[str]
 ) -> DataFrame:
     """A break is measured once, however many spots share it, and people are told apart only for reach."""
-    uses = names_in(sums.values())
-    weights = sorted(name for name in uses if name.endswith("weight"))
-    slots = study.airings.select("slot.airing_id", "slot").distinct()
-    meet = exposures if "is_contact" in uses else overlaps
-    seen = (
-        meet(viewing, slots, [*splits, *weights])
-        .groupBy(F.col("airing_id").alias("slot_id"), *splits)
-        .agg(*Statistics(sums).columns())
-    )
+    if study.exposure is None:
+        uses = names_in(sums.values())
+        weights = sorted(name for name in uses if name.endswith("weight"))
+        meet = exposures if "is_contact" in uses else overlaps
+        met = meet(cut.segment(study.viewing()), study.slots, [*splits, *weights])
+    else:
+        met = cut.segment(study.at_home(study.exposure))
+    seen = met.groupBy(F.col("airing_id").alias("slot_id"), *splits).agg(*Statistics(sums).columns())
     joined = join_cells(cells.withColumn("slot_id", F.col("slot.airing_id")), seen, ["slot_id", *splits])
     return joined.fillna(0, list(sums))
 
@@ -80,16 +84,18 @@ def _with_population(study: AiringStudy, cells: DataFrame) -> DataFrame:
         .agg(*Statistics(_PANEL_SUMS).columns())
     )
     dated = cells.withColumn("slot_date", F.col("slot.research_date"))
-    joined = dated.join(population, ["slot_date", *study.cut.groups], "inner" if study.cut.people else "left")
+    how = "left" if list(study.cut.people) == study.cut.markets else "inner"
+    joined = dated.join(population, ["slot_date", *study.cut.groups, *study.cut.markets], how)
     return joined.fillna(0, list(_PANEL_SUMS))
 
 
 def _with_sales_population(study: AiringStudy, cells: DataFrame) -> DataFrame:
-    by_sex_and_age = study.panel.rows.groupBy("research_date", "sex", "age").agg(F.sum("weight").alias("weight"))
+    markets, people = study.cut.markets, study.panel.rows.withColumnRenamed("city", "market")
+    by_sex_and_age = people.groupBy("research_date", "sex", "age", *markets).agg(F.sum("weight").alias("weight"))
     population = (
         for_buying_audiences(by_sex_and_age, study.tv.channels())
-        .groupBy(F.struct("research_date", "channel_id").alias("channel_day"))
+        .groupBy(F.struct("research_date", "channel_id").alias("channel_day"), *markets)
         .agg(F.sum("weight").alias("sales_population"))
     )
     keyed = cells.withColumn("channel_day", F.struct("slot.research_date", "slot.channel_id"))
-    return keyed.join(population, "channel_day", "left").drop("channel_day")
+    return keyed.join(population, ["channel_day", *markets], "left").drop("channel_day")

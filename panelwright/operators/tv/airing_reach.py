@@ -12,18 +12,13 @@ from panelwright.operators.bounds import collect_bounded, never_broadcast
 from panelwright.operators.joins import attach_totals, join_cells
 from panelwright.operators.panel import MAX_DATES, middle_date
 from panelwright.operators.tv.airing_study import AiringStudy
-from panelwright.operators.tv.exposure import contacts
 from panelwright.operators.tv.frequency import AIRING_ORDER, build_up, with_contact_model
 
 
 def with_group_reach(study: AiringStudy, groups: DataFrame) -> DataFrame:
     """Add each group's reach and contacts, in all and per band of contacts."""
     base = _BaseDays(study, study.attributes)
-    counts = (
-        contacts(study.panel.present(study.spans), study.airings, study.contexts, study.attributes)
-        .groupBy("resp_id", *study.contexts, *study.attributes)
-        .count()
-    )
+    counts = study.contacts(study.attributes).groupBy("resp_id", *study.contexts, *study.attributes).count()
     bands = {f"_{band.slug}": band.holds("count") for band in parse_bands(study.request.bands)}
     sums = {"cum_viewers": F.count("*")}
     for suffix, inside in {"": F.lit(True), **bands}.items():
@@ -48,10 +43,9 @@ def with_reach_curves(study: AiringStudy, cells: DataFrame) -> DataFrame:
     campaign = [name for name in study.request.campaign if name in study.attributes]
     base = _BaseDays(study, campaign)
     carried = list(dict.fromkeys([*AIRING_ORDER, *campaign]))
-    slots = study.airings.select(*carried, "slot").distinct()
     curves = build_up(
         cells.select(*carried, *study.splits).distinct(),
-        base.weigh(contacts(study.panel.present(study.spans), slots, study.contexts, carried)),
+        base.weigh(study.contacts(carried)),
         [*campaign, *study.splits],
         parse_bands(["1+", *study.request.bands]),
     )
@@ -63,7 +57,7 @@ class _BaseDays:
     """The base day (``cum_base_date``) of each ``group`` of airings, and the target's people on it."""
 
     def __init__(self, study: AiringStudy, group: Sequence[str]) -> None:
-        self._panel, self._dates = study.panel, None
+        self._panel, self._markets, self._dates = study.panel, study.cut.markets, None
         rule = "period" if study.tv.scope.base_date else study.request.base_day
         if rule == "slice":
             time = [name for name in study.cut.time if name in group]
@@ -84,7 +78,7 @@ class _BaseDays:
     def weigh(self, people: DataFrame) -> DataFrame:
         """Give rows of people their base-day ``weight`` and audiences, dropping those who were absent."""
         base = never_broadcast(self._people) if self._day else self._people
-        return self._dated(people).join(base, ["resp_id", *self._day])
+        return self._dated(people).join(base, ["resp_id", *self._day, *self._markets])
 
     def with_population(self, cells: DataFrame) -> DataFrame:
         population = self._people.groupBy(*self._keys).agg(F.sum("weight").alias("cum_population"))

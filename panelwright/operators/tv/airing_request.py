@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.bands import parse_bands
 from panelwright.functions.predicates import NamedPredicates, Predicate
-from panelwright.operators.audience import Breakdown, Statistics
+from panelwright.operators.audience import MARKET, Breakdown, Statistics
 from panelwright.operators.tv.airing_log import PARENTS, STANDARD_SPOT, AiringFilter, airing_attributes
 from panelwright.operators.tv.viewing import CONTEXT_ATTRIBUTES
 
@@ -62,6 +62,7 @@ class AiringRequest:
     There is a row per airing, with ``slices`` as extra columns, unless it is ``grouped`` by them.
     Groups offer each statistic with ``_sum`` or ``_avg``. A statistic prefixed with ``break_`` or
     ``program_`` is measured over the airing's parent. ``audiences`` and ``contexts`` add named slices.
+    The slice ``market`` repeats each airing in every city that has its channel, among the residents.
 
     Cumulative figures of a group rest on the middle date of the ``period``, of the group's time
     ``slice`` or of its ``airings`` (``base_day``), and ``nbd_`` ones are corrected for panel turnover.
@@ -96,7 +97,7 @@ class AiringRequest:
         self.statistics_by_slot()
 
     def breakdown(self) -> Breakdown:
-        media = airing_attributes(self.kind)
+        media = [*airing_attributes(self.kind), MARKET]
         return Breakdown.of_slices(self.slices, media, {"audience": self.audiences}, self.base, self.target)
 
     def statistics_by_slot(self) -> dict[str, Statistics]:

@@ -1,27 +1,34 @@
 """The airings that a request selects, and the viewing that may have met them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.predicates import all_of
 from panelwright.operators.tv.airing_log import AiringLog, standard_factor
 from panelwright.operators.tv.airing_request import AiringRequest
-from panelwright.operators.tv.exposure import Extent
+from panelwright.operators.tv.exposure import Extent, contacts, exposures
 from panelwright.operators.tv.frequency import AIRING_ORDER
+from panelwright.operators.tv.viewing import in_buying_audience
+from panelwright.sources.storage import staged
 
 
 class AiringStudy:
     """A request as measured over one ``slot``: each airing's own, its break's or its programme's.
 
-    ``attributes`` are the slices that belong to airings, ``splits`` those that divide the viewing,
-    and ``keys`` everything that names a row of the report. ``needed`` are the words of its formulas.
+    ``attributes`` are the slices that belong to airings, ``contexts`` those that label sessions, ``splits``
+    all that divide the viewing, and ``keys`` everything that names a row of the report. ``needed`` are the
+    words of its formulas.
     """
 
     def __init__(self, log: AiringLog, request: AiringRequest, slot: str, needed: Collection[str]) -> None:
-        self.tv, self.panel, self.request, self.cut = log.tv, log.tv.panel, request, request.breakdown()
+        self.request, self.cut, self._needed = request, request.breakdown(), needed
+        self.tv = log.tv.by_market() if self.cut.markets else log.tv
+        self.panel = self.tv.panel
         self.attributes = [*self.cut.time, *self.cut.media]
-        self.contexts = list(request.contexts)
-        self.splits = [*self.contexts, *self.cut.segments]
+        self.contexts = [*request.contexts, *self.cut.markets]
+        self.splits = [*request.contexts, *self.cut.segments]
         identity = [] if request.grouped else ["airing_id"]
         self.keys = list(dict.fromkeys([*identity, *request.slices, *self.contexts, *self.cut.groups]))
 
@@ -29,7 +36,40 @@ class AiringStudy:
         airings = airings.withColumns({"slot": F.col(slot), "slot_s": F.expr(f"{slot}.end_s - {slot}.start_s")})
         if "factor" in needed:
             airings = airings.withColumn("factor", standard_factor(request.standard_length, request.real_length))
-        kept = {"slot", *AIRING_ORDER, *self.attributes, *needed}
+        kept = {"slot", "channel_id", *AIRING_ORDER, *self.attributes, *needed}
         self.airings = airings.select(*[name for name in airings.columns if name in kept])
         self.extent = Extent.of(self.airings)
-        self.spans = self.extent.narrow(self.tv, "total_viewed" in needed).spans(contexts=request.contexts)
+        narrowed = self.extent.narrow(self.tv, "total_viewed" in needed)
+        self.spans = narrowed.spans(contexts=request.contexts, by=self.cut.markets)
+        self.slots = self.airings.select("slot.airing_id", "slot").distinct()
+        self.exposure: DataFrame | None = None
+
+    def viewing(self) -> DataFrame:
+        """The spans that count for daily figures, with their day's weight and attributes."""
+        return self.at_home(self._weighted_spans())
+
+    def at_home(self, rows: DataFrame) -> DataFrame:
+        """In a report on cities, a day's figures are those of the people who lived there on that day."""
+        in_scope = F.col("city") == self.tv.scope.city if self.tv.scope.city else None
+        return rows.where(all_of(in_scope, "market = city" if self.cut.markets else None))
+
+    def share_exposure(self) -> None:
+        """Join viewing to airings once and store the ``exposure``, for daily and cumulative figures alike."""
+        viewing = self._weighted_spans()
+        kept = self.cut.attributes_read | {"sales_weight", *self.contexts, *(["city"] if self.tv.scope.city else [])}
+        by = [name for name in viewing.columns if name in kept and name != "resp_id"]
+        self.exposure = staged(exposures(viewing, self.slots, by).drop("slot_date", "longest"))
+
+    def contacts(self, carry: Sequence[str]) -> DataFrame:
+        """One row per person, context and airing that they had a contact with, with the airing's ``carry`` columns."""
+        airings = self.airings.select(*dict.fromkeys(["airing_id", *carry, "slot"])).distinct()
+        if self.exposure is None:
+            return contacts(self.panel.present(self.spans), airings, self.contexts, carry)
+        met = self.exposure.where("is_contact").selectExpr("resp_id", *self.contexts, "airing_id AS slot_id")
+        return met.join(airings.withColumn("slot_id", F.col("slot.airing_id")).drop("slot"), "slot_id").drop("slot_id")
+
+    def _weighted_spans(self) -> DataFrame:
+        viewing = self.panel.reporting().attach(self.spans)
+        if "sales_viewed" not in self._needed:
+            return viewing
+        return self.tv.described(viewing).withColumn("sales_weight", F.when(in_buying_audience(), F.col("weight")))

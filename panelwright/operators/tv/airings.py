@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from panelwright.operators.audience import Statistics, names_in
+from panelwright.operators.audience import Statistics
 from panelwright.operators.joins import attach_totals
 from panelwright.operators.tv.airing_log import AiringLog
-from panelwright.operators.tv.airing_ratings import airing_sums
+from panelwright.operators.tv.airing_ratings import airing_sums, needs_exposure
 from panelwright.operators.tv.airing_reach import with_group_reach, with_modelled_reach, with_reach_curves
 from panelwright.operators.tv.airing_request import AiringRequest
 from panelwright.operators.tv.airing_study import AiringStudy
@@ -27,12 +27,14 @@ def airing_report(log: AiringLog, request: AiringRequest) -> DataFrame:
 def _figures(study: AiringStudy, statistics: Statistics) -> DataFrame:
     cumulative = {name: formula for name, formula in statistics.formulas.items() if "cum_" in formula}
     daily = {name: formula for name, formula in statistics.formulas.items() if name not in cumulative}
+    modelled = any("nbd_" in name for name in cumulative)
+    aggregates = Statistics({"quantity": "count(*)"} | daily | ({"delivered": _DELIVERED} if modelled else {}))
+    if cumulative and needs_exposure(aggregates.inputs):
+        study.share_exposure()
     if not study.request.grouped:
-        cells = airing_sums(study, names_in(daily.values()))
+        cells = airing_sums(study, aggregates.inputs)
         return (with_reach_curves(study, cells) if cumulative else cells).select(*study.keys, *statistics.columns())
 
-    modelled = any("nbd_" in name for name in cumulative)
-    aggregates = Statistics({"quantity": "count(*)"} | daily | ({"delivered": _DELIVERED} if modelled else {}))
     groups = airing_sums(study, aggregates.inputs).groupBy(*study.keys).agg(*aggregates.columns())
     if cumulative:
         groups = with_group_reach(study, groups)

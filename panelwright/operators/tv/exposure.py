@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import all_of
-from panelwright.operators.bounds import BROADCAST_ROWS
 from panelwright.operators.tv.intervals import bands_touched
 from panelwright.operators.tv.viewing import REACH_SECONDS, Television
 
@@ -97,19 +96,5 @@ def contacts(viewing: DataFrame, airings: DataFrame, by: Sequence[str] = (), car
     return exposures(viewing, airings, by, carry).where("is_contact").select("resp_id", *by, *_with_id(carry))
 
 
-def sessions_during(sessions: DataFrame, airings: DataFrame) -> DataFrame:
-    """Drop the sessions that overlap none of a few airings, before they are shuffled.
-
-    This only saves work, so with too many airings to broadcast all sessions stay.
-    """
-    if airings.count() > BROADCAST_ROWS:
-        return sessions
-    overlap = F.expr(
-        "research_date = slot.research_date AND channel_id = slot.channel_id "
-        "AND start_s < slot.end_s AND end_s > slot.start_s"
-    )
-    return sessions.join(F.broadcast(airings.select("slot")), overlap, "left_semi")
-
-
 def _with_id(carry: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(["airing_id", *carry]))

@@ -11,6 +11,7 @@ from panelwright.functions.bands import parse_bands
 from panelwright.functions.clock import clock_number
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of
 from panelwright.operators.audience import (
+    MARKET,
     POPULATION_MEASURES,
     AudienceSums,
     Breakdown,
@@ -49,6 +50,8 @@ TIMEBAND_STATISTICS = {
     "reach_per": "try_divide(100 * whole_reach, whole_population)",
     "nbd_reach_000": "model_reach * whole_population / 1000",
     "nbd_reach_per": "100 * model_reach",
+    "nbd_raw_reach_per": "try_divide(100 * whole_contacted, whole_population)",
+    "nbd_shape": "model_shape",
     "av_reach_000": "day_reach / day_periods / 1000",
     "av_reach_per": "try_divide(100 * day_reach, day_population)",
     "av_weekly_reach_000": "try_divide(week_reach / 1000, week_periods)",
@@ -73,10 +76,10 @@ TIMEBAND_STATISTICS = {
 # The model behind ``nbd_`` reach counts a day with a minute of viewing as one contact.
 _MODEL_INPUTS = Statistics(
     {
-        "cum_reach": "whole_reach",
+        "cum_reach": "whole_contacted",
         "cum_contacts": "whole_days",
         "cum_population": "whole_population",
-        "delivered": "try_divide(day_reach * day_periods, day_population)",
+        "delivered": "day_reach_part",
     }
 )
 
@@ -109,11 +112,12 @@ class TimebandRequest:
     """A report on stretches of the clock, with a row for every cell that has viewing.
 
     Figures are those of the ``target``, or of each of several named ones, within the ``base``.
-    ``slices`` are attributes of channels, sessions, people or dates. ``audiences``, ``dayparts`` and
-    ``contexts`` (such as ``{"place": PLACES}``) add named slices that may overlap, and
-    ``band_minutes`` adds ``time_band``. ``time_band`` alone limits the hours without slicing by them.
+    ``slices`` are attributes of channels, sessions, people or dates, or the ``market``.
+    ``audiences``, ``dayparts`` and ``contexts`` (such as ``{"place": PLACES}``) add named slices that may
+    overlap, and ``band_minutes`` adds ``time_band``. ``time_band`` alone limits the hours without slicing.
     ``total_row`` adds total TV as rows marked ``is_total``. Each time slice has its own base day
-    unless ``one_base_date`` is set.
+    unless ``one_base_date`` is set. ``reach_condition`` says who counts as reached; several named
+    ``reach_conditions`` add the slice ``reach_condition``.
     """
 
     statistics: Sequence[str]
@@ -126,6 +130,7 @@ class TimebandRequest:
     band_minutes: int | None = None
     contexts: Mapping[str, NamedPredicates] = field(default_factory=dict)
     reach_condition: ReachCondition | None = None
+    reach_conditions: Mapping[str, ReachCondition] = field(default_factory=dict)
     total_type: str = "CHANNELS"
     total_row: bool = False
     households: bool = False
@@ -139,14 +144,22 @@ class TimebandRequest:
             raise RequestError("band_minutes must be at least 1")
         if self.dayparts and tuple(self.time_band) != WHOLE_DAY:
             raise RequestError("give either a time band or named dayparts")
-        if self.reach_condition and any(name.startswith("nbd_") for name in self.statistics):
+        if self.reach_condition and self.reach_conditions:
+            raise RequestError("give either one reach condition or named ones")
+        if self.conditions() and self.is_modelled():
             raise RequestError("modelled reach cannot be combined with a reach condition")
 
+    def conditions(self) -> Mapping[str, ReachCondition]:
+        return {"": self.reach_condition} if self.reach_condition else self.reach_conditions
+
+    def is_modelled(self) -> bool:
+        return any(name.startswith("nbd_") for name in self.statistics)
+
     def grid(self) -> TimeGrid:
         return TimeGrid(self.dayparts or {"": self.time_band}, self.band_minutes and 60 * self.band_minutes)
 
     def breakdown(self) -> Breakdown:
-        media = ["channel_id", *CHANNEL_ATTRIBUTES, *CONTEXT_ATTRIBUTES]
+        media = ["channel_id", *CHANNEL_ATTRIBUTES, *CONTEXT_ATTRIBUTES, MARKET]
         return Breakdown.of_slices(self.slices, media, {"audience": self.audiences}, self.base, self.target)
 
 
@@ -154,26 +167,30 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
     """The request's keys and statistics, from a single pass over the viewing."""
     statistics = Statistics.choose(request.statistics, TIMEBAND_STATISTICS)
     needed, grid, cut = statistics.inputs, request.grid(), request.breakdown()
-    if "model_reach" in needed:
+    if request.is_modelled():
         needed |= _MODEL_INPUTS.inputs
     channel_slices = [name for name in cut.media if name not in CONTEXT_ATTRIBUTES]
     named = [*(["daypart"] if request.dayparts else []), *request.contexts]
     bands = ["band_start"] if request.band_minutes else []
-    cut = replace(cut, media=[*cut.media, *named, *bands, "is_total"])
+    outcomes = ["reach_condition"] if request.reach_conditions else []
+    cut = replace(cut, media=[*cut.media, *named, *bands, "is_total"], outcomes=outcomes)
     if request.households:
         tv = tv.as_households()
+    if cut.markets:
+        tv = tv.by_market()
 
     activity = (
         _viewing_cells(tv, request, channel_slices, request.total_row or statistics.use_totals)
-        .groupBy(*PERSON_DAY, *cut.media)
+        .groupBy(*PERSON_DAY, *cut.media, *cut.markets)
         .agg(F.sum(length()).alias("seconds"), F.max(length()).alias("longest"))
         .withColumn("days", is_viewer().cast("int"))
     )
     amounts, per_person = {"seconds": F.sum("seconds"), "days": F.sum("days")}, {}
-    if request.reach_condition:
+    if conditions := request.conditions():
         activity = activity.withColumn("available", grid.seconds_that_day())
         amounts |= {"longest": F.max("longest"), "available": F.sum("available")}
-        per_person["reached"] = request.reach_condition.met()
+        met = [F.when(F.col("reach_condition") == name, condition.met()) for name, condition in conditions.items()]
+        per_person = {"reach_condition": F.explode(F.lit(list(conditions))), "reached": F.coalesce(*met)}
     sums = AudienceSums(
         tv.panel,
         cut,
@@ -184,13 +201,13 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
         request.one_base_date,
         per_person,
     ).of(activity)
-    if "model_reach" in needed:
-        sums = with_contact_model(sums.select("*", *_MODEL_INPUTS.columns()))
+    if request.is_modelled():
+        sums = with_contact_model(sums.select("*", *_MODEL_INPUTS.columns())).withColumnRenamed("shape", "model_shape")
 
     cells = beside_total(sums.withColumns(grid.lengths(needed)), cut.keys_apart_from(channel_slices), needed)
     time_band = [clock_number(name).alias("time_band") for name in bands]
-    report = cells.select(*named, *cut.groups, *time_band, *request.slices, "is_total", *statistics.columns())
-    return shown_cells(report, request.total_row)
+    keys = [*named, *cut.groups, *outcomes, *time_band, *request.slices, "is_total"]
+    return shown_cells(cells.select(*keys, *statistics.columns()), request.total_row)
 
 
 def viewing_measures(reached: str = f"seconds >= {REACH_SECONDS}") -> dict[str, str]:
@@ -200,7 +217,9 @@ def viewing_measures(reached: str = f"seconds >= {REACH_SECONDS}") -> dict[str,
         "base_viewed": "weight * seconds",
         "age_viewed": "target_weight * seconds * age",
         "days": "target_weight * days",
+        "contacted": "if(days > 0, target_weight, 0)",
         "reach": f"if({reached}, target_weight, 0)",
+        "reach_part": f"if({reached} AND target_weight > 0, target_weight / day_target, 0)",
         "base_reach": f"if({reached}, weight, 0)",
         "viewers": f"int({reached} AND target_weight > 0)",
     }
@@ -212,9 +231,9 @@ def _viewing_cells(tv: Television, request: TimebandRequest, channel_slices: lis
     spans = (tv if with_total else tv.only_selected()).spans(
         dayparts=grid.dayparts,
         contexts=request.contexts,
-        by=[name for name in request.slices if name in CONTEXT_ATTRIBUTES],
+        by=[name for name in request.slices if name in (*CONTEXT_ATTRIBUTES, MARKET)],
         unrecognised=with_total and request.total_type == "TV_SET",
-        as_runs=bool(request.reach_condition and request.reach_condition.consecutive),
+        as_runs=any(condition.consecutive for condition in request.conditions().values()),
     )
     if grid.band_seconds:
         spans = cut_into_bands(spans, grid.band_seconds)

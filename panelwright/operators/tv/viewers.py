@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.predicates import Predicate
-from panelwright.operators.filters import checked_where
 from panelwright.operators.ordering import running_totals
 from panelwright.operators.tv.airing_log import AiringFilter, AiringLog
 from panelwright.operators.tv.exposure import Extent, exposures
@@ -44,7 +43,7 @@ def select_viewers(log: AiringLog, request: ViewerRequest) -> DataFrame:
     """One row per selected person, with their ``viewed_s`` and ``tier``."""
     airings = log.select(request.airing_kind, request.filters) if request.airing_kind else None
     tv = log.tv.only_selected() if airings is None else Extent.of(airings).narrow(log.tv)
-    panel = tv.panel.with_rows(checked_where(tv.panel.rows, request.base))
+    panel = tv.panel.where(request.base)
     spans = tv.spans(dayparts={"": request.time_band}, as_runs=request.condition.consecutive)
     viewing = panel.present(spans)
     if airings is not None:

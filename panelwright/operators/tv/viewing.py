@@ -3,6 +3,7 @@
 import copy
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from panelwright.errors import RequestError
 from panelwright.functions.dates import Day, Days
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among
-from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.bounds import broadcast_if_small, never_broadcast
 from panelwright.operators.filters import checked_where, labels_from_bits, with_label_bits
+from panelwright.operators.joins import matrix_frame
 from panelwright.operators.panel import PERSON_ATTRIBUTES, PERSON_DAY, Panel
 from panelwright.operators.tv.intervals import (
     Daypart,
@@ -22,6 +24,7 @@ from panelwright.operators.tv.intervals import (
     near_dayparts,
     without_overlaps,
 )
+from panelwright.sources.storage import staged
 
 # Someone counts as a viewer after this many seconds.
 REACH_SECONDS = 60
@@ -62,6 +65,7 @@ class TvScope:
 
     ``channels`` is a condition on ``channel_id`` and the catalogue; it picks the channels shown and
     leaves total TV alone. ``city`` makes a market of its residents and the channels available there.
+    The slice ``market`` does that for all cities with a channel of their own at once, or for ``markets``.
     ``base_date`` replaces the middle date as the base day of cumulative figures.
     """
 
@@ -72,6 +76,7 @@ class TvScope:
     playbacks: Sequence[int] = ()
     city: str | None = None
     base_date: Day | None = None
+    markets: Sequence[str] = ()
 
 
 class Television:
@@ -79,16 +84,28 @@ class Television:
         self, sessions: DataFrame, person_days: DataFrame, catalog: DataFrame, scope: TvScope = TvScope()
     ) -> None:
         self.scope = scope
-        self._catalog = catalog
-        residents = F.col("city") == scope.city if scope.city else None
-        self.panel = Panel(person_days, scope.days, residents, scope.base_date)
+        self._sessions, self._person_days, self._catalog = sessions, person_days, catalog
+
+    @cached_property
+    def panel(self) -> Panel:
+        panel = Panel(self._person_days, self.scope.days, base_date=self.scope.base_date)
+        if not self.scope.city:
+            return panel
+        return panel.changed(lambda rows: rows.where(F.col("city") == self.scope.city), same_attendance=True)
+
+    @cached_property
+    def sessions(self) -> DataFrame:
         in_scope = all_of(
-            self.panel.on_selected_days(),
-            among("location_code", scope.locations),
-            among("platform", scope.platforms),
-            among("playback", scope.playbacks),
+            self.on_selected_days(),
+            among("location_code", self.scope.locations),
+            among("platform", self.scope.platforms),
+            among("playback", self.scope.playbacks),
         )
-        self.sessions = self.in_market(sessions.where(in_scope))
+        return self.in_market(self._sessions.where(in_scope))
+
+    def on_selected_days(self) -> Column:
+        """A filter for tables with a ``research_date``. They do not know day types, but the panel does."""
+        return F.col("research_date").isin(self.panel.dates) if self.scope.days.day_types else self.scope.days.cover()
 
     def channels(self) -> DataFrame:
         """The catalogued channels, by ``channel_id``."""
@@ -112,17 +129,39 @@ class Television:
         available = self.channels().where(available_in(F.lit(self.scope.city)))
         return frame.join(broadcast_if_small(available), "channel_id", "left_semi")
 
-    def residents(self) -> DataFrame:
-        """The panel rows of people who live in a city that has a channel of its own."""
-        cities = self.channels().select(F.col("channel_city").alias("city"))
-        return self.panel.rows.join(broadcast_if_small(cities), "city", "left_semi")
+    def markets(self) -> DataFrame:
+        """Each ``market`` of the scope: a city that has a channel of its own."""
+        cities = self.channels().select(F.col("channel_city").alias("market")).dropna().distinct()
+        return cities.where(all_of(among("market", self.scope.markets)))
+
+    @cached_property
+    def market_channels(self) -> DataFrame:
+        """Each ``market`` with every ``channel_id`` available there."""
+        national = matrix_frame(self.markets(), self.channels().where("channel_city IS NULL").select("channel_id"))
+        local = self.channels().selectExpr("channel_city AS market", "channel_id").join(self.markets(), "market")
+        return broadcast_if_small(staged(national.unionByName(local)))
+
+    def residents(self) -> Panel:
+        """The people who live in one of the markets."""
+        cities = broadcast_if_small(self.markets().toDF("city"))
+        return self.panel.changed(lambda rows: rows.join(cities, "city", "left_semi"), same_attendance=True)
+
+    def by_market(self) -> "Television":
+        """The residents' sessions, once for each ``market`` that they ever live in and that has the channel.
+
+        Which of a mover's markets counts is decided later, by the day whose weight a figure uses.
+        """
+        residents = self.residents()
+        homes = never_broadcast(residents.ever("city").withColumnRenamed("city", "market"))
+        sessions = thinned(self.sessions).join(homes, "resp_id").join(self.market_channels, ["market", "channel_id"])
+        return self._with(sessions, residents)
 
     def among(self, people: DataFrame) -> "Television":
         """The same study of only the ``resp_id`` values in ``people``, such as a saved audience."""
-        return self._with(self.sessions, self.panel.rows.join(people, "resp_id", "left_semi"))
+        return self._with(self.sessions, self.panel.changed(lambda rows: rows.join(people, "resp_id", "left_semi")))
 
     def of_sessions(self, sessions: DataFrame) -> "Television":
-        return self._with(sessions, self.panel.rows)
+        return self._with(sessions, self.panel)
 
     def only_selected(self) -> "Television":
         """Drop the other channels' viewing before it is shuffled, for reports that need no total TV."""
@@ -133,12 +172,17 @@ class Television:
 
         It has the greatest household weight among its members that day, and the attributes of the eldest.
         """
-        sessions = self.panel.attach(thinned(self.sessions)).withColumn("resp_id", F.col("household_id"))
-        households = self.panel.rows.groupBy("household_id", "research_date").agg(
-            F.max("household_weight").alias("weight"),
-            *[F.max_by(name, F.struct("age", "resp_id")).alias(name) for name in ("day_type", *PERSON_ATTRIBUTES)],
-        )
-        return self._with(sessions, households.withColumnRenamed("household_id", "resp_id"))
+
+        def households(people: DataFrame) -> DataFrame:
+            days = people.groupBy("household_id", "research_date").agg(
+                F.max("household_weight").alias("weight"),
+                *[F.max_by(name, F.struct("age", "resp_id")).alias(name) for name in ("day_type", *PERSON_ATTRIBUTES)],
+            )
+            return days.withColumnRenamed("household_id", "resp_id")
+
+        members = self.panel.attach(thinned(self.sessions))
+        sessions = members.withColumn("resp_id", F.col("household_id")).select(*thinned(self.sessions).columns)
+        return self._with(sessions, self.panel.changed(households))
 
     def spans(
         self,
@@ -172,9 +216,9 @@ class Television:
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
         return clip_to_dayparts(spans, dayparts) if dayparts else spans
 
-    def _with(self, sessions: DataFrame, panel_rows: DataFrame) -> "Television":
+    def _with(self, sessions: DataFrame, panel: Panel) -> "Television":
         other = copy.copy(self)
-        other.sessions, other.panel = sessions, self.panel.with_rows(panel_rows)
+        other.sessions, other.panel = sessions, panel
         return other
 
 

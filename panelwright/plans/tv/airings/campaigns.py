@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +17,14 @@ from panelwright.operators.reshape import stack, unpivot_report
 from panelwright.operators.tv.airing_log import AiringFilter, AiringLog
 from panelwright.operators.tv.airing_request import AiringRequest
 from panelwright.operators.tv.airings import airing_report
-from panelwright.operators.tv.exposure import contacts, sessions_during
-from panelwright.operators.tv.viewing import PLATFORMS, PLAYBACKS, Television, TvScope, thinned
-from panelwright.plans.inputs import open_airings
+from panelwright.operators.tv.exposure import Extent, contacts
+from panelwright.operators.tv.viewing import PLATFORMS, PLAYBACKS, TvScope
+from panelwright.plans.inputs import TV_TABLES, open_airings
 from panelwright.plans.tv.airings.spots import REAL
 from panelwright.sources.progress import run_steps
 from panelwright.sources.reports import publishable, published
-from panelwright.sources.storage import checkpoint, job_folder
+from panelwright.sources.storage import job_folder
+from panelwright.sources.tables import tables_version
 
 CONTACT_BANDS = ("1+", "3+", "5+", "1-3", "4-7", "8-20")
 CAMPAIGN_AUDIENCES = {"ALL": None, "A14_59": aged(14, 59), "W25_59": f"{WOMEN} AND {aged(25, 59)}"}
@@ -165,20 +165,17 @@ def tv_platform_playback_reach(
     base = checked_where(log.tv.panel.base(), audience)
     scenarios = {f"{platform}/{playback}": [platform, playback] for platform in platforms for playback in playbacks}
     filters = {name: [platforms[platform], playbacks[playback]] for name, (platform, playback) in scenarios.items()}
-
-    @cache
-    def relevant_viewing() -> Television:
-        sessions = thinned(sessions_during(log.tv.sessions, airings))
-        return log.tv.of_sessions(checkpoint(log.tv.panel.present(sessions)))
+    tv = Extent.of(airings).narrow(log.tv)
 
     def measure(names: list[str]) -> DataFrame:
-        spans = relevant_viewing().spans(contexts={"step": {name: all_of(*filters[name]) for name in names}})
+        spans = tv.panel.present(tv.spans(contexts={"step": {name: all_of(*filters[name]) for name in names}}))
         reached = contacts(spans, airings, by=["step"]).select("resp_id", "step").distinct()
         reach = reached.join(base, "resp_id").groupBy("step").agg(F.sum("weight").alias("reach"))
         population = for_each(base.agg(F.sum("weight").alias("population")), "step", names)
         return population.join(reach, "step", "left")
 
     common = {"data_dir": data_dir, "scope": scope, "programs": programs, "audience": audience}
+    common["tables"] = progress and tables_version(spark, data_dir, TV_TABLES)
     steps = {name: {**common, "sessions": filters[name]} for name in scenarios}
     results = stack(run_steps(job_folder(spark, progress, "scenarios"), steps, measure, scenarios_per_pass))
     labels = map_of(scenarios)[F.col("step")]

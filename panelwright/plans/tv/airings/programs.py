@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import margin, or_zero, percent, round_half_up, weighted_mean
 from panelwright.functions.predicates import NamedPredicates, Predicate
-from panelwright.operators.filters import checked_where
+from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.ordering import best_of_each, sort_report, top_n
 from panelwright.operators.panel import ADULTS, MEN, WOMEN, aged
 from panelwright.operators.reshape import each_level, stack_labelled
@@ -107,14 +107,15 @@ def tv_top_programs_per_channel(
     """Rank each channel's best programmes, nationally and among the residents of every measured city."""
     log = open_airings(spark, data_dir, scope)
     tv = log.tv
-    cities = tv.channels().agg(F.collect_set("channel_city")).scalar()
-    markets = F.array(F.lit(NATIONAL), F.when(F.array_contains("cities", F.col("city")), F.col("city")))
-    people = checked_where(tv.panel.rows, audience).withColumn("cities", cities)
-    in_markets = people.withColumn("market", F.explode(markets)).dropna(subset="market")
 
-    population = in_markets.groupBy("research_date", "market").agg(F.sum("weight").alias("population"))
+    def in_their_markets(people: DataFrame) -> DataFrame:
+        placed = people.join(broadcast_if_small(tv.markets()), F.col("city") == F.col("market"), "left")
+        return placed.withColumn("market", F.explode(F.array(F.lit(NATIONAL), "market"))).dropna(subset="market")
+
+    panel = tv.panel.where(audience).changed(in_their_markets)
+    population = panel.rows.groupBy("research_date", "market").agg(F.sum("weight").alias("population"))
     airings = log.select("program", AiringFilter(programs), ["channel"])
-    viewing = tv.panel.with_rows(in_markets).attach(Extent.of(airings).narrow(tv).spans())
+    viewing = panel.attach(Extent.of(airings).narrow(tv).spans())
     watched = (
         overlaps(viewing, airings, ["market", "weight"])
         .groupBy("market", "airing_id")

@@ -38,4 +38,18 @@ campaign AS (
     SELECT DISTINCT advertiser, airing_id
     FROM (SELECT airing_id, unnest(products).advertiser AS advertiser FROM spot WHERE issue_status = 'R')
     WHERE advertiser IS NOT NULL
+),
+-- Every airing in each city that has its channel, and what people saw of it at home.
+city_airing AS (
+    SELECT m.city, a.*
+    FROM (SELECT DISTINCT city FROM channel WHERE city IS NOT NULL) m
+    JOIN channel c ON c.city IS NULL OR c.city = m.city
+    JOIN airing a USING (channel_id)
+),
+home_seen AS (
+    SELECT airing_id, resp_id, research_date, sum(least(a.end_s, v.end_s) - greatest(a.start_s, v.start_s)) AS own,
+           own >= least(60, max(length)) AS is_contact
+    FROM airing a JOIN set_viewing v USING (research_date, channel_id)
+    WHERE set_name = 'HOME' AND a.start_s < v.end_s AND v.start_s < a.end_s
+    GROUP BY airing_id, resp_id, research_date
 )

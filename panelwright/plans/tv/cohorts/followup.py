@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
 from panelwright.functions.labels import joined_label, label_part
-from panelwright.functions.numbers import margin, percent, sum_where, value_at
+from panelwright.functions.numbers import margin, or_zero, percent, sum_where, value_at
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
+from panelwright.operators.joins import join_cells, matrix_frame
 from panelwright.operators.overlap import shared_sums
 from panelwright.operators.panel import ADULTS, Panel, aged
 from panelwright.operators.reshape import stack
@@ -19,6 +20,8 @@ from panelwright.sources.audiences import SavedAudiences
 from panelwright.sources.reports import Report, published
 from panelwright.sources.storage import checkpoint, job_folder
 
+CANDIDATES = "CANDIDATES"
+
 
 @published
 def tv_viewer_cohort_followup(
@@ -30,38 +33,42 @@ def tv_viewer_cohort_followup(
     time_band: Daypart = PRIME_TIME,
     seed_days: int = 7,
     audience_store: str | None = None,
+    save_as: str = "cohorts",
 ) -> Report:
     """Save each channel's early viewers and non-viewers, then report their later daily reach of every channel.
 
-    Candidates are chosen on the first date. Audiences are saved as ``<channel id>/VIEWERS`` and
-    ``<channel id>/NON_VIEWERS``; the scope's channels are the seeds. They are listed beside the
-    report, and deleted again unless an ``audience_store`` is named to keep them in.
+    Candidates are chosen on the first date, and the scope's channels are the seeds. The family
+    ``save_as`` gets ``CANDIDATES``, ``<channel id>/VIEWERS`` and, as the difference of those two,
+    ``<channel id>/NON_VIEWERS``. They are listed beside the report, and deleted again unless an
+    ``audience_store`` is named to keep them in.
     """
     tv = open_television(spark, data_dir, scope)
     is_later = _after_first_days(tv.panel, seed_days)
     habits = _habits(tv, tv.panel, time_band, is_later, F.when(is_viewer(), F.col("weight")))
 
     first_day = tv.panel.rows.where(F.col("research_date").isin(tv.panel.dates[:1]))
-    viewers = tv.selected(habits).where(is_viewer())
-    watched = viewers.groupBy("resp_id").agg(F.collect_set("channel_id").alias("watched"))
-    people = checked_where(first_day, candidates).select("resp_id").join(watched, "resp_id", "left")
-    seeds = people.select(F.explode("watched").alias("seed")).agg(F.collect_set("seed")).scalar()
-    cohort = F.when(F.array_contains("watched", F.col("seed")), "VIEWERS").otherwise("NON_VIEWERS")
-    cohorts = people.withColumn("seeds", seeds).withColumn("seed", F.explode("seeds"))
+    people = checked_where(first_day, candidates).select("resp_id", F.lit(CANDIDATES).alias("audience"))
+    viewers = tv.selected(habits).where(is_viewer()).join(people, "resp_id", "left_semi")
+    viewers = viewers.select("resp_id", "channel_id", joined_label("channel_id", F.lit("VIEWERS")).alias("audience"))
+    others = viewers.select(
+        joined_label("channel_id", F.lit("NON_VIEWERS")).alias("audience"),
+        F.lit(CANDIDATES).alias("within"),
+        viewers.audience.alias("without"),
+    )
     store = SavedAudiences(job_folder(spark, audience_store, "audiences"))
-    saved = store.save(cohorts.withColumn("audience", joined_label("seed", cohort)))
+    saved = store.save(save_as, stack([people, viewers]), others.distinct())
 
     # A row without a channel carries each person's weight over all the later days.
     presence = tv.panel.rows.where(is_later).groupBy("resp_id").agg(F.sum("weight").alias("later"))
-    cells = _per_audience(saved, stack([habits, presence]), "cohort")
-    everyone = value_at(F.col("channel_id").isNull(), "later", "audience")
+    cells = _with_non_viewers(checkpoint(_per_audience(saved, stack([habits, presence]))), saved)
+    everyone = value_at(F.col("channel_id").isNull(), "later", "seed_channel_id", "cohort")
     report = cells.select(
         "seed_channel_id", "cohort", "channel_id", "members", percent("later", everyone).alias("av_reach_per")
     )
     return Report(
         report.dropna(subset="channel_id"),
         lambda stored: {"audiences": store.listing()},
-        afterwards=lambda: None if audience_store else store.delete(store.names()),
+        afterwards=lambda: None if audience_store else store.delete(families=[save_as]),
     )
 
 
@@ -76,22 +83,23 @@ def tv_viewer_tier_shares(
     seed_days: int = 4,
     tiers: int = 3,
     audience_store: str | None = None,
+    save_as: str = "tiers",
 ) -> DataFrame:
     """Split each channel's early viewers into equal tiers from light to heavy, and report their later shares.
 
-    Tiers are saved as ``<channel id>/<tier>``; the scope's channels are the seeds.
+    Tiers are saved as ``<save_as>/<channel id>/<tier>``; the scope's channels are the seeds.
     """
     tv = open_television(spark, data_dir, scope)
-    panel = tv.panel.with_rows(checked_where(tv.panel.rows, audience))
+    panel = tv.panel.where(audience)
     habits = _habits(tv, panel, time_band, _after_first_days(panel, seed_days), F.col("weight") * F.col("seconds"))
 
     viewers = tv.selected(habits).where(is_viewer()).select("channel_id", "resp_id", "seconds")
     tiered = tiers_by_count(viewers, tiers, per=["channel_id"])
     store = SavedAudiences(job_folder(spark, audience_store, "audiences"))
-    saved = store.save(tiered.withColumn("audience", joined_label("channel_id", "tier")))
-    return _per_audience(saved, habits, "tier").select(
-        "seed_channel_id",
-        F.col("tier").cast("int"),
+    saved = store.save(save_as, tiered.withColumn("audience", joined_label("channel_id", "tier")))
+    return _per_audience(saved, habits).select(
+        label_part("audience", 0).cast("bigint").alias("seed_channel_id"),
+        label_part("audience", 1).cast("int").alias("tier"),
         "channel_id",
         "members",
         percent("later", margin("later", "audience")).alias("share_per"),
@@ -114,15 +122,32 @@ def _habits(tv: Television, panel: Panel, time_band: Daypart, is_later: Column,
     )
 
 
-def _per_audience(saved: DataFrame, habits: DataFrame, label: str) -> DataFrame:
-    """Add up ``later`` per saved audience and channel, and split the audience's name into seed and ``label``."""
+def _per_audience(saved: DataFrame, habits: DataFrame) -> DataFrame:
+    """Per saved audience and channel, its ``members``, the sum of ``later``, and how many ``people`` add to that."""
     sums = shared_sums(
-        stack([habits.where(F.col("later") > 0), saved]),
+        stack([habits.where(F.col("later") > 0).withColumn("people", F.lit(1)), saved]),
         ["resp_id"],
         F.when(F.col("audience").isNull(), F.struct("channel_id")),
         F.when(F.col("audience").isNotNull(), F.struct("audience")),
-        ["later"],
-    )
-    return sums.join(saved.groupBy("audience").agg(F.count("*").alias("members")), "audience").withColumns(
-        {"seed_channel_id": label_part("audience", 0).cast("bigint"), label: label_part("audience", 1)}
+        ["later", "people"],
     )
+    return sums.join(_sizes(saved), "audience")
+
+
+def _sizes(saved: DataFrame) -> DataFrame:
+    return saved.groupBy("audience").agg(F.count("*").alias("members"))
+
+
+def _with_non_viewers(sums: DataFrame, saved: DataFrame) -> DataFrame:
+    """Both cohorts of every seed. What the non-viewers add up to is the candidates' sum less the viewers'."""
+    amounts, is_whole = ["members", "later", "people"], F.col("audience") == CANDIDATES
+    whole = sums.where(is_whole).select("channel_id", *[F.col(name).alias(f"all_{name}") for name in amounts])
+    matrix = matrix_frame(_sizes(saved.where(~is_whole)), whole)
+    cells = join_cells(matrix, sums.drop("members"), ["audience", "channel_id"])
+    cohorts = {
+        "VIEWERS": [or_zero(name).alias(name) for name in amounts],
+        "NON_VIEWERS": [(F.col(f"all_{name}") - or_zero(name)).alias(name) for name in amounts],
+    }
+    both = F.array(*[F.struct(F.lit(cohort).alias("cohort"), *own) for cohort, own in cohorts.items()])
+    seed = label_part("audience", 0).cast("bigint").alias("seed_channel_id")
+    return cells.select(seed, "channel_id", F.inline(both)).where("people > 0")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.functions.labels import joined_label
 from panelwright.operators.panel import ADULTS
 from panelwright.operators.tv.airing_log import AiringFilter
 from panelwright.operators.tv.intervals import length
@@ -42,13 +41,13 @@ def tv_viewer_selection(
 ) -> DataFrame:
     """Select people by their viewing, by default adults who stayed ten minutes with the news, in three tiers.
 
-    With an ``audience_store``, each tier is saved there as ``<save_as>/<tier>`` for later requests.
+    With an ``audience_store``, each tier is saved there as ``<save_as>/<tier>`` for later requests,
+    in place of all that was saved under that name before.
     """
     people = select_viewers(open_airings(spark, data_dir, scope), request)
     if audience_store:
         people = checkpoint(people)
-        named = people.withColumn("audience", joined_label(F.lit(save_as), "tier"))
-        SavedAudiences(StoragePath(spark, audience_store)).save(named)
+        SavedAudiences(StoragePath(spark, audience_store)).save(save_as, people.withColumnRenamed("tier", "audience"))
     return people
 
 
@@ -77,10 +76,12 @@ def tv_viewer_tier_limits(
 
 
 @job
-def saved_audiences(spark: SparkSession, store: str, *, delete: Sequence[str] = ()) -> DataFrame:
-    """List the audiences saved in ``store`` with their sizes, after deleting those named in ``delete``."""
+def saved_audiences(
+    spark: SparkSession, store: str, *, delete: Sequence[str] = (), delete_families: Sequence[str] = ()
+) -> DataFrame:
+    """List the audiences saved in ``store`` with their sizes, after deleting single ones or whole families."""
     audiences = SavedAudiences(StoragePath(spark, store))
-    audiences.delete(delete)
+    audiences.delete(delete, delete_families)
     return audiences.listing()
 
 

@@ -15,13 +15,13 @@ from panelwright.operators.tv.duplication import TvOverlapRequest, tv_overlap_re
 from panelwright.operators.tv.intervals import PRIME_TIME
 from panelwright.operators.tv.timebands import TimebandRequest, timeband_report
 from panelwright.operators.tv.viewing import TvScope
-from panelwright.plans.inputs import open_television
+from panelwright.plans.inputs import TV_TABLES, open_television
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.audiences import SavedAudiences
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.reports import Report, published
 from panelwright.sources.storage import StoragePath, job_folder
-from panelwright.sources.tables import read_table
+from panelwright.sources.tables import read_table, tables_version
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -62,7 +62,7 @@ def tv_report_request(
     """Run named requests for time band, airing or duplication reports, and export a sheet for each.
 
     Requests are checked when they are made. Results are kept in ``progress`` as they finish, and a
-    run with the same folder does only those that are missing or have changed.
+    run with the same folder does only those that are missing, or whose conditions or inputs have changed.
     """
     if not audience_store and any(request.saved_audience for request in requests.values()):
         raise RequestError("a request names a saved audience, so audience_store is needed")
@@ -77,5 +77,9 @@ def tv_report_request(
             return tv_overlap_report(tv, request.duplication)
         return airing_report(AiringLog(read_table(spark, data_dir, "tv_airing"), tv), request.airings)
 
-    inputs = {"data_dir": data_dir, "audience_store": audience_store}
+    inputs = {
+        "data_dir": data_dir,
+        "tables": progress and tables_version(spark, data_dir, TV_TABLES),
+        "audiences": audience_store and SavedAudiences(StoragePath(spark, audience_store)).version,
+    }
     return run_pack(requests, build, job_folder(spark, progress, "tv-requests"), inputs, text_format)

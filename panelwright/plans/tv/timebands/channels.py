@@ -191,7 +191,7 @@ def tv_city_figures(
 ) -> DataFrame:
     """Report channels in every measured city at once, each a market of its residents and its channels."""
     tv = open_television(spark, data_dir, scope)
-    residents = tv.panel.with_rows(checked_where(tv.residents(), audience))
+    residents = tv.residents().where(audience)
     cells = (
         residents.attach(daily_seconds(tv.spans(), "channel_id"))
         .groupBy("city", "channel_id")

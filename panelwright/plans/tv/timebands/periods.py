@@ -90,7 +90,7 @@ def tv_period_figures(
     All these figures add up over days, so viewing is summed per day once and the days are then regrouped.
     """
     tv = open_television(spark, data_dir, scope)
-    panel = tv.panel.with_rows(checked_where(tv.panel.rows, audience))
+    panel = tv.panel.where(audience)
     day, period = ["research_date", "day_type"], ["grain", "period_label"]
     channel_days = (
         panel.attach(daily_seconds(tv.spans(), "channel_id"))

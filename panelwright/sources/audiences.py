@@ -2,38 +2,70 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
-from panelwright.operators.bounds import collect_bounded
+from panelwright.functions.labels import joined_label
+from panelwright.functions.numbers import or_zero
+from panelwright.operators.reshape import stack
 from panelwright.sources.part_table import PartTable
-from panelwright.sources.storage import StoragePath
-
-MAX_AUDIENCES = 1_000_000
+from panelwright.sources.storage import StoragePath, checkpoint
 
 
 class SavedAudiences:
+    """An audience either lists its members, or is everyone ``within`` another one who is not in ``without``."""
+
     def __init__(self, folder: StoragePath) -> None:
-        self._table = PartTable(folder, "audience string, resp_id bigint", ["audience"])
+        notes = "family string, members bigint, within string, without string"
+        self._table = PartTable(folder, "audience string, resp_id bigint", ["audience"], notes=notes)
+
+    @property
+    def version(self) -> str | None:
+        """Changes whenever an audience is saved or deleted."""
+        return self._table.facts.get("index")
+
+    def save(self, family: str, members: DataFrame, complements: DataFrame | None = None) -> DataFrame:
+        """Replace a whole family by rows of ``audience`` and ``resp_id``, each saved as ``<family>/<audience>``.
+
+        ``complements`` adds audiences that take no room: an ``audience``, the one that it lies ``within``,
+        and the part of that one which it is ``without``. Returns the members as saved, under their short names.
+        """
+
+        def in_family(frame: DataFrame, *columns: str) -> DataFrame:
+            return frame.withColumns({name: joined_label(F.lit(family), name) for name in columns})
 
-    def save(self, members: DataFrame) -> DataFrame:
-        """Save rows of ``audience`` and ``resp_id``, replacing audiences of the same names. Returns them as saved."""
-        return self._table.replace(members)
+        rows = checkpoint(in_family(members.select("audience", "resp_id"), "audience"))
+        parts = rows.groupBy("audience").agg(F.count("*").alias("members"))
+        if complements is not None:
+            named = in_family(complements, "audience", "within", "without")
+            sized = named.join(parts.toDF("within", "whole"), "within")
+            sized = sized.join(parts.toDF("without", "part"), "without", "left")
+            parts = stack([parts, sized.withColumn("members", F.col("whole") - or_zero("part"))])
+        saved = self._table.replace(rows, parts.withColumn("family", F.lit(family)), dropping=F.col("family") == family)
+        return saved.withColumn("audience", F.substr("audience", F.lit(len(family) + 2)))
 
     def members(self, name: str) -> DataFrame:
         named = F.col("audience") == name
-        if self._table.parts().where(named).isEmpty():
+        entry = self._table.parts().where(named).first()
+        if entry is None:
             raise RequestError(f"there is no saved audience {name!r} in {self._table.root}")
-        return self._table.read().where(named).select("resp_id")
+        if entry.within is not None:
+            return self.members(entry.within).join(self.members(entry.without), "resp_id", "left_anti")
+        return self._table.read(named).select("resp_id")
 
     def listing(self) -> DataFrame:
-        return self._table.read().groupBy("audience").agg(F.count("*").alias("members"))
+        return self._table.parts().select("audience", "members")
 
-    def names(self) -> list[str]:
-        return sorted(row.audience for row in collect_bounded(self._table.parts(), MAX_AUDIENCES, "saved audiences"))
+    def delete(self, names: Sequence[str] = (), families: Sequence[str] = ()) -> None:
+        """An audience that another one is defined by can only go together with that one."""
+        if names or families:
+            self._delete(F.col("audience").isin(list(names)) | F.col("family").isin(list(families)))
 
-    def delete(self, names: Sequence[str]) -> None:
-        if names:
-            self._table.delete(F.col("audience").isin(list(names)))
-            self._table.vacuum()
+    def _delete(self, chosen: Column) -> None:
+        parts = self._table.parts()
+        needed = parts.where(~chosen).selectExpr("audience AS user", "explode(array(within, without)) AS audience")
+        if clash := needed.join(parts.where(chosen), "audience", "left_semi").first():
+            raise RequestError(f"the audience {clash.user} is defined by {clash.audience}; delete both or neither")
+        self._table.delete(parts.where(chosen))
+        self._table.vacuum()

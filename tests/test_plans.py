@@ -6,12 +6,15 @@ import pytest
 
 from panelwright.functions.dates import Days
 from panelwright.operators.online.contacts import WebScope
+from panelwright.operators.tv import airing_ratings, exposure
 from panelwright.operators.tv.viewing import TvScope, thinned
 from panelwright.registry import all_jobs
 from panelwright.sources import storage
 from tests.compare import assert_same_rows
 
 JOBS = all_jobs()
+# These reports have a cell for every two objects of their already aggregated axes.
+MATRICES = {"tv_duplication", "ad_media_combined_reach", "tv_viewer_cohort_followup"}
 MARCH = Days([("2024-03-01", "2024-03-31")])
 
 
@@ -40,7 +43,26 @@ def plan_of(planned, capsys):
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if hasattr(job, "plan")])
 def test_no_job_needs_a_nested_loop_or_row_by_row_python(default_plans, capsys, name):
     default_plans[name].result().explain()
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert set(re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)) <= (
+        {"NestedLoopJoin"} if name in MATRICES else set()
+    )
+    assert not re.search(r"keys=\[\], functions=\[(partial_)?collect_", plan) or name == "search_input_check"
+
+
+@pytest.mark.parametrize("job", ["tv_nbd_reach", "tv_break_totals", "tv_break_reach_curve"])
+def test_viewing_meets_the_airings_once(planned, monkeypatch, job):
+    joins, join = [], exposure.overlaps
+    for module in (exposure, airing_ratings):
+        monkeypatch.setattr(module, "overlaps", lambda *given: joins.append(1) or join(*given))
+    planned(job)
+    assert len(joins) == 1
+
+
+@pytest.mark.parametrize("job", ["survey_pooled_brand_reach", "survey_response_matrix"])
+def test_projects_and_questions_reach_every_scan_of_answers(plan_of, job):
+    scans = re.findall(r"survey_answer.parquet\]\nPushedFilters: (.*)", plan_of(job))
+    assert scans and all("In(project_id" in scan and re.search(r"(In|EqualTo)\(property_id", scan) for scan in scans)
 
 
 def test_filters_and_column_choices_reach_the_scans(plan_of):
