@@ -8,55 +8,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
+from panelwright.functions.bands import parse_bands
 from panelwright.functions.dates import CALENDAR_FIELDS, Days, calendar_field
-from panelwright.functions.numbers import margin, percent, ratio, sum_where, thousands
+from panelwright.functions.numbers import margin, sum_where
 from panelwright.functions.predicates import Predicate, all_of, among
+from panelwright.operators.audience import Statistics, person_periods
 from panelwright.operators.filters import checked_where
 from panelwright.operators.joins import attach_totals
 from panelwright.operators.online.contacts import CONTACT_ATTRIBUTES, OBJECT_ATTRIBUTES, Web, catalogued
+from panelwright.operators.panel import GRAINS
 
 AREA_TYPES = ("campaign", "network")
 HIT_ATTRIBUTES = ("tag_name", "partner", "area_type", "country", "province", "city", "device", "usetype")
 COUNTER_SLICES = ("research_date", *CALENDAR_FIELDS, *OBJECT_ATTRIBUTES["ad"], *HIT_ATTRIBUTES)
 
+MONITORING_STATISTICS = {
+    "ots_000": "ots / 1000",
+    "sov_per": "try_divide(100 * ots, all_ots)",
+    "reach_000": "reach / 1000",
+    "reach_per": "try_divide(100 * reach, population)",
+    "frequency": "try_divide(ots, reach)",
+    "days_on_air": "days_on_air",
+    "grp": "try_divide(100 * ots, population)",
+    "sample_n": "visitors",
+}
+
 
 @dataclass(frozen=True)
 class MonitoringRequest:
-    """Advertising pressure by levels of the ad tree. Share of voice is taken within the other ``slices``."""
+    """Advertising pressure by levels of the ad tree. Share of voice is taken within the other ``slices``.
 
-    slices: Sequence[str] = ("usetype", "advertiser", "brand")
+    ``grains`` adds the slices ``grain`` and ``period_start``, each period resting on its own base day.
+    Each of the contact ``bands`` offers a reach of its own, such as ``reach_2_4_000``.
+    """
 
-    statistics: ClassVar = ("ots_000", "sov_per", "reach_000", "reach_per", "frequency", "days_on_air")
+    slices: Sequence[str] = ("usetype", "advertiser", "brand")
+    statistics: Sequence[str] = ("ots_000", "sov_per", "reach_000", "reach_per", "frequency", "days_on_air")
+    grains: Sequence[str] = ()
+    bands: Sequence[str] = ()
+    audience: Predicate = None
 
     def __post_init__(self) -> None:
         require_known("slice", self.slices, [*OBJECT_ATTRIBUTES["ad"], *CONTACT_ATTRIBUTES["ad"]])
+        require_known("grain", self.grains, GRAINS)
+        Statistics.choose(self.statistics, self.available())
+
+    def available(self) -> dict[str, str]:
+        statistics = dict(MONITORING_STATISTICS)
+        for band in parse_bands(self.bands):
+            statistics[f"reach_{band.slug}_000"] = f"reach_{band.slug} / 1000"
+            statistics[f"reach_{band.slug}_per"] = f"try_divide(100 * reach_{band.slug}, population)"
+        return statistics
 
 
 def monitoring_report(web: Web, request: MonitoringRequest) -> DataFrame:
-    """A person's dates are spread out again to count a cell's days on air; their weight counts only once."""
-    cell = list(request.slices)
-    once = F.col("position") == 0
+    """To count a cell's days on air, a person's dates are spread out again; their weight counts only once."""
+    statistics = Statistics.choose(request.statistics, request.available())
+    periods = web.panel.periods(dict.fromkeys(request.grains or ["whole"]))
+    period, cell = ["grain", "period_start"], list(request.slices)
+    dates = F.collect_list("research_date") if "days_on_air" in statistics.inputs else F.array(F.lit(0))
+    amounts = {"contacts": F.sum("contacts"), "dates": dates}
+    people = person_periods(web.visits("ad", cell, counted=True), web.panel, periods, cell, amounts)
+
+    measures = {"visitors": "1", "reach": "weight", "ots": "weight * contacts"}
+    measures |= {f"reach_{band.slug}": f"if({band.sql('contacts')}, weight, 0)" for band in parse_bands(request.bands)}
     sums = (
-        web.panel.present_by_person(web.visits("ad", cell, counted=True))
-        .groupBy("resp_id", *cell)
-        .agg(F.sum("contacts").alias("contacts"), F.collect_list("research_date").alias("dates"))
-        .join(web.panel.base(), "resp_id")
-        .select(*cell, "weight", "contacts", F.posexplode("dates").alias("position", "on_air"))
-        .groupBy(*cell, "on_air")
-        .agg(sum_where(once, "weight").alias("reach"), sum_where(once, F.expr("weight * contacts")).alias("ots"))
-        .groupBy(*cell)
-        .agg(F.sum("reach").alias("reach"), F.sum("ots").alias("ots"), F.count("*").alias("days_on_air"))
-    )
-    market = [name for name in cell if name in CONTACT_ATTRIBUTES["ad"]]
-    return attach_totals(sums, web.panel.base().agg(F.sum("weight").alias("population"))).select(
-        *cell,
-        thousands("ots").alias("ots_000"),
-        percent("ots", margin("ots", *market)).alias("sov_per"),
-        thousands("reach").alias("reach_000"),
-        percent("reach", "population").alias("reach_per"),
-        ratio("ots", "reach").alias("frequency"),
-        "days_on_air",
+        checked_where(people, request.audience)
+        .select(*period, *cell, "weight", "contacts", F.posexplode("dates").alias("position", "on_air"))
+        .groupBy(*period, *cell, "on_air")
+        .agg(*[sum_where(F.col("position") == 0, F.expr(measure)).alias(name) for name, measure in measures.items()])
+        .groupBy(*period, *cell)
+        .agg(*[F.sum(name).alias(name) for name in measures], F.count("*").alias("days_on_air"))
+        .withColumn("all_ots", margin("ots", *period, *[name for name in cell if name in CONTACT_ATTRIBUTES["ad"]]))
     )
+    if "population" in statistics.inputs:
+        everyone = checked_where(web.panel.people_of(periods), request.audience)
+        sums = attach_totals(sums, everyone.groupBy(*period).agg(F.sum("weight").alias("population")), period)
+    dated = sums.withColumn("period_start", F.when(F.col("grain") != "whole", F.col("period_start")))
+    return dated.select(*(period if request.grains else []), *cell, *statistics.columns())
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from panelwright.operators.audience import (
     shown_cells,
     with_total_cell,
 )
-from panelwright.operators.filters import checked_where, require_valid, with_labels
+from panelwright.operators.filters import checked_where, labels_from_bits, require_valid, with_label_bits
 from panelwright.operators.online.contacts import (
     OBJECT_ATTRIBUTES,
     Web,
@@ -51,7 +51,7 @@ class _Measurement:
         self.needed = self.statistics.inputs
         self.with_total = request.total_row or self.statistics.use_totals
 
-        sets = {"use_set": request.use_sets, "object_group": request.object_groups}
+        sets = {**request.contact_sets(), "object_group": request.object_groups}
         self.named = [column for column, groups in sets.items() if groups]
         cut = request.breakdown()
         self.cut = replace(cut, media=[*cut.media, *self.named, "is_total"])
@@ -82,25 +82,27 @@ class _Measurement:
 
     def _activity(self, partitioning: Sequence[str]) -> DataFrame:
         """One row per person, day and report cell. Contacts shrink before they are repeated for several cells."""
-        cell, use_sets, lists = self.cut.media, self.request.use_sets, self._object_lists()
+        cell, sets, lists = self.cut.media, self.request.contact_sets(), self._object_lists()
         counted = bool(self.session_bands or self.uses & {"contacts", "seconds"})
         keep = "resource_name IS NOT NULL" if "resource_name" in cell else None
         contacts = self.web.contacts(self.request.side, counted=counted, keep=keep, others=self.with_total)
         for members in self.request.object_groups.values():
             require_valid(contacts, members)
 
-        detail = [name for name in cell if name not in ("use_set", "is_total")]
-        if not (self.with_total or lists or use_sets or self.session_bands):
+        detail = [name for name in cell if name not in (*sets, "is_total")]
+        if not (self.with_total or lists or sets or self.session_bands):
             return self._of_seed(daily_visits(contacts, detail)).withColumn("is_total", F.lit(False))
 
-        detail = list(dict.fromkeys([*detail, "selected", *(["usetype"] if use_sets else [])]))
+        detail = [*detail, "selected", *sets]
+        for column, groups in sets.items():
+            contacts = with_label_bits(contacts, column, groups)
         slots = [gap_slot()] if self.session_bands else []
         visits = daily_visits(contacts.withColumns(lists), [*detail, *slots], *time_span()).repartition(*partitioning)
         cells = with_total_cell(self._of_seed(visits), self.objects, "selected", F.lit(self.with_total))
         for name in lists:
             cells = cells.withColumn(name, F.explode_outer(name)).where(f"is_total OR {name} IS NOT NULL")
-        if use_sets:
-            cells = with_labels(cells, "use_set", use_sets)
+        for column, groups in sets.items():
+            cells = labels_from_bits(cells, column, groups)
         if self.session_bands:
             cells = merge_sessions(cells, [*PERSON_DAY, *cell])
         sessions = [F.count_if(band.holds("seconds")).alias(name) for name, band in self.session_bands.items()]

@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import functions as F
+
 from panelwright.errors import RequestError, require_known
 from panelwright.functions.bands import Band, parse_bands
 from panelwright.functions.predicates import NamedPredicates, Predicate
@@ -80,7 +82,7 @@ class WebRequest:
     """A report on the ``media`` or ``ad`` side, with a row for every cell that has contacts.
 
     ``slices`` are attributes of objects, contacts, people or dates; products without a resource are
-    left out of a report by resource. ``audiences``, ``geographies``, ``use_sets`` and
+    left out of a report by resource. ``audiences``, ``geographies``, ``use_sets``, ``hour_groups`` and
     ``object_groups`` add named slices that may overlap. Affinities compare ``target`` with the
     scope's panel. ``seed`` keeps only the users of some products. ``scales`` offers statistics per
     band, such as ``contacts_3_plus_reach_000`` for ``{"contacts": ["3+"]}``. ``total_row`` adds the
@@ -94,6 +96,7 @@ class WebRequest:
     audiences: NamedPredicates = field(default_factory=dict)
     geographies: NamedPredicates = field(default_factory=dict)
     use_sets: NamedPredicates = field(default_factory=dict)
+    hour_groups: Mapping[str, Sequence[int]] = field(default_factory=dict)
     object_groups: NamedPredicates = field(default_factory=dict)
     scales: Mapping[str, Sequence[str]] = field(default_factory=dict)
     seed: Predicate = None
@@ -102,6 +105,7 @@ class WebRequest:
     def __post_init__(self) -> None:
         require_known("side", [self.side], OBJECT_ATTRIBUTES)
         require_known("scale", self.scales, SCALES)
+        require_known("hour", [hour for hours in self.hour_groups.values() for hour in hours], range(24))
         if any(name.startswith("exclusive_use") for name in self.statistics) and "usetype" not in self.slices:
             raise RequestError("exclusive use needs the slice usetype")
         Statistics.choose(self.statistics, self.available())
@@ -112,6 +116,11 @@ class WebRequest:
         groups = {"audience": self.audiences, "geography": self.geographies}
         return Breakdown.of_slices(self.slices, media, groups, target=self.target)
 
+    def contact_sets(self) -> dict[str, NamedPredicates]:
+        """The named slices that group contacts by how or when they were made."""
+        hours = {name: F.col("day_hour").isin(list(own)) for name, own in self.hour_groups.items()}
+        return {column: sets for column, sets in (("use_set", self.use_sets), ("hour_group", hours)) if sets}
+
     def bands(self) -> list[tuple[str, Band]]:
         return [(scale, band) for scale, labels in self.scales.items() for band in parse_bands(labels)]
 

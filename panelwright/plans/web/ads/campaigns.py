@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.functions.bands import parse_bands
-from panelwright.functions.predicates import NamedPredicates
+from panelwright.functions.bands import band_columns, parse_bands
+from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.online.advertising import MonitoringRequest, monitoring_report
 from panelwright.operators.online.contacts import WebScope
 from panelwright.operators.online.duplication import (
@@ -85,3 +85,21 @@ def ad_monitoring(
 ) -> DataFrame:
     """Monitor advertisers and brands: contacts, share of voice, reach, frequency and days on air."""
     return monitoring_report(open_web(spark, data_dir, scope), MonitoringRequest(slices))
+
+
+@published
+def ad_monitoring_frequency(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: WebScope = WebScope(),
+    audience: Predicate = None,
+    grains: Sequence[str] = ("week", "month", "whole"),
+    slices: Sequence[str] = ("advertiser", "brand"),
+    statistics: Sequence[str] = ("ots_000", "sov_per", "reach_000", "frequency"),
+    bands: Sequence[str] = ("2-4", "5-10"),
+) -> DataFrame:
+    """Follow brands by week, month and whole period: share of voice, reach, and reach per band of contacts."""
+    banded = band_columns({"reach_000": "reach_{}_000"}, bands)
+    request = MonitoringRequest(slices, [*statistics, *banded], grains, bands, audience)
+    return monitoring_report(open_web(spark, data_dir, scope), request)

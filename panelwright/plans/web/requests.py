@@ -22,12 +22,12 @@ from panelwright.operators.online.duplication import (
 )
 from panelwright.operators.online.reports import web_report
 from panelwright.operators.online.request import WebRequest
-from panelwright.plans.inputs import open_web
+from panelwright.plans.inputs import WEB_TABLES, open_web
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.reports import Report, published
 from panelwright.sources.storage import job_folder
-from panelwright.sources.tables import read_table
+from panelwright.sources.tables import read_table, tables_version
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -71,7 +71,7 @@ def web_report_request(
     """Run named requests for audience, duplication, monitoring or counter reports, and export a sheet for each.
 
     Requests are checked against the available attributes and statistics when they are made. Results
-    are kept in ``progress``, and a run with the same folder does only those that are missing.
+    are kept in ``progress``, and a run with the same folder does only those that are missing or out of date.
     """
 
     def build(request: OnlineRequest) -> DataFrame:
@@ -87,4 +87,5 @@ def web_report_request(
             return monitoring_report(web, request.monitoring)
         return media_and_ads_report(web, request.media_and_ads)
 
-    return run_pack(requests, build, job_folder(spark, progress, "web-requests"), {"data_dir": data_dir}, text_format)
+    inputs = {"data_dir": data_dir, "tables": progress and tables_version(spark, data_dir, WEB_TABLES)}
+    return run_pack(requests, build, job_folder(spark, progress, "web-requests"), inputs, text_format)

@@ -1,12 +1,16 @@
 """How many people web resources reach: overall, over time, and up the media tree."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.errors import require_known
+from panelwright.errors import RequestError, require_known
+from panelwright.functions.dates import TIME_ATTRIBUTES, Days
 from panelwright.functions.numbers import percent, ratio, thousands
+from panelwright.functions.predicates import NamedPredicates
 from panelwright.operators.audience import person_periods
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.online.contacts import Web, WebScope, catalogued, distinct_themes, regrouped, visit_amounts
@@ -18,11 +22,12 @@ from panelwright.operators.reshape import each_level
 from panelwright.plans.inputs import open_web
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.part_table import PartTable
-from panelwright.sources.reports import publishable, published
-from panelwright.sources.storage import checkpoint, job_folder
+from panelwright.sources.reports import conditions_text, publishable, published
+from panelwright.sources.storage import StoragePath, checkpoint, job_folder
 
 AUDIENCE_FIGURES = ("reach_000", "reach_per", "sample_n", "ots_000", "frequency", "grp", "adr_000", "adr_per")
 CALENDAR_GRAINS = ("day", "week", "month")
+HOUR_GROUPS = {"NIGHT": tuple(range(1, 7)), "DAYTIME": tuple(range(6, 24)), "LUNCH": (13,), "ALL_DAY": tuple(range(24))}
 SUMMARY_SCHEMA = (
     "research_date date, resource_name string, ots double, sample array<struct<person: bigint, weight: double>>"
 )
@@ -43,6 +48,29 @@ def web_hourly_reach(spark: SparkSession, data_dir: str, *, scope: WebScope = We
     return web_report(open_web(spark, data_dir, scope), request).drop("is_total")
 
 
+@published
+def web_hour_group_reach(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: WebScope = WebScope(),
+    hour_groups: Mapping[str, Sequence[int]] = HOUR_GROUPS,
+    audiences: NamedPredicates | None = None,
+    date_slice: str | None = None,
+) -> DataFrame:
+    """Give reach in named groups of hours, which may overlap, per resource and (without one) for the whole internet."""
+    dates = [date_slice] if date_slice else []
+    require_known("date slice", dates, TIME_ATTRIBUTES)
+    request = WebRequest(
+        ["reach_000", "reach_per", "adr_000"],
+        [*dates, "resource_name"],
+        audiences=audiences or {},
+        hour_groups=hour_groups,
+        total_row=True,
+    )
+    return web_report(open_web(spark, data_dir, scope), request).drop("is_total")
+
+
 @published
 def web_audience_dynamics(
     spark: SparkSession, data_dir: str, *, scope: WebScope = WebScope(), grains: Sequence[str] = CALENDAR_GRAINS
@@ -111,16 +139,18 @@ def web_reach_estimate(
 ) -> DataFrame:
     """Store a small summary per day and resource, and estimate monthly and overall reach from those alone.
 
-    Days added to a store in later runs must share its base day (``scope.base_date``), so that a
-    person keeps one weight. :func:`reach_from_summaries` answers for any other span.
+    A store remembers the base day and the filters of its first run, so that a person keeps one weight.
+    Later runs add or replace days on that basis, and any other is rejected.
+    :func:`reach_from_summaries` answers for any other span.
     """
-    web = open_web(spark, data_dir, scope)
+    folder = job_folder(spark, summary_store, "reach-summaries")
+    web = _on_stored_basis(folder / "basis.json", data_dir, scope)
     day = ["research_date", "resource_name"]
     visits = web.panel.present_by_person(_resource_visits(web)).join(web.panel.base(), "resp_id")
     visitors = checkpoint(visits.select(*day, "resp_id", "weight", "contacts"))
     contacts = visitors.groupBy(*day).agg(F.expr("sum(weight * contacts) AS ots"))
-    store = PartTable(job_folder(spark, summary_store, "reach-summaries"), SUMMARY_SCHEMA, ["research_date"])
-    store.replace(summarise(visitors, day).join(contacts, day))
+    store = PartTable(folder, SUMMARY_SCHEMA, ["research_date"])
+    store.replace(summarise(visitors, day).join(contacts, day), dropping=F.col("research_date").isin(web.panel.dates))
     periods = F.array(F.date_format("research_date", "yyyy-MM"), F.lit("ALL"))
     summaries = store.read().withColumn("period_label", F.explode(periods))
     return reach_from_summaries(summaries, ["resource_name", "period_label"])
@@ -133,6 +163,19 @@ def reach_from_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame
     return estimates.select(*keys, "ots_000", thousands("reach").alias("reach_000"))
 
 
+def _on_stored_basis(record: StoragePath, data_dir: str, scope: WebScope) -> Web:
+    stored = record.read_text() if record.exists() else None
+    if stored and not scope.base_date:
+        scope = replace(scope, base_date=json.loads(stored)["base_date"])
+    web = open_web(record.spark, data_dir, scope)
+    basis = conditions_text(replace(scope, days=Days(), base_date=web.panel.base_date), indent=None)
+    if stored and stored != basis:
+        raise RequestError(f"the stored summaries rest on {stored} and cannot be continued on {basis}")
+    if web.panel.base_date and not stored:
+        record.write_text(basis)
+    return web
+
+
 def _resource_visits(web: Web) -> DataFrame:
     return web.visits("media", ["resource_name"], counted=True, keep="resource_name IS NOT NULL")
 

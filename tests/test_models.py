@@ -6,10 +6,14 @@ import pytest
 from pytest import approx
 
 from panelwright.definitions import with_shared_tables
+from panelwright.errors import RequestError
+from panelwright.functions.dates import Days
+from panelwright.operators.online.contacts import WebScope
 from panelwright.plans.tv.airings.campaigns import tv_campaign_frequency, tv_nbd_frequency_model, tv_nbd_reach
 from panelwright.plans.tv.cohorts.selection import tv_viewer_tier_limits
+from panelwright.plans.tv.timebands.reach import tv_timeband_nbd_reach
 from panelwright.plans.web.sites.reach import web_audience, web_reach_estimate
-from tests.compare import duckdb_over
+from tests.compare import assert_same_rows, duckdb_over
 from tests.evening import FIRST_DAY, write_evening
 from tests.tables import by_key
 
@@ -79,6 +83,29 @@ def test_corrected_reach_per_band(spark, rough_dir, moments):
         assert (row.model_name, row.reach_per) == ("nbd" if shape else "poisson", approx(100 * expected, abs=1e-7))
 
 
+def test_corrected_channel_reach(spark, rough_dir):
+    statement = """
+        SELECT channel_id, sum(n * weight) / max(size), 1 - sum(weight) / max(size), sum(delivered), max(size)
+        FROM (
+            SELECT channel_id, resp_id, count(*) AS n, sum(weight / population) AS delivered
+            FROM watched JOIN (SELECT research_date, sum(weight) AS population FROM panel_day GROUP BY 1)
+                USING (research_date)
+            WHERE seconds >= 60 GROUP BY ALL
+        )
+        LEFT JOIN (SELECT *, sum(weight) OVER () AS size FROM base) USING (resp_id)
+        GROUP BY ALL HAVING count(weight) > 0
+    """
+    channels = exact(tv_campaign_frequency, statement, rough_dir)
+    result = by_key(tv_timeband_nbd_reach(spark, rough_dir), "channel_id")
+    assert len(result) == len(channels)
+    for channel_id, mean, zeros, delivered, size in channels:
+        zeros = round(zeros, 12)
+        shape = solve_shape(mean, zeros)
+        reached = 1 - (chance_of(0, delivered, shape) if shape else zeros ** (delivered / mean))
+        expected = (100 * (1 - zeros), shape, 100 * reached, reached * size / 1000)
+        assert list(result[channel_id])[1:] == [value and approx(value, rel=1e-8) for value in expected]
+
+
 def test_a_stable_panel_needs_no_correction(spark, tmp_path):
     (row,) = tv_nbd_reach(spark, write_evening(tmp_path), scope=FIRST_DAY).collect()
     assert (row.raw_reach_per, row.grp, row.nbd_reach_per) == approx((20, 30, 20))
@@ -113,3 +140,16 @@ def test_reach_from_summaries(spark, rough_dir):
     assert set(estimates) == set(expected)
     for key, (ots, reach) in expected.items():
         assert (estimates[key].ots_000, estimates[key].reach_000) == (approx(ots), approx(reach, rel=0.05))
+
+
+def test_summaries_stored_month_by_month_equal_one_run(spark, rough_dir, tmp_path):
+    def estimate(**scope):
+        return web_reach_estimate(spark, rough_dir, scope=WebScope(**scope), summary_store=str(tmp_path))
+
+    estimate(days=Days([("2024-03-01", "2024-03-31")]))
+    both = estimate(days=Days([("2024-04-01", "2024-04-30")]))
+    at_once = web_reach_estimate(spark, rough_dir, scope=WebScope(base_date="2024-03-16"))
+    assert_same_rows(both.collect(), at_once.collect())
+    for other_basis in ({"base_date": "2024-04-15"}, {"use_types": [1]}):
+        with pytest.raises(RequestError, match="cannot be continued"):
+            estimate(**other_basis)
