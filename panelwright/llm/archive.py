@@ -28,7 +28,7 @@ class WebArchive:
 
     @property
     def headers(self) -> DataFrame:
-        """``file`` and ``position`` say where a record came from. Without ``has_body`` it only refers to its payload."""
+        """``file`` and ``position`` are a record's origin. Without ``has_body`` it only refers to its payload."""
         schema = "file string, position long, header binary, digest string, has_body boolean"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/headers")
 
@@ -117,9 +117,10 @@ def archive_records(records: DataFrame, folder: str | None = None) -> WebArchive
     """
     digest = F.sha2("body", 256).alias("digest")
     is_reference = header_field(F.col("header"), "WARC-Type").eqNullSafe("revisit") & (F.length("body") == 0)
+    has_body = (~is_reference).alias("has_body")
     declared = header_field(F.col("header"), "WARC-Payload-Digest").alias("declared")
     with workspace(records.sparkSession) as keep:
-        headers = keep(records.select("file", "position", "header", digest, (~is_reference).alias("has_body"), declared))
+        headers = keep(records.select("file", "position", "header", digest, has_body, declared))
         whole = headers.where("has_body")
         meanings = keep(
             whole.groupBy("declared").agg(F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest"))

@@ -5,7 +5,7 @@ that scale into grades: P(grade above the k-th) = sigmoid(score - threshold k).
 classifiers per grade, the probabilities cannot cross, and every rating teaches the same weights.
 """
 
-import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +23,6 @@ BATCH_ROWS = 32
 LEARNING_RATE = 0.5
 MIN_STEPS = 1000
 
-_PUNCTUATION = "".join(char for char in map(chr, range(33, 127)) if re.match(r"[\W_]", char))
-
 
 @dataclass(frozen=True)
 class GradeModel:
@@ -105,10 +103,11 @@ def _features(texts: pa.Array, bits: int) -> tuple[Tokens, np.ndarray]:
     """
     words, vocabulary = split_words(texts)
     owners, n_words = words.owners, np.maximum(words.counts, 1)
-    stems = pc.utf8_trim(vocabulary, _PUNCTUATION)
+    stems = pc.utf8_trim(vocabulary, string.punctuation)
     stem_chars, all_chars = (pc.utf8_length(strings).to_numpy() for strings in (stems, vocabulary))
     is_upper, is_alpha = (test(stems).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_upper, pc.utf8_is_alpha))
-    shapes = ((np.minimum((stem_chars + 3) // 4, 6) * 4 + np.minimum(all_chars - stem_chars, 3)) * 2 + is_upper) * 2 + is_alpha
+    traits = ((stem_chars + 3) // 4, all_chars - stem_chars, is_upper, is_alpha)
+    shapes = np.ravel_multi_index(traits, (7, 4, 2, 2), mode="clip")
 
     pairs = Tokens(scrambled(owners * len(vocabulary) + words.values), words.counts).ngrams(2)
     codes = pa.array(pairs.values).dictionary_encode().indices.to_numpy()
@@ -120,7 +119,7 @@ def _features(texts: pa.Array, bits: int) -> tuple[Tokens, np.ndarray]:
 
     every_text = np.arange(len(texts))
     present = pc.unique(cells(owners, 0, string_hashes(pc.utf8_lower(stems))[words.values])).to_numpy()
-    shaped, shape_counts = (part.to_numpy() for part in pc.value_counts(cells(owners, 1, shapes[words.values])).flatten())
+    shaped, shape_counts = map(np.asarray, pc.value_counts(cells(owners, 1, shapes[words.values])).flatten())
     families = [
         (present, np.ones(len(present))),
         (shaped, 10 * shape_counts / np.maximum(n_words[shaped >> bits], 20)),

@@ -7,7 +7,7 @@ n-grams' 64-bit hashes, with a probability and a back-off weight for each.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +59,8 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 5, unit: str = "characters
         raise RequestError("the order must be 2 or more")
     texts = docs.select(language_key().alias("language"), "text")
     with workspace(docs.sparkSession) as keep:
-        partial = texts.mapInArrow(lambda batches: _count(batches, order, unit), "language long, gram array<long>, n long")
-        longest = keep(partial.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+        tallies = texts.mapInArrow(partial(_count, order=order, unit=unit), "language long, gram array<long>, n long")
+        longest = keep(tallies.groupBy("language", "gram").agg(F.sum("n").alias("n")))
         counts = keep(_keyed(longest.union(_continuation_counts(longest, order)), order))
         discounts = broadcast_if_small(keep(_discounts(counts)))
         discount = F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))

@@ -62,7 +62,8 @@ def train_language_filters(
         counts = keep(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         totals = collect_bounded(counts.groupBy("lang").agg(F.sum("n").alias("total")), MAX_LANGUAGES, "languages")
         totals.sort(key=lambda row: (-row.total, row.lang))
-        numbered = spark.createDataFrame([(bit, *row) for bit, row in enumerate(totals)], "bit int, lang string, total long")
+        bits = [(bit, *row) for bit, row in enumerate(totals)]
+        numbered = spark.createDataFrame(bits, "bit int, lang string, total long")
         probes = _probes(F.col("gram").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("gram", 32), slots)
         filled = (
             counts.join(broadcast_if_small(numbered, len(totals)), "lang")
@@ -115,7 +116,8 @@ def _predictor(docs: DataFrame, filters: LanguageFilters):
         hits, n_grams = _popcounts(letters, orders, shared_masks.value)
         shares = (hits[:, : len(chance)] / np.maximum(n_grams, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
         shares = np.column_stack([shares.clip(0, 1), np.zeros(len(texts))])
-        return {"lang_pred": names[np.where(letters.counts > 0, shares.argmax(axis=1), -1)], "score": shares.max(axis=1)}
+        best = np.where(letters.counts > 0, shares.argmax(axis=1), -1)
+        return {"lang_pred": names[best], "score": shares.max(axis=1)}
 
     return per_text(predict, "lang_pred string, score double")
 
@@ -163,4 +165,5 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> I
             table = pa.Table.from_struct_array(pa.concat_arrays(tallies))
             sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             grams = scrambled(sums["values"].to_numpy()).view(np.int64)
-            yield pa.record_batch([pa.repeat(lang, len(grams)), grams, sums["counts_sum"].to_numpy()], ["lang", "gram", "n"])
+            counted = pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": sums["counts_sum"]})
+            yield from counted.to_batches()

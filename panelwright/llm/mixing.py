@@ -42,7 +42,7 @@ def cycled_weights(cycle: Sequence[float]) -> Weigh:
     """Deal the weights of ``cycle`` to the sources in code point order, null last, again and again."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = running_totals(sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], {"rank": F.lit(1)})
+        ranked = running_totals(sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], {"rank": 1})
         turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
         return ranked.select(*sources.columns, F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
@@ -71,7 +71,8 @@ def plan_mix(docs: DataFrame, weigh: Weigh, budgets: Sequence[float] = (1.0,), *
 def mix_sources(docs: DataFrame, weigh: Weigh, budget: float = 1.0, **options) -> DataFrame:
     """The mix itself: every row, unchanged, as often as :func:`plan_mix` takes it."""
     decided, decisions = _decide(docs, weigh, [budget], **options)
-    return decided.withColumn(decisions, F.explode(F.array_repeat(F.lit(0), F.col(decisions).copies[0]))).drop(decisions)
+    copies = F.array_repeat(F.lit(0), F.col(decisions).copies[0])
+    return decided.withColumn(decisions, F.explode(copies)).drop(decisions)
 
 
 def _decide(
@@ -116,7 +117,8 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: int, keep
     gives a level that is never too high, and one such supposition is true, so the level is their maximum.
     """
     weight = F.greatest(F.col("weight"), F.lit(0.0))
-    capped = sources.withColumns({"weight": weight, "cap": F.col("source_size") * (weight > 0).cast("int") * max_epochs})
+    cap = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
+    capped = sources.withColumns({"weight": weight, "cap": cap})
     sums = {"caps": "cap", "weights": "weight", "sizes": "source_size"}
     filling = running_totals(capped.withColumn("room", F.try_divide("cap", "weight")), ["room", "source"], sums)
     shares = F.lit([float(share) for share in budgets])

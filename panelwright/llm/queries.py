@@ -36,10 +36,11 @@ def shard_dimensions(size: Column) -> list[Column]:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with sources weighted 1, 2, 3 in turn."""
     docs = read_corpus(spark, data_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", word_count(docs.text).alias("size"), F.xxhash64("text").alias("hash")))
+    facts = {"size": word_count(docs.text), "hash": F.xxhash64("text")}
+    sized = stored(docs.withColumns(facts).select("doc_id", "source", *facts))
     mix = plan_mix(sized, SOURCE_WEIGHTS, size=F.col("size"), identity=["doc_id", "hash"])
     return mix.selectExpr(
-        "doc_id", "size", "source_size", "targets[0] AS target", "size * copies[0] AS taken", "copies[0] AS copies", "source"
+        "doc_id", "size", "source_size", "targets[0] AS target", "size * copies[0] AS taken", "copies[0] AS copies"
     )
 
 
@@ -128,7 +129,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     described = docs.withColumns(facts).select("doc_id", "lang", "source", *facts)
     size = F.col("size")
     sharded = assign_shards(described, shard_dimensions(size), shards=SHARDS, size=size, group=F.col("hash"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

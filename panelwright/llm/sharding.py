@@ -55,7 +55,8 @@ def assign_shards(
     with workspace(docs.sparkSession) as keep:
         identity = F.xxhash64(F.col("doc_id") if group is None else group).alias("group")
         rows = keep(docs.select(F.col(row).alias("row"), "doc_id", size.alias("size"), identity, point.alias("point")))
-        total, n_rows, *full_widths = rows.agg(F.zeroifnull(F.sum("size")), F.count("*"), *_widths(len(columns))).first()
+        summary = rows.agg(F.zeroifnull(F.sum("size")), F.count("*"), *_widths(len(columns)))
+        total, n_rows, *full_widths = summary.first()
         shards = shards or max(-(-total // target_bytes), 1)
 
         sizes = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
@@ -70,8 +71,8 @@ def assign_shards(
         for depth in range((shards - 1).bit_length()):
             units = keep(_split(units, full_widths, 1 << depth, keep))
 
-        placed = keep(rows.join(units.select("group", "piece", "shard"), ["group", "piece"]).select("row", "doc_id", "shard"))
-        numbered = running_totals(placed, ["doc_id", "row"], {"place": F.lit(1)}, per=["shard"])
+        placed = keep(rows.join(units.drop("doc_id"), ["group", "piece"]).select("row", "doc_id", "shard"))
+        numbered = running_totals(placed, ["doc_id", "row"], {"place": 1}, per=["shard"])
         slots = stored(numbered.select("row", "shard", (F.col("place") - 1).alias("slot")))
     return with_lookup(docs, broadcast_if_small(slots, n_rows), {"row": F.col(row)}).drop(row)
 
@@ -97,7 +98,7 @@ def _split(units: DataFrame, full_widths: Sequence[float], n_nodes: int, keep: K
     """Cut every node in two. A node is named by its first ``shard``, and is to become ``leaves`` shards."""
     relative = F.array(*[width / (full or 1.0) for width, full in zip(_widths(len(full_widths)), full_widths)])
     axes = keep(units.groupBy("shard").agg(F.array_position(relative, F.array_max(relative)).cast("int").alias("axis")))
-    along = units.join(broadcast_if_small(axes, n_nodes), "shard").withColumn("at", F.element_at("point", F.col("axis")))
+    along = units.join(broadcast_if_small(axes, n_nodes), "shard").selectExpr("*", "element_at(point, axis) AS at")
     summed = running_totals(along, ["at", "group", "doc_id", "piece"], {"bytes": "size"}, per=["shard"])
 
     low_leaves = F.shiftright("leaves", 1)

@@ -25,7 +25,7 @@ SYLLABLES = {
     "cc": "ва ло ми ре ту жи ны ще ка до пя".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("_work0", "_WORK1", "_key0", "_found0", "row", "node", "size", "draw", "digest", "block", "part", "language", "odd.name")
+CLASHING_NAMES = "_work0 _WORK1 _key0 _found0 row node size draw digest block part language odd.name".split()
 
 
 def prose(seed: int, n_words: int = 80, lang: str = "aa") -> str:

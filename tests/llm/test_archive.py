@@ -63,7 +63,7 @@ def test_records_are_well_formed_and_copies_revisit_the_smallest_id(archive):
 
 def test_exported_files_archive_to_the_same_records(spark, archive, tmp_path):
     write_warc_files(archive.records(), str(tmp_path / "warc"))
-    assert all(gzip.decompress(file.read_bytes())[:4] in (b"WARC", b"") for file in (tmp_path / "warc").glob("*.warc.gz"))
+    assert all(gzip.decompress(file.read_bytes())[:4] in (b"WARC", b"") for file in tmp_path.glob("warc/*.warc.gz"))
     again = archive_records(read_warc_files(spark, str(tmp_path / "warc" / "*.warc.gz")))
     columns = ["record", "payload"]
     assert sorted(again.records().select(columns).collect()) == sorted(archive.records().select(columns).collect())
@@ -98,7 +98,8 @@ def test_an_altered_payload_is_noticed_on_reading(spark, archive, tmp_path):
     archive.headers.write.parquet(str(tmp_path / "headers"))
     (tmp_path / "payloads").mkdir()
     digests = archive.payloads.toArrow()["digest"]
-    pq.write_table(pa.table({"digest": digests, "payload": [b"rot"] * len(digests)}), tmp_path / "payloads" / "0.parquet")
+    rotten = pa.table({"digest": digests, "payload": [b"rot"] * len(digests)})
+    pq.write_table(rotten, tmp_path / "payloads" / "0.parquet")
     with pytest.raises(PySparkException, match="lost or altered"):
         WebArchive(spark, str(tmp_path)).records().collect()
 

@@ -29,14 +29,16 @@ def test_hits_equal_comparing_every_window_in_one_pass_or_several(spark, automat
     chance = random.Random(3)
 
     def text(n_words):
-        return "".join(word + chance.choice([" ", ", ", "\n", "_"]) for word in chance.choices(["a", "A", "é", "É", "b7", "ab"], k=n_words))
+        words = chance.choices(["a", "A", "é", "É", "b7", "ab"], k=n_words)
+        return "".join(word + chance.choice([" ", ", ", "\n", "_"]) for word in words)
 
     items = [(at, text(chance.randint(3, 9))) for at in range(14)]
     items += [(2, text(5)), items[0], (None, "nobody's item"), (20, None), (21, "?!"), (22, "needle")]
     rows = [document(at, text(at % 40)) for at in range(150)] + [document(1, "Nobody's item")]
     rows += [row for row in odd_documents() if row[0] != 9005] + [document(2, "needles " * 20_000 + "needle")]
     docs = with_clashes(frame(spark, "documents", rows), "n_hit")
-    found = find_benchmark_passages(docs, frame(spark, "benchmark", items), window=4, automaton_bytes=automaton_bytes).collect()
+    benchmark = frame(spark, "benchmark", items)
+    found = find_benchmark_passages(docs, benchmark, window=4, automaton_bytes=automaton_bytes).collect()
     assert document_counts(found) == document_counts(rows) and clashes_survive(found)
     assert [(row.n_words, row.n_hit, row.item_ids) for row in found] == [
         compared_window_by_window(row.text, items, 4) for row in found
@@ -45,9 +47,11 @@ def test_hits_equal_comparing_every_window_in_one_pass_or_several(spark, automat
 
 
 def test_spans_point_into_the_original_text(spark):
-    items = frame(spark, "item_id string, question string, answer string", [("q1", "What is two plus two?", "It is four")])
+    item = ("q1", "What is two plus two?", "It is four")
+    items = frame(spark, "item_id string, question string, answer string", [item])
     text = f"{prose(1, 200_000)} 😀 Quiz: WHAT is two-plus-two?! Well... it\nis (four)."
-    found = find_benchmark_passages(frame(spark, "documents", [document(1, text)]), items, fields=["question", "answer"])
+    docs = frame(spark, "documents", [document(1, text)])
+    found = find_benchmark_passages(docs, items, fields=["question", "answer"])
     assert [text[span.start : span.end] for span in found.first().hit_spans] == ["WHAT is two-plus-two", "it\nis (four"]
 
 

@@ -50,11 +50,13 @@ CASES = {
         f"{ONE} {TWO} Day Level One 7",
     ),
     "wrappers named like furniture": (
-        f'<form><div class="has-sidebar"><div><h1>Flood</h1>{STORY}</div><div class="sidebar">{RANT}</div></div></form>',
+        f'<form><div class="has-sidebar"><div><h1>Flood</h1>{STORY}</div>'
+        f'<div class="sidebar">{RANT}</div></div></form>',
         f"Flood {ONE} {TWO}",
     ),
     "references, inline tags and white space": (
-        "<article><p>Fish &amp; <b>ch</b>ips,\n\t<a href=x>caf&eacute;</a> &#8364;5 &lt;b&gt;<br>next<!-- no --></article>",
+        "<article><p>Fish &amp; <b>ch</b>ips,\n\t<a href=x>caf&eacute;</a> &#8364;5 &lt;b&gt;"
+        "<br>next<!-- no --></article>",
         "Fish & chips, café €5 <b> next",
     ),
     "hidden parts": (

@@ -48,10 +48,12 @@ def test_the_gradients_are_those_of_the_likelihood():
     def loss(scores, thresholds):
         return -np.log(-np.diff(grading._tails(scores, thresholds))[np.arange(4), levels]).sum()
 
+    def slope(by_scores=0, by_thresholds=0):
+        return (loss(scores + 1e-7 * by_scores, thresholds + 1e-7 * by_thresholds) - loss(scores, thresholds)) / 1e-7
+
     by_score, by_threshold = grading._gradients(scores, thresholds, levels)
-    base, step = loss(scores, thresholds), 1e-7
-    assert by_score == pytest.approx([(loss(scores + step * axis, thresholds) - base) / step for axis in np.eye(4)], abs=1e-5)
-    assert by_threshold == pytest.approx([(loss(scores, thresholds + step * axis) - base) / step for axis in np.eye(3)], abs=1e-5)
+    assert by_score == pytest.approx([slope(by_scores=axis) for axis in np.eye(4)], abs=1e-5)
+    assert by_threshold == pytest.approx([slope(by_thresholds=axis) for axis in np.eye(3)], abs=1e-5)
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(training, monkeypatch):

@@ -45,7 +45,8 @@ def test_texts_without_letters_are_undetermined(spark, filters):
 
 
 def test_the_score_is_the_share_of_typical_ngrams(spark):
-    filters = train_language_filters(frame(spark, "documents", TRAINING), orders=[3], min_rate=0.002, min_relative_rate=0)
+    training = frame(spark, "documents", TRAINING)
+    filters = train_language_filters(training, orders=[3], min_rate=0.002, min_relative_rate=0)
     counts = Counter(gram for _, text, lang, *_ in TRAINING if lang == "cc" for gram in ngrams(text, 3))
     grams = ngrams(prose(777, 300, "cc"), 3)
     expected = sum(counts[gram] >= 0.002 * counts.total() for gram in grams) / len(grams)

@@ -40,7 +40,8 @@ def reshared(sizes, weights, budget):
 
 @pytest.fixture(scope="module")
 def planned(spark):
-    return plan_mix(with_clashes(frame(spark, "documents", ROWS), "copies"), cycled_weights([1, 2, 3]), BUDGETS).collect()
+    docs = with_clashes(frame(spark, "documents", ROWS), "copies")
+    return plan_mix(docs, cycled_weights([1, 2, 3]), BUDGETS).collect()
 
 
 @pytest.fixture(scope="module")

@@ -68,7 +68,9 @@ def test_both_ways_of_scoring_equal_the_textbook_model(spark, monkeypatch, unit,
     rows = [document(at, prose(at, 40, lang), lang) for at, lang in enumerate(["aa", "cc"] * 15)]
     rows += [row for row in odd_documents() if row[0] != 9005]
     unseen = [document(1, prose(70)), document(2, f"{prose(71, 5, 'cc')} ? {prose(72, 5)}"), document(3, "ka", "new")]
-    models = {lang: TextbookModel([split(row[1]) for row in rows if row[2] == lang], order) for lang in ("aa", "cc", None)}
+    models = {
+        lang: TextbookModel([split(row[1]) for row in rows if row[2] == lang], order) for lang in ("aa", "cc", None)
+    }
 
     model = train_kneser_ney(frame(spark, "documents", rows), order=order, unit=unit)
     docs = with_clashes(frame(spark, "documents", rows + unseen), "perplexity")
@@ -98,7 +100,7 @@ def test_base_rules_equal_plain_counting(spark):
     chance = random.Random(2)
     pieces = ["a ", "b ", "é😀 ", "\n", "\n", " \n", "\r\n", "#|", " ", "A "]
     rows = [document(at, "".join(chance.choices(pieces, k=at))) for at in range(200)] + odd_documents()
-    rows += [document(1, " ".join(map(str, [*range(25), *range(100, 100 + others), *range(25)]))) for others in (49, 50)]
+    rows += [document(1, " ".join(map(str, [*range(25), *range(100, last), *range(25)]))) for last in (149, 150)]
 
     def counted(text):
         words = words_of(text)

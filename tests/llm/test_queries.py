@@ -72,7 +72,8 @@ def test_held_out_languages_are_right(spark, sample_dir):
 
 
 def test_held_out_ratings_are_right(spark, sample_dir):
-    docs, labels = (queries.read_corpus(spark, str(Path(sample_dir).parent / "sf0.1"), name) for name in ("documents", "labels"))
+    larger = str(Path(sample_dir).parent / "sf0.1")
+    docs, labels = (queries.read_corpus(spark, larger, name) for name in ("documents", "labels"))
     ratings = labels.selectExpr("doc_id", "quality + 1 - toxic AS grade")
     model = fit_grades(docs, ratings.where("doc_id % 4 > 0"))
     rows = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, 2).collect()
