@@ -1,7 +1,7 @@
 """Shingle sets and MinHash signatures, and what one task does to compare a tile of them."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -91,7 +91,7 @@ def merge_lists(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
         names = ("node", "cell", "first_cell", "component", "block", "n_shingles")
         node, cell, first_cell, component, block, sizes = (members[name].to_numpy() for name in names)
-        sketches = _sketches(members["sketch"], similarity)
+        sketches = _sketches(members["sketch"].to_pylist(), similarity)
         lengths = batch["members"].value_lengths().to_numpy()
         tile_ends = np.repeat(np.cumsum(lengths), lengths)
         one_block = np.repeat(batch["is_one_block"].to_numpy(zero_copy_only=False), lengths)
@@ -115,31 +115,37 @@ def merge_lists(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         yield from meetings.aggregate([("node", "distinct")]).rename_columns(["low", "high", "nodes"]).to_batches()
 
 
-def confirm_tile(tile: pa.Table, similarity: Similarity, min_collisions: int) -> pa.Table:
-    """Links that join a tile's components as far as its full sets allow. Pairs already joined are skipped."""
-    nodes, labels = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
-    sketches = _sketches(tile["sketch"], similarity)
-    lists = tile["shingles"].combine_chunks()
-    sizes, sets, links = lists.value_lengths().to_numpy().astype(np.int64), None, []
+def confirm_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Links that join the components of each row's ``members`` as far as their full sets allow."""
+    min_collisions = similarity.min_collisions
+    for batch in batches:
+        links = [link for tile in batch["members"] for link in _links(tile.values, similarity, min_collisions)]
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _links(members: pa.StructArray, similarity: Similarity, min_collisions: int) -> Iterator[tuple[int, int]]:
+    """Only matching pairs are intersected, and pairs that are already connected are skipped."""
+    nodes, labels = members.field("node").to_numpy(), members.field("component").to_numpy().copy()
+    sketches, sets = _sketches(map(bytes.fromhex, members.field("sketch").to_pylist()), similarity), None
     for a in range(len(nodes) - 1):
         later = a + 1 + np.flatnonzero(labels[a + 1 :] != labels[a])
         later = later[(sketches[later] == sketches[a]).sum(axis=1) >= min_collisions]
         if not len(later):
             continue
         if sets is None:
-            sets = Tokens(lists.flatten().dictionary_encode().indices.to_numpy(), sizes)
+            hashes, sizes = shingle_sets(members.field("text"), similarity.shingle_words)
+            sets = Tokens(pa.array(hashes).dictionary_encode().indices.to_numpy(), sizes)
         in_a = np.zeros(len(sets.values), bool)
-        in_a[sets.values[sets.starts[a] :][: sizes[a]]] = True
+        in_a[sets.values[sets.starts[a] :][: sets.counts[a]]] = True
         shared = sets.sums(in_a.take(sets.values))[later]
-        for b in later[100 * shared >= similarity.percent * (sizes[a] + sizes[later] - shared)]:
+        for b in later[100 * shared >= similarity.percent * (sets.counts[a] + sets.counts[later] - shared)]:
             if labels[b] != labels[a]:
                 labels[labels == labels[b]] = labels[a]
-                links.append((nodes[a], nodes[b]))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+                yield nodes[a], nodes[b]
 
 
-def _sketches(column: pa.Array | pa.ChunkedArray, similarity: Similarity) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, similarity.coordinates)
+def _sketches(sketches: Iterable[bytes], similarity: Similarity) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, similarity.coordinates)
 
 
 def _may_reach(sizes: np.ndarray, other_sizes: np.ndarray, similarity: Similarity) -> np.ndarray:

@@ -16,15 +16,12 @@ quadratic only in nodes that match each other and yet are not connected.
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.components import connected_components, renamed
 from panelwright.llm.frames import Keep, fresh_name, per_text, stored, with_fields, with_lookup, workspace
-from panelwright.llm.minhash import Similarity, confirm_tile, merge_lists, shingle_sets, sign
-from panelwright.llm.tokens import Tokens
+from panelwright.llm.minhash import Similarity, confirm_tiles, merge_lists, sign
 from panelwright.operators.bounds import broadcast_if_small
 
 CELL_NODES = 128
@@ -34,7 +31,9 @@ SHINGLES_PER_PLACE = 8192
 CONVINCING_LISTS = 3
 
 
-def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), cell_nodes: int = CELL_NODES) -> DataFrame:
+def mark_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_nodes: int = CELL_NODES
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to) and ``kept`` (it is its own).
 
     Words are the runs between ASCII white space of the whole ``text``, with A to Z in lower case. A text
@@ -50,7 +49,9 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     return with_lookup(docs, _classes(docs, similarity, cell_nodes), _row_keys(), marks)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), cell_nodes: int = CELL_NODES) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_nodes: int = CELL_NODES
+) -> DataFrame:
     """Exactly one row, unchanged, of each class of :func:`mark_near_duplicates`, even where ids repeat or are null."""
     firsts = _classes(docs, similarity, cell_nodes).where("is_first")
     name = fresh_name(docs)
@@ -83,8 +84,7 @@ def _classes(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFr
         nodes = nodes.join(broadcast_if_small(firsts.select("node"), firsts.count()), "node", "left_semi")
 
         prefixes = keep(_prefixes(nodes, similarity, keep))
-        sets = keep(_full_sets(texts, prefixes, similarity))
-        components = _components(prefixes, sets, similarity, cell_nodes, keep)
+        components = _connect(prefixes, texts, similarity, cell_nodes, keep)
 
         distinct = rows.groupBy("doc_id", "text_hash", "set_digest", "n_shingles")
         distinct = distinct.agg(F.count("*").alias("n_rows"), F.min("row").alias("row")).join(firsts, "set_digest")
@@ -100,47 +100,50 @@ def _prefixes(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame
 
     ``centrality`` is high for a node whose postings are widely shared, as an original's are among its copies.
     """
-    postings = nodes.select("node", F.explode("postings").alias("posting"))
-    shared = keep(postings.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1"))
-    # Postings that no other node has are the rarest of all, and use up the start of the prefix.
+    is_shared = F.col("length") > 1
+    lists = keep(
+        nodes.select("node", F.explode("postings").alias("posting"))
+        .groupBy("posting")
+        .agg(F.count("*").alias("length"), F.min("node").alias("node"))
+        .groupBy(F.when(is_shared, F.col("posting")).alias("posting"), F.when(~is_shared, F.col("node")).alias("node"))
+        .agg(F.sum("length").alias("length"))
+    )
+    # Postings that no other node has are the rarest of all. They use up the start of a prefix, and often all of it.
+    alone = lists.where(F.col("node").isNotNull() & (F.col("length") >= similarity.prefix_length)).select("node")
+    nodes = keep(nodes.join(broadcast_if_small(alone, alone.count()), "node", "left_anti"))
     room = F.size("lists") - (similarity.coordinates - similarity.prefix_length)
     return (
-        postings.join(shared, "posting")
+        nodes.select("node", F.explode("postings").alias("posting"))
+        .join(lists.select("posting", "length"), "posting")
         .repartition("node")
         .groupBy("node")
         .agg(
             F.collect_list(F.struct("length", "posting")).alias("lists"),
             F.sum(F.floor(16 * F.log("length"))).alias("centrality"),
         )
-        .where(room > 0)
         .select("node", "centrality", F.slice(F.sort_array("lists").posting, 1, room).alias("prefix"))
         .join(nodes.select("node", "doc_id", "text_hash", "n_shingles", "sketch"), "node")
     )
 
 
-def _full_sets(texts: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Shingle the texts of the nodes that can have a match again; storing all sets would cost more."""
-
-    def shingle(texts: pa.Array) -> dict:
-        sets = shingle_sets(texts, similarity.shingle_words)
-        return {"shingles": Tokens(sets.values.view(np.int64), sets.counts).to_lists()}
-
-    wanted = broadcast_if_small(prefixes.select("doc_id", "text_hash", "node"), prefixes.count())
-    own = with_lookup(texts, wanted, {name: F.col(name) for name in _row_keys()}, how="inner")
-    sets = with_fields(own.select("node", "text").distinct(), per_text(shingle, "shingles array<long>")("text"))
-    return sets.drop("text").join(prefixes.select("node", "sketch"), "node")
+def _connect(prefixes: DataFrame, texts: DataFrame, similarity: Similarity, cell_nodes: int, keep: Keep) -> DataFrame:
+    """The ``component`` of every ``node`` that has a link: first around the hubs, then across all lists."""
 
+    def confirm(meetings: DataFrame) -> DataFrame:
+        described = meetings.join(prefixes.select("node", "doc_id", "text_hash", "sketch"), "node")
+        return _confirm(keep(described), texts, similarity)
 
-def _components(prefixes: DataFrame, sets: DataFrame, similarity: Similarity, cell_nodes: int, keep: Keep) -> DataFrame:
     followers = _in_cells(keep(_hubs(prefixes, keep)), ["hub"], cell_nodes, keep)
     guests = followers.where("node != hub")
     meetings = guests.select("cell", "node").union(guests.select("cell", "hub").distinct())
-    hub_links = keep(_confirm(meetings.selectExpr("cell AS tile", "node", "node AS component"), sets, similarity))
+    hub_links = keep(confirm(meetings.selectExpr("cell AS tile", "node", "node AS component")))
 
     known = broadcast_if_small(connected_components(hub_links, keep).toDF("old", "new"))
-    members = followers.selectExpr("node", "hub", "n_shingles", "cell AS first_cell", "node AS component", "hub AS core")
+    members = followers.withColumnRenamed("cell", "first_cell").selectExpr("*", "node AS component", "hub AS core")
     members = renamed(renamed(members, "component", known), "core", known)
-    members = _in_cells(keep(members.withColumn("is_core", F.expr("component = core"))), ["hub", "is_core"], cell_nodes, keep)
+    # The few nodes that their hub did not connect get cells of their own, so the other cells need not meet.
+    members = keep(members.selectExpr("*", "component = core AS in_core"))
+    members = _in_cells(members, ["hub", "in_core"], cell_nodes, keep)
     members = keep(members.join(prefixes.select("node", "prefix", "sketch"), "node"))
 
     matches = (
@@ -150,14 +153,15 @@ def _components(prefixes: DataFrame, sets: DataFrame, similarity: Similarity, ce
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
         .select("tile", F.explode("nodes").alias("node"))
     )
-    other_links = _confirm(renamed(matches.withColumn("component", F.col("node")), "component", known), sets, similarity)
+    other_links = confirm(renamed(matches.withColumn("component", F.col("node")), "component", known))
     return connected_components(hub_links.union(other_links), keep)
 
 
 def _hubs(prefixes: DataFrame, keep: Keep) -> DataFrame:
     """A list's leader is its most central node, and a node's hub the most central convincing leader of its lists."""
     postings = prefixes.select("node", "n_shingles", "centrality", F.explode("prefix").alias("posting"))
-    lists = postings.groupBy("posting").agg(F.max(F.struct("centrality", "node")).alias("leader"), F.count("*").alias("n"))
+    leader = F.max(F.struct("centrality", "node")).alias("leader")
+    lists = postings.groupBy("posting").agg(leader, F.count("*").alias("n"))
     conviction = F.struct(F.least("count", F.lit(CONVINCING_LISTS)).alias("lists"), "leader")
     return (
         postings.join(keep(lists.where("n > 1")), "posting")
@@ -200,8 +204,13 @@ def _list_tiles(members: DataFrame, block_nodes: int, keep: Keep) -> DataFrame:
     block = F.when(is_inner, outer + F.col("cell") % inner).otherwise(F.col("cell") % outer)
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     member = F.struct("cell", "node", "first_cell", "component", "block", "n_shingles", "sketch")
+    # Most lists are settled by now, so they are looked up before the sketches are attached.
+    open_lists = postings.select("node", "posting").join(lists, "posting")
     return (
-        postings.join(lists, "posting")
+        open_lists.groupBy("node")
+        .agg(F.collect_list(F.struct(*lists.columns)).alias("lists"))
+        .join(members, "node")
+        .select("*", F.inline("lists"))
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -211,11 +220,12 @@ def _list_tiles(members: DataFrame, block_nodes: int, keep: Keep) -> DataFrame:
     )
 
 
-def _confirm(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring together the full sets of each ``tile``'s nodes, and link those that are similar."""
-    min_collisions = similarity.min_collisions
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        return confirm_tile(tile, similarity, min_collisions)
-
-    return meetings.join(sets, "node").groupBy("tile").applyInArrow(confirm, "a long, b long")
+def _confirm(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link the similar nodes of each ``tile``. Their texts go there, because those are smaller than their sets."""
+    keys = {name: F.col(name) for name in _row_keys()}
+    return (
+        with_lookup(texts, broadcast_if_small(meetings, meetings.count()), keys, how="inner")
+        .groupBy("tile")
+        .agg(F.collect_set(F.struct("node", "component", F.hex("sketch").alias("sketch"), "text")).alias("members"))
+        .mapInArrow(partial(confirm_tiles, similarity=similarity), "a long, b long")
+    )
