@@ -68,6 +68,7 @@ def test_every_time_band_statistic(timebands):
         **{f"{period}reach_000": 0.2 for period in ("", "nbd_", "av_", "av_weekly_", "av_monthly_")},
         **{f"{period}reach_per": 20 for period in ("", "nbd_", "av_", "av_weekly_", "av_monthly_")},
         **dict.fromkeys(["affinity", "sat_per", "affinity_reach", "sat_reach_per"], 100),
+        **{"nbd_raw_reach_per": 20, "nbd_shape": None},
         "mean_age": (3000 * 20 + 2000 * 45) / 5000,
         "ttv_rtg_000": 17_000 / 60 / 1000,
         "ttv_rtg_per": 100 * 17_000 / 60_000,
