@@ -30,7 +30,7 @@ def assign_shards(
     shards: int | None = None,
     size: Column | None = None,
     group: Column | None = None,
-    max_group_share: float = 0.05,
+    max_group_share: float = 0.1,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` in there: gapless from 0, in the order of ``doc_id``.
 
@@ -39,8 +39,8 @@ def assign_shards(
     ``dimensions`` are numbers, times or strings; a width is the range in a node relative to the range in
     all data, and the first dimension wins a tie. Strings are placed by their first six bytes.
 
-    Rows with an equal ``group`` share a shard, unless they are more than ``max_group_share`` of one; a
-    group that large may be cut, so that sizes stay even. Each cut misses its median by at most half a
+    Rows with an equal ``group`` share a shard, unless they are more than ``max_group_share`` of one and
+    a median falls among them; that keeps sizes even. Each cut misses its median by at most half a
     row or group. Nulls sort first and have no width. Equal coordinates are split by a hash, and repeated
     rows get a slot each. With few rows some shards stay empty. An empty table gives an empty one.
     """
@@ -59,14 +59,15 @@ def assign_shards(
         total, n_rows, *full_widths = summary.first()
         shards = shards or max(-(-total // target_bytes), 1)
 
-        sizes = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
-        large = keep(sizes.where(F.col("group_size") > max_group_share * total / shards))
-        piece = F.when(F.col("group_size").isNull(), -1).otherwise(F.col("row"))
-        rows = rows.join(broadcast_if_small(large), "group", "left").withColumn("piece", piece)
         first = F.min(F.struct("doc_id", "point"))
-        units = rows.groupBy("group", "piece").agg(
-            F.sum("size").alias("size"), first.doc_id.alias("doc_id"), first.point.alias("point")
-        )
+        facts = F.sum("size").alias("size"), first.doc_id.alias("doc_id"), first.point.alias("point")
+        groups = keep(rows.groupBy("group").agg(*facts))
+        is_large = F.col("size") > max_group_share * total / shards
+        large = broadcast_if_small(keep(groups.where(is_large).select("group", "point")))
+        # A group moves as one unit. The rows of a large one are a unit each, side by side at the group's point.
+        rows = rows.drop("point").join(large, "group", "left").withColumn("piece", F.expr("nvl2(point, row, -1)"))
+        whole = groups.where(~is_large).withColumn("piece", F.lit(-1))
+        units = whole.unionByName(rows.where("piece >= 0").drop("row"))
         units = keep(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
         for depth in range((shards - 1).bit_length()):
             units = keep(_split(units, full_widths, 1 << depth, keep))
