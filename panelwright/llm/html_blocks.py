@@ -30,6 +30,7 @@ ENDED_BY = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -52,8 +53,8 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The page's visible blocks in order, and all its paths, parents first. Any markup is accepted."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, whereas the parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<!-["))
+    # The parser rejects unknown marked sections and endless numbers, which browsers put up with.
+    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
     return reader.blocks, [reader.root, *reader.paths.values()]

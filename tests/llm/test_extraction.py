@@ -1,5 +1,7 @@
 """The pages here, with their notices and comments, are made up for the tests."""
 
+import random
+
 import pytest
 
 from panelwright.llm.extraction import extract_main_text
@@ -64,6 +66,7 @@ CASES = {
         f"{ONE} {TWO} Seen.",
     ),
     "broken markup": (f"</div></p><![odd]><article><p><b>{ONE}<br><p>{TWO}</i></span><p>1 < 2", f"{ONE} {TWO} 1 < 2"),
+    "an endless reference": (f"a &#{'9' * 5000}; b", "a \ufffd b"),
     "deep nesting": ("<div>" * 20_000 + STORY, f"{ONE} {TWO}"),
     "very long": (f"<nav>{LINKS}</nav><div>{STORY * 10_000}</div>", " ".join([ONE, TWO] * 10_000)),
     "no markup": ("Just words", "Just words"),
@@ -87,3 +90,12 @@ def test_the_article_is_all_that_is_extracted(extracted, case):
 def test_every_row_comes_back_with_its_own_columns(extracted):
     assert [(row.n_blocks, row.n_content_blocks) for row in extracted if row.page_id == 1] == [(2, 2)] * 2
     assert clashes_survive(extracted)
+
+
+def test_any_tag_soup_gives_clean_text(spark):
+    tags = "p div a li td tr table h1 span svg nav form main article header section script body br".split()
+    pieces = [f"<{mark}{tag}{more}>" for tag in tags for mark, more in (("", ""), ("/", ""), ("", " hidden href"))]
+    pieces += ["word. ", "\n", "&", "&#", "<", "<!--", "-->", "<![", "<?", '"'] * 3
+    rows = [(at, None, "".join(random.Random(at).choices(pieces, k=at % 80))) for at in range(5000)]
+    found = extract_main_text(frame(spark, "pages", rows)).collect()
+    assert len(found) == len(rows) and all(row.text == " ".join(row.text.split()) for row in found)
