@@ -223,9 +223,11 @@ def _list_tiles(members: DataFrame, block_nodes: int, keep: Keep) -> DataFrame:
 def _confirm(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Link the similar nodes of each ``tile``. Their texts go there, because those are smaller than their sets."""
     keys = {name: F.col(name) for name in _row_keys()}
+    # A set drops repeats of a row before the shuffle, but compares nested bytes only when they are text.
+    member = F.struct("node", "component", F.hex("sketch").alias("sketch"), "text")
     return (
         with_lookup(texts, broadcast_if_small(meetings, meetings.count()), keys, how="inner")
         .groupBy("tile")
-        .agg(F.collect_set(F.struct("node", "component", F.hex("sketch").alias("sketch"), "text")).alias("members"))
+        .agg(F.collect_set(member).alias("members"))
         .mapInArrow(partial(confirm_tiles, similarity=similarity), "a long, b long")
     )
