@@ -4,6 +4,7 @@ Neither keeps state in Spark. What a batch needs to know of earlier ones lies in
 per date, and a batch lists and reads only the dates that it touches, in the journal and in the table.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -53,15 +54,17 @@ def merge_into(table: PartTable, seen: Journal, reduce: Transform, merge: Transf
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.facts.get("batch_id", -1) >= batch_id:
-            return
-        contacts = checkpoint(batch.dropDuplicates(["contact_id"]))
+        contacts = checkpoint(batch.distinct())
         parts, days = _touched(contacts, table)
+
+        def add_news() -> None:
+            if table.facts.get("batch_id", -1) < batch_id:
+                news = reduce(contacts.join(seen.before(batch_id, days), "contact_id", "left_anti"))
+                stored = table.read(F.col(table.key[0]).isin(days)).join(parts, table.key, "left_semi")
+                table.replace(merge(stored.unionByName(news.select(*stored.columns))), batch_id=batch_id)
+
         if days:
-            seen.append(contacts, batch_id)
-            news = reduce(contacts.join(seen.before(batch_id, days), "contact_id", "left_anti"))
-            stored = table.read(F.col(table.key[0]).isin(days)).join(parts, table.key, "left_semi")
-            table.replace(merge(stored.unionByName(news.select(*stored.columns))), batch_id=batch_id)
+            side_by_side(table.root.spark, operator.call, [add_news, lambda: seen.append(contacts, batch_id)])
         tidy(table, batch_id)
 
     return handle
@@ -82,7 +85,7 @@ def remeasure_into(
         if days:
             history = journal.before(batch_id, days).join(parts, table.key, "left_semi").unionByName(news)
             writes = [lambda: journal.append(news, batch_id), lambda: table.replace(measure(history, days))]
-            side_by_side(table.root.spark, lambda write: write(), writes)
+            side_by_side(table.root.spark, operator.call, writes)
         tidy(table, batch_id)
 
     return handle
