@@ -90,13 +90,15 @@ class Web:
         """
         objects = catalogued(self.catalog, side)
         columns = ["contact_id", *PERSON_DAY, "ts", "seconds", "object_id", *CONTACT_ATTRIBUTES[side]]
-        rows = self._contacts.where(F.col("side") == side).select(*columns).join(objects, "object_id", "left")
+        rows = self._contacts.where(F.col("side") == side).select(*columns)
+        described = rows.join(objects, "object_id", "left")
         selection = all_of("object_name IS NOT NULL", self.scope.media if side == "media" else self.scope.ads, keep)
-        chosen = checked_where(rows, selection)
-        rows = (rows if others else chosen).withColumn("selected", holds(selection))
-        if not counted:
-            return rows
-        return rows.select(*columns, "selected").dropDuplicates(["contact_id"]).join(objects, "object_id", "left")
+        chosen = checked_where(described, selection)
+        if not others:
+            rows, described = chosen.select(*columns), chosen
+        if counted:
+            described = rows.dropDuplicates(["contact_id"]).join(objects, "object_id", "left")
+        return described.withColumn("selected", holds(selection) if others else F.lit(True))
 
     def visits(
         self, side: str, by: Sequence[str | Column], *, counted: bool = False, keep: Predicate = None

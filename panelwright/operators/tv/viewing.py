@@ -252,4 +252,4 @@ def in_buying_audience() -> Column:
 def for_buying_audiences(sex_and_age_cells: DataFrame, channels: DataFrame) -> DataFrame:
     """Pair sums per sex and age with each channel whose buying audience includes them."""
     buyers = channels.select("channel_id", "buying_audience", F.explode(F.lit([1, 2])).alias("sex"))
-    return sex_and_age_cells.join(buyers, "sex").where(in_buying_audience())
+    return sex_and_age_cells.join(broadcast_if_small(buyers), "sex").where(in_buying_audience())
