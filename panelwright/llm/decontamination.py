@@ -1,15 +1,17 @@
 """Finding benchmark passages in training text with an Aho-Corasick automaton.
 
 Texts are normalised to words of digits, lower-case ASCII letters and non-ASCII characters. Every
-word of the benchmark becomes one letter of the automaton's alphabet and all other words one more, so a
-document is scanned once at a step per word, and a match is always exact and on word boundaries.
+word of the benchmark gets a number and all other words share one. A document is scanned once as the
+string of those numbers, so a match is always exact and on word boundaries.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,12 +21,10 @@ from panelwright.errors import RequestError
 from panelwright.llm.frames import fresh_name, per_text, stored, with_fields
 from panelwright.llm.tokens import Tokens, split_words
 
-AUTOMATON_BYTES = 2 << 20
+AUTOMATON_BYTES = 1 << 20
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDING = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
-# The alphabet lies above the surrogates, which are no valid characters. The letter before it is any other word.
-_FIRST_WORD = 0xE001
 _FINDINGS = (
     "n_words long, n_hit long, item_ids array<string>, "
     "hit_spans array<struct<start_word: long, end_word: long, start: long, end: long>>"
@@ -84,12 +84,13 @@ def _findings(items: DataFrame, window: int, earlier: Column) -> Column:
     def scan(texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array) -> dict:
         automaton, vocabulary, widths, owners = matcher.value
         words, own_vocabulary = _normalised_words(texts)
-        letters = (pc.index_in(own_vocabulary, vocabulary).fill_null(-1).to_numpy() + _FIRST_WORD)[words.values]
-        rows = zip(texts, _spelled(Tokens(letters, words.counts)), earlier_items.to_pylist(), earlier_spans.to_pylist())
+        numbers = pc.index_in(own_vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy()[words.values]
+        spellings = _spelled(Tokens(numbers, words.counts), len(vocabulary))
+        rows = zip(texts, spellings, earlier_items.to_pylist(), earlier_spans.to_pylist())
         found = {"n_words": words.counts, "n_hit": [], "item_ids": [], "hit_spans": []}
         for text, spelling, item_ids, spans in rows:
             matches = list(automaton.iter(spelling)) if widths else []
-            ranges = [(last + 1 - widths[pattern], last + 1) for last, pattern in matches]
+            ranges = [(last // 2 + 1 - widths[pattern], last // 2 + 1) for last, pattern in matches]
             runs = _merged([*ranges, *((span["start_word"], span["end_word"]) for span in spans or ())])
             patterns = {pattern for _, pattern in matches}
             found["n_hit"].append(sum(end - start for start, end in runs))
@@ -101,18 +102,18 @@ def _findings(items: DataFrame, window: int, earlier: Column) -> Column:
 
 
 def _build_matcher(items: pa.Table, window: int) -> tuple[ahocorasick.Automaton, pa.Array, list[int], list[tuple]]:
-    """The automaton and its alphabet, and for each of its patterns the number of words and the items that have it."""
+    """The automaton, the numbered words, and for each pattern its number of words and the items that have it."""
     words, vocabulary = _normalised_words(items["text"].combine_chunks())
-    spellings = _spelled(Tokens(words.values + _FIRST_WORD, words.counts))
     owners = defaultdict(set)
-    for item_id, spelling in zip(items["item_id"].to_pylist(), spellings):
-        for start in range(max(len(spelling) - window + 1, min(len(spelling), 1))):
-            owners[spelling[start : start + window]].add(item_id)
+    for item_id, spelling in zip(items["item_id"].to_pylist(), _spelled(words, len(vocabulary))):
+        for start in range(0, max(len(spelling) - 2 * window + 1, min(len(spelling), 1)), 2):
+            owners[spelling[start : start + 2 * window]].add(item_id)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, pattern in enumerate(owners):
         automaton.add_word(pattern, number)
     automaton.make_automaton()
-    return automaton, vocabulary, [len(pattern) for pattern in owners], [tuple(ids - {None}) for ids in owners.values()]
+    widths = [len(pattern) // 2 for pattern in owners]
+    return automaton, vocabulary, widths, [tuple(ids - {None}) for ids in owners.values()]
 
 
 def _normalised_words(texts: pa.Array) -> tuple[Tokens, pa.Array]:
@@ -120,10 +121,15 @@ def _normalised_words(texts: pa.Array) -> tuple[Tokens, pa.Array]:
     return split_words(pa.array(folded, pa.binary()).view(pa.string()))
 
 
-def _spelled(letters: Tokens) -> list[str]:
-    """Each text as a string with one character per word."""
-    whole = letters.values.astype("<u4").tobytes().decode("utf-32-le")
-    return [whole[start : start + count] for start, count in zip(letters.starts.tolist(), letters.counts.tolist())]
+def _spelled(words: Tokens, highest: int) -> list[str]:
+    """Each text with an odd and an even letter for every word's number.
+
+    The automaton tries a node's branches one by one, so two small alphabets are much faster than a large one.
+    """
+    high, low = np.divmod(words.values, math.isqrt(highest) + 1)
+    whole = np.column_stack([2 * low + 1, 2 * high + 2]).astype("<u4").tobytes().decode("utf-32-le")
+    ends = (2 * np.cumsum(words.counts)).tolist()
+    return [whole[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
