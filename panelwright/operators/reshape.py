@@ -93,12 +93,15 @@ def pivot_report(
         headings = headings_of(report, heading)
     if not headings:
         return report.select(*rows).distinct().orderBy(*order, *rows).drop(*hidden)
-    wide = report.groupBy(*rows).pivot(heading, list(headings)).agg(*[F.first(name) for name in measures])
+    # One shuffle into ranges of rows serves both aggregations of the pivot and the final order.
+    ranges = report.repartitionByRange(*order, *rows)
+    wide = ranges.groupBy(*rows).pivot(heading, list(headings)).agg(*[F.first(name) for name in measures])
     names = [f"{value} {name}" if len(measures) > 1 else str(value) for value in headings for name in measures]
     numbered = wide.toDF(*rows, *[f"_{position}" for position in range(len(names))])
     if fill is not None:
         numbered = numbered.fillna(fill, numbered.columns[len(rows) :])
-    return numbered.orderBy(*order, *rows).drop(*hidden).toDF(*[name for name in rows if name not in hidden], *names)
+    in_order = numbered.sortWithinPartitions(*order, *rows)
+    return in_order.drop(*hidden).toDF(*[name for name in rows if name not in hidden], *names)
 
 
 def wide_sheets(

@@ -82,16 +82,13 @@ class PartTable:
     ) -> DataFrame:
         """Replace the parts found in ``rows``, or those listed with their notes in ``parts``, even by nothing.
 
-        The same commit drops the older parts that meet ``dropping``, and records ``facts``. Returns the
-        new rows as stored.
+        The same commit drops the older parts that meet ``dropping``, and records ``facts``. Every task
+        writes a file per folder that it has rows for, so bring those together first. Returns the new rows as stored.
         """
         commit = _last_commit(self.root)
         load = self._new_folder("rows", "load=")
         typed = rows.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in self.schema])
-        if self.partition:
-            typed.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(str(load))
-        else:
-            typed.write.parquet(str(load))
+        typed.write.parquet(str(load), partitionBy=self.partition)
         stored = self._parquet(self.schema, load)
 
         changes = {"load": load.name, **facts}

@@ -28,7 +28,8 @@ class SearchStore:
         def load_table(name: str) -> None:
             fresh = newer_than_stored(archives.members(TABLE_KINDS[name]), self.tables[name])
             if count := fresh.count():
-                self.tables[name].replace(archives.read(TABLE_KINDS[name], count, fresh), fresh)
+                rows = archives.read(TABLE_KINDS[name], count, fresh)
+                self.tables[name].replace(rows.hint("rebalance", "search_month"), fresh)
 
         side_by_side(self._spark, load_table, self.tables)
 

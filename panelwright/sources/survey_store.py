@@ -80,7 +80,8 @@ class SurveyStore:
             "boost_answer": survey.answers.where("is_boost"),
             "weight": survey.weights,
         }
-        side_by_side(self._spark, lambda name: self.tables[name].replace(rows[name]), self.tables)
+        by_project = {name: own.hint("rebalance", "project_id") for name, own in rows.items()}
+        side_by_side(self._spark, lambda name: self.tables[name].replace(by_project[name]), self.tables)
 
     def purge(self, projects: DataFrame, tables: Sequence[str] = ()) -> None:
         """Delete each listed ``project_id`` from the named tables, or from all, and from storage.
@@ -106,7 +107,7 @@ class SurveyStore:
 
     def rows(self) -> DataFrame:
         """All three tables under each other, told apart by ``table_name``."""
-        return stack_labelled("table_name", {name: table.read() for name, table in self.tables.items()})
+        return stack_labelled("table_name", self._read())
 
     def deliveries(self) -> DataFrame:
         """The delivery that each stored project came from."""
@@ -114,15 +115,19 @@ class SurveyStore:
 
     def survey(self, dictionary: DataFrame) -> Survey:
         """The stored tables as the input of survey reports. Of a respondent's repeated weights the greatest counts."""
-        main, boosts, weights = (self.tables[name].read() for name in ("answer", "boost_answer", "weight"))
+        main, boosts, weights = map(self._read().get, ("answer", "boost_answer", "weight"))
         weights = weights.groupBy(*RESPONDENT).agg(F.max("weight").alias("weight")).dropna()
         return Survey(stack_labelled("is_boost", {False: main, True: boosts}), weights, dictionary)
 
+    def _read(self) -> dict[str, DataFrame]:
+        return dict(zip(self.tables, side_by_side(self._spark, PartTable.read, self.tables.values())))
+
     def _load_table(self, name: str, deliveries: DataFrame, newest: DataFrame) -> None:
         table = self.tables[name]
         fresh = newer_than_stored(newest.where(F.col("table_name") == name), table)
         if not (members := fresh.count()):
             return
+        # One task reads all of a project's member, so the rows reach their folder without a shuffle.
         columns = {column: column for column in table.schema.names if column != "project_id"}
         stored = table.replace(read_members(deliveries, fresh, ["project_id"], columns, members), fresh)
         counts = fresh.join(stored.groupBy("project_id").count(), "project_id", "left").fillna(0, "count")

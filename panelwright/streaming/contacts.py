@@ -127,7 +127,7 @@ def web_sessions_stream(
 
     def extend_sessions(pieces: DataFrame) -> DataFrame:
         sessions = merge_sessions(pieces.withColumnRenamed("duration_s", "seconds"), [*PERSON_DAY, *visit])
-        return sessions.withColumnRenamed("seconds", "duration_s")
+        return sessions.withColumnRenamed("seconds", "duration_s").hint("rebalance", "research_date")
 
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "resp_id", "object_id", "duration_s"])
     handle = merge_into(table, Journal(folder / "seen", SEEN_COLUMNS), as_pieces, extend_sessions)
