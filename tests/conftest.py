@@ -47,7 +47,8 @@ def for_selected_jobs(request: pytest.FixtureRequest) -> Callable[[Callable], di
     tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
 
     def run(work: Callable) -> dict[str, Future]:
+        names = dict.fromkeys(test.callspec.params["name"] for test in tests)
         with ThreadPoolExecutor(max_workers=4) as pool:
-            return {name: pool.submit(work, name) for name in (test.callspec.params["name"] for test in tests)}
+            return {name: pool.submit(work, name) for name in names}
 
     return run
