@@ -10,11 +10,18 @@ split AS MATERIALIZED (
     FROM texts
 ),
 widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE is_item AND len(words) > 0),
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY row_id ORDER BY first_word ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ten
+    FROM (
+        SELECT is_item, id, row_id, len(words) AS size, unnest(words) AS word,
+               unnest(range(1, len(words) + 1)) AS first_word
+        FROM split
+    )
+),
 runs AS (
-    SELECT is_item, id, row_id, width, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM split, widths
-    WHERE NOT is_item OR width = least(len(words), 10)
+    SELECT is_item, id, row_id, width, first_word, array_to_string(ten[:width], ' ') AS passage
+    FROM ahead, widths
+    WHERE len(ten) >= width AND (NOT is_item OR width = least(size, 10))
 ),
 hit AS (
     SELECT d.row_id, i.id::VARCHAR AS item, unnest(range(d.first_word, d.first_word + d.width)) AS word

@@ -57,12 +57,50 @@ def test_empty_tables_give_an_empty_result_with_its_columns(on_empty_tables, nam
     assert result.collect() == [] and ", ".join(map(" ".join, result.dtypes)).startswith(COLUMNS[name])
 
 
-@pytest.mark.parametrize("job", [queries.benchmark_overlap, queries.archived_pages, queries.near_duplicate_classes])
-def test_query_agrees_with_its_sql(spark, sample_dir, job):
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    """Made-up rows, chat turns included, with nulls in every column and repeats in every table."""
+    page = f"<p>{prose(1)}"
+    return write_corpus(
+        tmp_path_factory.mktemp("odd"),
+        documents=odd_documents(),
+        labels=[(9008, 1, 0), (9008, 1, 0), (9001, 0, 1), (9009, None, 0), (None, 1, None)],
+        benchmark=[(10, prose(9008, 12)), (9, prose(9008, 3)), (9, "12, 34"), (None, prose(9009, 10)), (4, None)],
+        pages=[(2, "u", page), (1, None, page), (1, None, page), (None, "u", page), (3, "u", None), (4, "", "")],
+        conversations=[(1, 0, "user", "hi"), (1, 0, "user", "hi"), (2, None, None, None), (None, 0, "user", "")],
+    )
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir, for_selected_jobs):
+    return for_selected_jobs(lambda name: query(name)(spark, odd_dir).collect())
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_every_odd_row_gets_a_result(on_odd_rows, name):
+    rows = on_odd_rows[name].result()
+    if name == "pipeline":
+        assert {9005, 9006} <= {row.doc_id for row in rows} <= {9005, 9006, None, 9009, 9011}
+    else:
+        other_tables = {"chat_transcripts": 2, "page_texts": 6, "archived_pages": 6}
+        assert len(rows) == other_tables.get(name, len(odd_documents()))
+
+
+def assert_agrees_with_sql(spark, job, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(str(Path(sample_dir) / f"{table}.parquet")).create_view(table)
-        assert_same_rows(job(spark, sample_dir).collect(), connection.sql(sql_definition(job)).fetchall())
+            connection.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+        assert_same_rows(job(spark, data_dir).collect(), connection.sql(sql_definition(job)).fetchall())
+
+
+@pytest.mark.parametrize("job", [queries.benchmark_overlap, queries.archived_pages, queries.near_duplicate_classes])
+def test_query_agrees_with_its_sql(spark, sample_dir, job):
+    assert_agrees_with_sql(spark, job, sample_dir)
+
+
+@pytest.mark.parametrize("job", [queries.benchmark_overlap, queries.archived_pages])
+def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_dir, job):
+    assert_agrees_with_sql(spark, job, odd_dir)
 
 
 def test_held_out_languages_are_right(spark, sample_dir):
