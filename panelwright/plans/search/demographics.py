@@ -151,7 +151,7 @@ def search_brand_group_profile(
 
 
 def _gated_cells(search: SearchLog, scope: SearchScope, attributes: Sequence[str], min_sample: float) -> DataFrame:
-    """Every brand's panelists and volume per month and demographic cell, with the gate's verdict."""
+    """Every brand's panelists and volume per month and demographic cell, and whether it passes the gate."""
     require_searched(search.searches(scope), scope)
     cells = search.demographic_cells(search.searches(scope, GATE_LOOK_BACK), ["category", "brand"], attributes)
     return scope.in_months(with_sample_gate(cells, ["category", "brand"], min_sample))
