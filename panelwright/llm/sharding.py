@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DatetimeType, StringType
 from panelwright.errors import RequestError
 from panelwright.llm.frames import Keep, fresh_name, stored, with_lookup, workspace
 from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.joins import join_cells
 from panelwright.operators.ordering import running_totals
 
 
@@ -37,25 +38,26 @@ def assign_shards(
     There are as many shards as ``target_bytes`` requires, unless ``shards`` fixes their number. ``size``
     gives a row's bytes, by default the :func:`stored_size` of ``text``, and counts as 1 at least.
     ``dimensions`` are numbers, times or strings; a width is the range in a node relative to the range in
-    all data, and the first dimension wins a tie. Strings are placed by their first six bytes.
+    all data, and the first dimension wins a tie. A string is placed by its rank among the distinct ones.
 
     Rows with an equal ``group`` share a shard, unless they are more than ``max_group_share`` of one and
     a median falls among them; that keeps sizes even. Each cut misses its median by at most half a
-    row or group. Nulls sort first and have no width. Equal coordinates are split by a hash, and repeated
-    rows get a slot each. With few rows some shards stay empty. An empty table gives an empty one.
+    row or group. Nulls sort first; a null string has a rank, and other nulls add no width. Equal coordinates
+    are split by a hash, and repeated rows get a slot each. With few rows some shards stay empty. An empty
+    table gives an empty one.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise RequestError("sharding needs a dimension, and a positive target size or number of shards")
     size = stored_size(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(1))
-    columns = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
-    point = F.array(*[_coordinate(column, docs.select(column).schema[0].dataType) for column in columns])
+    axes = [f"axis{number}" for number in range(len(dimensions))]
     row = fresh_name(docs)
     docs = stored(docs.withColumn(row, F.monotonically_increasing_id()))
 
     with workspace(docs.sparkSession) as keep:
-        identity = F.xxhash64(F.col("doc_id") if group is None else group).alias("group")
-        rows = keep(docs.select(F.col(row).alias("row"), "doc_id", size.alias("size"), identity, point.alias("point")))
-        summary = rows.agg(F.zeroifnull(F.sum("size")), F.count("*"), *_widths(len(columns)))
+        identity = F.xxhash64(F.col("doc_id") if group is None else group)
+        narrow = docs.select(row, "doc_id", size, identity, *dimensions).toDF("row", "doc_id", "size", "group", *axes)
+        rows = keep(_as_points(keep(narrow), axes, keep))
+        summary = rows.agg(F.zeroifnull(F.sum("size")), F.count("*"), *_widths(len(axes)))
         total, n_rows, *full_widths = summary.first()
         shards = shards or max(-(-total // target_bytes), 1)
 
@@ -83,9 +85,19 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _as_points(rows: DataFrame, axes: Sequence[str], keep: Keep) -> DataFrame:
+    """Replace the columns ``axes`` by a ``point`` of numbers that are in the same order as their values."""
+    if strings := [axis for axis in axes if isinstance(rows.schema[axis].dataType, StringType)]:
+        values = rows.unpivot([], strings, "axis", "value").distinct()
+        ranks = keep(running_totals(values, ["value"], {"rank": 1}, per=["axis"]))
+        for axis in strings:
+            own = ranks.where(F.col("axis") == axis).select(F.col("value").alias(axis), "rank")
+            rows = join_cells(rows, broadcast_if_small(own), [axis]).withColumn(axis, F.col("rank")).drop("rank")
+    point = F.array(*[_coordinate(F.col(axis), rows.schema[axis].dataType) for axis in axes])
+    return rows.withColumn("point", point).drop(*axes)
+
+
 def _coordinate(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
-        return F.conv(F.rpad(F.hex(F.left(value, F.lit(6))), 12, "0"), 16, 10).cast("double")
     number = (value.cast("timestamp") if isinstance(kind, DatetimeType) else value).cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
