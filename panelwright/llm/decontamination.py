@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
-from panelwright.llm.frames import fresh_name, per_text, stored, with_fields
+from panelwright.llm.frames import fresh_name, per_text, stored, with_fields, with_lookup, workspace
 from panelwright.llm.tokens import Tokens, split_words
+from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.reshape import stack
 
 AUTOMATON_BYTES = 1 << 20
 
@@ -40,8 +42,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) ->
     and ``hit_spans``, the runs of hit words as half-open ranges of words and of the original characters.
 
     One automaton takes about ``automaton_bytes`` of benchmark text. A larger benchmark is matched in
-    several passes, with the same result. Null texts have no words. An item without an ``item_id`` hits
-    words but is not listed, and an id that occurs in several rows is listed once.
+    several passes, with the same result; those store only their hits, under ``doc_id`` and the text's digest.
+    Null texts have no words, and repeated rows get the same findings. An item without an ``item_id`` hits
+    words but is not listed, and an id that occurs in several rows is listed once. An empty benchmark hits
+    nothing, and an empty table gives an empty one.
     """
     scanned, findings = _scan(docs, benchmark, **options)
     return with_fields(scanned, F.col(findings)).drop(findings)
@@ -67,18 +71,37 @@ def _scan(
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")).distinct()
     size = F.zeroifnull(F.octet_length("text")) + F.zeroifnull(F.octet_length("item_id"))
     passes = (items.agg(F.sum(size)).first()[0] or 0) // automaton_bytes + 1
-    findings = fresh_name(docs)
-    earlier = F.lit(None).cast(f"struct<{_FINDINGS}>")
-    for number in range(passes):
-        if number:
-            docs, earlier = stored(docs), F.col(findings)
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        docs = docs.withColumn(findings, _findings(share, window, earlier))
-    return docs, findings
+    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    *shares, last_share = [items.where(turn == number) for number in range(passes)]
+    findings, earlier = fresh_name(docs), _no_findings()
+    if shares:
+        hits = broadcast_if_small(_hits(docs, shares, window))
+        docs, earlier = with_lookup(docs, hits, _row_keys(), lambda found: {findings: found}), F.col(findings)
+    return docs.withColumn(findings, _findings(last_share, window, earlier)), findings
+
+
+def _hits(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
+    """The items and spans of the documents that any of the shares hits, from one reading of the corpus per share."""
+    keys = _row_keys()
+    texts = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
+    lists = ("item_ids", "hit_spans")
+    with workspace(docs.sparkSession) as keep:
+        scans = (with_fields(texts, _findings(share, window, _no_findings())) for share in shares)
+        hits = stack(keep(scan.where("n_hit > 0").select(*keys, *lists).distinct()) for scan in scans)
+        return stored(hits.groupBy(*keys).agg(*[F.flatten(F.collect_list(name)).alias(name) for name in lists]))
+
+
+def _row_keys() -> dict[str, Column]:
+    """The id spreads the copies of one text over the tasks of a join."""
+    return {"doc_id": F.col("doc_id"), "digest": F.sha2("text", 256)}
+
+
+def _no_findings() -> Column:
+    return F.lit(None).cast(f"struct<{_FINDINGS}>")
 
 
 def _findings(items: DataFrame, window: int, earlier: Column) -> Column:
-    """Match ``text`` against the items, on top of an earlier pass's findings."""
+    """Match ``text`` against the items, on top of what earlier passes found."""
     matcher = items.sparkSession.sparkContext.broadcast(_build_matcher(items.toArrow(), window))
 
     def scan(texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array) -> dict:

@@ -62,3 +62,14 @@ def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(docs, frame(spark, "benchmark", [(1, " ".join(item))])).collect()
     assert document_counts(kept) == document_counts(rows[1:]) and clashes_survive(kept, "n_hit")
     assert drop_contaminated(docs, frame(spark, "benchmark")).count() == 3
+
+
+def test_several_passes_store_no_text(spark, tmp_path):
+    items = [(at, prose(at, 12)) for at in range(4)]
+    rows = [document(at, f"{prose(at + 100)} {prose(at, 12)}") for at in range(10)]
+    frame(spark, "documents", rows).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    kept = drop_contaminated(docs, frame(spark, "benchmark", items), automaton_bytes=200)
+    assert document_counts(kept.collect()) == document_counts(rows[4:])
+    written = set(kept.inputFiles()) - set(docs.inputFiles())
+    assert written and "text" not in spark.read.parquet(*written).columns
