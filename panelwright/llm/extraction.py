@@ -13,20 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelwright.llm.frames import per_text, with_fields
-from panelwright.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from panelwright.llm.html_blocks import ADVERT_NAMES, HEADINGS, Block, TagPath, read_blocks
 
 # Tags, and words in classes, ids and roles, with which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe teaser "
-    "toolbar topbar widget".split()
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion foot footer gdpr legal login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar "
+    "signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
-# Tags that structure running text without starting another part of the page.
+# Names of the boxes in which a header is the article's own and not the page's.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+# Names and tags that structure running text without starting another part of the page.
+TEXT_NAMES = frozenset("caption header intro lead lede quote standfirst subtitle".split())
 TEXT_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody td tfoot th thead "
+    "tr ul".split()
 )
 # What a score keeps over one step of the tree, and how much more text counts that is marked as the article.
 DECAY = 0.4
@@ -93,7 +96,7 @@ def _fused_score(blocks: list[Block], max_link_share: float) -> float:
 
 
 def _furniture(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> set[TagPath]:
-    """The paths through an element marked as furniture, unless it wraps the page, as a form or ``with-sidebar`` may."""
+    """The paths through an element marked as furniture, unless it wraps the page, as a form or ``sidebar-left`` may."""
     chars = {path: sum(len(block.text) - block.link_chars for block in by_path.get(path, ())) for path in paths}
     around_title = {path for path in paths if path.tag in ("h1", "main")}
     for path in reversed(paths[1:]):
@@ -103,7 +106,7 @@ def _furniture(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> set
 
     furniture, in_article = set(), set()
     for path in paths[1:]:
-        if path.tag in ("article", "main") or path.parent in in_article:
+        if path.tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(path.names) or path.parent in in_article:
             in_article.add(path)
         is_page_header = (path.tag == "header" or "header" in path.names) and path not in in_article
         is_named = path.tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(path.names)
@@ -123,7 +126,7 @@ def _regions(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> dict[
         if is_long or path.parent.tag == "td":
             layout_tables.add(table_of[path.parent])
 
-    region = {root: root}
+    region, titled = {root: root}, {path.parent for path in by_path if path.tag == "h1"}
     for path in paths[1:]:
         outer = region[path.parent]
         if outer.tag == "article":
@@ -131,7 +134,10 @@ def _regions(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> dict[
         elif path.tag == "td":
             continues = table_of[path] not in layout_tables
         else:
-            continues = path.tag in TEXT_TAGS or (path.tag == "section" and not path.names and outer is not root)
+            is_paragraph = path.tag == "div" and path in by_path and path.parent in titled
+            is_plain = not path.names and (path.tag == "section" or is_paragraph)
+            is_part = is_plain or not TEXT_NAMES.isdisjoint(path.names)
+            continues = path.tag in TEXT_TAGS or (is_part and outer is not root)
         region[path] = outer if continues else path
     return region
 

@@ -16,6 +16,8 @@ UNREAD = frozenset(
     "textarea title video".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in classes, ids and roles that mark an advert, even in the middle of a sentence.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
 # The open elements that a start tag ends without an end tag. Every block also ends a paragraph.
 ENDED_BY = {
     "li": ("li",),
@@ -32,13 +34,16 @@ ENDED_BY = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "with-sidebar" and "tag-legal" say what an element has or is about, not what it is.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The way from the root to some elements. A step is a tag with the words of its class, id and role."""
+    """The way from the root to some elements. A step is a tag, its class, and the words of its class, id and role."""
 
     tag: str
+    style_class: str
     names: tuple[str, ...]
     parent: "TagPath | None" = field(repr=False)
 
@@ -51,30 +56,65 @@ class Block:
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The page's visible blocks in order, and all its paths, parents first. Any markup is accepted."""
+    """The page's visible blocks in order, and all its paths, parents first. Any markup is accepted.
+
+    A heading of any rank that makes up most of the page's title is the headline, and counts as ``h1``.
+    """
     reader = _BlockReader()
     # The parser rejects unknown marked sections and endless numbers, which browsers put up with.
     reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
-    return reader.blocks, [reader.root, *reader.paths.values()]
+    title = " ".join("".join(reader.title_pieces).split())
+    for block in reader.blocks:
+        if block.path.tag in HEADINGS and 2 * len(block.text) >= len(title) and block.text in title:
+            block.path.tag = "h1"
+    paths = _shared_paths(reader.elements)
+    blocks = [Block(paths[block.path], block.text, block.link_chars) for block in reader.blocks]
+    return blocks, list(dict.fromkeys(paths.values()))
+
+
+def _shared_paths(elements: list[TagPath]) -> dict[TagPath, TagPath]:
+    """Each element's path, which it shares with all elements that the same steps lead to.
+
+    Where a table lays out the page, only their places tell the cells apart. Of boxes without a class,
+    those around a headline are not the same as the others.
+    """
+    root, *inner = elements
+    around_title = set()
+    for element in reversed(inner):
+        if element.tag == "h1" or element in around_title:
+            around_title.add(element.parent)
+
+    known, paths = {}, {root: root}
+    for place, element in enumerate(inner):
+        step = (element.tag, element.style_class, element.names, paths[element.parent])
+        is_titled_box = element.tag == "div" and not element.style_class and element in around_title
+        paths[element] = known.setdefault((*step, place if element.tag == "td" else is_titled_box), TagPath(*step))
+    return paths
 
 
 class _BlockReader(HTMLParser):
+    """Gives every element a path of its own."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.root = self.path = TagPath("body", (), None)
-        self.paths: dict[tuple, TagPath] = {}
+        self.path = TagPath("body", "", (), None)
+        self.elements = [self.path]
         self.open_tags: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
+        self.title_pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
         self.unread: TagPath | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
-        is_unread = tag in UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        labels = _DESCRIPTION.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        names = tuple(part.lower() for part in _NAME_PART.findall(labels))
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        is_unread = tag in UNREAD or is_hidden or (tag in INLINE and not ADVERT_NAMES.isdisjoint(names))
         if tag in VOID or tag in ("html", "head", "body"):
             self.handle_data(" " if tag in ("br", "hr") else "")
         elif tag in INLINE and not is_unread and not self.unread:
@@ -84,11 +124,8 @@ class _BlockReader(HTMLParser):
                 self.end_block()
                 while self.path.tag == "p" or self.path.tag in ENDED_BY.get(tag, ()):
                     self.leave()
-            labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            step = (tag, tuple(part.lower() for part in _NAME_PART.findall(labels)), self.path)
-            # Where a table lays out the page, only their places tell the cells apart.
-            place = len(self.paths) if tag == "td" else None
-            self.path = self.paths.setdefault((*step, place), TagPath(*step))
+            self.path = TagPath(tag, attributes.get("class", ""), names, self.path)
+            self.elements.append(self.path)
             self.open_tags[tag] += 1
             self.unread = self.unread or (self.path if is_unread else None)
 
@@ -105,6 +142,8 @@ class _BlockReader(HTMLParser):
         if not self.unread:
             self.pieces.append(data)
             self.link_chars += len(" ".join(data.split())) if self.in_link else 0
+        elif self.unread.tag == "title":
+            self.title_pieces.append(data)
 
     def leave(self) -> None:
         if self.path is self.unread:

@@ -33,6 +33,44 @@ CASES = {
         f'<div class="x"><h1>Flood</h1>{STORY}</div><div class="y"><div>{RANT}</div><div>{RANT}</div></div>',
         f"Flood {ONE} {TWO}",
     ),
+    "columns told apart by numbers": (
+        f'<div class="row"><div class="col-md-8">{STORY}</div><div class="col-md-4"><p>About us.</p></div></div>',
+        f"{ONE} {TWO}",
+    ),
+    "boxes without any attribute": (
+        f"<div><p>We store small files on your device.</p></div><div><h1>Flood</h1>{STORY}</div>"
+        f"<div>{RANT}</div><div><p>All rights reserved.</p></div>",
+        f"Flood {ONE} {TWO}",
+    ),
+    "a masthead without any attribute": (
+        f"<div><h1>The Daily</h1><p>Since long ago</p></div><div>{STORY}</div>",
+        f"{ONE} {TWO}",
+    ),
+    "an article in equal boxes": (
+        f'<div class="part"><h1>Flood</h1>{STORY}</div><div class="part"><p>End.</p></div>',
+        f"Flood {ONE} {TWO} End.",
+    ),
+    "boxes for paragraphs": (
+        f'<div class="q"><p>We store small files on your device. By going on, you agree to that.</p></div>'
+        f'<div class="w"><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div><div>End.</div></div>',
+        f"Flood {ONE} {TWO} End.",
+    ),
+    "an article's own header and lead": (
+        f'<div class="site-header"><h1>The Daily</h1></div><div class="post"><header><h1>Flood</h1></header>'
+        f'<div class="lead"><p>In short.</p></div><div class="body">{STORY}</div></div>',
+        f"Flood In short. {ONE} {TWO}",
+    ),
+    "a lesser heading that is the page's title": (
+        f'<title>Flood in town | Daily</title><div class="a"><h2>Flood in town</h2>{STORY}</div>'
+        f'<div class="b"><h2>Your views</h2><div class="c">{RANT}</div></div>',
+        f"Flood in town {ONE} {TWO}",
+    ),
+    "classes that only describe the article": (
+        f'<div class="layout with-sidebar"><article class="category-social tag-legal">{STORY}</article></div>'
+        f'<div class="comments">{RANT}</div>',
+        f"{ONE} {TWO}",
+    ),
+    "an advert inside a paragraph": (f'<p>{ONE} <span class="ad">Buy <b>boots</b>.</span> {TWO}</p>', f"{ONE} {TWO}"),
     "sections and quotes": (
         f"<div><h1>Flood</h1><section><h2>Night</h2>{STORY}</section><p>So</p>"
         f"<blockquote><p>Wet</p></blockquote></div><div>{LINKS}</div>",
