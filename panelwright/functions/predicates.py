@@ -34,3 +34,8 @@ def any_of(*predicates: Predicate) -> Column:
 def among(column: str, values: Collection[object] | None) -> Predicate:
     """``column IN values``, where an empty or missing list sets no filter."""
     return F.col(column).isin(list(values)) if values else None
+
+
+def has_id(column: str, ids: Collection[int]) -> Column:
+    """``column IN ids``, where no ids match nothing. As text, a long list takes one call to Spark and not one each."""
+    return F.expr(f"{column} IN ({', '.join(f'{value:d}L' for value in sorted(ids))})" if ids else "false")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.numbers import affinity_index, or_zero, percent, round_half_up, value_at
-from panelwright.functions.predicates import Predicate, all_of, among
+from panelwright.functions.predicates import Predicate, all_of, among, has_id
 from panelwright.operators.bounds import broadcast_if_small, collect_bounded
 from panelwright.operators.filters import require_valid, with_labels
 from panelwright.operators.reshape import stack
@@ -164,7 +164,7 @@ class Survey:
             lists.append(names.where(questions).select("property_id"))
         ids = stack(lists)
         rows = collect_bounded(ids, MAX_ENTRIES, "projects and questions")
-        wanted = [F.col(name).isin(sorted({row[name] for row in rows} - {None})) for name in ids.columns]
+        wanted = [has_id(name, {row[name] for row in rows} - {None}) for name in ids.columns]
         return self.answers.where(all_of(*wanted))
 
     @staticmethod
