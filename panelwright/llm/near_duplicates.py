@@ -71,19 +71,17 @@ def _row_keys() -> dict[str, Column]:
 def _classes(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
     """One row per distinct id and text, with its class and whether it ``is_first`` in there."""
     texts = docs.select(*[key.alias(name) for name, key in _row_keys().items()], "text")
-    fields = "n_shingles long, set_digest binary, postings array<long>, sketch binary"
-    signed = with_fields(texts, per_text(partial(sign, similarity=similarity), fields)("text")).drop("text")
-
     with workspace(docs.sparkSession) as keep:
-        rows = keep(signed.withColumn("row", F.monotonically_increasing_id()))
-        # An empty set equals no other, so only repeats of its own row share its node.
-        own_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text_hash").cast("string")).cast("binary")
-        rows = rows.withColumn("set_digest", F.when(F.col("n_shingles") > 0, F.col("set_digest")).otherwise(own_key))
-        firsts = keep(rows.groupBy("set_digest").agg(F.min("row").alias("node")))
-        nodes = rows.where("n_shingles > 0").withColumnRenamed("row", "node")
-        nodes = nodes.join(broadcast_if_small(firsts.select("node"), firsts.count()), "node", "left_semi")
-
-        prefixes = keep(_prefixes(nodes, similarity, keep))
+        # All rows' signatures are the largest table, so they go as soon as it is known which can match.
+        with workspace(docs.sparkSession) as keep_briefly:
+            signed = _signed(texts, similarity, keep_briefly)
+            rows = keep(signed.drop("postings", "sketch"))
+            firsts = keep(rows.groupBy("set_digest").agg(F.min("row").alias("node")))
+            nodes = signed.where("n_shingles > 0").withColumnRenamed("row", "node")
+            nodes = nodes.join(broadcast_if_small(firsts.select("node"), firsts.count()), "node", "left_semi")
+            nodes, lists = _matchable(nodes, similarity, keep)
+
+        prefixes = keep(_prefixes(nodes, lists, similarity))
         components = _connect(prefixes, texts, similarity, cell_nodes, keep)
 
         distinct = rows.groupBy("doc_id", "text_hash", "set_digest", "n_shingles")
@@ -95,11 +93,18 @@ def _classes(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFr
         return stored(labelled.join(best, "node").withColumns(marks).drop("node", "best"))
 
 
-def _prefixes(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The nodes that can have a match, with the postings of their ``prefix`` that some other node has too.
+def _signed(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Every text's signature and ``set_digest``, under a ``row`` number."""
+    fields = "n_shingles long, set_digest binary, postings array<long>, sketch binary"
+    signed = with_fields(texts, per_text(partial(sign, similarity=similarity), fields)("text")).drop("text")
+    # An empty set equals no other, so only repeats of its own row share its node.
+    own_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.col("text_hash").cast("string")).cast("binary")
+    digest = F.when(F.col("n_shingles") > 0, F.col("set_digest")).otherwise(own_key)
+    return keep(signed.withColumns({"set_digest": digest, "row": F.monotonically_increasing_id()}))
 
-    ``centrality`` is high for a node whose postings are widely shared, as an original's are among its copies.
-    """
+
+def _matchable(nodes: DataFrame, similarity: Similarity, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The nodes that can have a match, and the ``length`` of the list of every ``posting`` that nodes share."""
     is_shared = F.col("length") > 1
     lists = keep(
         nodes.select("node", F.explode("postings").alias("posting"))
@@ -111,10 +116,18 @@ def _prefixes(nodes: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame
     # Postings that no other node has are the rarest of all. They use up the start of a prefix, and often all of it.
     alone = lists.where(F.col("node").isNotNull() & (F.col("length") >= similarity.prefix_length)).select("node")
     nodes = keep(nodes.join(broadcast_if_small(alone, alone.count()), "node", "left_anti"))
+    return nodes, lists.select("posting", "length")
+
+
+def _prefixes(nodes: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with the postings of their ``prefix`` that some other node has too.
+
+    ``centrality`` is high for a node whose postings are widely shared, as an original's are among its copies.
+    """
     room = F.size("lists") - (similarity.coordinates - similarity.prefix_length)
     return (
         nodes.select("node", F.explode("postings").alias("posting"))
-        .join(lists.select("posting", "length"), "posting")
+        .join(lists, "posting")
         .repartition("node")
         .groupBy("node")
         .agg(
