@@ -12,16 +12,18 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelwright.llm.discussions import without_discussion
 from panelwright.llm.frames import per_text, with_fields
 from panelwright.llm.html_blocks import ADVERT_NAMES, HEADINGS, Block, TagPath, read_blocks
 
 # Tags, and words in classes, ids and roles, with which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_NAMES = ADVERT_NAMES | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion foot footer gdpr legal login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookiebar cookies copyright dialog disclaimer discussion disqus foot footer gdpr legal login mainmenu mainnav "
+    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond share sharing side sidebar signup social sponsor sponsored submenu subnav "
+    "subscribe teaser toolbar topbar topnav widget".split()
 )
 # Names of the boxes in which a header is the article's own and not the page's.
 ARTICLE_NAMES = frozenset("article entry post story".split())
@@ -63,13 +65,12 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, max_link_shar
 
 
 def _content_blocks(blocks: list[Block], paths: list[TagPath], threshold: float, max_link_share: float) -> list[Block]:
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
-    furniture = _furniture(paths, by_path)
+    whole_page = _by_path(blocks)
+    furniture, regions = _furniture(paths, whole_page), _regions(paths, whole_page)
+    blocks = without_discussion([block for block in blocks if block.path not in furniture], paths)
+    by_path = _by_path(blocks)
     scores = {path: score for path, own in by_path.items() if (score := _fused_score(own, max_link_share))}
-    scores = {path: score for path, score in scores.items() if path not in furniture}
-    smoothed = _smoothed(scores, _regions(paths, by_path))
+    smoothed = _smoothed(scores, regions)
     cut = threshold * max(smoothed.values(), default=0.0)
 
     # A headline often has a box of its own, so it may be further away if content comes next.
@@ -82,6 +83,13 @@ def _content_blocks(blocks: list[Block], paths: list[TagPath], threshold: float,
     return content[::-1]
 
 
+def _by_path(blocks: list[Block]) -> dict[TagPath, list[Block]]:
+    by_path = defaultdict(list)
+    for block in blocks:
+        by_path[block.path].append(block)
+    return by_path
+
+
 def _fused_score(blocks: list[Block], max_link_share: float) -> float:
     """The geometric mean of a path's text length and punctuation, in total and per node. Links are no text."""
     length, links = sum(len(block.text) for block in blocks), sum(block.link_chars for block in blocks)
@@ -97,7 +105,7 @@ def _fused_score(blocks: list[Block], max_link_share: float) -> float:
 
 def _furniture(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> set[TagPath]:
     """The paths through an element marked as furniture, unless it wraps the page, as a form or ``sidebar-left`` may."""
-    chars = {path: sum(len(block.text) - block.link_chars for block in by_path.get(path, ())) for path in paths}
+    chars = {path: sum(block.plain_chars for block in by_path.get(path, ())) for path in paths}
     around_title = {path for path in paths if path.tag in ("h1", "main")}
     for path in reversed(paths[1:]):
         chars[path.parent] += chars[path]

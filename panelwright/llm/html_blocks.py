@@ -46,6 +46,7 @@ class TagPath:
     style_class: str
     names: tuple[str, ...]
     parent: "TagPath | None" = field(repr=False)
+    n_elements: int = 0
 
 
 @dataclass(slots=True)
@@ -54,6 +55,10 @@ class Block:
     text: str
     link_chars: int
 
+    @property
+    def plain_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The page's visible blocks in order, and all its paths, parents first. Any markup is accepted.
@@ -91,6 +96,7 @@ def _shared_paths(elements: list[TagPath]) -> dict[TagPath, TagPath]:
         step = (element.tag, element.style_class, element.names, paths[element.parent])
         is_titled_box = element.tag == "div" and not element.style_class and element in around_title
         paths[element] = known.setdefault((*step, place if element.tag == "td" else is_titled_box), TagPath(*step))
+        paths[element].n_elements += 1
     return paths
 
 

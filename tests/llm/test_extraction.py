@@ -12,6 +12,8 @@ TWO = "Repairs will take months. The bridge, built long ago, is closed; a ferry
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{at}">Another story, number {at}.</a>' for at in range(12)) + "</ul>"
 RANT = "<p>I was there, and I tell you, it was worse. Much worse. Nobody came, nobody helped, nobody asked.</p>" * 6
+SIGNED = "".join(f'<div class="k"><div class="n">Reader {at}, today</div>{RANT}</div>' for at in range(3))
+RANT_TEXT = " ".join(RANT.replace("<p>", "").split("</p>")).strip()
 
 CASES = {
     "semantic markup": (
@@ -33,6 +35,46 @@ CASES = {
         f'<div class="x"><h1>Flood</h1>{STORY}</div><div class="y"><div>{RANT}</div><div>{RANT}</div></div>',
         f"Flood {ONE} {TWO}",
     ),
+    "signed comments after a story without a headline": (
+        f'<div class="x">{STORY}</div><div class="y">{SIGNED}</div>',
+        f"{ONE} {TWO}",
+    ),
+    "signed comments inside the article": (
+        f"<article><h1>Flood</h1>{STORY}<section><h2>Your views</h2>{SIGNED}</section></article>",
+        f"Flood {ONE} {TWO}",
+    ),
+    "a list of signed comments": (
+        f'<div class="x">{STORY}</div><div class="y"><ol><li><b>Ann</b>{RANT}<li><b>Bo</b>{RANT}</ol></div>',
+        f"{ONE} {TWO}",
+    ),
+    "a comment as an article within the article": (
+        f"<article><h1>Flood</h1>{STORY}<section><article>{RANT}</article></section></article>",
+        f"Flood {ONE} {TWO}",
+    ),
+    "comments that only a heading announces": (
+        f"<div><h1>Flood</h1>{STORY}<h3>6 Comments</h3>{RANT}</div>",
+        f"Flood {ONE} {TWO}",
+    ),
+    "a section of the article about comments": (
+        f"<div>{STORY}<h2>Comments</h2><p>{ONE}</p><h2>Loops</h2><p>{TWO}</p></div>",
+        f"{ONE} {TWO} Comments {ONE} Loops {TWO}",
+    ),
+    "a closing list with labelled items": (
+        f"<div>{STORY}<ul><li>Night<p>{ONE}</p><li>Later<p>{TWO}</p></ul></div>",
+        f"{ONE} {TWO} Night {ONE} Later {TWO}",
+    ),
+    "equal boxes with headings after an introduction": (
+        f"<article>{STORY}<div><h2>Night</h2><p>{ONE}</p></div><div><h2>Later</h2><p>{TWO}</p></div></article>",
+        f"{ONE} {TWO} Night {ONE} Later {TWO}",
+    ),
+    "a page that is only a discussion": (
+        f"<article>{SIGNED}</article>",
+        " ".join(f"Reader {at}, today {RANT_TEXT}" for at in range(3)),
+    ),
+    "names written as one word": (
+        f'<div>{STORY}<ol class="commentlist"><li>{RANT}</ol></div><div id="disqus_thread">{RANT}</div>',
+        f"{ONE} {TWO}",
+    ),
     "columns told apart by numbers": (
         f'<div class="row"><div class="col-md-8">{STORY}</div><div class="col-md-4"><p>About us.</p></div></div>',
         f"{ONE} {TWO}",
