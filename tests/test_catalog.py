@@ -6,8 +6,13 @@ from panelwright.functions.dates import Days
 from panelwright.operators.lookup import EntrySearch
 from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.catalog.exports import ad_catalog_export, tv_schedule_export
-from panelwright.plans.catalog.search import media_catalog_search, media_rule_search, survey_metadata_search
-from tests.tables import DAY, airing, by_key, catalog_entry, write_tables
+from panelwright.plans.catalog.search import (
+    attribute_value_catalog,
+    media_catalog_search,
+    media_rule_search,
+    survey_metadata_search,
+)
+from tests.tables import DAY, airing, by_key, catalog_entry, contact, person, write_tables
 
 # Names made up to break careless CSV handling.
 AWKWARD_NAMES = [
@@ -96,3 +101,18 @@ def test_rules_are_found_by_host(spark, catalog):
 def test_survey_patterns_are_case_sensitive_and_need_no_context(spark, catalog):
     found = survey_metadata_search(spark, catalog, searches=[EntrySearch("property", {"sys_name": "^TV"})])
     assert [tuple(row) for row in found.collect()] == [(0, None, "property", "TV_FREQ", None)]
+
+
+def test_attribute_values_are_counted_per_table_and_per_listed_product(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        panel_day=[person(1, 1, city="North"), person(2, 1, city="North"), person(3, 1)],
+        tv_airing=[airing(1, "spot", 1, "19:00", "19:01", products=[{"brand": "Acme"}, {"brand": "Acme"}, None])],
+        web_contact=[contact(1, 1, 1, "10:00:00", city="North")],
+    )
+    assert sorted(map(tuple, attribute_value_catalog(spark, data, attributes=["city", "brand"]).collect())) == [
+        ("panel_day", "city", "North", 2),
+        ("tv_airing", "brand", "Acme", 2),
+        ("web_contact", "city", "North", 1),
+    ]
+    assert [row.attribute_value for row in attribute_value_catalog(spark, data, texts=["acm"]).collect()] == ["Acme"]

@@ -19,8 +19,10 @@ from panelwright.plans.tv.airings.programs import (
 from panelwright.plans.tv.airings.spots import (
     tv_brand_monthly_advertising,
     tv_spot_playback_ratings,
+    tv_spot_products,
     tv_top_advertisers,
 )
+from panelwright.plans.tv.cohorts.selection import tv_viewer_tiers_by_duration
 from panelwright.plans.tv.timebands.audiences import panel_universe_sample, tv_viewing_runs
 from panelwright.plans.tv.timebands.channels import (
     tv_buying_audience_share,
@@ -175,3 +177,26 @@ def test_a_second_spot_seen_by_the_same_people_raises_only_the_frequency(spark,
         tv_frequency_curve(spark, data, scope=FIRST_DAY).collect(),
         [("Acme", 30, 1, 0.2, 0.0, 0.0, 1.0), ("Acme", 31, 2, 0.2, 0.0, 0.0, 1.5)],
     )
+
+
+def test_tiers_by_duration_cut_the_viewing_time_into_fifths(spark, data):
+    """The second viewer ends exactly on three fifths of the 9,000 seconds."""
+    assert_same_rows(
+        tv_viewer_tiers_by_duration(spark, data).collect(), [(1, 2400, 2400, 2), (2, 3000, 5400, 3), (3, 3600, 9000, 5)]
+    )
+
+
+def test_each_product_of_a_spot_gets_the_rating_of_its_break_among_buyers(spark, data):
+    """X is sold on men. Of their 600, 2 sees half of the break, which rates 15 among everyone.
+
+    The first spot counts as 40 seconds, and the second, which has no duration rule, as none.
+    """
+    assert_same_rows(
+        tv_spot_products(spark, data).collect(),
+        [
+            (30, X, "Acme", "One", None, None, 25 / 3, 50 / 3, 180.0),
+            (31, X, "Acme", "One", None, None, 25 / 3, 0.0, 180.0),
+            (31, X, "Acme", "Two", None, "TEA", 25 / 3, 0.0, 180.0),
+            (31, X, None, None, None, None, 25 / 3, 0.0, 180.0),
+        ],
+    )

@@ -10,7 +10,12 @@ from panelwright.plans.search.demographics import (
     search_demo_share,
     search_sample_gate,
 )
-from panelwright.plans.search.volume import search_brand_report, search_brand_share, search_category_report
+from panelwright.plans.search.volume import (
+    search_brand_report,
+    search_brand_share,
+    search_category_report,
+    search_master_brand_trend,
+)
 from tests.tables import by_key, read_sheet, write_tables
 
 # How many panelists search for each brand in January, February, March and April.
@@ -107,3 +112,29 @@ def test_ecommerce_can_be_kept_apart(spark, data, tmp_path):
 def test_requests_that_cannot_be_answered_say_why(spark, data, job, options, error, message):
     with pytest.raises(error, match=message):
         job(spark, data, **options)
+
+
+def test_a_master_brands_trend_survives_a_new_spelling_but_not_a_missing_month(spark, tmp_path):
+    brands = {1: (7, "acme"), 2: (7, "Acme"), 3: (8, "Acme"), 4: (None, "Stray")}
+    searches = [(1, 1), (2, 1), (2, 2), (2, 2), (2, 3), (2, 4), (4, 2)]
+    tables = write_tables(
+        tmp_path,
+        search_dict=[
+            {"kind": "category", "dashboard_category": "Tea", **CATEGORY},
+            *[
+                {"kind": "brand", "brand_id": brand_id, "master_brand_id": master, "brand": name}
+                for brand_id, (master, name) in brands.items()
+            ],
+        ],
+        search_activity=[
+            {"subject_id": 1, "search_month": date(2024, month, 1), "brand_id": brand_id, "weight": 500}
+            | {"resource_type": "marketplace", **CATEGORY}
+            for month, brand_id in searches
+        ],
+    )
+    assert sorted(map(tuple, search_master_brand_trend(spark, tables).collect())) == [
+        ("Tea", 7, date(2024, 1, 1), 0.5, None, 1, ["acme"]),
+        ("Tea", 7, date(2024, 2, 1), 1.5, 0.5, 2, ["Acme", "acme"]),
+        ("Tea", 7, date(2024, 4, 1), 0.5, None, 1, ["Acme"]),
+        ("Tea", 8, date(2024, 2, 1), 0.5, None, 1, ["Acme"]),
+    ]

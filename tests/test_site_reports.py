@@ -11,13 +11,15 @@ import pytest
 
 from panelwright.plans.deliveries.inventory import data_availability
 from panelwright.plans.web.ads.campaigns import ad_network_duplication
-from panelwright.plans.web.sites.overlap import web_cross_consumption
+from panelwright.plans.web.requests import web_report_request
+from panelwright.plans.web.sites.overlap import web_cross_consumption, web_holding_duplication
 from panelwright.plans.web.sites.profile import (
     web_affinity,
     web_demo_profile,
     web_engagement,
     web_qualified_reach,
     web_reach_by_scale,
+    web_target_geo_audience,
 )
 from panelwright.plans.web.sites.reach import web_audience_dynamics, web_hierarchy_reach
 from tests.compare import assert_same_rows
@@ -131,3 +133,67 @@ def test_availability_counts_every_stored_row_and_skips_empty_tables(spark, data
         data_availability(spark, data).collect(),
         [("panel_day", MONTH, DAY, NEXT_WEEK, 2, 8), ("web_contact", MONTH, DAY, NEXT_WEEK, 2, 11)],
     )
+
+
+def test_the_default_request_reports_resources_by_use_type(spark, data):
+    """News reaches 200 in the first week and 300 in the second, and Shop 100 and nobody."""
+    assert_same_rows(
+        web_report_request(spark, data).collect(),
+        [
+            ("resources_by_use_type", "Shop", 1, 0.1, 0.05, 3.0, 0.1, 0.0, 1),
+            ("resources_by_use_type", "News", 1, 0.3, 0.25, 5 / 3, 0.3, 0.0, 2),
+        ],
+    )
+
+
+def test_holdings_share_a_weekly_audience_only_within_one_week(spark, tmp_path):
+    """1 (100) uses G and H in different weeks. 2 (200) uses G in both weeks, and H in the second."""
+    visits = [(1, SHOP, DAY), (1, NEWS, NEXT_WEEK), (2, SHOP, DAY), (2, SHOP, NEXT_WEEK), (2, NEWS, NEXT_WEEK)]
+    tables = write_tables(
+        tmp_path,
+        panel_day=[person(who, 100 * who, day) for who in (1, 2) for day in (DAY, NEXT_WEEK)],
+        web_contact=[contact(number, who, site, "10:00:00", day) for number, (who, site, day) in enumerate(visits)],
+        media_catalog=[catalog_entry(site, "product", name, holding=name) for site, name in ((SHOP, "G"), (NEWS, "H"))],
+    )
+    assert_same_rows(
+        web_holding_duplication(spark, tables).collect(),
+        [
+            ("G", "G", 2, 0.3, 0.25, 0.3, 0.5, 5 / 3),
+            ("G", "H", 2, 0.3, 0.1, 0.3, 0.5, 5 / 3),
+            ("H", "G", 2, 0.3, 0.1, 0.3, 0.3, 1.0),
+            ("H", "H", 2, 0.3, 0.15, 0.3, 0.3, 1.0),
+        ],
+    )
+
+
+def test_targets_geographies_and_use_types_combine_over_their_own_universes(spark, tmp_path):
+    """1 comes by two mobile ways, and 2 by an unknown one. 3 stays offline, and the child 4 is not measured."""
+    panel = [
+        person(1, 100, sex=2, city="North", income_group="C"),
+        person(2, 200, income_group="B", education="higher"),
+        person(3, 700, sex=2, age=44, city="North", income_group="B"),
+        person(4, 900, age=11),
+    ]
+    ways = [(1, 2), (1, 3), (2, None), (4, 1)]
+    tables = write_tables(
+        tmp_path,
+        panel_day=panel,
+        web_contact=[contact(number, who, SHOP, "10:00:00", usetype=way) for number, (who, way) in enumerate(ways)],
+        media_catalog=[catalog_entry(SHOP, "product", "Shop", resource_name="Shop")],
+    )
+    reach_and_universe = {
+        ("ALL", "COUNTRY"): (0.3, 1.0),
+        ("ALL", "CITIES"): (0.1, 0.8),
+        ("W25_44", "COUNTRY"): (0.1, 0.8),
+        ("W25_44", "CITIES"): (0.1, 0.8),
+        ("AFFLUENT", "COUNTRY"): (0.3, 0.3),
+        ("AFFLUENT", "CITIES"): (0.1, 0.1),
+    }
+    assert_same_rows(
+        web_target_geo_audience(spark, tables).collect(),
+        [
+            (*cell, use_set, "Shop", reach, universe, 100 * reach / universe)
+            for cell, (any_way, universe) in reach_and_universe.items()
+            for use_set, reach in (("ALL", any_way), ("MOBILE", 0.1))
+        ],
+    )

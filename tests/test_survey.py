@@ -11,9 +11,15 @@ from panelwright.plans.survey.profiles import (
     survey_profile_crosstab,
     survey_target_base,
     survey_target_report,
+    survey_touchpoint_banner,
+)
+from panelwright.plans.survey.responses import (
+    survey_observed_combinations,
+    survey_project_questions,
+    survey_response_matrix,
 )
-from panelwright.plans.survey.responses import survey_response_matrix
 from panelwright.plans.survey.trends import compare_with_previous_wave, survey_brand_trend, survey_trend_significance
+from tests.compare import assert_same_rows
 from tests.tables import by_key, read_sheet, write_tables
 
 PROFILE, FIRST, SECOND, TEA, ACME, BOLT = 2**62 + 1, 2**62 + 2, 2**62 + 3, 10, 20, 21
@@ -189,3 +195,60 @@ def test_response_matrix_takes_only_whole_scores_in_the_target(spark, data, per_
         3: (True, 0),
         4: (False, 0),
     }
+
+
+def test_a_missing_category_is_filled_once_and_only_for_a_linked_brand(spark, data):
+    assert_same_rows(
+        survey_observed_combinations(spark, data).collect(),
+        [
+            (None, None, 100, False, None, None, "SEX"),
+            (None, None, 200, False, None, None, "TV_FREQ"),
+            (TEA, ACME, 300, True, "TEA", "ACME", "AWARE"),
+            (None, BOLT, 300, False, None, "BOLT", "AWARE"),
+            (TEA, ACME, 400, True, "TEA", "ACME", "RECOMMEND"),
+        ],
+    )
+
+
+def test_a_projects_questions_come_from_main_answers_boosts_or_both(spark, data):
+    assert sorted(map(tuple, survey_project_questions(spark, data).collect())) == [
+        (PROFILE, 100, "SEX", "Sex", True, True),
+        (PROFILE, 200, "TV_FREQ", "Tv_Freq", True, False),
+        (FIRST, 100, "SEX", "Sex", False, True),
+        (FIRST, 300, "AWARE", "Aware", True, False),
+        (FIRST, 400, "RECOMMEND", "Recommend", True, False),
+        (SECOND, 300, "AWARE", "Aware", True, False),
+    ]
+
+
+def test_the_touchpoint_banner_compares_nets_across_sex_and_age(spark, tmp_path):
+    """The woman 1 (weight 10) ticks two options of a net, 2 (30) listens monthly, and the man 3 (60) never."""
+    options = {"SEX": ["MALE", "FEMALE"], "AGE": ["A24", "A25"], "TOUCH_RADIO": ["DAILY", "WEEKLY", "MONTHLY", "NEVER"]}
+    ticks = {1: "FEMALE A24 DAILY WEEKLY", 2: "FEMALE A25 MONTHLY", 3: "MALE A25 NEVER"}
+    question_of = {option: question for question, names in options.items() for option in names}
+    ids = {name: number for number, name in enumerate([*options, *question_of])}
+    ticked = [
+        {"resp_id": who, "property_id": ids[question_of[option]], "property_option_id": ids[option]}
+        for who, names in ticks.items()
+        for option in names.split()
+    ]
+    weights = {1: 10, 2: 30, 3: 60}
+    tables = write_tables(
+        tmp_path,
+        survey_dict=[
+            entry(PROFILE, "profile", "YEAR"),
+            *[entry(ids[question], "property", question) for question in options],
+            *[entry(ids[name], "option", name, parent_id=ids[question]) for name, question in question_of.items()],
+        ],
+        survey_answer=[{"project_id": PROFILE, "is_boost": False, **tick} for tick in ticked],
+        survey_weight=[{"project_id": PROFILE, "resp_id": who, "weight": weight} for who, weight in weights.items()],
+    )
+    figures = [
+        ("WEEKLY_PLUS", "ALL", 1, 10.0, 10.0, 100.0, 100.0),
+        ("WEEKLY_PLUS", "F12_24", 1, 10.0, 100.0, 100.0, 1000.0),
+        ("MONTHLY_PLUS", "ALL", 2, 40.0, 40.0, 100.0, 100.0),
+        ("MONTHLY_PLUS", "F12_24", 1, 10.0, 100.0, 25.0, 250.0),
+        ("MONTHLY_PLUS", "F25_44", 1, 30.0, 100.0, 75.0, 250.0),
+    ]
+    expected = [(PROFILE, "TOUCH_RADIO", None, None, *row) for row in figures]
+    assert_same_rows(survey_touchpoint_banner(spark, tables).collect(), expected)
