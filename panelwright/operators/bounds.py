@@ -9,14 +9,18 @@ from panelwright.sources.storage import has_small_files
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a lookup for broadcast if its known row count, or else the size of its files, is small.
+def is_small(lookup: DataFrame, rows: int | None = None) -> bool:
+    """Whether a lookup's known row count, or else the size of its files, allows a broadcast.
 
     The size of the files bounds only frames that have about one row per stored row, as dictionaries
-    and catalogues do. Anything larger joins by shuffle, where adaptive execution splits hot keys.
+    and catalogues do.
     """
-    is_small = has_small_files(lookup) if rows is None else rows <= BROADCAST_ROWS
-    return F.broadcast(lookup) if is_small else lookup
+    return has_small_files(lookup) if rows is None else rows <= BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a small lookup for broadcast. A larger one joins by shuffle, where adaptive execution splits hot keys."""
+    return F.broadcast(lookup) if is_small(lookup, rows) else lookup
 
 
 def never_broadcast(facts: DataFrame) -> DataFrame:
