@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
 from panelwright.llm.frames import workspace, write_table
+from panelwright.llm.skew import join_salted, look_up
 from panelwright.llm.warc import RECORD_END, REVISIT_PROFILE, header_field, html_header, record_id
-from panelwright.operators.bounds import broadcast_if_small
 from panelwright.sources.storage import job_folder
 
 # A revisit record's own fields take more room than a payload below this size.
@@ -45,7 +45,7 @@ class WebArchive:
         is_intact = F.sha2("payload", 256).eqNullSafe(F.col("digest"))
         damage = F.raise_error(F.concat(F.lit(f"{self.folder} has lost or altered the payload "), "digest"))
         return (
-            self.headers.join(self.payloads, "digest", "left")
+            join_salted(self.headers, self.payloads, "digest", "left")
             .withColumn("payload", F.when(is_intact, F.col("payload")).otherwise(damage))
             .withColumn("body", F.when(F.col("has_body"), F.col("payload")).otherwise(F.lit(b"")))
             .withColumn("record", F.concat("header", "body", F.lit(RECORD_END.encode())))
@@ -99,7 +99,7 @@ def archive_pages(
             "Page-ID": F.col("page_id"),
             "Refers-To-Page-ID": revisited.page_id,
         }
-        headers = captures.join(broadcast_if_small(originals), "digest", "left").select(
+        headers = look_up(captures, originals, "digest").select(
             F.lit(None).cast("string").alias("file"),
             "position",
             html_header(fields, F.col("size"), has_body).alias("header"),
@@ -125,7 +125,7 @@ def archive_records(records: DataFrame, folder: str | None = None) -> WebArchive
         meanings = keep(
             whole.groupBy("declared").agg(F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest"))
         )
-        references = headers.where("NOT has_body").drop("digest").join(meanings, "declared", "left")
+        references = look_up(headers.where("NOT has_body").drop("digest"), meanings.dropna(), "declared")
         payloads = records.select(digest, F.col("body").alias("payload"))
         return _write(whole.unionByName(references).drop("declared"), payloads, folder)
 

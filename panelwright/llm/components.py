@@ -5,7 +5,7 @@ of a merged node is drawn anew in every pass, so that even a long path shrinks b
 and a hub's links are spread over all tasks like any others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.frames import Keep
+from panelwright.llm.skew import look_up
 from panelwright.llm.tokens import scrambled
-from panelwright.operators.bounds import broadcast_if_small
 
 LINKS_PER_TASK = 1_000_000
 
@@ -31,17 +31,20 @@ def connected_components(links: DataFrame, keep: Keep, links_per_task: int = LIN
         shares = links.repartition(n_links // links_per_task + 1)
         roots = shares.mapInArrow(partial(_local_roots, salt=number), "node long, root long, draw long")
         renames = keep(roots.groupBy("node").agg(F.min_by("root", "draw").alias("component")))
-        lookup = broadcast_if_small(renames.toDF("old", "new"), 2 * n_links)
-        labels = renames if labels is None else keep(renamed(labels, "component", lookup))
-        ends = renamed(renamed(links, "a", lookup), "b", lookup).where("a != b")
+        labels = renames if labels is None else keep(renamed(labels, ["component"], renames, 2 * n_links))
+        ends = renamed(links, ["a", "b"], renames, 2 * n_links).where("a != b")
         links = keep(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     return labels
 
 
-def renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the values of ``column`` that ``names`` lists as ``old`` by their ``new`` ones."""
-    joined = frame.join(names, F.col(column) == F.col("old"), "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+def renamed(frame: DataFrame, columns: Sequence[str], components: DataFrame, max_nodes: int | None = None) -> DataFrame:
+    """In each of ``columns``, replace a ``node`` that ``components`` lists by its ``component``."""
+    result = frame
+    for column in columns:
+        names = components.select(F.col("node").alias(column), F.col("component").alias("new"))
+        result = look_up(result, names, column, max_nodes, frame.groupBy(column).count())
+        result = result.withColumn(column, F.coalesce("new", column)).select(*frame.columns)
+    return result
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch], salt: int) -> Iterator[pa.RecordBatch]:

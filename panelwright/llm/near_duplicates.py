@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from panelwright.llm.components import connected_components, renamed
 from panelwright.llm.frames import Keep, fresh_name, per_text, stored, with_fields, with_lookup, workspace
 from panelwright.llm.minhash import Similarity, confirm_tiles, merge_lists, sign
+from panelwright.llm.skew import join_salted
 from panelwright.operators.bounds import broadcast_if_small
 
 CELL_NODES = 128
@@ -76,7 +77,7 @@ def _classes(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFr
         with workspace(docs.sparkSession) as keep_briefly:
             signed = _signed(texts, similarity, keep_briefly)
             rows = keep(signed.drop("postings", "sketch"))
-            firsts = keep(rows.groupBy("set_digest").agg(F.min("row").alias("node")))
+            firsts = keep(rows.groupBy("set_digest").agg(F.min("row").alias("node"), F.count("*").alias("n")))
             nodes = signed.where("n_shingles > 0").withColumnRenamed("row", "node")
             nodes = nodes.join(broadcast_if_small(firsts.select("node"), firsts.count()), "node", "left_semi")
             nodes, lists = _matchable(nodes, similarity, keep)
@@ -85,12 +86,14 @@ def _classes(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFr
         components = _connect(prefixes, texts, similarity, cell_nodes, keep)
 
         distinct = rows.groupBy("doc_id", "text_hash", "set_digest", "n_shingles")
-        distinct = distinct.agg(F.count("*").alias("n_rows"), F.min("row").alias("row")).join(firsts, "set_digest")
-        labelled = keep(renamed(distinct.drop("set_digest"), "node", broadcast_if_small(components.toDF("old", "new"))))
+        distinct = distinct.agg(F.count("*").alias("n_rows"), F.min("row").alias("row"))
+        classes = renamed(firsts.drop("n"), ["node"], components)
+        labelled = keep(join_salted(distinct, classes, "set_digest", sizes=firsts.drop("node")).drop("set_digest"))
         rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "text_hash")
-        best = keep(labelled.groupBy("node").agg(F.min(rank).alias("best")))
+        best = keep(labelled.groupBy("node").agg(F.min(rank).alias("best"), F.count("*").alias("n")))
+        ranked = join_salted(labelled, best.drop("n"), "node", sizes=best.drop("best"))
         marks = {"component_id": F.col("best.doc_id"), "is_first": rank.eqNullSafe(F.col("best"))}
-        return stored(labelled.join(best, "node").withColumns(marks).drop("node", "best"))
+        return stored(ranked.withColumns(marks).drop("node", "best"))
 
 
 def _signed(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -116,7 +119,7 @@ def _matchable(nodes: DataFrame, similarity: Similarity, keep: Keep) -> tuple[Da
     # Postings that no other node has are the rarest of all. They use up the start of a prefix, and often all of it.
     alone = lists.where(F.col("node").isNotNull() & (F.col("length") >= similarity.prefix_length)).select("node")
     nodes = keep(nodes.join(broadcast_if_small(alone, alone.count()), "node", "left_anti"))
-    return nodes, lists.select("posting", "length")
+    return nodes, lists.where("posting IS NOT NULL").select("posting", "length")
 
 
 def _prefixes(nodes: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,8 +129,7 @@ def _prefixes(nodes: DataFrame, lists: DataFrame, similarity: Similarity) -> Dat
     """
     room = F.size("lists") - (similarity.coordinates - similarity.prefix_length)
     return (
-        nodes.select("node", F.explode("postings").alias("posting"))
-        .join(lists, "posting")
+        join_salted(nodes.select("node", F.explode("postings").alias("posting")), lists, "posting", sizes=lists)
         .repartition("node")
         .groupBy("node")
         .agg(
@@ -151,22 +153,22 @@ def _connect(prefixes: DataFrame, texts: DataFrame, similarity: Similarity, cell
     meetings = guests.select("cell", "node").union(guests.select("cell", "hub").distinct())
     hub_links = keep(confirm(meetings.selectExpr("cell AS tile", "node", "node AS component")))
 
-    known = broadcast_if_small(connected_components(hub_links, keep).toDF("old", "new"))
+    known = connected_components(hub_links, keep)
     members = followers.withColumnRenamed("cell", "first_cell").selectExpr("*", "node AS component", "hub AS core")
-    members = renamed(renamed(members, "component", known), "core", known)
+    members = renamed(members, ["component", "core"], known)
     # The few nodes that their hub did not connect get cells of their own, so the other cells need not meet.
     members = keep(members.selectExpr("*", "component = core AS in_core"))
     members = _in_cells(members, ["hub", "in_core"], cell_nodes, keep)
     members = keep(members.join(prefixes.select("node", "prefix", "sketch"), "node"))
 
-    matches = (
+    matches = keep(
         _list_tiles(members, 4 * cell_nodes, keep)
         .mapInArrow(partial(merge_lists, similarity=similarity), "low long, high long, nodes array<long>")
         .groupBy(F.xxhash64("low", "high").alias("tile"))
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
         .select("tile", F.explode("nodes").alias("node"))
     )
-    other_links = confirm(renamed(matches.withColumn("component", F.col("node")), "component", known))
+    other_links = confirm(renamed(matches.withColumn("component", F.col("node")), ["component"], known))
     return connected_components(hub_links.union(other_links), keep)
 
 
@@ -174,10 +176,10 @@ def _hubs(prefixes: DataFrame, keep: Keep) -> DataFrame:
     """A list's leader is its most central node, and a node's hub the most central convincing leader of its lists."""
     postings = prefixes.select("node", "n_shingles", "centrality", F.explode("prefix").alias("posting"))
     leader = F.max(F.struct("centrality", "node")).alias("leader")
-    lists = postings.groupBy("posting").agg(leader, F.count("*").alias("n"))
+    lists = keep(postings.groupBy("posting").agg(leader, F.count("*").alias("n")).where("n > 1"))
     conviction = F.struct(F.least("count", F.lit(CONVINCING_LISTS)).alias("lists"), "leader")
     return (
-        postings.join(keep(lists.where("n > 1")), "posting")
+        join_salted(postings, lists.drop("n"), "posting", sizes=lists.drop("leader"))
         .repartition("node")
         .groupBy("node", "n_shingles", "leader")
         .count()
@@ -210,6 +212,7 @@ def _list_tiles(members: DataFrame, block_nodes: int, keep: Keep) -> DataFrame:
             F.ceil(F.max("n") / block_nodes).alias("inner_blocks"),
             F.ceil((F.sum("n") - F.max("n")) / block_nodes).alias("outer_blocks"),
             (F.min("lowest") == F.max("highest")).alias("have_met"),
+            F.sum("n").alias("length"),
         )
         .where("outer_blocks > 0 AND NOT have_met")
     )
@@ -218,7 +221,8 @@ def _list_tiles(members: DataFrame, block_nodes: int, keep: Keep) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     member = F.struct("cell", "node", "first_cell", "component", "block", "n_shingles", "sketch")
     # Most lists are settled by now, so they are looked up before the sketches are attached.
-    open_lists = postings.select("node", "posting").join(lists, "posting")
+    sizes, lists = lists.select("posting", "length"), lists.drop("have_met", "length")
+    open_lists = join_salted(postings.select("node", "posting"), lists, "posting", sizes=sizes)
     return (
         open_lists.groupBy("node")
         .agg(F.collect_list(F.struct(*lists.columns)).alias("lists"))

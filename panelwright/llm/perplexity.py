@@ -64,10 +64,10 @@ def score_perplexity(docs: DataFrame, model: NgramModel, *, broadcast_entries: i
 
     It is null for a null or empty text, and for a language that the model has not seen. A model of up to
     ``broadcast_entries`` n-grams (16 bytes each) is sent to every task. A larger one is joined to the
-    n-grams that blocks of texts ask for, with the same result.
+    n-grams that blocks of texts ask for, with the same result; ``doc_id`` spreads a text's copies there.
     """
     if model.size > broadcast_entries:
-        keys = {"language": language_key(), "digest": F.sha2("text", 256)}
+        keys = {"doc_id": F.col("doc_id").cast("string"), "language": language_key(), "digest": F.sha2("text", 256)}
         texts = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
         return with_lookup(docs, _score_by_join(texts, model), keys)
     arrays = docs.sparkSession.sparkContext.broadcast(tuple(HashArrays.of(model.entries.toArrow())))
@@ -98,7 +98,7 @@ def apply_perplexity_bands(scored: DataFrame, *, spreads: float = 3.0, min_ratio
 
 
 def _score_by_join(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Score the distinct texts block by block, each with just the model's entries that it can touch."""
+    """Score the distinct rows block by block, each with just the model's entries that it can touch."""
     order, unit = model.order, model.unit
 
     def ask(block: pa.Table) -> pa.Table:
@@ -113,15 +113,15 @@ def _score_by_join(texts: DataFrame, model: NgramModel) -> DataFrame:
         arrays = HashArrays.of(entries)
         scores = [arrays.perplexities(part["text"], part["language"], order, unit) for part in _slices_of(block)]
         perplexities = pa.array(np.concatenate(scores), from_pandas=True)
-        return block.select(["language", "digest"]).append_column("perplexity", perplexities)
+        return block.select(["doc_id", "language", "digest"]).append_column("perplexity", perplexities)
 
     with workspace(texts.sparkSession) as keep:
         distinct = keep(texts.distinct())
         blocks = (distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-        blocked = distinct.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks))).groupBy("block")
+        blocked = distinct.withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(blocks))).groupBy("block")
         answers = blocked.applyInArrow(ask, "block long, key long").join(model.entries, "key")
         paired = blocked.cogroup(answers.groupBy("block"))
-        return stored(paired.applyInArrow(score, "language long, digest string, perplexity double"))
+        return stored(paired.applyInArrow(score, "doc_id string, language long, digest string, perplexity double"))
 
 
 def _slices_of(block: pa.Table) -> Iterator[pa.RecordBatch]:

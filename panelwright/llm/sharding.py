@@ -13,8 +13,8 @@ from pyspark.sql.types import DataType, DatetimeType, StringType
 
 from panelwright.errors import RequestError
 from panelwright.llm.frames import Keep, fresh_name, stored, with_lookup, workspace
+from panelwright.llm.skew import look_up
 from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.joins import join_cells
 from panelwright.operators.ordering import running_totals
 
 
@@ -92,7 +92,7 @@ def _as_points(rows: DataFrame, axes: Sequence[str], keep: Keep) -> DataFrame:
         ranks = keep(running_totals(values, ["value"], {"rank": 1}, per=["axis"]))
         for axis in strings:
             own = ranks.where(F.col("axis") == axis).select(F.col("value").alias(axis), "rank")
-            rows = join_cells(rows, broadcast_if_small(own), [axis]).withColumn(axis, F.col("rank")).drop("rank")
+            rows = look_up(rows, own, axis).withColumn(axis, F.col("rank")).drop("rank")
     point = F.array(*[_coordinate(F.col(axis), rows.schema[axis].dataType) for axis in axes])
     return rows.withColumn("point", point).drop(*axes)
 

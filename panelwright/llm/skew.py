@@ -1,0 +1,41 @@
+"""Joining rows to a lookup of any size when one key, such as a group of copies, may hold most of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelwright.operators.bounds import broadcast_if_small, is_small
+from panelwright.operators.joins import join_cells
+
+ROWS_PER_SALT = 10_000
+CROWDED_KEYS = 100_000
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join on ``key``, null matching null, that deals a crowded key's rows over many tasks.
+
+    ``sizes`` has each key and its number of rows, where those are known already. They decide only how the
+    work is spread, never the result. The ``CROWDED_KEYS`` largest keys can be salted, so any other holds
+    less than that fraction of the rows. A key's lookup row is repeated for each of its salts, of which
+    there are no more than rows per salt. A salt is a hash of the row, so a retried task draws the same.
+    """
+    sizes = (rows.groupBy(key).count() if sizes is None else sizes).toDF(key, "size")
+    largest = sizes.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), key).limit(CROWDED_KEYS)
+    needed = F.ceil(F.least(F.col("size") / ROWS_PER_SALT, F.sqrt("size"))).alias("n_salts")
+    crowded = broadcast_if_small(largest.select(key, needed), CROWDED_KEYS)
+
+    own_salt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "n_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("n_salts") - 1)))
+    rows = join_cells(rows, crowded, [key]).withColumn("salt", own_salt).drop("n_salts")
+    lookup = join_cells(lookup, crowded, [key]).withColumn("salt", every_salt).drop("n_salts")
+    return join_cells(rows, lookup, [key, "salt"], how).drop("salt")
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
+    """A left join on ``key``: by broadcast if the lookup's rows or files are few, and else by :func:`join_salted`."""
+    if is_small(lookup, lookup_rows):
+        return join_cells(rows, F.broadcast(lookup), [key])
+    return join_salted(rows, lookup, key, "left", sizes)
