@@ -60,12 +60,14 @@ class HashArrays(NamedTuple):
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel, *, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
-    """Add the ``perplexity`` per symbol of the whole ``text`` under the model of its ``lang``.
+    """Add the ``perplexity`` per symbol of the whole ``text`` under the model of its ``lang``, and a ``text_hash``.
 
-    It is null for a null or empty text, and for a language that the model has not seen. A model of up to
-    ``broadcast_entries`` n-grams (16 bytes each) is sent to every task. A larger one is joined to the
+    The perplexity is null for a null or empty text, and for a language that the model has not seen. A model
+    of up to ``broadcast_entries`` n-grams (16 bytes each) is sent to every task. A larger one is joined to the
     n-grams that blocks of texts ask for, with the same result; ``doc_id`` spreads a text's copies there.
+    The hash lets :func:`apply_perplexity_bands` recognise copies after the text is dropped.
     """
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     if model.size > broadcast_entries:
         keys = {"doc_id": F.col("doc_id").cast("string"), "language": language_key(), "digest": F.sha2("text", 256)}
         texts = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
@@ -83,16 +85,19 @@ def apply_perplexity_bands(scored: DataFrame, *, spreads: float = 3.0, min_ratio
     """Add each language's ``band_low`` and ``band_high``, and whether the ``perplexity`` is ``in_band``.
 
     A band is Tukey's fence on a log scale: it reaches ``spreads`` interquartile ranges beyond the
-    quartiles of all the language's documents, and a factor of ``min_ratio`` at least. Unlike fixed
+    quartiles of all the language's distinct texts, and a factor of ``min_ratio`` at least. Unlike fixed
     percentiles, that rejects nothing in a clean corpus. Its ends are inside; a null perplexity is not.
+    Rows of one ``text_hash`` count once, or a large group of copies would become a quartile. Every row is
+    judged, and a text copied so often that the model memorises it falls below the band, like boilerplate.
     ``scored`` is written once, so drop the columns that are not needed afterwards.
     """
     scored = stored(scored)
+    texts = scored.groupBy("lang", "text_hash").agg(F.min("perplexity").alias("perplexity"))
     # Rounding leaves a few thousand distinct values, so the exact percentile needs little memory.
     quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75])
     margin = F.greatest(spreads * (quartiles[1] - quartiles[0]), F.log(F.lit(min_ratio)))
     ends = F.exp(quartiles[0] - margin).alias("band_low"), F.exp(quartiles[1] + margin).alias("band_high")
-    bands = broadcast_if_small(stored(scored.groupBy("lang").agg(*ends)))
+    bands = broadcast_if_small(stored(texts.groupBy("lang").agg(*ends)))
     inside = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
     return with_lookup(scored, bands, {"lang": F.col("lang")}).withColumn("in_band", F.coalesce(inside, F.lit(False)))
 

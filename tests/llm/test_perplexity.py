@@ -96,6 +96,22 @@ def test_bands_reject_noise_and_loops_and_leave_prose_alone(spark):
     assert banded[0].band_low != banded[1].band_low and clashes_survive(banded.values())
 
 
+@pytest.mark.parametrize("n_copies", [60, 600])
+def test_a_group_of_copies_neither_widens_nor_closes_the_band(spark, n_copies):
+    clean = [document(at, prose(at, 150)) for at in range(119)]
+    copies = [document(1000 + at, prose(1000, 60)) for at in range(n_copies)]
+    # Deliberately corrupted text, made up for the test.
+    junk = document(301, prose(301, 30) + "".join(random.Random(1).choices("aikmnorstu ", k=600)))
+    rows = [*clean, *copies, junk]
+    docs = frame(spark, "documents", rows)
+    model = train_kneser_ney(docs, order=4)
+    for limit in (model.size, 0):
+        banded = apply_perplexity_bands(score_perplexity(docs, model, broadcast_entries=limit).drop("text")).collect()
+        assert Counter(row.doc_id for row in banded) == Counter(row[0] for row in rows)
+        assert {row.doc_id for row in banded if row.doc_id < 1000 and not row.in_band} == {301}
+        assert len({row.in_band for row in banded if row.doc_id >= 1000}) == 1
+
+
 def test_base_rules_equal_plain_counting(spark):
     chance = random.Random(2)
     pieces = ["a ", "b ", "é😀 ", "\n", "\n", " \n", "\r\n", "#|", " ", "A "]
