@@ -30,12 +30,16 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``masks[b, slot]`` holds one bit for each of the languages ``8b`` to ``8b + 7``, the most seen first."""
+    """``masks[b, slot]`` holds one bit for each of the languages ``8b`` to ``8b + 7``, the most seen first.
+
+    ``retained_shares`` has, per language, the share of its training text's n-grams that its filter holds.
+    """
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    retained_shares: np.ndarray
 
 
 def train_language_filters(
@@ -65,13 +69,17 @@ def train_language_filters(
         bits = [(bit, *row) for bit, row in enumerate(totals)]
         numbered = spark.createDataFrame(bits, "bit int, lang string, total long")
         probes = _probes(F.col("gram").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("gram", 32), slots)
-        filled = (
+        typical = keep(
             counts.join(broadcast_if_small(numbered, len(totals)), "lang")
             .withColumn("rate", F.col("n") / F.col("total"))
             .where(F.col("rate") >= min_rate)
             .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= min_relative_rate * F.col("top_rate"))
-            .select("bit", F.explode(F.array(*probes)).alias("slot"))
+            .select("bit", "gram", "n")
+        )
+        retained = dict(collect_bounded(typical.groupBy("bit").agg(F.sum("n")), MAX_LANGUAGES, "languages"))
+        filled = (
+            typical.select("bit", F.explode(F.array(*probes)).alias("slot"))
             .groupBy("bit", F.expr("int(slot DIV 64) AS word"))
             .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS slots"))
             .toArrow()
@@ -85,7 +93,8 @@ def train_language_filters(
         is_set = np.unpackbits(plane.view(np.uint8), bitorder="little")
         masks[bit // 8] |= is_set << (bit % 8)
         fill[bit] = is_set.mean()
-    return LanguageFilters(tuple(row.lang for row in totals), orders, masks, fill**PROBES)
+    retained_shares = np.array([retained.get(bit, 0) / row.total for bit, row in enumerate(totals)])
+    return LanguageFilters(tuple(row.lang for row in totals), orders, masks, fill**PROBES, retained_shares)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -100,22 +109,28 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(
     docs: DataFrame, filters: LanguageFilters, *, min_score: float = 0.3, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores ``min_score`` in one of ``languages``, by default in any learned one."""
+    """The rows, unchanged, whose text scores ``min_score`` in one of ``languages``, by default in any learned one.
+
+    Scores are ranked and compared relative to each language's retained share, which is what its own training
+    text scores. In a script with a large alphabet that share falls as the corpus grows and rare n-grams are
+    pruned, so a threshold on the plain score would drop clean texts.
+    """
     wanted = list(filters.languages if languages is None else languages)
-    prediction = F.array(_predictor(docs, filters)("text"))
+    prediction = F.array(_predictor(docs, filters, relative=True)("text"))
     return docs.where(F.exists(prediction, lambda found: found.lang_pred.isin(wanted) & (found.score >= min_score)))
 
 
-def _predictor(docs: DataFrame, filters: LanguageFilters):
+def _predictor(docs: DataFrame, filters: LanguageFilters, *, relative: bool = False):
     shared_masks = docs.sparkSession.sparkContext.broadcast(filters.masks)
     names = np.array([*filters.languages, UNDETERMINED], object)
     orders, chance = filters.orders, filters.false_positive_rates
+    full_score = np.maximum(filters.retained_shares, 1e-9) if relative else 1.0
 
     def predict(texts: pa.Array) -> dict:
         letters = _letters(texts)
         hits, n_grams = _popcounts(letters, orders, shared_masks.value)
         shares = (hits[:, : len(chance)] / np.maximum(n_grams, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
-        shares = np.column_stack([shares.clip(0, 1), np.zeros(len(texts))])
+        shares = np.column_stack([shares.clip(0, 1) / full_score, np.zeros(len(texts))])
         best = np.where(letters.counts > 0, shares.argmax(axis=1), -1)
         return {"lang_pred": names[best], "score": shares.max(axis=1)}
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -24,6 +25,15 @@ def ngrams(text, order):
     return [spaced[at : at + order] for at in range(len(spaced) - order + 1)]
 
 
+def ideographic_texts(n_texts, n_words=300):
+    """Texts made up for the test: words over 3,500 ideographs, drawn by Zipf's law."""
+    chance = random.Random(1)
+    alphabet = [chr(0x4E00 + at) for at in range(3500)]
+    words = ["".join(chance.choices(alphabet, k=chance.randint(1, 3))) for _ in range(50_000)]
+    weights = list(accumulate(1 / rank for rank in range(1, len(words) + 1)))
+    return ["".join(chance.choices(words, cum_weights=weights, k=n_words)) for _ in range(n_texts)]
+
+
 @pytest.fixture(scope="module")
 def filters(spark):
     return train_language_filters(with_clashes(frame(spark, "documents", TRAINING + odd_documents())))
@@ -72,3 +82,27 @@ def test_filtering_keeps_rows_unchanged(spark, filters):
     kept = keep_identified(docs, filters).collect()
     assert document_counts(kept) == document_counts(rows[:2]) and clashes_survive(kept, "score")
     assert [row.doc_id for row in keep_identified(docs, filters, languages=["bb"]).collect()] == [2]
+
+
+@pytest.mark.parametrize("n_texts", [100, 2000])
+def test_clean_texts_in_a_large_alphabet_stay_as_the_corpus_grows(spark, n_texts):
+    texts = ideographic_texts(n_texts)
+    own = [document(1000 + at, text, "dd") for at, text in enumerate(texts)]
+    filters = train_language_filters(frame(spark, "documents", TRAINING + own))
+    quoting = document(1, f"{texts[0]} {prose(1, 36)}", "dd")
+    docs = frame(spark, "documents", [*TRAINING, *own, quoting, document(2, UNKNOWN_SCRIPT), document(3, None)])
+    assert document_counts(keep_identified(docs, filters).collect()) == document_counts([*TRAINING, *own, quoting])
+    assert keep_identified(docs, filters, languages=["dd"]).count() == n_texts + 1
+
+
+def test_the_retained_share_counts_occurrences_of_typical_ngrams(spark):
+    training = frame(spark, "documents", TRAINING)
+    filters = train_language_filters(training, orders=[3], min_rate=0.002, min_relative_rate=0)
+    for language, share in zip(filters.languages, filters.retained_shares, strict=True):
+        counts = Counter(gram for _, text, lang, *_ in TRAINING if lang == language for gram in ngrams(text, 3))
+        assert share == pytest.approx(sum(n for n in counts.values() if n >= 0.002 * counts.total()) / counts.total())
+
+
+def test_filters_that_retained_nothing_keep_nothing(spark):
+    docs = frame(spark, "documents", TRAINING)
+    assert keep_identified(docs, train_language_filters(docs, min_rate=1)).count() == 0
