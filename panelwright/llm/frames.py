@@ -1,5 +1,7 @@
 """What the operators share: adding columns without clashes, Python over texts, and intermediate tables."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
@@ -16,6 +18,8 @@ from panelwright.sources.storage import OwnFolder, StoragePath, job_folder, shar
 Keep = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
 
 
 def fresh_name(frame: DataFrame, stem: str = "_work") -> str:
@@ -73,14 +77,28 @@ def per_text(compute: Callable[..., Mapping[str, object]], fields: str) -> Calla
 
 def write_table(frame: DataFrame, location: StoragePath, compression: str = "snappy") -> DataFrame:
     """Write a new Parquet table and read it back. Nothing needs the write's shuffle files again, so they are freed."""
-    spark = frame.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(frame.sparkSession):
         frame.write.parquet(str(location), compression=compression)
+    return frame.sparkSession.read.schema(frame.schema).parquet(str(location))
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """This is a setting of the session. Where it is off, it is on until the last running write has ended."""
+    with _setting_lock:
+        borrowed = spark in _running_writes or spark.conf.get(_FREE_SHUFFLE_FILES).lower() != "true"
+        if borrowed:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            _running_writes[spark] += 1
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
-    return spark.read.schema(frame.schema).parquet(str(location))
+        if borrowed:
+            with _setting_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def stored(frame: DataFrame) -> DataFrame:
