@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.llm.alignment import align_tokens, rate_links
 from panelwright.llm.archive import archive_pages
 from panelwright.llm.chat import format_conversations
 from panelwright.llm.decontamination import find_benchmark_passages
@@ -14,9 +15,12 @@ from panelwright.llm.language import identify_language, train_language_filters
 from panelwright.llm.minhash import Similarity
 from panelwright.llm.mixing import cycled_weights, plan_mix, word_count
 from panelwright.llm.near_duplicates import mark_near_duplicates
+from panelwright.llm.periodic_runs import find_periodic_runs
 from panelwright.llm.perplexity import apply_perplexity_bands, score_perplexity
+from panelwright.llm.repeated_passages import remove_repeated_passages
 from panelwright.llm.sharding import assign_shards, stored_size
 from panelwright.llm.text_rules import SYMBOLS, apply_base_rules
+from panelwright.llm.tokenizer_files import TokenizerFile
 from panelwright.llm.warc import header_field
 
 SOURCE_WEIGHTS = cycled_weights([1, 2, 3])
@@ -138,3 +142,50 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of copies that share 80% of their word pairs, and whether it is the one to keep."""
     marked = mark_near_duplicates(read_corpus(spark, data_dir, "documents"), Similarity(shingle_words=2))
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual the links are."""
+    a, b = (TokenizerFile.read(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    groups = "array_join(zip_with(a_groups, b_groups, (a, b) -> array_join(a, ',') || '|' || array_join(b, ',')), ';')"
+    described = align_tokens(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), a, b).selectExpr(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "bigint(size(a_groups)) AS n_groups",
+        "bigint(size(link_a)) AS n_links",
+        f"if(n_a > 0, sha2({groups}, 256), '') AS groups_sha256",
+        "id_pairs",
+        "id_pair_links",
+    )
+    return rate_links(described).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the words left.
+
+    Of equally long runs the one that starts first is described, and then the one with the shorter period.
+    """
+    longest = "array_min(transform(runs, run -> struct(-run.length AS rank, run.start, run.period, run))).run"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || char(10))"
+    return find_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", F.expr(longest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+        _words_digest("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 13 words that a document with a smaller id has too."""
+    cleaned = remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest("kept_text").alias("kept_sha256"))
+
+
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words joined by one space. Null has no words."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[\t-\r]", " ")), 256)

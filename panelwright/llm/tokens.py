@@ -1,6 +1,7 @@
 """A batch of texts as flat arrays of characters, words and n-gram hashes, for use inside tasks."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 1 << 20
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -63,6 +65,16 @@ class Tokens(NamedTuple):
             hashes *= _MIX_1
         return Tokens(hashes[self.window_starts(width)], np.maximum(self.counts - width + 1, 0))
 
+    def stretches(self, windows: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
+        """Merge the windows that begin at these ascending places of ``values``, where they overlap or touch.
+
+        Gives the position of each stretch's text, and its half-open range of that text's tokens.
+        """
+        owners = np.searchsorted(np.cumsum(self.counts), windows, side="right")
+        opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(windows, prepend=0) > width)
+        inside = windows - self.starts[owners]
+        return zip(owners[opens].tolist(), inside[opens].tolist(), (inside[np.roll(opens, -1)] + width).tolist())
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(self.counts)).astype(np.int32), self.values)
 
@@ -107,3 +119,15 @@ def words(texts: pa.Array) -> Tokens:
     """A 64-bit hash of each word of each text. A null text has none."""
     positions, vocabulary = split_words(texts)
     return Tokens(string_hashes(vocabulary)[positions.values], positions.counts)
+
+
+def without_words(text: str | None, spans: Sequence[Sequence[int]]) -> str | None:
+    """Cut half-open ranges of words, in order of their starts, out of a text, each with the white space after it."""
+    if not spans:
+        return text
+    places = [*(word.start() for word in WORD.finditer(text)), len(text)]
+    kept, resume = [], 0
+    for start, end in spans:
+        kept.append(text[resume : places[start]])
+        resume = max(resume, places[end])
+    return "".join(kept) + text[resume:]

@@ -37,8 +37,14 @@ COLUMNS = {
     "archived_pages": "page_id bigint, payload_bytes bigint, payload_digest string, record_type string",
     "document_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint",
     "near_duplicate_classes": "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
+    "token_alignments": (
+        "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
+        "groups_sha256 string"
+    ),
+    "deduplicated_passages": "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
     "pipeline": "doc_id bigint, text string, lang string, source string, n_chars bigint, shard int, slot bigint",
 }
+SQL_FOR_ANY_ROWS = [queries.benchmark_overlap, queries.archived_pages, queries.deduplicated_passages]
 
 
 def query(name):
@@ -93,12 +99,12 @@ def assert_agrees_with_sql(spark, job, data_dir):
         assert_same_rows(job(spark, data_dir).collect(), connection.sql(sql_definition(job)).fetchall())
 
 
-@pytest.mark.parametrize("job", [queries.benchmark_overlap, queries.archived_pages, queries.near_duplicate_classes])
+@pytest.mark.parametrize("job", [*SQL_FOR_ANY_ROWS, queries.near_duplicate_classes])
 def test_query_agrees_with_its_sql(spark, sample_dir, job):
     assert_agrees_with_sql(spark, job, sample_dir)
 
 
-@pytest.mark.parametrize("job", [queries.benchmark_overlap, queries.archived_pages])
+@pytest.mark.parametrize("job", SQL_FOR_ANY_ROWS)
 def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_dir, job):
     assert_agrees_with_sql(spark, job, odd_dir)
 
