@@ -20,3 +20,12 @@ def joined_label(*parts: Column | str) -> Column:
 def label_part(label: str, position: int) -> Column:
     """One part of a joined label, counted from 0."""
     return F.split(label, SEPARATOR)[position]
+
+
+def sql_name(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
+
+
+def sql_text(text: str | None) -> str:
+    """Any text as a SQL literal. In hexadecimal, no character needs escaping."""
+    return "string(NULL)" if text is None else f"string(X'{text.encode().hex()}')"

@@ -1,19 +1,25 @@
 """Exports for spreadsheets. Each returns what its files give when they are read back."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.errors import RequestError, require_known
 from panelwright.functions.clock import clock_number, clock_text, wall_clock
 from panelwright.functions.dates import calendar_field
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
+from panelwright.operators.tv.airing_log import PRODUCT_ATTRIBUTES, REAL_SPOTS, AiringFilter
 from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.inputs import open_airings
 from panelwright.registry import job
 from panelwright.sources.delimited import ROWS_PER_FILE, TextFormat
 from panelwright.sources.reports import conditions_table, write_conditions
-from panelwright.sources.storage import job_folder
+from panelwright.sources.storage import StoragePath, job_folder, staged
 from panelwright.sources.tables import read_table
+from panelwright.sources.wide_sheet import MAX_HEADINGS, WideSheet
 
 
 @job
@@ -68,3 +74,67 @@ def tv_schedule_export(
     conditions = {"data_dir": data_dir, **vars(scope), **vars(text_format)}
     text_format.write(conditions_table(spark, conditions), str(folder / "conditions"))
     return text_format.read(spark, str(folder / "schedule"), rows.schema)
+
+
+@job
+def tv_placement_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: TvScope = TvScope(),
+    filters: AiringFilter = AiringFilter(spots=REAL_SPOTS),
+    lines: Sequence[str] = ("category", "advertiser", "brand", "model"),
+    text_format: TextFormat = TextFormat("\t"),
+    output: str | None = None,
+) -> DataFrame:
+    """Export each product's seconds on air as one sheet, with a column per date, hour and channel that has a spot.
+
+    A spot counts once and in full for every line that it lists a product of. Empty names count as null.
+    """
+    require_known("product attribute", lines, PRODUCT_ATTRIBUTES)
+    spots = open_airings(spark, data_dir, scope).select("spot", replace(filters, products=None))
+    products = checked_where(spots.select("*", F.inline(F.array_compact("products"))), filters.products)
+    names = {name: F.nullif(name, F.lit("")) for name in lines}
+    hour, slot = F.format_string("%02dh", F.floor(F.col("start_s") / 3600)), ["research_date", "hour", "channel_id"]
+    listed = products.withColumns({**names, "hour": hour}).select(*lines, *slot, "airing_id", "duration_s").distinct()
+    airtime = staged(listed.groupBy(*lines, *slot).agg(F.sum("duration_s").alias("duration_s")))
+
+    sheet = WideSheet(airtime, lines, slot, ["duration_s"], columns=len(lines) + MAX_HEADINGS)
+    conditions = {"data_dir": data_dir, **vars(scope), **vars(filters)}
+    cells = export_wide_sheet(sheet, job_folder(spark, output, "tv_placement_sheet"), text_format, conditions)
+    return cells.select(*lines, "heading", "place", F.col("value").cast("bigint").alias("duration_s"))
+
+
+@job
+def wide_sheet_export(
+    spark: SparkSession,
+    report: str,
+    *,
+    lines: Sequence[str] = (),
+    headings: Sequence[str] = (),
+    values: Sequence[str] = (),
+    fill: str | float | None = None,
+    columns: int | None = None,
+    text_format: TextFormat = TextFormat(),
+    output: str | None = None,
+) -> DataFrame:
+    """Export any long Parquet table, such as a report's ``table`` folder, as a matrix.
+
+    It has a line per value of ``lines``, and a column per value of ``headings`` for each of ``values``. It is one
+    sheet however wide, unless ``columns`` sets a width at which to go on in further ones.
+    """
+    width = columns or len(lines) + MAX_HEADINGS * len(values)
+    sheet = WideSheet(spark.read.parquet(report), lines, headings, values, fill=fill, columns=width)
+    if twice := sheet.report.groupBy(*lines, *headings).agg(F.count("*").alias("_rows")).where("_rows > 1").first():
+        raise RequestError(f"the report has several rows for the cell {twice[:-1]}; name more line or heading keys")
+    return export_wide_sheet(sheet, job_folder(spark, output, "wide_sheet_export"), text_format, {"report": report})
+
+
+def export_wide_sheet(
+    sheet: WideSheet, folder: StoragePath, text: TextFormat, conditions: Mapping[str, object]
+) -> DataFrame:
+    """Write ``sheet/`` and a table of ``conditions/``, and return the filled cells as the files give them back."""
+    sheet.write(folder / "sheet", text)
+    shape = {"lines": sheet.rows, "headings": sheet.heading_keys, "values": sheet.measures, "fill": sheet.fill}
+    text.write(conditions_table(folder.spark, {**conditions, **shape, **vars(text)}), str(folder / "conditions"))
+    return sheet.read(folder / "sheet", text)

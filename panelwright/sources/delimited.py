@@ -1,12 +1,15 @@
 """Delimited text for spreadsheets, written so that it reads back unchanged."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from panelwright.errors import RequestError
+from panelwright.functions.labels import sql_text
+from panelwright.sources.storage import OwnFolder, StoragePath
 
 # A worksheet holds 1,048,576 rows.
 ROWS_PER_FILE = 1_000_000
@@ -24,14 +27,38 @@ class TextFormat:
 
     def write(self, frame: DataFrame, folder: str) -> None:
         """Write files with a header each into a new folder. Lists become one text field."""
-        lists = {
-            field.name: F.array_join(frame[field.name], "; ")
-            for field in frame.schema
-            if isinstance(field.dataType, ArrayType)
-        }
-        frame.withColumns(lists).write.options(
-            **self._dialect(), maxRecordsPerFile=self.rows_per_file, emptyValue=""
-        ).csv(folder)
+        writer = lists_as_text(frame, frame.columns).write
+        writer.options(**self._dialect(), maxRecordsPerFile=self.rows_per_file, emptyValue="").csv(folder)
+
+    def fields_sql(self, values: Sequence[str]) -> str:
+        """The SQL for these expressions as a part of a line, exactly as :meth:`write` would put them."""
+        record = ", ".join(f"{value} AS field{at}" for at, value in enumerate(values))
+        options = ", ".join(f"'{name}', {sql_text(str(value))}" for name, value in self._dialect().items())
+        return f"coalesce(to_csv(struct({record}), map({options}, 'emptyValue', '')), '')"
+
+    def write_lines(self, lines: DataFrame, header: Column, folder: StoragePath, most_per_file: int) -> None:
+        """Like :meth:`write`, for a single column of ready-made lines. Without any, the header stands alone."""
+        per_file = min(self.rows_per_file, most_per_file)
+        # The low 33 bits of this id count the rows of a task.
+        opens_file = F.expr(f"monotonically_increasing_id() % {1 << 33} % {per_file} = 0")
+        # Plain UTF-16 would put a byte order mark before every line, so each file gets one by hand.
+        mark, encoding = ("\ufeff", "UTF-16BE") if self.encoding.upper() == "UTF-16" else ("", self.encoding)
+        top = F.concat(F.lit(mark), header)
+
+        def write_files(rows: DataFrame, text: Column) -> int:
+            draft = OwnFolder.inside(folder, "_draft-")
+            writer = rows.select(F.encode(text, encoding).cast("string")).write
+            writer.options(encoding=encoding, maxRecordsPerFile=per_file).text(str(draft), lineSep="\n")
+            files = [draft / name for name in draft.names() if name.startswith("part-") and (draft / name).size()]
+            for file in files:
+                file.move_to(folder / f"{file.name.removesuffix('.txt')}.csv")
+            draft.remove(draft)
+            return len(files)
+
+        if folder.exists():
+            raise RequestError(f"{folder} exists already, and sheets are never overwritten")
+        if not write_files(lines.toDF("line"), F.concat_ws("\n", F.when(opens_file, top), "line")):
+            write_files(folder.spark.range(1, numPartitions=1), top)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
         """Read such files. Empty text comes back as null."""
@@ -47,3 +74,9 @@ class TextFormat:
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
+
+
+def lists_as_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Join those of the ``columns`` that are lists into one field each."""
+    lists = [field.name for field in frame.schema if field.name in columns and isinstance(field.dataType, ArrayType)]
+    return frame.withColumns({name: F.array_join(frame[name], "; ") for name in lists})

@@ -14,10 +14,12 @@ from panelwright.errors import RequestError
 from panelwright.registry import job
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.storage import StoragePath, job_folder, side_by_side
+from panelwright.sources.wide_sheet import WideSheet
 
 log = logging.getLogger(__name__)
 
-Layout = Callable[[DataFrame], Mapping[str, DataFrame]]
+Sheet = DataFrame | WideSheet
+Layout = Callable[[DataFrame], Mapping[str, Sheet]]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -68,8 +70,8 @@ def write_report(report: Report, folder: StoragePath, conditions: Mapping[str, o
     if report.when_empty and stored.isEmpty():
         log.warning(report.when_empty)
     if report.layout:
-        sheets = {str(folder / "sheets" / name): sheet for name, sheet in report.layout(stored).items()}
-        side_by_side(folder.spark, lambda path: report.text_format.write(sheets[path], path), sheets)
+        sheets = {folder / "sheets" / name: sheet for name, sheet in report.layout(stored).items()}
+        side_by_side(folder.spark, lambda path: _write_sheet(sheets[path], path, report.text_format), sheets)
     write_conditions(folder, conditions)
     log.info("report written to %s", folder)
     report.afterwards()
@@ -91,6 +93,13 @@ def publishable(build: Builder) -> Callable[..., DataFrame]:
     return _report_job(build, always_write=False)
 
 
+def _write_sheet(sheet: Sheet, folder: StoragePath, text: TextFormat) -> None:
+    if isinstance(sheet, WideSheet):
+        sheet.write(folder, text)
+    else:
+        text.write(sheet, str(folder))
+
+
 def _report_job(build: Builder, always_write: bool) -> Callable[..., DataFrame]:
     signature = inspect.signature(build)
 

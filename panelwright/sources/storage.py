@@ -33,6 +33,11 @@ class StoragePath:
     def name(self) -> str:
         return self.location.rstrip("/").rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The absolute location, with the scheme of its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
