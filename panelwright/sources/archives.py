@@ -1,11 +1,14 @@
 """Delivered zip and tar.gz archives as DataFrames.
 
 Loading takes two passes, so that superseded files are never stored. The first lists
-every archive's members, Spark decides from that list which ones count, and the second reads those.
+every archive's members and where they lie, Spark decides from that list which ones count, and the second
+reads those by their offsets. A large zip is shared among tasks by ranges of bytes, like any splittable file.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +18,20 @@ from pyspark.sql.types import StructType
 
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.sources.part_table import PartTable
-from panelwright.sources.unpack import BLOCK_BYTES, describe, records
+from panelwright.sources.ranged import can_seek, files_under
+from panelwright.sources.storage import StoragePath
+from panelwright.sources.unpack import BLOCK_BYTES, Member, describe, fetch, records
 
 DELIVERY_ORDER = ("delivered_at", "file_id", "position")
 DELIVERY_NOTES = "delivered_at timestamp_ntz, file_id bigint"
+SPLIT_BYTES = 32 * 1024 * 1024
 
+# A zip member lies at the offset of its packed bytes. A tar member has no packing of its own, and lies at the
+# offset of its header in the gunzipped stream.
+_LOCATION = "struct<offset: bigint, size_bytes: bigint, packed_bytes: bigint, method: int, crc32: bigint>"
 _LISTING_SCHEMA = (
-    "file_id bigint, file_name string, delivered_at timestamp_ntz, format string, "
-    "members array<struct<position: int, member: string, header: array<string>, records: bigint>>"
+    "file_id bigint, file_name string, delivered_at timestamp_ntz, format string, members "
+    f"array<struct<position: int, member: string, location: {_LOCATION}, header: array<string>, records: bigint>>"
 )
 
 
@@ -38,13 +47,16 @@ def newer_than_stored(members: DataFrame, table: PartTable) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives lying anywhere under a folder, in the shape of the ``delivery_file`` table."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+    """Archives lying anywhere under a folder, like the ``delivery_file`` table but with a ``uri`` and a ``length``.
+
+    On a file system that only Spark can open, they have a ``payload`` instead, and so must fit in a task.
+    """
+    by_uri = [F.col("_metadata.file_path").alias("uri"), "length"]
+    return files_under(spark, folder).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("content").alias("payload"),
+        *(by_uri if can_seek(StoragePath(spark, folder).qualified()) else [F.col("content").alias("payload")]),
     )
 
 
@@ -57,15 +69,23 @@ def list_members(deliveries: DataFrame, archive_format: str | None = None, count
     if archive_format:
         deliveries = deliveries.where(F.lower("file_name").endswith(f".{archive_format}"))
     schema = to_arrow_schema(StructType.fromDDL(_LISTING_SCHEMA))
-    pattern = re.compile(counted) if counted else None
+    pattern, split_bytes = re.compile(counted) if counted else None, SPLIT_BYTES
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = zip(batch.drop_columns("payload").to_pylist(), batch["payload"])
-            described = [file | describe(payload.as_py(), pattern) for file, payload in files]
+            described = batch.drop_columns("source").to_pylist()
+            for file, source in zip(described, batch["source"]):
+                split = range(file["split"], file["split"] + split_bytes) if "split" in file else None
+                file |= describe(source.as_py(), pattern, split)
             yield pa.RecordBatch.from_pylist(described, schema)
 
-    listing = _spread(deliveries).mapInArrow(list_batches, _LISTING_SCHEMA)
+    if "uri" in deliveries.columns:
+        splits = deliveries.withColumn("split", F.explode(F.sequence(F.lit(0), "length", F.lit(split_bytes))))
+        dealt = splits.withColumnRenamed("uri", "source").repartition(_tasks(deliveries), "file_id", "split")
+        listing = _whole_files(dealt.mapInArrow(list_batches, _LISTING_SCHEMA))
+    else:
+        dealt = deliveries.withColumnRenamed("payload", "source").repartition(_tasks(deliveries), "file_id")
+        listing = dealt.mapInArrow(list_batches, _LISTING_SCHEMA)
     members = listing.select("*", F.inline_outer("members")).drop("members")
     return members.where(F.col("format") == archive_format).dropna(subset="member") if archive_format else members
 
@@ -77,31 +97,69 @@ def read_members(
 
     ``columns`` maps result columns to names in the header. ``count`` is the number of members.
     """
-    names = [*labels, *columns]
-    headers = list(columns.values())
+    as_text = members.withColumns({label: F.col(label).cast("string") for label in labels})
+    fields = ", ".join(f"`{name}` string" for name in columns)
+    return map_members(deliveries, as_text, labels, partial(records, columns=list(columns.values())), fields, count)
+
+
+def map_members(
+    deliveries: DataFrame,
+    members: DataFrame,
+    labels: Sequence[str],
+    read: Callable[[Member], Iterator[pa.RecordBatch]],
+    fields: str,
+    count: int | None = None,
+) -> DataFrame:
+    """Open each of the listed ``members`` at its ``location``, and give the ``fields`` that ``read`` makes of it.
+
+    Archives without a listed member are dropped before any shuffle, and of a zip only the range that a task needs
+    is moved or read. Every row begins with its member's ``labels``.
+    """
+    schema = StructType([*members.select(*labels).schema, *StructType.fromDDL(fields)])
+    names = schema.names
+
+    def labelled_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for source, first_byte, wanted in zip(*batch.columns):
+            for entry, member in zip(wanted.values, fetch(source.as_py(), first_byte.as_py(), wanted.as_py())):
+                for block in read(member):
+                    constants = [pa.repeat(value, len(block)) for value in entry["labels"].values()]
+                    yield pa.record_batch([*constants, *block.columns], names)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for batch in batches:
-            for payload, wanted in zip(batch["payload"], batch["wanted"]):
-                values = dict(wanted.as_py())
-                for position, block in records(payload.as_py(), values, headers):
-                    constants = [pa.repeat(value, len(block)) for value in values[position]]
-                    pending.append(pa.record_batch([*constants, *block.columns], names))
-                    size += block.nbytes
-                    if size >= BLOCK_BYTES:
-                        yield pa.concat_batches(pending)
-                        pending, size = [], 0
+        for block in chain.from_iterable(map(labelled_blocks, batches)):
+            pending.append(block)
+            size += block.nbytes
+            if size >= BLOCK_BYTES or len(pending) >= 1000:
+                yield pa.concat_batches(pending)
+                pending, size = [], 0
         if pending:
             yield pa.concat_batches(pending)
 
-    member = F.struct("position", F.array(*[F.col(label).cast("string") for label in labels]))
-    wanted = members.groupBy("file_id").agg(F.map_from_entries(F.collect_list(member)).alias("wanted"))
-    archives = _spread(deliveries).join(broadcast_if_small(wanted, count), "file_id").select("payload", "wanted")
-    return archives.mapInArrow(read_batches, ", ".join(f"`{name}` string" for name in names))
+    start = F.when(F.col("location.method").isNotNull(), F.col("location.offset"))
+    ranges = members.groupBy("file_id", F.floor(start / SPLIT_BYTES).alias("split")).agg(
+        F.zeroifnull(F.min(start)).alias("first_byte"),
+        F.max(start + F.col("location.packed_bytes")).alias("end_byte"),
+        F.sort_array(F.collect_list(F.struct("location", "member", F.struct(*labels).alias("labels")))).alias("wanted"),
+    )
+    own_bytes = "coalesce(substring(payload, int(first_byte) + 1, int(end_byte - first_byte)), payload)"
+    by_uri = {"source": F.col("uri"), "first_byte": F.lit(0)}
+    work = deliveries.join(broadcast_if_small(ranges, count), "file_id").withColumns(
+        by_uri if "uri" in deliveries.columns else {"source": F.expr(own_bytes)}
+    )
+    dealt = work.repartition(_tasks(deliveries), "file_id", "split")
+    return dealt.select("source", "first_byte", "wanted").mapInArrow(read_batches, schema)
+
+
+def _whole_files(splits: DataFrame) -> DataFrame:
+    """Put each file's listing together again. It is readable only if all its splits are."""
+    whole = F.every(F.col("format").isNotNull())
+    return splits.groupBy("file_id", "file_name", "delivered_at").agg(
+        F.when(whole, F.max("format")).alias("format"),
+        F.when(whole, F.flatten(F.collect_list("members"))).alias("members"),
+    )
 
 
-def _spread(deliveries: DataFrame) -> DataFrame:
+def _tasks(deliveries: DataFrame) -> int:
     """Archives are small but slow to unpack, so they are dealt out to every core, or to a task per split if more."""
-    tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, deliveries.rdd.getNumPartitions())
-    return deliveries.repartition(tasks, "file_id")
+    return max(deliveries.sparkSession.sparkContext.defaultParallelism, deliveries.rdd.getNumPartitions())

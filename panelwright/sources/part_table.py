@@ -85,20 +85,39 @@ class PartTable:
         The same commit drops the older parts that meet ``dropping``, and records ``facts``. Every task
         writes a file per folder that it has rows for, so bring those together first. Returns the new rows as stored.
         """
-        commit = _last_commit(self.root)
+        load = self.write_load(rows)
+        stored = self.rows_in(load)
+        if self.key and parts is None:
+            parts = stored.select(*{*self.key, *self._address[1:]}).distinct()
+        self.commit_load(load, parts, dropping=dropping, **facts)
+        return stored
+
+    def write_load(self, rows: DataFrame) -> StoragePath:
+        """The first half of :meth:`replace`. Readers do not see the new folder until it is committed."""
         load = self._new_folder("rows", "load=")
         typed = rows.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in self.schema])
         typed.write.parquet(str(load), partitionBy=self.partition)
-        stored = self._parquet(self.schema, load)
+        return load
+
+    def rows_in(self, load: StoragePath) -> DataFrame:
+        return self._parquet(self.schema, load)
 
-        changes = {"load": load.name, **facts}
+    def commit_load(
+        self, load: StoragePath, parts: DataFrame | None, *, dropping: Predicate = "false", **facts: object
+    ) -> None:
+        commit, changes = _last_commit(self.root), {"load": load.name, **facts}
         if self.key:
-            parts = stored.select(*{*self.key, *self._address[1:]}).distinct() if parts is None else parts
             index = parts.withColumn("load", F.lit(load.name.removeprefix("load="))).to(self._index_schema)
             others = self._index(commit).where(~condition(dropping)).join(parts, self.key, "left_anti")
             changes["index"] = self._write_index(index.union(others))
         self._commit(commit, changes)
-        return stored
+
+    def counted_parts(self) -> DataFrame:
+        """The index with the ``stored_rows`` really on disk. Lost folders and unreadable files count as empty."""
+        address = sorted({*self.key, *self._address})
+        rows = self._rows_of((self.root / "rows").names(), ignoreCorruptFiles=True)
+        counts = rows.groupBy(*address).agg(F.count("*").alias("stored_rows"))
+        return self.parts().join(counts, address, "left").fillna(0, "stored_rows")
 
     def delete(self, parts: DataFrame) -> None:
         """Drop the parts whose keys are listed. :meth:`vacuum` frees their storage."""
@@ -148,11 +167,11 @@ class PartTable:
                 parts = [name for name in (loads / load).names() if "=" in name]
                 yield from (loads / load / name for name in parts if f"{load}/{unquote(name)}" not in in_use)
 
-    def _rows_of(self, loads: Sequence[str]) -> DataFrame:
+    def _rows_of(self, loads: Sequence[str], **options: bool) -> DataFrame:
         root, schema = self.root / "rows", StructType([*self.schema, self._index_schema["load"]])
         if not loads:
             return self._empty(schema)
-        reader = root.spark.read.schema(schema).option("basePath", str(root))
+        reader = root.spark.read.schema(schema).options(basePath=str(root), **options)
         return reader.parquet(*[str(root / load) for load in loads])
 
     def _new_folder(self, parent: str, prefix: str = "") -> OwnFolder:

@@ -81,7 +81,7 @@ class SearchArchives:
             }
         )
         current = best_of_each(ranked, [F.desc("stamp"), *newest_first()], ["slot"])
-        self._current = checkpoint(current.select("kind", "extract", "delivered_at", "file_id", "position"))
+        self._current = checkpoint(current.select("kind", "extract", "delivered_at", "file_id", "member", "location"))
 
     def members(self, kind: str) -> DataFrame:
         return self._current.where(F.col("kind") == kind)

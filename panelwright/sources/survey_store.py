@@ -2,24 +2,19 @@
 
 import logging
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelwright.errors import DataError, require_known
 from panelwright.functions.labels import map_of
-from panelwright.functions.predicates import all_of, among
+from panelwright.functions.predicates import Predicate, all_of, among, condition
 from panelwright.operators.ordering import best_of_each
 from panelwright.operators.reshape import stack_labelled
 from panelwright.operators.survey import RESPONDENT, Survey
-from panelwright.sources.archives import (
-    DELIVERY_NOTES,
-    DELIVERY_ORDER,
-    list_members,
-    newer_than_stored,
-    newest_first,
-    read_members,
-)
+from panelwright.sources.archives import DELIVERY_NOTES, DELIVERY_ORDER, list_members, newest_first, read_members
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.schemas import ANSWER_COLUMNS, TABLE_SCHEMAS
 from panelwright.sources.storage import StoragePath, checkpoint, side_by_side
@@ -37,6 +32,10 @@ FOLDER_TABLES = {
     "data/profile/weight": "weight",
 }
 PROJECT_MEMBER = rf"^(?:\./)?({'|'.join(FOLDER_TABLES)})/project_id=(-?[0-9]+)\.csv\.gz$"
+PROJECT = ["table_name", "project_id"]
+
+_NOTES = f"{DELIVERY_NOTES}, written_rows bigint"
+_LOG_SCHEMA = f"project_id bigint, {_NOTES}, source_rows bigint, before_count bigint"
 
 
 def project_members(deliveries: DataFrame) -> DataFrame:
@@ -47,7 +46,14 @@ def project_members(deliveries: DataFrame) -> DataFrame:
             "project_id": F.regexp_extract("member", PROJECT_MEMBER, 2).try_cast("bigint"),
         }
     )
-    return routed.dropna(subset="project_id").select("table_name", "project_id", *DELIVERY_ORDER, "records")
+    found = ("member", "location", "records")
+    return routed.dropna(subset="project_id").select("table_name", "project_id", *DELIVERY_ORDER, *found)
+
+
+def newest_members(deliveries: DataFrame, project_ids: Sequence[int] = ()) -> DataFrame:
+    """Per table and project, the last delivered file that has data."""
+    usable = project_members(deliveries).where(all_of("records > 0", among("project_id", project_ids)))
+    return best_of_each(usable, newest_first(), PROJECT)
 
 
 class SurveyStore:
@@ -56,7 +62,7 @@ class SurveyStore:
     def __init__(self, folder: StoragePath) -> None:
         self._spark = folder.spark
         self.tables = {
-            name: PartTable(folder / name, schema, ["project_id"], "project_id", DELIVERY_NOTES)
+            name: PartTable(folder / name, schema, ["project_id"], "project_id", _NOTES)
             for name, schema in SURVEY_TABLES.items()
         }
 
@@ -66,9 +72,50 @@ class SurveyStore:
         That is what applying the deliveries one by one would leave behind. A delivery no newer than
         the stored one is skipped, so their order, repeats and reruns do not matter.
         """
-        usable = project_members(deliveries).where(all_of("records > 0", among("project_id", project_ids)))
-        newest = checkpoint(best_of_each(usable, newest_first(), ["table_name", "project_id"]))
-        side_by_side(self._spark, lambda name: self._load_table(name, deliveries, newest), self.tables)
+        newest = newest_members(deliveries, project_ids)
+        self._write(deliveries, newest, "stored IS NULL OR (delivered_at, file_id) > stored")
+
+    def reload(self, deliveries: DataFrame, members: DataFrame) -> None:
+        """Store these of the :func:`newest_members`, whatever the tables hold for their projects."""
+        self._write(deliveries, members, None)
+
+    def audit(self, members: DataFrame) -> DataFrame:
+        """Compare the rows really on disk with the :func:`newest_members`, and warn of what differs.
+
+        A project is ``stale`` if it came from another archive or from none, and a ``mismatch`` if the counts differ.
+        """
+        found = self.stored_counts().selectExpr(*PROJECT, "file_id AS loaded_file_id", "written_rows", "stored_rows")
+        flags = {"stale": F.expr("NOT file_id <=> loaded_file_id"), "mismatch": F.expr("stored_rows != records")}
+        audit = checkpoint(members.join(found, PROJECT, "left").fillna(0, "stored_rows").withColumns(flags))
+        altered = audit.withColumn("due", F.expr("if(stale, written_rows, records)")).where("stored_rows != due")
+        for row in altered.select(*PROJECT, "due", "stored_rows").coalesce(1).toLocalIterator():
+            log.warning("table %s, project %d: its archive had %d rows but the store holds %d", *row)
+        if stale := audit.where("stale").count():
+            log.warning("%d project files are missing from the store or outdated", stale)
+        return audit
+
+    def stored_counts(self) -> DataFrame:
+        """Every stored project with its delivery and its ``stored_rows``, counted from the files."""
+        counted = side_by_side(self._spark, PartTable.counted_parts, self.tables.values())
+        return stack_labelled("table_name", dict(zip(self.tables, counted)))
+
+    def load_log(self) -> DataFrame:
+        """Every time that a project was loaded: its archive, and the rows delivered, stored before and written.
+
+        ``load_no`` orders a table's loads. One that was stopped before its commit is not listed.
+        """
+        entries = stack_labelled("table_name", {name: self._log_of(table) for name, table in self.tables.items()})
+        return entries.selectExpr(
+            *PROJECT,
+            "load_no",
+            "file_id",
+            "delivered_at",
+            "source_rows",
+            "before_count",
+            "written_rows",
+            "written_rows - before_count AS net_change",
+            "written_rows != source_rows AS mismatch",
+        )
 
     def exists(self) -> bool:
         return any(PartTable.exists_in(table.root) for table in self.tables.values())
@@ -80,8 +127,13 @@ class SurveyStore:
             "boost_answer": survey.answers.where("is_boost"),
             "weight": survey.weights,
         }
-        by_project = {name: own.hint("rebalance", "project_id") for name, own in rows.items()}
-        side_by_side(self._spark, lambda name: self.tables[name].replace(by_project[name]), self.tables)
+
+        def fill_table(name: str) -> None:
+            table = self.tables[name]
+            load = table.write_load(rows[name].hint("rebalance", "project_id"))
+            table.commit_load(load, _written_rows(table.rows_in(load)))
+
+        side_by_side(self._spark, fill_table, self.tables)
 
     def purge(self, projects: DataFrame, tables: Sequence[str] = ()) -> None:
         """Delete each listed ``project_id`` from the named tables, or from all, and from storage.
@@ -122,14 +174,49 @@ class SurveyStore:
     def _read(self) -> dict[str, DataFrame]:
         return dict(zip(self.tables, side_by_side(self._spark, PartTable.read, self.tables.values())))
 
-    def _load_table(self, name: str, deliveries: DataFrame, newest: DataFrame) -> None:
-        table = self.tables[name]
-        fresh = newer_than_stored(newest.where(F.col("table_name") == name), table)
-        if not (members := fresh.count()):
-            return
+    def _write(self, deliveries: DataFrame, members: DataFrame, is_due: Predicate) -> None:
+        held = self.deliveries().selectExpr(*PROJECT, "(delivered_at, file_id) AS stored", "written_rows AS held_rows")
+        due = members.join(held, PROJECT, "left").where(condition(is_due))
+        due = checkpoint(due.withColumn("before_count", F.expr("nvl2(stored, held_rows, 0)")).drop("written_rows"))
+        totals = due.groupBy("table_name").agg(F.count("*"), _tally(F.col("records"))).collect()
+        side_by_side(self._spark, lambda total: self._write_table(deliveries, due, *total), totals)
+
+    def _write_table(self, deliveries: DataFrame, due: DataFrame, name: str, n_members: int, expected: Decimal) -> None:
+        """The rows are tallied on their way to the files, which are read again only if the tally is off."""
+        table, members, seen = self.tables[name], due.where(F.col("table_name") == name), Observation()
         # One task reads all of a project's member, so the rows reach their folder without a shuffle.
         columns = {column: column for column in table.schema.names if column != "project_id"}
-        stored = table.replace(read_members(deliveries, fresh, ["project_id"], columns, members), fresh)
-        counts = fresh.join(stored.groupBy("project_id").count(), "project_id", "left").fillna(0, "count")
-        for row in counts.where("count != records").select("project_id", "records", "count").toLocalIterator():
-            log.warning("table %s, project %d: %d rows were delivered but %d were stored", name, *row)
+        rows = read_members(deliveries, members, ["project_id"], columns, n_members)
+        load = table.write_load(rows.observe(seen, _tally(F.lit(1)).alias("tally")))
+        if seen.get["tally"] == expected:
+            entries = members.withColumn("written_rows", F.col("records"))
+        else:
+            entries = members.join(_written_rows(table.rows_in(load)), "project_id", "left").fillna(0, "written_rows")
+            short = entries.where("written_rows != records").select("project_id", "records", "written_rows")
+            for row in short.toLocalIterator():
+                log.warning("table %s, project %d: %d rows were delivered but %d were stored", name, *row)
+        entries = entries.withColumnRenamed("records", "source_rows").to(StructType.fromDDL(_LOG_SCHEMA))
+        entries.write.parquet(str(table.root / "log" / load.name))
+        table.commit_load(load, entries)
+
+    def _log_of(self, table: PartTable) -> DataFrame:
+        if not (PartTable.exists_in(table.root) and (table.root / "log").exists()):
+            return self._spark.createDataFrame([], f"{_LOG_SCHEMA}, load_no bigint")
+        entries = self._spark.read.schema(f"{_LOG_SCHEMA}, load string").parquet(str(table.root / "log"))
+        commits = self._spark.read.json(str(table.root / "commits" / "*.json"), "number bigint, load string")
+        loads = commits.groupBy(F.substring_index("load", "=", -1).alias("load")).agg(F.min("number").alias("load_no"))
+        return entries.join(loads, "load")
+
+
+def _tally(rows: Column) -> Column:
+    """Aggregate: every project's rows times a hash of its id, added up.
+
+    An observation can only be one value for all rows. This one changes when any project's count does, even if
+    the total stays the same.
+    """
+    mark = F.xxhash64(F.col("project_id").cast("bigint")).bitwiseOR(1)
+    return F.sum(mark.cast("decimal(20, 0)") * rows.cast("decimal(14, 0)"))
+
+
+def _written_rows(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("project_id").agg(F.count("*").alias("written_rows"))

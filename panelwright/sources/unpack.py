@@ -1,142 +1,255 @@
-"""What a task does with one archive. Spark has no reader for zip or tar members, so this part is Python."""
+"""What a task does with a part of an archive. Spark has no reader for zip or tar members, so this is Python.
+
+A source is an archive's bytes or its URI. Everything is streamed: neither an archive that is read by its URI
+nor any member has to fit in memory, only a block and a record.
+"""
 
 import csv
 import gzip
 import io
 import lzma
 import re
+import stat
+import struct
 import sys
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.csv
 from pyspark import cloudpickle
 
+from panelwright.sources.ranged import open_ranged
+
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Search extracts come zipped in a Windows code page, survey files as tarballs of gzipped UTF-8.
 ENCODINGS = {"zip": "cp1251", "tar.gz": "utf-8"}
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
+
+_GZIP_MAGIC = b"\x1f\x8b"
+_LOCAL_HEADER_BYTES = 30
+_DAMAGE = (OSError, EOFError, zlib.error, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile, struct.error)
+
+
+class BrokenArchive(Exception):
+    """The archive itself cannot be unpacked, as opposed to a gzip file inside it."""
+
+
+class StorageFailure(Exception):
+    """The bytes could not be fetched. That says nothing about the archive, so the task fails and is retried."""
+
 
-_DAMAGE = (OSError, EOFError, zlib.error, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile)
+class Member(NamedTuple):
+    """``content`` is the member's bytes, gunzipped once more if its name ends in ``.gz``."""
 
-Opener = Callable[[], BinaryIO]
+    name: str
+    content: BinaryIO
+    encoding: str
 
 
-def describe(payload: bytes | None, counted: re.Pattern | None) -> dict:
-    """An archive's format and members, or neither if it cannot be unpacked to its end.
+def describe(source: bytes | str | None, counted: re.Pattern | None, split: Container[int] | None = None) -> dict:
+    """An archive's format and its members with their locations, or neither if it cannot be unpacked to its end.
+
+    With a ``split``, only the zip members that begin in that range of bytes are unpacked and listed. A tarball
+    cannot be entered in the middle, so the split that holds its first byte takes all of it.
 
     Members whose name matches ``counted`` also get their header and number of records, 0 if damaged.
     A member that unpacks but is no valid CSV is an error, because skipping it would lose rows unnoticed.
     """
     members = []
+    with _opened(source or b"") as file:
+        kind = "tar.gz" if file.read(2) == _GZIP_MAGIC else "zip"
+        file.seek(0)
+        try:
+            for position, name, location, raw in (_zip_entries if kind == "zip" else _tar_entries)(file, split):
+                stream = _guarded(raw, BrokenArchive)
+                wanted = counted and counted.search(name)
+                facts = _measure(_member(name, stream, kind)) if wanted else {"header": None, "records": 0}
+                _drain(stream)
+                members.append({"position": position, "member": name, "location": location, **facts})
+        except BrokenArchive:
+            return {"format": None, "members": []}
+    return {"format": kind, "members": members}
+
+
+def fetch(source: bytes | str, first_byte: int, wanted: Iterable[dict]) -> Iterator[Member]:
+    """Open members, given by ``member`` and ``location`` in the order of their offsets, without listing the archive.
+
+    A source of bytes may be just the part of a zip from ``first_byte`` on. A tarball is skipped through once.
+    """
+    with _opened(source) as file, gzip.open(file) as inflated:
+        for entry in wanted:
+            location = entry["location"]
+            if location["method"] is None:
+                inflated.seek(location["offset"])
+                archive = tarfile.TarFile(fileobj=inflated, errors="replace")
+                kind, raw = "tar.gz", archive.extractfile(archive.next())
+            else:
+                info = zipfile.ZipInfo(entry["member"])
+                info.compress_type, info.CRC = location["method"], location["crc32"]
+                info.compress_size, info.file_size = location["packed_bytes"], location["size_bytes"]
+                file.seek(location["offset"] - first_byte)
+                kind, raw = "zip", zipfile.ZipExtFile(file, "r", info)
+            yield _member(entry["member"], _guarded(raw, BrokenArchive), kind)
+
+
+def records(member: Member, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Some text fields of a CSV member, block by block. Headers ignore case; a missing column is null."""
+    return _blocks(member, _header(member), [column.lower() for column in columns])
+
+
+def chunks(member: Member) -> Iterator[pa.RecordBatch]:
+    """The content in numbered pieces of a block at most. Empty content is one empty piece."""
+    number = 0
+    while (block := member.content.read(BLOCK_BYTES)) or not number:
+        yield pa.record_batch({"chunk_no": pa.array([number], pa.int32()), "content": [block]})
+        number += 1
+
+
+def checksum(member: Member) -> Iterator[pa.RecordBatch]:
+    """One row with the content's length and CRC-32, both null if it cannot be gunzipped to its end."""
+    length = crc = 0
     try:
-        for position, (name, content) in enumerate(_members(payload or b"")):
-            header, records = _measure(name, content, payload) if counted and counted.search(name) else (None, 0)
-            _drain(content())
-            members.append({"position": position, "member": name, "header": header, "records": records})
+        while block := member.content.read(BLOCK_BYTES):
+            length, crc = length + len(block), zlib.crc32(block, crc)
     except _DAMAGE:
-        return {"format": None, "members": []}
-    return {"format": _format(payload), "members": members}
+        length = crc = None
+    yield pa.record_batch({"length": pa.array([length], pa.int64()), "crc": pa.array([crc], pa.int64())})
+
+
+class _Guard(io.RawIOBase):
+    """Gives a stream's errors a type of their own, so that the layers above do not take them for theirs."""
 
+    def __init__(self, stream: BinaryIO, failure: type[Exception]) -> None:
+        self._stream, self._failure = stream, failure
 
-def records(payload: bytes, positions: Container[int], columns: Sequence[str]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The text fields of some members, block by block. Headers ignore case; a missing column is null."""
-    for position, (name, content) in enumerate(_members(payload)):
-        if position in positions:
-            blocks = _blocks(name, content, ENCODINGS[_format(payload)], [column.lower() for column in columns])
-            yield from ((position, block) for block in blocks)
+    def readable(self) -> bool:
+        return True
 
+    def seekable(self) -> bool:
+        return True
 
-def _format(payload: bytes) -> str:
-    return "zip" if payload.startswith(b"PK") else "tar.gz"
+    def tell(self) -> int:
+        return self._stream.tell()
 
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._stream.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._stream.readinto(buffer)
+        except _DAMAGE as error:
+            raise self._failure(str(error)) from error
+
+
+def _guarded(stream: BinaryIO, failure: type[Exception], buffer_bytes: int = io.DEFAULT_BUFFER_SIZE) -> BinaryIO:
+    return io.BufferedReader(_Guard(stream, failure), buffer_bytes)
 
-def _members(payload: bytes) -> Iterator[tuple[str, Opener]]:
-    if _format(payload) == "zip":
-        with _zip_damage():
-            archive = zipfile.ZipFile(io.BytesIO(payload))
-        files = [entry for entry in archive.infolist() if not entry.is_dir()]
-        yield from ((entry.filename, _zip_damage()(partial(archive.open, entry))) for entry in files)
-        return
-    with gzip.open(io.BytesIO(payload)) as stream, tarfile.open(fileobj=stream, mode="r|", errors="replace") as archive:
-        for entry in archive:
-            if entry.isfile():
-                yield entry.name, partial(io.BytesIO, archive.extractfile(entry).read())
-        _drain(stream)
+
+@contextmanager
+def _opened(source: bytes | str) -> Iterator[BinaryIO]:
+    if isinstance(source, bytes):
+        yield io.BytesIO(source)
+    else:
+        with open_ranged(source) as file:
+            yield _guarded(file, StorageFailure, 1024 * 1024)
 
 
 @contextmanager
-def _zip_damage() -> Iterator[None]:
-    """A garbled zip header shows up as an unknown version or method, a password, a bad name or a bad offset."""
+def _reading_headers() -> Iterator[None]:
+    """A garbled header also shows up as an unknown version or method, a password, a bad name or a bad offset."""
     try:
         yield
-    except (RuntimeError, ValueError, OverflowError) as error:
-        raise zipfile.BadZipFile(str(error)) from error
+    except (*_DAMAGE, RuntimeError, ValueError, OverflowError) as error:
+        raise BrokenArchive(str(error)) from error
+
+
+def _zip_entries(file: BinaryIO, split: Container[int] | None) -> Iterator[tuple[int, str, dict, BinaryIO]]:
+    with _reading_headers(), zipfile.ZipFile(file) as archive:
+        files = (entry for entry in archive.infolist() if not entry.is_dir())
+        for position, entry in enumerate(entry for entry in files if not stat.S_ISLNK(entry.external_attr >> 16)):
+            if split is None or min(max(entry.header_offset, 0), archive.start_dir) in split:
+                file.seek(entry.header_offset)
+                # The local header ends with the lengths of the name and the extra field that follow it.
+                skipped = _LOCAL_HEADER_BYTES + sum(struct.unpack("<HH", file.read(_LOCAL_HEADER_BYTES)[-4:]))
+                packing = {"packed_bytes": entry.compress_size, "method": entry.compress_type, "crc32": entry.CRC}
+                location = {"offset": entry.header_offset + skipped, "size_bytes": entry.file_size, **packing}
+                yield position, entry.filename, location, archive.open(entry)
+
+
+def _tar_entries(file: BinaryIO, split: Container[int] | None) -> Iterator[tuple[int, str, dict, BinaryIO]]:
+    if split is None or 0 in split:
+        with _reading_headers(), gzip.open(file) as stream:
+            archive = tarfile.TarFile(fileobj=stream, errors="replace")
+            for position, entry in enumerate(filter(tarfile.TarInfo.isfile, archive)):
+                location = {"offset": entry.offset, "size_bytes": entry.size, "method": None}
+                yield position, entry.name, location, archive.extractfile(entry)
+            _drain(stream)
+
+
+def _member(name: str, stream: BinaryIO, kind: str) -> Member:
+    return Member(name, gzip.open(stream) if name.lower().endswith(".gz") else stream, ENCODINGS[kind])
 
 
 def _drain(stream: BinaryIO) -> None:
     """The checksum that reveals damage comes at the very end."""
-    while stream.read(BLOCK_BYTES):
+    while stream.read(1024 * 1024):
         pass
 
 
-def _measure(name: str, content: Opener, payload: bytes) -> tuple[list[str] | None, int]:
-    encoding = ENCODINGS[_format(payload)]
+def _measure(member: Member) -> dict:
     try:
-        count = sum(block.num_rows for block in _blocks(name, content, encoding, []))
-        return _header(_text(name, content), encoding), count
+        header = _header(member)
+        return {"header": header, "records": sum(map(len, _blocks(member, header, [])))}
     except _DAMAGE:
-        return None, 0
+        return {"header": None, "records": 0}
 
 
-def _text(name: str, content: Opener) -> BinaryIO:
-    return gzip.open(content()) if name.lower().endswith(".gz") else io.BufferedReader(content())
+@contextmanager
+def _parsing(member: Member) -> Iterator[None]:
+    """Garbled text is damage if the member's checksum says so, and else an error of whoever wrote it."""
+    try:
+        yield
+    except (pa.ArrowInvalid, UnicodeError, csv.Error) as error:
+        _drain(member.content)
+        raise ValueError(f"{member.name} is not well-formed CSV: {error}") from error
 
 
-def _header(stream: BinaryIO, encoding: str) -> list[str]:
-    return next(csv.reader([stream.readline().decode(encoding).removeprefix("\ufeff")]), [])
+def _header(member: Member) -> list[str]:
+    with _parsing(member):
+        return next(csv.reader([member.content.readline().decode(member.encoding).removeprefix("\ufeff")]), [])
 
 
-def _blocks(name: str, content: Opener, encoding: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """A record must fit a block, so a longer one makes the reader start again with larger blocks."""
-    block_bytes, delivered = BLOCK_BYTES, 0
-    while True:
-        try:
-            position = 0
-            for block in _parse(_text(name, content), encoding, columns, block_bytes):
-                yield block.slice(min(max(delivered - position, 0), len(block)))
-                position += len(block)
-                delivered = max(delivered, position)
-            return
-        except (pa.ArrowInvalid, UnicodeError, csv.Error) as error:
-            if "straddl" not in str(error):
-                _drain(_text(name, content))
-                raise ValueError(f"{name} is not well-formed CSV: {error}") from error
-            block_bytes *= 2
-
-
-def _parse(stream: BinaryIO, encoding: str, columns: list[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    names = [column.lower() for column in _header(stream, encoding)]
-    if not names or not stream.peek(1):
-        return iter(())
+def _blocks(member: Member, header: Sequence[str], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    names = [name.lower() for name in header]
     wanted = columns or names[:1]
-    return pyarrow.csv.open_csv(
-        stream,
-        pyarrow.csv.ReadOptions(column_names=names, encoding=encoding, block_size=block_bytes, use_threads=False),
-        pyarrow.csv.ParseOptions(newlines_in_values=True),
-        pyarrow.csv.ConvertOptions(
-            column_types=dict.fromkeys(wanted, pa.string()),
-            include_columns=wanted,
-            include_missing_columns=True,
-            strings_can_be_null=True,
-            null_values=[""],
-        ),
+    conversion = pyarrow.csv.ConvertOptions(
+        column_types=dict.fromkeys(wanted, pa.string()),
+        include_columns=wanted,
+        include_missing_columns=True,
+        strings_can_be_null=True,
+        null_values=[""],
     )
+    with _parsing(member):
+        while names and (text := _whole_records(member.content).decode(member.encoding).encode()):
+            reading = pyarrow.csv.ReadOptions(column_names=names, block_size=len(text) + 1, use_threads=False)
+            parsing = pyarrow.csv.ParseOptions(newlines_in_values=True)
+            yield from pyarrow.csv.read_csv(pa.BufferReader(text), reading, parsing, conversion).to_batches()
+
+
+def _whole_records(stream: BinaryIO) -> bytes:
+    """The next block, and the lines after it up to the first that ends outside quotes."""
+    pieces = [stream.read(BLOCK_BYTES)]
+    quotes = pieces[0].count(b'"')
+    while line := stream.readline():
+        pieces.append(line)
+        quotes += line.count(b'"')
+        if quotes % 2 == 0:
+            break
+    return b"".join(pieces)
