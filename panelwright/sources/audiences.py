@@ -1,24 +1,42 @@
-"""Named sets of panelists, saved so that they can be reported on in a later period."""
+"""Named sets of panelists, saved so that they can be combined and reported on in a later period.
 
-from collections.abc import Sequence
+Panel ids are far too sparse for bitmaps, so a roster gives everyone who was ever saved a dense number for good.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
-from panelwright.functions.labels import joined_label
+from panelwright.functions.labels import joined_label, map_of
 from panelwright.functions.numbers import or_zero
+from panelwright.operators.bitmaps import (
+    BUCKET_WORDS,
+    Combination,
+    cardinality,
+    combined_bits,
+    member_numbers,
+    names_in,
+    to_bitmaps,
+)
+from panelwright.operators.filters import for_each
+from panelwright.operators.ordering import running_totals
 from panelwright.operators.reshape import stack
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.storage import StoragePath, checkpoint
 
 
 class SavedAudiences:
-    """An audience either lists its members, or is everyone ``within`` another one who is not in ``without``."""
+    """An audience either has bitmaps of its members, or is everyone ``within`` another who is not in ``without``."""
 
     def __init__(self, folder: StoragePath) -> None:
         notes = "family string, members bigint, within string, without string"
-        self._table = PartTable(folder, "audience string, resp_id bigint", ["audience"], notes=notes)
+        schema = "audience string, bucket bigint, words array<bigint>"
+        self._table = PartTable(folder, schema, ["audience"], notes=notes)
+        self._roster = PartTable(folder / "roster", "intake bigint, resp_id bigint, member_no bigint", ["intake"])
+        if PartTable.exists_in(folder) and PartTable.open(folder).schema != self._table.schema:
+            raise RequestError(f"{folder} does not hold audiences as bitmaps; save them again into a new folder")
 
     @property
     def version(self) -> str | None:
@@ -31,28 +49,57 @@ class SavedAudiences:
         ``complements`` adds audiences that take no room: an ``audience``, the one that it lies ``within``,
         and the part of that one which it is ``without``. Returns the members as saved, under their short names.
         """
+        rows = checkpoint(members.selectExpr("string(audience)", "resp_id"))
+        self._enrol(rows.select("resp_id"))
+        self._replace(family, to_bitmaps(self.numbered(rows), ["audience"]), complements)
+        return rows
 
-        def in_family(frame: DataFrame, *columns: str) -> DataFrame:
-            return frame.withColumns({name: joined_label(F.lit(family), name) for name in columns})
+    def save_combinations(self, family: str, combinations: Mapping[str, Combination]) -> None:
+        """Replace a family by these combinations as they are now. Later changes to their operands leave them alone."""
+        # A combination without members is saved too, as a bitmap without words.
+        empty = self._table.root.spark.range(1).selectExpr("-1L AS bucket", "array_repeat(0L, 0) AS words")
+        self._replace(family, self.combine(combinations).unionByName(for_each(empty, "audience", combinations)))
 
-        rows = checkpoint(in_family(members.select("audience", "resp_id"), "audience"))
-        parts = rows.groupBy("audience").agg(F.count("*").alias("members"))
-        if complements is not None:
-            named = in_family(complements, "audience", "within", "without")
-            sized = named.join(parts.toDF("within", "whole"), "within")
-            sized = sized.join(parts.toDF("without", "part"), "without", "left")
-            parts = stack([parts, sized.withColumn("members", F.col("whole") - or_zero("part"))])
-        saved = self._table.replace(rows, parts.withColumn("family", F.lit(family)), dropping=F.col("family") == family)
-        return saved.withColumn("audience", F.substr("audience", F.lit(len(family) + 2)))
-
-    def members(self, name: str) -> DataFrame:
-        named = F.col("audience") == name
-        entry = self._table.parts().where(named).first()
-        if entry is None:
-            raise RequestError(f"there is no saved audience {name!r} in {self._table.root}")
-        if entry.within is not None:
-            return self.members(entry.within).join(self.members(entry.without), "resp_id", "left_anti")
-        return self._table.read(named).select("resp_id")
+    def combine(self, combinations: Mapping[str, Combination]) -> DataFrame:
+        """The bitmaps of nested unions, intersections and differences, each under its key as ``audience``.
+
+        Only the named audiences' bitmaps are read, once for all combinations.
+        """
+        if not combinations:
+            raise RequestError("name at least one combination")
+        defined = self._definitions({name for each in combinations.values() for name in names_in(each)})
+        stored = sorted({name for definition in defined.values() for name in names_in(definition)})
+        columns = {name: f"set{at}" for at, name in enumerate(stored)}
+        own = {column: F.when(F.col("audience") == name, F.col("words")) for name, column in columns.items()}
+        bitmaps = self._table.read(F.col("audience").isin(stored))
+        buckets = bitmaps.groupBy("bucket").agg(*[F.first(words, True).alias(column) for column, words in own.items()])
+
+        def words_of(combination: Combination) -> Column:
+            def word(at: Column) -> Column:
+                def stored_bits(name: str) -> Column:
+                    return F.get(columns[name], at)
+
+                return combined_bits(combination, lambda name: combined_bits(defined[name], stored_bits))
+
+            return F.transform(F.sequence(F.lit(0), F.lit(BUCKET_WORDS - 1)), word)
+
+        results = map_of({name: words_of(combination) for name, combination in combinations.items()})
+        return buckets.where("bucket >= 0").select("bucket", F.explode(results).alias("audience", "words"))
+
+    def family(self, family: str) -> DataFrame:
+        """The stored bitmaps of a family, under their short names."""
+        own = self._table.parts().where(F.col("family") == family)
+        bitmaps = self._table.read(F.col("audience").startswith(family)).join(own, "audience", "left_semi")
+        return bitmaps.withColumn("audience", F.substr("audience", F.lit(len(family) + 2)))
+
+    def members(self, audience: Combination) -> DataFrame:
+        """The ``resp_id`` of everyone in a saved audience, or in a combination of them."""
+        numbers = member_numbers(self.combine({"": audience}))
+        return self._roster.read().join(numbers, "member_no", "left_semi").select("resp_id")
+
+    def numbered(self, people: DataFrame) -> DataFrame:
+        """Add each ``resp_id``'s ``member_no``, dropping those who were never in a saved audience."""
+        return people.join(self._roster.read().drop("intake"), "resp_id")
 
     def listing(self) -> DataFrame:
         return self._table.parts().select("audience", "members")
@@ -62,6 +109,35 @@ class SavedAudiences:
         if names or families:
             self._delete(F.col("audience").isin(list(names)) | F.col("family").isin(list(families)))
 
+    def _enrol(self, people: DataFrame) -> None:
+        newcomers = checkpoint(people.distinct().join(self._roster.read(), "resp_id", "left_anti"))
+        if added := newcomers.count():
+            enrolled = self._roster.facts.get("enrolled", 0)
+            ranked = running_totals(newcomers, ["resp_id"], {"rank": 1}).withColumn("intake", F.lit(enrolled))
+            self._roster.replace(ranked.selectExpr("*", "intake + rank - 1 AS member_no"), enrolled=enrolled + added)
+
+    def _replace(self, family: str, bitmaps: DataFrame, complements: DataFrame | None = None) -> None:
+        def in_family(frame: DataFrame, *columns: str) -> DataFrame:
+            return frame.withColumns({name: joined_label(F.lit(family), name) for name in columns})
+
+        rows = checkpoint(in_family(bitmaps, "audience"))
+        parts = rows.groupBy("audience").agg(cardinality().alias("members"))
+        if complements is not None:
+            named = in_family(complements, "audience", "within", "without")
+            sized = named.join(parts.toDF("within", "whole"), "within")
+            sized = sized.join(parts.toDF("without", "part"), "without", "left")
+            parts = stack([parts, sized.withColumn("members", F.col("whole") - or_zero("part"))])
+        self._table.replace(rows, parts.withColumn("family", F.lit(family)), dropping=F.col("family") == family)
+
+    def _definitions(self, names: set[str]) -> dict[str, Combination]:
+        entries = self._table.parts().where(F.col("audience").isin(names)).collect()
+        if unknown := names - {entry.audience for entry in entries}:
+            raise RequestError(f"there is no saved audience {min(unknown)!r} in {self._table.root}")
+        return {
+            entry.audience: entry.audience if entry.within is None else {"difference": [entry.within, entry.without]}
+            for entry in entries
+        }
+
     def _delete(self, chosen: Column) -> None:
         parts = self._table.parts()
         needed = parts.where(~chosen).selectExpr("audience AS user", "explode(array(within, without)) AS audience")

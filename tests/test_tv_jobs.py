@@ -142,7 +142,8 @@ def test_non_viewers_are_reported_and_usable_without_being_stored(spark, two_day
         result.collect(),
         [(X, "VIEWERS", X, 2, 100 / 3), (X, "VIEWERS", Y, 2, 100.0), (X, "NON_VIEWERS", Y, 2, 300 / 7)],
     )
-    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("rows/*/*.parquet")) == 4 + 2
+    bitmaps = pq.read_table(tmp_path / "rows")["words"].to_pylist()
+    assert sorted(sum(word.bit_count() for word in words) for words in bitmaps) == [2, 4]
     store = SavedAudiences(StoragePath(spark, str(tmp_path)))
     assert sorted(who for (who,) in store.members(f"cohorts/{X}/NON_VIEWERS").collect()) == [3, 4]
     with pytest.raises(RequestError, match="delete both or neither"):
