@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,32 @@ def parse_bands(labels: Iterable[str]) -> list[Band]:
     return list(dict.fromkeys(bands))
 
 
+def parse_scale(labels: Iterable[str]) -> dict[str, Band]:
+    """Bands that must not overlap, by their labels. These may also be a single value, or open below as in ``-4``."""
+    scale = {label: parse_bands([re.sub(r"^(\d+)$", r"\1-\1", re.sub("^-", "0-", label))])[0] for label in labels}
+    ordered = sorted(scale.values(), key=lambda band: band.low)
+    if not scale or any(lower.high is None or lower.high >= upper.low for lower, upper in pairwise(ordered)):
+        raise RequestError(f"a scale needs bands that do not overlap, not {list(scale)}")
+    return scale
+
+
+def gaps_between(bands: Iterable[Band]) -> list[Band]:
+    """The bands that a scale lacks to cover every value from 0 on."""
+    gaps, low = [], 0
+    for band in sorted(bands, key=lambda band: band.low):
+        if band.low > low:
+            gaps.append(Band(low, band.low - 1))
+        if band.high is None:
+            return gaps
+        low = band.high + 1
+    return [*gaps, Band(low)]
+
+
+def band_label(value: str, labels: Iterable[str]) -> Column:
+    """The label of the scale's band that a value lies in, or null."""
+    return F.coalesce(*[F.when(band.holds(value), label) for label, band in parse_scale(labels).items()])
+
+
 def band_columns(figures: Mapping[str, str], labels: Iterable[str]) -> list[str]:
     """The wide columns that hold ``figures`` for each band. Their values are names with ``{}`` for the band."""
     return [template.format(band.slug) for band in parse_bands(labels) for template in figures.values()]

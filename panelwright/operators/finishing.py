@@ -10,7 +10,8 @@ from panelwright.errors import RequestError, require_known
 from panelwright.functions.predicates import Predicate
 from panelwright.operators.filters import checked_where
 from panelwright.operators.ordering import best_of_each, sort_keys, sort_report, top_n
-from panelwright.operators.reshape import mark_suppressed, mask_small_cells, wide_sheets
+from panelwright.operators.reshape import mark_suppressed, mask_small_cells
+from panelwright.sources.wide_sheet import Headings, WideSheet
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Finish:
             report = best_of_each(report, ranking, self.unique)
         return report if self.top is None else top_n(report, ranking, self.top, self.top_per)
 
-    def sheets(self, name: str, report: DataFrame, statistics: Sequence[str]) -> dict[str, DataFrame]:
+    def sheets(self, name: str, report: DataFrame, statistics: Sequence[str]) -> dict[str, DataFrame | WideSheet]:
         """In a wide sheet, a row stands where its first cell would stand in the long one."""
         if not self.columns:
             return {name: self._marked(sort_report(report, self.order), statistics)}
@@ -56,18 +57,17 @@ class Finish:
         own_cells = Window.partitionBy(*rows).orderBy(*sort_keys(self.order))
         ranked = {f"_first_{column}": column for column in self.order if column != self.columns}
         firsts = report.withColumns({alias: F.first(column).over(own_cells) for alias, column in ranked.items()})
-        across = {self.columns: self.order.get(self.columns, "asc")}
-        headings = sort_report(report.select(self.columns).distinct(), across)
-        return wide_sheets(
-            name,
+        across = sort_keys({self.columns: self.order.get(self.columns, "asc")})
+        sheet = WideSheet(
             self._marked(firsts, statistics),
             [*rows, *ranked],
-            self.columns,
+            [self.columns],
             statistics,
-            headings=[heading for (heading,) in headings.collect()],
+            headings=Headings.found_in(report, [self.columns], across),
             order=sort_keys({alias: self.order[column] for alias, column in ranked.items()}),
             hidden=list(ranked),
         )
+        return {name: sheet}
 
     def _marked(self, report: DataFrame, statistics: Sequence[str]) -> DataFrame:
         return report if self.min_sample is None else mark_suppressed(report, _maskable(statistics)).drop("suppressed")

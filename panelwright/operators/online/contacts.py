@@ -65,10 +65,17 @@ def contact_seconds() -> Column:
 
 
 class Web:
+    """``bucketed`` says that the contacts are stored by person, and so need no shuffle to be brought together."""
+
     def __init__(
-        self, contacts: DataFrame, person_days: DataFrame, catalog: DataFrame, scope: WebScope = WebScope()
+        self,
+        contacts: DataFrame,
+        person_days: DataFrame,
+        catalog: DataFrame,
+        scope: WebScope = WebScope(),
+        bucketed: bool = False,
     ) -> None:
-        self.scope, self.catalog = scope, catalog
+        self.scope, self.catalog, self._bucketed = scope, catalog, bucketed
         people = all_of(f"age >= {MIN_AGE}", scope.geography, scope.demographics)
         self.panel = Panel(person_days, scope.days, people, scope.base_date)
         self._contacts = contacts.withColumns(
@@ -97,9 +104,13 @@ class Web:
         if not others:
             rows, described = chosen.select(*columns), chosen
         if counted:
-            described = rows.dropDuplicates(["contact_id"]).join(objects, "object_id", "left")
+            described = rows.dropDuplicates(["contact_id", "resp_id"]).join(objects, "object_id", "left")
         return described.withColumn("selected", holds(selection) if others else F.lit(True))
 
+    def partitioned(self, visits: DataFrame, *keys: str) -> DataFrame:
+        """Bring the rows of each person, or person's day, into one task."""
+        return visits if self._bucketed else visits.repartition(*keys)
+
     def visits(
         self, side: str, by: Sequence[str | Column], *, counted: bool = False, keep: Predicate = None
     ) -> DataFrame:

@@ -97,7 +97,8 @@ class _Measurement:
         for column, groups in sets.items():
             contacts = with_label_bits(contacts, column, groups)
         slots = [gap_slot()] if self.session_bands else []
-        visits = daily_visits(contacts.withColumns(lists), [*detail, *slots], *time_span()).repartition(*partitioning)
+        visits = daily_visits(contacts.withColumns(lists), [*detail, *slots], *time_span())
+        visits = self.web.partitioned(visits, *partitioning)
         cells = with_total_cell(self._of_seed(visits), self.objects, "selected", F.lit(self.with_total))
         for name in lists:
             cells = cells.withColumn(name, F.explode_outer(name)).where(f"is_total OR {name} IS NOT NULL")

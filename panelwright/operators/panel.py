@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
 from panelwright.functions.dates import CALENDAR_FIELDS, EVERY_WEEKDAY, Day, Days, as_date, calendar_field
-from panelwright.functions.numbers import sum_where
+from panelwright.functions.numbers import or_zero, ratio, sum_where
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among, condition
 from panelwright.operators.bounds import broadcast_if_small, collect_bounded, never_broadcast
 from panelwright.operators.filters import checked_where
+from panelwright.sources.storage import staged
 
 PERSON_DAY = ["resp_id", "research_date"]
 PERSON_ATTRIBUTES = ("sex", "age", "education", "income_group", "region", "city")
@@ -67,6 +68,7 @@ class Panel:
         self._is_selected = all_of(days.cover(), among("day_type", days.day_types))
         self._fixed_base_date = base_date and as_date(base_date)
         self._weighted = self._reporting = checked_where(person_days, people)
+        self._resident: Predicate = None
 
     @property
     def rows(self) -> DataFrame:
@@ -82,6 +84,13 @@ class Panel:
         other._reporting = self._reporting if same_attendance else change(self._reporting)
         return other
 
+    def living_in(self, city: str) -> "Panel":
+        """A city's residents. Their activity also counts on the days when they lived elsewhere."""
+        is_resident = F.col("city") == city
+        residents = self.changed(lambda rows: rows.where(is_resident), same_attendance=True)
+        residents._resident = is_resident
+        return residents
+
     def reporting(self) -> "Panel":
         """The panel of every day on which a person's activity counts, whatever ``same_attendance`` changes dropped."""
         return self.changed(lambda _: self._reporting)
@@ -145,6 +154,22 @@ class Panel:
             .drop("attendance")
         )
 
+    def with_day_share(self, activity: DataFrame, audience: Predicate) -> DataFrame:
+        """Like :meth:`present`, adding ``day_share``: the person's fraction of that day's audience, 0 outside it."""
+        totals = checked_where(self.rows, audience).groupBy("research_date").agg(F.sum("weight").alias("day_total"))
+        weighted = self.reporting().attach(activity).join(broadcast_if_small(staged(totals)), "research_date", "left")
+        share = F.when(all_of(self._resident, audience), ratio("weight", "day_total"))
+        return weighted.select(*activity.columns, or_zero(share).alias("day_share"))
+
+    def with_base_weight(self, people: DataFrame, audience: Predicate) -> DataFrame:
+        """Add ``base_weight``, which is 0 for whoever was not in the audience on the base day."""
+        weights = checked_where(self.base(), audience).selectExpr("resp_id", "weight AS base_weight")
+        return people.join(never_broadcast(weights), "resp_id", "left").fillna(0.0, "base_weight")
+
+    def base_population(self, audience: Predicate) -> DataFrame:
+        """One row with ``cum_population``, the audience's weight on the base day."""
+        return checked_where(self.base(), audience).agg(F.sum("weight").alias("cum_population"))
+
     def daily_population(self, audiences: NamedPredicates) -> DataFrame:
         """Per date, one column with the weight of each audience."""
         return self.rows.groupBy("research_date").agg(

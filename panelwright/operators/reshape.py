@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import Predicate, holds
+from panelwright.operators.bounds import collect_bounded
 
 MIN_SAMPLE = 5
 SUPPRESSED_MARK = "~"
@@ -66,11 +67,10 @@ def unpivot_report(report: DataFrame, measures: Sequence[str], name: str, value:
     return report.unpivot(kept, list(measures), name, value)
 
 
-def headings_of(report: DataFrame, heading: Column | str, order: Sequence[Column | str] = ()) -> list[object]:
-    """The distinct values of ``heading``, sorted by ``order`` and then by themselves."""
-    rows = report.select(*order, heading).distinct().collect()
-    rows.sort(key=lambda row: [(value is None, value) for value in row])
-    return list(dict.fromkeys(row[-1] for row in rows))
+def headings_of(report: DataFrame, heading: str) -> list[object]:
+    """The distinct values of ``heading`` in order, nulls last. More than a worksheet holds is an error."""
+    rows = collect_bounded(report.select(heading).distinct(), SHEET_COLUMNS, f"values of {heading} to make columns of")
+    return sorted((value for (value,) in rows), key=lambda value: (value is None, value))
 
 
 def pivot_report(
@@ -87,7 +87,8 @@ def pivot_report(
     """Lay a long report out wide, with a column ``<heading> <measure>`` per pair, sorted by ``order`` and ``rows``.
 
     With a single measure, columns are named by the heading alone. Gaps hold ``fill``. The ``hidden`` ones
-    of ``rows`` only serve the sorting.
+    of ``rows`` only serve the sorting. This is for further work on a few columns; to write a matrix of any
+    width, use ``WideSheet``.
     """
     if headings is None:
         headings = headings_of(report, heading)
@@ -102,21 +103,3 @@ def pivot_report(
         numbered = numbered.fillna(fill, numbered.columns[len(rows) :])
     in_order = numbered.sortWithinPartitions(*order, *rows)
     return in_order.drop(*hidden).toDF(*[name for name in rows if name not in hidden], *names)
-
-
-def wide_sheets(
-    name: str,
-    report: DataFrame,
-    rows: Sequence[str],
-    heading: str,
-    measures: Sequence[str],
-    *,
-    headings: Sequence[object] | None = None,
-    **layout: object,
-) -> dict[str, DataFrame]:
-    """A :func:`pivot_report` as the sheet ``name``. Headings that do not fit go on in ``<name>.2`` and so forth."""
-    headings = headings_of(report, heading) if headings is None else headings
-    per_sheet = max((SHEET_COLUMNS - len(rows)) // len(measures), 1)
-    pages = [headings[first : first + per_sheet] for first in range(0, max(len(headings), 1), per_sheet)]
-    names = [name, *(f"{name}.{number}" for number in range(2, len(pages) + 1))]
-    return dict(zip(names, [pivot_report(report, rows, heading, measures, headings=page, **layout) for page in pages]))

@@ -1,6 +1,6 @@
 """The ``cum_`` sums behind figures over several airings, at the weights of a base day."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from panelwright.operators.bounds import collect_bounded, never_broadcast
 from panelwright.operators.joins import attach_totals, join_cells
 from panelwright.operators.panel import MAX_DATES, middle_date
 from panelwright.operators.tv.airing_study import AiringStudy
-from panelwright.operators.tv.frequency import AIRING_ORDER, build_up, with_contact_model
+from panelwright.operators.tv.frequency import AIRING_ORDER, build_up, with_contact_model, with_corrected_curves
 
 
 def with_group_reach(study: AiringStudy, groups: DataFrame) -> DataFrame:
@@ -38,19 +38,27 @@ def with_modelled_reach(study: AiringStudy, groups: DataFrame) -> DataFrame:
     return fitted.withColumnsRenamed({name: f"cum_{name}" for name in ("delivered", "shape", "model_reach")})
 
 
-def with_reach_curves(study: AiringStudy, cells: DataFrame) -> DataFrame:
-    """Add what each airing's campaign has accumulated up to and including it."""
+def with_reach_curves(study: AiringStudy, cells: DataFrame, modelled: Collection[str] = ()) -> DataFrame:
+    """Add what each airing's campaign has accumulated up to and including it.
+
+    ``modelled`` names the corrected sums that are needed, for which the cells must have their ``delivered`` contacts.
+    """
     campaign = [name for name in study.request.campaign if name in study.attributes]
-    base = _BaseDays(study, campaign)
+    base, per, own_sums = _BaseDays(study, campaign), [*campaign, *study.splits], ["delivered"] if modelled else []
     carried = list(dict.fromkeys([*AIRING_ORDER, *campaign]))
+    airing = [*carried, *study.splits]
     curves = build_up(
-        cells.select(*carried, *study.splits).distinct(),
+        cells.select(*airing, *own_sums).dropDuplicates(airing),
         base.weigh(study.contacts(carried)),
-        [*campaign, *study.splits],
+        per,
         parse_bands(["1+", *study.request.bands]),
+        own_sums,
     )
     curves = curves.withColumns({"cum_step": F.col("step"), "cum_reach": F.col(f"cum_reach_{Band(1).slug}")})
-    return base.with_population(join_cells(cells, curves, [*carried, *study.splits]))
+    curves = base.with_population(curves)
+    if modelled:
+        curves = with_corrected_curves(curves, per, parse_bands(study.request.bands), modelled)
+    return join_cells(cells.drop(*own_sums), curves, airing)
 
 
 class _BaseDays:

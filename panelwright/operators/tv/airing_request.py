@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from panelwright.errors import RequestError, require_known
-from panelwright.functions.bands import parse_bands
+from panelwright.functions.bands import Band, parse_bands
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.audience import MARKET, Breakdown, Statistics
 from panelwright.operators.tv.airing_log import PARENTS, STANDARD_SPOT, AiringFilter, airing_attributes
@@ -67,7 +67,8 @@ class AiringRequest:
     Cumulative figures of a group rest on the middle date of the ``period``, of the group's time
     ``slice`` or of its ``airings`` (``base_day``), and ``nbd_`` ones are corrected for panel turnover.
     For single airings they build up in order of broadcast, separately for each ``campaign`` slice.
-    Each of ``bands`` offers a reach of its own, such as ``reach_3_plus_000``.
+    Each of ``bands`` offers a reach of its own, such as ``reach_3_plus_000``. Along such a curve,
+    ``nbd_fitted`` figures are each step's own fit, and ``nbd_reach`` ones, for open bands, never fall.
     """
 
     kind: str
@@ -118,16 +119,18 @@ class AiringRequest:
         for band in parse_bands(self.bands):
             cumulative[f"reach_{band.slug}_000"] = f"cum_reach_{band.slug} / 1000"
             cumulative[f"reach_{band.slug}_per"] = f"try_divide(100 * cum_reach_{band.slug}, cum_population)"
+        cumulative |= {"nbd_grp": "100 * cum_delivered", "nbd_shape": "cum_shape"}
+        for slug, band in {"": Band(1), **{f"_{band.slug}": band for band in parse_bands(self.bands)}}.items():
+            if self.grouped or band.high is None:
+                cumulative[f"nbd_reach{slug}_000"] = f"cum_model_reach{slug} * cum_population / 1000"
+                cumulative[f"nbd_reach{slug}_per"] = f"100 * cum_model_reach{slug}"
+            if self.grouped:
+                cumulative[f"frequency{slug}"] = f"try_divide(cum_contacts{slug}, cum_reach{slug})"
+            else:
+                cumulative[f"nbd_fitted{slug}_per"] = f"100 * cum_fitted{slug}"
         if not self.grouped:
             return single | cumulative | {"step": "cum_step"}
-
-        cumulative |= {"base_date": "cum_base_date", "sample_n": "cum_viewers"}
-        cumulative |= {"nbd_grp": "100 * cum_delivered", "nbd_shape": "cum_shape"}
-        for slug in ("", *[f"_{band.slug}" for band in parse_bands(self.bands)]):
-            cumulative[f"nbd_reach{slug}_000"] = f"cum_model_reach{slug} * cum_population / 1000"
-            cumulative[f"nbd_reach{slug}_per"] = f"100 * cum_model_reach{slug}"
-            cumulative[f"frequency{slug}"] = f"try_divide(cum_contacts{slug}, cum_reach{slug})"
-        return _group_statistics(single) | cumulative
+        return _group_statistics(single) | cumulative | {"base_date": "cum_base_date", "sample_n": "cum_viewers"}
 
 
 def _group_statistics(single: Mapping[str, str]) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from panelwright.functions.numbers import ratio
 from panelwright.operators.audience import Statistics
 from panelwright.operators.joins import attach_totals
 from panelwright.operators.tv.airing_log import AiringLog
@@ -33,7 +34,11 @@ def _figures(study: AiringStudy, statistics: Statistics) -> DataFrame:
         study.share_exposure()
     if not study.request.grouped:
         cells = airing_sums(study, aggregates.inputs)
-        return (with_reach_curves(study, cells) if cumulative else cells).select(*study.keys, *statistics.columns())
+        if modelled:
+            cells = cells.withColumn("delivered", ratio("reached", "population"))
+        if cumulative:
+            cells = with_reach_curves(study, cells, statistics.inputs if modelled else ())
+        return cells.select(*study.keys, *statistics.columns())
 
     groups = airing_sums(study, aggregates.inputs).groupBy(*study.keys).agg(*aggregates.columns())
     if cumulative:

@@ -1,8 +1,7 @@
 """How far the audiences of two sets of channels and hours are the same people."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,19 @@ from panelwright.functions.numbers import percent, ratio, thousands
 from panelwright.functions.predicates import Predicate, condition
 from panelwright.operators.audience import person_periods
 from panelwright.operators.filters import checked_where
-from panelwright.operators.joins import join_cells, matrix_frame
+from panelwright.operators.joins import attach_totals, join_cells, matrix_frame
 from panelwright.operators.overlap import shared_sums
+from panelwright.operators.panel import PERSON_DAY
+from panelwright.operators.reshape import stack
+from panelwright.operators.tv.frequency import with_contact_model
 from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, cut_into_bands
 from panelwright.operators.tv.viewing import Television, daily_seconds, is_viewer
 from panelwright.sources.storage import checkpoint
 
 _GRAINS = ["day", "whole"]
+# What the contact model needs. Each is a weighted count of people or of their days.
+_MOMENTS = ["cum_reach", "cum_contacts", "delivered"]
+_CELL = ["daypart", "channel_id", "band_start"]
 
 
 @dataclass(frozen=True)
@@ -37,11 +42,18 @@ class Axis:
 
 @dataclass(frozen=True)
 class TvOverlapRequest:
+    """With ``corrected``, the report has only cumulative figures, and those allow for panel turnover."""
+
     a: Axis = Axis()
     b: Axis = Axis()
     base: Predicate = None
+    corrected: bool = False
 
-    statistics: ClassVar = ("cum_dupl_000", "cum_dupl_per", "av_dupl_000", "av_dupl_per")
+    @property
+    def statistics(self) -> tuple[str, ...]:
+        if self.corrected:
+            return "reach_a_per", "reach_b_per", "overlap_per", "cum_dupl_000", "cum_dupl_per"
+        return "cum_dupl_000", "cum_dupl_per", "av_dupl_000", "av_dupl_per"
 
 
 def tv_overlap_report(tv: Television, request: TvOverlapRequest) -> DataFrame:
@@ -49,6 +61,8 @@ def tv_overlap_report(tv: Television, request: TvOverlapRequest) -> DataFrame:
 
     ``cum_`` figures count people over the whole period, ``av_`` figures on one and the same day.
     """
+    if request.corrected:
+        return _corrected_overlap(tv, request)
     a, b = request.a.labels("a"), request.b.labels("b")
     rows = checkpoint(_viewers(tv, request)).withColumns(a | b)
     on_a = F.col("daypart") == "a"
@@ -72,8 +86,57 @@ def tv_overlap_report(tv: Television, request: TvOverlapRequest) -> DataFrame:
     )
 
 
+def _corrected_overlap(tv: Television, request: TvOverlapRequest) -> DataFrame:
+    """A joint contact model, where a contact is a person's day with a minute of a cell.
+
+    The model is fitted to A, to B and to the days with either. By inclusion and exclusion, the moments of
+    "either" are those of A and B less what they share, so only pairs that somebody shares are ever counted.
+    The corrected overlap follows from the three corrected reaches in the same way, within what is possible.
+    """
+    a, b = request.a.labels("a"), request.b.labels("b")
+    contacts = tv.panel.with_day_share(_daily_cells(tv, request).where(is_viewer()), request.base)
+    days = checkpoint(tv.panel.with_base_weight(contacts, request.base).where("base_weight + day_share > 0"))
+    people = days.where("base_weight > 0").groupBy("resp_id", *_CELL).agg(F.max("base_weight").alias("cum_reach"))
+    days = days.withColumnsRenamed({"base_weight": "cum_contacts", "day_share": "delivered"})
+    rows = stack([days, people]).fillna(0.0, _MOMENTS).withColumns(a | b)
+    on_a, population = F.col("daypart") == "a", tv.panel.base_population(request.base)
+
+    def corrected_reach(moments: DataFrame, name: str) -> DataFrame:
+        return with_contact_model(moments).select(*moments.columns, (100 * F.col("model_reach")).alias(name))
+
+    def axis(side: str, own: DataFrame, labels: Iterable[str]) -> DataFrame:
+        sums = own.groupBy(*labels).agg(*[F.sum(name).alias(name) for name in _MOMENTS]).where("cum_contacts > 0")
+        fitted = corrected_reach(attach_totals(sums, population), f"reach_{side}_per")
+        return fitted.withColumnsRenamed({name: f"{name}_{side}" for name in _MOMENTS})
+
+    cells = matrix_frame(axis("a", rows.where(on_a), a), axis("b", rows.where(~on_a), b).drop("cum_population"))
+    shared = shared_sums(rows, PERSON_DAY, F.when(on_a, F.struct(*a)), F.when(~on_a, F.struct(*b)), _MOMENTS)
+    pairs = join_cells(cells, shared, [*a, *b]).withColumns(
+        {name: F.expr(f"{name}_a + {name}_b - coalesce({name}, 0)") for name in _MOMENTS}
+    )
+    overlap = "least(greatest(reach_a_per + reach_b_per - least(either_per, 100), 0), reach_a_per, reach_b_per)"
+    return (
+        corrected_reach(pairs, "either_per")
+        .withColumn("overlap_per", F.expr(overlap))
+        .withColumn("cum_dupl_000", thousands(F.expr("overlap_per / 100 * cum_population")))
+        .withColumn("cum_dupl_per", percent("overlap_per", "reach_a_per"))
+        .select(*a, *b, *request.statistics)
+    )
+
+
 def _viewers(tv: Television, request: TvOverlapRequest) -> DataFrame:
     """Per person, period and cell of either side, their weight in that grain if they viewed long enough."""
+    periods, amounts = tv.panel.periods(_GRAINS), {"seconds": F.sum("seconds")}
+    people = person_periods(_daily_cells(tv, request), tv.panel, periods, _CELL, amounts)
+    weights = [
+        F.when(is_viewer() & (F.col("grain") == grain), F.col("weight")).otherwise(0.0).alias(grain)
+        for grain in _GRAINS
+    ]
+    return checked_where(people, request.base).select("resp_id", "period_id", *_CELL, *weights)
+
+
+def _daily_cells(tv: Television, request: TvOverlapRequest) -> DataFrame:
+    """The ``seconds`` of each person, day and cell of either side."""
 
     def per_side(value: Callable[[Axis], object]) -> Column:
         return F.when(F.col("daypart") == "a", value(request.a)).otherwise(value(request.b))
@@ -83,12 +146,4 @@ def _viewers(tv: Television, request: TvOverlapRequest) -> DataFrame:
         spans = checked_where(tv.described(spans), per_side(lambda axis: condition(axis.channels)))
     pieces = cut_into_bands(spans, per_side(lambda axis: 60 * axis.band_minutes if axis.band_minutes else DAY_SECONDS))
     channel = F.when(per_side(lambda axis: axis.by_channel), F.col("channel_id"))
-    cell = ["daypart", "channel_id", "band_start"]
-    activity = daily_seconds(pieces.withColumn("channel_id", channel), *cell)
-
-    people = person_periods(activity, tv.panel, tv.panel.periods(_GRAINS), cell, {"seconds": F.sum("seconds")})
-    weights = [
-        F.when(is_viewer() & (F.col("grain") == grain), F.col("weight")).otherwise(0.0).alias(grain)
-        for grain in _GRAINS
-    ]
-    return checked_where(people, request.base).select("resp_id", "period_id", *cell, *weights)
+    return daily_seconds(pieces.withColumn("channel_id", channel), *_CELL)

@@ -1,27 +1,31 @@
 """Reach by number of contacts: how it builds up airing by airing, and its model correction."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.bands import Band
-from panelwright.functions.distributions import negative_binomial_shape, zero_probability
-from panelwright.functions.numbers import ratio
+from panelwright.functions.distributions import band_probability, negative_binomial_shape, zero_probability
+from panelwright.functions.numbers import or_zero, ratio
+from panelwright.operators.isotonic import rising_fit
 from panelwright.operators.joins import join_cells
 from panelwright.operators.ordering import running_totals
-from panelwright.sources.storage import checkpoint
+from panelwright.sources.storage import checkpoint, staged
 
 AIRING_ORDER = ["research_date", "start_s", "airing_id"]
 
 
-def build_up(airings: DataFrame, contacts: DataFrame, per: Sequence[str], bands: Sequence[Band]) -> DataFrame:
+def build_up(
+    airings: DataFrame, contacts: DataFrame, per: Sequence[str], bands: Sequence[Band], own_sums: Sequence[str] = ()
+) -> DataFrame:
     """Number each campaign's airings as ``step``, and add what has accumulated up to each of them.
 
     ``contacts`` has a row per person and airing, with the person's ``weight``. The result gains
     ``cum_contacts`` and, per band, ``cum_reach_<band>``: the weight of people whose number of
     contacts then lies in it. A person adds weight at the contact that takes them into a band and
-    takes it away at the one that takes them out, so the work is linear in the contacts.
+    takes it away at the one that takes them out, so the work is linear in the contacts. The airings'
+    columns ``own_sums`` are replaced by their running totals.
     """
     nth = F.row_number().over(Window.partitionBy("resp_id", *per).orderBy(*AIRING_ORDER))
     moves = {"cum_contacts": F.lit(1)} | {
@@ -34,7 +38,7 @@ def build_up(airings: DataFrame, contacts: DataFrame, per: Sequence[str], bands:
         .agg(*[F.sum(move * F.col("weight")).alias(name) for name, move in moves.items()])
     )
     steps = checkpoint(join_cells(airings, changes, [*per, "airing_id"]))
-    sums = {"step": 1} | {name: name for name in moves}
+    sums = {"step": 1} | {name: name for name in (*moves, *own_sums)}
     curves = running_totals(steps, AIRING_ORDER, sums, per=per, block="research_date")
     # Weights that were added and taken away again may leave a rounding residue in an empty band.
     closed = [f"cum_reach_{band.slug}" for band in bands if band.high is not None]
@@ -60,3 +64,26 @@ def with_contact_model(campaigns: DataFrame) -> DataFrame:
         F.pow("missed", ratio("delivered", "mean"))
     )
     return fitted.withColumn("model_reach", 1 - F.when(F.col("mean") > 0, missed_after).otherwise(F.col("missed")))
+
+
+def with_corrected_curves(
+    curves: DataFrame, per: Sequence[str], bands: Sequence[Band], needed: Container[str]
+) -> DataFrame:
+    """Fit the contact model anew at every ``step``, from the moments that have accumulated up to it.
+
+    ``cum_fitted`` and ``cum_fitted_<band>`` are those fits. Each has a shape of its own, so they can dip although
+    reach cannot. The ``needed`` ones of ``cum_model_reach`` and ``cum_model_reach_<open band>`` are the nearest
+    curves that never fall and end at the whole campaign's corrected reach.
+    """
+    has_contacts, fits = F.col("mean") > 0, {"": or_zero("model_reach")}
+    for band in bands:
+        chance = band_probability(band, F.col("delivered"), F.col("shape"))
+        fits[f"_{band.slug}"] = F.when(has_contacts, chance).otherwise(float(band.low == 0))
+    columns = {f"cum_fitted{suffix}": fit for suffix, fit in fits.items()}
+    columns |= {f"cum_{name}": F.col(name) for name in ("delivered", "shape")}
+    fitted = corrected = staged(with_contact_model(curves).withColumns(columns))
+    for suffix in fits:
+        if (name := f"cum_model_reach{suffix}") in needed:
+            rising = rising_fit(fitted, per, "step", f"cum_fitted{suffix}").withColumnRenamed("level", name)
+            corrected = join_cells(corrected, rising, [*per, "step"])
+    return corrected

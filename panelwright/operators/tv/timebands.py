@@ -147,7 +147,7 @@ class TimebandRequest:
         if self.reach_condition and self.reach_conditions:
             raise RequestError("give either one reach condition or named ones")
         if self.conditions() and self.is_modelled():
-            raise RequestError("modelled reach cannot be combined with a reach condition")
+            raise RequestError("these nbd_ statistics count days; a viewing_time request corrects bands of minutes")
 
     def conditions(self) -> Mapping[str, ReachCondition]:
         return {"": self.reach_condition} if self.reach_condition else self.reach_conditions
@@ -163,8 +163,11 @@ class TimebandRequest:
         return Breakdown.of_slices(self.slices, media, {"audience": self.audiences}, self.base, self.target)
 
 
-def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
-    """The request's keys and statistics, from a single pass over the viewing."""
+def timeband_report(tv: Television, request: TimebandRequest, listed: DataFrame | None = None) -> DataFrame:
+    """The request's keys and statistics, from a single pass over the viewing.
+
+    ``listed`` may name the cells to show, watched or not, by their keys and ``is_total``.
+    """
     statistics = Statistics.choose(request.statistics, TIMEBAND_STATISTICS)
     needed, grid, cut = statistics.inputs, request.grid(), request.breakdown()
     if request.is_modelled():
@@ -200,7 +203,7 @@ def timeband_report(tv: Television, request: TimebandRequest) -> DataFrame:
         POPULATION_MEASURES | WEEKDAY_POPULATION_MEASURES,
         request.one_base_date,
         per_person,
-    ).of(activity)
+    ).of(activity, listed)
     if request.is_modelled():
         sums = with_contact_model(sums.select("*", *_MODEL_INPUTS.columns())).withColumnRenamed("shape", "model_shape")
 

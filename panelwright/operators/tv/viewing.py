@@ -80,18 +80,23 @@ class TvScope:
 
 
 class Television:
+    """``bucketed`` says that the sessions are stored by person, and so need no shuffle to be brought together."""
+
     def __init__(
-        self, sessions: DataFrame, person_days: DataFrame, catalog: DataFrame, scope: TvScope = TvScope()
+        self,
+        sessions: DataFrame,
+        person_days: DataFrame,
+        catalog: DataFrame,
+        scope: TvScope = TvScope(),
+        bucketed: bool = False,
     ) -> None:
-        self.scope = scope
+        self.scope, self._bucketed = scope, bucketed
         self._sessions, self._person_days, self._catalog = sessions, person_days, catalog
 
     @cached_property
     def panel(self) -> Panel:
         panel = Panel(self._person_days, self.scope.days, base_date=self.scope.base_date)
-        if not self.scope.city:
-            return panel
-        return panel.changed(lambda rows: rows.where(F.col("city") == self.scope.city), same_attendance=True)
+        return panel.living_in(self.scope.city) if self.scope.city else panel
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -210,7 +215,9 @@ class Television:
         spans = self.sessions.where(wanted)
         for column, sets in contexts.items():
             spans = with_label_bits(spans, column, sets)
-        spans = longest_per_start(spans, keys).repartition(*PERSON_DAY)
+        spans = longest_per_start(spans, keys)
+        if not self._bucketed:
+            spans = spans.repartition(*PERSON_DAY)
         for column, sets in contexts.items():
             spans = labels_from_bits(spans, column, sets)
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)

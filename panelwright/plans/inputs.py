@@ -1,5 +1,6 @@
 """Opens the tables of each kind of study."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,34 @@ from panelwright.operators.survey import Survey
 from panelwright.operators.tv.airing_log import AiringLog
 from panelwright.operators.tv.viewing import Television, TvScope
 from panelwright.sources.archives import read_delivery_folder
+from panelwright.sources.panel_store import PANEL_TABLES, PanelStore
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.search_store import SearchStore
 from panelwright.sources.storage import StoragePath
 from panelwright.sources.survey_dictionaries import DictionaryStore
 from panelwright.sources.survey_store import SurveyStore
-from panelwright.sources.tables import OnFirstUse, read_table
+from panelwright.sources.tables import OnFirstUse, files_version, read_table
 
 TV_TABLES = ("tv_viewing", "panel_day", "media_catalog", "tv_airing")
 WEB_TABLES = ("web_contact", "panel_day", "media_catalog")
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder or a panel store. What a store lacks comes from the folder that it was loaded from."""
+    folder = StoragePath(spark, str(data_dir))
+    if not PanelStore.exists_in(folder):
+        return read_table(spark, data_dir, name)
+    store = PanelStore(folder)
+    return store.table(name) if name in PANEL_TABLES else read_table(spark, store.home_of(name), name)
+
+
+def input_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int | None:
+    """A number that changes when a file behind one of the tables does."""
+    folder = StoragePath(spark, str(data_dir))
+    home_of = PanelStore(folder).home_of if PanelStore.exists_in(folder) else lambda name: data_dir
+    return files_version(spark, [f"{home_of(name)}/{name}.parquet" for name in names])
+
+
 def open_survey(spark: SparkSession, data_dir: str) -> Survey:
     """The survey tables or, in a folder without them, what the survey loads have stored there.
 
@@ -49,15 +67,16 @@ def open_search(spark: SparkSession, data_dir: str) -> SearchLog:
 
 
 def open_television(spark: SparkSession, data_dir: str, scope: TvScope) -> Television:
-    return Television(*_read(spark, data_dir, "tv_viewing", "panel_day", "media_catalog"), scope)
+    tables = _read(spark, data_dir, "tv_viewing", "panel_day", "media_catalog")
+    return Television(*tables, scope, _is_bucketed(spark, data_dir, "tv_viewing"))
 
 
 def open_airings(spark: SparkSession, data_dir: str, scope: TvScope) -> AiringLog:
-    return AiringLog(read_table(spark, data_dir, "tv_airing"), open_television(spark, data_dir, scope))
+    return AiringLog(open_table(spark, data_dir, "tv_airing"), open_television(spark, data_dir, scope))
 
 
 def open_web(spark: SparkSession, data_dir: str, scope: WebScope) -> Web:
-    return Web(*_read(spark, data_dir, *WEB_TABLES), scope)
+    return Web(*_read(spark, data_dir, *WEB_TABLES), scope, _is_bucketed(spark, data_dir, "web_contact"))
 
 
 def open_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -65,5 +84,10 @@ def open_deliveries(spark: SparkSession, data_dir: str, folder: str | None = Non
     return read_delivery_folder(spark, folder) if folder else read_table(spark, data_dir, "delivery_file")
 
 
+def _is_bucketed(spark: SparkSession, data_dir: str, name: str) -> bool:
+    folder = StoragePath(spark, str(data_dir))
+    return PanelStore.exists_in(folder) and PanelStore(folder).is_all_by_person(name)
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [OnFirstUse(partial(read_table, spark, data_dir, name)) for name in names]
+    return [OnFirstUse(partial(open_table, spark, data_dir, name)) for name in names]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.numbers import margin, percent, round_half_up, sum_where, thousands
-from panelwright.operators.reshape import each_attribute, headings_of, wide_sheets
+from panelwright.operators.reshape import each_attribute, headings_of
 from panelwright.operators.search import (
     DEMOGRAPHICS,
     GATE_LOOK_BACK,
@@ -19,7 +19,8 @@ from panelwright.operators.search import (
     with_sample_gate,
 )
 from panelwright.plans.inputs import open_search
-from panelwright.sources.reports import Report, publishable, published
+from panelwright.sources.reports import Report, Sheet, publishable, published
+from panelwright.sources.wide_sheet import WideSheet
 
 SEXES = ("female", "male")
 # A larger group of brands gets a fixed label in place of their names.
@@ -93,12 +94,9 @@ def search_demo_share(
         .drop("passes", "volume")
     )
 
-    def layout(stored: DataFrame) -> dict[str, DataFrame]:
-        sheets = {}
-        for name in attributes:
-            own = stored.where(F.col("attribute") == name)
-            sheets |= wide_sheets(name, own, _BRAND_MONTH, "attribute_value", ["share_per"], fill=0.0)
-        return sheets
+    def layout(stored: DataFrame) -> dict[str, Sheet]:
+        own = {name: stored.where(F.col("attribute") == name) for name in attributes}
+        return {name: WideSheet(own[name], _BRAND_MONTH, ["attribute_value"], ["share_per"], fill=0.0) for name in own}
 
     return Report(scope.of_brands(shares), layout, when_empty="no brand has enough sample for demographic shares")
 
@@ -143,9 +141,10 @@ def search_brand_group_profile(
         thousands("volume").alias("qcnt_000"),
         round_half_up(percent("volume", margin("volume", *month)), 1).alias(part),
     )
+    rows = [*month, "brand_group"]
     return Report(
         profile,
-        lambda stored: wide_sheets("profile", stored, [*month, "brand_group"], attribute, ["qcnt_000", part], fill=0.0),
+        lambda stored: {"profile": WideSheet(stored, rows, [attribute], ["qcnt_000", part], fill=0.0)},
         when_empty="no brand group has enough sample for a demographic profile",
     )
 

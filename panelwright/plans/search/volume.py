@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
 from panelwright.functions.numbers import margin, percent, round_half_up, thousands
-from panelwright.operators.reshape import wide_sheets
 from panelwright.operators.search import SearchScope, brand_shares, require_searched, unsearched, volume_by
 from panelwright.plans.inputs import open_search
 from panelwright.sources.reports import Report, publishable, published
+from panelwright.sources.wide_sheet import WideSheet
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +91,6 @@ def _resource_mix(searches: DataFrame, keys: list[str], resource: str) -> Report
         mix,
         lambda stored: {
             "volume": stored.select(*rows, total).distinct().orderBy(*rows),
-            **wide_sheets("resources", stored, rows, resource, ["resource_per"], fill=0.0),
+            "resources": WideSheet(stored, rows, [resource], ["resource_per"], fill=0.0),
         },
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.numbers import affinity_index, percent, round_half_up
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import for_each
-from panelwright.operators.reshape import MIN_SAMPLE, headings_of, mark_suppressed, mask_small_cells, wide_sheets
+from panelwright.operators.reshape import MIN_SAMPLE, mark_suppressed, mask_small_cells
 from panelwright.operators.survey import (
     COLUMN_MEASURES,
     EVERYONE,
@@ -26,8 +26,9 @@ from panelwright.operators.survey import (
     with_option_nets,
 )
 from panelwright.plans.inputs import open_survey
-from panelwright.sources.reports import Report, publishable, published
+from panelwright.sources.reports import Report, Sheet, publishable, published
 from panelwright.sources.storage import checkpoint
+from panelwright.sources.wide_sheet import Headings, WideSheet
 
 WOMEN_25_50 = sex_and_age("FEMALE", 25, 50)
 SIZED_TARGETS = {
@@ -210,11 +211,9 @@ def _banner(
     cells = tally(answers, survey.members(projects, audiences), items)
     table = with_banner_figures(cells, ["project_id", "is_total", *items])
 
-    def layout(stored: DataFrame) -> dict[str, DataFrame]:
+    def layout(stored: DataFrame) -> dict[str, Sheet]:
         marked, rows = mark_suppressed(stored, BANNER_MEASURES), ["project_id", "is_total", *items]
-        return wide_sheets(
-            "banner", marked, rows, "audience", BANNER_MEASURES, headings=list(audiences), hidden=["is_total"]
-        )
+        return {"banner": WideSheet(marked, rows, ["audience"], BANNER_MEASURES, list(audiences), hidden=["is_total"])}
 
     columns = ["project_id", *items, "audience", *BANNER_MEASURES, *([] if min_sample is None else ["suppressed"])]
     return Report(
@@ -238,14 +237,15 @@ def _with_dictionary_order(crosstab: DataFrame, survey: Survey, banner: str) ->
     return crosstab.join(options, ["question", "option_name"], "left").join(banners, "banner", "left")
 
 
-def _crosstab_sheets(crosstab: DataFrame) -> dict[str, DataFrame]:
+def _crosstab_sheets(crosstab: DataFrame) -> dict[str, Sheet]:
     """Banner options as columns. Both axes follow the questionnaire, with their totals first."""
-    return wide_sheets(
-        "crosstab",
+    across = [F.col("banner") != TOTAL, F.min("banner_order").asc_nulls_last()]
+    sheet = WideSheet(
         crosstab.withColumn("is_option", F.col("option_name") != TOTAL),
         ["project_id", "question", "is_option", "row_order", "option_name"],
-        "banner",
+        ["banner"],
         BANNER_MEASURES[1:],
-        headings=headings_of(crosstab, "banner", [F.col("banner") != TOTAL, "banner_order"]),
+        headings=Headings.found_in(crosstab, ["banner"], across),
         hidden=["is_option", "row_order"],
     )
+    return {"crosstab": sheet}

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from panelwright.functions.distributions import two_sided_confidence
 from panelwright.functions.numbers import or_zero, ratio, round_half_up, value_at
 from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.reshape import MIN_SAMPLE, SUPPRESSED_MARK, mark_suppressed, mask_small_cells, wide_sheets
+from panelwright.operators.reshape import MIN_SAMPLE, SUPPRESSED_MARK, mark_suppressed, mask_small_cells
 from panelwright.operators.survey import COLUMN_MEASURES, TARGET, Survey, Target, tally, with_column_figures
 from panelwright.plans.inputs import open_survey
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, Sheet, published
+from panelwright.sources.wide_sheet import WideSheet
 
 WOMEN = {"SEX": "option_name = 'FEMALE'"}
 
@@ -128,10 +129,10 @@ def _published_trend(grid: DataFrame, min_sample: int) -> DataFrame:
     return mask_small_cells(with_column_figures(grid), COLUMN_MEASURES, max(min_sample, 1), exempt="is_total")
 
 
-def _waves_as_columns(name: str, trend: DataFrame, measures: Sequence[str]) -> dict[str, DataFrame]:
+def _waves_as_columns(name: str, trend: DataFrame, measures: Sequence[str]) -> dict[str, Sheet]:
     """Columns are headed by the wave's first day, and numbered if a category has two waves that day."""
     number = F.dense_rank().over(Window.partitionBy("category", "wave_begin").orderBy("project_id"))
     day = F.coalesce(F.col("wave_begin").cast("string"), F.lit("undated"))
     wave = F.concat_ws(" #", day, F.nullif(number, F.lit(1)))
     headed = mark_suppressed(trend, COLUMN_MEASURES).withColumn("wave", wave)
-    return wide_sheets(name, headed, ["category", "is_total", *_ITEM], "wave", measures, hidden=["is_total"])
+    return {name: WideSheet(headed, ["category", "is_total", *_ITEM], ["wave"], measures, hidden=["is_total"])}

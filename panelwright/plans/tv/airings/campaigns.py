@@ -19,12 +19,11 @@ from panelwright.operators.tv.airing_request import AiringRequest
 from panelwright.operators.tv.airings import airing_report
 from panelwright.operators.tv.exposure import Extent, contacts
 from panelwright.operators.tv.viewing import PLATFORMS, PLAYBACKS, TvScope
-from panelwright.plans.inputs import TV_TABLES, open_airings
+from panelwright.plans.inputs import TV_TABLES, input_version, open_airings
 from panelwright.plans.tv.airings.spots import REAL
 from panelwright.sources.progress import run_steps
 from panelwright.sources.reports import publishable, published
 from panelwright.sources.storage import job_folder
-from panelwright.sources.tables import tables_version
 
 CONTACT_BANDS = ("1+", "3+", "5+", "1-3", "4-7", "8-20")
 CAMPAIGN_AUDIENCES = {"ALL": None, "A14_59": aged(14, 59), "W25_59": f"{WOMEN} AND {aged(25, 59)}"}
@@ -121,6 +120,34 @@ def tv_nbd_reach(
     return campaigns.where(F.col("cum_reach_per") > 0).withColumnsRenamed(names)
 
 
+@published
+def tv_nbd_reach_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: TvScope = TvScope(),
+    kind: str = "spot",
+    filters: AiringFilter | None = None,
+    audience: Predicate = None,
+    bands: Sequence[str] = ("3+",),
+    base_date: Day | None = None,
+) -> DataFrame:
+    """Show airing by airing how reach builds up when it is corrected for panel turnover.
+
+    ``fitted_`` figures come from a negative binomial fit at each step. ``reach_per`` is the nearest curve that never
+    falls, and ends at the campaign's corrected reach. Spots, by default the real ones, give a curve per
+    advertiser; the ``kind`` ``break`` or ``program`` gives one curve over all that pass the filters.
+    """
+    per = ["advertiser"] if kind == "spot" else []
+    figures = ["fitted_per", *band_columns({"fitted": "fitted_{}_per"}, bands), "reach_per"]
+    names = {f"nbd_{name}": name for name in figures}
+    filters = filters or (REAL if per else AiringFilter())
+    request = AiringRequest(kind, ["step", *names], per, filters=filters, base=audience, bands=bands, campaign=per)
+    log = open_airings(spark, data_dir, replace(scope, base_date=base_date or scope.base_date))
+    curves = airing_report(log, request).withColumnsRenamed(names)
+    return curves.dropna(subset=[*per, "airing_id"]).select(*per, "airing_id", "step", *figures)
+
+
 @publishable
 def tv_nbd_frequency_model(
     spark: SparkSession,
@@ -175,7 +202,7 @@ def tv_platform_playback_reach(
         return population.join(reach, "step", "left")
 
     common = {"data_dir": data_dir, "scope": scope, "programs": programs, "audience": audience}
-    common["tables"] = progress and tables_version(spark, data_dir, TV_TABLES)
+    common["tables"] = progress and input_version(spark, data_dir, TV_TABLES)
     steps = {name: {**common, "sessions": filters[name]} for name in scenarios}
     results = stack(run_steps(job_folder(spark, progress, "scenarios"), steps, measure, scenarios_per_pass))
     labels = map_of(scenarios)[F.col("step")]

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.panel import ADULTS
-from panelwright.operators.reshape import stack_labelled, wide_sheets
+from panelwright.operators.reshape import stack_labelled
 from panelwright.operators.tv.airing_log import FIVE_MINUTES_OR_MORE, AiringFilter
 from panelwright.operators.tv.airing_request import AiringRequest
 from panelwright.operators.tv.airings import airing_report
 from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.inputs import open_airings
 from panelwright.plans.tv.airings.spots import REAL
-from panelwright.sources.reports import Report, published
+from panelwright.sources.reports import Report, Sheet, published
+from panelwright.sources.wide_sheet import WideSheet
 
 AT_HOME = TvScope(locations=(1,))
 EVERYONE = {"ALL": None}
@@ -54,12 +55,12 @@ def tv_city_advertising(
     }
     figures = ["quantity", "grp", "cum_reach_000"]
 
-    def layout(stored: DataFrame) -> dict[str, DataFrame]:
+    def layout(stored: DataFrame) -> dict[str, Sheet]:
         ranking = stored.where("row_kind = 'advertiser'").orderBy("city", "audience", "place")
         break_totals, rows = stored.where("row_kind = 'break'"), ["city", *break_keys]
         return {
             "advertisers": ranking.select("city", "audience", "place", "advertiser", "quantity", "grp"),
-            **wide_sheets("breaks", break_totals, rows, "audience", figures, headings=list(break_audiences)),
+            "breaks": WideSheet(break_totals, rows, ["audience"], figures, headings=list(break_audiences)),
         }
 
     columns = ["city", "row_kind", "advertiser", *break_keys, "audience", "place", *figures]
@@ -90,5 +91,5 @@ def tv_city_program_reach(
     rows = ["city", *programme, "quantity"]
     return Report(
         airing_report(log, request).withColumnRenamed("market", "city"),
-        lambda stored: wide_sheets("reach", stored, rows, "audience", figures, headings=list(audiences)),
+        lambda stored: {"reach": WideSheet(stored, rows, ["audience"], figures, headings=list(audiences))},
     )

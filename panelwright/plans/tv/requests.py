@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.errors import RequestError
+from panelwright.operators.bitmaps import Combination
 from panelwright.operators.finishing import Finish
 from panelwright.operators.panel import ADULTS, WOMEN, aged
 from panelwright.operators.tv.airing_log import AiringLog
@@ -15,24 +16,25 @@ from panelwright.operators.tv.duplication import TvOverlapRequest, tv_overlap_re
 from panelwright.operators.tv.intervals import PRIME_TIME
 from panelwright.operators.tv.timebands import TimebandRequest, timeband_report
 from panelwright.operators.tv.viewing import TvScope
-from panelwright.plans.inputs import TV_TABLES, open_television
+from panelwright.operators.tv.viewing_time import ViewingTimeRequest, viewing_time_report
+from panelwright.plans.inputs import TV_TABLES, input_version, open_table, open_television
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.audiences import SavedAudiences
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.reports import Report, published
 from panelwright.sources.storage import StoragePath, job_folder
-from panelwright.sources.tables import read_table, tables_version
 
 
 @dataclass(frozen=True, kw_only=True)
 class TvRequest(Request):
-    """``saved_audience`` limits the report to the people saved under that name."""
+    """``saved_audience`` limits the report to the people saved under that name, or to a combination of such sets."""
 
     timebands: TimebandRequest | None = field(default=None, metadata=KIND)
     airings: AiringRequest | None = field(default=None, metadata=KIND)
     duplication: TvOverlapRequest | None = field(default=None, metadata=KIND)
+    viewing_time: ViewingTimeRequest | None = field(default=None, metadata=KIND)
     scope: TvScope = TvScope()
-    saved_audience: str | None = None
+    saved_audience: Combination | None = None
 
 
 PRIME_TIME_AMONG_WOMEN = {
@@ -59,7 +61,7 @@ def tv_report_request(
     progress: str | None = None,
     text_format: TextFormat = TextFormat(),
 ) -> Report:
-    """Run named requests for time band, airing or duplication reports, and export a sheet for each.
+    """Run named requests for time band, airing, duplication or viewing-time reports, and export a sheet for each.
 
     Requests are checked when they are made. Results are kept in ``progress`` as they finish, and a
     run with the same folder does only those that are missing, or whose conditions or inputs have changed.
@@ -75,11 +77,13 @@ def tv_report_request(
             return timeband_report(tv, request.timebands)
         if request.duplication:
             return tv_overlap_report(tv, request.duplication)
-        return airing_report(AiringLog(read_table(spark, data_dir, "tv_airing"), tv), request.airings)
+        if request.viewing_time:
+            return viewing_time_report(tv, request.viewing_time)
+        return airing_report(AiringLog(open_table(spark, data_dir, "tv_airing"), tv), request.airings)
 
     inputs = {
         "data_dir": data_dir,
-        "tables": progress and tables_version(spark, data_dir, TV_TABLES),
+        "tables": progress and input_version(spark, data_dir, TV_TABLES),
         "audiences": audience_store and SavedAudiences(StoragePath(spark, audience_store)).version,
     }
     return run_pack(requests, build, job_folder(spark, progress, "tv-requests"), inputs, text_format)

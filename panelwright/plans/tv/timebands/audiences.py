@@ -1,13 +1,14 @@
 """Who watches: the size and make-up of audiences, how long they stay and how they overlap."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import require_known
 from panelwright.functions.clock import DAY_SECONDS
-from panelwright.functions.dates import Days, calendar_field
+from panelwright.functions.dates import Day, Days, calendar_field
 from panelwright.functions.numbers import affinity_index, margin, percent, sum_where, thousands
 from panelwright.functions.predicates import NamedPredicates, Predicate, condition
 from panelwright.operators.audience import person_periods
@@ -23,14 +24,14 @@ from panelwright.operators.panel import (
     Panel,
     aged,
 )
-from panelwright.operators.reshape import MIN_SAMPLE, each_attribute, mask_small_cells, unpivot_report, wide_sheets
+from panelwright.operators.reshape import MIN_SAMPLE, each_attribute, mask_small_cells, unpivot_report
 from panelwright.operators.tv.duplication import Axis, TvOverlapRequest, tv_overlap_report
 from panelwright.operators.tv.intervals import PRIME_TIME, Hours, length, longest_per_start, merge_runs
 from panelwright.operators.tv.timebands import ReachCondition, TimebandRequest, timeband_report
-from panelwright.operators.tv.viewing import TvScope, daily_seconds, is_viewer
-from panelwright.plans.inputs import open_television
-from panelwright.sources.reports import Report, publishable, published
-from panelwright.sources.tables import read_table
+from panelwright.operators.tv.viewing import Television, TvScope, daily_seconds, is_viewer
+from panelwright.plans.inputs import open_table, open_television
+from panelwright.sources.reports import Report, Sheet, publishable, published
+from panelwright.sources.wide_sheet import WideSheet
 
 SIZED_AUDIENCES = {
     **BY_SEX,
@@ -53,7 +54,7 @@ def panel_universe_sample(
     spark: SparkSession, data_dir: str, *, days: Days = Days(), audiences: NamedPredicates = SIZED_AUDIENCES
 ) -> DataFrame:
     """Track each audience's population and sample on a month's average day, whether or not they watch."""
-    panel = Panel(read_table(spark, data_dir, "panel_day"), days)
+    panel = Panel(open_table(spark, data_dir, "panel_day"), days)
     sizes = [
         F.struct(
             F.lit(name).alias("audience"),
@@ -180,14 +181,26 @@ def tv_duplication(
     side_b: Axis = Axis(PRIME_TIME),
 ) -> Report:
     """Measure how much of each channel's afternoon audience watches each channel in prime time."""
-    overlap = tv_overlap_report(open_television(spark, data_dir, scope), TvOverlapRequest(side_a, side_b, audience))
+    return _overlap_matrix(open_television(spark, data_dir, scope), TvOverlapRequest(side_a, side_b, audience))
 
-    def matrix(stored: DataFrame) -> dict[str, DataFrame]:
-        rows, headings = ([name for name in stored.columns if name.endswith(side)] for side in ("_a", "_b"))
-        measures = [name for name in stored.columns if name not in (*rows, *headings)]
-        return wide_sheets("matrix", stored.withColumn("b", F.concat_ws(" ", *headings)), rows, "b", measures)
 
-    return Report(overlap, matrix)
+@published
+def tv_nbd_duplication(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: TvScope = TvScope(),
+    audience: Predicate = None,
+    side_a: Axis = Axis((Hours("14:00", "18:00"),)),
+    side_b: Axis = Axis(PRIME_TIME),
+    base_date: Day | None = None,
+) -> Report:
+    """Correct the audience that two channels share for panel turnover, in agreement with each one's corrected reach.
+
+    Swapping the sides leaves the overlap unchanged, and on a stable panel it is the measured one.
+    """
+    tv = open_television(spark, data_dir, replace(scope, base_date=base_date or scope.base_date))
+    return _overlap_matrix(tv, TvOverlapRequest(side_a, side_b, audience, corrected=True))
 
 
 @publishable
@@ -198,3 +211,11 @@ def tv_viewing_runs(spark: SparkSession, data_dir: str, *, scope: TvScope = TvSc
     sessions = tv.selected(tv.sessions).where(F.col("channel_id").isNotNull())
     starts = longest_per_start(sessions, keys, F.count_distinct("end_s").alias("sessions"))
     return merge_runs(starts, keys, F.sum("sessions").alias("sessions"))
+
+
+def _overlap_matrix(tv: Television, request: TvOverlapRequest) -> Report:
+    def matrix(stored: DataFrame) -> dict[str, Sheet]:
+        headed = stored.withColumn("b", F.concat_ws(" ", *request.b.labels("b")))
+        return {"matrix": WideSheet(headed, list(request.a.labels("a")), ["b"], request.statistics)}
+
+    return Report(tv_overlap_report(tv, request), matrix)

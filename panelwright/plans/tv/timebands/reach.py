@@ -1,4 +1,4 @@
-"""Channels' cumulative reach over the whole period: by viewing time, and corrected for panel turnover."""
+"""Channels' cumulative reach over the whole period: by viewing time, by city, and corrected for panel turnover."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -11,9 +11,11 @@ from panelwright.functions.dates import Day
 from panelwright.functions.labels import map_of
 from panelwright.functions.predicates import NamedPredicates, Predicate
 from panelwright.operators.panel import ADULTS, aged
+from panelwright.operators.reshape import stack_labelled
 from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart
 from panelwright.operators.tv.timebands import ReachCondition, TimebandRequest, timeband_report
 from panelwright.operators.tv.viewing import TvScope
+from panelwright.operators.tv.viewing_time import ViewingTimeRequest, viewing_time_report
 from panelwright.plans.inputs import open_television
 from panelwright.sources.reports import published
 
@@ -25,6 +27,7 @@ AGE_AUDIENCES = {
     "A14_59": aged(14, 59),
 }
 MINUTE_BANDS = {"MIN_5_9": ReachCondition("5-9"), "MIN_10_PLUS": ReachCondition("10+")}
+CITY_REACH = ("reach_000", "reach_per", "av_weekly_reach_000", "av_weekly_reach_per")
 VIEWING_TYPES = ("NONCONSECUTIVE", "CONSECUTIVE")
 
 
@@ -71,3 +74,47 @@ def tv_timeband_nbd_reach(
     names = {"nbd_raw_reach_per": "raw_reach_per", "nbd_shape": "shape_k"}
     request = TimebandRequest([*names, "nbd_reach_per", "nbd_reach_000"], base=audience, time_band=time_band)
     return timeband_report(tv, request).where("nbd_raw_reach_per > 0").withColumnsRenamed(names)
+
+
+@published
+def tv_nbd_conditional_reach(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: TvScope = TvScope(),
+    time_band: Daypart = WHOLE_DAY,
+    audience: Predicate = None,
+    bands: Sequence[str] = ViewingTimeRequest.bands,
+) -> DataFrame:
+    """Split the audience by its minutes of each channel over all days, as measured and corrected for panel turnover.
+
+    Bands must not overlap; ``-4`` is open below and ``10+`` above.
+    """
+    return viewing_time_report(open_television(spark, data_dir, scope), ViewingTimeRequest(bands, time_band, audience))
+
+
+@published
+def tv_city_timeband_reach(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: TvScope = TvScope(locations=(1,)),
+    cities: Sequence[str] = (),
+    time_band: Daypart = WHOLE_DAY,
+    audience: Predicate = None,
+    base_date: Day | None = None,
+) -> DataFrame:
+    """Give the cumulative and mean weekly reach of each channel and (without one) of total TV in every measured city.
+
+    The whole period and each week take the residents of their own base day, with all their viewing, also from
+    days when they lived elsewhere. A channel that is available but unwatched has zeros.
+    """
+    scope = replace(scope, markets=cities or scope.markets, base_date=base_date or scope.base_date)
+    tv, cell = open_television(spark, data_dir, scope), ["market", "channel_id", "is_total"]
+    figures = {name.replace("weekly", "week"): name for name in CITY_REACH}
+    request = TimebandRequest(CITY_REACH, cell[:2], base=audience, time_band=time_band, total_row=True)
+    offered = stack_labelled("is_total", {False: tv.selected(tv.market_channels), True: tv.markets()})
+    report = timeband_report(tv, request, offered.select(*cell))
+    if tv.panel.dates:
+        report = report.fillna(0.0, "av_weekly_reach_000")
+    return report.select(*cell[:2], *figures.values()).toDF("city", "channel_id", *figures)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.dates import Days
 from panelwright.operators.online.advertising import AREA_TYPES, CounterRequest, counter_report
+from panelwright.plans.inputs import open_table
 from panelwright.sources.reports import published
-from panelwright.sources.tables import read_table
 
 ALL_HITS_BY_MONTH = CounterRequest(
     Days([(date.min, date.max)]),
@@ -21,6 +21,6 @@ def counter_hits_report(
     spark: SparkSession, data_dir: str, *, request: CounterRequest = ALL_HITS_BY_MONTH
 ) -> DataFrame:
     """Count ad-tag firings without weights. Repeated rows count once, and late ones on their own date."""
-    tables = [read_table(spark, data_dir, name) for name in ("web_contact", "media_catalog")]
+    tables = [open_table(spark, data_dir, name) for name in ("web_contact", "media_catalog")]
     hits = counter_report(*tables, request)
     return hits.toDF(*[name.replace("research_", "hit_") for name in hits.columns])

@@ -22,12 +22,11 @@ from panelwright.operators.online.duplication import (
 )
 from panelwright.operators.online.reports import web_report
 from panelwright.operators.online.request import WebRequest
-from panelwright.plans.inputs import WEB_TABLES, open_web
+from panelwright.plans.inputs import WEB_TABLES, input_version, open_table, open_web
 from panelwright.plans.request_packs import KIND, Request, run_pack
 from panelwright.sources.delimited import TextFormat
 from panelwright.sources.reports import Report, published
 from panelwright.sources.storage import job_folder
-from panelwright.sources.tables import read_table, tables_version
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -76,7 +75,7 @@ def web_report_request(
 
     def build(request: OnlineRequest) -> DataFrame:
         if request.counter:
-            tables = [read_table(spark, data_dir, name) for name in ("web_contact", "media_catalog")]
+            tables = [open_table(spark, data_dir, name) for name in ("web_contact", "media_catalog")]
             return counter_report(*tables, request.counter)
         web = open_web(spark, data_dir, request.scope or WebScope())
         if request.audience:
@@ -87,5 +86,5 @@ def web_report_request(
             return monitoring_report(web, request.monitoring)
         return media_and_ads_report(web, request.media_and_ads)
 
-    inputs = {"data_dir": data_dir, "tables": progress and tables_version(spark, data_dir, WEB_TABLES)}
+    inputs = {"data_dir": data_dir, "tables": progress and input_version(spark, data_dir, WEB_TABLES)}
     return run_pack(requests, build, job_folder(spark, progress, "web-requests"), inputs, text_format)

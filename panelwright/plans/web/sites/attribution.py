@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.dates import Day, Days
 from panelwright.operators.online.attribution import attribute_contacts
+from panelwright.plans.inputs import open_table
 from panelwright.sources.reports import publishable
-from panelwright.sources.tables import read_table
 
 
 @publishable
@@ -16,6 +16,6 @@ def web_rule_attribution(spark: SparkSession, data_dir: str, *, dates: Sequence[
 
     ``dates`` limits the work to some ranges, each a first and a last date.
     """
-    contacts = read_table(spark, data_dir, "web_contact").where(Days(dates).cover("ts", "TIMESTAMP_NTZ"))
+    contacts = open_table(spark, data_dir, "web_contact").where(Days(dates).cover("ts", "TIMESTAMP_NTZ"))
     unassigned = contacts.where("side = 'media' AND object_id IS NULL")
-    return attribute_contacts(unassigned, read_table(spark, data_dir, "media_catalog"))
+    return attribute_contacts(unassigned, open_table(spark, data_dir, "media_catalog"))

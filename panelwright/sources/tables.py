@@ -37,8 +37,8 @@ class OnFirstUse:
         return getattr(self._table, name)
 
 
-def tables_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int | None:
-    """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
-    paths = [path for name in names if StoragePath(spark, path := f"{data_dir}/{name}.parquet").exists()]
+def files_version(spark: SparkSession, locations: Iterable[str]) -> int | None:
+    """A number that changes when a file in the locations is added, removed or rewritten. No file is opened."""
+    paths = [location for location in locations if StoragePath(spark, location).exists()]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

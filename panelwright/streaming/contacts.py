@@ -9,27 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.errors import RequestError
 from panelwright.functions.numbers import percent, thousands
-from panelwright.operators.online.contacts import MIN_AGE, catalogued, contact_seconds, daily_visits
-from panelwright.operators.online.sessions import gap_slot, merge_sessions, time_span
-from panelwright.operators.panel import PERSON_DAY, Panel
+from panelwright.operators.online.contacts import MIN_AGE
+from panelwright.operators.panel import Panel
 from panelwright.registry import job
 from panelwright.sources.part_table import PartTable
+from panelwright.sources.session_store import (
+    MAX_DELAY_DAYS,
+    resource_views,
+    session_pieces,
+    sessions_table,
+    timely_views,
+    whole_sessions,
+)
 from panelwright.sources.storage import job_folder
 from panelwright.sources.tables import read_table
 from panelwright.streaming.feed import REPLAY_BATCHES, Feed
 from panelwright.streaming.folding import Journal, merge_into, remeasure_into
 
-# A late view rewrites the sessions of only one of a day's buckets of people.
-PERSON_BUCKETS = 256
-
 SEEN_COLUMNS = "contact_id bigint"
 HITS_SCHEMA = "hit_date date, tag_name string, partner string, device string, hits bigint"
 REACH_SCHEMA = "research_date date, resource_name string, sample_n bigint, reach_000 double, reach_per double"
-SESSIONS_SCHEMA = (
-    "research_date date, resp_id bigint, resource_name string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
-    "contacts bigint, duration_s bigint, bucket int"
-)
 
 
 @job
@@ -77,7 +78,7 @@ def web_daily_reach_stream(
     journal = Journal(folder / "journal", "resource_name string, resp_id bigint")
 
     def visits(contacts: DataFrame) -> DataFrame:
-        return _resource_contacts(spark, data_dir, contacts).select(*cell, "resp_id")
+        return resource_views(contacts, read_table(spark, data_dir, "media_catalog")).select(*cell, "resp_id")
 
     def measure(visitors: DataFrame, days: list[date]) -> DataFrame:
         person_days = read_table(spark, data_dir, "panel_day").where(F.col("research_date").isin(days))
@@ -104,7 +105,7 @@ def web_sessions_stream(
     source: str | None = None,
     target: str | None = None,
     batches: int = REPLAY_BATCHES,
-    max_delay_days: int = 10,
+    max_delay_days: int = MAX_DELAY_DAYS,
 ) -> DataFrame:
     """Assemble page views into sessions per person and resource. A late view can extend a session or unite two.
 
@@ -112,30 +113,14 @@ def web_sessions_stream(
     Views received more than ``max_delay_days`` after they happened are not used.
     """
     folder = job_folder(spark, target, "web-sessions")
-    table = PartTable(folder / "sessions", SESSIONS_SCHEMA, ["research_date", "bucket"], "research_date")
-    visit = ["bucket", "resource_name"]
+    table = sessions_table(folder)
+    if table.facts.get("filled_at_once"):
+        raise RequestError(f"a batch job filled {table.root}, so a stream cannot tell which views it has counted")
 
     def views_in(contacts: DataFrame) -> DataFrame:
-        timely = contacts.where(F.col("received_at") <= F.timestamp_add("DAY", F.lit(max_delay_days), "ts"))
-        bucket = F.pmod(F.hash("resp_id"), F.lit(PERSON_BUCKETS))
-        views = _resource_contacts(spark, data_dir, timely).withColumn("bucket", bucket)
-        return views.select("contact_id", *PERSON_DAY, *visit, "ts", contact_seconds().alias("seconds"))
-
-    def as_pieces(views: DataFrame) -> DataFrame:
-        pieces = daily_visits(views, [*visit, gap_slot()], *time_span())
-        return pieces.withColumnRenamed("seconds", "duration_s")
-
-    def extend_sessions(pieces: DataFrame) -> DataFrame:
-        sessions = merge_sessions(pieces.withColumnRenamed("duration_s", "seconds"), [*PERSON_DAY, *visit])
-        return sessions.withColumnRenamed("seconds", "duration_s").hint("rebalance", "research_date")
+        return timely_views(contacts, read_table(spark, data_dir, "media_catalog"), max_delay_days)
 
     feed = Feed("web_contact", "received_at", ["contact_id", "ts", "side", "resp_id", "object_id", "duration_s"])
-    handle = merge_into(table, Journal(folder / "seen", SEEN_COLUMNS), as_pieces, extend_sessions)
+    handle = merge_into(table, Journal(folder / "seen", SEEN_COLUMNS), session_pieces, whole_sessions)
     feed.run(folder, views_in, handle, data_dir=data_dir, source=source, batches=batches)
     return table.read().drop("research_date", "bucket")
-
-
-def _resource_contacts(spark: SparkSession, data_dir: str, contacts: DataFrame) -> DataFrame:
-    products = catalogued(read_table(spark, data_dir, "media_catalog"), "media").select("object_id", "resource_name")
-    views = contacts.where("side = 'media' AND resp_id IS NOT NULL").join(products.dropna(), "object_id")
-    return views.withColumn("research_date", F.col("ts").cast("date"))
