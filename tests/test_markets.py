@@ -1,5 +1,7 @@
 """All cities in one pass must equal a report of its own for each city."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from panelwright.operators.tv.airings import airing_report
 from panelwright.operators.tv.timebands import TimebandRequest, timeband_report
 from panelwright.operators.tv.viewing import TvScope
 from panelwright.plans.inputs import open_airings
+from panelwright.plans.tv.timebands.reach import tv_city_timeband_reach
 from tests.compare import assert_same_rows
+from tests.tables import DAY, catalog_entry, person, session, write_tables
 
 
 def time_bands(log, market):
@@ -35,3 +39,23 @@ def test_one_pass_equals_a_run_per_city(spark, rough_dir, report):
     apart = stack_labelled("market", {city: report(log, []) for city, log in logs.items()})
     assert_same_rows(everywhere.where(F.col("market").isin(cities)).select(*apart.columns).collect(), apart.collect())
     everywhere.unpersist()
+
+
+def test_a_mover_counts_with_all_their_viewing_where_they_live_on_each_base_day(spark, tmp_path):
+    days = [DAY + timedelta(days=offset) for offset in (0, 1, 7)]
+    catalog = [catalog_entry(7, "channel", "All"), *(catalog_entry(at, "channel", "", city=f"C{at}") for at in (1, 2))]
+    panel = [person(1, 1000, day, city=city) for day, city in zip(days, ("C1", "C2", "C2"))]
+    viewing = [session(1, 2, "10:00:00", "10:00:40"), session(1, 7, "10:00:00", "10:00:40")]
+    viewing += [session(1, 7, "11:00:00", "11:00:20", days[1]), session(1, 2, "12:00", "13:00", location_code=4)]
+    data = write_tables(tmp_path, panel_day=panel, tv_viewing=viewing, media_catalog=catalog)
+    assert_same_rows(
+        tv_city_timeband_reach(spark, data).collect(),
+        [
+            *(("C1", channel, 0.0, None, 0.5, 100.0) for channel in (7, None)),
+            *(("C2", channel, 1.0, 100.0, 0.0, 0.0) for channel in (7, None)),
+            ("C1", 1, 0.0, None, 0.0, 0.0),
+            ("C2", 2, 0.0, 0.0, 0.0, 0.0),
+        ],
+    )
+    nobody = tv_city_timeband_reach(spark, data, cities=["C1"], audience="age > 90").drop("channel_id").collect()
+    assert_same_rows(nobody, [("C1", 0.0, None, 0.0, None)] * 3)

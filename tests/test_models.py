@@ -1,11 +1,8 @@
 """Modelled and estimated figures, which SQL cannot state, against plain Python on exact inputs."""
 
-import math
-
 import pytest
 from pytest import approx
 
-from panelwright.definitions import with_shared_tables
 from panelwright.errors import RequestError
 from panelwright.functions.dates import Days
 from panelwright.operators.online.contacts import WebScope
@@ -13,36 +10,14 @@ from panelwright.plans.tv.airings.campaigns import tv_campaign_frequency, tv_nbd
 from panelwright.plans.tv.cohorts.selection import tv_viewer_tier_limits
 from panelwright.plans.tv.timebands.reach import tv_timeband_nbd_reach
 from panelwright.plans.web.sites.reach import web_audience, web_reach_estimate
-from tests.compare import assert_same_rows, duckdb_over
+from tests.compare import assert_same_rows
+from tests.contact_model import chance_of, exact, solve_shape
 from tests.evening import FIRST_DAY, write_evening
 from tests.tables import by_key
 
 BANDS = {"1+": (1, None), "3+": (3, None), "5+": (5, None), "1-3": (1, 3), "4-7": (4, 7), "8-20": (8, 20)}
 
 
-def exact(neighbour, statement, data_dir):
-    """Run SQL that may use the shared table expressions of a neighbouring job's definition."""
-    with duckdb_over(data_dir) as connection:
-        return connection.sql(with_shared_tables(neighbour, statement)).fetchall()
-
-
-def solve_shape(mean, zeros):
-    if zeros <= math.exp(-mean):
-        return None
-    low, high = 1e-12, 1e12
-    while high / low > 1 + 1e-13:
-        shape = math.sqrt(low * high)
-        low, high = (shape, high) if -shape * math.log1p(mean / shape) > math.log(zeros) else (low, shape)
-    return low
-
-
-def chance_of(count, mean, shape):
-    if shape is None:
-        return math.exp(-mean) * mean**count / math.factorial(count)
-    ways = math.exp(math.lgamma(shape + count) - math.lgamma(shape)) / math.factorial(count)
-    return ways * (shape / (shape + mean)) ** shape * (mean / (shape + mean)) ** count
-
-
 @pytest.fixture(scope="module")
 def moments(rough_dir):
     """Each advertiser's mean contacts and share of zeros on the base day, and mean contacts at daily weights."""

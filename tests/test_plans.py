@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 
 JOBS = all_jobs()
 # These reports have a cell for every two objects of their already aggregated axes.
-MATRICES = {"tv_duplication", "ad_media_combined_reach", "tv_viewer_cohort_followup"}
+MATRICES = {"tv_duplication", "tv_nbd_duplication", "ad_media_combined_reach", "tv_viewer_cohort_followup"}
 MARCH = Days([("2024-03-01", "2024-03-31")])
 
 
