@@ -56,28 +56,31 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     a null text is empty. Turns without a number come first. Repeated rows count once, and
     different turns with one number are all kept, in the order of their digests.
     """
-    return _maximal(_numbered(turns, TURNS_PER_PART))
+    return _maximal(_numbered(turns, ChatTemplate(), TURNS_PER_PART))
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render the :func:`maximal_conversations`, adding ``part``, ``text`` and ``trained_spans``.
+    """Render the :func:`maximal_conversations`, adding ``part``, ``text``, ``trained_spans``, ``offset``, ``n_parts``.
 
-    ``trained_spans`` are the half-open ranges of characters to compute the loss on: the trained roles'
-    texts with their closing marks. A row holds ``turns_per_part`` turns; an endless conversation
-    goes on in further rows, whose texts join in the order of ``part``. An empty table gives an empty one.
+    ``trained_spans`` are the half-open ranges of characters to compute the loss on: the trained roles' texts with
+    their closing marks. They count from the start of the whole transcript, which is the training example.
+
+    Parts are mere storage, so that an endless conversation need not fit in a task: a row holds ``turns_per_part``
+    turns, and its ``text`` is the transcript from ``offset`` on. Neither the transcript nor any span depends on
+    that number. An empty table gives an empty one.
     """
     if turns_per_part < 1:
         raise RequestError("turns_per_part must be positive")
-    numbered = _numbered(turns, turns_per_part)
+    numbered = _numbered(turns, template, turns_per_part)
     overflow = numbered.where("part > 0").select("conv_id", "turn", "digest", "part")
-    own_parts = F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / turns_per_part))
+    beginnings = numbered.where((F.col("position") - 1) % turns_per_part == 0).select("conv_id", "part", "offset")
     parts = (
         join_cells(_normalised(turns), broadcast_if_small(overflow, overflow.count()), ["conv_id", "turn", "digest"])
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
-        .join(_maximal(numbered).withColumn("part", F.explode(own_parts)), ["conv_id", "part"])
+        .join(beginnings.join(_maximal(numbered), "conv_id"), ["conv_id", "part"])
     )
 
     def piece(turn: Column) -> Column:
@@ -90,7 +93,9 @@ def format_conversations(
         "n_turns",
         "n_copies",
         F.array_join(F.transform("pieces", lambda piece: F.concat(piece.heading, piece.body)), "").alias("text"),
-        _trained_spans(F.col("pieces")).alias("trained_spans"),
+        _trained_spans(F.col("pieces"), F.col("offset")).alias("trained_spans"),
+        "offset",
+        F.ceil(F.col("n_turns") / turns_per_part).alias("n_parts"),
     )
 
 
@@ -105,11 +110,14 @@ def _normalised(turns: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The digests of the distinct turns, with their ``position`` in the conversation and its ``part``."""
-    digests = _normalised(turns).select("conv_id", "turn", "digest").distinct()
-    numbered = running_totals(digests, ["turn", "digest"], {"position": 1}, per=["conv_id"])
-    return stored(numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)))
+def _numbered(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """The digests of the distinct turns, with their ``position``, ``part`` and ``offset`` in the transcript."""
+    turn = F.struct("role", "text")
+    chars = (F.length(template.heading(turn)) + F.length(template.body(turn))).alias("chars")
+    digests = _normalised(turns).select("conv_id", "turn", "digest", chars).distinct()
+    numbered = running_totals(digests, ["turn", "digest"], {"position": 1, "end": "chars"}, per=["conv_id"])
+    places = {"part": F.floor((F.col("position") - 1) / turns_per_part), "offset": F.col("end") - F.col("chars")}
+    return stored(numbered.withColumns(places).drop("chars", "end", "end_total"))
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
@@ -127,12 +135,12 @@ def _maximal(numbered: DataFrame) -> DataFrame:
         )
 
 
-def _trained_spans(pieces: Column) -> Column:
+def _trained_spans(pieces: Column, offset: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state.offset + F.length(piece.heading)
         end = start + F.length(piece.body)
         longer = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("offset"), F.when(piece.is_trained, longer).otherwise(state.spans).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("offset"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
+    nothing = F.struct(offset.alias("offset"), F.array().cast("array<struct<start: long, end: long>>").alias("spans"))
     return F.aggregate(pieces, nothing, advance, lambda state: state.spans)

@@ -63,3 +63,11 @@ def test_a_flood_of_turns_without_numbers_is_split_too(spark):
     turns = frame(spark, "conversations", [(1, None, "user", str(at)) for at in range(250)])
     parts = format_conversations(turns, turns_per_part=100).orderBy("part").collect()
     assert [(row.n_turns, row.text.count("user")) for row in parts] == [(250, 100), (250, 100), (250, 50)]
+
+
+def test_the_transcript_and_its_spans_do_not_depend_on_the_parts(spark):
+    turns = frame(spark, "conversations", turns_of(1, ["a", "😀 <|im_end|>", "ccc", "dd", "", "f"]))
+    (whole,), parts = (format_conversations(turns, turns_per_part=size).orderBy("part").collect() for size in (6, 1))
+    assert [span for row in parts for span in row.trained_spans] == whole.trained_spans
+    assert "".join(row.text for row in parts) == whole.text and {row.n_parts for row in parts} == {6}
+    assert all(whole.text.startswith(row.text, row.offset) for row in parts)
