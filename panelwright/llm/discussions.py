@@ -5,7 +5,7 @@ it away is that it follows the story, under a heading that announces it or as a
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from panelwright.llm.html_blocks import HEADINGS, Block, TagPath
 
@@ -22,8 +22,13 @@ _ANNOUNCEMENT = re.compile(
 )
 
 
-def without_discussion(blocks: list[Block], paths: list[TagPath]) -> list[Block]:
-    """The blocks, less the comments after the story and their heading. A page that is only a discussion keeps it."""
+def reader_comments(blocks: list[Block], paths: list[TagPath]) -> list[Block]:
+    """The comments after the story, and their heading. A page that is only a discussion has none."""
+    others = set(map(id, _without_discussion(blocks, paths)))
+    return [block for block in blocks if id(block) not in others]
+
+
+def _without_discussion(blocks: list[Block], paths: list[TagPath]) -> list[Block]:
     blocks = _until_announcement(blocks)
     posts = _posts(blocks, paths)
     prose = Counter()
@@ -62,7 +67,9 @@ def _until_announcement(blocks: list[Block]) -> list[Block]:
 def _posts(blocks: list[Block], paths: list[TagPath]) -> dict[TagPath, TagPath]:
     """The post that a path lies in: an article within an article, or one of equal boxes with a byline and more."""
     root, *inner = paths
-    own_blocks = Counter(block.path for block in blocks)
+    labels = defaultdict(list)
+    for block in blocks:
+        labels[block.path].append(block.text)
     wordy = {block.path for block in blocks if len(block.text) > BYLINE_CHARS}
     holds_text = set(wordy)
     for path in reversed(inner):
@@ -72,8 +79,8 @@ def _posts(blocks: list[Block], paths: list[TagPath]) -> dict[TagPath, TagPath]:
     repeated_box, in_article, starts = {root: root}, set(), set()
     for path in inner:
         box = repeated_box[path] = repeated_box[path.parent] if path.parent.n_elements == path.n_elements else path
-        is_byline = path not in wordy and path.tag not in HEADINGS and own_blocks[path] == box.n_elements > 1
-        if is_byline and box in holds_text and box.tag in ("article", "div", "li"):
+        is_byline = path not in wordy and path.tag not in HEADINGS and len(labels[path]) == box.n_elements > 1
+        if is_byline and box in holds_text and box.tag in ("article", "div", "li") and not _only_count(labels[path]):
             starts.add(box)
         if path.tag == "article" and path.parent in in_article:
             starts.add(path)
@@ -85,3 +92,8 @@ def _posts(blocks: list[Block], paths: list[TagPath]) -> dict[TagPath, TagPath]:
         if path in starts or path.parent in posts:
             posts[path] = posts.get(path.parent, path)
     return posts
+
+
+def _only_count(labels: list[str]) -> bool:
+    """Whether labels differ only in a running number at their end, as those of steps do and bylines do not."""
+    return labels == [f"{labels[0][:-1]}{number}" for number in range(1, len(labels) + 1)]

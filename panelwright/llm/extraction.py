@@ -4,15 +4,19 @@ An article's blocks share a few root-to-leaf tag paths that carry much text and
 while menus and teasers spread little of either over many nodes. Each path's totals and per-node ratios
 are fused into a score. Scores are smoothed along the tree, so that headings, lists and short
 paragraphs borrow from the text around them, and paths near the page's best score are content.
+
+Markup only weighs in: a tag or class that suggests a sidebar lowers a score, and nothing is removed unscored.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Container, Iterable
+from itertools import dropwhile, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelwright.llm.discussions import without_discussion
+from panelwright.llm.discussions import reader_comments
 from panelwright.llm.frames import per_text, with_fields
 from panelwright.llm.html_blocks import ADVERT_NAMES, HEADINGS, Block, TagPath, read_blocks
 
@@ -36,6 +40,12 @@ TEXT_TAGS = HEADINGS | frozenset(
 # What a score keeps over one step of the tree, and how much more text counts that is marked as the article.
 DECAY = 0.4
 ARTICLE_FACTOR = 8.0
+# What a score keeps in a box that is marked as furniture, and in reader comments.
+FURNITURE_WEIGHT, COMMENT_WEIGHT = 0.1, 0.01
+# A path has much punctuated text from this many characters on, in two sentences or clauses at least.
+PROSE_CHARS = 200
+# The best score is taken to be at least that of a lone short word, so that a page of furniture has no content.
+LEAST_BEST_SCORE = 2.0
 # A cell with more text than this is part of a layout and not of a table of data.
 DATA_CELL_CHARS = 200
 
@@ -48,7 +58,8 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, max_link_shar
     A path is content if its smoothed score is ``threshold`` of the page's best, unless more than
     ``max_link_share`` of its text is links. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined by one space in page order. A page that is null, empty or
-    all furniture gives the empty text. Broken markup is read as far as it makes sense.
+    all furniture gives the empty text. Broken markup is read as far as it makes sense. A path at exactly the
+    threshold is content. Repeated rows get the same result, and an empty table gives an empty one.
     """
 
     def extract(htmls: pa.Array) -> dict:
@@ -65,13 +76,19 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5, max_link_shar
 
 
 def _content_blocks(blocks: list[Block], paths: list[TagPath], threshold: float, max_link_share: float) -> list[Block]:
-    whole_page = _by_path(blocks)
-    furniture, regions = _furniture(paths, whole_page), _regions(paths, whole_page)
-    blocks = without_discussion([block for block in blocks if block.path not in furniture], paths)
     by_path = _by_path(blocks)
-    scores = {path: score for path, own in by_path.items() if (score := _fused_score(own, max_link_share))}
-    smoothed = _smoothed(scores, regions)
-    cut = threshold * max(smoothed.values(), default=0.0)
+    scores = _scores(by_path, max_link_share)
+    steps = _step_weights(paths, by_path, scores)
+    weights = _along_paths(paths, steps)
+    if comments := reader_comments([block for block in blocks if weights[block.path] > FURNITURE_WEIGHT], paths):
+        # Comments may share their tags with the story, so they get a step of their own.
+        apart = {block.path: TagPath("", "", (), block.path) for block in comments}
+        for block in comments:
+            block.path = apart[block.path]
+        paths, steps = [*paths, *apart.values()], steps | dict.fromkeys(apart.values(), COMMENT_WEIGHT)
+        scores = _scores(_by_path(blocks), max_link_share)
+    smoothed, best = _smoothed(scores, _regions(paths, by_path, steps), steps)
+    cut = threshold * max(best, LEAST_BEST_SCORE)
 
     # A headline often has a box of its own, so it may be further away if content comes next.
     content, content_follows = [], False
@@ -90,6 +107,10 @@ def _by_path(blocks: list[Block]) -> dict[TagPath, list[Block]]:
     return by_path
 
 
+def _scores(by_path: dict[TagPath, list[Block]], max_link_share: float) -> dict[TagPath, float]:
+    return {path: score for path, own in by_path.items() if (score := _fused_score(own, max_link_share))}
+
+
 def _fused_score(blocks: list[Block], max_link_share: float) -> float:
     """The geometric mean of a path's text length and punctuation, in total and per node. Links are no text."""
     length, links = sum(len(block.text) for block in blocks), sum(block.link_chars for block in blocks)
@@ -103,29 +124,74 @@ def _fused_score(blocks: list[Block], max_link_share: float) -> float:
     return (text * (text / len(blocks)) * marks * (marks / len(blocks))) ** 0.25
 
 
-def _furniture(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> set[TagPath]:
-    """The paths through an element marked as furniture, unless it wraps the page, as a form or ``sidebar-left`` may."""
-    chars = {path: sum(block.plain_chars for block in by_path.get(path, ())) for path in paths}
-    around_title = {path for path in paths if path.tag in ("h1", "main")}
-    for path in reversed(paths[1:]):
-        chars[path.parent] += chars[path]
-        if path in around_title:
-            around_title.add(path.parent)
+def _step_weights(
+    paths: list[TagPath], by_path: dict[TagPath, list[Block]], scores: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """The steps that lower the scores below them: into marked furniture, and into a lone note within an article.
 
-    furniture, in_article = set(), set()
-    for path in paths[1:]:
-        if path.tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(path.names) or path.parent in in_article:
+    A mark yields to the text. It does not count on the way to the page's main prose, such as a page-wide form,
+    nor on a part of the article that is prose itself.
+    """
+    root, *inner = paths
+    in_article, in_story, steps = set(), set(), {}
+    for path in inner:
+        if path.tag == "article" or path.parent in in_article:
             in_article.add(path)
-        is_page_header = (path.tag == "header" or "header" in path.names) and path not in in_article
+        if path.tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(path.names) or path.parent in in_story:
+            in_story.add(path)
+        is_page_header = (path.tag == "header" or "header" in path.names) and path not in in_story
         is_named = path.tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(path.names)
-        wraps_page = path in around_title and 2 * chars[path] > chars[paths[0]] and path.tag not in ("header", "nav")
-        if path.parent in furniture or ((path.tag in FURNITURE_TAGS or is_named or is_page_header) and not wraps_page):
-            furniture.add(path)
-    return furniture
+        if path.tag in FURNITURE_TAGS or is_named or is_page_header:
+            steps[path] = FURNITURE_WEIGHT
+
+    prose = {path for path, own in by_path.items() if _is_prose(own)}
+    holds_prose = _with_ancestors(prose)
+    is_structured = _with_ancestors(path for path in by_path if path.tag in TEXT_TAGS and path.tag != "p")
+    for path in inner:
+        if path.parent in in_article and path.n_elements == 1 and path.tag in ("div", "section"):
+            is_chapter = path.tag == "section" and not path.style_class
+            if path in holds_prose or is_chapter:
+                steps.pop(path, None)
+            elif (path.style_class or path.names) and path not in is_structured and TEXT_NAMES.isdisjoint(path.names):
+                steps.setdefault(path, DECAY)
+
+    weights, headline = _along_paths(paths, steps), next((path for path in by_path if path.tag == "h1"), None)
+    candidates = [path for path in scores if path in prose or (path in in_article and path.tag not in HEADINGS)]
+    after_headline = next(filter(prose.__contains__, dropwhile(lambda path: path is not headline, scores)), None)
+
+    def claim(path: TagPath) -> float:
+        return scores[path] * weights[path] * ARTICLE_FACTOR ** ((path in in_article) + (path is after_headline) / 1.5)
+
+    main_way = _with_ancestors([max(candidates, key=claim, default=root)])
+    return {path: weight for path, weight in steps.items() if path not in main_way}
 
 
-def _regions(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> dict[TagPath, TagPath]:
-    """Each path's region: a container with the text structure in it, or an ``article`` with all that it holds."""
+def _is_prose(blocks: list[Block]) -> bool:
+    marks = (mark for block in blocks for mark in _PUNCTUATION.finditer(block.text))
+    return sum(block.plain_chars for block in blocks) >= PROSE_CHARS and len(list(islice(marks, 2))) == 2
+
+
+def _with_ancestors(paths: Iterable[TagPath]) -> set[TagPath]:
+    found = set()
+    for path in paths:
+        while path and path not in found:
+            found.add(path)
+            path = path.parent
+    return found
+
+
+def _along_paths(paths: Iterable[TagPath], steps: dict[TagPath, float]) -> dict[TagPath | None, float]:
+    """The product of the weights of all steps from the root."""
+    weights = {None: 1.0}
+    for path in paths:
+        weights[path] = weights[path.parent] * steps.get(path, 1.0)
+    return weights
+
+
+def _regions(
+    paths: list[TagPath], by_path: dict[TagPath, list[Block]], apart: Container[TagPath]
+) -> dict[TagPath, TagPath]:
+    """Each path's region: a container with its text structure, or an ``article`` with all that is not ``apart``."""
     root = paths[0]
     table_of, layout_tables = {root: None}, set()
     for path in paths[1:]:
@@ -146,30 +212,36 @@ def _regions(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> dict[
             is_plain = not path.names and (path.tag == "section" or is_paragraph)
             is_part = is_plain or not TEXT_NAMES.isdisjoint(path.names)
             continues = path.tag in TEXT_TAGS or (is_part and outer is not root)
-        region[path] = outer if continues else path
+        region[path] = outer if continues and path not in apart else path
     return region
 
 
-def _smoothed(scores: dict[TagPath, float], region: dict[TagPath, TagPath]) -> dict[TagPath, float]:
-    """Pool the scores of each region, favour those marked as the article, and let them fade from region to region."""
-    pooled = dict.fromkeys(region.values(), 0.0)
+def _smoothed(
+    scores: dict[TagPath, float], region: dict[TagPath, TagPath], steps: dict[TagPath, float]
+) -> tuple[dict[TagPath, float], float]:
+    """Pool the weighted scores of each region, favour the article, and let them fade from region to region.
+
+    Also gives the best score. Lowered regions may reach it, but do not set it or lend to their surroundings.
+    """
+    weights, pooled = _along_paths(region, steps), dict.fromkeys(region.values(), 0.0)
     for path, score in scores.items():
-        pooled[region[path]] += score
+        pooled[region[path]] += score * weights[path]
     root, *inner = pooled
+    plain = [own for own in pooled if weights[own] == 1]
 
     # A headline marks its region only if that has text to speak of, unlike a masthead with a slogan.
-    enough = max(pooled.values()) / 3
-    titled = {region[path] for path in scores if path.tag == "h1"}
+    enough = max(pooled[own] for own in plain) / 3
+    titled = {region[path] for path in scores if path.tag == "h1" and weights[path] == 1}
     marked = titled & {region[path] for path, score in scores.items() if path.tag not in HEADINGS and score > enough}
     factors = {root: 1.0}
     for own in inner:
-        marks = (own.tag in ("article", "main") or "main" in own.names) + (own in marked)
+        marks = ((own.tag in ("article", "main") or "main" in own.names) and weights[own] == 1) + (own in marked)
         factors[own] = max(factors[region[own.parent]], ARTICLE_FACTOR**marks)
         pooled[own] *= factors[own]
 
-    for own in reversed(inner):
+    for own in reversed(plain[1:]):
         outer = region[own.parent]
         pooled[outer] = max(pooled[outer], pooled[own] * (1.0 if outer in titled and outer is not root else DECAY))
     for own in inner:
-        pooled[own] = max(pooled[own], DECAY * pooled[region[own.parent]])
-    return {path: pooled[region[path]] for path in scores}
+        pooled[own] = max(pooled[own], DECAY * steps.get(own, 1.0) * pooled[region[own.parent]])
+    return {path: pooled[region[path]] for path in scores}, max(pooled[own] for own in plain)

@@ -1,10 +1,16 @@
 """The pages here, with their notices and comments, are made up for the tests."""
 
+import html
+import math
 import random
+import re
+import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright.llm.extraction import extract_main_text
+from panelwright.llm.queries import read_corpus
 from tests.llm.corpus import clashes_survive, frame, with_clashes
 
 ONE = "The river rose overnight, and by morning the lower town was under water. Nobody was hurt, the mayor said."
@@ -136,6 +142,42 @@ CASES = {
         f'<div class="sidebar">{RANT}</div></div></form>',
         f"Flood {ONE} {TWO}",
     ),
+    **{
+        f"a section called {name}": (
+            f'<article><h1>Flood</h1>{STORY * 9}<section id="{name}"><p>{ONE}</p></section></article>',
+            f"Flood {f'{ONE} {TWO} ' * 9}{ONE}",
+        )
+        for name in ("discussion", "related-work", "side-effects")
+    },
+    "much text in a box of the article that is named like furniture": (
+        f'<article>{STORY * 9}<div class="related-work">{STORY}</div><div class="related">Read on.</div></article>',
+        " ".join([ONE, TWO] * 10),
+    ),
+    **{
+        f"a body in {name} below its headline": (
+            f'<h1>Flood</h1><div class="{name}">{STORY}</div><div class="comments">{RANT}</div>',
+            f"Flood {ONE} {TWO}",
+        )
+        for name in ("entry-content share-enabled", "content-sidebar-wrap")
+    },
+    **{
+        f"a lesser headline in {box}": (f"<nav>{LINKS}</nav><{box}><h2>Flood</h2>{STORY}", f"Flood {ONE} {TWO}")
+        for box in ('div class="left-side"', "form")
+    },
+    "closing steps": (
+        f'<article>{STORY}<div class="s"><div>Step 1</div><p>{ONE}</p></div>'
+        f'<div class="s"><div>Step 2</div><p>{TWO}</p></div></article>',
+        f"{ONE} {TWO} Step 1 {ONE} Step 2 {TWO}",
+    ),
+    "a nameless notice inside the article": (
+        f'<article><h1>Flood</h1><div class="x9"><p>We store small files on your device. By going on, you agree.</p>'
+        f'</div>{STORY}<div class="y7"><pre>pump()</pre></div></article>',
+        f"Flood {ONE} {TWO} pump()",
+    ),
+    "a tiny article before a long footer": (
+        f"<article><h1>Dry</h1><p>Again.</p></article><footer>{STORY}</footer>",
+        "Dry Again.",
+    ),
     "references, inline tags and white space": (
         "<article><p>Fish &amp; <b>ch</b>ips,\n\t<a href=x>caf&eacute;</a> &#8364;5 &lt;b&gt;"
         "<br>next<!-- no --></article>",
@@ -158,7 +200,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark):
-    rows = [(None, name, html) for name, (html, _) in CASES.items()] + [(1, None, STORY)] * 2
+    rows = [(None, name, page) for name, (page, _) in CASES.items()] + [(1, None, STORY)] * 2
     return extract_main_text(with_clashes(frame(spark, "pages", rows), "text")).collect()
 
 
@@ -179,3 +221,41 @@ def test_any_tag_soup_gives_clean_text(spark):
     rows = [(at, None, "".join(random.Random(at).choices(pieces, k=at % 80))) for at in range(5000)]
     found = extract_main_text(frame(spark, "pages", rows)).collect()
     assert len(found) == len(rows) and all(row.text == " ".join(row.text.split()) for row in found)
+
+
+def test_the_threshold_decides_what_surrounds_the_article(spark, sample_dir):
+    pages = read_corpus(spark, sample_dir, "pages")
+    scrambled = pages.withColumn("html", F.regexp_replace("html", r' (class|id)="[^"]*"', ' $1="q7"'))
+    for row in [*extract_main_text(pages).collect(), *extract_main_text(scrambled).collect()]:
+        article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
+        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+    assert all(row.text.count("©") for row in extract_main_text(pages, threshold=0).collect())
+
+
+def test_scrambled_names_never_lose_the_story(spark):
+    def scrambled(page):
+        return re.sub(r'\b(class|id)="([^"]*)"', lambda found: f'{found[1]}="q{zlib.crc32(found[2].encode())}"', page)
+
+    pages = [(1, name, scrambled(page)) for name, (page, text) in CASES.items() if "Flood" in text]
+    assert [row.url for row in extract_main_text(frame(spark, "pages", pages)).collect() if ONE not in row.text] == []
+
+
+@pytest.mark.parametrize("threshold", [0.25, 0.5, 1.0])
+def test_plain_boxes_are_chosen_by_their_fused_ratios(spark, threshold):
+    def fused(paragraphs):
+        chars = sum(map(len, paragraphs))
+        return math.sqrt(chars * (1 + chars / 200 + "".join(paragraphs).count(".")) / len(paragraphs))
+
+    def any_box():
+        sizes = chance.choices(range(1, 13), k=chance.randint(1, 9))
+        return [" ".join(chance.choices(["word", "end."], k=size)) for size in sizes]
+
+    chance = random.Random(7)
+    pages = [[any_box() for _ in range(5)] for _ in range(200)]
+    rows = [
+        (at, None, "".join(f'<div class="c{place}"><p>{"<p>".join(box)}</div>' for place, box in enumerate(page)))
+        for at, page in enumerate(pages)
+    ]
+    for row in extract_main_text(frame(spark, "pages", rows), threshold=threshold).collect():
+        best = max(map(fused, pages[row.page_id]))
+        assert row.text == " ".join(" ".join(box) for box in pages[row.page_id] if fused(box) >= threshold * best)
