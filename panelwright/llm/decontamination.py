@@ -1,29 +1,22 @@
-"""Finding benchmark passages in training text with an Aho-Corasick automaton.
+"""Finding benchmark passages in training text with one Aho-Corasick automaton and one scan.
 
-Texts are normalised to words of digits, lower-case ASCII letters and non-ASCII characters. Every
-word of the benchmark gets a number and all other words share one. A document is scanned once as the
-string of those numbers, so a match is always exact and on word boundaries.
+Texts are normalised to words of digits, lower-case ASCII letters and non-ASCII characters. Every word of the
+benchmark gets a number. A document is scanned as those numbers, so a match is always exact and on word boundaries.
 """
 
-import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.errors import RequestError
-from panelwright.llm.frames import fresh_name, per_text, stored, with_fields, with_lookup, workspace
-from panelwright.llm.tokens import Tokens, split_words
-from panelwright.operators.bounds import broadcast_if_small
-from panelwright.operators.reshape import stack
-
-AUTOMATON_BYTES = 1 << 20
+from panelwright.errors import DataError, RequestError
+from panelwright.llm.automaton import NO_WORD, Automaton
+from panelwright.llm.frames import per_text, with_fields
+from panelwright.llm.tokens import Tokens, split_words, string_hashes
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDING = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -41,102 +34,71 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) ->
     the words inside any occurrence of a window; ``item_ids``, the items that occur, sorted as strings;
     and ``hit_spans``, the runs of hit words as half-open ranges of words and of the original characters.
 
-    One automaton takes about ``automaton_bytes`` of benchmark text. A larger benchmark is matched in
-    several passes, with the same result; those store only their hits, under ``doc_id`` and the text's digest.
+    The corpus is read once and never shuffled. Every task gets the automaton, which takes about five times the
+    benchmark's bytes; a benchmark of more than ``max_benchmark_bytes`` (256 MiB) is therefore an error.
+
     Null texts have no words, and repeated rows get the same findings. An item without an ``item_id`` hits
     words but is not listed, and an id that occurs in several rows is listed once. An empty benchmark hits
     nothing, and an empty table gives an empty one.
     """
-    scanned, findings = _scan(docs, benchmark, **options)
-    return with_fields(scanned, F.col(findings)).drop(findings)
+    return with_fields(docs, _findings(benchmark, **options))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, in which :func:`find_benchmark_passages` hits no word."""
-    scanned, findings = _scan(docs, benchmark, **options)
-    return scanned.where(F.col(findings).n_hit == 0).drop(findings)
-
-
-def _scan(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    fields: Sequence[str] = ("text",),
-    window: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
-) -> tuple[DataFrame, str]:
-    """The documents with their findings in a new struct column, and its name."""
-    if min(window, automaton_bytes, len(fields)) < 1:
-        raise RequestError("decontamination needs a field, and a positive window and automaton size")
+    return docs.where(_findings(benchmark, **options).n_hit == 0)
+
+
+def _findings(
+    benchmark: DataFrame, *, fields: Sequence[str] = ("text",), window: int = 10, max_benchmark_bytes: int = 256 << 20
+) -> Column:
+    if min(window, len(fields)) < 1:
+        raise RequestError("decontamination needs a field and a positive window")
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")).distinct()
-    size = F.zeroifnull(F.octet_length("text")) + F.zeroifnull(F.octet_length("item_id"))
-    passes = (items.agg(F.sum(size)).first()[0] or 0) // automaton_bytes + 1
-    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    *shares, last_share = [items.where(turn == number) for number in range(passes)]
-    findings, earlier = fresh_name(docs), _no_findings()
-    if shares:
-        hits = broadcast_if_small(_hits(docs, shares, window))
-        docs, earlier = with_lookup(docs, hits, _row_keys(), lambda found: {findings: found}), F.col(findings)
-    return docs.withColumn(findings, _findings(last_share, window, earlier)), findings
-
-
-def _hits(docs: DataFrame, shares: Sequence[DataFrame], window: int) -> DataFrame:
-    """The items and spans of the documents that any of the shares hits, from one reading of the corpus per share."""
-    keys = _row_keys()
-    texts = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
-    lists = ("item_ids", "hit_spans")
-    with workspace(docs.sparkSession) as keep:
-        scans = (with_fields(texts, _findings(share, window, _no_findings())) for share in shares)
-        hits = stack(keep(scan.where("n_hit > 0").select(*keys, *lists).distinct()) for scan in scans)
-        return stored(hits.groupBy(*keys).agg(*[F.flatten(F.collect_list(name)).alias(name) for name in lists]))
-
-
-def _row_keys() -> dict[str, Column]:
-    """The id spreads the copies of one text over the tasks of a join."""
-    return {"doc_id": F.col("doc_id"), "digest": F.sha2("text", 256)}
-
-
-def _no_findings() -> Column:
-    return F.lit(None).cast(f"struct<{_FINDINGS}>")
-
-
-def _findings(items: DataFrame, window: int, earlier: Column) -> Column:
-    """Match ``text`` against the items, on top of what earlier passes found."""
-    matcher = items.sparkSession.sparkContext.broadcast(_build_matcher(items.toArrow(), window))
-
-    def scan(texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array) -> dict:
-        automaton, vocabulary, widths, owners = matcher.value
-        words, own_vocabulary = _normalised_words(texts)
-        numbers = pc.index_in(own_vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy()[words.values]
-        spellings = _spelled(Tokens(numbers, words.counts), len(vocabulary))
-        rows = zip(texts, spellings, earlier_items.to_pylist(), earlier_spans.to_pylist())
-        found = {"n_words": words.counts, "n_hit": [], "item_ids": [], "hit_spans": []}
-        for text, spelling, item_ids, spans in rows:
-            matches = list(automaton.iter(spelling)) if widths else []
-            ranges = [(last // 2 + 1 - widths[pattern], last // 2 + 1) for last, pattern in matches]
-            runs = _merged([*ranges, *((span["start_word"], span["end_word"]) for span in spans or ())])
-            patterns = {pattern for _, pattern in matches}
-            found["n_hit"].append(sum(end - start for start, end in runs))
-            found["item_ids"].append(sorted(set(item_ids or ()).union(*(owners[pattern] for pattern in patterns))))
-            found["hit_spans"].append(_located(runs, text.as_py()) if runs else [])
-        return found
-
-    return per_text(scan, _FINDINGS)("text", earlier.item_ids, earlier.hit_spans)
-
-
-def _build_matcher(items: pa.Table, window: int) -> tuple[ahocorasick.Automaton, pa.Array, list[int], list[tuple]]:
-    """The automaton, the numbered words, and for each pattern its number of words and the items that have it."""
+    (size,) = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()
+    if size > max_benchmark_bytes:
+        raise DataError(f"the benchmark has {size} bytes; raise max_benchmark_bytes if tasks have the memory for it")
+    shared = items.sparkSession.sparkContext.broadcast(_matcher(items.toArrow(), window))
+
+    def scan(texts: pa.Array) -> dict:
+        parts, vocabulary, hashes, item_ids = shared.value
+        automaton = Automaton.from_parts(parts)
+        words, distinct = _normalised_words(texts)
+        numbered = Tokens(_numbers(distinct, vocabulary, hashes)[words.values], words.counts).padded([], [NO_WORD])
+        ranges, found = [[] for _ in texts], [set() for _ in texts]
+        firsts = numbered.starts
+        for width, starts, patterns in automaton.scan(numbered.values):
+            edges = np.append(np.searchsorted(starts, firsts), len(starts))
+            for owner in np.flatnonzero(np.diff(edges)):
+                own = slice(edges[owner], edges[owner + 1])
+                ranges[owner] += [(start, start + width) for start in (starts[own] - firsts[owner]).tolist()]
+                found[owner].update(item_ids.take(automaton.items_with(width, patterns[own])).drop_null().to_pylist())
+        runs = list(map(_merged, ranges))
+        return {
+            "n_words": words.counts,
+            "n_hit": [sum(end - start for start, end in own) for own in runs],
+            "item_ids": list(map(sorted, found)),
+            "hit_spans": [_located(own, text.as_py()) if own else [] for own, text in zip(runs, texts)],
+        }
+
+    return per_text(scan, _FINDINGS)("text")
+
+
+def _matcher(items: pa.Table, window: int) -> tuple[dict, pa.Array, np.ndarray, pa.Array]:
+    """The automaton's arrays, the words numbered in the order of their hashes, those hashes, and the items' ids."""
     words, vocabulary = _normalised_words(items["text"].combine_chunks())
-    owners = defaultdict(set)
-    for item_id, spelling in zip(items["item_id"].to_pylist(), _spelled(words, len(vocabulary))):
-        for start in range(0, max(len(spelling) - 2 * window + 1, min(len(spelling), 1)), 2):
-            owners[spelling[start : start + 2 * window]].add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(owners):
-        automaton.add_word(pattern, number)
-    automaton.make_automaton()
-    widths = [len(pattern) // 2 for pattern in owners]
-    return automaton, vocabulary, widths, [tuple(ids - {None}) for ids in owners.values()]
+    hashes = string_hashes(vocabulary)
+    order = np.argsort(hashes)
+    automaton = Automaton(Tokens(np.argsort(order).astype(np.int32)[words.values], words.counts), window)
+    return vars(automaton), vocabulary.take(order), hashes[order], items["item_id"].combine_chunks()
+
+
+def _numbers(words: pa.Array, vocabulary: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Each word's number, found by its hash and confirmed by its letters."""
+    if not len(vocabulary):
+        return np.full(len(words), NO_WORD)
+    numbers = np.searchsorted(hashes, string_hashes(words)).clip(max=len(hashes) - 1)
+    return np.where(pc.equal(vocabulary.take(numbers), words).to_numpy(zero_copy_only=False), numbers, NO_WORD)
 
 
 def _normalised_words(texts: pa.Array) -> tuple[Tokens, pa.Array]:
@@ -144,17 +106,6 @@ def _normalised_words(texts: pa.Array) -> tuple[Tokens, pa.Array]:
     return split_words(pa.array(folded, pa.binary()).view(pa.string()))
 
 
-def _spelled(words: Tokens, highest: int) -> list[str]:
-    """Each text with an odd and an even letter for every word's number.
-
-    The automaton tries a node's branches one by one, so two small alphabets are much faster than a large one.
-    """
-    high, low = np.divmod(words.values, math.isqrt(highest) + 1)
-    whole = np.column_stack([2 * low + 1, 2 * high + 2]).astype("<u4").tobytes().decode("utf-32-le")
-    ends = (2 * np.cumsum(words.counts)).tolist()
-    return [whole[start:end] for start, end in zip([0, *ends], ends)]
-
-
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     runs = []
     for start, end in sorted(ranges):

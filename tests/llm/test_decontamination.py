@@ -1,9 +1,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from panelwright.errors import DataError
+from panelwright.llm.automaton import NO_WORD, Automaton
 from panelwright.llm.decontamination import drop_contaminated, find_benchmark_passages
+from panelwright.llm.tokens import Tokens
 from tests.llm.corpus import clashes_survive, document, document_counts, frame, odd_documents, prose, with_clashes
 
 
@@ -24,8 +30,7 @@ def compared_window_by_window(text, items, window):
     return len(words), len(hit), sorted(map(str, item_ids - {None}))
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 120])
-def test_hits_equal_comparing_every_window_in_one_pass_or_several(spark, automaton_bytes):
+def test_hits_equal_comparing_every_window(spark):
     chance = random.Random(3)
 
     def text(n_words):
@@ -38,7 +43,7 @@ def test_hits_equal_comparing_every_window_in_one_pass_or_several(spark, automat
     rows += [row for row in odd_documents() if row[0] != 9005] + [document(2, "needles " * 20_000 + "needle")]
     docs = with_clashes(frame(spark, "documents", rows), "n_hit")
     benchmark = frame(spark, "benchmark", items)
-    found = find_benchmark_passages(docs, benchmark, window=4, automaton_bytes=automaton_bytes).collect()
+    found = find_benchmark_passages(docs, benchmark, window=4).collect()
     assert document_counts(found) == document_counts(rows) and clashes_survive(found)
     assert [(row.n_words, row.n_hit, row.item_ids) for row in found] == [
         compared_window_by_window(row.text, items, 4) for row in found
@@ -64,12 +69,41 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert drop_contaminated(docs, frame(spark, "benchmark")).count() == 3
 
 
-def test_several_passes_store_no_text(spark, tmp_path):
-    items = [(at, prose(at, 12)) for at in range(4)]
-    rows = [document(at, f"{prose(at + 100)} {prose(at, 12)}") for at in range(10)]
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=5), st.integers(1, 6), st.randoms())
+@settings(deadline=None, database=None, max_examples=300)
+def test_the_automaton_finds_every_occurrence_and_its_items(items, window, chance):
+    known = [word for item in items for word in item]
+    text = chance.choices([*known, NO_WORD], k=chance.randint(0, 150))
+    automaton = Automaton(Tokens(np.array(known, np.int32), np.array(list(map(len, items)), np.int64)), window)
+    found = {
+        (start, width, item)
+        for width, starts, patterns in automaton.scan(np.array(text, np.int64))
+        for start, pattern in zip(starts, patterns)
+        for item in automaton.items_with(width, np.array([pattern]))
+    }
+    assert found == {
+        (start, width, number)
+        for number, item in enumerate(items)
+        if (width := min(window, len(item)))
+        for at in range(len(item) - width + 1)
+        for start in range(len(text))
+        if text[start : start + width] == item[at : at + width]
+    }
+
+
+def test_the_automaton_takes_thirty_bytes_a_word():
+    words = np.random.default_rng(0).zipf(1.3, 600_000) % 50_000
+    assert Automaton(Tokens(words, np.full(10_000, 60)), 10).nbytes < 30 * len(words)
+
+
+def test_a_benchmark_of_megabytes_costs_one_scan_without_a_shuffle(spark, tmp_path, capsys):
+    benchmark = frame(spark, "benchmark", [(at, prose(at, 60)) for at in range(10_000)])
+    rows = [document(at, f"{prose(at, 9, 'bb')} {prose(at, 12)}") for at in range(9995, 10_005)]
     frame(spark, "documents", rows).write.parquet(str(tmp_path / "documents"))
-    docs = spark.read.parquet(str(tmp_path / "documents"))
-    kept = drop_contaminated(docs, frame(spark, "benchmark", items), automaton_bytes=200)
-    assert document_counts(kept.collect()) == document_counts(rows[4:])
-    written = set(kept.inputFiles()) - set(docs.inputFiles())
-    assert written and "text" not in spark.read.parquet(*written).columns
+    kept = drop_contaminated(spark.read.parquet(str(tmp_path / "documents")), benchmark)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    assert document_counts(kept.collect()) == document_counts(rows[5:])
+    with pytest.raises(DataError, match="max_benchmark_bytes"):
+        drop_contaminated(kept, benchmark, max_benchmark_bytes=1 << 20)
