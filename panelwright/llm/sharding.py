@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DatetimeType, StringType
 
 from panelwright.errors import RequestError
+from panelwright.functions.numbers import sum_where
 from panelwright.llm.frames import Keep, fresh_name, stored, with_lookup, workspace
 from panelwright.llm.skew import look_up
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.ordering import running_totals
 
+# Units above this part of a shard are placed first, and the others fill up.
+HEAVY_SHARE = 0.02
+
 
 def stored_size(text: Column) -> Column:
     """A text's bytes in UTF-8 and one for its terminator; 1 for null."""
@@ -28,23 +32,25 @@ def assign_shards(
     dimensions: Sequence[Column | str],
     *,
     target_bytes: int = 256 << 20,
+    min_shards: int = 1,
     shards: int | None = None,
     size: Column | None = None,
     group: Column | None = None,
-    max_group_share: float = 0.1,
+    tolerance: float = 0.15,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` in there: gapless from 0, in the order of ``doc_id``.
 
-    There are as many shards as ``target_bytes`` requires, unless ``shards`` fixes their number. ``size``
+    There are as many shards as ``target_bytes`` and ``min_shards`` require, unless ``shards`` fixes that. ``size``
     gives a row's bytes, by default the :func:`stored_size` of ``text``, and counts as 1 at least.
     ``dimensions`` are numbers, times or strings; a width is the range in a node relative to the range in
     all data, and the first dimension wins a tie. A string is placed by its rank among the distinct ones.
 
-    Rows with an equal ``group`` share a shard, unless they are more than ``max_group_share`` of one and
-    a median falls among them; that keeps sizes even. Each cut misses its median by at most half a
-    row or group. Nulls sort first; a null string has a rank, and other nulls add no width. Equal coordinates
-    are split by a hash, and repeated rows get a slot each. With few rows some shards stay empty. An empty
-    table gives an empty one.
+    Rows with an equal ``group`` move as one, and their lighter neighbours make up the difference to the median.
+    Groups are cut only if a shard would otherwise exceed the mean by more than ``tolerance``, and then only large
+    ones that a median falls in.
+
+    Nulls sort first; a null string has a rank, and other nulls add no width. Equal coordinates are split by a hash,
+    and repeated rows get a slot each. With few rows some shards stay empty. An empty table gives an empty one.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise RequestError("sharding needs a dimension, and a positive target size or number of shards")
@@ -59,22 +65,21 @@ def assign_shards(
         rows = keep(_as_points(keep(narrow), axes, keep))
         summary = rows.agg(F.zeroifnull(F.sum("size")), F.count("*"), *_widths(len(axes)))
         total, n_rows, *full_widths = summary.first()
-        shards = shards or max(-(-total // target_bytes), 1)
+        shards = shards or max(-(-total // target_bytes), min_shards, 1)
 
         first = F.min(F.struct("doc_id", "point"))
         facts = F.sum("size").alias("size"), first.doc_id.alias("doc_id"), first.point.alias("point")
-        groups = keep(rows.groupBy("group").agg(*facts))
-        is_large = F.col("size") > max_group_share * total / shards
-        large = broadcast_if_small(keep(groups.where(is_large).select("group", "point")))
-        # A group moves as one unit. The rows of a large one are a unit each, side by side at the group's point.
-        rows = rows.drop("point").join(large, "group", "left").withColumn("piece", F.expr("nvl2(point, row, -1)"))
-        whole = groups.where(~is_large).withColumn("piece", F.lit(-1))
-        units = whole.unionByName(rows.where("piece >= 0").drop("row"))
-        units = keep(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
-        for depth in range((shards - 1).bit_length()):
-            units = keep(_split(units, full_widths, 1 << depth, keep))
-
-        placed = keep(rows.join(units.drop("doc_id"), ["group", "piece"]).select("row", "doc_id", "shard"))
+        groups = keep(rows.groupBy("group").agg(*facts, F.count("*").alias("n_rows")))
+        mean = total / shards
+        # First only groups that cannot fit any shard may be cut, and then, if need be, all that can upset one.
+        oversized, upsetting = (
+            groups.where((F.col("n_rows") > 1) & (F.col("size") > share * mean)) for share in (1 + tolerance, tolerance)
+        )
+        placed = _leaves(rows, groups, oversized, full_widths, shards, mean, keep)
+        if upsetting.count() > oversized.count():
+            (largest,) = placed.groupBy("shard").agg(F.sum("size").alias("size")).agg(F.max("size")).first()
+            if largest > (1 + tolerance) * mean:
+                placed = _leaves(rows, groups, upsetting, full_widths, shards, mean, keep)
         numbered = running_totals(placed, ["doc_id", "row"], {"place": 1}, per=["shard"])
         slots = stored(numbered.select("row", "shard", (F.col("place") - 1).alias("slot")))
     return with_lookup(docs, broadcast_if_small(slots, n_rows), {"row": F.col(row)}).drop(row)
@@ -85,6 +90,27 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _leaves(
+    rows: DataFrame,
+    groups: DataFrame,
+    divisible: DataFrame,
+    full_widths: Sequence[float],
+    shards: int,
+    mean_bytes: float,
+    keep: Keep,
+) -> DataFrame:
+    """Each row's shard. A group is one unit, but a ``divisible`` one is a unit per row, all at the group's point."""
+    divisible = broadcast_if_small(keep(divisible.select("group", "point")))
+    rows = rows.drop("point").join(divisible, "group", "left").withColumn("piece", F.expr("nvl2(point, row, -1)"))
+    whole = groups.drop("n_rows").join(divisible, "group", "left_anti").withColumn("piece", F.lit(-1))
+    units = whole.unionByName(rows.where("piece >= 0").drop("row"))
+    root = {"shard": F.lit(0), "leaves": F.lit(shards), "is_light": F.col("size") <= HEAVY_SHARE * mean_bytes}
+    units = keep(units.withColumns(root))
+    for depth in range((shards - 1).bit_length()):
+        units = keep(_split(units, full_widths, 1 << depth, keep))
+    return keep(rows.join(units.drop("doc_id", "size"), ["group", "piece"]).select("row", "doc_id", "size", "shard"))
+
+
 def _as_points(rows: DataFrame, axes: Sequence[str], keep: Keep) -> DataFrame:
     """Replace the columns ``axes`` by a ``point`` of numbers that are in the same order as their values."""
     if strings := [axis for axis in axes if isinstance(rows.schema[axis].dataType, StringType)]:
@@ -112,12 +138,17 @@ def _split(units: DataFrame, full_widths: Sequence[float], n_nodes: int, keep: K
     relative = F.array(*[width / (full or 1.0) for width, full in zip(_widths(len(full_widths)), full_widths)])
     axes = keep(units.groupBy("shard").agg(F.array_position(relative, F.array_max(relative)).cast("int").alias("axis")))
     along = units.join(broadcast_if_small(axes, n_nodes), "shard").selectExpr("*", "element_at(point, axis) AS at")
-    summed = running_totals(along, ["at", "group", "doc_id", "piece"], {"bytes": "size"}, per=["shard"])
-
-    low_leaves = F.shiftright("leaves", 1)
-    is_low = (F.col("bytes") - F.col("size") / 2) / F.col("bytes_total") < low_leaves / F.col("leaves")
+    sums = {"bytes": "size", "light_bytes": F.expr("if(is_light, size, 0)")}
+    summed = keep(running_totals(along, ["at", "group", "doc_id", "piece"], sums, per=["shard"]))
+
+    # A heavy unit goes to the side of the median that its middle is on. Light ones take what room is left below it.
+    low_leaves, half = F.shiftright("leaves", 1), F.col("size") / 2
+    median = F.col("bytes_total") * (low_leaves / F.col("leaves"))
+    is_heavy_and_low = ~F.col("is_light") & (F.col("bytes") - half < median)
+    rooms = summed.groupBy("shard").agg((F.max(median) - sum_where(is_heavy_and_low, "size")).alias("room"))
+    is_low = is_heavy_and_low | (F.col("is_light") & (F.col("light_bytes") - half < F.col("room")))
     children = {
         "shard": F.when(is_low, F.col("shard")).otherwise(F.col("shard") + low_leaves),
         "leaves": F.when(is_low, low_leaves).otherwise(F.col("leaves") - low_leaves),
     }
-    return summed.withColumns(children).select(*units.columns)
+    return summed.join(broadcast_if_small(rooms, n_nodes), "shard").withColumns(children).select(*units.columns)
