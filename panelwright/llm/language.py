@@ -6,6 +6,7 @@ all languages that contain it. A text's language is the one whose bit is set mos
 off the hits that its filter would give by chance.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,13 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
+from panelwright.llm.copies import originals
 from panelwright.llm.frames import per_text, with_fields, workspace
 from panelwright.llm.tokens import Tokens, characters, scrambled, slices
 from panelwright.operators.bounds import broadcast_if_small, collect_bounded
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 PROBES = 3
+# Below this share of a text's n-grams, hits cannot be told from false positives.
+MIN_SHARE = 0.02
 
 _SPACE = ord(" ")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -33,6 +38,7 @@ class LanguageFilters:
     """``masks[b, slot]`` holds one bit for each of the languages ``8b`` to ``8b + 7``, the most seen first.
 
     ``retained_shares`` has, per language, the share of its training text's n-grams that its filter holds.
+    ``held_out_shares`` is the same with each occurrence left out in turn, and so what unseen text can expect.
     """
 
     languages: tuple[str, ...]
@@ -40,6 +46,7 @@ class LanguageFilters:
     masks: np.ndarray
     false_positive_rates: np.ndarray
     retained_shares: np.ndarray
+    held_out_shares: np.ndarray
 
 
 def train_language_filters(
@@ -49,22 +56,27 @@ def train_language_filters(
     min_rate: float = 4e-6,
     min_relative_rate: float = 0.25,
     slot_bits: int = 21,
+    max_languages: int = 512,
 ) -> LanguageFilters:
     """Count the n-grams of every ``text`` that has a ``lang``, and build the filters.
 
     An n-gram is typical of a language if it makes up ``min_rate`` of its n-grams, and is at least
     ``min_relative_rate`` times as frequent there as in any other; that keeps quoted foreign text out.
     A filter thus holds ``1 / min_rate`` n-grams at most, in ``2 ** slot_bits`` bits, however large the
-    corpus. Rows without a language or a letter teach nothing, and repeated rows count each time.
+    corpus. All filters go to every task, so more than ``max_languages`` is an error.
+
+    Rows without a language or a letter teach nothing, and an empty table gives no language. Repeated rows
+    and each class of exact or near copies count once, so they cannot push other texts' n-grams out.
     """
     if not orders or min(orders) < 1 or not 6 <= slot_bits <= 26:
         raise RequestError("n-gram orders must be positive, and slot_bits between 6 and 26")
     spark, orders, slots = docs.sparkSession, tuple(orders), 1 << slot_bits
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), "text")
     with workspace(spark) as keep:
-        partial = labelled.mapInArrow(lambda batches: _count_ngrams(batches, orders), "lang string, gram long, n long")
+        texts = originals(labelled, keep)
+        partial = texts.mapInArrow(lambda batches: _count_ngrams(batches, orders), "lang string, gram long, n long")
         counts = keep(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        totals = collect_bounded(counts.groupBy("lang").agg(F.sum("n").alias("total")), MAX_LANGUAGES, "languages")
+        totals = collect_bounded(counts.groupBy("lang").agg(F.sum("n").alias("total")), max_languages, "languages")
         totals.sort(key=lambda row: (-row.total, row.lang))
         bits = [(bit, *row) for bit, row in enumerate(totals)]
         numbered = spark.createDataFrame(bits, "bit int, lang string, total long")
@@ -75,9 +87,9 @@ def train_language_filters(
             .where(F.col("rate") >= min_rate)
             .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= min_relative_rate * F.col("top_rate"))
-            .select("bit", "gram", "n")
+            .select("bit", "gram", "n", F.when(F.col("n") - 1 >= min_rate * F.col("total"), F.col("n")).alias("safe"))
         )
-        retained = dict(collect_bounded(typical.groupBy("bit").agg(F.sum("n")), MAX_LANGUAGES, "languages"))
+        retained = typical.groupBy("bit").agg(F.sum("n"), F.zeroifnull(F.sum("safe"))).collect()
         filled = (
             typical.select("bit", F.explode(F.array(*probes)).alias("slot"))
             .groupBy("bit", F.expr("int(slot DIV 64) AS word"))
@@ -93,15 +105,18 @@ def train_language_filters(
         is_set = np.unpackbits(plane.view(np.uint8), bitorder="little")
         masks[bit // 8] |= is_set << (bit % 8)
         fill[bit] = is_set.mean()
-    retained_shares = np.array([retained.get(bit, 0) / row.total for bit, row in enumerate(totals)])
-    return LanguageFilters(tuple(row.lang for row in totals), orders, masks, fill**PROBES, retained_shares)
+    shares = np.zeros((2, len(totals)))
+    for bit, *occurrences in retained:
+        shares[:, bit] = np.array(occurrences) / totals[bit].total
+    return LanguageFilters(tuple(row.lang for row in totals), orders, masks, fill**PROBES, *shares)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the estimated share of the whole ``text``'s n-grams typical of that language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
-    learned. Ties go to the language with the most training text.
+    learned. Ties go to the language with the most training text, and then to the first by name. Repeated rows
+    get the same result, and an empty table gives an empty one.
     """
     return with_fields(docs, _predictor(docs, filters)("text"))
 
@@ -111,10 +126,13 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text scores ``min_score`` in one of ``languages``, by default in any learned one.
 
-    Scores are ranked and compared relative to each language's retained share, which is what its own training
-    text scores. In a script with a large alphabet that share falls as the corpus grows and rare n-grams are
-    pruned, so a threshold on the plain score would drop clean texts.
+    ``min_score`` is a fraction of the language's held-out share, and reaching it exactly is enough. In a script
+    with a large alphabet most n-grams are rare, so a threshold on the plain score would drop clean texts.
+    Texts without a letter go. If no language was learned nothing can be judged: all rows stay, with a warning.
     """
+    if not filters.languages:
+        log.warning("no language was learned, because no text has a label; all documents are kept")
+        return docs
     wanted = list(filters.languages if languages is None else languages)
     prediction = F.array(_predictor(docs, filters, relative=True)("text"))
     return docs.where(F.exists(prediction, lambda found: found.lang_pred.isin(wanted) & (found.score >= min_score)))
@@ -124,15 +142,18 @@ def _predictor(docs: DataFrame, filters: LanguageFilters, *, relative: bool = Fa
     shared_masks = docs.sparkSession.sparkContext.broadcast(filters.masks)
     names = np.array([*filters.languages, UNDETERMINED], object)
     orders, chance = filters.orders, filters.false_positive_rates
-    full_score = np.maximum(filters.retained_shares, 1e-9) if relative else 1.0
+    # Relative scores are ranked against what a language's own training text scores, and then put on the held-out scale.
+    full_score, expected = np.ones((2, len(names)))
+    if relative:
+        full_score[:-1], expected[:-1] = np.maximum([filters.retained_shares, filters.held_out_shares], MIN_SHARE)
 
     def predict(texts: pa.Array) -> dict:
         letters = _letters(texts)
         hits, n_grams = _popcounts(letters, orders, shared_masks.value)
         shares = (hits[:, : len(chance)] / np.maximum(n_grams, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
-        shares = np.column_stack([shares.clip(0, 1) / full_score, np.zeros(len(texts))])
-        best = np.where(letters.counts > 0, shares.argmax(axis=1), -1)
-        return {"lang_pred": names[best], "score": shares.max(axis=1)}
+        shares = np.column_stack([shares.clip(0, 1), np.zeros(len(texts))])
+        best = np.where(letters.counts > 0, (shares / full_score).argmax(axis=1), -1)
+        return {"lang_pred": names[best], "score": shares[np.arange(len(texts)), best] / expected[best]}
 
     return per_text(predict, "lang_pred string, score double")
 

@@ -13,7 +13,7 @@ SLICE_BYTES = 1 << 20
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # The multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
 class Tokens(NamedTuple):
@@ -58,7 +58,7 @@ class Tokens(NamedTuple):
 
     def ngrams(self, width: int) -> "Tokens":
         """A 64-bit hash of every run of ``width`` tokens."""
-        hashes = self.values * _GOLDEN
+        hashes = self.values * GOLDEN
         for shift in range(1, width):
             hashes ^= hashes >> np.uint64(29)
             hashes[:-shift] += self.values[shift:]
@@ -81,7 +81,7 @@ class Tokens(NamedTuple):
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of 64-bit values under which every output bit depends on every input bit."""
-    mixed = values.astype(np.uint64) + _GOLDEN
+    mixed = values.astype(np.uint64) + GOLDEN
     mixed = (mixed ^ (mixed >> np.uint64(30))) * _MIX_1
     mixed = (mixed ^ (mixed >> np.uint64(27))) * _MIX_2
     return mixed ^ (mixed >> np.uint64(31))

@@ -1,10 +1,14 @@
 import random
+import zlib
 from collections import Counter
 from itertools import accumulate
+from statistics import fmean
 
 import pytest
 
+from panelwright.errors import DataError
 from panelwright.llm.language import identify_language, keep_identified, train_language_filters
+from panelwright.llm.queries import document_languages
 from tests.llm.corpus import (
     SYLLABLES,
     clashes_survive,
@@ -14,7 +18,9 @@ from tests.llm.corpus import (
     odd_documents,
     prose,
     with_clashes,
+    write_corpus,
 )
+from tests.tables import by_key
 
 TRAINING = [document(at, prose(at, lang=lang), lang) for at, lang in enumerate(list(SYLLABLES) * 30)]
 UNKNOWN_SCRIPT = " ".join("".join(random.Random(at).choices("αβγδεζηθικλμνξοπρστυφχψω", k=8)) for at in range(2000))
@@ -106,3 +112,52 @@ def test_the_retained_share_counts_occurrences_of_typical_ngrams(spark):
 def test_filters_that_retained_nothing_keep_nothing(spark):
     docs = frame(spark, "documents", TRAINING)
     assert keep_identified(docs, train_language_filters(docs, min_rate=1)).count() == 0
+
+
+@pytest.mark.parametrize("n_changes", [0, 3])
+def test_clean_texts_stay_beside_three_times_as_many_copies(spark, n_changes):
+    def changed(text, seed):
+        letters, chance = list(text), random.Random(seed)
+        for place in chance.sample(range(len(text)), n_changes):
+            letters[place] = chr(0x4E00 + chance.randrange(3500))
+        return "".join(letters)
+
+    texts = ideographic_texts(2000)
+    texts += [changed(texts[0], seed) for seed in range(6000)]
+    docs = frame(spark, "documents", [document(at, text, "dd") for at, text in enumerate(texts)])
+    assert keep_identified(docs, train_language_filters(docs)).where("doc_id < 2000").count() == 2000
+
+
+def test_a_corpus_without_labels_stays_whole_with_a_warning(spark, caplog):
+    docs = frame(spark, "documents", [document(at, prose(at), lang=None) for at in range(5)])
+    assert keep_identified(docs, train_language_filters(docs)).count() == 5 and "no language" in caplog.text
+
+
+def test_ties_go_to_the_language_with_more_text_and_then_by_name(spark):
+    rows = [document(1, "abc", "y"), document(2, "abc", "x"), document(3, "def", "a"), document(4, "def def", "b")]
+    docs = frame(spark, "documents", [*rows, *[rows[0]] * 9])
+    found = identify_language(docs, train_language_filters(docs, orders=[2])).where("doc_id IN (2, 3)").collect()
+    assert sorted((row.text, row.lang_pred) for row in found) == [("abc", "x"), ("def", "b")]
+    with pytest.raises(DataError, match="more than 3 languages"):
+        train_language_filters(docs, max_languages=3)
+
+
+def test_the_query_equals_plain_sets_of_ngrams(spark, tmp_path):
+    def grams(text):
+        return [*ngrams(text, 2), *ngrams(text, 4)]
+
+    mixed = [document(100 + at, f"{prose(at, 3 + at, 'aa')} {prose(at, 9, 'bb')}", None) for at in range(20)]
+    held_out = {row[0] for row in TRAINING + mixed if zlib.crc32(str(row[0]).encode()) % 3 == 1}
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for doc_id, text, lang, *_ in TRAINING:
+        counts[lang].update([] if doc_id in held_out else grams(text))
+    rates = {lang: Counter({gram: n / own.total() for gram, n in own.items()}) for lang, own in counts.items()}
+    typical = {
+        lang: {gram for gram, rate in own.items() if 4 * rate >= max(other[gram] for other in rates.values())}
+        for lang, own in rates.items()
+    }
+    found = by_key(document_languages(spark, write_corpus(tmp_path, documents=TRAINING + mixed)), "doc_id")
+    for doc_id, text, *_ in TRAINING + mixed:
+        score, lang = max((fmean(gram in own for gram in grams(text)), lang) for lang, own in typical.items())
+        assert found[doc_id][1:] == (doc_id in held_out, lang, pytest.approx(score, abs=1e-6))
+    assert {found[row[0]].lang_pred for row in mixed} == {"aa", "bb"}
