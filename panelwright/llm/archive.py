@@ -66,6 +66,7 @@ def archive_pages(
     the page with the smallest id is a response and the others, repeats of its own row included, revisit it;
     null ids come last. The extension fields ``Page-ID`` and ``Refers-To-Page-ID`` hold the ids. A null id or
     url leaves its field out. ``fetched_at`` is the time of capture; the start of 1970 stands for unknown.
+    An empty table gives an archive without records.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digest = F.sha2(payload, 256).alias("digest")

@@ -77,7 +77,8 @@ def grade_documents(docs: DataFrame, model: GradeModel, pass_grade: float, min_p
     """Add ``expected_grade``, ``pass_probability`` (of ``pass_grade`` or better) and ``kept``.
 
     A null text is graded like an empty one. A model that saw one grade gives it to everything. One that
-    saw no rating has no opinion: both figures are null and every document is kept.
+    saw no rating has no opinion: both figures are null and every document is kept. So is one at exactly
+    ``min_probability``. Repeated rows get the same result, and an empty table gives an empty one.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     grades, thresholds, feature_bits = model.grades, model.thresholds, len(model.weights).bit_length() - 1

@@ -21,6 +21,7 @@ def apply_base_rules(docs: DataFrame, *, min_words: int = 50, max_repeat_percent
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words
     inside any three-word window that occurs twice. A null text is empty: it counts 0 and fails.
+    Repeated rows get the same result, and an empty table gives an empty one.
     """
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     counted = with_fields(docs, per_text(_count, _COUNTS)("text"))

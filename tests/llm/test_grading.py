@@ -1,4 +1,8 @@
+import math
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelwright.llm import grading
@@ -69,3 +73,17 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(training,
 def test_too_few_grades_to_learn_from(spark, ratings, expected):
     docs = frame(spark, "documents", [document(1, prose(1))])
     assert grade_documents(docs, fit_grades(docs, frame(spark, RATINGS, ratings)), 2).first()[5:] == expected
+
+
+def test_grades_equal_the_cumulative_logit_in_plain_python_and_a_tie_is_kept(spark, model):
+    rows, _ = rated(900, 12)
+    for row in grade_documents(frame(spark, "documents", rows), model, 3).collect():
+        slots, values = grading._features(pa.array([row.text]), 20)
+        score = sum(float(model.weights[slot]) * float(value) for slot, value in zip(slots.values, values))
+        at_least = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds), 0]
+        expected = sum(grade * (upper - lower) for grade, (upper, lower) in zip(model.grades, pairwise(at_least)))
+        passing = at_least[list(model.grades).index(3)]
+        assert row[-3:] == (pytest.approx(expected, abs=1e-5), pytest.approx(passing, abs=1e-5), passing >= 0.5)
+
+    undecided = grading.GradeModel(np.array([0.0, 1.0]), np.zeros(1), np.zeros(256, np.float32))
+    assert grade_documents(frame(spark, "documents", rows[:1]), undecided, 1).first()[-2:] == (0.5, True)
