@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.llm.decontamination import drop_contaminated
-from panelwright.llm.frames import stored
+from panelwright.llm.frames import temporary_tables, write_table
 from panelwright.llm.language import keep_identified, train_language_filters
 from panelwright.llm.mixing import mix_sources
 from panelwright.llm.near_duplicates import drop_near_duplicates
 from panelwright.llm.queries import SHARDS, SOURCE_WEIGHTS, read_corpus, shard_dimensions
 from panelwright.llm.sharding import assign_shards, stored_size
+from panelwright.sources.storage import OwnFolder, shared_folder
+
+SHARD_BYTES = 256 << 20
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are in none of them, null and empty ones included."""
+    """Drop the texts that are in no labelled language, null and empty ones too. Without any label, all stay."""
     return keep_identified(docs, train_language_filters(docs))
 
 
@@ -39,7 +42,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every row's ``shard``, of near equal bytes, and its ``slot``, in place of any columns of those names."""
-    return assign_shards(docs, shard_dimensions(stored_size(F.col("text"))), shards=SHARDS)
+    dimensions = shard_dimensions(stored_size(F.col("text")))
+    return assign_shards(docs, dimensions, target_bytes=SHARD_BYTES, min_shards=SHARDS)
 
 
 STAGES = [
@@ -52,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read again.
+
+    Once it is written, the stage's input and working tables are removed, so one table of texts is left in the end.
+    """
+    docs, previous = read_corpus(spark, sf_dir, "documents"), None
+    results = OwnFolder.inside(shared_folder(spark) / "panelwright", "pipeline-")
+    for name, stage in STAGES:
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, sf_dir), results / name)
+        if previous:
+            results.remove(results / previous)
+        previous = name
     return docs

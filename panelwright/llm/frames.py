@@ -4,6 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ Keep = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setting_lock = threading.Lock()
 _running_writes: Counter[SparkSession] = Counter()
+_temporary_keep: ContextVar[Keep | None] = ContextVar("temporary_keep", default=None)
 
 
 def fresh_name(frame: DataFrame, stem: str = "_work") -> str:
@@ -103,9 +105,22 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared checkpoint folder, where it survives lost executors."""
+    if keep := _temporary_keep.get():
+        return keep(frame)
     return write_table(frame, job_folder(frame.sparkSession, None, "corpus"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """What operators have :func:`stored` inside this block is removed at its end, so write their result before."""
+    with workspace(spark) as keep:
+        token = _temporary_keep.set(keep)
+        try:
+            yield
+        finally:
+            _temporary_keep.reset(token)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function like :func:`stored` whose tables are removed when the block ends."""
