@@ -5,7 +5,7 @@ A task merges all texts of a batch in lockstep: one vector holds every text's tw
 them all, and finished texts are compacted away. Spark then counts the linked id pairs over the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwright.errors import RequestError
+from panelwright.errors import RequestError, require_known
 from panelwright.llm.frames import fresh_name, stored, with_lookup, workspace
 from panelwright.llm.tokenizer_files import Encoder, TokenizerFile, spaced_pieces
 from panelwright.llm.tokens import Tokens, slices
@@ -22,26 +22,35 @@ from panelwright.operators.bounds import BROADCAST_ROWS, never_broadcast
 
 ID_BITS = 21
 LANE_TOKENS = 256
+ALIGNMENT_COLUMNS = {
+    **dict.fromkeys(["n_a", "n_b", "n_groups", "n_links"], "long"),
+    **dict.fromkeys(["a_groups", "b_groups"], "array<array<int>>"),
+    "groups_text": "string",
+    **dict.fromkeys(["link_a", "link_b"], "array<int>"),
+    "id_pairs": "array<long>",
+    "id_pair_links": "array<int>",
+}
 
 _SLICE_BYTES = 1 << 19
-_ALIGNMENT = (
-    "n_a long, n_b long, a_groups array<array<int>>, b_groups array<array<int>>, "
-    "link_a array<int>, link_b array<int>, id_pairs array<long>, id_pair_links array<int>"
-)
 
 
-def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
+def align_tokens(
+    docs: DataFrame, a: TokenizerFile, b: TokenizerFile, columns: Sequence[str] = tuple(ALIGNMENT_COLUMNS)
+) -> DataFrame:
     """Encode a space and each whole ``text`` with both tokenizers, and add how their tokens correspond.
 
-    - ``n_a``, ``n_b``: the numbers of tokens.
+    - ``n_a``, ``n_b``, ``n_groups``, ``n_links``: the numbers of tokens, groups and links.
     - ``a_groups``, ``b_groups``: the ids, cut into groups wherever tokens of both end at the same byte.
+    - ``groups_text``: the same written out, as in ``a1,a2|b1;a3|b2,b3``.
     - ``link_a``, ``link_b``: the positions, from 0 and in order, of every two tokens whose bytes overlap.
     - ``id_pairs``, ``id_pair_links``: the distinct linked ids as ``a << ID_BITS | b``, and each one's links.
 
-    A text has no tokens, and so zeros and empty lists, if it is null or empty or if either tokenizer does not
+    These are many times the size of the text and Spark cannot prune them, so name the ``columns`` that you need.
+    A text has no tokens, and so zeros and empty values, if it is null or empty or if either tokenizer does not
     give its bytes back. Repeated rows get the same result, and an empty table gives an empty one.
     """
-    added = StructType.fromDDL(_ALIGNMENT)
+    require_known("alignment column", columns, ALIGNMENT_COLUMNS)
+    added = StructType.fromDDL(", ".join(f"{name} {ALIGNMENT_COLUMNS[name]}" for name in columns))
     docs = docs.drop(*added.names)
     numbered = docs.toDF(*[f"column{at}" for at in range(len(docs.columns))])
     text, names = [name.lower() for name in docs.columns].index("text"), [*numbered.columns, *added.names]
@@ -51,7 +60,7 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFra
         for batch in batches:
             encoders = encoders or (a.encoder(), b.encoder())
             for rows, alignment in _alignments(batch[text], *encoders):
-                yield pa.record_batch([*batch[rows].columns, *alignment], names)
+                yield pa.record_batch([*batch[rows].columns, *(alignment[name]() for name in columns)], names)
 
     return numbered.mapInArrow(align_batches, StructType([*numbered.schema, *added])).toDF(*docs.columns, *added.names)
 
@@ -130,34 +139,56 @@ def merge_in_lockstep(a_ends: Tokens, b_ends: np.ndarray) -> tuple[np.ndarray, n
     return filed[slots], slots - filed[slots], is_cut[slots]
 
 
-def _alignments(texts: pa.Array, *encoders: Encoder) -> Iterator[tuple[slice, list]]:
-    """The added columns for one run of rows after the other, as they are many times the size of their texts."""
+def _alignments(texts: pa.Array, *encoders: Encoder) -> Iterator[tuple[slice, dict[str, Callable]]]:
+    """For one run of rows after the other, how to make each column. A batch's distinct words are encoded once."""
     if max(len(encoder.token_bytes) for encoder in encoders) > 1 << ID_BITS:
         raise RequestError(f"a vocabulary may have {1 << ID_BITS} ids at most")
     pieces, distinct = spaced_pieces(texts, all(encoder.splits_at_words for encoder in encoders))
     ids = [encoder.lossless_ids(distinct) for encoder in encoders]
     lengths = [pc.binary_length(encoder.token_bytes).to_numpy() for encoder in encoders]
+    numerals = _numerals(max(map(len, lengths)))
     is_lossy = pc.or_(*[own.is_null() for own in ids]).to_numpy(zero_copy_only=False)
     per_text = pieces.where(np.repeat(pieces.sums(is_lossy[pieces.values]) == 0, pieces.counts)).to_lists()
     for rows in slices(texts, _SLICE_BYTES):
         own = Tokens(per_text[rows].flatten().to_numpy(), per_text[rows].value_lengths().to_numpy())
         lists = [side.take(own.values) for side in ids]
         a, b = (Tokens(side.flatten().to_numpy(), own.sums(side.value_lengths().to_numpy())) for side in lists)
-        yield rows, _align(a, b, *lengths)
+        yield rows, _align(a, b, *lengths, numerals)
 
 
-def _align(a: Tokens, b: Tokens, a_lengths: np.ndarray, b_lengths: np.ndarray) -> list:
+def _align(a: Tokens, b: Tokens, a_lengths: np.ndarray, b_lengths: np.ndarray, numerals: pa.Array) -> dict:
     a_ends = Tokens(np.cumsum(a_lengths[a.values]), a.counts)
     at_a, at_b, is_cut = merge_in_lockstep(a_ends, np.cumsum(b_lengths[b.values]))
     links = Tokens(at_a, np.diff(np.searchsorted(at_a, np.cumsum(a.counts)), prepend=0))
     owners, n_groups = links.owners, links.sums(is_cut)
-
-    groups, places = [], []
-    for side, at in (a, at_a), (b, at_b):
-        groups.append(Tokens(Tokens(side.values, np.diff(at[is_cut], prepend=-1)).to_lists(), n_groups).to_lists())
-        places.append(Tokens((at - side.starts[owners]).astype(np.int32), links.counts).to_lists())
-
+    a_groups, b_groups = (Tokens(side.values, np.diff(at[is_cut], prepend=-1)) for side, at in ((a, at_a), (b, at_b)))
     keys, repeats = np.unique((owners << ID_BITS | a.values[at_a]) << ID_BITS | b.values[at_b], return_counts=True)
     n_pairs = np.bincount(keys >> 2 * ID_BITS, minlength=len(a.counts))
-    pairs = [Tokens(values, n_pairs).to_lists() for values in (keys & (1 << 2 * ID_BITS) - 1, repeats.astype(np.int32))]
-    return [a.counts, b.counts, *groups, *places, *pairs]
+    return {
+        "n_a": lambda: a.counts,
+        "n_b": lambda: b.counts,
+        "n_groups": lambda: n_groups,
+        "n_links": lambda: links.counts,
+        "a_groups": lambda: Tokens(a_groups.to_lists(), n_groups).to_lists(),
+        "b_groups": lambda: Tokens(b_groups.to_lists(), n_groups).to_lists(),
+        "groups_text": lambda: _written_out(a_groups, b_groups, a.counts + b.counts, numerals),
+        "link_a": lambda: Tokens((at_a - a.starts[owners]).astype(np.int32), links.counts).to_lists(),
+        "link_b": lambda: Tokens((at_b - b.starts[owners]).astype(np.int32), links.counts).to_lists(),
+        "id_pairs": lambda: Tokens(keys & (1 << 2 * ID_BITS) - 1, n_pairs).to_lists(),
+        "id_pair_links": lambda: Tokens(repeats.astype(np.int32), n_pairs).to_lists(),
+    }
+
+
+def _numerals(n_ids: int) -> pa.Array:
+    """Every id in decimal, once with each mark that can follow it: inside a group, after its A ids, after its B ids."""
+    digits = pa.array(np.repeat(np.arange(n_ids), 3)).cast(pa.string())
+    return pc.binary_join_element_wise(digits, pa.array(list(",|;") * n_ids), "")
+
+
+def _written_out(a_groups: Tokens, b_groups: Tokens, n_tokens: np.ndarray, numerals: pa.Array) -> pa.Array:
+    sizes = np.column_stack([a_groups.counts, b_groups.counts]).ravel()
+    is_b = np.repeat(np.tile([False, True], len(a_groups.counts)), sizes)
+    entries = np.empty(len(is_b), np.int32)
+    entries[~is_b], entries[is_b] = 3 * a_groups.values, 3 * b_groups.values
+    entries[np.cumsum(sizes) - 1] += np.tile([1, 2], len(a_groups.counts))
+    return pc.ascii_rtrim(pc.binary_join(Tokens(numerals.take(entries), n_tokens).to_lists(), ""), ";")

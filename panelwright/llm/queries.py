@@ -147,20 +147,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level BPE tokens line up with its SentencePiece tokens, and how usual the links are."""
     a, b = (TokenizerFile.read(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    groups = "array_join(zip_with(a_groups, b_groups, (a, b) -> array_join(a, ',') || '|' || array_join(b, ',')), ';')"
-    described = align_tokens(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), a, b).selectExpr(
-        "doc_id",
-        "n_a",
-        "n_b",
-        "bigint(size(a_groups)) AS n_groups",
-        "bigint(size(link_a)) AS n_links",
-        f"if(n_a > 0, sha2({groups}, 256), '') AS groups_sha256",
-        "id_pairs",
-        "id_pair_links",
-    )
-    return rate_links(described).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    docs, counts = read_corpus(spark, data_dir, "documents"), ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(docs.select("doc_id", "text"), a, b, [*counts, "groups_text", "id_pairs", "id_pair_links"])
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_a > 0, sha2(groups_text, 256), '')"))
+    rated = rate_links(digested.drop("text", "groups_text"))
+    return rated.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
 
 
 def describe_periodic_runs(docs: DataFrame) -> DataFrame:

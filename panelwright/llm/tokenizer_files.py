@@ -98,11 +98,11 @@ def _byte_level(content: bytes) -> Encoder:
     letters = sorted(map(ord, tokenizers.pre_tokenizers.ByteLevel.alphabet()))
     to_bytes = dict(zip((letter for letter in letters if letter > 255), sorted(set(range(256)) - set(letters))))
     entries = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
-    splitter = tokenizer.pre_tokenizer
+    is_plain = not tokenizer.normalizer and isinstance(tokenizer.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
     return Encoder(
         lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts],
         pa.array([entry.translate(to_bytes).encode("latin-1", "replace") for entry in entries], pa.binary()),
-        tokenizer.normalizer is None and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex,
+        is_plain and tokenizer.pre_tokenizer.use_regex,
     )
 
 

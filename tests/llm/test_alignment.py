@@ -25,7 +25,7 @@ from tests.llm.corpus import clashes_survive, document, frame, odd_documents, pr
 
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # Made-up scraps that put every kind of white space, special token and script beside a space.
-SCRAPS = [*"   \n\t\r\x1c\x85\xa0 　", "a", "word", "'s", "12", "!?", "é", "слово", "語", "😀", "—", "<s>", "<|endoftext|>"]
+SCRAPS = [*"   \n\t\r\x1c\x85\xa0\u2003\u3000", *"a word 's 12 !? é слово 語 😀 — <s> <|endoftext|>".split()]
 
 
 @cache
@@ -113,7 +113,8 @@ def test_groups_and_links_equal_those_of_whole_texts(spark, files):
 
 @pytest.mark.parametrize("broadcast_pairs", [0, 60, 10_000])
 def test_ratings_do_not_depend_on_how_many_pairs_are_broadcast(spark, files, broadcast_pairs):
-    rows = [document(at % 25, prose(at % 20, 30, "aa" if at % 2 else "cc")) for at in range(30)] + [document(None, None)]
+    rows = [document(at % 25, prose(at % 20, 30, "aa" if at % 2 else "cc")) for at in range(30)]
+    rows.append(document(None, None))
     aligned = align_tokens(with_clashes(frame(spark, "documents", rows), "pair", "links"), *files)
     rated = rate_links(aligned, broadcast_pairs=broadcast_pairs).collect()
     expected = Counter((row[0], *row[5:7]) for row in expected_rows(rows))
