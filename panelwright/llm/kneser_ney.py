@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
 from panelwright.llm.frames import stored, workspace
-from panelwright.llm.tokens import SLICE_BYTES, Tokens, characters, slices, words
+from panelwright.llm.tokens import Tokens, characters, slices, words
 from panelwright.operators.bounds import broadcast_if_small
 
 UNITS = {"characters": characters, "words": words}
@@ -52,7 +52,8 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 5, unit: str = "characters
     """Estimate a model of every ``lang`` from every whole ``text``, over ``characters`` or ``words``.
 
     Characters need no tokenizer, work for every script, and give a model that grows slowly enough to be
-    broadcast. Null and empty texts add nothing, and repeated rows count each time.
+    broadcast. Null and empty texts add nothing, repeated rows count each time, and an empty table gives an
+    empty model. On a raw corpus, learn from what ``choose_typical_text`` gives.
     """
     require_known("unit", [unit], UNITS)
     if order < 2:
@@ -132,7 +133,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, unit: str) -> Iterator
         for language in batch["language"].unique():
             own = batch.filter(pc.equal(batch["language"], language))
             tallies = []
-            for part in slices(own["text"], 2 * SLICE_BYTES):
+            for part in slices(own["text"]):
                 grams, occurrences = distinct_ngrams(own["text"][part], own["language"][part].to_numpy(), order, unit)
                 tallies.append(pa.table([*grams[1:].view(np.int64), np.bincount(occurrences.values)], [*names, "n"]))
             sums = pa.concat_tables(tallies).group_by(names, use_threads=False).aggregate([("n", "sum")])

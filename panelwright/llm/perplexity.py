@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.frames import per_text, stored, with_fields, with_lookup, workspace
@@ -81,25 +81,33 @@ def score_perplexity(docs: DataFrame, model: NgramModel, *, broadcast_entries: i
     return with_fields(docs, per_text(score, "perplexity double")("text", language_key()))
 
 
-def apply_perplexity_bands(scored: DataFrame, *, spreads: float = 3.0, min_ratio: float = 1.2) -> DataFrame:
+def apply_perplexity_bands(
+    scored: DataFrame, *, spreads: float = 3.0, min_ratio: float = 1.2, left_out: DataFrame | None = None
+) -> DataFrame:
     """Add each language's ``band_low`` and ``band_high``, and whether the ``perplexity`` is ``in_band``.
 
     A band is Tukey's fence on a log scale: it reaches ``spreads`` interquartile ranges beyond the
-    quartiles of all the language's distinct texts, and a factor of ``min_ratio`` at least. Unlike fixed
+    quartiles of the language's distinct texts, and a factor of ``min_ratio`` at least. Unlike fixed
     percentiles, that rejects nothing in a clean corpus. Its ends are inside; a null perplexity is not.
-    Rows of one ``text_hash`` count once, or a large group of copies would become a quartile. Every row is
-    judged, and a text copied so often that the model memorises it falls below the band, like boilerplate.
-    ``scored`` is written once, so drop the columns that are not needed afterwards.
+
+    Rows of one ``text_hash`` count once towards the quartiles. Those whose ``row_key`` is ``left_out``, such as
+    near copies, do not count, or a large class would become a quartile. Every row is judged all the same.
+    ``scored`` is written once, so drop the columns that are not needed. An empty table gives an empty one.
     """
     scored = stored(scored)
-    texts = scored.groupBy("lang", "text_hash").agg(F.min("perplexity").alias("perplexity"))
+    counted = scored if left_out is None else scored.join(left_out, "row_key", "left_anti")
+    texts = counted.groupBy("lang", "text_hash").agg(F.min("perplexity").alias("perplexity"))
+    bands = broadcast_if_small(stored(texts.groupBy("lang").agg(*fences(spreads, min_ratio))))
+    inside = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
+    return with_lookup(scored, bands, {"lang": F.col("lang")}).withColumn("in_band", F.coalesce(inside, F.lit(False)))
+
+
+def fences(spreads: float, min_ratio: float) -> tuple[Column, Column]:
+    """Aggregates: the ends of a band around the quartiles of ``perplexity``."""
     # Rounding leaves a few thousand distinct values, so the exact percentile needs little memory.
     quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.75])
     margin = F.greatest(spreads * (quartiles[1] - quartiles[0]), F.log(F.lit(min_ratio)))
-    ends = F.exp(quartiles[0] - margin).alias("band_low"), F.exp(quartiles[1] + margin).alias("band_high")
-    bands = broadcast_if_small(stored(texts.groupBy("lang").agg(*ends)))
-    inside = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
-    return with_lookup(scored, bands, {"lang": F.col("lang")}).withColumn("in_band", F.coalesce(inside, F.lit(False)))
+    return F.exp(quartiles[0] - margin).alias("band_low"), F.exp(quartiles[1] + margin).alias("band_high")
 
 
 def _score_by_join(texts: DataFrame, model: NgramModel) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelwright.llm.alignment import align_tokens, rate_links
 from panelwright.llm.archive import archive_pages
 from panelwright.llm.chat import format_conversations
+from panelwright.llm.copies import row_key
 from panelwright.llm.decontamination import find_benchmark_passages
 from panelwright.llm.extraction import extract_main_text
 from panelwright.llm.frames import stored
@@ -19,8 +20,9 @@ from panelwright.llm.periodic_runs import find_periodic_runs
 from panelwright.llm.perplexity import apply_perplexity_bands, score_perplexity
 from panelwright.llm.repeated_passages import remove_repeated_passages
 from panelwright.llm.sharding import assign_shards, stored_size
-from panelwright.llm.text_rules import SYMBOLS, apply_base_rules
+from panelwright.llm.text_rules import apply_base_rules
 from panelwright.llm.tokenizer_files import TokenizerFile
+from panelwright.llm.typical_text import choose_typical_text
 from panelwright.llm.warc import header_field
 
 SOURCE_WEIGHTS = cycled_weights([1, 2, 3])
@@ -80,13 +82,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the base rules and lies in its language's band of character 5-gram perplexity.
 
-    The model counts every document, but markup symbols are not in its alphabet. Otherwise it would learn
-    frequent debris as well as prose, and no longer be surprised by it.
+    The model and the bands are refitted without copies and without the tails of a first fit, so that frequent
+    debris of any kind still surprises the model. Every document is scored and judged.
     """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    model = train_kneser_ney(docs.withColumn("text", F.regexp_replace("text", f"[{SYMBOLS.decode()}]+", "")))
-    scored = score_perplexity(apply_base_rules(docs), model)
-    return apply_perplexity_bands(scored.drop("text")).select(
+    typical = choose_typical_text(docs)
+    scored = score_perplexity(apply_base_rules(docs.withColumn("row_key", row_key())), train_kneser_ney(typical.texts))
+    return apply_perplexity_bands(scored.drop("text"), left_out=typical.left_out).select(
         "doc_id",
         "n_words",
         "word_chars",

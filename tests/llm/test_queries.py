@@ -1,15 +1,19 @@
 """The queries and the pipeline over the sample tables, over odd rows and over empty tables."""
 
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from itertools import cycle, pairwise
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from panelwright.definitions import sql_definition
 from panelwright.llm import queries
 from panelwright.llm.grading import fit_grades, grade_documents
+from panelwright.sources.storage import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     SCHEMAS,
@@ -22,6 +26,7 @@ from tests.llm.corpus import (
     with_clashes,
     write_corpus,
 )
+from tests.tables import by_key
 
 COLUMNS = {
     "source_mix": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
@@ -125,11 +130,68 @@ def test_held_out_ratings_are_right(spark, sample_dir):
     assert outcomes[True, False] < 0.02 * outcomes[True, True] and outcomes[False, True] < 0.15 * outcomes[False, False]
 
 
-def test_quality_rules_tell_junk_from_prose(spark, sample_dir):
-    judged = queries.document_quality(spark, sample_dir).where("n_words >= 50")
-    rows = judged.join(queries.read_corpus(spark, sample_dir, "labels"), "doc_id").collect()
-    outcomes = Counter((row.quality, row.kept) for row in rows)
-    assert outcomes[1, False] < 0.02 * outcomes[1, True] and outcomes[0, True] < 0.2 * outcomes[0, False]
+@pytest.mark.parametrize(("n_copies", "debris"), [(0, "#*$%&|<>"), (500, "~^+=_/{}"), (3000, "#*$%&|<>")])
+def test_perplexity_tells_junk_from_prose_beside_near_copies(spark, sample_dir, tmp_path, n_copies, debris):
+    """The other debris and the near copies are made up for the test."""
+    other_symbols = str.maketrans("#*$%&|<>", debris)
+    rows = [(doc_id, text.translate(other_symbols), *rest) for doc_id, text, *rest in sample_documents(sample_dir)]
+    copied = next(text for _, text, lang, *_ in rows if lang == "en" and 200 < len(text.split()) < 400)
+    rows += [document(10**6 + at, edited(copied, at, 2), "en") for at in range(n_copies)]
+    judged = queries.document_quality(spark, write_corpus(tmp_path, documents=rows)).where("NOT base_failed")
+    labelled = judged.join(queries.read_corpus(spark, sample_dir, "labels"), "doc_id").collect()
+    outcomes = Counter((row.quality, row.kept) for row in labelled)
+    assert outcomes[1, False] < 0.02 * outcomes[1, True] and outcomes[0, True] < 0.2 * outcomes[0, False], outcomes
+
+
+def sample_documents(sample_dir):
+    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()]
+
+
+def test_the_mix_takes_whole_copies_up_to_each_sources_target(spark, sample_dir):
+    mix, sources = by_key(queries.source_mix(spark, sample_dir), "doc_id"), defaultdict(list)
+    for doc_id, text, _, source, _ in sample_documents(sample_dir):
+        assert mix[doc_id].size == len(text.split()) and mix[doc_id].taken in [n * len(text.split()) for n in range(4)]
+        sources[source].append(mix[doc_id])
+    sizes = {source: sum(row.size for row in own) for source, own in sources.items()}
+    weights, targets = dict(zip(sorted(sources), cycle([1, 2, 3]))), {}
+    for source in sorted(sources, key=lambda source: sizes[source] / weights[source]):
+        share = weights[source] / sum(weight for name, weight in weights.items() if name not in targets)
+        targets[source] = min(3 * sizes[source], share * (sum(sizes.values()) - sum(targets.values())))
+    for source, own in sources.items():
+        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in own)
+        assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own)
+
+
+def test_shards_have_even_bytes_gapless_slots_and_equal_texts_together(spark, sample_dir):
+    placed, homes, shards = by_key(queries.document_shards(spark, sample_dir), "doc_id"), {}, defaultdict(list)
+    for doc_id, text, *_ in sample_documents(sample_dir):
+        row = placed[doc_id]
+        assert row[1:4] == (len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes") and row.grown_shard is None
+        assert homes.setdefault(text, row.shard) == row.shard
+        shards[row.shard].append(row)
+    mean = sum(row.size for row in placed.values()) / 8
+    for own in (shards[shard] for shard in range(8)):
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert sum(row.size for row in own) == pytest.approx(mean, rel=0.03)
+
+
+def test_transcripts_equal_rendering_in_plain_python(spark, sample_dir):
+    logs = defaultdict(str)
+    for turn in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        logs[turn["conv_id"]] += f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>\n"
+    firsts = {text: conv_id for conv_id, text in sorted(logs.items(), reverse=True)}
+    expected = {firsts[text]: text for text, after in pairwise([*sorted(firsts), ""]) if not after.startswith(text)}
+    assert dict(queries.chat_transcripts(spark, sample_dir).select("conv_id", "text").collect()) == expected
+
+
+def test_the_pipeline_leaves_one_table_and_its_shards_follow_their_target(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", 2000)
+    data = write_corpus(tmp_path, documents=[document(at, prose(at), lang=None) for at in range(60)])
+    shared = Path(str(shared_folder(spark)).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    rows = corpus_pipeline.run(spark, data).collect()
+    assert [folder.name for folder in {file.parent for file in set(shared.rglob("*.parquet")) - before}] == ["sharding"]
+    assert len(rows) == 60 and len({row.shard for row in rows}) == -(-sum(len(row.text) + 1 for row in rows) // 2000)
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
