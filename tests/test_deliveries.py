@@ -365,8 +365,10 @@ def test_any_text_survives_unpacking(rows):
     text = io.StringIO()
     csv.writer(text).writerows([("First", "second"), *rows])
     payload = tarball({"table.csv.gz": text.getvalue()})
-    assert unpack.describe(payload, re.compile("table"))["members"][0]["records"] == len(rows)
-    read = [row for _, block in unpack.records(payload, [0], ["second", "first"]) for row in block.to_pylist()]
+    listed = unpack.describe(payload, re.compile("table"))["members"]
+    assert listed[0]["records"] == len(rows)
+    opened = unpack.fetch(payload, 0, listed)
+    read = [row for block in unpack.records(next(opened), ["second", "first"]) for row in block.to_pylist()]
     assert read == [{"first": first or None, "second": second or None} for first, second in rows]
 
 

@@ -33,8 +33,8 @@ def feed(spark, tmp_path, monkeypatch):
             write_rows(tmp_path / "source" / f"{len(list(tmp_path.glob('source/*')))}.parquet", table, rows)
         with monkeypatch.context() as patch:
             if crash:
-                store = PartTable.replace
-                patch.setattr(PartTable, "replace", lambda *given, **facts: store(*given, **facts).no_such_column)
+                commit = PartTable.commit_load
+                patch.setattr(PartTable, "commit_load", lambda *given, **facts: commit(*given, **facts).crash)
             result = job(spark, data, source=str(tmp_path / "source"), target=str(tmp_path / "target"), **options)
         return sorted(map(tuple, result.collect()))
 
