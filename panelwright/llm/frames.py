@@ -30,11 +30,16 @@ def fresh_name(frame: DataFrame, stem: str = "_work") -> str:
     return next(name for number in count() if (name := f"{stem}{number}") not in taken)
 
 
-def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
-    """Add a struct's fields as columns. Exploding keeps later filters from computing the struct again."""
+def with_fields(frame: DataFrame, *structs: Column) -> DataFrame:
+    """Add the structs' fields as columns. Exploding keeps later filters from computing them again.
+
+    Structs of :func:`per_text` that are added in one call share a Python worker, and so its memory.
+    """
     name = fresh_name(frame)
-    frame = frame.withColumn(name, F.explode(F.array(struct)))
-    return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
+    frame = frame.withColumn(name, F.explode(F.array(F.struct(*structs))))
+    parts = frame.schema[name].dataType
+    fields = {field: F.col(name)[part.name][field] for part in parts for field in part.dataType.names}
+    return frame.withColumns(fields).drop(name)
 
 
 def with_lookup(

@@ -59,26 +59,29 @@ class HashArrays(NamedTuple):
         return np.exp(-totals / np.where(occurrences.counts > 0, occurrences.counts, np.nan))
 
 
-def score_perplexity(docs: DataFrame, model: NgramModel, *, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+def score_perplexity(
+    docs: DataFrame, model: NgramModel, *also: Column, broadcast_entries: int = BROADCAST_ENTRIES
+) -> DataFrame:
     """Add the ``perplexity`` per symbol of the whole ``text`` under the model of its ``lang``, and a ``text_hash``.
 
     The perplexity is null for a null or empty text, and for a language that the model has not seen. A model
     of up to ``broadcast_entries`` n-grams (16 bytes each) is sent to every task. A larger one is joined to the
     n-grams that blocks of texts ask for, with the same result; ``doc_id`` spreads a text's copies there.
-    The hash lets :func:`apply_perplexity_bands` recognise copies after the text is dropped.
+    The hash lets :func:`apply_perplexity_bands` recognise copies after the text is dropped. The fields of the
+    structs ``also``, such as the base rules, are added in the same pass over the texts.
     """
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     if model.size > broadcast_entries:
         keys = {"doc_id": F.col("doc_id").cast("string"), "language": language_key(), "digest": F.sha2("text", 256)}
         texts = docs.select(*[key.alias(name) for name, key in keys.items()], "text")
-        return with_lookup(docs, _score_by_join(texts, model), keys)
+        return with_lookup(with_fields(docs, *also) if also else docs, _score_by_join(texts, model), keys)
     arrays = docs.sparkSession.sparkContext.broadcast(tuple(HashArrays.of(model.entries.toArrow())))
     order, unit = model.order, model.unit
 
     def score(texts: pa.Array, languages: pa.Array) -> dict:
         return {"perplexity": HashArrays(*arrays.value).perplexities(texts, languages, order, unit)}
 
-    return with_fields(docs, per_text(score, "perplexity double")("text", language_key()))
+    return with_fields(docs, per_text(score, "perplexity double")("text", language_key()), *also)
 
 
 def apply_perplexity_bands(

@@ -20,7 +20,7 @@ from panelwright.llm.periodic_runs import find_periodic_runs
 from panelwright.llm.perplexity import apply_perplexity_bands, score_perplexity
 from panelwright.llm.repeated_passages import remove_repeated_passages
 from panelwright.llm.sharding import assign_shards, stored_size
-from panelwright.llm.text_rules import apply_base_rules
+from panelwright.llm.text_rules import base_rules
 from panelwright.llm.tokenizer_files import TokenizerFile
 from panelwright.llm.typical_text import choose_typical_text
 from panelwright.llm.warc import header_field
@@ -87,7 +87,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "lang", "text")
     typical = choose_typical_text(docs)
-    scored = score_perplexity(apply_base_rules(docs.withColumn("row_key", row_key())), train_kneser_ney(typical.texts))
+    scored = score_perplexity(docs.withColumn("row_key", row_key()), train_kneser_ney(typical.texts), base_rules())
     return apply_perplexity_bands(scored.drop("text"), left_out=typical.left_out).select(
         "doc_id",
         "n_words",

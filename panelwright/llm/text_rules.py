@@ -3,19 +3,21 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from panelwright.llm.frames import per_text, with_fields
 from panelwright.llm.tokens import Tokens, scrambled, split_words
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
+MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def apply_base_rules(docs: DataFrame, *, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+def apply_base_rules(
+    docs: DataFrame, *, min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT
+) -> DataFrame:
     """Add counts of the whole ``text``, whose words are the runs between ASCII white space, and ``base_failed``.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
@@ -23,9 +25,18 @@ def apply_base_rules(docs: DataFrame, *, min_words: int = 50, max_repeat_percent
     inside any three-word window that occurs twice. A null text is empty: it counts 0 and fails.
     Repeated rows get the same result, and an empty table gives an empty one.
     """
-    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-    counted = with_fields(docs, per_text(_count, _COUNTS)("text"))
-    return counted.withColumn("base_failed", (n_words < min_words) | (100 * n_repeated > max_repeat_percent * n_words))
+    return with_fields(docs, base_rules(min_words, max_repeat_percent))
+
+
+def base_rules(min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> Column:
+    """What :func:`apply_base_rules` adds, as one struct."""
+
+    def judge(texts: pa.Array) -> dict:
+        counts = _count(texts)
+        n_words, n_repeated = counts["n_words"], counts["n_repeat_words"]
+        return counts | {"base_failed": (n_words < min_words) | (100 * n_repeated > max_repeat_percent * n_words)}
+
+    return per_text(judge, f"{_COUNTS}, base_failed boolean")("text")
 
 
 def _count(texts: pa.Array) -> dict:

@@ -8,7 +8,7 @@ import pytest
 from panelwright.llm import perplexity
 from panelwright.llm.kneser_ney import FALLBACK_DISCOUNTS, train_kneser_ney
 from panelwright.llm.perplexity import apply_perplexity_bands, score_perplexity
-from panelwright.llm.text_rules import apply_base_rules
+from panelwright.llm.text_rules import apply_base_rules, base_rules
 from tests.llm.corpus import clashes_survive, document, document_counts, frame, odd_documents, prose, with_clashes
 
 
@@ -130,3 +130,11 @@ def test_base_rules_equal_plain_counting(spark):
 
     found = apply_base_rules(frame(spark, "documents", rows)).collect()
     assert len(found) == len(rows) and [row[5:] for row in found] == [counted(row.text) for row in found]
+
+
+def test_rules_and_scores_share_one_python_worker(spark, capsys):
+    docs = frame(spark, "documents", [document(1, prose(1))])
+    scored = score_perplexity(docs, train_kneser_ney(docs, order=2), base_rules())
+    scored.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert scored.select("n_words", "base_failed").collect() == [(80, False)]
