@@ -10,6 +10,7 @@ from panelwright.operators.tv import airing_ratings, exposure
 from panelwright.operators.tv.viewing import TvScope, thinned
 from panelwright.registry import all_jobs
 from panelwright.sources import storage
+from panelwright.sources.audiences import SavedAudiences
 from tests.compare import assert_same_rows
 
 JOBS = all_jobs()
@@ -27,8 +28,22 @@ def planned(spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def default_plans(planned, for_selected_jobs):
-    return for_selected_jobs(planned)
+def default_plans(spark, sample_dir, tmp_path_factory, planned, for_selected_jobs):
+    stores = tmp_path_factory.mktemp("stores")
+
+    def plan(name):
+        """Two jobs work on a store, which has to be there first."""
+        store = str(stores / name)
+        if name == "delivery_member_fetch":
+            JOBS["delivery_member_index"](spark, sample_dir, target=store)
+            return planned(name, target=store)
+        if name == "saved_audience_combination":
+            members = spark.range(3).selectExpr("'few' AS audience", "id AS resp_id")
+            SavedAudiences(storage.StoragePath(spark, store)).save("my", members)
+            return planned(name, audience_store=store, combinations={"same": {"union": ["my/few"] * 2}})
+        return planned(name)
+
+    return for_selected_jobs(plan)
 
 
 @pytest.fixture

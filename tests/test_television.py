@@ -193,10 +193,12 @@ def test_every_figure_of_a_spot(airings):
             "cost_usd": 2,
         },
         **{"cum_reach_000": 0.1, "cum_reach_per": 25, "frequency": 1, "step": 1},
+        **{"nbd_reach_000": 0.1, "nbd_reach_per": 25, "nbd_fitted_per": 25, "nbd_grp": 25, "nbd_shape": None},
     }
     request = AiringRequest("spot", list(expected), target=WOMEN)
     assert set(expected) == set(request.available())
-    assert {name: float(value) for name, value in picked(airings(request)[30], expected).items()} == approx(expected)
+    figures = picked(airings(request)[30], expected)
+    assert {name: value and float(value) for name, value in figures.items()} == approx(expected)
 
 
 def test_a_spot_over_its_break_and_its_programme(airings):
