@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.frames import Keep
+from panelwright.llm.frames import Keep, map_batches
 from panelwright.llm.skew import look_up
 from panelwright.llm.tokens import scrambled
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, keep: Keep, links_per_task: int = LIN
         if labels is not None and not n_links:
             break
         shares = links.repartition(n_links // links_per_task + 1)
-        roots = shares.mapInArrow(partial(_local_roots, salt=number), "node long, root long, draw long")
+        roots = map_batches(shares, partial(_local_roots, salt=number), "node long, root long, draw long")
         renames = keep(roots.groupBy("node").agg(F.min_by("root", "draw").alias("component")))
         labels = renames if labels is None else keep(renamed(labels, ["component"], renames, 2 * n_links))
         ends = renamed(links, ["a", "b"], renames, 2 * n_links).where("a != b")

@@ -17,6 +17,7 @@ from panelwright.llm.tokens import slices
 from panelwright.sources.storage import OwnFolder, StoragePath, job_folder, shared_folder
 
 Keep = Callable[[DataFrame], DataFrame]
+Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setting_lock = threading.Lock()
@@ -77,11 +78,29 @@ def per_text(compute: Callable[..., Mapping[str, object]], fields: str) -> Calla
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_slice([column[part] for column in columns]) for part in slices(columns[0])])
+        result = pa.concat_arrays([compute_slice([column[part] for column in columns]) for part in slices(columns[0])])
+        _release_memory()
+        return result
 
     return F.arrow_udf(compute_batch, schema)
 
 
+def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` whose worker gives its working memory back when the task ends."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return frame.mapInArrow(work_and_release, schema)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the peak while other workers need it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def write_table(frame: DataFrame, location: StoragePath, compression: str = "snappy") -> DataFrame:
     """Write a new Parquet table and read it back. Nothing needs the write's shuffle files again, so they are freed."""
     with _freeing_shuffle_files(frame.sparkSession):

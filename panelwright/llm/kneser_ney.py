@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError, require_known
-from panelwright.llm.frames import stored, workspace
+from panelwright.llm.frames import map_batches, stored, workspace
 from panelwright.llm.tokens import Tokens, characters, slices, words
 from panelwright.operators.bounds import broadcast_if_small
 
@@ -60,7 +60,7 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 5, unit: str = "characters
         raise RequestError("the order must be 2 or more")
     texts = docs.select(language_key().alias("language"), "text")
     with workspace(docs.sparkSession) as keep:
-        tallies = texts.mapInArrow(partial(_count, order=order, unit=unit), "language long, gram array<long>, n long")
+        tallies = map_batches(texts, partial(_count, order=order, unit=unit), "language long, gram array<long>, n long")
         longest = keep(tallies.groupBy("language", "gram").agg(F.sum("n").alias("n")))
         counts = keep(_keyed(longest.union(_continuation_counts(longest, order)), order))
         discounts = broadcast_if_small(keep(_discounts(counts)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
 from panelwright.llm.copies import originals
-from panelwright.llm.frames import per_text, with_fields, workspace
+from panelwright.llm.frames import map_batches, per_text, with_fields, workspace
 from panelwright.llm.tokens import Tokens, characters, scrambled, slices
 from panelwright.operators.bounds import broadcast_if_small, collect_bounded
 
@@ -74,7 +74,7 @@ def train_language_filters(
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string"), "text")
     with workspace(spark) as keep:
         texts = originals(labelled, keep)
-        partial = texts.mapInArrow(lambda batches: _count_ngrams(batches, orders), "lang string, gram long, n long")
+        partial = map_batches(texts, lambda batches: _count_ngrams(batches, orders), "lang string, gram long, n long")
         counts = keep(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         totals = collect_bounded(counts.groupBy("lang").agg(F.sum("n").alias("total")), max_languages, "languages")
         totals.sort(key=lambda row: (-row.total, row.lang))

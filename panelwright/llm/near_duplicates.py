@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.components import connected_components, renamed
-from panelwright.llm.frames import Keep, fresh_name, per_text, stored, with_fields, with_lookup, workspace
+from panelwright.llm.frames import Keep, fresh_name, map_batches, per_text, stored, with_fields, with_lookup, workspace
 from panelwright.llm.minhash import Similarity, confirm_tiles, merge_lists, sign
 from panelwright.llm.skew import join_salted
 from panelwright.operators.bounds import broadcast_if_small
@@ -163,7 +163,7 @@ def _connect(prefixes: DataFrame, texts: DataFrame, similarity: Similarity, cell
 
     matches = keep(
         _list_tiles(members, 4 * cell_nodes, keep)
-        .mapInArrow(partial(merge_lists, similarity=similarity), "low long, high long, nodes array<long>")
+        .transform(map_batches, partial(merge_lists, similarity=similarity), "low long, high long, nodes array<long>")
         .groupBy(F.xxhash64("low", "high").alias("tile"))
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
         .select("tile", F.explode("nodes").alias("node"))
@@ -246,5 +246,5 @@ def _confirm(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         with_lookup(texts, broadcast_if_small(meetings, meetings.count()), keys, how="inner")
         .groupBy("tile")
         .agg(F.collect_set(member).alias("members"))
-        .mapInArrow(partial(confirm_tiles, similarity=similarity), "a long, b long")
+        .transform(map_batches, partial(confirm_tiles, similarity=similarity), "a long, b long")
     )
