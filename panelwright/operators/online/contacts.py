@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from panelwright.errors import require_known
 from panelwright.functions.dates import Day, Days
 from panelwright.functions.predicates import Predicate, all_of, among, holds
-from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.bounds import broadcast_if_small, is_small
 from panelwright.operators.filters import checked_where
 from panelwright.operators.panel import PERSON_DAY, Panel
+from panelwright.operators.skew import join_salted
 
 # Internet use is measured from this age.
 MIN_AGE = 12
@@ -55,6 +56,17 @@ def catalogued(catalog: DataFrame, side: str) -> DataFrame:
     return broadcast_if_small(catalog.where(F.col("kind") == ("product" if side == "media" else "ad")).select(*columns))
 
 
+def with_objects(contacts: DataFrame, objects: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Give every contact its object's attributes, or nulls if it has none or an unknown one.
+
+    A catalogue too large to broadcast is joined by shuffle. There the objects that are crowded in ``traffic``, a plain
+    scan of the contacts, are dealt over many tasks, and so are the contacts without an object.
+    """
+    if is_small(objects):
+        return contacts.join(objects, "object_id", "left")
+    return join_salted(contacts, objects, "object_id", "left", traffic.groupBy("object_id").count())
+
+
 def distinct_themes() -> Column:
     return F.array_distinct(F.array_compact("themes"))
 
@@ -97,14 +109,14 @@ class Web:
         """
         objects = catalogued(self.catalog, side)
         columns = ["contact_id", *PERSON_DAY, "ts", "seconds", "object_id", *CONTACT_ATTRIBUTES[side]]
-        rows = self._contacts.where(F.col("side") == side).select(*columns)
-        described = rows.join(objects, "object_id", "left")
+        rows = traffic = self._contacts.where(F.col("side") == side).select(*columns)
+        described = with_objects(rows, objects, traffic)
         selection = all_of("object_name IS NOT NULL", self.scope.media if side == "media" else self.scope.ads, keep)
         chosen = checked_where(described, selection)
         if not others:
             rows, described = chosen.select(*columns), chosen
         if counted:
-            described = rows.dropDuplicates(["contact_id", "resp_id"]).join(objects, "object_id", "left")
+            described = with_objects(rows.dropDuplicates(["contact_id", "resp_id"]), objects, traffic)
         return described.withColumn("selected", holds(selection) if others else F.lit(True))
 
     def partitioned(self, visits: DataFrame, *keys: str) -> DataFrame:
