@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.predicates import all_of
+from panelwright.operators.bounds import collect_bounded
 from panelwright.operators.tv.intervals import bands_touched
 from panelwright.operators.tv.viewing import REACH_SECONDS, Television
 
 # About one session long, so that neither side is repeated much.
 BUCKET_SECONDS = 1800
+# A century of dates and more channels than are on air anywhere.
+MAX_DATES_AND_CHANNELS = 200_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,13 @@ class Extent:
 
     @classmethod
     def of(cls, airings: DataFrame) -> "Extent":
-        bounds = ("collect_set(research_date)", "collect_set(channel_id)", "min(start_s)", "max(end_s)")
-        return cls(*airings.select("slot.*").selectExpr(*bounds).first())
+        """Fetches a row per date and a row per channel. More than ``MAX_DATES_AND_CHANNELS`` is an error."""
+        axes = ("research_date", "channel_id")
+        grouped = airings.select("slot.*").groupingSets([[axis] for axis in axes], *axes)
+        spans = grouped.agg(F.min("start_s"), F.max("end_s"))
+        rows = collect_bounded(spans, MAX_DATES_AND_CHANNELS, "dates and channels in the airing log")
+        dates, channels, starts, ends = ([row[at] for row in rows if row[at] is not None] for at in range(4))
+        return cls(sorted(dates), sorted(channels), min(starts, default=None), max(ends, default=None))
 
     def narrow(self, tv: Television, all_channels: bool = False) -> Television:
         """Leave the viewing outside the extent in its files."""

@@ -1,42 +1,51 @@
 """A check of the search input, to run before trusting a month's reports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import sum_where
 from panelwright.operators.search import GATE_MONTHS, SUBJECT_MONTH
 from panelwright.plans.inputs import open_search
 from panelwright.sources.reports import publishable
+from panelwright.sources.storage import staged
 
 
 @publishable
 def search_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's rows that reports would drop, and list the brands and categories without data."""
     search = open_search(spark, data_dir)
-    rows = (
+    cells = staged(
         search.named(search.activity, "left")
         .groupBy(*SUBJECT_MONTH, "brand", "category")
         .count()
         .transform(search.with_demographics, "left")
+        .groupBy("search_month", "brand", "category", "profiled")
+        .agg(F.sum("count").alias("count"))
     )
     usable = F.col("brand").isNotNull() & F.col("category").isNotNull()
-    months = rows.groupBy("search_month").agg(
+    months = cells.groupBy("search_month").agg(
         F.sum("count").alias("row_count"),
         sum_where(F.col("brand").isNull(), "count").alias("no_brand"),
         sum_where(F.col("category").isNull(), "count").alias("no_category"),
         sum_where(F.col("profiled").isNull(), "count").alias("no_socdem"),
         sum_where(usable, "count").alias("usable"),
-        F.collect_set(F.when(usable, F.col("brand"))).alias("seen_brand"),
-        F.collect_set(F.when(usable, F.col("category"))).alias("seen_category"),
     )
+    report = months.withColumn("enough_history", F.row_number().over(Window.orderBy("search_month")) >= GATE_MONTHS)
+    lists = {"missing_brands": (search.brands(), "brand"), "missing_categories": (search.categories(), "category")}
+    for column, (dictionary, name) in lists.items():
+        gaps = _gaps(dictionary, name, cells.where(usable), cells)
+        listed = gaps.groupBy("search_month").agg(F.sort_array(F.collect_list(name)).alias(column))
+        report = report.join(listed, "search_month", "left").withColumn(column, F.coalesce(column, F.array()))
+    return report.select(*months.columns, *lists, "enough_history")
 
-    def missing(dictionary: DataFrame, name: str) -> Column:
-        return F.sort_array(F.array_except(dictionary.agg(F.collect_set(name)).scalar(), f"seen_{name}"))
 
-    return months.withColumns(
-        {
-            "missing_brands": missing(search.brands(), "brand"),
-            "missing_categories": missing(search.categories(), "category"),
-            "enough_history": F.row_number().over(Window.orderBy("search_month")) >= GATE_MONTHS,
-        }
-    ).drop("seen_brand", "seen_category")
+def _gaps(dictionary: DataFrame, name: str, seen: DataFrame, months: DataFrame) -> DataFrame:
+    """A row for each ``name`` and each of the ``months`` that it was not ``seen`` in.
+
+    Only the list of months goes to every task. The names stay spread out, however many the dictionary has.
+    """
+    months_seen = seen.groupBy(name).agg(F.collect_set("search_month").alias("seen"))
+    every_month = months.agg(F.collect_set("search_month")).scalar()
+    names = dictionary.select(name).distinct().join(months_seen, name, "left")
+    absent = names.withColumn("absent", F.array_except(every_month, F.coalesce("seen", F.array())))
+    return absent.select(name, F.explode("absent").alias("search_month"))
