@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
 from panelwright.llm.frames import workspace, write_table
-from panelwright.llm.skew import join_salted, look_up
 from panelwright.llm.warc import RECORD_END, REVISIT_PROFILE, header_field, html_header, record_id
+from panelwright.operators.skew import join_salted, look_up
 from panelwright.sources.storage import job_folder
 
 # A revisit record's own fields take more room than a payload below this size.

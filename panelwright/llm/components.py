@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.frames import Keep, map_batches
-from panelwright.llm.skew import look_up
 from panelwright.llm.tokens import scrambled
+from panelwright.operators.skew import look_up
 
 LINKS_PER_TASK = 1_000_000
 

@@ -14,9 +14,9 @@ from pyspark.sql.types import DataType, DatetimeType, StringType
 from panelwright.errors import RequestError
 from panelwright.functions.numbers import sum_where
 from panelwright.llm.frames import Keep, fresh_name, stored, with_lookup, workspace
-from panelwright.llm.skew import look_up
 from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.ordering import running_totals
+from panelwright.operators.skew import look_up
 
 # Units above this part of a shard are placed first, and the others fill up.
 HEAVY_SHARE = 0.02

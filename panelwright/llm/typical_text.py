@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from panelwright.llm.copies import copy_keys, later_copies, row_key, without_rows
 from panelwright.llm.frames import Keep, per_text, stored, with_fields, workspace
 from panelwright.llm.perplexity import fences
-from panelwright.llm.skew import look_up
 from panelwright.llm.tokens import Tokens, characters
 from panelwright.operators.joins import attach_totals, join_cells
+from panelwright.operators.skew import look_up
 
 _PROFILE = "copy_keys array<long>, n_chars long, symbols array<int>, times array<int>"
 

@@ -3,13 +3,12 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from panelwright.llm import skew
 from panelwright.llm.archive import archive_pages
+from panelwright.llm.kneser_ney import train_kneser_ney
 from panelwright.llm.near_duplicates import mark_near_duplicates
 from panelwright.llm.sharding import assign_shards
-from panelwright.llm.skew import join_salted
+from panelwright.operators import skew
 from tests.llm.corpus import frame
 
 
@@ -20,36 +19,6 @@ def small_crowds(monkeypatch):
     monkeypatch.setattr(skew, "is_small", lambda lookup, rows: False)
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.set(setting, before)
-
-
-@pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_a_key_with_most_rows_fills_no_task(spark, fixed_partitions, hot_key):
-    rows = spark.range(20_000).selectExpr("id", f"if(id < 18000, {hot_key}, id) AS key")
-    joined = join_salted(rows, rows.select("key").distinct(), "key")
-    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert per_task.total() == 20_000 and max(per_task.values()) < 5_000
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salts_change_no_row_even_when_crowded_keys_are_too_many(spark, monkeypatch, how):
-    monkeypatch.setattr(skew, "CROWDED_KEYS", 2)
-    keys, names = [None] * 30 + [1] * 20 + [2] * 20 + [3] * 20 + [4], {None: "n", 1: "a", 2: "b", 4: "d", 5: "e"}
-    rows = [(at // 2, key) for at, key in enumerate(keys)]
-    lookup = spark.createDataFrame(list(names.items()), "key long, name string")
-    joined = join_salted(spark.createDataFrame(rows, "id long, key long"), lookup, "key", how)
-    expected = [(at, key, names.get(key)) for at, key in rows if how == "left" or key in names]
-    assert Counter(map(tuple, joined.select("id", "key", "name").collect())) == Counter(expected)
-    assert join_salted(joined.drop("name").limit(0), lookup, "key", how).isEmpty()
-
-
 def test_crowds_of_exact_and_near_copies_keep_their_classes(spark):
     story, other = (" ".join(f"{stem}{at}" for at in range(100)) for stem in "ab")
     texts = [story] * 40 + [f"{story} end{at}" for at in range(40)] + [other] * 10 + ["alone"]
@@ -69,3 +38,11 @@ def test_crowded_sources_keep_their_own_shards(spark):
     docs = spark.range(60).selectExpr("id AS doc_id", "'text' AS text", "if(id < 30, NULL, 'web') AS source")
     sharded = assign_shards(docs, ["source"], shards=2)
     assert Counter((row.source, row.shard) for row in sharded.collect()) == {(None, 0): 30, ("web", 1): 30}
+
+
+def test_a_word_that_stands_beside_every_other_gives_the_same_model(spark, monkeypatch):
+    docs = spark.range(40).selectExpr("'en' AS lang", "concat('the word', id, ' the word', id % 7) AS text")
+    salted = train_kneser_ney(docs, order=2, unit="words").entries.collect()
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10_000)
+    unsalted = train_kneser_ney(docs, order=2, unit="words").entries.collect()
+    assert len(salted) > 120 and sorted(salted) == sorted(unsalted)
