@@ -19,6 +19,7 @@ from panelwright.errors import RequestError, require_known
 from panelwright.llm.frames import map_batches, stored, workspace
 from panelwright.llm.tokens import Tokens, characters, slices, words
 from panelwright.operators.bounds import broadcast_if_small
+from panelwright.operators.skew import join_salted
 
 UNITS = {"characters": characters, "words": words}
 # The marks around a text lie just beyond Unicode.
@@ -59,6 +60,8 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 5, unit: str = "characters
     if order < 2:
         raise RequestError("the order must be 2 or more")
     texts = docs.select(language_key().alias("language"), "text")
+    # A context or suffix is shared by an alphabet of characters at most, but by up to a whole vocabulary of words.
+    join = join_salted if unit == "words" else lambda rows, lookup, key: rows.join(lookup, key)
     with workspace(docs.sparkSession) as keep:
         tallies = map_batches(texts, partial(_count, order=order, unit=unit), "language long, gram array<long>, n long")
         longest = keep(tallies.groupBy("language", "gram").agg(F.sum("n").alias("n")))
@@ -74,13 +77,13 @@ def train_kneser_ney(docs: DataFrame, *, order: int = 5, unit: str = "characters
             )
         )
         own_share = ((F.col("n") - F.col("discount")) / F.col("total")).alias("own_share")
-        terms = keep(counts.join(contexts, "context").select("length", "key", "suffix", own_share, "backoff"))
+        terms = keep(join(counts, contexts, "context").select("length", "key", "suffix", own_share, "backoff"))
 
         # The empty n-gram spreads its probability evenly over the symbols seen and one unknown symbol.
         levels = [contexts.where("uniform IS NOT NULL").selectExpr("context AS key", "uniform AS prob")]
         for length in range(1, order + 1):
             shorter = levels[-1].withColumnRenamed("key", "suffix")
-            level = terms.where(F.col("length") == length).join(shorter, "suffix")
+            level = join(terms.where(F.col("length") == length), shorter, "suffix")
             levels.append(keep(level.selectExpr("key", "own_share + backoff * prob AS prob")))
         entries = stored(
             reduce(DataFrame.union, levels)
