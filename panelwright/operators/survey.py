@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import require_known
 from panelwright.functions.numbers import affinity_index, or_zero, percent, round_half_up, value_at
 from panelwright.functions.predicates import Predicate, all_of, among, has_id
-from panelwright.operators.bounds import broadcast_if_small, collect_bounded
+from panelwright.operators.bounds import broadcast_if_small
 from panelwright.operators.filters import require_valid, with_labels
 from panelwright.operators.reshape import stack
 
@@ -27,7 +27,7 @@ TARGET = "TARGET"
 TOTAL = "TOTAL"
 COLUMN_MEASURES = ("sample_n", "universe", "col_per")
 RESPONDENT = ["project_id", "resp_id"]
-MAX_ENTRIES = 1_000_000
+LISTED_IDS = 10_000
 
 # What an answer can be reported by: the codes of its option, brand and category, or their wording.
 ITEM_LEVELS = ("category", "brand", "option_name", "question_text", "category_text", "brand_text", "option_text")
@@ -157,13 +157,21 @@ class Survey:
         return self.entries("option", property_option_id="entry_id", option_name="sys_name", option_text="entry_text")
 
     def _answers_in(self, projects: DataFrame, questions: Column | None) -> DataFrame:
-        """The ids are looked up first, because as literals they let the scan skip folders and row groups."""
+        """The ids are looked up first, because as literals they let the scan skip folders and row groups.
+
+        More than ``LISTED_IDS`` would weigh on the plan and on every task, so those are joined instead.
+        """
         lists = [projects.select("project_id")]
         if questions is not None:
             names = self._entries(["property"], {"property_id": "entry_id", "question": "sys_name"})
             lists.append(names.where(questions).select("property_id"))
         ids = stack(lists)
-        rows = collect_bounded(ids, MAX_ENTRIES, "projects and questions")
+        rows = ids.take(LISTED_IDS + 1)
+        if len(rows) > LISTED_IDS:
+            answers = self.answers
+            for listed in lists:
+                answers = answers.join(broadcast_if_small(listed), listed.columns, "left_semi")
+            return answers.select(*self.answers.columns)
         wanted = [has_id(name, {row[name] for row in rows} - {None}) for name in ids.columns]
         return self.answers.where(all_of(*wanted))
 

@@ -4,11 +4,15 @@ Overwriting partitions in place is not atomic on plain Parquet, so nothing is ev
 load writes its rows to a new folder and then a new index, which says which load holds each part.
 A small commit file makes that index current. A job that stops earlier leaves the table as it was,
 and readers never see half a load. One job at a time may write to a table.
+
+A load has a folder per value of the table's partition column, unless it is packed. The parts of a
+packed load share files, which spares the storage a folder and a file for each of very many small parts.
 """
 
 import json
 import logging
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -23,6 +27,7 @@ from panelwright.sources.storage import OwnFolder, StoragePath
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS = 1_000_000
+_PACKED = "packed-"
 
 
 class PartTable:
@@ -67,8 +72,7 @@ class PartTable:
         if not self.key:
             return self._parquet(self.schema, self.root / "rows" / commit["load"])
         index = self._index(commit).where(condition(parts))
-        loads = [f"load={load}" for (load,) in collect_bounded(index.select("load").distinct(), MAX_FOLDERS, "loads")]
-        rows = self._rows_of(loads).where(condition(parts))
+        rows = self._rows_of(_loads(index)).where(condition(parts))
         current = rows.join(broadcast_if_small(index), sorted({*self.key, *self._address}), "left_semi")
         return current.select(*self.schema.names)
 
@@ -92,11 +96,17 @@ class PartTable:
         self.commit_load(load, parts, dropping=dropping, **facts)
         return stored
 
-    def write_load(self, rows: DataFrame) -> StoragePath:
-        """The first half of :meth:`replace`. Readers do not see the new folder until it is committed."""
-        load = self._new_folder("rows", "load=")
+    def write_load(self, rows: DataFrame, *, packed: bool = False) -> StoragePath:
+        """The first half of :meth:`replace`. Readers do not see the new folder until it is committed.
+
+        A ``packed`` load has one file per task, sorted by key so that scans can skip other parts' row groups.
+        """
+        load = self._new_folder("rows", f"load={_PACKED}" if packed else "load=")
         typed = rows.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in self.schema])
-        typed.write.parquet(str(load), partitionBy=self.partition)
+        if packed:
+            typed.sortWithinPartitions(*self.key).write.parquet(str(load))
+        else:
+            typed.write.parquet(str(load), partitionBy=self.partition)
         return load
 
     def rows_in(self, load: StoragePath) -> DataFrame:
@@ -115,20 +125,32 @@ class PartTable:
     def counted_parts(self) -> DataFrame:
         """The index with the ``stored_rows`` really on disk. Lost folders and unreadable files count as empty."""
         address = sorted({*self.key, *self._address})
-        rows = self._rows_of((self.root / "rows").names(), ignoreCorruptFiles=True)
+        rows = self._rows_of(self._load_names(), ignoreCorruptFiles=True)
         counts = rows.groupBy(*address).agg(F.count("*").alias("stored_rows"))
         return self.parts().join(counts, address, "left").fillna(0, "stored_rows")
 
     def delete(self, parts: DataFrame) -> None:
-        """Drop the parts whose keys are listed. :meth:`vacuum` frees their storage."""
+        """Drop the parts whose keys are listed. :meth:`vacuum` frees their storage.
+
+        Parts that were packed together with any version of them are copied to a new load, so that the old one can go.
+        """
         commit = _last_commit(self.root)
         if commit:
             self._commit(commit, {"index": self._write_index(self._index(commit).join(parts, self.key, "left_anti"))})
+            if packed := self._packed_loads():
+                self.repack(self._rows_of(packed).join(parts, self.key, "left_semi"))
+
+    def repack(self, loads: DataFrame) -> None:
+        """Copy the current parts of each listed ``load`` that is packed to a new one, keeping their notes."""
+        if chosen := _loads(loads.where(F.col("load").startswith(_PACKED))):
+            parts = self.parts().where(F.col("load").isin([load.removeprefix("load=") for load in chosen]))
+            rows = self._rows_of(chosen).join(broadcast_if_small(parts), [*self.key, "load"], "left_semi")
+            self.commit_load(self.write_load(rows, packed=True), parts)
 
     def folders_holding(self, parts: DataFrame) -> list[str]:
         """Every folder on disk with rows of the listed parts, whether or not they are current."""
-        rows = self._rows_of((self.root / "rows").names()).select(*{*self.key, *self._address}).distinct()
-        addresses = rows.join(parts, self.key, "left_semi").select(*self._address).distinct()
+        rows = self._rows_of(self._load_names()).select(*{*self.key, *self._address}).distinct()
+        addresses = rows.join(parts, self.key, "left_semi").select(*self._address)
         return sorted(str(self.root / "rows" / "/".join(path)) for path in _paths(addresses))
 
     def vacuum(self) -> list[str]:
@@ -153,7 +175,7 @@ class PartTable:
         """The loads, and where the index knows them their partitions, that hold a current part."""
         if not self.key:
             return {commit["load"]} if commit else set()
-        paths = _paths(self._index(commit).select(*self._address).distinct())
+        paths = _paths(self._index(commit).select(*self._address))
         return {folder for path in paths for folder in (path[0], "/".join(path))}
 
     def _unused_folders(self) -> Iterator[StoragePath]:
@@ -167,12 +189,21 @@ class PartTable:
                 parts = [name for name in (loads / load).names() if "=" in name]
                 yield from (loads / load / name for name in parts if f"{load}/{unquote(name)}" not in in_use)
 
+    def _packed_loads(self) -> list[str]:
+        """The packed loads that hold a current part. A table without any runs no Spark job for this."""
+        return list(filter(_is_packed, _loads(self.parts()))) if any(map(_is_packed, self._load_names())) else []
+
+    def _load_names(self) -> list[str]:
+        return (self.root / "rows").names()
+
     def _rows_of(self, loads: Sequence[str], **options: bool) -> DataFrame:
         root, schema = self.root / "rows", StructType([*self.schema, self._index_schema["load"]])
         if not loads:
             return self._empty(schema)
         reader = root.spark.read.schema(schema).options(basePath=str(root), **options)
-        return reader.parquet(*[str(root / load) for load in loads])
+        # One scan cannot take folders of different depths.
+        layouts = [[str(root / load) for load in loads if _is_packed(load) == packed] for packed in (False, True)]
+        return reduce(DataFrame.unionByName, [reader.parquet(*folders) for folders in layouts if folders])
 
     def _new_folder(self, parent: str, prefix: str = "") -> OwnFolder:
         self._own_folders.append(OwnFolder.inside(self.root / parent, prefix))
@@ -199,9 +230,20 @@ class PartTable:
         return self.root.spark.range(1).limit(0).select().to(schema)
 
 
+def _is_packed(load: str) -> bool:
+    return load.startswith(f"load={_PACKED}")
+
+
+def _loads(parts: DataFrame) -> list[str]:
+    return [f"load={load}" for (load,) in collect_bounded(parts.select("load").distinct(), MAX_FOLDERS, "loads")]
+
+
 def _paths(addresses: DataFrame) -> list[list[str]]:
-    rows = collect_bounded(addresses, MAX_FOLDERS, "folders")
-    return [[f"{name}={value}" for name, value in row.asDict().items()] for row in rows]
+    """The distinct folders at these addresses. A packed load has none inside it."""
+    inner = {name: F.when(~F.col("load").startswith(_PACKED), F.col(name)) for name in addresses.columns[1:]}
+    rows = collect_bounded(addresses.withColumns(inner).distinct(), MAX_FOLDERS, "folders")
+    paths = [[f"{name}={value}" for name, value in row.asDict().items()] for row in rows]
+    return [path[:1] if _is_packed(path[0]) else path for path in paths]
 
 
 def _last_commit(root: StoragePath) -> dict:
