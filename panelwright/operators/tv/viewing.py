@@ -24,6 +24,7 @@ from panelwright.operators.tv.intervals import (
     near_dayparts,
     without_overlaps,
 )
+from panelwright.operators.workload import Workload
 from panelwright.sources.storage import staged
 
 # Someone counts as a viewer after this many seconds.
@@ -108,6 +109,11 @@ class Television:
         )
         return self.in_market(self._sessions.where(in_scope))
 
+    @cached_property
+    def _workload(self) -> Workload:
+        scans = [table.where(self.scope.days.cover()) for table in (self._sessions, self._person_days)]
+        return Workload(*scans, bucketed=self._bucketed)
+
     def on_selected_days(self) -> Column:
         """A filter for tables with a ``research_date``. They do not know day types, but the panel does."""
         return F.col("research_date").isin(self.panel.dates) if self.scope.days.day_types else self.scope.days.cover()
@@ -215,9 +221,7 @@ class Television:
         spans = self.sessions.where(wanted)
         for column, sets in contexts.items():
             spans = with_label_bits(spans, column, sets)
-        spans = longest_per_start(spans, keys)
-        if not self._bucketed:
-            spans = spans.repartition(*PERSON_DAY)
+        spans = self._workload.partitioned(longest_per_start(spans, keys), *PERSON_DAY)
         for column, sets in contexts.items():
             spans = labels_from_bits(spans, column, sets)
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
