@@ -58,3 +58,7 @@ def test_small_shuffles_of_viewing_are_not_merged_into_large_tasks(spark, data,
 
 def test_tasks_for_places_follow_the_rows(tasks_of):
     assert tasks_of("tv_location_figures") >= TASKS
+
+
+def test_tasks_for_dayparts_follow_the_rows(tasks_of):
+    assert tasks_of("tv_daypart_share") >= TASKS
