@@ -140,11 +140,11 @@ class PartTable:
             if packed := self._packed_loads():
                 self.repack(self._rows_of(packed).join(parts, self.key, "left_semi"))
 
-    def repack(self, loads: DataFrame) -> None:
+    def repack(self, loads: DataFrame, **options: bool) -> None:
         """Copy the current parts of each listed ``load`` that is packed to a new one, keeping their notes."""
-        if chosen := _loads(loads.where(F.col("load").startswith(_PACKED))):
+        if chosen := sorted(set(_loads(loads)).intersection(self._packed_loads())):
             parts = self.parts().where(F.col("load").isin([load.removeprefix("load=") for load in chosen]))
-            rows = self._rows_of(chosen).join(broadcast_if_small(parts), [*self.key, "load"], "left_semi")
+            rows = self._rows_of(chosen, **options).join(broadcast_if_small(parts), [*self.key, "load"], "left_semi")
             self.commit_load(self.write_load(rows, packed=True), parts)
 
     def folders_holding(self, parts: DataFrame) -> list[str]:
@@ -190,8 +190,9 @@ class PartTable:
                 yield from (loads / load / name for name in parts if f"{load}/{unquote(name)}" not in in_use)
 
     def _packed_loads(self) -> list[str]:
-        """The packed loads that hold a current part. A table without any runs no Spark job for this."""
-        return list(filter(_is_packed, _loads(self.parts()))) if any(map(_is_packed, self._load_names())) else []
+        """The packed loads on disk that hold a current part. A table without any runs no Spark job for this."""
+        packed = set(filter(_is_packed, self._load_names()))
+        return sorted(packed.intersection(_loads(self.parts()))) if packed else []
 
     def _load_names(self) -> list[str]:
         return (self.root / "rows").names()

@@ -5,7 +5,7 @@ import pytest
 
 from panelwright.errors import DataError
 from panelwright.operators import survey
-from panelwright.plans.deliveries.survey import survey_archive_report, survey_project_purge
+from panelwright.plans.deliveries.survey import survey_archive_report, survey_project_purge, survey_store_audit
 from panelwright.plans.inputs import open_deliveries
 from panelwright.sources.storage import StoragePath
 from panelwright.sources.survey_store import SurveyStore
@@ -80,3 +80,23 @@ def test_a_store_that_is_filled_from_tables_shares_files_too(spark, tmp_path):
     counts = survey_project_purge(spark, data, target=str(tmp_path / "store"), project_ids=[1])
     assert_same_rows(counts.collect(), [("weight", project, 1, int(project != 1)) for project in PROJECTS])
     assert len(row_files(tmp_path)) == 1
+
+
+def test_an_audit_reloads_only_the_projects_of_an_unreadable_shared_file(spark, tmp_path):
+    files = [archive(at + 1, PROJECTS[at::20], "a", "b") for at in range(20)]
+    data, target = write_tables(tmp_path, delivery_file=files), str(tmp_path / "store")
+
+    def flagged():
+        rows = survey_store_audit.plan(spark, data, target=target).collect()
+        assert [row.final_count for row in rows] == [2] * len(PROJECTS)
+        return {row.project_id for row in rows if row.stale or row.mismatch}
+
+    assert flagged() == set() and len(row_files(tmp_path)) <= len(files)
+    garbled = row_files(tmp_path)[0]
+    lost = set(pq.ParquetFile(garbled).read()["project_id"].to_pylist())
+    # The damage is made up for the test.
+    garbled.write_bytes(b"no Parquet")
+    assert flagged() == lost and flagged() == set()
+    store = SurveyStore(StoragePath(spark, target))
+    assert {row.project_id for row in store.load_log().where("load_no > 1").collect()} == lost
+    assert stored_answers(store) == [(project, text) for project in PROJECTS for text in "ab"]
