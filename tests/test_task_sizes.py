@@ -62,3 +62,7 @@ def test_tasks_for_places_follow_the_rows(tasks_of):
 
 def test_tasks_for_dayparts_follow_the_rows(tasks_of):
     assert tasks_of("tv_daypart_share") >= TASKS
+
+
+def test_tasks_for_hours_follow_the_rows(tasks_of):
+    assert tasks_of("tv_hourly_curve") >= TASKS
