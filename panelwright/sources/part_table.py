@@ -147,6 +147,15 @@ class PartTable:
             rows = self._rows_of(chosen, **options).join(broadcast_if_small(parts), [*self.key, "load"], "left_semi")
             self.commit_load(self.write_load(rows, packed=True), parts)
 
+    def compact(self) -> None:
+        """Repack the packed loads in which most rows have been replaced, so that :meth:`vacuum` can free them."""
+        if packed := self._packed_loads():
+            address = [*self.key, "load"]
+            current = self.parts().select(*address, F.lit(True).alias("is_current"))
+            stored = self._rows_of(packed).groupBy(*address).count().join(current, address, "left")
+            loads = stored.groupBy("load").agg(F.expr("sum(if(is_current, count, -count)) AS balance"))
+            self.repack(loads.where("balance < 0"))
+
     def folders_holding(self, parts: DataFrame) -> list[str]:
         """Every folder on disk with rows of the listed parts, whether or not they are current."""
         rows = self._rows_of(self._load_names()).select(*{*self.key, *self._address}).distinct()

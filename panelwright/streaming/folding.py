@@ -93,6 +93,7 @@ def remeasure_into(
 
 def tidy(table: PartTable, batch_id: int) -> None:
     if (batch_id + 1) % BATCHES_PER_VACUUM == 0:
+        table.compact()
         table.vacuum()
 
 

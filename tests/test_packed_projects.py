@@ -9,6 +9,8 @@ from panelwright.plans.deliveries.survey import survey_archive_report, survey_pr
 from panelwright.plans.inputs import open_deliveries
 from panelwright.sources.storage import StoragePath
 from panelwright.sources.survey_store import SurveyStore
+from panelwright.streaming import folding
+from panelwright.streaming.deliveries import survey_delivery_stream
 from tests.archives import answers, delivery, tarball
 from tests.compare import assert_same_rows
 from tests.tables import write_tables
@@ -100,3 +102,11 @@ def test_an_audit_reloads_only_the_projects_of_an_unreadable_shared_file(spark,
     store = SurveyStore(StoragePath(spark, target))
     assert {row.project_id for row in store.load_log().where("load_no > 1").collect()} == lost
     assert stored_answers(store) == [(project, text) for project in PROJECTS for text in "ab"]
+
+
+def test_a_stream_writes_few_files_and_frees_those_that_are_mostly_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folding, "BATCHES_PER_VACUUM", 2)
+    data = write_tables(tmp_path, delivery_file=[archive(1, PROJECTS, "a"), archive(2, PROJECTS[:200], "b", "c")])
+    expected = [("answer", project, *((2, 2) if project <= 200 else (1, 1))) for project in PROJECTS]
+    assert_same_rows(survey_delivery_stream(spark, data, target=str(tmp_path / "store")).collect(), expected)
+    assert sorted(pq.read_metadata(file).num_rows for file in row_files(tmp_path)) == [100, 400]
