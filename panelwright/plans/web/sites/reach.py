@@ -182,7 +182,7 @@ def _resource_visits(web: Web) -> DataFrame:
 
 def _product_visits(web: Web) -> DataFrame:
     """Daily visits per product, kept together by person and day so that regrouping them needs no shuffle."""
-    visits = web.visits("media", ["object_id"]).repartition(*PERSON_DAY)
+    visits = web.partitioned(web.visits("media", ["object_id"]), *PERSON_DAY)
     return visits.join(catalogued(web.catalog, "media"), "object_id")
 
 

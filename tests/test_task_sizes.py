@@ -66,3 +66,7 @@ def test_tasks_for_dayparts_follow_the_rows(tasks_of):
 
 def test_tasks_for_hours_follow_the_rows(tasks_of):
     assert tasks_of("tv_hourly_curve") >= TASKS
+
+
+def test_tasks_for_the_media_tree_follow_the_rows(tasks_of):
+    assert tasks_of("web_hierarchy_reach") >= TASKS
