@@ -26,6 +26,7 @@ from panelwright.operators.tv.intervals import (
 )
 from panelwright.operators.workload import Workload
 from panelwright.sources.storage import staged
+from panelwright.sources.tables import OnFirstUse
 
 # Someone counts as a viewer after this many seconds.
 REACH_SECONDS = 60
@@ -91,12 +92,17 @@ class Television:
         scope: TvScope = TvScope(),
         bucketed: bool = False,
     ) -> None:
-        self.scope, self._bucketed = scope, bucketed
+        self.scope = scope
         self._sessions, self._person_days, self._catalog = sessions, person_days, catalog
+        self._workload = Workload(
+            OnFirstUse(lambda: sessions.where(scope.days.cover())),
+            OnFirstUse(lambda: person_days.where(scope.days.cover())),
+            bucketed=bucketed,
+        )
 
     @cached_property
     def panel(self) -> Panel:
-        panel = Panel(self._person_days, self.scope.days, base_date=self.scope.base_date)
+        panel = Panel(self._person_days, self.scope.days, base_date=self.scope.base_date, workload=self._workload)
         return panel.living_in(self.scope.city) if self.scope.city else panel
 
     @cached_property
@@ -109,11 +115,6 @@ class Television:
         )
         return self.in_market(self._sessions.where(in_scope))
 
-    @cached_property
-    def _workload(self) -> Workload:
-        scans = [table.where(self.scope.days.cover()) for table in (self._sessions, self._person_days)]
-        return Workload(*scans, bucketed=self._bucketed)
-
     def on_selected_days(self) -> Column:
         """A filter for tables with a ``research_date``. They do not know day types, but the panel does."""
         return F.col("research_date").isin(self.panel.dates) if self.scope.days.day_types else self.scope.days.cover()

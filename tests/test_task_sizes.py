@@ -70,3 +70,7 @@ def test_tasks_for_hours_follow_the_rows(tasks_of):
 
 def test_tasks_for_the_media_tree_follow_the_rows(tasks_of):
     assert tasks_of("web_hierarchy_reach") >= TASKS
+
+
+def test_tasks_that_add_days_up_by_person_follow_the_rows(tasks_of):
+    assert tasks_of("tv_channel_group_reach", ["resp_id"]) >= TASKS
