@@ -5,8 +5,14 @@ import pytest
 
 from panelwright.errors import DataError
 from panelwright.operators import survey
-from panelwright.plans.deliveries.survey import survey_archive_report, survey_project_purge, survey_store_audit
+from panelwright.plans.deliveries.survey import (
+    survey_archive_report,
+    survey_delivery_load,
+    survey_project_purge,
+    survey_store_audit,
+)
 from panelwright.plans.inputs import open_deliveries
+from panelwright.sources import survey_store
 from panelwright.sources.storage import StoragePath
 from panelwright.sources.survey_store import SurveyStore
 from panelwright.streaming import folding
@@ -110,3 +116,17 @@ def test_a_stream_writes_few_files_and_frees_those_that_are_mostly_replaced(spar
     expected = [("answer", project, *((2, 2) if project <= 200 else (1, 1))) for project in PROJECTS]
     assert_same_rows(survey_delivery_stream(spark, data, target=str(tmp_path / "store")).collect(), expected)
     assert sorted(pq.read_metadata(file).num_rows for file in row_files(tmp_path)) == [100, 400]
+
+
+def test_a_load_shares_files_only_among_small_projects(spark, tmp_path, monkeypatch):
+    def load(*files):
+        data = write_tables(tmp_path / str(len(files)), delivery_file=files)
+        summary = survey_delivery_load(spark, data, target=str(tmp_path / "store"))
+        return {row.project_id: row.row_count for row in summary.collect()}
+
+    monkeypatch.setattr(survey_store, "ROWS_PER_FOLDER", 2)
+    small, large = archive(1, PROJECTS, "a"), archive(2, PROJECTS[:101], "b", "c")
+    assert load(small) == dict.fromkeys(PROJECTS, 1) and len(row_files(tmp_path)) == 1
+    for _ in range(2):
+        assert load(small, large) == dict.fromkeys(PROJECTS, 1) | dict.fromkeys(PROJECTS[:101], 2)
+        assert len(row_files(tmp_path)) == 1 + 101
