@@ -55,6 +55,16 @@ def longest_per_start(intervals: DataFrame, keys: Sequence[str], *aggregates: Co
     return covering.groupBy(*keys, "start_s").agg(F.max("end_s").alias("end_s"), *aggregates)
 
 
+def thinned_where(intervals: DataFrame, keys: Sequence[str], crowded: Column) -> DataFrame:
+    """Drop empty intervals, and keep only the :func:`longest_per_start` of the keys that are ``crowded``.
+
+    The windows below give the same rows either way. Ordinary keys repeat next to nothing, so combining them
+    would only hold a whole file split in a task's memory and shuffle it once more.
+    """
+    covering = intervals.where(F.col("end_s") > F.col("start_s")).select(*keys, "start_s", "end_s")
+    return covering.where(~crowded).unionByName(longest_per_start(covering.where(crowded), keys))
+
+
 def without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim each key's intervals so that every second is covered once."""
     trimmed = intervals.withColumn("start_s", F.greatest("start_s", _covered_until(keys)))
@@ -120,5 +130,5 @@ def length() -> Column:
 
 
 def _covered_until(keys: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy("start_s").rowsBetween(Window.unboundedPreceding, -1)
-    return F.max("end_s").over(earlier)
+    longest_first = Window.partitionBy(*keys).orderBy("start_s", F.desc("end_s"))
+    return F.max("end_s").over(longest_first.rowsBetween(Window.unboundedPreceding, -1))

@@ -22,6 +22,7 @@ from panelwright.operators.tv.intervals import (
     longest_per_start,
     merge_runs,
     near_dayparts,
+    thinned_where,
     without_overlaps,
 )
 from panelwright.operators.workload import Workload
@@ -193,7 +194,7 @@ class Television:
             return days.withColumnRenamed("household_id", "resp_id")
 
         members = self.panel.attach(thinned(self.sessions))
-        sessions = members.withColumn("resp_id", F.col("household_id")).select(*thinned(self.sessions).columns)
+        sessions = thinned(members.withColumn("resp_id", F.col("household_id")))
         return self._with(sessions, self.panel.changed(households))
 
     def spans(
@@ -222,12 +223,17 @@ class Television:
         spans = self.sessions.where(wanted)
         for column, sets in contexts.items():
             spans = with_label_bits(spans, column, sets)
-        spans = self._workload.partitioned(longest_per_start(spans, keys), *PERSON_DAY)
+        spans = self._workload.partitioned(thinned_where(spans, keys, self._flooded), *PERSON_DAY)
         for column, sets in contexts.items():
             spans = labels_from_bits(spans, column, sets)
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
         return clip_to_dayparts(spans, dayparts) if dayparts else spans
 
+    @cached_property
+    def _flooded(self) -> Column:
+        """Holds for every person's day on which a faulty meter sent too many sessions to give them to one task."""
+        return self._workload.crowded(self._sessions.where(self.scope.days.cover()), *PERSON_DAY)
+
     def _with(self, sessions: DataFrame, panel: Panel) -> "Television":
         other = copy.copy(self)
         other.sessions, other.panel = sessions, panel

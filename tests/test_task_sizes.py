@@ -5,7 +5,7 @@ import re
 import pytest
 
 from panelwright.operators import workload
-from panelwright.operators.tv.viewing import TvScope
+from panelwright.operators.tv.viewing import Television, TvScope
 from panelwright.plans.inputs import open_television
 from panelwright.registry import all_jobs
 from tests.compare import assert_same_rows
@@ -64,6 +64,35 @@ def test_tasks_for_dayparts_follow_the_rows(tasks_of):
     assert tasks_of("tv_daypart_share") >= TASKS
 
 
+@pytest.mark.parametrize("job", ["tv_daypart_share", "tv_hourly_curve"])
+def test_ordinary_viewing_reaches_its_tasks_without_being_held_or_shuffled_first(spark, data, monkeypatch, capsys, job):
+    monkeypatch.setattr(workload, "ROWS_PER_TASK", PEOPLE)
+    JOBS[job].plan(spark, data).explain()
+    assert not re.search(r"(keys=\[|hashpartitioning\()resp_id[^\])]*start_s", capsys.readouterr().out)
+
+
+def test_a_flooded_day_still_shrinks_before_it_goes_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(workload, "ROWS_PER_TASK", 2000)
+    dealt, deal = [], workload.Workload.partitioned
+    monkeypatch.setattr(
+        workload.Workload, "partitioned", lambda *given, **more: dealt.append(given[1]) or deal(*given, **more)
+    )
+    day = ["DATE '2024-03-01' AS research_date", "7 AS channel_id", "18000 + id % 10 AS start_s", "19000 + id AS end_s"]
+    sessions = spark.range(10_000).selectExpr("least(id, 100) AS resp_id", *day)
+    spans = Television(sessions, sessions.limit(0), None).spans()
+    assert dealt[0].count() == 100 + 10
+    seconds = spans.selectExpr("resp_id", "end_s - start_s AS seconds").groupBy("resp_id").sum("seconds")
+    assert dict(seconds.collect()) == {who: 1000 + who - who % 10 for who in range(100)} | {100: 10_999}
+
+
+@pytest.mark.parametrize("as_runs", [False, True])
+def test_sessions_that_start_together_give_one_span(spark, tmp_path, as_runs):
+    together = [session(1, 7, "19:00", end) for end in ("19:10", "20:00", "19:30", "20:00", "19:00", None)]
+    folder = write_tables(tmp_path, tv_viewing=[*together, session(1, 7, "22:00", "21:00")])
+    spans = open_television(spark, folder, TvScope()).spans(as_runs=as_runs)
+    assert [(span.start_s, span.end_s) for span in spans.collect()] == [(19 * 3600, 20 * 3600)]
+
+
 def test_tasks_for_hours_follow_the_rows(tasks_of):
     assert tasks_of("tv_hourly_curve") >= TASKS
 
