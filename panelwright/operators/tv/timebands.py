@@ -22,7 +22,7 @@ from panelwright.operators.audience import (
 )
 from panelwright.operators.panel import PERSON_DAY
 from panelwright.operators.tv.frequency import with_contact_model
-from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, cut_into_bands, length
+from panelwright.operators.tv.intervals import WHOLE_DAY, Daypart, length
 from panelwright.operators.tv.time_grid import WEEKDAY_POPULATION_MEASURES, TimeGrid
 from panelwright.operators.tv.viewing import (
     CHANNEL_ATTRIBUTES,
@@ -237,9 +237,8 @@ def _viewing_cells(tv: Television, request: TimebandRequest, channel_slices: lis
         by=[name for name in request.slices if name in (*CONTEXT_ATTRIBUTES, MARKET)],
         unrecognised=with_total and request.total_type == "TV_SET",
         as_runs=any(condition.consecutive for condition in request.conditions().values()),
+        band_seconds=grid.band_seconds,
     )
-    if grid.band_seconds:
-        spans = cut_into_bands(spans, grid.band_seconds)
     if tv.scope.channels is not None or request.total_type == "THEMATIC" or set(channel_slices) - {"channel_id"}:
         spans = tv.described(spans).withColumn("theme", F.array_distinct("themes"))
     selected = all_of("channel_id IS NOT NULL", tv.scope.channels)

@@ -3,12 +3,13 @@
 import copy
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.errors import RequestError
+from panelwright.functions.clock import DAY_SECONDS
 from panelwright.functions.dates import Day, Days
 from panelwright.functions.predicates import NamedPredicates, Predicate, all_of, among
 from panelwright.operators.bounds import broadcast_if_small, never_broadcast
@@ -18,6 +19,7 @@ from panelwright.operators.panel import PERSON_ATTRIBUTES, PERSON_DAY, Panel
 from panelwright.operators.tv.intervals import (
     Daypart,
     clip_to_dayparts,
+    cut_into_bands,
     length,
     longest_per_start,
     merge_runs,
@@ -205,13 +207,15 @@ class Television:
         by: Sequence[str] = (),
         unrecognised: bool = False,
         as_runs: bool = False,
+        band_seconds: int | None = None,
     ) -> DataFrame:
         """Viewing as intervals that cover no second twice for one person, day and channel.
 
         ``contexts`` names sets of sessions, such as places, and ``by`` lists context attributes; a
         second counts once within each. ``unrecognised`` keeps the set being on without a channel.
-        ``as_runs`` also joins intervals that touch. The result is partitioned by person and day, so
-        the panel joins to it, and days are added up, without another shuffle.
+        ``as_runs`` also joins intervals that touch, and ``band_seconds`` cuts them into regular bands with a
+        ``band_start``. The result is partitioned by person and day, so the panel joins to it, and days are
+        added up, without another shuffle.
         """
         contexts = contexts or {}
         if taken := set(contexts) & set(self.sessions.columns):
@@ -223,11 +227,21 @@ class Television:
         spans = self.sessions.where(wanted)
         for column, sets in contexts.items():
             spans = with_label_bits(spans, column, sets)
-        spans = self._workload.partitioned(thinned_where(spans, keys, self._flooded), *PERSON_DAY)
+        spans = thinned_where(spans, keys, self._flooded)
+        spans = self._workload.partitioned(spans, *PERSON_DAY, added_rows=partial(self._cuts, band_seconds))
         for column, sets in contexts.items():
             spans = labels_from_bits(spans, column, sets)
         spans = (merge_runs if as_runs else without_overlaps)(spans.select(*keys, "start_s", "end_s"), keys)
-        return clip_to_dayparts(spans, dayparts) if dayparts else spans
+        spans = clip_to_dayparts(spans, dayparts) if dayparts else spans
+        return cut_into_bands(spans, band_seconds) if band_seconds else spans
+
+    def _cuts(self, band_seconds: int | None) -> float:
+        """About how often sessions cross from one band into the next. Each time makes one more row."""
+        if not band_seconds:
+            return 0
+        sessions = self._sessions.where(self.scope.days.cover() & ~self._flooded).where("end_s > start_s")
+        (seconds,) = sessions.selectExpr(f"sum(least(double(end_s) - start_s, {DAY_SECONDS}))").first()
+        return (seconds or 0) / band_seconds
 
     @cached_property
     def _flooded(self) -> Column:

@@ -97,6 +97,18 @@ def test_tasks_for_hours_follow_the_rows(tasks_of):
     assert tasks_of("tv_hourly_curve") >= TASKS
 
 
+def test_tasks_for_hours_follow_the_pieces_of_long_sessions(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(workload, "ROWS_PER_TASK", ROWS_PER_TASK)
+    people = range(50)
+    all_day = [session(who, 7, "05:00", "29:00") for who in people]
+    folder = write_tables(tmp_path, panel_day=[person(who, 100) for who in people], tv_viewing=all_day)
+    curve = JOBS["tv_hourly_curve"].plan(spark, folder)
+    curve.explain()
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(tasks) >= 24 * len(people) / ROWS_PER_TASK
+    assert [row.rtg_per for row in curve.collect()] == [100.0] * (2 * 24 * 2)
+
+
 def test_tasks_for_the_media_tree_follow_the_rows(tasks_of):
     assert tasks_of("web_hierarchy_reach") >= TASKS
 
