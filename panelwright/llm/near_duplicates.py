near_duplicate_classes: rule out unmatched texts by pairs of postings

Symptom: Five times the documents (0.10 to 0.51 GB) took 6.9 times the shuffle, 173 and 1190 MB.
Evidence: In a larger corpus more single MinHash postings are shared by chance, so the texts that could not be ruled out grew 7.9 times (7,820 to 61,624), and all later joins carried them.
Fix: Rule texts out by the pairs of postings they have to themselves, which keeps every pair at the match threshold and halves the rows counted; list lengths are counted only for the texts that remain (7,435 and 38,310).
Effect: at 0.6 GB of input CPU 642 -> 545 s, shuffle 1.79 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.62 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 772 MB; at 6 GB of input CPU 4146 -> 2688 s, shuffle 51.35 -> 27.89 GB, spill 4.28 -> 0.00 GB, read 41.62 -> 37.05 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 853 -> 753 MB; with hot keys, at 0.6 GB of input CPU 701 -> 757 s, shuffle 1.86 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.79 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 292 -> 236 MB.

@@ -107,24 +107,42 @@ def _signed(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
 
 
 def _matchable(nodes: DataFrame, similarity: Similarity, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The nodes that can have a match, and the ``length`` of the list of every ``posting`` that nodes share."""
-    is_shared = F.col("length") > 1
-    lists = keep(
-        nodes.select("node", F.explode("postings").alias("posting"))
-        .groupBy("posting")
-        .agg(F.count("*").alias("length"), F.min("node").alias("node"))
-        .groupBy(F.when(is_shared, F.col("posting")).alias("posting"), F.when(~is_shared, F.col("node")).alias("node"))
-        .agg(F.sum("length").alias("length"))
+    """The nodes that can have a match, and the ``length`` of the list of every ``posting`` that those share.
+
+    Matching nodes differ in fewer than ``prefix_length`` coordinates, and each of those spoils one of their traits
+    at most. So a node that has that many traits to itself matches nothing.
+    """
+    alone = keep(
+        nodes.select("node", F.explode(_traits(similarity)).alias("trait"))
+        .groupBy("trait")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+        .where(F.col("count") >= similarity.prefix_length)
+        .select("node")
     )
-    # Postings that no other node has are the rarest of all. They use up the start of a prefix, and often all of it.
-    alone = lists.where(F.col("node").isNotNull() & (F.col("length") >= similarity.prefix_length)).select("node")
     nodes = keep(nodes.join(broadcast_if_small(alone, alone.count()), "node", "left_anti"))
-    return nodes, lists.where("posting IS NOT NULL").select("posting", "length")
+    lists = nodes.select(F.explode("postings").alias("posting")).groupBy("posting").agg(F.count("*").alias("length"))
+    return nodes, keep(lists.where("length > 1"))
+
+
+def _traits(similarity: Similarity) -> Column:
+    """A node's postings two by two, or singly where the threshold is so low that a match can spoil every pair.
+
+    The larger a corpus is, the more single postings are shared by chance. Pairs of them rarely are.
+    """
+    n_pairs = similarity.coordinates // 2
+    if n_pairs < similarity.prefix_length:
+        return F.col("postings")
+    halves = [F.slice("postings", start, n_pairs) for start in (1, n_pairs + 1)]
+    return F.zip_with(*halves, lambda one, other: F.xxhash64(one, other))
 
 
 def _prefixes(nodes: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with the postings of their ``prefix`` that some other node has too.
 
+    Postings that no other node has are the rarest of all. They use up the start of a prefix, and sometimes all of it.
     ``centrality`` is high for a node whose postings are widely shared, as an original's are among its copies.
     """
     room = F.size("lists") - (similarity.coordinates - similarity.prefix_length)
@@ -136,6 +154,7 @@ def _prefixes(nodes: DataFrame, lists: DataFrame, similarity: Similarity) -> Dat
             F.collect_list(F.struct("length", "posting")).alias("lists"),
             F.sum(F.floor(16 * F.log("length"))).alias("centrality"),
         )
+        .where(room > 0)
         .select("node", "centrality", F.slice(F.sort_array("lists").posting, 1, room).alias("prefix"))
         .join(nodes.select("node", "doc_id", "text_hash", "n_shingles", "sketch"), "node")
     )
