web_session_lengths: form sessions in one shuffle of the views

Symptom: The job shuffled 271 MB for 0.05 GB of input.
Evidence: Views moved three times before they were sessions: to drop copies (67 MB), to be added up per half hour (70 MB, since that left 1.88 of 2.05 million rows) and to be put in order (39 MB).
Fix: Shuffle views once by person and day, in tasks sized by rows, and let one sort both drop the copies and form the sessions; only flooded days are still made distinct and added up over many tasks first.
Effect: at 1 GB of input CPU 397 -> 402 s, shuffle 2.85 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.79 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1506 -> 1089 s, shuffle 17.51 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 4.69 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 400 -> 366 s, shuffle 2.29 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.14 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -125,6 +125,10 @@ class Web:
         """Bring the rows of each person, or person's day, into one task."""
         return self._workload.partitioned(visits, *keys)
 
+    def flooded_days(self) -> Column:
+        """Holds for every person's day whose contacts should be combined before they are :meth:`partitioned`."""
+        return self._workload.crowded(self._contacts, *PERSON_DAY)
+
     def visits(
         self, side: str, by: Sequence[str | Column], *, counted: bool = False, keep: Predicate = None
     ) -> DataFrame:

@@ -9,18 +9,12 @@ from panelwright.functions.bands import band_label
 from panelwright.functions.dates import Days
 from panelwright.functions.numbers import margin, or_zero, percent, thousands
 from panelwright.operators.bounds import never_broadcast
-from panelwright.operators.online.contacts import MIN_AGE
+from panelwright.operators.online.contacts import MIN_AGE, WebScope
 from panelwright.operators.panel import PERSON_DAY, Panel
-from panelwright.plans.inputs import open_table
+from panelwright.plans.inputs import open_table, open_web
 from panelwright.sources.part_table import PartTable
 from panelwright.sources.reports import published
-from panelwright.sources.session_store import (
-    MAX_DELAY_DAYS,
-    session_pieces,
-    sessions_table,
-    timely_views,
-    whole_sessions,
-)
+from panelwright.sources.session_store import MAX_DELAY_DAYS, sessions_at_once, sessions_table, timely_views
 from panelwright.sources.storage import job_folder
 
 _CELL = ["resource_name", "length_band", "depth_band"]
@@ -47,8 +41,8 @@ def web_session_lengths(
     table = sessions_table(job_folder(spark, target, "web-sessions"))
     if not PartTable.exists_in(table.root):
         contacts, catalog = (open_table(spark, data_dir, name) for name in ("web_contact", "media_catalog"))
-        views = timely_views(contacts, catalog, max_delay_days).distinct()
-        table.replace(whole_sessions(session_pieces(views)), filled_at_once=True)
+        views = timely_views(contacts, catalog, max_delay_days)
+        table.replace(sessions_at_once(views, open_web(spark, data_dir, WebScope())), filled_at_once=True)
 
     panel = Panel(open_table(spark, data_dir, "panel_day"), days, f"age >= {MIN_AGE}")
     sessions = table.read(F.col("research_date").isin(panel.dates) if days.day_types else days.cover())

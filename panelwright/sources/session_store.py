@@ -1,9 +1,9 @@
 """The stored table of web sessions, which a stream keeps current or a batch job fills at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.operators.online.contacts import catalogued, contact_seconds, daily_visits
+from panelwright.operators.online.contacts import Web, catalogued, contact_seconds, daily_visits
 from panelwright.operators.online.sessions import gap_slot, merge_sessions, time_span
 from panelwright.operators.panel import PERSON_DAY
 from panelwright.sources.part_table import PartTable
@@ -47,3 +47,22 @@ def whole_sessions(pieces: DataFrame) -> DataFrame:
     """Pieces, and sessions stored earlier, united and ready to be written."""
     sessions = merge_sessions(pieces.withColumnRenamed("duration_s", "seconds"), [*PERSON_DAY, *_VISIT])
     return sessions.withColumnRenamed("seconds", "duration_s").hint("rebalance", "research_date")
+
+
+def sessions_at_once(views: DataFrame, web: Web) -> DataFrame:
+    """The sessions of all of the ``web``'s views, which may come more than once, ready to be written.
+
+    A person's day is shuffled once, to the task that drops its copies and forms its sessions. Only a
+    flooded day is too large for that, so its views are first made distinct and added up in many tasks.
+    """
+    flooded = web.flooded_days()
+    ordinary = _single_views(web.partitioned(views.where(~flooded), *PERSON_DAY))
+    return whole_sessions(ordinary).unionByName(whole_sessions(session_pieces(views.where(flooded).distinct())))
+
+
+def _single_views(views: DataFrame) -> DataFrame:
+    """Each distinct view as a piece of its own. Copies are neighbours in the order that sessions are formed in."""
+    in_order = Window.partitionBy(*PERSON_DAY, *_VISIT).orderBy("ts", "contact_id", "seconds")
+    firsts = views.withColumn("is_first", F.row_number().over(in_order) == F.rank().over(in_order)).where("is_first")
+    piece = ["ts AS first_ts", "ts AS last_ts", "1 AS contacts", "seconds AS duration_s"]
+    return firsts.selectExpr(*PERSON_DAY, *_VISIT, *piece)

@@ -1,14 +1,21 @@
 """Lengths and depths of web sessions, worked out by hand."""
 
+import re
+
 import pytest
 
 from panelwright.errors import RequestError
+from panelwright.operators import workload
 from panelwright.plans.web.sites.sessions import web_session_lengths
+from panelwright.sources.part_table import PartTable
+from panelwright.sources.session_store import sessions_table
+from panelwright.sources.storage import StoragePath
 from panelwright.streaming.contacts import web_sessions_stream
 from tests.compare import assert_same_rows
 from tests.tables import catalog_entry, contact, person, write_tables
 
 PANEL = [person(1, 2000), person(2, 500, age=11)]
+CATALOG = [catalog_entry(5, "product", "Mail", resource_name="Post")]
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +27,7 @@ def data(tmp_path_factory):
         contact(4, 2, 5, "10:00"),
         contact(5, 3, 5, "10:00", duration_s=29),
     ]
-    catalog = [catalog_entry(5, "product", "Mail", resource_name="Post")]
-    return write_tables(tmp_path_factory.mktemp("data"), panel_day=PANEL, web_contact=contacts, media_catalog=catalog)
+    return write_tables(tmp_path_factory.mktemp("data"), panel_day=PANEL, web_contact=contacts, media_catalog=CATALOG)
 
 
 def test_sessions_fall_into_bands_and_only_weighted_people_weigh(spark, data, tmp_path):
@@ -42,3 +48,42 @@ def test_the_streams_table_is_reported_on_without_the_contacts(spark, data, tmp_
     only_panel, bands = write_tables(tmp_path, panel_day=PANEL), {"length_bands": ["1+"], "depth_bands": ["-9"]}
     rows = web_session_lengths(spark, only_panel, target=str(tmp_path / "store"), **bands).collect()
     assert_same_rows(rows, [("Post", "1+", "-9", 2, 50.0, 29.5, 2, 2.0)])
+
+
+def stored_sessions(spark, folder, contacts):
+    data = write_tables(folder / "data", panel_day=PANEL, web_contact=contacts, media_catalog=CATALOG)
+    web_session_lengths(spark, data, target=str(folder))
+    sessions = sessions_table(StoragePath(spark, str(folder))).read()
+    times = [f"date_format({name}, 'HH:mm')" for name in ("first_ts", "last_ts")]
+    return sorted(map(tuple, sessions.selectExpr("resp_id", *times, "contacts", "duration_s").collect()))
+
+
+def test_views_are_shuffled_and_sorted_once_on_their_way_into_sessions(spark, data, tmp_path, monkeypatch, capsys):
+    write = PartTable.write_load
+    monkeypatch.setattr(PartTable, "write_load", lambda table, rows: rows.explain() or write(table, rows))
+    web_session_lengths(spark, data, target=str(tmp_path))
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == ["research_date", "resp_id, research_date"]
+    assert plan.count("Sort [") == 1
+
+
+def test_copies_count_once_but_other_views_of_the_same_moment_all_count(spark, tmp_path):
+    moment = [contact(contact_id, 1, 5, "10:00", duration_s=4) for contact_id in (1, 2, None)]
+    same_id = [contact(1, 1, 5, "10:00", duration_s=5), contact(1, 1, 5, "10:31")]
+    unusable = [contact(7, None, 5, "10:00"), contact(8, 1, None, "10:00"), contact(9, 1, 6, "10:00")]
+    sessions = stored_sessions(spark, tmp_path, 2 * (moment + same_id + unusable))
+    assert sessions == [(1, "10:00", "10:00", 4, 17), (1, "10:31", "10:31", 1, 0)]
+
+
+def test_no_contacts_give_no_sessions(spark, tmp_path):
+    assert stored_sessions(spark, tmp_path, []) == []
+
+
+def test_a_flooded_day_is_not_given_to_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workload, "ROWS_PER_TASK", 400)
+    dealt, deal = [], workload.Workload.partitioned
+    monkeypatch.setattr(workload.Workload, "partitioned", lambda *given: dealt.append(given[1]) or deal(*given))
+    robot = [contact(at, 1, 5, f"10:{at % 60:02d}", duration_s=1) for at in range(600)]
+    sessions = stored_sessions(spark, tmp_path, 2 * [*robot, contact(600, 2, 5, "12:00", duration_s=7)])
+    assert sessions == [(1, "10:00", "10:59", 600, 600), (2, "12:00", "12:00", 1, 7)]
+    assert [row.resp_id for row in dealt[0].collect()] == [2, 2]
