tv_household_reach: thin only the viewing of crowded days

Symptom: The job shuffled 210 MB for 0.03 GB of input.
Evidence: All sessions were thinned before and after they met the panel, at 46 MB a shuffle, although that removed only about 1% of the rows each time; its keys also kept place, platform and playback in the two other shuffles of viewing.
Fix: Thin only a person's flooded days and household ids that too many people share, so ordinary viewing moves once by person and once by household, with just the columns that the report reads.
Effect: at 1 GB of input CPU 401 -> 285 s, shuffle 2.43 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.38 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 503 -> 285 MB; at 6 GB of input CPU 1424 -> 853 s, shuffle 15.05 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.28 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 409 -> 341 s, shuffle 2.29 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.62 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -186,6 +186,7 @@ class Television:
         """Let households stand in for people: one views when any member does.
 
         It has the greatest household weight among its members that day, and the attributes of the eldest.
+        Thinning costs a shuffle, so it is left to flooded days and to household ids that too many people share.
         """
 
         def households(people: DataFrame) -> DataFrame:
@@ -195,8 +196,10 @@ class Television:
             )
             return days.withColumnRenamed("household_id", "resp_id")
 
-        members = self.panel.attach(thinned(self.sessions))
-        sessions = thinned(members.withColumn("resp_id", F.col("household_id")))
+        homes = self._person_days.where(self.scope.days.cover()).withColumn("resp_id", F.col("household_id"))
+        overfull = self._workload.crowded(homes, *PERSON_DAY)
+        members = self.panel.attach(thinned(self.sessions, self._flooded))
+        sessions = thinned(members.withColumn("resp_id", F.col("household_id")), overfull)
         return self._with(sessions, self.panel.changed(households))
 
     def spans(
@@ -254,9 +257,13 @@ class Television:
         return other
 
 
-def thinned(sessions: DataFrame) -> DataFrame:
-    """Sessions that cover the same viewing but are safe to join by person and day, whatever a meter repeated."""
-    return longest_per_start(sessions, [*PERSON_DAY, "channel_id", *CONTEXT_ATTRIBUTES])
+def thinned(sessions: DataFrame, crowded: Column | None = None) -> DataFrame:
+    """Sessions that cover the same viewing but are safe to join by person and day, whatever a meter repeated.
+
+    Where it is known which people's days are ``crowded``, only those are thinned.
+    """
+    keys = [*PERSON_DAY, "channel_id", *CONTEXT_ATTRIBUTES]
+    return longest_per_start(sessions, keys) if crowded is None else thinned_where(sessions, keys, crowded)
 
 
 def daily_seconds(spans: DataFrame, *keys: str) -> DataFrame:
